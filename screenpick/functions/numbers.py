@@ -24,8 +24,8 @@ def unit_scaled(value: str, lowest: Column, highest: Column) -> Column:
 
 
 def product(value: str) -> Column:
-    """The product of a group's values. A zero wins even if the other factors overflow."""
-    return F.when(F.min(F.abs(value)) == 0, 0.0).otherwise(F.product(value))
+    """The product of a group's finite values. A zero wins even if the other factors overflow."""
+    return F.nanvl(F.product(value), F.lit(0.0))
 
 
 def hash_bucket(key: Column | str, n_buckets: Column | int) -> Column:

@@ -82,7 +82,9 @@ class Block(NamedTuple):
         width = len(self.col_ids)
         place = self.rows * width + self.cols
         if len(self.row_ids) * width <= 8 * len(place):
-            places = filled = np.flatnonzero(np.bincount(place))
+            taken = np.zeros(len(self.row_ids) * width, bool)
+            taken[place] = True
+            places = filled = np.flatnonzero(taken)
         else:
             places, place = np.unique(place, return_inverse=True)
             filled = slice(None)

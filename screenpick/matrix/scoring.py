@@ -27,7 +27,7 @@ Scores = dict[str, np.ndarray]
 Rule = Callable[[Scores], Scores]
 
 # A task scores a few rows at a time, so that their scores stay in the processor's cache.
-_CELLS_PER_STEP = 65_536
+_CELLS_PER_STEP = 32_768
 _ROWS_PER_STEP = 128
 
 
@@ -93,7 +93,7 @@ def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
     names = [name for signal in signals if signal.model for name in signal.entries.columns[2:]]
 
     def look_up(row_ids: np.ndarray, col_ids: np.ndarray, scores: Scores, marked: np.ndarray) -> Iterator[list]:
-        rows, cols = np.nonzero(marked)
+        rows, cols = np.divmod(np.flatnonzero(marked), len(col_ids))
         yield [row_ids[rows], col_ids[cols], *(np.nan_to_num(scores[name][rows, cols]) for name in names)]
 
     fields = {"row": "bigint", "col": "bigint", **dict.fromkeys(names, "double")}
@@ -225,12 +225,14 @@ def best_cells(
     score: np.ndarray, skip: np.ndarray, k: int | None, decimals: int | None, tiebreak: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and rank of each row's ``k`` best cells. Columns further left win remaining ties."""
-    usable = ~(skip | np.isnan(score))
+    open_scores = np.fmax(score, -np.inf, order="C")
+    open_scores.ravel()[np.flatnonzero(skip)] = -np.inf
+    lowest = -np.finfo(float).max
     if k is not None and k < score.shape[1]:
         # Only a cell within one decimal step of the k-th best can be level with it.
-        lowest = np.partition(np.where(usable, score, -np.inf), -k)[:, -k, None]
-        usable &= score >= lowest - (0 if decimals is None else 2 * 10.0**-decimals)
-    rows, cols = np.nonzero(usable)
+        margin = 0 if decimals is None else 2 * 10.0**-decimals
+        lowest = np.maximum(np.partition(open_scores, -k)[:, -k, None] - margin, lowest)
+    rows, cols = np.divmod(np.flatnonzero(open_scores >= lowest), score.shape[1])
     key = score[rows, cols]
     if decimals is not None:
         key = np.sign(key) * np.floor(np.abs(key) * 10.0**decimals + 0.5)

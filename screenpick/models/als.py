@@ -6,6 +6,7 @@ movie's stripe adds those up, solves them, and sends the factors back to the sha
 """
 
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -71,67 +72,105 @@ Loss = RatingLoss | ImplicitLoss
 
 def fit_factors(ratings: RatingSet, loss: Loss, n_iterations: int) -> Factors:
     """Learn a vector for every user and movie. The start depends on ids alone, so results repeat."""
-    limits = Limits.of(ratings.frame.sparkSession)
-    n_shards = limits.tasks(ratings.shape.cells, max(limits.task_rows // loss.width, 1))
-    n_stripes = limits.tasks(min(ratings.shape.cols * n_shards, ratings.shape.cells) * loss.width)
-    width = loss.width
-
-    def solve_users(shard: pa.Table, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        user_ids, user = np.unique(shard["user_id"].to_numpy(), return_inverse=True)
-        rated = shard["movie_id"].to_numpy()
-        if inbox.num_rows:
-            movie_ids, _, factors, outer_sum = _open(inbox, width)
-        else:
-            movie_ids = np.unique(rated)
-            factors, outer_sum = _first_factors(movie_ids, width, n_movies)
-        terms = loss.terms(factors[np.searchsorted(movie_ids, rated)], shard["rating"].to_numpy())
-        return user_ids, user, _solve(_systems(user, terms), loss.base(outer_sum))
+    limits, shape = Limits.of(ratings.frame.sparkSession), ratings.shape
+    n_shards = limits.tasks(shape.cells, max(limits.task_rows // loss.width, 1))
+    n_stripes = limits.tasks(min(shape.cols * n_shards, shape.cells) * loss.width)
+    shards = by_tile(ratings.frame.select(*PAIR, "rating"), hash_bucket("user_id", n_shards), n_shards)
 
-    def user_step(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        _, user, factors = solve_users(shard, inbox)
-        movie_ids, movie = np.unique(shard["movie_id"].to_numpy(), return_inverse=True)
-        systems = _systems(movie, loss.terms(factors[user], shard["rating"].to_numpy()))
-        return _messages(shard, spread(movie_ids, n_stripes), movie_ids, systems, np.arange(n_stripes), factors)
+    def first_user_step(shard: pa.Table) -> pa.Table:
+        return _partial_systems(shard, _first_factors(shard, loss.width, shape.cols), loss, n_stripes)
 
-    def solve_movies(inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        asked, shards, parts, outer_sum = _open(inbox, width)
-        movie_ids, starts, movie = np.unique(asked, return_index=True, return_inverse=True)
-        systems = np.add.reduceat(parts, starts).reshape(len(movie_ids), width, width + 1)
-        return movie_ids, movie, shards, _solve(systems, loss.base(outer_sum))
+    def user_step(shard: pa.Table, inbox: pa.Table) -> pa.Table:
+        return _partial_systems(shard, _Mail.of(inbox), loss, n_stripes)
 
     def movie_step(inbox: pa.Table) -> pa.Table:
-        movie_ids, movie, shards, factors = solve_movies(inbox)
-        return _messages(inbox, shards, movie_ids[movie], factors[movie], inbox["sender"].unique().to_numpy(), factors)
+        mail = _Mail.of(inbox)
+        movie_ids, factors = _solve_movies(mail, loss)
+        answers = factors[np.searchsorted(movie_ids, mail.movie_ids)]
+        reply = _Mail(mail.movie_ids, mail.partners, answers, factors.T @ factors)
+        return reply.sent(inbox["tile"][0], inbox["sender"].unique().to_numpy())
 
     def user_vectors(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        user_ids, _, factors = solve_users(shard, inbox)
+        user_ids, factors = _solve_users(shard, _Mail.of(inbox), loss)
         return pa.table({"user_id": user_ids, "user_factors": _lists(factors)})
 
     def movie_vectors(inbox: pa.Table) -> pa.Table:
-        movie_ids, _, _, factors = solve_movies(inbox)
+        movie_ids, factors = _solve_movies(_Mail.of(inbox), loss)
         return pa.table({"movie_id": movie_ids, "movie_factors": _lists(factors)})
 
-    n_movies, receiver = ratings.shape.cols, F.col("receiver")
-    shards = by_tile(ratings.frame.select(*PAIR, "rating"), hash_bucket("user_id", n_shards), n_shards)
-    to_shards = ratings.frame.sparkSession.createDataFrame([], _MESSAGE).limit(0)
+    systems = shards.applyInArrow(first_user_step, _MESSAGE)
     for done in range(1, n_iterations + 1):
-        to_stripes = shards.cogroup(by_tile(to_shards, receiver, n_shards)).applyInArrow(user_step, _MESSAGE)
         if done % _ITERATIONS_BETWEEN_SAVES == 0 or done == n_iterations:
-            to_stripes = materialize(to_stripes)
-        stripes = by_tile(to_stripes, receiver, n_stripes)
-        to_shards = stripes.applyInArrow(movie_step, _MESSAGE)
-    last_step = shards.cogroup(by_tile(to_shards, receiver, n_shards))
+            systems = materialize(systems)
+        stripes = by_tile(systems, F.col("receiver"), n_stripes)
+        answered = shards.cogroup(by_tile(stripes.applyInArrow(movie_step, _MESSAGE), F.col("receiver"), n_shards))
+        systems = answered.applyInArrow(user_step, _MESSAGE)
     return Factors(
-        last_step.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>"),
+        answered.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>"),
         stripes.applyInArrow(movie_vectors, "movie_id bigint, movie_factors array<double>"),
     )
 
 
-def _first_factors(movie_ids: np.ndarray, width: int, n_movies: int) -> tuple[np.ndarray, np.ndarray]:
+class _Mail(NamedTuple):
+    """What one shard or stripe receives or sends: numbers per movie and partner, in movie order."""
+
+    movie_ids: np.ndarray
+    partners: np.ndarray
+    numbers: np.ndarray
+    outer_sum: np.ndarray
+
+    @classmethod
+    def of(cls, inbox: pa.Table) -> "_Mail":
+        """Open an inbox, adding up its senders' outer products."""
+
+        def numbers(messages: pa.Table) -> np.ndarray:
+            return np.array([np.frombuffer(packed) for packed in messages["numbers"].to_pylist()])
+
+        inbox = inbox.sort_by([("movie_id", "ascending"), ("sender", "ascending")])
+        outer_sum = numbers(inbox.filter(inbox["movie_id"].is_null())).sum(axis=0)
+        movies = inbox.drop_null()
+        square = outer_sum.reshape(isqrt(len(outer_sum)), -1)
+        return cls(movies["movie_id"].to_numpy(), movies["sender"].to_numpy(), numbers(movies), square)
+
+    def sent(self, sender: pa.Scalar, everyone: np.ndarray) -> pa.Table:
+        """One message per movie to its partner, and one with the outer products to ``everyone``."""
+        return pa.table(
+            {
+                "sender": pa.repeat(sender, len(self.partners) + len(everyone)),
+                "receiver": np.concatenate([self.partners, everyone]).astype(np.int32),
+                "movie_id": pa.concat_arrays([pa.array(self.movie_ids), pa.nulls(len(everyone), pa.int64())]),
+                "numbers": [part.tobytes() for part in (*self.numbers, *[self.outer_sum] * len(everyone))],
+            }
+        )
+
+
+def _first_factors(shard: pa.Table, width: int, n_movies: int) -> _Mail:
     """Small positive vectors drawn from each id, and the expected sum of outer products over all movies."""
-    high = width**-0.5
+    movie_ids, high = np.unique(shard["movie_id"].to_numpy()), width**-0.5
     factors = np.stack([np.random.default_rng(seed).uniform(0, high, width) for seed in movie_ids.astype(np.uint64)])
-    return factors, n_movies * high**2 * (1 / 4 + np.eye(width) / 12)
+    return _Mail(movie_ids, np.zeros_like(movie_ids), factors, n_movies * high**2 * (1 / 4 + np.eye(width) / 12))
+
+
+def _solve_users(shard: pa.Table, movies: _Mail, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+    user_ids, user = np.unique(shard["user_id"].to_numpy(), return_inverse=True)
+    rated = movies.numbers[np.searchsorted(movies.movie_ids, shard["movie_id"].to_numpy())]
+    return user_ids, _solve(_systems(user, loss.terms(rated, shard["rating"].to_numpy())), loss.base(movies.outer_sum))
+
+
+def _partial_systems(shard: pa.Table, movies: _Mail, loss: Loss, n_stripes: int) -> pa.Table:
+    """Solve a shard's users, and address its share of each movie's system to the movie's stripe."""
+    user_ids, factors = _solve_users(shard, movies, loss)
+    movie_ids, movie = np.unique(shard["movie_id"].to_numpy(), return_inverse=True)
+    raters = factors[np.searchsorted(user_ids, shard["user_id"].to_numpy())]
+    systems = _systems(movie, loss.terms(raters, shard["rating"].to_numpy()))
+    mail = _Mail(movie_ids, spread(movie_ids, n_stripes), systems, factors.T @ factors)
+    return mail.sent(shard["tile"][0], np.arange(n_stripes))
+
+
+def _solve_movies(parts: _Mail, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+    movie_ids, starts = np.unique(parts.movie_ids, return_index=True)
+    systems = np.add.reduceat(parts.numbers, starts).reshape(len(movie_ids), loss.width, loss.width + 1)
+    return movie_ids, _solve(systems, loss.base(parts.outer_sum))
 
 
 def _systems(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -149,31 +188,5 @@ def _solve(systems: np.ndarray, base: np.ndarray) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :-1] + base, systems[:, :, -1:])[:, :, 0]
 
 
-def _messages(
-    tile: pa.Table, receivers: np.ndarray, movie_ids: np.ndarray, numbers: np.ndarray, everyone: np.ndarray, own: np.ndarray
-) -> pa.Table:
-    """One message per movie, and one to ``everyone`` with the outer products of the sender's ``own`` factors."""
-    return pa.table(
-        {
-            "sender": pa.repeat(tile["tile"][0], len(receivers) + len(everyone)),
-            "receiver": np.concatenate([receivers, everyone]).astype(np.int32),
-            "movie_id": pa.concat_arrays([pa.array(movie_ids), pa.nulls(len(everyone), pa.int64())]),
-            "numbers": [part.tobytes() for part in (*numbers, *[own.T @ own] * len(everyone))],
-        }
-    )
-
-
-def _open(inbox: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The movies, senders and numbers of an inbox in movie order, and the senders' summed outer products."""
-
-    def numbers(messages: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(messages["numbers"].to_pylist()))
-
-    about_movies = inbox.drop_null().sort_by([("movie_id", "ascending"), ("sender", "ascending")])
-    outer_sum = numbers(inbox.filter(inbox["movie_id"].is_null())).reshape(-1, width, width).sum(axis=0)
-    parts = numbers(about_movies).reshape(about_movies.num_rows, -1 if about_movies.num_rows else 0)
-    return about_movies["movie_id"].to_numpy(), about_movies["sender"].to_numpy(), parts, outer_sum
-
-
 def _lists(vectors: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float64()))

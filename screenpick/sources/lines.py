@@ -21,6 +21,11 @@ _DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 _NUMBER = rf"-?{_DECIMAL}(?:[eE][-+]?[0-9]+)?"
 _EPOCH_SECONDS = "[0-9]{1,10}"
 
+# How nearly all lines begin. These are well-formed for certain, and are spared the field-by-field checks.
+_USUAL_RATING = rf"{_ID},{_ID},(?:0\.5|[1-4]\.[05]|5\.0)(?:,|\z)"
+_USUAL_MOVIE = rf"{_ID},[^,]*,"
+_USUAL_SCORE = rf"{_ID}\t{_ID},[0-9]{{1,18}}\.[0-9]+\z"
+
 
 def _is(text: str, pattern: str) -> Column:
     return F.expr(rf"{text} RLIKE r'\A{pattern}\z'")
@@ -30,9 +35,10 @@ def _records(lines: DataFrame, *headers: str) -> DataFrame:
     return lines.where(~F.col("line").isin("", *headers))
 
 
-def _typed(lines: DataFrame, checks: dict[str, Column], fields: dict[str, Column]) -> DataFrame:
+def _typed(lines: DataFrame, usual: str, checks: dict[str, Column], fields: dict[str, Column]) -> DataFrame:
     """Name the first failed check in ``problem``, and add the fields where there is none."""
-    problem = F.coalesce(*(F.when(~passed, name) for name, passed in checks.items()))
+    first_failure = F.coalesce(*(F.when(~passed, name) for name, passed in checks.items()))
+    problem = F.when(~F.col("line").rlike(rf"\A{usual}"), first_failure)
     good = F.isnull("problem")
     return lines.withColumn("problem", problem).withColumns(
         {name: F.when(good, field) for name, field in fields.items()}
@@ -54,7 +60,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         "rating": F.expr("double(field[2])"),
         "ts": F.when(_is("get(field, 3)", _EPOCH_SECONDS), F.expr("timestamp_seconds(bigint(field[3]))")),
     }
-    return _typed(split, checks, fields).drop("field")
+    return _typed(split, _USUAL_RATING, checks, fields).drop("field")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
         "title": F.expr(f"nullif({title}, '')"),
         "genres": F.expr("nullif(tail, '')"),
     }
-    return _typed(split, checks, fields).drop("head", "middle", "tail")
+    return _typed(split, _USUAL_MOVIE, checks, fields).drop("head", "middle", "tail")
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
         "movie_id": F.expr("bigint(field[1])"),
         "score": F.expr("double(field[2])"),
     }
-    return _typed(split, checks, fields).drop("field")
+    return _typed(split, _USUAL_SCORE, checks, fields).drop("field")
 
 
 def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
