@@ -3,6 +3,7 @@
 import io
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame
 from screenpick.matrix.tiling import Shape
 from screenpick.sources.scratch import materialize
 
+# Arrow batches, of 10,000 rows by default, that are packed into one block.
+_BATCHES_PER_BLOCK = 50
+
 
 def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key, with the positions that hold it."""
@@ -77,6 +81,14 @@ class Block(NamedTuple):
         """Row id, column id and each value of the chosen cells."""
         return [self.row_ids[self.rows[chosen]], self.col_ids[self.cols[chosen]], *self.values[:, chosen]]
 
+    def row_leaders(self, merit: np.ndarray, k: int, margin: float) -> np.ndarray:
+        """Whether each cell's ``merit`` is within ``margin`` of the ``k``-th highest of its row, or above."""
+        lowest = np.full(len(self.row_ids), -np.inf)
+        for row, cells in split_by(self.rows):
+            if len(cells) > k:
+                lowest[row] = np.partition(merit[cells], -k)[-k]
+        return merit >= lowest[self.rows] - margin
+
     def summed(self) -> Self:
         """Add up the cells that lie in the same place."""
         width = len(self.col_ids)
@@ -108,20 +120,24 @@ class Matrix:
         """Pack a frame of row id, column id and value. Without a ``shape`` it is read twice."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
                 yield pa.record_batch({"block": [Block.of(*(column.to_numpy() for column in batch.columns)).encode()]})
 
         cells = cells.toDF("row", "col", "value").selectExpr("bigint(row)", "bigint(col)", "double(value)")
         return cls(cells.mapInArrow(pack, "block binary"), shape or Shape.of(cells, "row", "col"))
 
-    def to_cells(self, row: str, col: str, *values: str) -> DataFrame:
-        """One row per cell, under the given column names. Values are doubles."""
+    def to_cells(self, row: str, col: str, *values: str, keep: Callable[[Block], np.ndarray] | None = None) -> DataFrame:
+        """One row per cell, under the given column names. Values are doubles.
+
+        ``keep`` chooses among a block's cells before they become rows, which is far cheaper than after.
+        """
         names = [row, col, *values]
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in batch["block"]:
-                    yield pa.record_batch(Block.join([block]).cells(), names)
+                for encoded in batch["block"]:
+                    block = Block.join([encoded])
+                    yield pa.record_batch(block.cells(keep(block)) if keep else block.cells(), names)
 
         schema = ", ".join([f"{row} bigint", f"{col} bigint", *(f"{value} double" for value in values)])
         return self.blocks.mapInArrow(unpack, schema)
@@ -136,19 +152,6 @@ class Matrix:
 
         return type(self)(self.blocks.mapInArrow(apply, "block binary"), shape)
 
-    def row_leaders(self, k: int, margin: float) -> Self:
-        """Drop cells whose first value lies more than ``margin`` below the ``k``-th highest of their row."""
-
-        def prune(block: Block) -> Block:
-            values = block.values[0]
-            lowest = np.full(len(block.row_ids), -np.inf)
-            for row, cells in split_by(block.rows):
-                if len(cells) > k:
-                    lowest[row] = np.partition(values[cells], -k)[-k]
-            return Block.of(*block.cells(values >= lowest[block.rows] - margin))
-
-        return self.map_blocks(prune, self.shape._replace(cells=self.shape.rows * k))
-
     def panels(self, n_panels: int) -> DataFrame:
         """``(panel, block)``, cut so that each column lies in one panel, the same in every matrix."""
         if n_panels == 1:

@@ -69,32 +69,37 @@ def rank_candidates(
     grid = _Grid.of(signals, size, k, len(rules))
     names = [*details, "score"]
 
-    def best(row_ids: np.ndarray, col_ids: np.ndarray, scores: Scores, marked: np.ndarray) -> Iterator[list]:
+    def best(step: _Step) -> Iterator[list]:
+        scores = step.scores()
         for number, rule in enumerate(rules):
             result = rule(scores)
-            rows, cols, rank = best_cells(result["score"], marked, k, decimals, result.get(tiebreak))
+            rows, cols, rank = best_cells(result["score"], step.marked, k, decimals, result.get(tiebreak))
             values = [result[name][rows, cols] for name in names]
-            yield [np.full(len(rows), number), row_ids[rows], col_ids[cols], *values, rank]
+            yield [np.full(len(rows), number), step.row_ids[rows], step.col_ids[cols], *values, rank]
 
     fields = {"rule": "int", "row": "bigint", "col": "bigint", **dict.fromkeys(names, "double"), "rank": "int"}
     ranked = _map_tiles(signals, grid, best, fields, in_order=k is None)
-    if grid.n_panels > 1:
-        if k is None:
-            ranked = ranked.repartitionById(grid.n_shards, "shard")
-        score = F.col("score") if decimals is None else rounded("score", decimals)
-        order = [score.desc(), *([F.desc(tiebreak)] if tiebreak else []), "col"]
-        merged = F.row_number().over(Window.partitionBy("shard", "row", "rule").orderBy(*order))
-        ranked = ranked.withColumn("rank", merged).where("true" if k is None else f"rank <= {k}")
-    return ranked.drop("shard")
+    if grid.n_panels == 1:
+        return ranked.drop("shard")
+
+    per_row, order = ["shard", "row", "rule"], [F.desc("key"), *([F.desc(tiebreak)] if tiebreak else []), "col"]
+    rank = F.row_number().over(Window.partitionBy(per_row).orderBy(*order))
+    ranked = ranked.withColumn("key", F.col("score") if decimals is None else rounded("score", decimals))
+    if k is None:
+        ranked = ranked.repartitionById(grid.n_shards, "shard").withColumn("rank", rank)
+        return ranked.sortWithinPartitions(*per_row, *order).drop("shard", "key")
+    return ranked.withColumn("rank", rank).where(f"rank <= {k}").drop("shard", "key")
 
 
 def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
     """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0."""
     names = [name for signal in signals if signal.model for name in signal.entries.columns[2:]]
 
-    def look_up(row_ids: np.ndarray, col_ids: np.ndarray, scores: Scores, marked: np.ndarray) -> Iterator[list]:
-        rows, cols = np.divmod(np.flatnonzero(marked), len(col_ids))
-        yield [row_ids[rows], col_ids[cols], *(np.nan_to_num(scores[name][rows, cols]) for name in names)]
+    def look_up(step: _Step) -> Iterator[list]:
+        rows, cols = np.divmod(np.flatnonzero(step.marked), len(step.col_ids))
+        wanted, places = np.unique(cols, return_inverse=True)
+        values = (np.nan_to_num(score[rows, places]) for score in step.scores(wanted).values())
+        yield [step.row_ids[rows], step.col_ids[cols], *values]
 
     fields = {"row": "bigint", "col": "bigint", **dict.fromkeys(names, "double")}
     return _map_tiles(signals, _Grid.of(signals, size, k=1, n_rules=1), look_up, fields).drop("shard")
@@ -110,7 +115,7 @@ class _Grid(NamedTuple):
         limits = Limits.of(signals[0].entries.sparkSession)
         models = [signal.model.shape for signal in signals if signal.model]
         n_candidates = max(model.cols for model in models)
-        n_panels = max(ceil(sum(model.rows for model in models) * n_candidates / limits.panel_cells), 1)
+        n_panels = limits.panels(sum(model.rows for model in models), n_candidates)
         width = ceil(n_candidates / n_panels)
         load = max(size.cells, size.rows * min(k or width, width) * n_rules)
         n_shards = max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels))
@@ -128,7 +133,7 @@ def _map_tiles(
     schema = pa.schema({name: arrow_types[kind] for name, kind in fields.items()})
 
     def score_tile(entries: pa.Table, blocks: pa.Table) -> pa.Table:
-        parts = [part for step in _score_in_steps(entries, blocks, layouts) for part in pick(*step)]
+        parts = [part for step in _steps(entries, blocks, layouts) for part in pick(step)]
         if not parts:
             return schema.empty_table()
         columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]
@@ -155,8 +160,9 @@ def _map_tiles(
         if signal.model
     ).withColumn("shard", each_of(n_shards))
     n_tiles = n_shards * n_panels
-    tiles = by_tile(entries, F.col("tile"), n_tiles).cogroup(by_tile(blocks, F.expr(f"shard * {n_panels} + panel"), n_tiles))
-    return tiles.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    shards = by_tile(entries, F.col("tile"), n_tiles)
+    panels = by_tile(blocks, F.expr(f"shard * {n_panels} + panel"), n_tiles)
+    return shards.cogroup(panels).applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 
 def _union(frames: Iterator[DataFrame]) -> DataFrame:
@@ -176,16 +182,16 @@ class _TileSignal:
         self.features = positions_in(model.row_ids, features)
         self.panel = np.zeros((len(model.row_ids) + 1, len(col_ids)))
         self.panel[model.rows, np.searchsorted(col_ids, model.col_ids)[model.cols]] = model.values[0]
-        self.unknown = np.flatnonzero(positions_in(model.col_ids, col_ids) < 0)
+        self.unknown = positions_in(model.col_ids, col_ids) < 0
 
-    def scores(self, start: int, stop: int) -> Scores:
+    def scores(self, start: int, stop: int, cols: np.ndarray | None) -> Scores:
         span = slice(*np.searchsorted(self.rows, (start, stop)))
         rows = self.rows[span] - start
         used, features = np.unique(self.features[span], return_inverse=True)
         weights = np.zeros((len(self.weights), stop - start, len(used)))
         weights[:, rows, features] = [weight[span] for weight in self.weights.values()]
-        scores = weights @ self.panel[used]
-        scores[:, :, self.unknown] = np.nan
+        scores = weights @ (self.panel[used] if cols is None else self.panel[np.ix_(used, cols)])
+        scores[:, :, self.unknown if cols is None else self.unknown[cols]] = np.nan
         scores[:, np.bincount(rows, minlength=stop - start) == 0] = np.nan
         return dict(zip(self.weights, scores, strict=True))
 
@@ -195,8 +201,23 @@ class _TileSignal:
         marked[self.rows[span][here] - start, self.candidates[span][here]] = True
 
 
-def _score_in_steps(entries: pa.Table, blocks: pa.Table, layouts: list[tuple[list[str], bool]]) -> Iterator[tuple]:
-    """Yield row ids, candidate ids, scores and marks for a few of a tile's rows at a time."""
+class _Step(NamedTuple):
+    """A few of a tile's rows, beginning at ``start``, against all of its candidates."""
+
+    signals: list[_TileSignal]
+    start: int
+    row_ids: np.ndarray
+    col_ids: np.ndarray
+    marked: np.ndarray
+
+    def scores(self, cols: np.ndarray | None = None) -> Scores:
+        """All signals' scores, for the candidates at ``cols`` only if given."""
+        parts = (signal.scores(self.start, self.start + len(self.row_ids), cols) for signal in self.signals)
+        return {name: score for part in parts for name, score in part.items()}
+
+
+def _steps(entries: pa.Table, blocks: pa.Table, layouts: list[tuple[list[str], bool]]) -> Iterator[_Step]:
+    """Walk through a tile. ``layouts`` gives each signal's score names and whether it marks."""
     if not entries.num_rows:
         return
     models = [Block.join(blocks["block"].filter(pc.equal(blocks["signal"], n))) for n in range(len(layouts))]
@@ -212,13 +233,11 @@ def _score_in_steps(entries: pa.Table, blocks: pa.Table, layouts: list[tuple[lis
     step = min(ceil(_CELLS_PER_STEP / len(col_ids)), _ROWS_PER_STEP)
     for start in range(0, len(row_ids), step):
         rows = row_ids[start : start + step]
-        scores, marked = {}, np.zeros((len(rows), len(col_ids)), bool)
-        for signal, (names, marks) in zip(signals, layouts, strict=True):
-            if names:
-                scores |= signal.scores(start, start + len(rows))
+        marked = np.zeros((len(rows), len(col_ids)), bool)
+        for signal, (_, marks) in zip(signals, layouts, strict=True):
             if marks:
                 signal.mark(start, marked)
-        yield rows, col_ids, scores, marked
+        yield _Step([signal for signal in signals if signal.weights], start, rows, col_ids, marked)
 
 
 def best_cells(

@@ -34,8 +34,13 @@ class Limits:
         return cls(**{"cores": spark.sparkContext.defaultParallelism, **chosen})
 
     def tasks(self, rows: int, per_task: int | None = None) -> int:
-        """Enough tasks to keep each within its limit and, if there is enough work, all cores busy."""
-        return max(ceil(rows / (per_task or self.task_rows)), min(self.cores, ceil(rows / self.min_task_rows)), 1)
+        """Enough tasks to keep each within its limit and, if there is enough work, all cores busy to the end."""
+        needed = max(ceil(rows / (per_task or self.task_rows)), 1)
+        return max(needed, min(ceil(needed / self.cores) * self.cores, ceil(rows / self.min_task_rows)))
+
+    def panels(self, n_features: int, n_candidates: int) -> int:
+        """Into how many panels a model has to be cut for scoring."""
+        return max(ceil(n_features * n_candidates / self.panel_cells), 1)
 
 
 class Shape(NamedTuple):

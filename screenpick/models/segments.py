@@ -5,25 +5,38 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.operators.profiles import unit_profiles
+from screenpick.operators.profiles import SHORTEST_PROFILE, movie_vectors, rated_movie_vectors
 from screenpick.sources.scratch import materialize
 
 
-def taste_segments(profiles: DataFrame, n_segments: int = 12, max_iterations: int = 12, seed: int = 1) -> DataFrame:
+def taste_segments(
+    ratings: DataFrame, movies: DataFrame, n_segments: int = 12, max_iterations: int = 12, seed: int = 1
+) -> DataFrame:
     """``(user_id, segment, distance)``: k-means on unit profiles, and how far each is from its segment's mean."""
-    tastes = F.map_from_entries(F.collect_list(F.struct("genre", "affinity")))
-    users = materialize(unit_profiles(profiles).groupBy("user_id").agg(tastes.alias("tastes")))
-    if users.isEmpty():
-        return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
+    points = materialize(_unit_points(ratings, movies))
+    if points.isEmpty():
+        return points.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
-    genres = users.selectExpr("explode(tastes)").selectExpr("sort_array(collect_set(key))").scalar()
-    dense = F.expr("transform(genres, genre -> coalesce(try_element_at(tastes, genre), 0))")
-    points = materialize(users.withColumn("genres", genres).select("user_id", "tastes", dense.alias("point")))
-    points = points.withColumn("features", array_to_vector("point"))
+    axes = points.columns[1:]
+    points = points.withColumn("features", array_to_vector(F.array(*axes)))
     clustering = KMeans(k=n_segments, maxIter=max_iterations, tol=0.01, seed=seed, predictionCol="segment").fit(points)
+    members = clustering.transform(points)
+    means = members.groupBy("segment").agg(*(F.expr(f"avg({axis}) AS mean_{axis}") for axis in axes))
+    squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in axes)
+    # There are at most n_segments means.
+    return members.join(F.broadcast(means), "segment").selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
 
-    members = materialize(clustering.transform(points).select("user_id", "segment", "point"))
-    sums = members.selectExpr("segment", "posexplode(point)").groupBy("segment", "pos").agg(F.avg("col").alias("mean"))
-    means = sums.groupBy("segment").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
-    squares = "aggregate(zip_with(point, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, square) -> total + square)"
-    return members.join(means, "segment").selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
+
+def _unit_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``user_id`` and one column per genre. Columns go by hash, since genres may differ only in case."""
+    named = movie_vectors(movies, keep_empty=True).withColumn("axis", F.expr("concat('g', hex(xxhash64(genre)))"))
+    vectors = named.groupBy("movie_id").pivot("axis").sum("weight")
+    axes = vectors.columns[1:]
+    return (
+        rated_movie_vectors(ratings, vectors)
+        .groupBy("user_id")
+        .agg(*(F.expr(f"coalesce(sum(polarity * {axis}), 0) AS {axis}") for axis in axes))
+        .withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
+        .where(F.col("length") >= SHORTEST_PROFILE)
+        .selectExpr("user_id", *(f"{axis} / length AS {axis}" for axis in axes))
+    )

@@ -7,6 +7,7 @@ from itertools import product, starmap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenpick.functions.genres import frozen_idf
 from screenpick.functions.numbers import rounded
 from screenpick.functions.ratings import is_like, polarity
 from screenpick.matrix.blocks import Matrix
@@ -16,7 +17,7 @@ from screenpick.operators.content import GENRE_ID
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.evaluation import judge_rules
 from screenpick.operators.hybrid import hybrid_rule
-from screenpick.operators.profiles import movie_vectors, with_idf
+from screenpick.operators.profiles import weighted_vectors
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import served
 from screenpick.settings import LIST_LENGTH, SIMILARITY_DECIMALS, Settings
@@ -31,6 +32,7 @@ def tune_hybrid(
     """One row per setting with its hits on held-out likes; ``rank`` 1 has the best recall.
 
     The whole grid shares one co-occurrence model and one scoring pass. Earlier settings win ties.
+    Without a held-out like there is nothing to judge by, and so no rows.
     """
     training, relevant = split.where("NOT held_out"), split.frame.where(F.col("held_out") & is_like())
     histories = served(training, relevant)
@@ -38,7 +40,7 @@ def tune_hybrid(
     fits = {kind: f"fit_{number}" for number, kind in enumerate(profile_kinds)}
     signals = [collab_signal(histories.frame, cooccurrence_matrix(training)), _fit_signal(histories.frame, movies, fits)]
     rules = [hybrid_rule(settings, fits[settings.like_threshold, settings.frozen_weights]) for settings in grid]
-    figures = judge_rules(signals, rules, histories.shape, relevant, k)
+    figures = judge_rules(signals, rules, histories.shape, relevant, k).where("n_users > 0")
 
     # The grid is small and fixed, so it is put in order inside a single row.
     by_merit = F.struct(-rounded("recall", SIMILARITY_DECIMALS), *figures.columns)
@@ -49,11 +51,10 @@ def tune_hybrid(
 
 def _fit_signal(ratings: DataFrame, movies: DataFrame, fits: dict[tuple[float, bool], str]) -> Signal:
     """One genre fit for each like threshold and kind of genre weights, under the given names."""
-    vectors = movie_vectors(movies, keep_empty=True)
-    weighted = with_idf(with_idf(vectors, movies, frozen=True).withColumnRenamed("idf", "frozen_idf"), movies)
+    vectors = weighted_vectors(movies).withColumn("frozen_idf", frozen_idf("genre"))
     affinities = (
         F.sum(polarity(threshold) * F.col("weight") * F.col("frozen_idf" if frozen else "idf")).alias(name)
         for (threshold, frozen), name in fits.items()
     )
-    profiles = ratings.join(weighted, "movie_id").groupBy("user_id", F.expr(GENRE_ID)).agg(*affinities)
+    profiles = ratings.join(vectors, "movie_id").groupBy("user_id", F.expr(GENRE_ID)).agg(*affinities)
     return Signal(profiles, Matrix.from_cells(vectors.selectExpr(GENRE_ID, "movie_id", "weight")))

@@ -14,7 +14,7 @@ from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Rule, Signal, rank_candidates
 from screenpick.matrix.tiling import Shape
-from screenpick.operators.profiles import movie_vectors, user_profiles, with_idf
+from screenpick.operators.profiles import movie_vectors, user_profiles, weight_profiles, weighted_vectors, with_idf
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Ids, Scope, restrict_scope, served
@@ -78,9 +78,8 @@ def genre_contributions(candidates: DataFrame, profiles: DataFrame, movies: Data
 
     A movie without tokens gets one row with a null genre.
     """
-    vectors = with_idf(movie_vectors(movies, keep_empty=True), movies, settings.frozen_weights)
     return (
-        candidates.join(vectors, "movie_id")
+        candidates.join(weighted_vectors(movies, settings.frozen_weights), "movie_id")
         .join(profiles, ["user_id", "genre"], "left")
         .selectExpr(*candidates.columns, "genre", "coalesce(affinity * idf * weight, 0) AS contribution")
     )
@@ -118,11 +117,11 @@ def audience_for_unrated_movies(movies: DataFrame, ratings: RatingSet, k: int =
     )
     genre_lists = unrated.groupBy("genres").agg(F.min("movie_id").alias("movie_id"))
     list_vectors = movie_vectors(genre_lists)
-    weights = with_idf(list_vectors, movies).selectExpr("movie_id", GENRE_ID, "idf * weight AS fit")
+    weights = list_vectors.selectExpr("movie_id", GENRE_ID, "weight AS fit")
 
     model = GenreModel.of(movies)
     profiles = Matrix.from_cells(
-        model.profiles(ratings.frame).selectExpr(GENRE_ID, "user_id", "affinity"),
+        weight_profiles(model.profiles(ratings.frame), movies).selectExpr(GENRE_ID, "user_id", "affinity"),
         Shape(ratings.shape.cells, model.matrix.shape.rows, ratings.shape.rows),
     )
     size = Shape.of(list_vectors, "movie_id", "genre")

@@ -1,6 +1,6 @@
 """Reordering scored movies so that a list is not all of one genre (maximal marginal relevance)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import rounded, unit_scaled
@@ -13,28 +13,18 @@ def diversify(scores: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, variet
 
     Relevance is the score scaled from 0 to 1 within the user. Overlap is the largest share of genres
     that a movie has in common with an earlier pick. ``variety``, below 1, is the weight of overlap.
+    Each turn is one window over the user's movies, and all turns share one shuffle.
     """
-
-    def candidate(movie: Column, overlap: Column) -> Column:
-        """A struct whose lowest value is the next pick."""
-        gain = (1 - variety) * movie["relevance"] - variety * overlap
-        return F.struct((-rounded(gain, SIMILARITY_DECIMALS)).alias("loss"), movie.alias("movie"))
-
-    def after_pick(entry: Column) -> Column:
-        genres, picked = entry["movie"]["genres"], F.col("pick.genres")
-        shared, either = F.size(F.array_intersect(genres, picked)), F.size(F.array_union(genres, picked))
-        rival = F.transform(F.array(shared / either), lambda overlap: candidate(entry["movie"], overlap))[0]
-        return F.when(F.arrays_overlap(genres, picked), F.greatest(entry, rival)).otherwise(entry)
-
-    fresh = candidate(F.struct("movie_id", "score", "relevance", "genres"), F.lit(0.0))
-    pools = _contenders(scores, movies, k, variety).groupBy("user_id").agg(F.collect_list(fresh).alias("pool"))
-    pick = F.array_min("pool")["movie"]
-    left = F.transform(F.filter("pool", lambda entry: entry["movie"]["movie_id"] != F.col("pick.movie_id")), after_pick)
-    turns = [f"turn_{turn}" for turn in range(k)]
-    for turn in turns:
-        pools = pools.withColumn("pick", pick).withColumns({turn: F.col("pick"), "pool": left})
-    picks = pools.select("user_id", F.posexplode(F.array_compact(F.array(*turns))))
-    return picks.selectExpr("user_id", "col.movie_id", "col.score", "pos + 1 AS rank")
+    gain = rounded((1 - variety) * F.col("relevance") - variety * F.col("overlap"), SIMILARITY_DECIMALS)
+    bid = F.when(F.isnull("rank"), F.struct(-gain, "movie_id", "genres"))
+    pick = F.min(bid).over(Window.partitionBy("user_id"))
+    shared = "size(array_intersect(genres, pick.genres))"
+    overlap = F.expr(f"greatest(overlap, try_divide({shared}, size(genres) + size(pick.genres) - {shared}))")
+    pool = _contenders(scores, movies, k, variety).selectExpr("*", "0D AS overlap", "int(NULL) AS rank")
+    for turn in range(1, k + 1):
+        rank = F.expr(f"if(movie_id = pick.movie_id, {turn}, rank)")
+        pool = pool.withColumn("pick", pick).withColumns({"overlap": overlap, "rank": rank})
+    return pool.where("rank IS NOT NULL").select(*PAIR, "score", "rank")
 
 
 def _contenders(scores: DataFrame, movies: DataFrame, k: int, variety: float) -> DataFrame:
@@ -47,6 +37,7 @@ def _contenders(scores: DataFrame, movies: DataFrame, k: int, variety: float) ->
         scores.groupBy(PAIR)
         .agg(F.max("score").alias("score"))
         .join(genre_sets, "movie_id", "left")
+        .withColumn("genres", F.coalesce("genres", F.array()))
         .withColumn("relevance", unit_scaled("score", F.min("score").over(user), F.max("score").over(user)))
         .withColumn("kth_best", F.nth_value("relevance", k).over(alike))
         .where(F.col("relevance") >= F.coalesce(F.col("kth_best") - level, F.lit(0.0)))

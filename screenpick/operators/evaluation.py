@@ -19,7 +19,7 @@ from screenpick.operators.collaborative import collab_rule, collab_signal, popul
 from screenpick.operators.content import GenreModel, content_scores
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.hybrid import hybrid_rule
-from screenpick.operators.profiles import movie_vectors, user_profiles, with_idf
+from screenpick.operators.profiles import movie_vectors, user_profiles, weighted_vectors
 from screenpick.operators.ranking import exclude_seen
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import restrict_scope, served
@@ -66,7 +66,7 @@ def sweep_like_threshold(
 ) -> DataFrame:
     """For each like threshold, the correlation of genre fit with held-out ratings, all in one pass."""
     names = {f"at_{number}": threshold for number, threshold in enumerate(thresholds)}
-    vectors = movie_vectors(movies, keep_empty=True)
+    vectors = weighted_vectors(movies)
     profiles = (
         split.where("NOT held_out")
         .join(vectors, "movie_id")
@@ -75,7 +75,7 @@ def sweep_like_threshold(
     )
     fits = (
         split.where("held_out")
-        .join(with_idf(vectors, movies), "movie_id")
+        .join(vectors, "movie_id")
         .join(profiles, ["user_id", "genre"], "left")
         .groupBy(*PAIR, "rating")
         .agg(*(F.expr(f"coalesce(sum({name} * idf * weight), 0) AS {name}") for name in names))

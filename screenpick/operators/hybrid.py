@@ -20,7 +20,7 @@ def hybrid_rule(settings: Settings, fit: str = "fit") -> Rule:
 
     def blend(scores: Scores) -> Scores:
         content, collab = scores[fit] + offset, collab_rule(scores)["score"]
-        weighed = collab**power
+        weighed = collab if power == 1 else collab**power
         score = content * weighed
         np.copyto(score, weighed, where=np.isnan(content))
         np.copyto(score, content, where=np.isnan(collab))

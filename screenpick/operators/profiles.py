@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenpick.functions.genres import frozen_idf, vocabulary
+from screenpick.functions.genres import GENRE_RARITY, frozen_idf, vocabulary
 from screenpick.functions.numbers import rounded
 from screenpick.functions.ratings import LIKE_THRESHOLD
 from screenpick.functions.times import utc_year
 from screenpick.operators.ratings import rating_polarity
 from screenpick.settings import SCORE_DECIMALS
+from screenpick.sources.scratch import materialize
 
 # The catalogue size that the fixed-size weight formula assumes.
 FIXED_CATALOGUE_SIZE = 40_000
 
 # A profile shorter than this has cancelled out and has no direction.
-_SHORTEST_PROFILE = 1e-6
+SHORTEST_PROFILE = 1e-6
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -61,6 +62,16 @@ def with_idf(frame: DataFrame, movies: DataFrame, frozen: bool = False) -> DataF
     return frame.join(genre_idf(movies), "genre", "left").selectExpr(*frame.columns, "coalesce(idf, 0) AS idf")
 
 
+def weighted_vectors(movies: DataFrame, frozen: bool = False) -> DataFrame:
+    """Every movie's vector with ``idf``, saved so that joins can see how small it is."""
+    return materialize(with_idf(movie_vectors(movies, keep_empty=True), movies, frozen))
+
+
+def weight_profiles(profiles: DataFrame, movies: DataFrame, frozen: bool = False) -> DataFrame:
+    """Multiply each affinity by its genre's weight, so that a taste for a rare genre counts more."""
+    return with_idf(profiles, movies, frozen).withColumn("affinity", F.expr("affinity * idf")).drop("idf")
+
+
 def rated_movie_vectors(ratings: DataFrame, vectors: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
     """Each like and dislike with its movie's genre weights. Movies without a vector drop out."""
     return rating_polarity(ratings, threshold).join(vectors, "movie_id")
@@ -82,7 +93,7 @@ def unit_profiles(profiles: DataFrame, per: Sequence[str] = ("user_id",)) -> Dat
     length = F.sqrt(F.sum(F.expr("affinity * affinity")).over(Window.partitionBy(*per)))
     return (
         profiles.withColumn("length", length)
-        .where(F.col("length") >= _SHORTEST_PROFILE)
+        .where(F.col("length") >= SHORTEST_PROFILE)
         .withColumn("affinity", F.expr("affinity / length"))
         .drop("length")
     )
@@ -90,11 +101,9 @@ def unit_profiles(profiles: DataFrame, per: Sequence[str] = ("user_id",)) -> Dat
 
 def profile_vectors(profiles: DataFrame) -> DataFrame:
     """One row per user, whose ``profile`` maps every vocabulary genre to affinity times frozen weight."""
-    entry = F.struct("genre", F.col("affinity") * frozen_idf("genre"))
-    met = F.map_from_entries(F.collect_list(F.when(F.array_contains(vocabulary(), F.col("genre")), entry)))
-    dense = F.transform(vocabulary(), lambda genre: F.coalesce(F.try_element_at("met", genre), F.lit(0.0)))
-    gathered = profiles.groupBy("user_id").agg(met.alias("met"))
-    return gathered.select("user_id", F.map_from_arrays(vocabulary(), dense).alias("profile"))
+    entries = (f"sum(if(genre = '{genre}', affinity, 0)) * ln({rarity})" for genre, rarity in GENRE_RARITY.items())
+    profile = F.map_from_arrays(vocabulary(), F.expr(f"array({', '.join(entries)})"))
+    return profiles.repartition("user_id").groupBy("user_id").agg(profile.alias("profile"))
 
 
 def taste_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -5,21 +5,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import rounded
-from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, pair_sums
 from screenpick.matrix.scoring import Scores, Signal, rank_candidates
-from screenpick.matrix.tiling import Shape
+from screenpick.matrix.tiling import Limits, Shape
 from screenpick.operators.collaborative import recommend_from_model
 from screenpick.operators.content import GENRE_ID
 from screenpick.operators.cooccurrence import AS_MEMBERS, rater_counts
 from screenpick.operators.profiles import movie_genres, with_idf
-from screenpick.operators.ranking import top_k
+from screenpick.operators.ranking import exclude_seen, rank_recommendations, top_k
 from screenpick.operators.ratings import RatingSet
 from screenpick.settings import LIST_LENGTH, SCORE_DECIMALS, SIMILARITY_DECIMALS
 from screenpick.sources.scratch import materialize
 
 N_NEIGHBOURS = 20
 
+# Similarities that differ by more than this cannot tie.
+_LEVEL = 10.0 ** (1 - SIMILARITY_DECIMALS)
+
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["movie_id"], [rounded("similarity", SIMILARITY_DECIMALS).desc(), "similar_id"], k)
@@ -27,14 +30,17 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
 
 def similar_by_audience(ratings: RatingSet, k: int = N_NEIGHBOURS) -> DataFrame:
     """Each movie's ``k`` closest others by common raters / sqrt(product of their rater counts)."""
+
+    def contenders(block: Block) -> np.ndarray:
+        return block.row_leaders(block.values[0], k + 1, _LEVEL)
+
     raters = rater_counts(ratings.frame)
     members = ratings.frame.join(raters, "movie_id").selectExpr(*AS_MEMBERS, "1 / sqrt(n_raters) AS weight")
     # The summed weights are the similarity up to floating-point error, which is enough to leave the
     # hopeless pairs behind in their blocks. The contenders get their similarity from exact counts.
-    sums = pair_sums(members, ratings.shape, [("weight", "weight"), COUNT])
     pairs = (
-        sums.row_leaders(k + 1, margin=10.0 ** (1 - SIMILARITY_DECIMALS))
-        .to_cells("movie_id", "similar_id", "estimate", "n_common")
+        pair_sums(members, ratings.shape, [("weight", "weight"), COUNT])
+        .to_cells("movie_id", "similar_id", "estimate", "n_common", keep=contenders)
         .where("movie_id != similar_id")
         .join(raters, "movie_id")
         .join(raters.toDF("similar_id", "n_other"), "similar_id")
@@ -44,15 +50,34 @@ def similar_by_audience(ratings: RatingSet, k: int = N_NEIGHBOURS) -> DataFrame:
 
 
 def recommend_from_neighbours(ratings: RatingSet, k: int = LIST_LENGTH, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
-    """Lists by rating times similarity, summed over the rated movies that have the candidate as a neighbour."""
+    """Lists by rating times similarity, summed over the rated movies that have the candidate as a neighbour.
+
+    Tiled scoring copies each rating once per panel, and a join once per neighbour. The cheaper is taken.
+    """
     links = similar_by_audience(ratings, n_neighbours).select("movie_id", "similar_id", "similarity")
     n_movies = ratings.shape.cols
-    model = Matrix.from_cells(links, Shape(n_movies * n_neighbours, n_movies, n_movies))
-    return recommend_from_model(ratings, model, k, decimals=SCORE_DECIMALS)
+    if Limits.of(links.sparkSession).panels(n_movies, n_movies) < n_neighbours / 2:
+        model = Matrix.from_cells(links, Shape(n_movies * n_neighbours, n_movies, n_movies))
+        return recommend_from_model(ratings, model, k, decimals=SCORE_DECIMALS)
+    scores = (
+        ratings.frame.repartition("user_id")
+        .join(materialize(links), "movie_id")
+        .groupBy("user_id", F.col("similar_id").alias("movie_id"))
+        .agg(F.expr("sum(rating * similarity) AS score"))
+    )
+    return rank_recommendations(exclude_seen(scores, ratings.frame), k)
 
 
 def similar_by_rating(ratings: RatingSet, k: int = N_NEIGHBOURS, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` closest others by the Pearson correlation of their common raters' ratings."""
+
+    def contenders(block: Block) -> np.ndarray:
+        n, x, y, xx, yy, xy = block.values
+        covariance = n * xy - x * y
+        usable = (n >= min_common) & (covariance > 0)
+        spread = np.sqrt(np.where(usable, (n * xx - x * x) * (n * yy - y * y), np.inf))
+        return usable & block.row_leaders(covariance / spread, k + 1, _LEVEL)
+
     members = ratings.frame.selectExpr(*AS_MEMBERS, "rating", "rating * rating AS square")
     sums = {
         "n": COUNT,
@@ -62,14 +87,13 @@ def similar_by_rating(ratings: RatingSet, k: int = N_NEIGHBOURS, min_common: int
         "yy": (None, "square"),
         "xy": ("rating", "rating"),
     }
-    # Sums of half steps are exact, so ratings that do not vary give a divisor of exactly zero.
-    pearson = "try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y))) AS pearson"
+    # Sums of half steps are exact, so ratings that do not vary have a covariance of exactly zero.
+    pearson = rounded(F.expr("(n * xy - x * y) / sqrt((n * xx - x * x) * (n * yy - y * y))"), SIMILARITY_DECIMALS)
     pairs = (
         pair_sums(members, ratings.shape, list(sums.values()))
-        .to_cells("movie_id", "similar_id", *sums)
-        .where(f"movie_id != similar_id AND n >= {min_common} AND n * xy > x * y")
-        .selectExpr("movie_id", "similar_id", "bigint(n) AS n_common", pearson)
-        .select("movie_id", "similar_id", "n_common", rounded("pearson", SIMILARITY_DECIMALS).alias("similarity"))
+        .to_cells("movie_id", "similar_id", *sums, keep=contenders)
+        .where("movie_id != similar_id")
+        .select("movie_id", "similar_id", F.expr("bigint(n) AS n_common"), pearson.alias("similarity"))
         .where("similarity > 0")
     )
     return top_k(pairs, ["movie_id"], [F.desc("similarity"), F.desc("n_common"), "similar_id"], k)

@@ -8,7 +8,7 @@ from screenpick.models.biases import fit_biases
 from screenpick.models.genre_guess import guess_genres
 from screenpick.models.likes import predict_likes
 from screenpick.operators.ratings import RatingSet
-from screenpick.queries.inputs import load_current, load_pairs, load_profiles, load_rating_set, load_split
+from screenpick.queries.inputs import load_current, load_pairs, load_rating_set, load_split
 from screenpick.settings import LIST_LENGTH
 from screenpick.sources.scratch import materialize
 from screenpick.sources.tables import load, load_movies
@@ -42,7 +42,7 @@ def learned_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve segments of users by the direction of their genre profiles."""
-    return segments.taste_segments(load_profiles(spark, data_dir))
+    return segments.taste_segments(load_current(spark, data_dir), load_movies(spark, data_dir))
 
 
 def infer_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:

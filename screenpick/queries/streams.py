@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a stored table in several deliveries and read when it has caught up."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from screenpick.session import concurrently
@@ -60,7 +62,8 @@ def stream_content_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 def stream_live_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new hybrid top ten for each user whose rating is delivered, with the model renewed every second batch."""
     job = LiveHybridLists(spark, scratch_path(spark, "stream"), load_movies(spark, data_dir), renew_every=2, lag=1)
-    return _on_top_of_stored_ratings(job, data_dir)
+    with closing(job):
+        return _on_top_of_stored_ratings(job, data_dir)
 
 
 def stream_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state never expires here, so it has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

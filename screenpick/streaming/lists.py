@@ -127,6 +127,10 @@ class LiveHybridLists(_ListsFromRatings):
         lists = recommend_from_models(histories, self.genres, self._await_model(in_service), self.k)
         self.publish(histories, lists.withColumn("model_version", F.lit(in_service)), version)
 
+    def close(self) -> None:
+        """Wait for a renewal under way. Call this once the query has stopped, before the folder is used again."""
+        self._background.shutdown(cancel_futures=True)
+
     def _renew(self, version: int) -> Matrix:
         counted = max(self.model.counts.versions(), default=-1)
         if counted < version:

@@ -1,14 +1,18 @@
 """Building input folders, running DuckDB SQL over them, and comparing results."""
 
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from screenpick.queries.shared_sql import RATED
+from screenpick.queries.shared_sql import GENRES, PROFILES, RATED
+from screenpick.sources.stored import StoredTable
 from screenpick.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -59,6 +63,31 @@ def histories(data_dir: str) -> dict[int, dict[int, float]]:
     return {user: dict(rated) for user, rated in grouped(ratings).items()}
 
 
+def unit_profiles(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted users whose genre profile has a direction, and those profiles at length 1."""
+    profiles = run_sql(f"WITH {RATED}, {GENRES}, {PROFILES} FROM profiles", data_dir).to_pandas()
+    dense = profiles.pivot(index="user_id", columns="genre", values="affinity").fillna(0)
+    lengths = np.linalg.norm(dense, axis=1)
+    kept = lengths >= 1e-6
+    return dense.index.to_numpy()[kept], dense.to_numpy()[kept] / lengths[kept, None]
+
+
+@contextmanager
+def stopped_at(table: str, *, written: bool = False):
+    """Expect the block to fail where it writes the named stored table: just before that, or just after."""
+    write = StoredTable._write
+
+    def interrupted(self, *arguments):
+        stop = self.path.endswith(f"/{table}")
+        if written or not stop:
+            write(self, *arguments)
+        if stop:
+            raise OSError("stopped by the test")
+
+    with patch.object(StoredTable, "_write", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
