@@ -28,7 +28,7 @@ Rule = Callable[[Scores], Scores]
 
 # A task scores a few rows at a time, so that their scores stay in the processor's cache.
 _CELLS_PER_STEP = 32_768
-_ROWS_PER_STEP = 128
+_FEWEST_ROWS, _MOST_ROWS = 8, 128
 
 
 @dataclass(frozen=True)
@@ -230,7 +230,7 @@ def _steps(entries: pa.Table, blocks: pa.Table, layouts: list[tuple[list[str], b
         for number, (names, _) in enumerate(layouts)
     ]
     del models
-    step = min(ceil(_CELLS_PER_STEP / len(col_ids)), _ROWS_PER_STEP)
+    step = min(max(_CELLS_PER_STEP // len(col_ids), _FEWEST_ROWS), _MOST_ROWS)
     for start in range(0, len(row_ids), step):
         rows = row_ids[start : start + step]
         marked = np.zeros((len(rows), len(col_ids)), bool)

@@ -13,7 +13,7 @@ _MOST_PARTITIONS = 2**20
 
 @dataclass(frozen=True)
 class Limits:
-    """Task sizes, each settable as ``spark.screenpick.<name>``. They never change a result."""
+    """Task sizes, each settable as ``spark.screenpick.<name>``. No exact result depends on them."""
 
     cores: int
     # Most input or output rows of one task, and the fewest that are worth a task of their own.
@@ -26,6 +26,8 @@ class Limits:
     fan_in: int = 16
     # Groups with more members than this are split over several tasks before they are paired.
     group_slice: int = 2_048
+    # How many of the most rated movies are tried first when the catalogue is wide.
+    shortlist: int = 512
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:

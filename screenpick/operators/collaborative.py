@@ -4,28 +4,23 @@ A candidate's score is the sum, over the movies a user rated, of the rating time
 people who rated both that movie and the candidate. It is not normalised.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.matrix.blocks import Block, Matrix
+from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Scores, Signal, rank_candidates
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
-from screenpick.operators.scope import EVERYTHING, Scope, restrict_scope, served
+from screenpick.operators.scope import EVERYTHING, Scope, served
+from screenpick.operators.shortlist import Shortlist, settle
 from screenpick.settings import LIST_LENGTH
 from screenpick.sources.scratch import materialize
 
-SHORTLIST_LENGTH = 512
-
-# A shortlist costs a second pass, which pays once the catalogue is this many times as long.
-_SHORTLIST_PAYS_FROM = 16
-
-# The id of the stand-in for all movies outside a shortlist. Being the lowest, it wins every tie.
-_THE_REST = -(2**63)
-
 
 def collab_signal(histories: DataFrame, model: Matrix, *, hide_seen: bool = True) -> Signal:
     """Ratings times a movie-by-movie model, as the score ``collab``."""
@@ -60,43 +55,23 @@ def collaborative_scores(histories: RatingSet, model: Matrix) -> DataFrame:
 
 def recommend_collaborative(ratings: RatingSet, k: int | None = LIST_LENGTH, scope: Scope = EVERYTHING) -> DataFrame:
     """Each user's ``k`` best unrated movies, or all of them. All ratings are evidence, whatever the scope."""
-    if k is not None and ratings.shape.cols > _SHORTLIST_PAYS_FROM * SHORTLIST_LENGTH:
+    if k is not None and Shortlist.pays_for(ratings):
         return recommend_from_shortlist(ratings, k, scope)
     return recommend_from_model(served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies), k)
 
 
 def recommend_from_shortlist(
-    ratings: RatingSet,
-    k: int = LIST_LENGTH,
-    scope: Scope = EVERYTHING,
-    *,
-    quality: float = 1.0,
-    length: int = SHORTLIST_LENGTH,
+    ratings: RatingSet, k: int = LIST_LENGTH, scope: Scope = EVERYTHING, quality: float = 1.0
 ) -> DataFrame:
-    """Collaborative lists for which most users are scored against the ``length`` most rated movies only.
+    """Collaborative lists for which most users are scored against the most rated movies only.
 
-    One stand-in competes for all other movies, with the highest count that any of them has with each
-    rated movie, so none of them can score more. Users whose list it enters are scored in full. At
-    ``quality`` 1 the lists are exact; below, each place scores at least that share of the best possible.
+    At ``quality`` 1 the lists are exact. Below that fewer users need scoring in full, and each place
+    still scores at least that share of the best possible.
     """
-    offered = restrict_scope(rater_counts(ratings.frame), movies=scope.movies)
-    most_rated = offered.orderBy(F.desc("n_raters"), "movie_id").limit(length)
-    shortlist = most_rated.toArrow()["movie_id"].to_numpy()
-
-    def shorten(block: Block) -> Block:
-        listed = np.isin(block.col_ids, shortlist)[block.cols]
-        bounds = np.zeros(len(block.row_ids))
-        np.maximum.at(bounds, block.rows[~listed], block.values[0, ~listed])
-        stand_in = block.row_ids, np.full(len(bounds), _THE_REST), bounds * quality
-        return Block.of(*map(np.concatenate, zip(block.cells(listed), stand_in, strict=True)))
-
-    histories = served(ratings, scope.users)
-    model = cooccurrence_matrix(ratings, scope.movies).materialized()
-    short_model = model.map_blocks(shorten, Shape(model.shape.rows * length, model.shape.rows, length))
-    lists = materialize(recommend_from_model(histories, short_model, k))
-    unsettled = lists.where(F.col("movie_id") == _THE_REST)
-    rescored = recommend_from_model(served(histories, unsettled), model, k)
-    return lists.join(unsettled.select("user_id"), "user_id", "left_anti").unionByName(rescored)
+    histories, model = served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies).materialized()
+    short_model = Shortlist.most_rated(ratings, scope.movies).shorten(model, lambda highest: highest * quality)
+    first_lists = recommend_from_model(histories, short_model, k)
+    return settle(first_lists, histories, partial(recommend_from_model, model=model, k=k))
 
 
 def recommend_with_fallback(ratings: RatingSet, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -1,5 +1,7 @@
 """How many users rated both of two movies."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.pairs import COUNT, pair_sums
 from screenpick.operators.ranking import top_k
 from screenpick.operators.ratings import RatingSet
-from screenpick.operators.scope import Ids, restrict_scope
+from screenpick.operators.scope import Ids, most_ids, restrict_scope
 from screenpick.settings import LIST_LENGTH
 
 # Users are the groups within which movies are paired.
@@ -24,8 +26,9 @@ def cooccurrence_matrix(ratings: RatingSet, candidates: Ids = None) -> Matrix:
     if candidates is None:
         return pair_sums(ratings.frame.selectExpr(*AS_MEMBERS), ratings.shape)
     rows = ratings.frame.selectExpr(*AS_MEMBERS, "true AS as_row", "false AS as_col")
-    cols = restrict_scope(ratings.frame, movies=candidates).selectExpr(*AS_MEMBERS, "false", "true")
-    return pair_sums(rows.union(cols), ratings.shape)
+    offered = restrict_scope(ratings.frame, movies=candidates)
+    matrix = pair_sums(rows.union(offered.selectExpr(*AS_MEMBERS, "false", "true")), ratings.shape)
+    return replace(matrix, shape=matrix.shape._replace(cols=min(most_ids(candidates), ratings.shape.cols)))
 
 
 def cooccurrence_table(matrix: Matrix) -> DataFrame:

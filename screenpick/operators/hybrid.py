@@ -1,16 +1,23 @@
 """The hybrid recommender: the product of the content and the collaborative score."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Rule, Scores, rank_candidates
+from screenpick.matrix.scoring import Rule, Scores, Signal, rank_candidates
+from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import collab_rule, collab_signal
 from screenpick.operators.content import GenreModel
 from screenpick.operators.cooccurrence import cooccurrence_matrix
+from screenpick.operators.profiles import weight_profiles
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
+from screenpick.operators.shortlist import THE_REST, Shortlist, settle
 from screenpick.settings import DEFAULT, LIST_LENGTH, SCORE_DECIMALS, Settings
 
 
@@ -37,8 +44,12 @@ def recommend_from_models(
     Both scores of every candidate are formed in the same task, and lists are cut only after blending.
     """
     signals = [genres.signal(genres.profiles(histories.frame)), collab_signal(histories.frame, cooccurrence)]
-    rules, details = [hybrid_rule(genres.settings)], ["content_score", "collab_score"]
-    return as_lists(rank_candidates(signals, rules, histories.shape, k, decimals=SCORE_DECIMALS, details=details))
+    return _blended_lists(signals, hybrid_rule(genres.settings), histories, k)
+
+
+def _blended_lists(signals: list[Signal], rule: Rule, histories: RatingSet, k: int | None) -> DataFrame:
+    details = ["content_score", "collab_score"]
+    return as_lists(rank_candidates(signals, [rule], histories.shape, k, decimals=SCORE_DECIMALS, details=details))
 
 
 def recommend_hybrid(
@@ -49,5 +60,46 @@ def recommend_hybrid(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Each user's ``k`` best unrated movies by the blended score, or all of them."""
+    if k is not None and Shortlist.pays_for(ratings):
+        return recommend_from_shortlist(movies, ratings, k, settings, scope)
     genres, cooccurrence = GenreModel.of(movies, settings, scope.movies), cooccurrence_matrix(ratings, scope.movies)
     return recommend_from_models(served(ratings, scope.users), genres, cooccurrence, k)
+
+
+def recommend_from_shortlist(
+    movies: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH, settings: Settings = DEFAULT, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """The same exact lists, with most users scored against the most rated movies only.
+
+    The stand-in for the other movies gets a bound on each side. Both are kept at 1 or more, so that
+    their product also bounds the movies that have one side only.
+    """
+    blend = hybrid_rule(settings)
+
+    def blend_with_bound(scores: Scores) -> Scores:
+        return blend({"collab": scores["collab"], "fit": np.fmax(scores["fit"], scores["best_fit"])})
+
+    histories, shortlist = served(ratings, scope.users), Shortlist.most_rated(ratings, scope.movies)
+    genres = GenreModel.of(movies, settings, scope.movies)
+    cooccurrence = cooccurrence_matrix(ratings, scope.movies).materialized()
+    profiles = genres.profiles(histories.frame)
+    signals = [
+        replace(genres, matrix=shortlist.shorten(genres.matrix)).signal(profiles),
+        _best_fit(profiles, movies, settings),
+        # Two common raters times the lowest rating make 1.
+        collab_signal(histories.frame, shortlist.shorten(cooccurrence, lambda highest: np.maximum(highest, 2))),
+    ]
+    in_full = partial(recommend_from_models, genres=genres, cooccurrence=cooccurrence, k=k)
+    return settle(_blended_lists(signals, blend_with_bound, histories, k), histories, in_full)
+
+
+def _best_fit(profiles: DataFrame, movies: DataFrame, settings: Settings) -> Signal:
+    """The stand-in's genre fit. No movie vector is longer than 1, so none beats the length of the user's likings."""
+    length = F.expr("sqrt(sum(pow(greatest(affinity, 0), 2)))")
+    bounds = (
+        weight_profiles(profiles, movies, settings.frozen_weights)
+        .groupBy("user_id")
+        .agg(F.lit(0).alias("feature"), F.greatest(length, F.lit(1 - settings.offset)).alias("best_fit"))
+    )
+    only_the_rest = profiles.sparkSession.range(1, numPartitions=1).select("id", F.lit(THE_REST), F.lit(1))
+    return Signal(bounds, Matrix.from_cells(only_the_rest, Shape(1, 1, 1)))

@@ -37,12 +37,17 @@ def restrict_scope(frame: DataFrame, users: Ids = None, movies: Ids = None) -> D
     """Keep the rows whose user and movie are in scope. Ids that a table repeats count once."""
     for key, ids in (("user_id", users), ("movie_id", movies)):
         if isinstance(ids, DataFrame):
-            frame = frame.join(ids.select(key), key, "left_semi").select(frame.columns)
+            frame = frame.join(ids.select(key).distinct(), key, "left_semi").select(frame.columns)
         elif ids is not None:
             frame = frame.where(F.col(key).between(*ids))
     return frame
 
 
+def most_ids(ids: IdRange | DataFrame) -> int:
+    """An upper bound on the number of ids."""
+    return ids.count() if isinstance(ids, DataFrame) else max(ids[1] - ids[0] + 1, 0)
+
+
 def served(ratings: RatingSet, users: Ids) -> RatingSet:
     """The whole histories of the users in scope."""
     return ratings if users is None else RatingSet.of(restrict_scope(ratings.frame, users))

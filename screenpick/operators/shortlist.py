@@ -1,0 +1,67 @@
+"""Exact top lists from a wide catalogue without scoring all of it for everyone.
+
+Raw co-occurrence favours popular movies so strongly that most lists come from a few hundred of them.
+Users are first scored against those, and against one stand-in for all the rest whose score is an
+upper bound. Only the users whose list the stand-in enters are then scored against everything.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from screenpick.matrix.blocks import Block, Matrix
+from screenpick.matrix.tiling import Limits, Shape
+from screenpick.operators.cooccurrence import rater_counts
+from screenpick.operators.ratings import RatingSet
+from screenpick.operators.scope import Ids, restrict_scope, served
+from screenpick.sources.scratch import materialize
+
+# The movie id of the stand-in. Being the lowest, it wins every tie.
+THE_REST = -(2**63)
+
+# A shortlist costs a second pass, which pays once the catalogue is this many times as long.
+_PAYS_FROM = 12
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    movie_ids: np.ndarray
+
+    @staticmethod
+    def pays_for(ratings: RatingSet) -> bool:
+        return ratings.shape.cols > _PAYS_FROM * Limits.of(ratings.frame.sparkSession).shortlist
+
+    @classmethod
+    def most_rated(cls, ratings: RatingSet, candidates: Ids = None) -> Self:
+        length = Limits.of(ratings.frame.sparkSession).shortlist
+        offered = restrict_scope(rater_counts(ratings.frame), movies=candidates)
+        return cls(offered.orderBy(F.desc("n_raters"), "movie_id").limit(length).toArrow()["movie_id"].to_numpy())
+
+    def shorten(self, model: Matrix, stand_in: Callable[[np.ndarray], np.ndarray] | None = None) -> Matrix:
+        """The model's shortlisted columns, and ``stand_in`` of each row's highest other value as the rest.
+
+        A stand-in needs each row whole in one block, as pair sums have it.
+        """
+        movie_ids = self.movie_ids
+
+        def shortened(block: Block) -> Block:
+            listed = np.isin(block.col_ids, movie_ids)[block.cols]
+            if stand_in is None:
+                return Block.of(*block.cells(listed))
+            highest = np.zeros(len(block.row_ids))
+            np.maximum.at(highest, block.rows, np.where(listed, 0, block.values[0]))
+            rest = block.row_ids, np.full(len(highest), THE_REST), stand_in(highest)
+            return Block.of(*map(np.concatenate, zip(block.cells(listed), rest, strict=True)))
+
+        return model.map_blocks(shortened, Shape(model.shape.rows * len(movie_ids), model.shape.rows, len(movie_ids)))
+
+
+def settle(first_lists: DataFrame, histories: RatingSet, score_in_full: Callable[[RatingSet], DataFrame]) -> DataFrame:
+    """Keep the lists that the stand-in did not enter, and have the other users scored in full."""
+    lists = materialize(first_lists)
+    unsettled = lists.where(F.col("movie_id") == THE_REST).select("user_id")
+    return lists.join(unsettled, "user_id", "left_anti").unionByName(score_in_full(served(histories, unsettled)))

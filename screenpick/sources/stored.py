@@ -134,4 +134,4 @@ class UserTable(StoredTable):
 
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)

@@ -4,18 +4,36 @@ from math import sqrt
 
 import pytest
 
-from screenpick.operators.collaborative import recommend_collaborative, recommend_from_shortlist
+from screenpick.operators import collaborative, hybrid
 from screenpick.operators.scope import IdRange, Scope
 from screenpick.queries import delivered_scores, recommendations, recommendations_sql
 from screenpick.queries.inputs import load_rating_set
 from screenpick.queries.shared_sql import COLLAB, DELIVERED, GENRES, ranked
+from screenpick.sources.tables import load_movies
 from tests.support import assert_same, grouped, histories, rows, run_sql
 
 
-@pytest.mark.parametrize("length", [3, 25])
-def test_a_shortlist_gives_the_exact_lists(tiled, odd_dir, length):
-    lists = recommend_from_shortlist(load_rating_set(tiled, odd_dir), length=length)
-    assert_same(lists.toArrow(), run_sql(recommendations_sql.COLLABORATIVE_LISTS, odd_dir))
+def with_limits(spark, **limits):
+    session = spark.newSession()
+    for name, limit in limits.items():
+        session.conf.set(f"spark.screenpick.{name}", limit)
+    return session
+
+
+@pytest.mark.parametrize(("data", "length", "panel_cells"), [("odd_dir", 25, 700), ("medium_dir", 40, 10**6)])
+def test_a_shortlist_gives_the_exact_lists(spark, request, data, length, panel_cells):
+    data_dir, session = request.getfixturevalue(data), with_limits(spark, shortlist=length, panel_cells=panel_cells)
+    ratings, movies = load_rating_set(session, data_dir), load_movies(session, data_dir)
+    for lists, expected in (
+        (collaborative.recommend_from_shortlist(ratings), recommendations_sql.COLLABORATIVE_LISTS),
+        (hybrid.recommend_from_shortlist(movies, ratings), recommendations_sql.HYBRID_LISTS),
+    ):
+        assert_same(lists.toArrow(), run_sql(expected, data_dir))
+
+
+def test_a_shortlist_that_is_shorter_than_a_list_is_made_up_for(spark, odd_dir):
+    lists = recommendations.recommend_hybrid_in_scope(with_limits(spark, shortlist=2), odd_dir)
+    assert_same(lists.toArrow(), run_sql(recommendations_sql.SCOPED_HYBRID_LISTS, odd_dir))
 
 
 def test_approximate_lists_keep_their_promised_quality_at_every_place(spark, medium_dir):
@@ -28,15 +46,14 @@ def test_approximate_lists_keep_their_promised_quality_at_every_place(spark, med
 
 
 def test_an_id_range_limits_the_rows_and_not_the_scores(spark, odd_dir):
-    lists = recommend_collaborative(load_rating_set(spark, odd_dir), scope=Scope(IdRange(2, 9), IdRange(5, 30)))
+    scope = Scope(IdRange(2, 9), IdRange(5, 30))
+    lists = collaborative.recommend_collaborative(load_rating_set(spark, odd_dir), scope=scope)
     expected = f"WITH {COLLAB} {ranked('collab WHERE user_id BETWEEN 2 AND 9 AND movie_id BETWEEN 5 AND 30')}"
     assert_same(lists.toArrow(), run_sql(expected, odd_dir))
 
 
 def test_neighbour_lists_are_the_same_when_the_catalogue_is_too_wide_for_tiles(spark, odd_dir):
-    session = spark.newSession()
-    session.conf.set("spark.screenpick.panel_cells", 10)
-    lists = recommendations.recommend_from_neighbours(session, odd_dir)
+    lists = recommendations.recommend_from_neighbours(with_limits(spark, panel_cells=10), odd_dir)
     assert_same(lists.toArrow(), run_sql(recommendations_sql.NEIGHBOUR_LISTS, odd_dir))
 
 
