@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from screenpick.operators.scope import IdRange, Scope
-from screenpick.plans import ingest, jobs
+from screenpick.plans import ingest, jobs, upkeep
 from screenpick.queries import all_queries
 from screenpick.session import start_session
-from screenpick.settings import DEFAULT, FROZEN
+from screenpick.settings import DEFAULT, FROZEN, LIST_LENGTH
+from screenpick.streaming.ingest import watch_rating_files
 
 _log = logging.getLogger(__name__)
 
@@ -62,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
         command("ingest-scores", ingest.ingest_scores, "content", "collaborative", "output"),
     ):
         checked.add_argument("--strict", action="store_true", help="fail if any line is malformed")
+    watch = command("watch-ratings", watch_rating_files, "inbox", "folder")
+    watch.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every so often, as "1 minute"')
+    command("merge-ratings", upkeep.merge_ratings, "ratings_table", "store")
+    command("refresh-model", upkeep.refresh_model, "ratings_table", "model")
+    lists = command("recommend", upkeep.serve_from_model, "model", "ratings_table", "output")
+    lists.add_argument("-k", type=int, default=LIST_LENGTH, help="the length of each list (default: %(default)s)")
     query = command("query", _run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
@@ -79,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("screenpick").setLevel(logging.INFO)
     try:
         job(start_session(), **options)
-    except (FileExistsError, ingest.MalformedInputError) as refusal:
+    except (FileExistsError, FileNotFoundError, ingest.MalformedInputError) as refusal:
         _log.error("%s", refusal)
         return 1
     except Exception:

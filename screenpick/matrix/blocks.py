@@ -4,15 +4,20 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import batched
+from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from screenpick.matrix.tiling import Shape
+from screenpick.matrix.tiling import Limits, Shape, by_tile
 from screenpick.sources.scratch import materialize
 
+# One task's (``part``) contribution to one stripe of a matrix's rows.
+PARTIALS = "part bigint, stripe bigint, block binary"
+
 # Arrow batches, of 10,000 rows by default, that are packed into one block.
 _BATCHES_PER_BLOCK = 50
 
@@ -51,6 +56,17 @@ class Block(NamedTuple):
     def of(cls, rows: np.ndarray, cols: np.ndarray, *values: np.ndarray) -> Self:
         return cls(*np.unique(rows, return_inverse=True), *np.unique(cols, return_inverse=True), np.stack(values))
 
+    @classmethod
+    def from_dense(cls, row_ids: np.ndarray, dense: np.ndarray) -> Self:
+        """All cells of an array, with its columns numbered from 0."""
+        rows, cols = np.divmod(np.arange(dense.size), dense.shape[1])
+        return cls(row_ids, rows, np.arange(dense.shape[1]), cols, dense.reshape(1, dense.size))
+
+    def to_dense(self) -> np.ndarray:
+        dense = np.zeros((len(self.row_ids), len(self.col_ids)))
+        dense[self.rows, self.cols] = self.values[0]
+        return dense
+
     @classmethod
     def join(cls, encoded: Iterable[pa.Scalar]) -> Self:
         """Decode blocks and put all their cells into one."""
@@ -102,7 +118,8 @@ class Block(NamedTuple):
             filled = slice(None)
         rows, cols = np.divmod(places, width)
         sums = np.stack([np.bincount(place, value)[filled] for value in self.values])
-        return self._replace(rows=rows, cols=cols, values=sums)
+        used = np.bincount(cols, minlength=width) > 0
+        return self._replace(rows=rows, col_ids=self.col_ids[used], cols=np.cumsum(used)[cols] - 1, values=sums)
 
 
 @dataclass(frozen=True)
@@ -126,6 +143,23 @@ class Matrix:
         cells = cells.toDF("row", "col", "value").selectExpr("bigint(row)", "bigint(col)", "double(value)")
         return cls(cells.mapInArrow(pack, "block binary"), shape or Shape.of(cells, "row", "col"))
 
+    @classmethod
+    def from_partials(cls, partials: DataFrame, n_parts: int, n_stripes: int, shape: Shape) -> Self:
+        """Add up partial blocks in a tree, to one block per stripe."""
+
+        def add(blocks: pa.Table) -> pa.Table:
+            total = Block.join(blocks["block"]).summed().encode()
+            return pa.table({"part": blocks["part"][:1], "stripe": blocks["stripe"][:1], "block": [total]})
+
+        fan_in = Limits.of(partials.sparkSession).fan_in
+        while True:
+            n_parts = ceil(n_parts / fan_in)
+            merged = partials.withColumn("part", F.col("part") % n_parts)
+            tiles = by_tile(merged, F.expr(f"part * {n_stripes} + stripe"), n_parts * n_stripes)
+            partials = tiles.applyInArrow(add, PARTIALS)
+            if n_parts == 1:
+                return cls(partials.select("block"), shape)
+
     def to_cells(self, row: str, col: str, *values: str, keep: Callable[[Block], np.ndarray] | None = None) -> DataFrame:
         """One row per cell, under the given column names. Values are doubles.
 

@@ -6,16 +6,16 @@ over all tasks. A very large group is cut into slices, whose combinations go to
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
-from screenpick.matrix.blocks import Block, Matrix, spread
-from screenpick.matrix.tiling import Limits, Shape, by_tile, each_of
+from screenpick.matrix.blocks import PARTIALS, Block, Matrix, spread
+from screenpick.matrix.tiling import Limits, Shape, each_of
 
 # The weight columns of the first and the second id of a pair. None stands for 1.
 Weights = tuple[str | None, str | None]
@@ -37,32 +37,22 @@ def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT
     limits = Limits.of(members.sparkSession)
     defaults = {"as_row": True, "as_col": True, "piece": 0}
     members = members.withColumns({name: F.lit(defaults[name]) for name in defaults if name not in members.columns})
-    load, n_cells = shape.cells, shape.cols**2
+    load, n_pairs = shape.cells, shape.cells * shape.cols
     if shape.cols > limits.group_slice:
         members, n_pairs = _slice_large_groups(members, limits.group_slice)
-        load, n_cells = max(load, n_pairs // _PAIRS_PER_ROW), min(n_cells, n_pairs)
-    n_parts = limits.tasks(load)
-    n_stripes = limits.tasks(n_cells, limits.block_cells)
+        load = max(load, n_pairs // _PAIRS_PER_ROW)
+    n_cells = min(n_pairs, shape.cols**2)
+    n_tasks, n_stripes = limits.tasks(load), limits.tasks(n_cells, limits.block_cells)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
+        share, part = list(batches), TaskContext.get().partitionId()
         for stripe, block in _partial_sums(pa.concat_batches(share), sums, n_stripes) if share else ():
-            yield pa.record_batch({"stripe": [stripe], "block": [block.encode()]})
+            yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [block.encode()]})
 
-    def add(partials: pa.Table) -> pa.Table:
-        return pa.table({"tile": partials["tile"][:1], "block": [Block.join(partials["block"]).summed().encode()]})
-
-    blocks = (
-        members.repartition(n_parts, "group", "piece")
-        .mapInArrow(multiply, "stripe bigint, block binary")
-        .selectExpr(f"bigint(spark_partition_id()) * {n_stripes} + stripe AS tile", "block")
-    )
-    while True:
-        n_parts = ceil(n_parts / limits.fan_in)
-        n_tiles = n_parts * n_stripes
-        blocks = by_tile(blocks, F.col("tile") % n_tiles, n_tiles).applyInArrow(add, "tile int, block binary")
-        if n_parts == 1:
-            return Matrix(blocks.select("block"), Shape(n_cells, shape.cols, shape.cols))
+    partials = members.repartition(n_tasks, "group", "piece").mapInArrow(multiply, PARTIALS)
+    # Where few pairs repeat, a stripe's partial blocks are so small that they need no tree.
+    n_parts = min(n_tasks, n_pairs // (n_stripes * limits.block_cells) + 1)
+    return Matrix.from_partials(partials, n_parts, n_stripes, Shape(n_cells, shape.cols, shape.cols))
 
 
 def _slice_large_groups(members: DataFrame, slice_size: int) -> tuple[DataFrame, int]:
@@ -114,4 +104,5 @@ def _partial_sums(share: pa.RecordBatch, sums: Sequence[Weights], n_stripes: int
             if right:
                 value *= column[right][seconds[partner]]
         used, rows = np.unique(member[first], return_inverse=True)
-        yield int(stripe[first[0]]), Block(ids[used], np.repeat(rows, partners), ids, second_ids[partner], values).summed()
+        terms = Block(ids[used], np.repeat(rows, partners), ids, second_ids[partner], values)
+        yield int(stripe[first[0]]), terms.summed()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
 from screenpick.matrix.blocks import Block, Matrix, positions_in
-from screenpick.matrix.tiling import Limits, Shape, by_tile, each_of
+from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 
 # Named arrays of rows by candidates, in which NaN means that there is no score.
 Scores = dict[str, np.ndarray]
@@ -30,6 +30,9 @@ Rule = Callable[[Scores], Scores]
 _CELLS_PER_STEP = 32_768
 _FEWEST_ROWS, _MOST_ROWS = 8, 128
 
+# Part files are numbered with five digits, so no more than this many sort by name.
+_MOST_ORDERED_PARTS = 100_000
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -79,14 +82,16 @@ def rank_candidates(
 
     fields = {"rule": "int", "row": "bigint", "col": "bigint", **dict.fromkeys(names, "double"), "rank": "int"}
     ranked = _map_tiles(signals, grid, best, fields, in_order=k is None)
-    if grid.n_panels == 1:
+    shards_per_part = ceil(grid.n_shards / _MOST_ORDERED_PARTS) if k is None else 1
+    if grid.n_panels == shards_per_part == 1:
         return ranked.drop("shard")
 
     per_row, order = ["shard", "row", "rule"], [F.desc("key"), *([F.desc(tiebreak)] if tiebreak else []), "col"]
     rank = F.row_number().over(Window.partitionBy(per_row).orderBy(*order))
     ranked = ranked.withColumn("key", F.col("score") if decimals is None else rounded("score", decimals))
     if k is None:
-        ranked = ranked.repartitionById(grid.n_shards, "shard").withColumn("rank", rank)
+        parts = ranked.withColumn("shard", F.expr(f"int(shard div {shards_per_part})"))
+        ranked = parts.repartitionById(ceil(grid.n_shards / shards_per_part), "shard").withColumn("rank", rank)
         return ranked.sortWithinPartitions(*per_row, *order).drop("shard", "key")
     return ranked.withColumn("rank", rank).where(f"rank <= {k}").drop("shard", "key")
 
@@ -158,10 +163,10 @@ def _map_tiles(
         signal.model.panels(n_panels).withColumn("signal", F.lit(number))
         for number, signal in enumerate(signals)
         if signal.model
-    ).withColumn("shard", each_of(n_shards))
+    )
     n_tiles = n_shards * n_panels
     shards = by_tile(entries, F.col("tile"), n_tiles)
-    panels = by_tile(blocks, F.expr(f"shard * {n_panels} + panel"), n_tiles)
+    panels = by_tile(copies(blocks, n_shards), F.expr(f"copy * {n_panels} + panel"), n_tiles)
     return shards.cogroup(panels).applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 

@@ -21,9 +21,10 @@ class Limits:
     min_task_rows: int = 10_000
     # Most model cells that a scoring task holds as dense doubles.
     panel_cells: int = 8_000_000
-    # Cells per stored block of a matrix, and how many partial blocks one task adds up.
+    # Cells per stored block of a matrix, how many partial blocks one task adds up, and how many copies it makes.
     block_cells: int = 1_000_000
     fan_in: int = 16
+    fan_out: int = 64
     # Groups with more members than this are split over several tasks before they are paired.
     group_slice: int = 2_048
     # How many of the most rated movies are tried first when the catalogue is wide.
@@ -57,12 +58,28 @@ class Shape(NamedTuple):
         sizes = frame.selectExpr("count(*)", f"approx_count_distinct({row})", f"approx_count_distinct({col})")
         return cls(*sizes.first())
 
+    @classmethod
+    def dense(cls, rows: int, cols: int) -> Self:
+        return cls(rows * cols, rows, cols)
+
 
 def each_of(count: Column | int) -> Column:
     """Repeat a row with the numbers 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def copies(frame: DataFrame, count: int) -> DataFrame:
+    """Repeat a frame ``count`` times, numbered in ``copy``.
+
+    The frame may lie in a handful of tasks and be wanted by a million, so copies are made in a tree.
+    """
+    n_relays = ceil(count / Limits.of(frame.sparkSession).fan_out)
+    if n_relays == 1:
+        return frame.withColumn("copy", each_of(count))
+    relays = copies(frame, n_relays).repartition(min(count, _MOST_PARTITIONS), "copy", *frame.columns)
+    return relays.withColumn("copy", F.expr(f"explode(sequence(copy, {count - 1}, {n_relays}))"))
+
+
 def by_tile(frame: DataFrame, tile: Column, n_tiles: int) -> GroupedData:
     """Group rows by a tile number below ``n_tiles``, with tile n in partition n.
 

@@ -1,12 +1,11 @@
 """Alternating least squares with 64-bit ids and without hot movies.
 
 MLlib's ALS takes 32-bit ids and gathers all ratings of a movie in one task. Here ratings stay with
-their user's shard. A shard solves its users and sends each movie one small partial system; the
-movie's stripe adds those up, solves them, and sends the factors back to the shards that asked.
+their user's shard. A shard solves its users and gives each movie one small partial system. Those are
+added in a tree and solved, and the movies' factors go back to the shards for the next iteration.
 """
 
 from dataclasses import dataclass
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
-from screenpick.matrix.blocks import split_by, spread
-from screenpick.matrix.tiling import Limits, by_tile
+from screenpick.matrix.blocks import PARTIALS, Block, Matrix, split_by, spread
+from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 from screenpick.operators.ratings import PAIR, RatingSet
-from screenpick.sources.scratch import materialize
-
-# One movie's numbers on their way between a shard and a stripe. Without a movie they are the
-# sender's sum of outer products over all its factors, which implicit feedback needs.
-_MESSAGE = "sender int, receiver int, movie_id bigint, numbers binary"
 
 _ITERATIONS_BETWEEN_SAVES = 4
 
+# Beside its movies' systems, each stripe has a row under this id with the outer products of all users.
+_ALL_USERS = -(2**63)
+
 
 class Factors(NamedTuple):
     """``(user_id, user_factors)`` and ``(movie_id, movie_factors)``."""
@@ -47,7 +44,7 @@ class RatingLoss:
         return np.column_stack([np.ones(len(other)), other[:, 1:], ratings - other[:, 0]])
 
     def base(self, outer_sum: np.ndarray) -> np.ndarray:
-        """What every system starts from."""
+        """What every system starts from, given the summed outer products of the whole other side."""
         return np.diag([self.bias_penalty, *[self.penalty] * (len(outer_sum) - 1)])
 
 
@@ -72,105 +69,85 @@ Loss = RatingLoss | ImplicitLoss
 
 def fit_factors(ratings: RatingSet, loss: Loss, n_iterations: int) -> Factors:
     """Learn a vector for every user and movie. The start depends on ids alone, so results repeat."""
-    limits, shape = Limits.of(ratings.frame.sparkSession), ratings.shape
-    n_shards = limits.tasks(shape.cells, max(limits.task_rows // loss.width, 1))
-    n_stripes = limits.tasks(min(shape.cols * n_shards, shape.cells) * loss.width)
+    limits, n_movies, width = Limits.of(ratings.frame.sparkSession), ratings.shape.cols, loss.width
+    n_shards = limits.tasks(ratings.shape.cells, max(limits.task_rows // width, 1))
+    systems_shape = Shape.dense(n_movies, width * (width + 1))
+    n_stripes = limits.tasks(systems_shape.cells, limits.block_cells)
     shards = by_tile(ratings.frame.select(*PAIR, "rating"), hash_bucket("user_id", n_shards), n_shards)
 
     def first_user_step(shard: pa.Table) -> pa.Table:
-        return _partial_systems(shard, _first_factors(shard, loss.width, shape.cols), loss, n_stripes)
-
-    def user_step(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        return _partial_systems(shard, _Mail.of(inbox), loss, n_stripes)
+        return _partial_systems(shard, _Movies.drawn(shard, width, n_movies), loss, n_stripes)
 
-    def movie_step(inbox: pa.Table) -> pa.Table:
-        mail = _Mail.of(inbox)
-        movie_ids, factors = _solve_movies(mail, loss)
-        answers = factors[np.searchsorted(movie_ids, mail.movie_ids)]
-        reply = _Mail(mail.movie_ids, mail.partners, answers, factors.T @ factors)
-        return reply.sent(inbox["tile"][0], inbox["sender"].unique().to_numpy())
+    def user_step(shard: pa.Table, factors: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return pa.table({})
+        return _partial_systems(shard, _Movies.of(factors), loss, n_stripes)
 
-    def user_vectors(shard: pa.Table, inbox: pa.Table) -> pa.Table:
-        user_ids, factors = _solve_users(shard, _Mail.of(inbox), loss)
-        return pa.table({"user_id": user_ids, "user_factors": _lists(factors)})
+    def movie_step(stripe: Block) -> Block:
+        systems = stripe.to_dense().reshape(-1, width, width + 1)
+        return Block.from_dense(stripe.row_ids[1:], _solve(systems[1:], loss.base(systems[0, :, :-1])))
 
-    def movie_vectors(inbox: pa.Table) -> pa.Table:
-        movie_ids, factors = _solve_movies(_Mail.of(inbox), loss)
-        return pa.table({"movie_id": movie_ids, "movie_factors": _lists(factors)})
+    def user_vectors(shard: pa.Table, factors: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return pa.table({})
+        user_ids, vectors = _solve_users(shard, _Movies.of(factors), loss)
+        lists = pa.FixedSizeListArray.from_arrays(vectors.ravel(), width).cast(pa.list_(pa.float64()))
+        return pa.table({"user_id": user_ids, "user_factors": lists})
 
-    systems = shards.applyInArrow(first_user_step, _MESSAGE)
+    partials = shards.applyInArrow(first_user_step, PARTIALS)
     for done in range(1, n_iterations + 1):
+        systems = Matrix.from_partials(partials, n_shards, n_stripes, systems_shape)
+        movies = systems.map_blocks(movie_step, Shape.dense(n_movies, width))
         if done % _ITERATIONS_BETWEEN_SAVES == 0 or done == n_iterations:
-            systems = materialize(systems)
-        stripes = by_tile(systems, F.col("receiver"), n_stripes)
-        answered = shards.cogroup(by_tile(stripes.applyInArrow(movie_step, _MESSAGE), F.col("receiver"), n_shards))
-        systems = answered.applyInArrow(user_step, _MESSAGE)
+            movies = movies.materialized()
+        with_factors = shards.cogroup(by_tile(copies(movies.blocks, n_shards), F.col("copy"), n_shards))
+        partials = with_factors.applyInArrow(user_step, PARTIALS)
+    in_order = F.expr("sort_array(collect_list(struct(place, factor))).factor AS movie_factors")
     return Factors(
-        answered.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>"),
-        stripes.applyInArrow(movie_vectors, "movie_id bigint, movie_factors array<double>"),
+        with_factors.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>"),
+        movies.to_cells("movie_id", "place", "factor").groupBy("movie_id").agg(in_order),
     )
 
 
-class _Mail(NamedTuple):
-    """What one shard or stripe receives or sends: numbers per movie and partner, in movie order."""
+class _Movies(NamedTuple):
+    """The movie factors inside a task, in id order, and the sum of their outer products."""
 
-    movie_ids: np.ndarray
-    partners: np.ndarray
-    numbers: np.ndarray
+    ids: np.ndarray
+    factors: np.ndarray
     outer_sum: np.ndarray
 
     @classmethod
-    def of(cls, inbox: pa.Table) -> "_Mail":
-        """Open an inbox, adding up its senders' outer products."""
-
-        def numbers(messages: pa.Table) -> np.ndarray:
-            return np.array([np.frombuffer(packed) for packed in messages["numbers"].to_pylist()])
-
-        inbox = inbox.sort_by([("movie_id", "ascending"), ("sender", "ascending")])
-        outer_sum = numbers(inbox.filter(inbox["movie_id"].is_null())).sum(axis=0)
-        movies = inbox.drop_null()
-        square = outer_sum.reshape(isqrt(len(outer_sum)), -1)
-        return cls(movies["movie_id"].to_numpy(), movies["sender"].to_numpy(), numbers(movies), square)
-
-    def sent(self, sender: pa.Scalar, everyone: np.ndarray) -> pa.Table:
-        """One message per movie to its partner, and one with the outer products to ``everyone``."""
-        return pa.table(
-            {
-                "sender": pa.repeat(sender, len(self.partners) + len(everyone)),
-                "receiver": np.concatenate([self.partners, everyone]).astype(np.int32),
-                "movie_id": pa.concat_arrays([pa.array(self.movie_ids), pa.nulls(len(everyone), pa.int64())]),
-                "numbers": [part.tobytes() for part in (*self.numbers, *[self.outer_sum] * len(everyone))],
-            }
-        )
-
-
-def _first_factors(shard: pa.Table, width: int, n_movies: int) -> _Mail:
-    """Small positive vectors drawn from each id, and the expected sum of outer products over all movies."""
-    movie_ids, high = np.unique(shard["movie_id"].to_numpy()), width**-0.5
-    factors = np.stack([np.random.default_rng(seed).uniform(0, high, width) for seed in movie_ids.astype(np.uint64)])
-    return _Mail(movie_ids, np.zeros_like(movie_ids), factors, n_movies * high**2 * (1 / 4 + np.eye(width) / 12))
-
-
-def _solve_users(shard: pa.Table, movies: _Mail, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+    def of(cls, blocks: pa.Table) -> "_Movies":
+        block = Block.join(blocks["block"])
+        factors = block.to_dense()
+        return cls(block.row_ids, factors, factors.T @ factors)
+
+    @classmethod
+    def drawn(cls, shard: pa.Table, width: int, n_movies: int) -> "_Movies":
+        """Small positive vectors drawn from each id, with the outer products to be expected of all movies."""
+        ids, high = np.unique(shard["movie_id"].to_numpy()), width**-0.5
+        factors = np.stack([np.random.default_rng(seed).uniform(0, high, width) for seed in ids.astype(np.uint64)])
+        return cls(ids, factors, n_movies * high**2 * (1 / 4 + np.eye(width) / 12))
+
+
+def _solve_users(shard: pa.Table, movies: _Movies, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
     user_ids, user = np.unique(shard["user_id"].to_numpy(), return_inverse=True)
-    rated = movies.numbers[np.searchsorted(movies.movie_ids, shard["movie_id"].to_numpy())]
+    rated = movies.factors[np.searchsorted(movies.ids, shard["movie_id"].to_numpy())]
     return user_ids, _solve(_systems(user, loss.terms(rated, shard["rating"].to_numpy())), loss.base(movies.outer_sum))
 
 
-def _partial_systems(shard: pa.Table, movies: _Mail, loss: Loss, n_stripes: int) -> pa.Table:
-    """Solve a shard's users, and address its share of each movie's system to the movie's stripe."""
+def _partial_systems(shard: pa.Table, movies: _Movies, loss: Loss, n_stripes: int) -> pa.Table:
+    """Solve a shard's users, and return its share of the movies' systems, one block per stripe."""
     user_ids, factors = _solve_users(shard, movies, loss)
     movie_ids, movie = np.unique(shard["movie_id"].to_numpy(), return_inverse=True)
     raters = factors[np.searchsorted(user_ids, shard["user_id"].to_numpy())]
-    systems = _systems(movie, loss.terms(raters, shard["rating"].to_numpy()))
-    mail = _Mail(movie_ids, spread(movie_ids, n_stripes), systems, factors.T @ factors)
-    return mail.sent(shard["tile"][0], np.arange(n_stripes))
-
-
-def _solve_movies(parts: _Mail, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
-    movie_ids, starts = np.unique(parts.movie_ids, return_index=True)
-    systems = np.add.reduceat(parts.numbers, starts).reshape(len(movie_ids), loss.width, loss.width + 1)
-    return movie_ids, _solve(systems, loss.base(parts.outer_sum))
+    systems = _systems(movie, loss.terms(raters, shard["rating"].to_numpy())).reshape(len(movie_ids), -1)
+    all_users = np.column_stack([factors.T @ factors, np.zeros(loss.width)]).ravel()
+    blocks = [
+        Block.from_dense(np.append(_ALL_USERS, movie_ids[chosen]), np.vstack([all_users, systems[chosen]])).encode()
+        for chosen in spread(movie_ids, n_stripes) == np.arange(n_stripes)[:, None]
+    ]
+    return pa.table({"part": [shard["tile"][0].as_py()] * n_stripes, "stripe": range(n_stripes), "block": blocks})
 
 
 def _systems(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -186,7 +163,3 @@ def _systems(owner: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 def _solve(systems: np.ndarray, base: np.ndarray) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :-1] + base, systems[:, :, -1:])[:, :, 0]
-
-
-def _lists(vectors: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float64()))

@@ -32,6 +32,8 @@ def _unit_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     named = movie_vectors(movies, keep_empty=True).withColumn("axis", F.expr("concat('g', hex(xxhash64(genre)))"))
     vectors = named.groupBy("movie_id").pivot("axis").sum("weight")
     axes = vectors.columns[1:]
+    if not axes:
+        return ratings.select("user_id").limit(0)
     return (
         rated_movie_vectors(ratings, vectors)
         .groupBy("user_id")

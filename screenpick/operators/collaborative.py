@@ -30,7 +30,7 @@ def collab_signal(histories: DataFrame, model: Matrix, *, hide_seen: bool = True
 def popularity_signal(users: DataFrame, ratings: RatingSet) -> Signal:
     """Each movie's rater count, the same for all of the distinct ``users``, as the score ``n_raters``."""
     counts = rater_counts(ratings.frame).selectExpr("0", "movie_id", "n_raters")
-    model = Matrix.from_cells(counts, Shape(ratings.shape.cols, 1, ratings.shape.cols))
+    model = Matrix.from_cells(counts, Shape.dense(1, ratings.shape.cols))
     return Signal(users.selectExpr("user_id", "0 AS feature", "1 AS n_raters"), model)
 
 
@@ -110,11 +110,15 @@ def score_terms(candidates: DataFrame, ratings: DataFrame, cooccurrence: DataFra
     )
 
 
-def explain_collaborative(ratings: RatingSet, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
-    """The rated movies that contribute most to each entry of each user's list."""
+def list_terms(ratings: RatingSet, k: int = LIST_LENGTH) -> DataFrame:
+    """All terms behind each entry of each user's list."""
     model = cooccurrence_matrix(ratings).materialized()
     lists = materialize(recommend_from_model(ratings, model, k).drop("rank"))
     listed = lists.selectExpr("movie_id AS movie_b").distinct()
-    terms = score_terms(lists, ratings.frame, cooccurrence_table(model).join(listed, "movie_b", "left_semi"))
-    reasons = top_k(terms, PAIR, [F.desc("term"), "rated_movie_id"], n_reasons)
+    return score_terms(lists, ratings.frame, cooccurrence_table(model).join(listed, "movie_b", "left_semi"))
+
+
+def explain_collaborative(ratings: RatingSet, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
+    """The rated movies that contribute most to each entry of each user's list."""
+    reasons = top_k(list_terms(ratings, k), PAIR, [F.desc("term"), "rated_movie_id"], n_reasons)
     return reasons.selectExpr(*PAIR, "score", "rank AS reason_rank", "rated_movie_id", "term")

@@ -102,4 +102,4 @@ def _best_fit(profiles: DataFrame, movies: DataFrame, settings: Settings) -> Sig
         .agg(F.lit(0).alias("feature"), F.greatest(length, F.lit(1 - settings.offset)).alias("best_fit"))
     )
     only_the_rest = profiles.sparkSession.range(1, numPartitions=1).select("id", F.lit(THE_REST), F.lit(1))
-    return Signal(bounds, Matrix.from_cells(only_the_rest, Shape(1, 1, 1)))
+    return Signal(bounds, Matrix.from_cells(only_the_rest, Shape.dense(1, 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.blocks import positions_in
-from screenpick.matrix.tiling import Limits, by_tile, each_of
+from screenpick.matrix.tiling import Limits, by_tile, copies, each_of
 from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import restrict_scope
@@ -66,7 +66,7 @@ def _count_likers(candidates: DataFrame, likes: RatingSet) -> DataFrame:
     n_shards = limits.tasks(likes.shape.cells)
     tile = F.expr(f"shard * {n_lanes} + lane")
     users = likes.frame.select("*", hash_bucket("user_id", n_shards).alias("shard"), each_of(n_lanes).alias("lane"))
-    sets = candidates.select("*", hash_bucket("movies", n_lanes).alias("lane"), each_of(n_shards).alias("shard"))
+    sets = copies(candidates, n_shards).toDF("movies", "shard").withColumn("lane", hash_bucket("movies", n_lanes))
     tiles = by_tile(users, tile, n_shards * n_lanes).cogroup(by_tile(sets, tile, n_shards * n_lanes))
     partial = tiles.applyInArrow(_count_in_tile, "movies array<bigint>, n_users bigint")
     return partial.groupBy("movies").agg(F.sum("n_users").alias("n_users"))

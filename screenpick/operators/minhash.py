@@ -87,15 +87,15 @@ def _candidates(elements: DataFrame, threshold: float, n_sets: int) -> DataFrame
         f"xxhash64({', '.join(f'min(xxhash64(seed, {band * width + place}))' for place in range(width))})"
         for band in range(bands_per_row)
     )
-    buckets = (
+    buckets = materialize(
         elements.withColumn("part", each_of(ceil(n_bands / bands_per_row)))
         .withColumn("seed", F.xxhash64("element", "part"))
         .groupBy("id", "part")
         .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
         .selectExpr("explode(buckets) AS group", "id")
     )
-    meetings = pair_sums(buckets, Shape(n_sets * n_bands, n_sets * n_bands, n_sets)).to_cells("a", "b", "n_bands")
-    return meetings.where("a < b AND n_bands >= 2")
+    meetings = pair_sums(buckets, Shape(n_sets * n_bands, n_sets * n_bands, n_sets))
+    return meetings.to_cells("a", "b", "n_bands", keep=lambda block: block.values[0] >= 2).where("a < b")
 
 
 def _verify(candidates: DataFrame, sizes: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:

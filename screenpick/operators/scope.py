@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
-from screenpick.matrix.tiling import Limits, each_of
+from screenpick.matrix.tiling import Limits, copies, each_of
 from screenpick.operators.ratings import RatingSet
 
 
@@ -65,12 +65,8 @@ def unseen_candidates(ratings: RatingSet, movies: DataFrame) -> DataFrame:
     n_tasks = limits.tasks(ratings.shape.rows * n_movies)
     n_lanes = ceil(n_tasks / n_bundles)
     tile = F.expr(f"lane * {n_bundles} + bundle").alias("tile")
-    bundles = (
-        movies.groupBy(hash_bucket("movie_id", n_bundles).alias("bundle"))
-        .agg(F.collect_list("movie_id").alias("offered"))
-        .withColumn("lane", each_of(n_lanes))
-        .select(tile, "offered")
-    )
+    packed = movies.groupBy(hash_bucket("movie_id", n_bundles).alias("bundle")).agg(F.collect_list("movie_id"))
+    bundles = copies(packed.toDF("bundle", "offered"), n_lanes).withColumnRenamed("copy", "lane").select(tile, "offered")
     users = (
         ratings.frame.groupBy("user_id")
         .agg(F.collect_list("movie_id").alias("seen"))

@@ -57,7 +57,7 @@ class Shortlist:
             rest = block.row_ids, np.full(len(highest), THE_REST), stand_in(highest)
             return Block.of(*map(np.concatenate, zip(block.cells(listed), rest, strict=True)))
 
-        return model.map_blocks(shortened, Shape(model.shape.rows * len(movie_ids), model.shape.rows, len(movie_ids)))
+        return model.map_blocks(shortened, Shape.dense(model.shape.rows, len(movie_ids)))
 
 
 def settle(first_lists: DataFrame, histories: RatingSet, score_in_full: Callable[[RatingSet], DataFrame]) -> DataFrame:

@@ -26,7 +26,7 @@ def movie_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence_table(cooccurrence_matrix(RatingSet.of(load_pairs(spark, data_dir))))
 
 
-def collaborative_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def collaborative_scores_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw collaborative score of every offered movie for every target user, rated movies included."""
     current, chosen = load_rating_set(spark, data_dir), load_scope(spark, data_dir)
     model = cooccurrence_matrix(current, chosen.movies)
@@ -34,11 +34,8 @@ def collaborative_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie's contribution to each entry of the target users' lists of offered movies."""
-    current, chosen = load_rating_set(spark, data_dir), load_scope(spark, data_dir)
-    model, histories = cooccurrence_matrix(current, chosen.movies), scope.served(current, chosen.users)
-    lists = collaborative.recommend_from_model(histories, model).select(PAIR)
-    return collaborative.score_terms(lists, histories.frame, cooccurrence_table(model))
+    """Every rated movie's contribution to each entry of each user's collaborative top ten."""
+    return collaborative.list_terms(load_rating_set(spark, data_dir)).drop("score")
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +98,8 @@ def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scope.unseen_candidates(histories, offered)
 
 
-def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content score of every unseen candidate."""
+def content_scores_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content score of every offered movie that each target user has yet to rate."""
     movies, histories, offered = _candidate_inputs(spark, data_dir)
     tastes = profiles.user_profiles(histories.frame, profiles.movie_vectors(movies))
     return content.content_scores(scope.unseen_candidates(histories, offered), tastes, movies)

@@ -8,7 +8,7 @@ repeated streaming batch harmless. No folder is ever overwritten or removed.
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -40,6 +40,7 @@ class StoredTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int | None = 32
+    _complete: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         return sorted({commit.version for commit in self._commits()})
@@ -77,8 +78,10 @@ class StoredTable:
 
     def _commits(self) -> list[_Commit]:
         folders = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        commits = (_Commit(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}") for name in folders)
-        return sorted(commit for commit in commits if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
+        begun = {_Commit(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}") for name in folders}
+        unchecked = begun - self._complete
+        self._complete.update(commit for commit in unchecked if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
+        return sorted(begun & self._complete)
 
     def _live(self, version: int | None = None) -> list[_Commit]:
         """The last whole copy up to a version, and the additions after it."""

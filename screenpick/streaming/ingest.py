@@ -7,6 +7,7 @@ from screenpick.session import concurrently
 from screenpick.sources.lines import RATING_HEADER, accepted, parse_rating_lines, rejected
 from screenpick.sources.stored import StoredTable
 from screenpick.sources.tables import RATING_SCHEMA
+from screenpick.sources.text import stream_lines
 from screenpick.streaming.job import StreamJob
 
 _COUNTS = ("n_accepted", "n_rejected", "n_skipped")
@@ -47,3 +48,8 @@ class RatingFileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.ledger.read()
+
+
+def watch_rating_files(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> None:
+    """Ingest the rating files that are new in a folder. With ``every`` it keeps watching."""
+    RatingFileIngest(spark, folder).start(stream_lines(spark, inbox), every).awaitTermination()

@@ -1,12 +1,30 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once batches."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from screenpick.sources.scratch import materialize, short_lived_scratch
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_width_lock = threading.Lock()
+
+
+@contextmanager
+def _shuffle_width(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """A query copies the session's settings when it starts, and has no option of its own for this one."""
+    with _width_lock:
+        usual = spark.conf.get(_SHUFFLE_WIDTH)
+        spark.conf.set(_SHUFFLE_WIDTH, n_partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_WIDTH, usual)
+
 
 class StreamJob(ABC):
     """A job that keeps stored tables in ``folder`` up to date from a stream.
@@ -34,11 +52,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as "1 minute"; by default, catch up and then stop."""
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as "1 minute"; by default, catch up and then stop.
+
+        The first start fixes over how many partitions the state is spread, by default the session's shuffle width.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _shuffle_width(self.spark, state_partitions) if self.stateful and state_partitions else nullcontext():
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(self.spark):

@@ -1,11 +1,13 @@
 """Replaying stored tables through a streaming job in order of arrival, as for a backfill."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenpick.matrix.tiling import Limits
 from screenpick.sources import files
 from screenpick.sources.archive import NAME_FOLDER, archived_name, name_folder
 from screenpick.sources.scratch import scratch_path
@@ -24,21 +26,22 @@ class Feed:
 
     folder: str
     stream: DataFrame
+    n_rows: int
 
     @classmethod
     def of_rows(cls, table: DataFrame, arrival: str = _ROW_ORDER) -> Self:
         """Deliver a table as Parquet files, in order of the ``arrival`` column."""
-        spark, folder = table.sparkSession, _new_feed_folder(table)
-        table.select("*", _delivery(table, arrival)).write.partitionBy("part").parquet(f"{folder}/waiting")
-        return cls(folder, spark.readStream.schema(table.schema).parquet(f"{folder}/inbox", recursiveFileLookup=True))
+        folder, (delivery, n_rows) = _new_feed_folder(table), _deliveries(table, arrival)
+        table.select("*", delivery).write.partitionBy("part").parquet(f"{folder}/waiting")
+        reader = table.sparkSession.readStream.schema(table.schema)
+        return cls(folder, reader.parquet(f"{folder}/inbox", recursiveFileLookup=True), n_rows)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Self:
         """Deliver a table of ``(file_name, line)`` as text files."""
-        folder = _new_feed_folder(lines)
-        parts = lines.select(_delivery(lines, _ROW_ORDER), name_folder(), "line")
-        parts.write.partitionBy("part", NAME_FOLDER).text(f"{folder}/waiting")
-        return cls(folder, stream_lines(lines.sparkSession, f"{folder}/inbox", archived_name()))
+        folder, (delivery, n_rows) = _new_feed_folder(lines), _deliveries(lines, _ROW_ORDER)
+        lines.select(delivery, name_folder(), "line").write.partitionBy("part", NAME_FOLDER).text(f"{folder}/waiting")
+        return cls(folder, stream_lines(lines.sparkSession, f"{folder}/inbox", archived_name()), n_rows)
 
     def deliver(self, number: int) -> None:
         spark, waiting = self.stream.sparkSession, f"{self.folder}/waiting/part={number}"
@@ -52,21 +55,22 @@ def _new_feed_folder(table: DataFrame) -> str:
     return folder
 
 
-def _delivery(table: DataFrame, arrival: str) -> Column:
-    first, last = table.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    return F.floor((F.col(arrival).cast("bigint") - first) * N_DELIVERIES / (last - first + 1)).alias("part")
+def _deliveries(table: DataFrame, arrival: str) -> tuple[Column, int]:
+    """Which delivery each row belongs to, and the number of rows."""
+    span = table.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)", "count(*)")
+    first, last, n_rows = span.first()
+    return F.floor((F.col(arrival).cast("bigint") - first) * N_DELIVERIES / (last - first + 1)).alias("part"), n_rows
 
 
-def replay(job: StreamJob, first: Feed, *others: Feed) -> DataFrame:
+def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over the union of the feeds, one batch per delivery, and return its final result.
 
     The job stops after each delivery and resumes from its checkpoint, as a scheduled one would.
     """
-    stream = first.stream
-    for feed in others:
-        stream = stream.unionByName(feed.stream)
+    stream = reduce(DataFrame.unionByName, (feed.stream for feed in feeds))
+    state_partitions = Limits.of(job.spark).tasks(sum(feed.n_rows for feed in feeds))
     for number in range(N_DELIVERIES):
-        for feed in (first, *others):
+        for feed in feeds:
             feed.deliver(number)
-        job.start(stream).awaitTermination()
+        job.start(stream, state_partitions=state_partitions).awaitTermination()
     return job.result()

@@ -14,6 +14,7 @@ TINY_LIMITS = {
     "panel_cells": 700,
     "block_cells": 1_000,
     "fan_in": 2,
+    "fan_out": 4,
     "group_slice": 16,
 }
 

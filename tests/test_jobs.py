@@ -8,6 +8,7 @@ from screenpick import cli
 from screenpick.operators.hybrid import recommend_hybrid
 from screenpick.operators.ratings import RatingSet
 from screenpick.plans import ingest, jobs
+from screenpick.plans.rating_store import RatingStore
 from screenpick.sources import text
 from tests.support import rows, text_lines
 
@@ -169,6 +170,25 @@ def test_sorting_ranks_one_user_across_many_files_and_is_stable(spark, tmp_path)
     assert ranks == [(rank, *row) for rank, row in enumerate(expected[1:-1], 1)]
 
 
+def test_a_model_is_saved_in_one_run_and_used_in_another(run, ratings, tmp_path):
+    table, model = tmp_path / "typed" / "ratings", tmp_path / "model"
+    assert run("ingest-ratings", ratings, tmp_path / "typed") == 0
+    assert run("recommend", model, table, tmp_path / "lists") == 1
+    assert run("refresh-model", table, model) == 0
+    assert run("recommend", model, table, tmp_path / "lists", "-k", 1) == 0
+    assert written(tmp_path / "lists") == [(1, 4, 6.0), (2, 2, 2.5), (3, 1, 3.5), (101, 2, 8.0)]
+
+
+def test_watched_files_can_be_merged_into_the_store(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "ratings.csv").write_text(RATINGS)
+    for _ in range(2):
+        assert run("watch-ratings", tmp_path / "inbox", tmp_path / "state") == 0
+    [batch] = (tmp_path / "state" / "ratings").iterdir()
+    assert run("merge-ratings", batch, tmp_path / "store") == 0
+    assert RatingStore(spark, str(tmp_path / "store")).current.read().count() == 10
+
+
 def test_any_query_runs_from_the_command_line(spark, run, odd_dir, tmp_path):
     assert run("query", "audit_inputs", odd_dir, tmp_path / "audit") == 0
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 11
