@@ -160,7 +160,9 @@ class Matrix:
             if n_parts == 1:
                 return cls(partials.select("block"), shape)
 
-    def to_cells(self, row: str, col: str, *values: str, keep: Callable[[Block], np.ndarray] | None = None) -> DataFrame:
+    def to_cells(
+        self, row: str, col: str, *values: str, keep: Callable[[Block], np.ndarray] | None = None
+    ) -> DataFrame:
         """One row per cell, under the given column names. Values are doubles.
 
         ``keep`` chooses among a block's cells before they become rows, which is far cheaper than after.

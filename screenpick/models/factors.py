@@ -13,7 +13,10 @@ from screenpick.models.als import ImplicitLoss, RatingLoss, fit_factors
 from screenpick.operators.cooccurrence import rater_counts
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
+from screenpick.operators.scope import restrict_scope
+from screenpick.operators.similarity import similar_by_audience
 from screenpick.settings import SIMILARITY_DECIMALS
+from screenpick.sources.scratch import materialize
 
 
 def predict_ratings(training: RatingSet, pairs: DataFrame, n_iterations: int = 4) -> DataFrame:
@@ -37,7 +40,7 @@ def recommend_by_factors(training: RatingSet, k: int, n_iterations: int = 3) ->
     loss, shape = ImplicitLoss(), training.shape
     factors = fit_factors(training, loss, n_iterations)
     cells = factors.movies.selectExpr("movie_id", "posexplode(movie_factors)").select("pos", "movie_id", "col")
-    model = Matrix.from_cells(cells, Shape(loss.width * shape.cols, loss.width, shape.cols))
+    model = Matrix.from_cells(cells, Shape.dense(loss.width, shape.cols))
     signals = [
         Signal(factors.users.selectExpr("user_id", "posexplode(user_factors) AS (place, taste)"), model),
         Signal(training.frame.select(PAIR), marks=True),
@@ -48,13 +51,20 @@ def recommend_by_factors(training: RatingSet, k: int, n_iterations: int = 3) ->
     return as_lists(rank_candidates(signals, rules, size, k))
 
 
-def movie_embeddings(ratings: RatingSet, min_raters: int = 5, width: int = 16, n_iterations: int = 3) -> DataFrame:
-    """A unit vector for each movie with enough raters, close to those of movies with the same audience."""
-    factors = fit_factors(ratings, ImplicitLoss(width), n_iterations)
+def movie_embeddings(
+    ratings: RatingSet, min_raters: int = 5, width: int = 16, n_links: int = 10, n_iterations: int = 2
+) -> DataFrame:
+    """A unit vector for each movie with enough raters, close to those of movies with the same audience.
+
+    What is factorised is each movie's neighbourhood: itself and its ``n_links`` closest by audience.
+    Factors of the raw ratings would spend most of their few numbers on the most popular movies.
+    """
+    movies = materialize(rater_counts(ratings.frame).where(F.col("n_raters") >= min_raters))
+    links = similar_by_audience(replace(ratings, frame=restrict_scope(ratings.frame, movies=movies)), n_links)
+    members = links.select("movie_id", "similar_id").union(movies.select("movie_id", "movie_id"))
+    neighbourhoods = RatingSet.of(members.toDF(*PAIR).withColumn("rating", F.lit(1.0)))
     return (
-        rater_counts(ratings.frame)
-        .where(F.col("n_raters") >= min_raters)
-        .join(factors.movies, "movie_id")
+        movies.join(fit_factors(neighbourhoods, ImplicitLoss(width), n_iterations).movies, "movie_id")
         .withColumn("length", F.expr("sqrt(aggregate(movie_factors, 0D, (total, x) -> total + x * x))"))
         .selectExpr("movie_id", "n_raters", "transform(movie_factors, x -> x / length) AS embedding")
     )

@@ -42,10 +42,11 @@ def guess_genres(movies: DataFrame, tags: DataFrame, pairs: DataFrame, hold_out:
 
     clue = ["is_tag", "clue"]
     seen = clues.join(training, "movie_id")
-    n_clues = clues.groupBy("movie_id", "is_tag").agg(F.count("*").alias("n_clues")).join(targets, "movie_id", "left_semi")
+    asked = clues.join(targets, "movie_id", "left_semi")
+    n_clues = asked.groupBy("movie_id", "is_tag").agg(F.count("*").alias("n_clues"))
     weight = f"if(is_tag, {_TAG_WEIGHT}D, {_RATER_WEIGHT}D) / sqrt(n_clues) / (n_seen + {_SMOOTHING}) AS weight"
     voters = (
-        clues.join(n_clues, ["movie_id", "is_tag"])
+        asked.join(n_clues, ["movie_id", "is_tag"])
         .join(seen.groupBy(clue).agg(F.count("*").alias("n_seen")), clue)
         .selectExpr("movie_id", *clue, "n_seen", weight)
     )

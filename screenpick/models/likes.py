@@ -40,15 +40,15 @@ def like_features(split: RatingSet, movies: DataFrame, mean: float) -> DataFrame
         Signal(ratings.select(PAIR), marks=True),
     ]
     scores = score_marked(signals, split.shape).withColumnsRenamed({"row": "user_id", "col": "movie_id"})
-    movie_totals = training.groupBy("movie_id").agg(F.expr("count(*) AS movie_count"), F.expr("sum(excess) AS movie_excess"))
-    self_fits = with_idf(genres.vectors, movies).groupBy("movie_id").agg(F.expr("sum(idf * weight * weight) AS self_fit"))
+    movie_totals = training.groupBy("movie_id").agg(F.count("*"), F.sum("excess"))
+    self_fits = with_idf(genres.vectors, movies).groupBy("movie_id").agg(F.expr("sum(idf * weight * weight)"))
     user = Window.partitionBy("user_id")
     return (
         rating_polarity(ratings)
         .withColumns({"user_count": F.sum("own").over(user), "user_excess": F.sum("excess").over(user)})
         .join(scores, PAIR, "left")
-        .join(movie_totals, "movie_id", "left")
-        .join(self_fits, "movie_id", "left")
+        .join(movie_totals.toDF("movie_id", "movie_count", "movie_excess"), "movie_id", "left")
+        .join(self_fits.toDF("movie_id", "self_fit"), "movie_id", "left")
         .fillna(0)
         .withColumns({"shared": F.expr("shared - own * (movie_count - 1 + user_count)"), "liked": is_like()})
         .selectExpr(*PAIR, "held_out", "liked", *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
@@ -68,6 +68,6 @@ def predict_likes(split: RatingSet, movies: DataFrame) -> DataFrame:
         F.col("liked").cast("double").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
     )
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
-    weighted = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients.toArray(), strict=True))
+    weighted = (F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.tolist(), strict=True))
     probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
     return features.where("held_out").select(*PAIR, "liked", probability.alias("probability"))

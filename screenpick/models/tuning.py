@@ -38,7 +38,8 @@ def tune_hybrid(
     histories = served(training, relevant)
     profile_kinds = dict.fromkeys((settings.like_threshold, settings.frozen_weights) for settings in grid)
     fits = {kind: f"fit_{number}" for number, kind in enumerate(profile_kinds)}
-    signals = [collab_signal(histories.frame, cooccurrence_matrix(training)), _fit_signal(histories.frame, movies, fits)]
+    model = cooccurrence_matrix(training)
+    signals = [collab_signal(histories.frame, model), _fit_signal(histories.frame, movies, fits)]
     rules = [hybrid_rule(settings, fits[settings.like_threshold, settings.frozen_weights]) for settings in grid]
     figures = judge_rules(signals, rules, histories.shape, relevant, k).where("n_users > 0")
 

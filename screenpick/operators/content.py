@@ -55,7 +55,9 @@ class GenreModel:
         offset = self.settings.offset
         return lambda scores: {"score": scores["fit"] + offset}
 
-    def recommend(self, ratings: RatingSet, k: int | None = LIST_LENGTH, profiles: DataFrame | None = None) -> DataFrame:
+    def recommend(
+        self, ratings: RatingSet, k: int | None = LIST_LENGTH, profiles: DataFrame | None = None
+    ) -> DataFrame:
         """``(user_id, movie_id, score, rank)``; ``profiles`` spares building them if they are at hand."""
         fit = self.signal(self.profiles(ratings.frame) if profiles is None else profiles)
         seen = Signal(ratings.frame.select(PAIR), marks=True)

@@ -1,6 +1,6 @@
 """Measuring recommenders against ratings that they have not seen.
 
-``split`` is always the saved result of :func:`screenpick.operators.ratings.hold_out`.
+``split`` is always the result of :func:`screenpick.operators.ratings.hold_out`, saved so that it can be reread.
 """
 
 from collections.abc import Mapping, Sequence
@@ -36,8 +36,8 @@ def evaluate_collaborative(split: RatingSet, k: int = LIST_LENGTH) -> DataFrame:
         .join(lists, PAIR, "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_relevant"), F.count("rank").alias("hits"), F.expr("sum(1 / log2(rank + 1)) AS gain"))
-        .withColumn("best_gain", F.element_at(best_gains, F.expr(f"int(least(n_relevant, {k}))")))
-        .selectExpr("user_id", "n_relevant", "hits", "hits / n_relevant AS recall", "coalesce(gain, 0) / best_gain AS ndcg")
+        .withColumn("ndcg", F.zeroifnull("gain") / F.element_at(best_gains, F.expr(f"int(least(n_relevant, {k}))")))
+        .selectExpr("user_id", "n_relevant", "hits", "hits / n_relevant AS recall", "ndcg")
     )
 
 
@@ -92,8 +92,9 @@ def cross_validate_collaborative(ratings: RatingSet, n_folds: int = 5) -> DataFr
 
     def weighted_sums(number: int) -> DataFrame:
         training = ratings.where(fold != number)
-        history = Signal(training.frame.selectExpr(*PAIR, "rating AS total", "1 AS weight"), cooccurrence_matrix(training))
-        return score_marked([history, Signal(ratings.frame.where(fold == number).select(PAIR), marks=True)], ratings.shape)
+        history = training.frame.selectExpr(*PAIR, "rating AS total", "1 AS weight")
+        wanted = Signal(ratings.frame.where(fold == number).select(PAIR), marks=True)
+        return score_marked([Signal(history, cooccurrence_matrix(training)), wanted], ratings.shape)
 
     sums = reduce(DataFrame.union, map(weighted_sums, range(n_folds))).toDF(*PAIR, "total", "weight")
     return (
@@ -123,12 +124,12 @@ def judge_rules(
     found = (
         lists.join(wanted, PAIR)
         .groupBy("rule")
-        .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("n_served"), F.sum("share").alias("recalled"))
+        .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("n_hit"), F.sum("share").alias("recalled"))
     )
     judged = relevant.selectExpr("count(DISTINCT user_id) AS n_users").withColumn(
         "rule", F.explode(F.lit(list(range(len(rules)))))
     )
-    rates = ["try_divide(n_served, n_users) AS hit_rate", "try_divide(recalled, n_users) AS recall"]
+    rates = ["try_divide(n_hit, n_users) AS hit_rate", "try_divide(recalled, n_users) AS recall"]
     return judged.join(found, "rule", "left").fillna(0).selectExpr("rule", "n_users", "hits", *rates)
 
 

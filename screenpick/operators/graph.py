@@ -107,7 +107,13 @@ def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> D
 
 
 def recommend_by_random_walk(
-    ratings: RatingSet, users: DataFrame, k: int = LIST_LENGTH, *, n_links: int = 10, n_steps: int = 4, restart: float = 0.3
+    ratings: RatingSet,
+    users: DataFrame,
+    k: int = LIST_LENGTH,
+    *,
+    n_links: int = 10,
+    n_steps: int = 4,
+    restart: float = 0.3,
 ) -> DataFrame:
     """Lists by where a walk with restarts, begun at a user's liked movies, is likely to stand.
 

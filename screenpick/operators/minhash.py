@@ -104,7 +104,7 @@ def _verify(candidates: DataFrame, sizes: DataFrame, elements: DataFrame, thresh
         candidates.join(sizes.toDF("a", "size_a"), "a")
         .join(sizes.toDF("b", "size_b"), "b")
         .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
-        .selectExpr("if(size_a <= size_b, a, b) AS id", "if(size_a <= size_b, b, a) AS larger", "size_a + size_b AS total")
+        .selectExpr("if(size_a <= size_b, a, b) AS id", "if(id = a, b, a) AS larger", "size_a + size_b AS total")
         .join(elements, "id")
         .join(elements.toDF("larger", "element"), ["larger", "element"], "left_semi")
         .groupBy("id", "larger", "total")

@@ -65,7 +65,8 @@ def history_size_report(pairs: DataFrame) -> DataFrame:
 
 def genre_charts(ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, prior_weight: int = 20) -> DataFrame:
     """Each genre's best movies by mean rating, pulled towards the overall mean by ``prior_weight`` votes."""
-    totals = materialize(ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
+    per_movie = ratings.groupBy("movie_id")
+    totals = materialize(per_movie.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total")))
     overall = totals.selectExpr("sum(total) / sum(n_ratings)").scalar()
     score = (F.col("total") + prior_weight * overall) / (F.col("n_ratings") + prior_weight)
     entries = movies.join(totals.withColumn("score", score), "movie_id").selectExpr(

@@ -66,7 +66,7 @@ def unseen_candidates(ratings: RatingSet, movies: DataFrame) -> DataFrame:
     n_lanes = ceil(n_tasks / n_bundles)
     tile = F.expr(f"lane * {n_bundles} + bundle").alias("tile")
     packed = movies.groupBy(hash_bucket("movie_id", n_bundles).alias("bundle")).agg(F.collect_list("movie_id"))
-    bundles = copies(packed.toDF("bundle", "offered"), n_lanes).withColumnRenamed("copy", "lane").select(tile, "offered")
+    bundles = copies(packed, n_lanes).toDF("bundle", "offered", "lane").select(tile, "offered")
     users = (
         ratings.frame.groupBy("user_id")
         .agg(F.collect_list("movie_id").alias("seen"))

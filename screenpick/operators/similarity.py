@@ -123,4 +123,5 @@ def similar_by_genre(movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     size = Shape(shape.cells, shape.cols, shape.rows)
     closest = rank_candidates([signal], [overlapping], size, k + 1, decimals=SIMILARITY_DECIMALS)
     pairs = genre_sets.join(leaders.selectExpr("genres", "movie_id AS row"), "genres").join(closest, "row")
-    return _closest(pairs.where("movie_id != col").selectExpr("movie_id", "col AS similar_id", "score AS similarity"), k)
+    others = pairs.where("movie_id != col").selectExpr("movie_id", "col AS similar_id", "score AS similarity")
+    return _closest(others, k)

@@ -157,6 +157,7 @@ def _score_lines(draw: random.Random, movie_ids: list[int], score) -> list[tuple
 
 
 def _tags(draw: random.Random, movie_ids: list[int]) -> list[tuple]:
-    words = [*"abcdefghijkl", "Dark", " dark ", "\tdark", "DÉJÀ", "déjà", "deja", "映画", "a, \"b\"", "z" * 3_000, "", " "]
+    words = [*"abcdefghijkl", "Dark", " dark ", "\tdark", "DÉJÀ", "déjà", "deja", "映画"]
+    words += ['a, "b"', "z" * 3_000, "", " "]
     chosen = movie_ids[:3] * 10 + movie_ids[10:]
     return [(draw.randint(0, 9), draw.choice(chosen), draw.choice([*words, None]), _time(draw)) for _ in range(300)]

@@ -61,7 +61,8 @@ def test_every_pair_of_a_large_group_of_copies_is_found(tiled, tmp_path):
 def test_similar_users_are_nearly_the_nearest(spark, request, data):
     data_dir = request.getfixturevalue(data)
     users, points = unit_profiles(data_dir)
-    lists = grouped(likeness.approx_similar_users(spark, data_dir).select("user_id", "rank", "similarity", "similar_id"))
+    found = likeness.approx_similar_users(spark, data_dir)
+    lists = grouped(found.select("user_id", "rank", "similarity", "similar_id"))
     assert list(lists) == users.tolist()
     gaps = []
     for place in random.Random(1).sample(range(len(users)), min(len(users), 1_000)):
@@ -84,7 +85,8 @@ def test_users_with_one_vector_are_spread_over_cells(spark):
 def test_genre_reach_is_close_to_the_distinct_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
     exact = f"""WITH {GENRES} SELECT genre, year(ts) AS rating_year, count(DISTINCT user_id) AS n
-        FROM ratings JOIN vectors USING (movie_id) WHERE {VALID} AND ts IS NOT NULL GROUP BY CUBE (genre, rating_year)"""
+        FROM ratings JOIN vectors USING (movie_id) WHERE {VALID} AND ts IS NOT NULL
+        GROUP BY CUBE (genre, rating_year)"""
     estimates = rows(reporting.approx_genre_reach(spark, data_dir))
     for estimate, true in zip(estimates, rows(run_sql(exact, data_dir)), strict=True):
         assert estimate == (*true[:2], pytest.approx(true[2], rel=0.03, abs=1))

@@ -158,7 +158,8 @@ def test_headers_byte_order_marks_and_windows_line_ends_change_nothing(spark, ra
 def test_sorting_ranks_one_user_across_many_files_and_is_stable(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    scores = [(10, n % 7, 101 + n % 13 / 10) for n in range(300)] + [(10, 3, 101.5)] * 300 + [(9, 1, 1e7), (100, 1, -0.5)]
+    scores = [(10, n % 7, 101 + n % 13 / 10) for n in range(300)] + [(10, 3, 101.5)] * 300
+    scores += [(9, 1, 1e7), (100, 1, -0.5)]
     (tmp_path / "in.txt").write_text("".join(f"{user}\t{movie},{score}\n" for user, movie, score in scores))
     result = jobs.sort_score_files(session, str(tmp_path / "in.txt"), str(tmp_path / "once"))
     jobs.sort_score_files(session, str(tmp_path / "once" / "scores"), str(tmp_path / "twice"))

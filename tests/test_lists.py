@@ -61,7 +61,8 @@ def test_neighbour_lists_are_the_same_when_the_catalogue_is_too_wide_for_tiles(s
 def test_diversified_lists_match_picking_by_hand(spark, request, data):
     data_dir = request.getfixturevalue(data)
     genres = grouped(run_sql(f"WITH {GENRES} SELECT movie_id, genre FROM vectors", data_dir))
-    pools = grouped(run_sql(f"WITH {DELIVERED} SELECT user_id, movie_id, max(score) FROM collab GROUP BY ALL", data_dir))
+    highest = f"WITH {DELIVERED} SELECT user_id, movie_id, max(score) FROM collab GROUP BY ALL"
+    pools = grouped(run_sql(highest, data_dir))
     expected = []
     for user, pool in pools.items():
         scores = dict(pool)

@@ -34,7 +34,8 @@ def pairs_of(sql, data_dir):
 def test_every_bias_is_optimal_given_the_other_side(spark, request, data):
     data_dir = request.getfixturevalue(data)
     ratings = run_sql(f"WITH {RATED} FROM rated", data_dir).to_pandas()
-    fitted = learned.fit_rating_biases(spark, data_dir).toArrow().to_pandas().set_index(["kind", "node_id"]).sort_index()
+    fitted = learned.fit_rating_biases(spark, data_dir).toArrow().to_pandas()
+    fitted = fitted.set_index(["kind", "node_id"]).sort_index()
     for kind, other in (("user", "movie"), ("movie", "user")):
         rest = ratings.rating - ratings.rating.mean() - ratings[f"{other}_id"].map(fitted.loc[other].bias)
         per_node = rest.groupby(ratings[f"{kind}_id"])
@@ -92,7 +93,7 @@ def test_embeddings_keep_the_most_similar_movie_close(spark, request, data):
     cosines = vectors @ vectors.T
     np.testing.assert_allclose(cosines.diagonal(), 1)
     as_close = (cosines[movie] >= cosines[movie, partner, None]).sum(axis=1) - 1
-    assert vectors.shape[1] == 16 and (as_close <= len(movie_ids) // 4).sum() >= 0.7 * len(movie_ids)
+    assert vectors.shape[1] == 16 and (as_close <= len(movie_ids) // 4).sum() >= 0.85 * len(movie_ids)
 
 
 def test_the_learned_blend_tells_likes_from_dislikes(spark, medium_dir):
@@ -107,8 +108,8 @@ def test_a_rating_has_the_same_features_whether_it_is_known_or_held_out(spark, s
     chosen = F.expr("user_id = 0 AND movie_id = 7")
 
     def features(held_out, rating):
-        changes = {"held_out": held_out, "rating": rating}
-        frame = split.frame.withColumns({name: F.when(chosen, new).otherwise(F.col(name)) for name, new in changes.items()})
+        changed = split.frame.where(chosen).withColumns({"held_out": F.lit(held_out), "rating": F.lit(rating)})
+        frame = split.frame.where(~chosen).union(changed)
         found = like_features(RatingSet(frame, split.shape), load_movies(spark, odd_dir), mean=3.0)
         return found.where(chosen).drop("held_out", "liked").toArrow()
 
