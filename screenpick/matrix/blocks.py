@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.matrix.tiling import Limits, Shape, by_tile
+from screenpick.functions.numbers import hash_bucket
+from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 from screenpick.sources.scratch import materialize
 
 # One task's (``part``) contribution to one stripe of a matrix's rows.
@@ -188,6 +189,23 @@ class Matrix:
 
         return type(self)(self.blocks.mapInArrow(apply, "block binary"), shape)
 
+    def times(self, vector: DataFrame) -> DataFrame:
+        """``(row, product, total)``: each row times a vector of ``(id, value)``, and the row's plain sum.
+
+        Each row has to lie whole in one block, as pair sums have it. An id that the vector lacks counts as 0.
+        """
+
+        def multiply(blocks: pa.Table, entries: pa.Table) -> pa.Table:
+            block, entries = Block.join(blocks["block"]), entries.sort_by("id")
+            factors = np.append(entries["value"].to_numpy(), 0)[positions_in(entries["id"].to_numpy(), block.col_ids)]
+            sums = [np.bincount(block.rows, block.values[0] * by).astype(float) for by in (factors[block.cols], 1)]
+            return pa.table([block.row_ids, *sums], ["row", "product", "total"])
+
+        n_tiles = Limits.of(vector.sparkSession).tasks(self.shape.cells)
+        blocks = by_tile(self.blocks, hash_bucket("block", n_tiles), n_tiles)
+        vectors = by_tile(copies(vector.toDF("id", "value"), n_tiles), F.col("copy"), n_tiles)
+        return blocks.cogroup(vectors).applyInArrow(multiply, "row bigint, product double, total double")
+
     def panels(self, n_panels: int) -> DataFrame:
         """``(panel, block)``, cut so that each column lies in one panel, the same in every matrix."""
         if n_panels == 1:

@@ -6,7 +6,7 @@ broadcast or collected, so either may outgrow a machine. A popular feature is no
 nothing is grouped by feature.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -14,21 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
-from screenpick.matrix.blocks import Block, Matrix, positions_in
+from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.tile import Role, Scores, Step, best_cells, steps
 from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 
-# Named arrays of rows by candidates, in which NaN means that there is no score.
-Scores = dict[str, np.ndarray]
 Rule = Callable[[Scores], Scores]
 
-# A task scores a few rows at a time, so that their scores stay in the processor's cache.
-_CELLS_PER_STEP = 32_768
-_FEWEST_ROWS, _MOST_ROWS = 8, 128
+_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 # Part files are numbered with five digits, so no more than this many sort by name.
 _MOST_ORDERED_PARTS = 100_000
@@ -50,6 +46,15 @@ class Signal:
     model: Matrix | None = None
     marks: bool = False
 
+    @property
+    def role(self) -> Role:
+        return Role(self.entries.columns[2:] if self.model else [], self.marks)
+
+    def typed_entries(self) -> DataFrame:
+        row, feature = self.entries.columns[:2]
+        weights = (f"double({name}) AS {name}" for name in self.role.scores)
+        return self.entries.selectExpr(f"bigint({row}) AS row", f"bigint({feature}) AS feature", *weights)
+
 
 def rank_candidates(
     signals: Sequence[Signal],
@@ -72,7 +77,7 @@ def rank_candidates(
     grid = _Grid.of(signals, size, k, len(rules))
     names = [*details, "score"]
 
-    def best(step: _Step) -> Iterator[list]:
+    def best(step: Step) -> Iterator[list]:
         scores = step.scores()
         for number, rule in enumerate(rules):
             result = rule(scores)
@@ -98,9 +103,9 @@ def rank_candidates(
 
 def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
     """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0."""
-    names = [name for signal in signals if signal.model for name in signal.entries.columns[2:]]
+    names = [name for signal in signals for name in signal.role.scores]
 
-    def look_up(step: _Step) -> Iterator[list]:
+    def look_up(step: Step) -> Iterator[list]:
         rows, cols = np.divmod(np.flatnonzero(step.marked), len(step.col_ids))
         wanted, places = np.unique(cols, return_inverse=True)
         values = (np.nan_to_num(score[rows, places]) for score in step.scores(wanted).values())
@@ -111,156 +116,66 @@ def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
 
 
 class _Grid(NamedTuple):
+    """Tile number ``shard * n_panels + panel`` holds one shard of rows and one panel of candidates."""
+
     n_shards: int
     n_panels: int
 
     @classmethod
     def of(cls, signals: Sequence[Signal], size: Shape, k: int | None, n_rules: int) -> "_Grid":
-        """As few panels as fit in memory, since each one means another copy of the entries."""
+        """Every panel means another copy of the rows and every shard one of the model, so cut the longer side."""
         limits = Limits.of(signals[0].entries.sparkSession)
         models = [signal.model.shape for signal in signals if signal.model]
         n_candidates = max(model.cols for model in models)
         n_panels = limits.panels(sum(model.rows for model in models), n_candidates)
+        if n_candidates > size.rows:
+            n_panels = max(n_panels, limits.tasks(n_candidates))
         width = ceil(n_candidates / n_panels)
         load = max(size.cells, size.rows * min(k or width, width) * n_rules)
-        n_shards = max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels))
-        return cls(n_shards, max(n_panels, limits.tasks(n_candidates) // n_shards))
+        return cls(max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels)), n_panels)
+
+    def shards(self, signals: Sequence[Signal], in_order: bool) -> GroupedData:
+        """All signals' entries by tile. With ``in_order``, shards are ascending ranges of rows."""
+        entries = _numbered(signal.typed_entries() for signal in signals)
+        if in_order:
+            entries = entries.repartitionByRange(self.n_shards, "row")
+        shard = F.spark_partition_id() if in_order else hash_bucket("row", self.n_shards)
+        entries = entries.withColumn("tile", shard * self.n_panels)
+        if self.n_panels > 1:
+            entries = entries.withColumn("tile", F.expr(f"explode(sequence(tile, tile + {self.n_panels - 1}))"))
+        return by_tile(entries, F.col("tile"), self.n_shards * self.n_panels)
+
+    def panels(self, signals: Sequence[Signal]) -> GroupedData:
+        """All signals' models by tile."""
+        blocks = _numbered(signal.model.panels(self.n_panels) if signal.model else None for signal in signals)
+        tile = F.expr(f"copy * {self.n_panels} + panel")
+        return by_tile(copies(blocks, self.n_shards), tile, self.n_shards * self.n_panels)
+
+
+def _numbered(frames: Iterable[DataFrame | None]) -> DataFrame:
+    """The union of one frame per signal, with the signal's position in ``signal``."""
+    tagged = (frame.withColumn("signal", F.lit(number)) for number, frame in enumerate(frames) if frame is not None)
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
 
 
 def _map_tiles(
-    signals: Sequence[Signal], grid: _Grid, pick: Callable[..., Iterator[list]], fields: dict, in_order: bool = False
+    signals: Sequence[Signal],
+    grid: _Grid,
+    pick: Callable[[Step], Iterator[list]],
+    fields: dict[str, str],
+    in_order: bool = False,
 ) -> DataFrame:
-    """Bring every shard and panel together, and return the columns that ``pick`` takes from their scores."""
-    n_shards, n_panels = grid
-    layouts = [(signal.entries.columns[2:] if signal.model else [], signal.marks) for signal in signals]
-    arrow_types = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+    """Bring every shard and panel together; returns the ``fields`` that ``pick`` yields, and the ``shard``."""
+    roles, n_panels = [signal.role for signal in signals], grid.n_panels
     fields = {**fields, "shard": "int"}
-    schema = pa.schema({name: arrow_types[kind] for name, kind in fields.items()})
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()})
 
     def score_tile(entries: pa.Table, blocks: pa.Table) -> pa.Table:
-        parts = [part for step in _steps(entries, blocks, layouts) for part in pick(step)]
+        parts = [part for step in steps(entries, blocks, roles) for part in pick(step)]
         if not parts:
             return schema.empty_table()
         columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]
         return pa.table([*columns, np.full(len(columns[0]), entries["tile"][0].as_py() // n_panels)], schema=schema)
 
-    entries = _union(
-        signal.entries.selectExpr(
-            f"{number} AS signal",
-            f"bigint({signal.entries.columns[0]}) AS row",
-            f"bigint({signal.entries.columns[1]}) AS feature",
-            *(f"double({name}) AS {name}" for name in layouts[number][0]),
-        )
-        for number, signal in enumerate(signals)
-    )
-    if in_order:
-        entries = entries.repartitionByRange(n_shards, "row")
-    shard = F.spark_partition_id() if in_order else hash_bucket("row", n_shards)
-    entries = entries.withColumn("tile", shard * n_panels)
-    if n_panels > 1:
-        entries = entries.withColumn("tile", F.expr(f"explode(sequence(tile, tile + {n_panels - 1}))"))
-    blocks = _union(
-        signal.model.panels(n_panels).withColumn("signal", F.lit(number))
-        for number, signal in enumerate(signals)
-        if signal.model
-    )
-    n_tiles = n_shards * n_panels
-    shards = by_tile(entries, F.col("tile"), n_tiles)
-    panels = by_tile(copies(blocks, n_shards), F.expr(f"copy * {n_panels} + panel"), n_tiles)
-    return shards.cogroup(panels).applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
-
-
-def _union(frames: Iterator[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-
-
-class _TileSignal:
-    """One signal inside one tile: its entries sorted by row, and its panel as a dense array."""
-
-    def __init__(self, entries: pa.Table, model: Block, names: list[str], row_ids: np.ndarray, col_ids: np.ndarray):
-        order = np.argsort(entries["row"].to_numpy())
-        features = entries["feature"].to_numpy()[order]
-        self.rows = np.searchsorted(row_ids, entries["row"].to_numpy()[order])
-        self.weights = {name: entries[name].to_numpy()[order] for name in names}
-        self.candidates = positions_in(col_ids, features)
-        # Features that the model lacks get position -1, which is the panel's extra row of zeros.
-        self.features = positions_in(model.row_ids, features)
-        self.panel = np.zeros((len(model.row_ids) + 1, len(col_ids)))
-        self.panel[model.rows, np.searchsorted(col_ids, model.col_ids)[model.cols]] = model.values[0]
-        self.unknown = positions_in(model.col_ids, col_ids) < 0
-
-    def scores(self, start: int, stop: int, cols: np.ndarray | None) -> Scores:
-        span = slice(*np.searchsorted(self.rows, (start, stop)))
-        rows = self.rows[span] - start
-        used, features = np.unique(self.features[span], return_inverse=True)
-        weights = np.zeros((len(self.weights), stop - start, len(used)))
-        weights[:, rows, features] = [weight[span] for weight in self.weights.values()]
-        scores = weights @ (self.panel[used] if cols is None else self.panel[np.ix_(used, cols)])
-        scores[:, :, self.unknown if cols is None else self.unknown[cols]] = np.nan
-        scores[:, np.bincount(rows, minlength=stop - start) == 0] = np.nan
-        return dict(zip(self.weights, scores, strict=True))
-
-    def mark(self, start: int, marked: np.ndarray) -> None:
-        span = slice(*np.searchsorted(self.rows, (start, start + len(marked))))
-        here = self.candidates[span] >= 0
-        marked[self.rows[span][here] - start, self.candidates[span][here]] = True
-
-
-class _Step(NamedTuple):
-    """A few of a tile's rows, beginning at ``start``, against all of its candidates."""
-
-    signals: list[_TileSignal]
-    start: int
-    row_ids: np.ndarray
-    col_ids: np.ndarray
-    marked: np.ndarray
-
-    def scores(self, cols: np.ndarray | None = None) -> Scores:
-        """All signals' scores, for the candidates at ``cols`` only if given."""
-        parts = (signal.scores(self.start, self.start + len(self.row_ids), cols) for signal in self.signals)
-        return {name: score for part in parts for name, score in part.items()}
-
-
-def _steps(entries: pa.Table, blocks: pa.Table, layouts: list[tuple[list[str], bool]]) -> Iterator[_Step]:
-    """Walk through a tile. ``layouts`` gives each signal's score names and whether it marks."""
-    if not entries.num_rows:
-        return
-    models = [Block.join(blocks["block"].filter(pc.equal(blocks["signal"], n))) for n in range(len(layouts))]
-    row_ids = np.sort(entries["row"].unique().to_numpy())
-    col_ids = np.unique(np.concatenate([model.col_ids for model in models]))
-    if not len(col_ids):
-        return
-    signals = [
-        _TileSignal(entries.filter(pc.equal(entries["signal"], number)), models[number], names, row_ids, col_ids)
-        for number, (names, _) in enumerate(layouts)
-    ]
-    del models
-    step = min(max(_CELLS_PER_STEP // len(col_ids), _FEWEST_ROWS), _MOST_ROWS)
-    for start in range(0, len(row_ids), step):
-        rows = row_ids[start : start + step]
-        marked = np.zeros((len(rows), len(col_ids)), bool)
-        for signal, (_, marks) in zip(signals, layouts, strict=True):
-            if marks:
-                signal.mark(start, marked)
-        yield _Step([signal for signal in signals if signal.weights], start, rows, col_ids, marked)
-
-
-def best_cells(
-    score: np.ndarray, skip: np.ndarray, k: int | None, decimals: int | None, tiebreak: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's ``k`` best cells. Columns further left win remaining ties."""
-    open_scores = np.fmax(score, -np.inf, order="C")
-    open_scores.ravel()[np.flatnonzero(skip)] = -np.inf
-    lowest = -np.finfo(float).max
-    if k is not None and k < score.shape[1]:
-        # Only a cell within one decimal step of the k-th best can be level with it.
-        margin = 0 if decimals is None else 2 * 10.0**-decimals
-        lowest = np.maximum(np.partition(open_scores, -k)[:, -k, None] - margin, lowest)
-    rows, cols = np.divmod(np.flatnonzero(open_scores >= lowest), score.shape[1])
-    key = score[rows, cols]
-    if decimals is not None:
-        key = np.sign(key) * np.floor(np.abs(key) * 10.0**decimals + 0.5)
-    order = np.lexsort((-key, rows) if tiebreak is None else (-tiebreak[rows, cols], -key, rows))
-    rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(score)))[rows]
-    kept = slice(None) if k is None else rank <= k
-    return rows[kept], cols[order][kept], rank[kept]
+    tiles = grid.shards(signals, in_order).cogroup(grid.panels(signals))
+    return tiles.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))

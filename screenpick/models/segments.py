@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenpick.operators.joins import broadcast_if_small
 from screenpick.operators.profiles import SHORTEST_PROFILE, movie_vectors, rated_movie_vectors
 from screenpick.sources.scratch import materialize
 
@@ -23,8 +24,8 @@ def taste_segments(
     members = clustering.transform(points)
     means = members.groupBy("segment").agg(*(F.expr(f"avg({axis}) AS mean_{axis}") for axis in axes))
     squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in axes)
-    # There are at most n_segments means.
-    return members.join(F.broadcast(means), "segment").selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
+    with_means = members.join(broadcast_if_small(means, n_segments), "segment")
+    return with_means.selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
 
 
 def _unit_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Scores, Signal, rank_candidates
+from screenpick.matrix.scoring import Signal, rank_candidates
+from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
+from screenpick.operators.joins import large
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
@@ -104,7 +106,7 @@ def score_terms(candidates: DataFrame, ratings: DataFrame, cooccurrence: DataFra
     history = ratings.selectExpr("user_id", "movie_id AS rated_movie_id", "rating")
     counts = cooccurrence.selectExpr("movie_a AS rated_movie_id", "movie_b AS movie_id", "n_users")
     return (
-        candidates.join(history, "user_id")
+        candidates.join(large(history), "user_id")
         .join(counts, ["rated_movie_id", "movie_id"])
         .selectExpr(*candidates.columns, "rated_movie_id", "rating * n_users AS term")
     )

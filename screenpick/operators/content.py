@@ -14,6 +14,7 @@ from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Rule, Signal, rank_candidates
 from screenpick.matrix.tiling import Shape
+from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weight_profiles, weighted_vectors, with_idf
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
@@ -82,7 +83,7 @@ def genre_contributions(candidates: DataFrame, profiles: DataFrame, movies: Data
     """
     return (
         candidates.join(weighted_vectors(movies, settings.frozen_weights), "movie_id")
-        .join(profiles, ["user_id", "genre"], "left")
+        .join(large(profiles), ["user_id", "genre"], "left")
         .selectExpr(*candidates.columns, "genre", "coalesce(affinity * idf * weight, 0) AS contribution")
     )
 

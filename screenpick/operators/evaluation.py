@@ -19,6 +19,7 @@ from screenpick.operators.collaborative import collab_rule, collab_signal, popul
 from screenpick.operators.content import GenreModel, content_scores
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.hybrid import hybrid_rule
+from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weighted_vectors
 from screenpick.operators.ranking import exclude_seen
 from screenpick.operators.ratings import PAIR, RatingSet
@@ -76,7 +77,7 @@ def sweep_like_threshold(
     fits = (
         split.where("held_out")
         .join(vectors, "movie_id")
-        .join(profiles, ["user_id", "genre"], "left")
+        .join(large(profiles), ["user_id", "genre"], "left")
         .groupBy(*PAIR, "rating")
         .agg(*(F.expr(f"coalesce(sum({name} * idf * weight), 0) AS {name}") for name in names))
     )

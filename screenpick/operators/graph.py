@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import is_like
-from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import recommend_from_model
-from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table
+from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import restrict_scope
 from screenpick.operators.similarity import similar_by_audience
@@ -82,14 +83,15 @@ def _stars(edges: DataFrame) -> DataFrame:
 
 def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> DataFrame:
     """Each movie's PageRank (``centrality``) in the graph whose link weights are common raters."""
-    counts = cooccurrence_table(cooccurrence_matrix(ratings))
-    link = F.expr("if(movie_a != movie_b, struct(movie_b, n_users), NULL)")
-    nodes = materialize(
-        counts.groupBy(F.col("movie_a").alias("movie_id")).agg(
-            F.collect_list(link).alias("links"), F.sum(link["n_users"]).alias("total")
-        )
-    )
-    n_movies, n_isolated = nodes.selectExpr("greatest(count(*), 1)", "count_if(total IS NULL)").first()
+
+    def without_loops(block: Block) -> Block:
+        movie_a, movie_b, n_users = block.cells()
+        return block._replace(values=np.where(movie_a == movie_b, 0, n_users)[None])
+
+    counts = cooccurrence_matrix(ratings)
+    links = counts.map_blocks(without_loops, counts.shape).materialized()
+    nodes = materialize(links.times(ratings.frame.select("movie_id", F.lit(1.0)).distinct()))
+    n_movies, n_isolated = nodes.selectExpr("greatest(count(*), 1)", "count_if(total = 0)").first()
 
     # Links go both ways, so an isolated movie only ever holds the even share, which needs no job.
     even_shares = [1 / n_movies]
@@ -97,13 +99,11 @@ def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> D
         even_shares.append((1 - damping + damping * n_isolated * even_shares[-1]) / n_movies)
 
     def step(mass: DataFrame, number: int) -> DataFrame:
-        flows = nodes.join(mass, "movie_id").selectExpr("centrality / total AS per_user", "inline(links)")
-        arrived = F.expr("sum(per_user * n_users)") * damping + even_shares[number + 1]
-        return flows.groupBy(F.col("movie_b").alias("movie_id")).agg(arrived.alias("centrality"))
+        arrived = links.times(mass.where("total > 0").selectExpr("row", "centrality / total"))
+        return arrived.withColumn("centrality", F.col("product") * damping + even_shares[number + 1])
 
-    start = nodes.where("total IS NOT NULL").select("movie_id", F.lit(even_shares[0]).alias("centrality"))
-    isolated = nodes.where("total IS NULL").select("movie_id", F.lit(even_shares[-1]))
-    return _iterate(start, step, n_steps).union(isolated)
+    start = nodes.withColumn("centrality", F.lit(even_shares[0]))
+    return _iterate(start, step, n_steps).selectExpr("row AS movie_id", "centrality")
 
 
 def recommend_by_random_walk(

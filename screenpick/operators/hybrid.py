@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Rule, Scores, Signal, rank_candidates
+from screenpick.matrix.scoring import Rule, Signal, rank_candidates
+from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import collab_rule, collab_signal
 from screenpick.operators.content import GenreModel

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.pairs import pair_sums
 from screenpick.matrix.tiling import Limits, Shape, each_of
+from screenpick.operators.joins import large
 from screenpick.sources.scratch import materialize
 
 # The chance of missing a pair that lies exactly on the threshold. Closer pairs are missed far less.
@@ -105,8 +106,8 @@ def _verify(candidates: DataFrame, sizes: DataFrame, elements: DataFrame, thresh
         .join(sizes.toDF("b", "size_b"), "b")
         .where(F.expr("least(size_a, size_b) / greatest(size_a, size_b)") >= threshold)
         .selectExpr("if(size_a <= size_b, a, b) AS id", "if(id = a, b, a) AS larger", "size_a + size_b AS total")
-        .join(elements, "id")
-        .join(elements.toDF("larger", "element"), ["larger", "element"], "left_semi")
+        .join(large(elements), "id")
+        .join(large(elements.toDF("larger", "element")), ["larger", "element"], "left_semi")
         .groupBy("id", "larger", "total")
         .agg(F.expr("count(*) AS n_common"))
         .selectExpr("id AS a", "larger AS b", "n_common", "n_common / (total - n_common) AS similarity")

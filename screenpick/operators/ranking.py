@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import rounded
+from screenpick.operators.joins import large
 from screenpick.operators.ratings import PAIR
 from screenpick.settings import SCORE_DECIMALS
 
@@ -31,7 +32,7 @@ def as_lists(ranked: DataFrame) -> DataFrame:
 
 def exclude_seen(scores: DataFrame, ratings: DataFrame) -> DataFrame:
     """Drop every pair that the user rated, liked or not."""
-    return scores.join(ratings.select(PAIR), PAIR, "left_anti")
+    return scores.join(large(ratings.select(PAIR)), PAIR, "left_anti")
 
 
 def unmatched_pairs(scores: DataFrame, ratings: DataFrame) -> DataFrame:

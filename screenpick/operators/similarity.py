@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, pair_sums
-from screenpick.matrix.scoring import Scores, Signal, rank_candidates
+from screenpick.matrix.scoring import Signal, rank_candidates
+from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Limits, Shape
 from screenpick.operators.collaborative import recommend_from_model
 from screenpick.operators.content import GENRE_ID

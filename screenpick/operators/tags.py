@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import polarity
 from screenpick.matrix.pairs import pair_sums
-from screenpick.matrix.scoring import Scores, Signal, rank_candidates
+from screenpick.matrix.scoring import Signal, rank_candidates
+from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet

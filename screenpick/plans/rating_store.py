@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screenpick.operators.joins import large
 from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings
 from screenpick.session import concurrently
 from screenpick.sources.stored import StoredTable
@@ -51,4 +52,4 @@ class RatingStore:
         outcome = """CASE WHEN old_rating IS NULL THEN 'inserted'
                           WHEN rating = old_rating AND ts <=> old_ts THEN 'kept'
                           ELSE 'updated' END AS outcome"""
-        return self.current.read().join(before, PAIR, "left").selectExpr(*PAIR, "rating", "ts", outcome)
+        return self.current.read().join(large(before), PAIR, "left").selectExpr(*PAIR, "rating", "ts", outcome)

@@ -61,6 +61,6 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage.
 
-    The result has a known size, so Spark broadcasts it in later joins only if it really is small.
+    Unlike a checkpoint, the result has a known size, which Spark needs to plan later joins.
     """
     return save_table(frame, scratch_path(frame.sparkSession, "step"))

@@ -133,7 +133,7 @@ class UserTable(StoredTable):
             .select(kept.columns)
             .dropna(thresh=2)
         )
-        return kept.join(changes.select("user_id"), "user_id", "left_anti").unionByName(newest)
+        return kept.join(changes.select("user_id").distinct(), "user_id", "left_anti").unionByName(newest)
 
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:

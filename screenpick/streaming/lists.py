@@ -113,6 +113,7 @@ class LiveHybridLists(_ListsFromRatings):
         super().__init__(spark, folder, movies, settings, columns)
         self.k, self.renew_every, self.lag = k, renew_every, lag
         self.model = CooccurrenceStore(spark, f"{folder}/model")
+        self._packed = StoredTable(spark, f"{folder}/model/packed", "block binary")
         self._background = ThreadPoolExecutor(max_workers=1, thread_name_prefix="model-renewal")
         self._models: dict[int, Future[Matrix]] = {}
 
@@ -136,7 +137,9 @@ class LiveHybridLists(_ListsFromRatings):
         if counted < version:
             with short_lived_scratch(self.spark):
                 self.model.refresh(self.ratings.added(*range(counted + 1, version + 1)), version)
-        return self.model.matrix(version).materialized()
+        matrix = self.model.matrix(version)
+        self._packed.replace(matrix.blocks, version)
+        return Matrix(self._packed.read(version), matrix.shape)
 
     def _await_model(self, version: int) -> Matrix:
         """A failed renewal fails the batch, and is forgotten so that the restarted batch tries it again."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, _slice_large_groups, pair_sums
-from screenpick.matrix.scoring import Signal, best_cells, rank_candidates, score_marked
+from screenpick.matrix.scoring import Signal, rank_candidates, score_marked
+from screenpick.matrix.tile import best_cells
 from screenpick.matrix.tiling import Limits, Shape
 from tests.support import rows
 
