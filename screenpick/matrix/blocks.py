@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 from screenpick.sources.scratch import materialize
 
@@ -196,13 +195,18 @@ class Matrix:
         """
 
         def multiply(blocks: pa.Table, entries: pa.Table) -> pa.Table:
-            block, entries = Block.join(blocks["block"]), entries.sort_by("id")
-            factors = np.append(entries["value"].to_numpy(), 0)[positions_in(entries["id"].to_numpy(), block.col_ids)]
-            sums = [np.bincount(block.rows, block.values[0] * by).astype(float) for by in (factors[block.cols], 1)]
-            return pa.table([block.row_ids, *sums], ["row", "product", "total"])
+            entries = entries.sort_by("id")
+            ids, values = entries["id"].to_numpy(), np.append(entries["value"].to_numpy(), 0)
+            products = []
+            for encoded in blocks["block"]:
+                block = Block.join([encoded])
+                factors = values[positions_in(ids, block.col_ids)][block.cols]
+                sums = [np.bincount(block.rows, block.values[0] * by) for by in (factors, 1)]
+                products.append(pa.table([block.row_ids, *sums], ["row", "product", "total"]))
+            return pa.concat_tables(products) if products else pa.table({})
 
         n_tiles = Limits.of(vector.sparkSession).tasks(self.shape.cells)
-        blocks = by_tile(self.blocks, hash_bucket("block", n_tiles), n_tiles)
+        blocks = by_tile(self.blocks, F.spark_partition_id() % n_tiles, n_tiles)
         vectors = by_tile(copies(vector.toDF("id", "value"), n_tiles), F.col("copy"), n_tiles)
         return blocks.cogroup(vectors).applyInArrow(multiply, "row bigint, product double, total double")
 

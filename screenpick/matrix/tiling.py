@@ -72,12 +72,19 @@ def copies(frame: DataFrame, count: int) -> DataFrame:
     """Repeat a frame ``count`` times, numbered in ``copy``.
 
     The frame may lie in a handful of tasks and be wanted by a million, so copies are made in a tree.
+    Rows travel with their source partition and not by their content, which may come out in another
+    order or with other last digits when a lost task is run again.
     """
-    n_relays = ceil(count / Limits.of(frame.sparkSession).fan_out)
-    if n_relays == 1:
-        return frame.withColumn("copy", each_of(count))
-    relays = copies(frame, n_relays).repartition(min(count, _MOST_PARTITIONS), "copy", *frame.columns)
-    return relays.withColumn("copy", F.expr(f"explode(sequence(copy, {count - 1}, {n_relays}))"))
+    fan_out = Limits.of(frame.sparkSession).fan_out
+
+    def copied(n_copies: int) -> DataFrame:
+        n_relays = ceil(n_copies / fan_out)
+        if n_relays == 1:
+            return frame.select("*", F.spark_partition_id().alias("source"), each_of(n_copies).alias("copy"))
+        relays = copied(n_relays).repartition(min(n_copies, _MOST_PARTITIONS), "copy", "source")
+        return relays.withColumn("copy", F.expr(f"explode(sequence(copy, {n_copies - 1}, {n_relays}))"))
+
+    return copied(count).drop("source")
 
 
 def by_tile(frame: DataFrame, tile: Column, n_tiles: int) -> GroupedData:

@@ -19,7 +19,7 @@ from screenpick.operators.joins import large
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
-from screenpick.operators.shortlist import Shortlist, settle
+from screenpick.operators.shortlist import Shortlist, is_wide, settle
 from screenpick.settings import LIST_LENGTH
 from screenpick.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def collaborative_scores(histories: RatingSet, model: Matrix) -> DataFrame:
 
 def recommend_collaborative(ratings: RatingSet, k: int | None = LIST_LENGTH, scope: Scope = EVERYTHING) -> DataFrame:
     """Each user's ``k`` best unrated movies, or all of them. All ratings are evidence, whatever the scope."""
-    if k is not None and Shortlist.pays_for(ratings):
+    if k is not None and is_wide(ratings.frame.sparkSession, ratings.shape.cols):
         return recommend_from_shortlist(ratings, k, scope)
     return recommend_from_model(served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies), k)
 

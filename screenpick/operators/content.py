@@ -16,15 +16,19 @@ from screenpick.matrix.scoring import Rule, Signal, rank_candidates
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weight_profiles, weighted_vectors, with_idf
-from screenpick.operators.ranking import as_lists
+from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Ids, Scope, restrict_scope, served
+from screenpick.operators.shortlist import is_wide
 from screenpick.settings import DEFAULT, LIST_LENGTH, SCORE_DECIMALS, Settings
 from screenpick.sources.scratch import materialize
 
 # Matrices have numeric ids, so a genre goes by its 64-bit hash.
 GENRE_ID = "xxhash64(genre) AS genre_id"
 
+# Of the movies with the same genres, this many more than a list can hold are scored in a wide catalogue.
+_SPARES = 4
+
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -73,7 +77,19 @@ def recommend_content(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """The ``k`` best unrated catalogue movies, or all of them, of each user who rated a catalogue movie."""
-    return GenreModel.of(movies, settings, scope.movies).recommend(served(ratings, scope.users), k)
+    model, histories = GenreModel.of(movies, settings, scope.movies), served(ratings, scope.users)
+    if k is None or not is_wide(movies.sparkSession, model.matrix.shape.cols):
+        return model.recommend(histories, k)
+
+    # Movies with the same genres score alike and the lowest ids win, so the first few stand for them all.
+    # That fails only for a user who has rated more than the spares among those, and who is scored in full.
+    offered = restrict_scope(movies, movies=scope.movies).selectExpr("movie_id", "xxhash64(sort_array(genres)) AS kind")
+    contenders = materialize(top_k(offered, ["kind"], ["movie_id"], k + _SPARES))
+    used_up = histories.frame.join(contenders, "movie_id").groupBy("user_id", "kind").count()
+    avid = served(histories, used_up.where(F.col("count") > _SPARES))
+    others = histories.frame.join(avid.frame.select("user_id").distinct(), "user_id", "left_anti")
+    short_lists = GenreModel.of(movies, settings, contenders).recommend(replace(histories, frame=others), k)
+    return short_lists.unionByName(model.recommend(avid, k))
 
 
 def genre_contributions(candidates: DataFrame, profiles: DataFrame, movies: DataFrame, settings: Settings) -> DataFrame:

@@ -18,7 +18,7 @@ from screenpick.operators.profiles import weight_profiles
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
-from screenpick.operators.shortlist import THE_REST, Shortlist, settle
+from screenpick.operators.shortlist import THE_REST, Shortlist, is_wide, settle
 from screenpick.settings import DEFAULT, LIST_LENGTH, SCORE_DECIMALS, Settings
 
 
@@ -61,7 +61,7 @@ def recommend_hybrid(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Each user's ``k`` best unrated movies by the blended score, or all of them."""
-    if k is not None and Shortlist.pays_for(ratings):
+    if k is not None and is_wide(ratings.frame.sparkSession, ratings.shape.cols):
         return recommend_from_shortlist(movies, ratings, k, settings, scope)
     genres, cooccurrence = GenreModel.of(movies, settings, scope.movies), cooccurrence_matrix(ratings, scope.movies)
     return recommend_from_models(served(ratings, scope.users), genres, cooccurrence, k)

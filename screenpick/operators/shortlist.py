@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Block, Matrix
@@ -27,13 +27,16 @@ THE_REST = -(2**63)
 _PAYS_FROM = 12
 
 
+def is_wide(spark: SparkSession, n_movies: int) -> bool:
+    """Whether there are so many movies that it pays not to score them all for everyone."""
+    return n_movies > _PAYS_FROM * Limits.of(spark).shortlist
+
+
 @dataclass(frozen=True)
 class Shortlist:
-    movie_ids: np.ndarray
+    """The ids of the most rated movies. There are never more than the ``shortlist`` limit."""
 
-    @staticmethod
-    def pays_for(ratings: RatingSet) -> bool:
-        return ratings.shape.cols > _PAYS_FROM * Limits.of(ratings.frame.sparkSession).shortlist
+    movie_ids: np.ndarray
 
     @classmethod
     def most_rated(cls, ratings: RatingSet, candidates: Ids = None) -> Self:

@@ -39,7 +39,8 @@ fits AS (
 SELECT threshold, count(rating) AS n_ratings, if(isnan(corr(fit, rating)), NULL, corr(fit, rating)) AS correlation
 FROM thresholds LEFT JOIN fits USING (threshold) GROUP BY threshold"""
 
-CROSS_VALIDATION = f"""WITH {RATED}, folded AS (SELECT *, CAST((user_id + movie_id) % 5 AS INT) AS fold FROM rated),
+CROSS_VALIDATION = f"""WITH {RATED},
+folded AS (SELECT *, CAST(((user_id + movie_id) % 5 + 5) % 5 AS INT) AS fold FROM rated),
 training AS MATERIALIZED (
     SELECT user_id, movie_id, rating, folds.fold FROM folded JOIN range(5) folds(fold) ON folds.fold != folded.fold),
 counts AS MATERIALIZED (

@@ -81,7 +81,8 @@ class StoredTable:
         begun = {_Commit(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}") for name in folders}
         unchecked = begun - self._complete
         self._complete.update(commit for commit in unchecked if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
-        return sorted(begun & self._complete)
+        # Should an attempt that was given up finish after all, its version still counts only once.
+        return list({(commit.version, commit.whole): commit for commit in sorted(begun & self._complete)}.values())
 
     def _live(self, version: int | None = None) -> list[_Commit]:
         """The last whole copy up to a version, and the additions after it."""

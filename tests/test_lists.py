@@ -1,14 +1,16 @@
 """List builders that have no SQL, or more than one way to their result."""
 
-from math import sqrt
+from collections import Counter
+from math import hypot, log1p
 
 import pytest
 
-from screenpick.operators import collaborative, hybrid
+from screenpick.operators import collaborative, content, hybrid, neighbours
 from screenpick.operators.scope import IdRange, Scope
 from screenpick.queries import delivered_scores, recommendations, recommendations_sql
-from screenpick.queries.inputs import load_rating_set
-from screenpick.queries.shared_sql import COLLAB, DELIVERED, GENRES, ranked
+from screenpick.queries.inputs import load_rating_set, load_split
+from screenpick.queries.shared_sql import COLLAB, DELIVERED, GENRES, RATERS, SPLIT, ranked
+from screenpick.sources.scratch import materialize
 from screenpick.sources.tables import load_movies
 from tests.support import assert_same, grouped, histories, rows, run_sql
 
@@ -27,6 +29,7 @@ def test_a_shortlist_gives_the_exact_lists(spark, request, data, length, panel_c
     for lists, expected in (
         (collaborative.recommend_from_shortlist(ratings), recommendations_sql.COLLABORATIVE_LISTS),
         (hybrid.recommend_from_shortlist(movies, ratings), recommendations_sql.HYBRID_LISTS),
+        (content.recommend_content(movies, ratings), recommendations_sql.CONTENT_LISTS),
     ):
         assert_same(lists.toArrow(), run_sql(expected, data_dir))
 
@@ -81,10 +84,12 @@ def test_diversified_lists_match_picking_by_hand(spark, request, data):
 
 def test_lists_from_similar_users_match_brute_force_when_all_users_share_a_cell(spark, odd_dir):
     rated = histories(odd_dir)
-    lengths = {user: sqrt(sum(rating**2 for rating in movies.values())) for user, movies in rated.items()}
+    raters = Counter(movie for movies in rated.values() for movie in movies)
+    weights = {user: {m: r * log1p(len(rated) / raters[m]) for m, r in seen.items()} for user, seen in rated.items()}
 
     def cosine(a, b):
-        return round(sum(r * rated[b].get(movie, 0) for movie, r in rated[a].items()) / lengths[a] / lengths[b], 6)
+        product = sum(weight * weights[b].get(movie, 0) for movie, weight in weights[a].items())
+        return round(product / hypot(*weights[a].values()) / hypot(*weights[b].values()), 6)
 
     expected = []
     for user, seen in rated.items():
@@ -96,3 +101,12 @@ def test_lists_from_similar_users_match_brute_force_when_all_users_share_a_cell(
         best = sorted((round(sum(weights), 6), movie, len(weights)) for movie, weights in votes.items())[:10]
         expected += [(user, movie, -score, n, rank) for rank, (score, movie, n) in enumerate(best, 1)]
     assert rows(recommendations.recommend_from_similar_users(spark, odd_dir)) == sorted(expected)
+
+
+def test_lists_from_approximate_neighbours_foresee_held_out_ratings_better_than_popularity(spark, large_dir):
+    split = materialize(load_split(spark, large_dir))
+    lists = neighbours.recommend_from_similar_users(split.where("NOT held_out"))
+    unseen = "(SELECT DISTINCT user_id FROM held) CROSS JOIN raters ANTI JOIN rated USING (user_id, movie_id)"
+    popular = ranked(unseen, "n_raters DESC, movie_id")
+    baseline = run_sql(f"WITH {SPLIT}, {RATERS} FROM held SEMI JOIN ({popular}) USING (user_id, movie_id)", large_dir)
+    assert lists.join(split.where("held_out"), ["user_id", "movie_id"]).count() > baseline.num_rows

@@ -12,7 +12,7 @@ from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, _slice_large_groups, pair_sums
 from screenpick.matrix.scoring import Signal, rank_candidates, score_marked
 from screenpick.matrix.tile import best_cells
-from screenpick.matrix.tiling import Limits, Shape
+from screenpick.matrix.tiling import Limits, Shape, copies
 from tests.support import rows
 
 IDS = st.integers(-(2**63), 2**63 - 1)
@@ -80,6 +80,12 @@ def test_pair_sums_equal_the_dense_product(session):
     assert rows(sums.to_cells("a", "b", "n", "one", "two")) == expected
 
 
+def test_many_copies_are_complete_and_no_task_makes_more_than_its_share(tiled):
+    made = rows(copies(tiled.range(1, numPartitions=1), 70).select("copy", F.spark_partition_id()))
+    assert [copy for copy, _ in made] == list(range(70))
+    assert np.bincount([task for _, task in made]).max() <= 12
+
+
 def test_a_huge_group_is_cut_into_small_pieces(spark):
     members = spark.range(2_000).selectExpr("0L AS group", "id", "true AS as_row", "true AS as_col", "0 AS piece")
     sliced, n_pairs = _slice_large_groups(members, slice_size=200)

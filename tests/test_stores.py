@@ -1,5 +1,6 @@
 """Stored tables stay whole, and upkeep gives the same result however often it is stopped or repeated."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,6 +47,14 @@ def test_versions_are_written_once_and_survive_compaction(spark, tmp_path):
         table.add(numbers(spark, 4), 4)
 
 
+def test_a_version_that_two_attempts_finished_counts_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "n int")
+    table.add(numbers(spark, 1))
+    [written] = tmp_path.iterdir()
+    shutil.copytree(written, f"{written}0")
+    assert rows(table.read()) == [(1,)]
+
+
 @pytest.mark.parametrize("compact_after", [2, None])
 def test_a_users_rows_are_replaced_as_a_whole_even_by_none(spark, tmp_path, compact_after):
     table = UserTable(spark, str(tmp_path), "user_id bigint, n int", compact_after=compact_after)
