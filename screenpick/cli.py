@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[..., object], *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__.split(". ")[0].splitlines()[0], description=job.__doc__)
+        summary = re.split(r"\.\s|\.$|, and return", job.__doc__)[0].replace("``", "")
+        added = commands.add_parser(name, help=summary, description=job.__doc__)
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)

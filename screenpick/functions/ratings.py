@@ -12,10 +12,9 @@ _NO_TIME = -(2**58)
 
 
 def is_valid_rating(rating: str = "rating") -> Column:
-    """True for a half step from 0.5 to 5 and false for anything else, null and NaN included."""
-    return F.expr(
-        f"({rating} BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING} AND {rating} * 2 = rint({rating} * 2)) IS TRUE"
-    )
+    """True for a half step from 0.5 to 5, and false for anything else, null and NaN included."""
+    on_scale = f"{rating} >= {LOWEST_RATING} AND {rating} <= {HIGHEST_RATING}"
+    return F.expr(f"{rating} IS NOT NULL AND {on_scale} AND {rating} * 2 = rint({rating} * 2)")
 
 
 def is_like(threshold: float = LIKE_THRESHOLD) -> Column:

@@ -1,7 +1,8 @@
 """Building input folders, running DuckDB SQL over them, and comparing results."""
 
+import io
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -88,6 +89,12 @@ def stopped_at(table: str, *, written: bool = False):
         yield
 
 
+def plan_of(frame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, taken in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]

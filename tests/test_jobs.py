@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 
 from screenpick import cli
 from screenpick.operators.hybrid import recommend_hybrid
@@ -126,6 +127,14 @@ def test_a_stopped_chain_resumes_with_the_unfinished_jobs(spark, run, movies, ra
     assert {table: spark.read.parquet(str(output / table)).count() for table in kept} == kept
 
 
+@pytest.mark.parametrize("cut_short", ["12", "12\t3", "12\t3,"])
+def test_a_damaged_line_in_a_jobs_own_output_fails_the_read(spark, tmp_path, cut_short):
+    # The damage is made up for the test.
+    (tmp_path / "part-0").write_text(f"1\t2,3.0\n{cut_short}\n")
+    with pytest.raises(PySparkException, match="damaged score line"):
+        text.read_written_scores(spark, str(tmp_path)).collect()
+
+
 def test_an_existing_output_folder_is_refused_and_left_alone(run, ratings, tmp_path):
     (tmp_path / "out").mkdir()
     (tmp_path / "out" / "keep.txt").write_text("mine")
