@@ -4,12 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.llm.decontamination import find_contamination
+from screenpick.llm.documents import in_fold
 from screenpick.llm.exact_dedup import exact_duplicates
+from screenpick.llm.labelled import Model
+from screenpick.llm.language_model import score_documents, train_language_model
+from screenpick.llm.minhash import Matching
+from screenpick.llm.near_dedup import near_duplicates
 from screenpick.llm.packing import pack_documents
 from screenpick.llm.pii import find_personal_data
+from screenpick.llm.quality import score_quality, train_quality
 from screenpick.llm.tokenizing import Vocabulary
+from screenpick.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.3
+
+# The fold that each model never learns from, and the number of folds.
+_LANGUAGE_FOLD, _QUALITY_FOLD, _TOXICITY_FOLD = (2, 7), (0, 5), (1, 3)
 
 # The kinds of personal data that the report counts one by one.
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
@@ -25,6 +36,11 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(load(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 80% shared four-word shingles, and whether it is the one that stays."""
+    return near_duplicates(load(spark, data_dir, "documents"), Matching(shingle_words=4))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
@@ -59,3 +75,36 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*_COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus. A seventh is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality. A fifth of the labels is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*_QUALITY_FOLD)
+    model = train_quality(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, QUALITY_THRESHOLD)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> Model:
+    """The classifier of a folder's labelled documents. A third of the labels is held out of training."""
+    labels = load(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
+    return train_toxicity(load(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by ``toxicity_model``."""
+    scores = score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _predictions(scores, in_fold(*_TOXICITY_FOLD), THRESHOLD)
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
