@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.llm.documents import id_and_text
-from screenpick.llm.tokenizing import Encoder, Vocabulary
+from screenpick.llm.tokenizing import BATCH_BYTES, Encoder, Vocabulary
 from screenpick.llm.words import binaries, offsets, ranges, small_batches
 from screenpick.operators.joins import large
 from screenpick.sources.scratch import materialize
@@ -41,7 +41,7 @@ class Packing:
     capacity: int = 2048
     end_id: int = 0
     slack: int = 2
-    buffer_tokens: int = 12_000_000
+    buffer_tokens: int = 6_000_000
     fan_in: int = 16
     carry: int = 4096
 
@@ -75,10 +75,11 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     little-endian 32-bit numbers. Every row is packed, whether or not its id is null or repeated.
     Which pieces share a sequence depends on how the input is partitioned.
     """
+    encoder = vocabulary.share(docs.sparkSession)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_bin = Encoder(vocabulary), TaskContext.get().partitionId() << _BIN_BITS
-        pieces = (_cut(batch, encoder, packing) for batch in small_batches(batches))
+        first_bin = TaskContext.get().partitionId() << _BIN_BITS
+        pieces = (_cut(batch, encoder(), packing) for batch in small_batches(batches, BATCH_BYTES))
         for held in _buffers(pieces, packing.buffer_tokens):
             bins, *places = _place(held["length"].to_numpy(), packing)
             names = [*held.column_names, "sequence_id", "offset", "fill", "open"]

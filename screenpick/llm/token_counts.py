@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.llm.documents import whole_text
-from screenpick.llm.tokenizing import Encoder, Vocabulary
+from screenpick.llm.tokenizing import BATCH_BYTES, Vocabulary
 from screenpick.llm.words import byte_lengths, small_batches
 from screenpick.sources.files import list_names, new_output
 from screenpick.sources.scratch import save_table
@@ -29,11 +29,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no tokens. A null source or language stays null, and is a group of its own.
     """
+    encoder = vocabulary.share(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
-        for batch in small_batches(batches):
-            counted = batch.append_column("n_tokens", pa.array(np.diff(encoder.encode(batch["text"])[1])))
+        for batch in small_batches(batches, BATCH_BYTES):
+            counted = batch.append_column("n_tokens", pa.array(np.diff(encoder().encode(batch["text"])[1])))
             yield counted.append_column("n_bytes", pa.array(byte_lengths(batch["text"]))).drop_columns("text")
 
     labels = [F.col(name).cast("string") for name in ("source", "lang")]

@@ -2,29 +2,33 @@
 
 import hashlib
 import os
-from collections.abc import Iterable
-from dataclasses import dataclass
-from itertools import batched
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
+from itertools import chain, pairwise
 from pathlib import Path
-from struct import pack
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from screenpick.llm.words import as_bytes, binaries, contents
+from screenpick.llm.words import as_bytes, binaries, byte_lengths, contents, offsets, runs
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 4096
+# Texts are best encoded in batches of about this size.
+BATCH_BYTES = 2**22
 
-# A tokenizer that lets a token or a rule reach across a space gives itself away on this text.
-_PROBE = "It's one of the 1 234 cafés,  in  New York ! \n\tSo <|endoftext|> é \u0301 ΟΔΟΣ 中 文 . . "
+_REMEMBERED_BYTES = 48 * 2**20
+_BYTES_PER_CALL = 2**12
+
+# A tokenizer whose rules reach across the end of a word gives itself away on this text.
+_PROBE = "It's one of the 1 234 cafés,  in  New York ! \n\tSo.\n\nA, e.g. Mr.\n <|endoftext|> é \u0301 ΟΔΟΣ 中 文 . . "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition. It travels with the tasks, so executors need not see its file."""
+    """A tokenizer's definition. It is broadcast, so executors need not see its file."""
 
     name: str
     definition: str
@@ -45,50 +49,76 @@ class Vocabulary:
         digest = hashlib.sha256(f"{self.plain_special_tokens}{self.definition}".encode())
         return f"{self.name}@{digest.hexdigest()[:8]}"
 
+    def share(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function that gives a task its encoder. A worker keeps it, and the words it knows, from task to task."""
+        shared = spark.sparkContext.broadcast({"fields": astuple(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["fields"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives a whole text, without added special tokens.
 
-    Common tokenizers never join anything to a space that follows it. Texts are then cut before spaces,
-    and each distinct word is encoded once. Any other tokenizer gets the texts whole.
+    Common tokenizers never join a word to the white space, comma or full stop after it. Texts are then cut
+    there, and each distinct word is encoded once. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = vocabulary.plain_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separable = [self._by_word(pa.array([_PROBE]))[0].tobytes()] == self._encode_each([_PROBE.encode()])
+        self._words = self._ids = pa.array([], pa.binary())
+        self._separable = _is_separable(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit numbers, and the offsets of each text's ids."""
-        if self._separable:
-            return self._by_word(texts)
-        return contents(pa.array(self._encode_each(as_bytes(texts)), pa.large_binary()), "<u4")
+        return self._by_word(texts) if self._separable else contents(self._encode_each(texts), "<u4")
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = contents(texts, np.uint8)
-        visible = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        # Only a space beside a visible ASCII character is sure not to lie inside a run of white space.
-        is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, bounds)
         words = binaries(data, cuts).dictionary_encode()
-
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        distinct = as_bytes(words.dictionary)
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new), strict=True))
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        places = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        new = np.delete(np.arange(len(words.dictionary)), places[known])
+        new_words = words.dictionary.take(new)
+        new_ids = [self._encode_each(new_words[run]) for run in runs(byte_lengths(new_words), _BYTES_PER_CALL)]
+        encoded = pa.concat_arrays([self._ids.take(known), *new_ids]).take(np.argsort(np.append(places[known], new)))
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
         ids, word_bounds = contents(encoded.take(words.indices), "<u4")
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
-    def _encode_each(self, texts: Iterable[bytes]) -> list[bytes]:
-        return [
-            pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in batched((text.decode(errors="replace") for text in texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in as_bytes(texts)]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return binaries(np.fromiter(chain.from_iterable(ids), "<u4"), offsets(list(map(len, ids))))
+
+
+def _is_separable(tokenizer: Tokenizer) -> bool:
+    def split(text: bytes) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text.decode()) if tokenizer.normalizer else text.decode()
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    probe = _PROBE.encode()
+    words = [probe[start:end] for start, end in pairwise(_cuts(*contents(pa.array([probe]), np.uint8)))]
+    return tokenizer.pre_tokenizer is not None and split(probe) == [piece for word in words for piece in split(word)]
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where words start. Only a space beside a visible ASCII character is sure not to lie inside white space."""
+    visible, letter, inner = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26, data[1:-1]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (inner == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[1:-2] |= (inner == ord("\n")) & visible[:-2]
+    is_cut[1:-2] |= ((inner == ord(",")) | (inner == ord("."))) & letter[:-2]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
