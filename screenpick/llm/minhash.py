@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate, pairwise
-from math import ceil, comb, log
+from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +52,13 @@ class Matching:
         """
         t, looks = self.threshold, range(self.batch_hashes, self.n_hashes + 1, self.batch_hashes)
         doubt = self.miss_probability / 2 * (1 - t) / len(looks)
-        posteriors = (accumulate(comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n + 1)) for n in looks)
-        return [sum(chance < doubt for chance in by_agreements) for by_agreements in posteriors]
+
+        def posterior(n: int) -> np.ndarray:
+            m = np.arange(n + 1)
+            log_choices = np.cumsum(np.append(0, np.log((n + 2 - m[1:]) / m[1:])))
+            return np.cumsum(np.exp(log_choices + m * log(t) + (n + 1 - m) * log(1 - t)))
+
+        return [int(np.searchsorted(posterior(n), doubt)) for n in looks]
 
 
 def sketch(texts: pa.Array, matching: Matching) -> tuple[list[int], list[bytes | None], pa.Array]:
