@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
@@ -21,6 +21,8 @@ PARTIALS = "part bigint, stripe bigint, block binary"
 # Arrow batches, of 10,000 rows by default, that are packed into one block.
 _BATCHES_PER_BLOCK = 50
 
+_HASH_PRIME, _HASH_FACTOR = 2**31 - 1, 1_327_217_885
+
 
 def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key, with the positions that hold it."""
@@ -31,8 +33,12 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def spread(ids: np.ndarray, n_parts: int) -> np.ndarray:
     """Deal ids evenly into parts by multiplicative hashing."""
-    mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    return (mixed % np.uint64(n_parts)).astype(np.min_scalar_type(n_parts))
+    return (ids % _HASH_PRIME * _HASH_FACTOR % _HASH_PRIME % n_parts).astype(np.min_scalar_type(n_parts))
+
+
+def spread_column(ids: str, n_parts: int) -> Column:
+    """The part that :func:`spread` gives each id of a column."""
+    return F.expr(f"pmod({ids}, {_HASH_PRIME}L) * {_HASH_FACTOR} % {_HASH_PRIME} % {n_parts}")
 
 
 def positions_in(sorted_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -131,6 +137,7 @@ class Matrix:
 
     blocks: DataFrame
     shape: Shape
+    saved: bool = False
 
     @classmethod
     def from_cells(cls, cells: DataFrame, shape: Shape | None = None) -> Self:
@@ -210,6 +217,16 @@ class Matrix:
         vectors = by_tile(copies(vector.toDF("id", "value"), n_tiles), F.col("copy"), n_tiles)
         return blocks.cogroup(vectors).applyInArrow(multiply, "row bigint, product double, total double")
 
+    def heaviest_columns(self, count: int) -> np.ndarray:
+        """The ids of the ``count`` columns with the largest sums."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (Block.join([encoded]) for batch in batches for encoded in batch["block"]):
+                yield pa.record_batch([block.col_ids, np.bincount(block.cols, block.values[0])], ["col", "total"])
+
+        sums = self.blocks.mapInArrow(add, "col bigint, total double").groupBy("col").agg(F.sum("total").alias("total"))
+        return np.array([row.col for row in sums.orderBy(F.desc("total"), "col").take(count)], np.int64)
+
     def panels(self, n_panels: int) -> DataFrame:
         """``(panel, block)``, cut so that each column lies in one panel, the same in every matrix."""
         if n_panels == 1:
@@ -226,4 +243,4 @@ class Matrix:
 
     def materialized(self) -> Self:
         """The same matrix, computed once for several uses."""
-        return replace(self, blocks=materialize(self.blocks))
+        return self if self.saved else replace(self, blocks=materialize(self.blocks), saved=True)

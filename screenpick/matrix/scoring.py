@@ -7,10 +7,10 @@ nothing is grouped by feature.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
-from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.blocks import Matrix, spread_column
 from screenpick.matrix.tile import Role, Scores, Step, best_cells, steps
 from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 
@@ -29,6 +29,9 @@ _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 # Part files are numbered with five digits, so no more than this many sort by name.
 _MOST_ORDERED_PARTS = 100_000
 
+# With its positions and its terms, a cell of a sparse model takes the memory of this many dense ones.
+_SPARSE_CELL_COST = 8
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -39,16 +42,29 @@ class Signal:
     a score of the same name: the sum over the row's features of weight times model. There is no
     score for a row without entries, nor for a candidate that the model does not know.
 
-    If ``marks`` is set, the features are themselves candidates, such as the movies a user has seen.
+    If ``marks`` is set, the features are themselves candidates, such as the movies a user has seen. A signal
+    with neither model nor marks has one entry per row, whose weights are its scores for every candidate.
+
+    A ``sparse`` model is held as its filled cells only. A ``bounded`` one has a stand-in for the columns
+    that were cut from it, which scores at least ``floor``; see :mod:`screenpick.matrix.pruning`.
     """
 
     entries: DataFrame
     model: Matrix | None = None
     marks: bool = False
+    sparse: bool = False
+    bounded: bool = False
+    floor: float = 0.0
 
     @property
     def role(self) -> Role:
-        return Role(self.entries.columns[2:] if self.model else [], self.marks)
+        form = "sparse" if self.sparse else "dense" if self.model else "constant"
+        scores = self.entries.columns[2:] if self.model or not self.marks else []
+        return Role(scores, self.marks, form, self.floor if self.bounded else None)
+
+    def for_rows(self, rows: DataFrame, how: str = "left_semi") -> Self:
+        """The signal for just the rows that a frame lists in ``row``, or with ``left_anti`` for all others."""
+        return replace(self, entries=self.typed_entries().join(rows, "row", how))
 
     def typed_entries(self) -> DataFrame:
         row, feature = self.entries.columns[:2]
@@ -86,7 +102,7 @@ def rank_candidates(
             yield [np.full(len(rows), number), step.row_ids[rows], step.col_ids[cols], *values, rank]
 
     fields = {"rule": "int", "row": "bigint", "col": "bigint", **dict.fromkeys(names, "double"), "rank": "int"}
-    ranked = _map_tiles(signals, grid, best, fields, in_order=k is None)
+    ranked = _map_tiles(signals, grid, grid.shards(signals, in_order=k is None), best, fields)
     shards_per_part = ceil(grid.n_shards / _MOST_ORDERED_PARTS) if k is None else 1
     if grid.n_panels == shards_per_part == 1:
         return ranked.drop("shard")
@@ -101,8 +117,23 @@ def rank_candidates(
     return ranked.withColumn("rank", rank).where(f"rank <= {k}").drop("shard", "key")
 
 
+def score_unmarked(signals: Sequence[Signal], rule: Rule, size: Shape) -> DataFrame:
+    """``(row, col, score)`` of every unmarked candidate that has a score. They are neither sorted nor shuffled."""
+
+    def scored(step: Step) -> Iterator[list]:
+        score = rule(step.scores())["score"]
+        rows, cols = np.nonzero(~np.isnan(score) & ~step.marked)
+        yield [step.row_ids[rows], step.col_ids[cols], score[rows, cols]]
+
+    grid, fields = _Grid.of(signals, size, k=None, n_rules=1), {"row": "bigint", "col": "bigint", "score": "double"}
+    return _map_tiles(signals, grid, grid.shards(signals), scored, fields).drop("shard")
+
+
 def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
-    """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0."""
+    """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0.
+
+    A row is sent only to the panels that hold one of its marked candidates.
+    """
     names = [name for signal in signals for name in signal.role.scores]
 
     def look_up(step: Step) -> Iterator[list]:
@@ -112,7 +143,8 @@ def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
         yield [step.row_ids[rows], step.col_ids[cols], *values]
 
     fields = {"row": "bigint", "col": "bigint", **dict.fromkeys(names, "double")}
-    return _map_tiles(signals, _Grid.of(signals, size, k=1, n_rules=1), look_up, fields).drop("shard")
+    grid = _Grid.of(signals, size, k=1, n_rules=1)
+    return _map_tiles(signals, grid, grid.shards(signals, only_marked=True), look_up, fields).drop("shard")
 
 
 class _Grid(NamedTuple):
@@ -125,23 +157,29 @@ class _Grid(NamedTuple):
     def of(cls, signals: Sequence[Signal], size: Shape, k: int | None, n_rules: int) -> "_Grid":
         """Every panel means another copy of the rows and every shard one of the model, so cut the longer side."""
         limits = Limits.of(signals[0].entries.sparkSession)
-        models = [signal.model.shape for signal in signals if signal.model]
-        n_candidates = max(model.cols for model in models)
-        n_panels = limits.panels(sum(model.rows for model in models), n_candidates)
+        models = [(signal.model.shape, signal.sparse) for signal in signals if signal.model]
+        n_candidates = max(model.cols for model, _ in models)
+        held = (_SPARSE_CELL_COST * model.cells if sparse else model.rows * n_candidates for model, sparse in models)
+        n_panels = min(limits.panels(sum(held)), max(n_candidates, 1))
         if n_candidates > size.rows:
             n_panels = max(n_panels, limits.tasks(n_candidates))
         width = ceil(n_candidates / n_panels)
         load = max(size.cells, size.rows * min(k or width, width) * n_rules)
         return cls(max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels)), n_panels)
 
-    def shards(self, signals: Sequence[Signal], in_order: bool) -> GroupedData:
+    def shards(self, signals: Sequence[Signal], in_order: bool = False, only_marked: bool = False) -> GroupedData:
         """All signals' entries by tile. With ``in_order``, shards are ascending ranges of rows."""
         entries = _numbered(signal.typed_entries() for signal in signals)
         if in_order:
             entries = entries.repartitionByRange(self.n_shards, "row")
         shard = F.spark_partition_id() if in_order else hash_bucket("row", self.n_shards)
         entries = entries.withColumn("tile", shard * self.n_panels)
-        if self.n_panels > 1:
+        if self.n_panels > 1 and only_marked:
+            marks = entries.where(F.col("signal").isin([n for n, signal in enumerate(signals) if signal.marks]))
+            wanted = marks.groupBy("row").agg(F.collect_set(spread_column("feature", self.n_panels)).alias("panels"))
+            entries = entries.join(wanted, "row").withColumn("panel", F.explode("panels"))
+            entries = entries.withColumn("tile", F.expr("tile + panel")).drop("panel", "panels")
+        elif self.n_panels > 1:
             entries = entries.withColumn("tile", F.expr(f"explode(sequence(tile, tile + {self.n_panels - 1}))"))
         return by_tile(entries, F.col("tile"), self.n_shards * self.n_panels)
 
@@ -161,9 +199,9 @@ def _numbered(frames: Iterable[DataFrame | None]) -> DataFrame:
 def _map_tiles(
     signals: Sequence[Signal],
     grid: _Grid,
+    shards: GroupedData,
     pick: Callable[[Step], Iterator[list]],
     fields: dict[str, str],
-    in_order: bool = False,
 ) -> DataFrame:
     """Bring every shard and panel together; returns the ``fields`` that ``pick`` yields, and the ``shard``."""
     roles, n_panels = [signal.role for signal in signals], grid.n_panels
@@ -177,5 +215,5 @@ def _map_tiles(
         columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]
         return pa.table([*columns, np.full(len(columns[0]), entries["tile"][0].as_py() // n_panels)], schema=schema)
 
-    tiles = grid.shards(signals, in_order).cogroup(grid.panels(signals))
+    tiles = shards.cogroup(grid.panels(signals))
     return tiles.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))

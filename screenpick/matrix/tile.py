@@ -1,7 +1,7 @@
 """What one scoring task does: multiply its shard of rows by its panel of candidates, a few rows at a time."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,42 +12,89 @@ from screenpick.matrix.blocks import Block, positions_in
 # Named arrays of rows by candidates, in which NaN means that there is no score.
 Scores = dict[str, np.ndarray]
 
+# The positions of some of a tile's candidates, or None for all.
+Cols = np.ndarray | None
+
 # Steps are kept so small that their scores stay in the processor's cache.
 _CELLS_PER_STEP = 32_768
 _FEWEST_ROWS, _MOST_ROWS = 8, 128
 
+# The id of the candidate that stands in for all that a shortened model leaves out. It wins every tie.
+THE_REST = -(2**63)
+
 
 class Role(NamedTuple):
-    """What a signal does: the scores it gives, and whether its features mark candidates."""
+    """What a task needs to know of a signal; see :class:`screenpick.matrix.scoring.Signal`."""
 
     scores: list[str]
     marks: bool
+    form: Literal["dense", "sparse", "constant"]
+    floor: float | None
+
+
+class _DensePanel:
+    """Features that the model lacks have position -1, which is an extra row of zeros."""
+
+    def __init__(self, model: Block, col_ids: np.ndarray, floor: float | None):
+        cols = np.searchsorted(col_ids, model.col_ids)[model.cols]
+        self.cells = np.zeros((len(model.row_ids) + 1, len(col_ids)))
+        self.cells[model.rows, cols] = model.values[0]
+        self.floor = floor if col_ids[0] == THE_REST else None
+        if self.floor is not None:
+            # A row that lies in several blocks has a bound from each.
+            np.maximum.at(self.cells[:, 0], model.rows[cols == 0], model.values[0][cols == 0])
+
+    def times(self, n_rows: int, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, cols: Cols) -> np.ndarray:
+        used, features = np.unique(features, return_inverse=True)
+        dense = np.zeros((len(weights), n_rows, len(used)))
+        dense[:, rows, features] = weights
+        scores = dense @ (self.cells[used] if cols is None else self.cells[np.ix_(used, cols)])
+        if self.floor is not None:
+            scores[:, :, 0] = np.maximum(np.abs(dense) @ self.cells[used, 0], self.floor)
+        return scores
+
+
+class _SparsePanel:
+    """Only the filled cells, feature by feature."""
+
+    def __init__(self, model: Block, col_ids: np.ndarray):
+        order, self.width = np.argsort(model.rows), len(col_ids)
+        self.cols, self.values = np.searchsorted(col_ids, model.col_ids)[model.cols[order]], model.values[0][order]
+        self.counts = np.bincount(model.rows, minlength=len(model.row_ids) + 1)
+        self.ends = np.cumsum(self.counts)
+
+    def times(self, n_rows: int, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, cols: Cols) -> np.ndarray:
+        counts = self.counts[features]
+        cells = np.arange(counts.sum()) + np.repeat(self.ends[features] - np.cumsum(counts), counts)
+        places = np.repeat(rows * self.width, counts) + self.cols[cells]
+        terms = np.repeat(weights, counts, axis=1) * self.values[cells]
+        scores = np.array([np.bincount(places, each, n_rows * self.width) for each in terms], float)
+        return scores.reshape(len(weights), n_rows, self.width)[:, :, slice(None) if cols is None else cols]
 
 
 class _Product:
-    """One signal inside one tile: its entries sorted by row, and its panel as a dense array."""
+    """One signal inside one tile: its entries sorted by row, and its panel."""
 
     def __init__(self, entries: pa.Table, model: Block, role: Role, row_ids: np.ndarray, col_ids: np.ndarray):
         order = np.argsort(entries["row"].to_numpy())
         features = entries["feature"].to_numpy()[order]
         self.role = role
         self.rows = np.searchsorted(row_ids, entries["row"].to_numpy()[order])
-        self.weights = [entries[name].to_numpy()[order] for name in role.scores]
+        self.weights = np.array([entries[name].to_numpy()[order] for name in role.scores])
         self.candidates = positions_in(col_ids, features) if role.marks else None
-        # Features that the model lacks get position -1, which is the panel's extra row of zeros.
         self.features = positions_in(model.row_ids, features)
-        self.panel = np.zeros((len(model.row_ids) + 1, len(col_ids)))
-        self.panel[model.rows, np.searchsorted(col_ids, model.col_ids)[model.cols]] = model.values[0]
+        self.panel = _SparsePanel(model, col_ids) if role.form == "sparse" else _DensePanel(model, col_ids, role.floor)
         self.unknown = positions_in(model.col_ids, col_ids) < 0
 
-    def scores(self, start: int, stop: int, cols: np.ndarray | None) -> Scores:
+    def scores(self, start: int, stop: int, cols: Cols) -> Scores:
         span = slice(*np.searchsorted(self.rows, (start, stop)))
         rows = self.rows[span] - start
-        used, features = np.unique(self.features[span], return_inverse=True)
-        weights = np.zeros((len(self.weights), stop - start, len(used)))
-        weights[:, rows, features] = [weight[span] for weight in self.weights]
-        scores = weights @ (self.panel[used] if cols is None else self.panel[np.ix_(used, cols)])
-        scores[:, :, self.unknown if cols is None else self.unknown[cols]] = np.nan
+        if self.role.form == "constant":
+            scores = np.empty((len(self.weights), stop - start, 1))
+            scores[:, rows, 0] = self.weights[:, span]
+        else:
+            scores = self.panel.times(stop - start, rows, self.features[span], self.weights[:, span], cols)
+            scores[:, :, self.unknown if cols is None else self.unknown[cols]] = np.nan
         scores[:, np.bincount(rows, minlength=stop - start) == 0] = np.nan
         return dict(zip(self.role.scores, scores, strict=True))
 
@@ -66,7 +113,7 @@ class Step(NamedTuple):
     col_ids: np.ndarray
     marked: np.ndarray
 
-    def scores(self, cols: np.ndarray | None = None) -> Scores:
+    def scores(self, cols: Cols = None) -> Scores:
         """All signals' scores, for the candidates at ``cols`` only if given."""
         parts = (product.scores(self.start, self.start + len(self.row_ids), cols) for product in self.products)
         return {name: score for part in parts for name, score in part.items()}

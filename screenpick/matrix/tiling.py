@@ -27,7 +27,7 @@ class Limits:
     fan_out: int = 64
     # Groups with more members than this are split over several tasks before they are paired.
     group_slice: int = 2_048
-    # How many of the most rated movies are tried first when the catalogue is wide.
+    # How many candidates a top list is first drawn from.
     shortlist: int = 512
 
     @classmethod
@@ -41,9 +41,9 @@ class Limits:
         needed = max(ceil(rows / (per_task or self.task_rows)), 1)
         return max(needed, min(ceil(needed / self.cores) * self.cores, ceil(rows / self.min_task_rows)))
 
-    def panels(self, n_features: int, n_candidates: int) -> int:
-        """Into how many panels a model has to be cut for scoring."""
-        return max(ceil(n_features * n_candidates / self.panel_cells), 1)
+    def panels(self, n_cells: int) -> int:
+        """Into how many panels models have to be cut for scoring."""
+        return max(ceil(n_cells / self.panel_cells), 1)
 
 
 class Shape(NamedTuple):
@@ -62,6 +62,10 @@ class Shape(NamedTuple):
     def dense(cls, rows: int, cols: int) -> Self:
         return cls(rows * cols, rows, cols)
 
+    def part(self, n_rows: int) -> Self:
+        """An upper bound on the size of some of the rows, which may well be the longest."""
+        return self._replace(cells=min(self.cells, n_rows * self.cols), rows=min(self.rows, n_rows))
+
 
 def each_of(count: Column | int) -> Column:
     """Repeat a row with the numbers 0 to ``count - 1``."""

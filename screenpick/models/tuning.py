@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import product, starmap
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +12,19 @@ from screenpick.functions.numbers import rounded
 from screenpick.functions.ratings import is_like, polarity
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Signal
-from screenpick.operators.collaborative import collab_signal
 from screenpick.operators.content import GENRE_ID
 from screenpick.operators.cooccurrence import cooccurrence_matrix
-from screenpick.operators.evaluation import judge_rules
-from screenpick.operators.hybrid import hybrid_rule
+from screenpick.operators.evaluation import judge_lists
+from screenpick.operators.hybrid import blended_lists
 from screenpick.operators.profiles import weighted_vectors
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import served
 from screenpick.settings import LIST_LENGTH, SIMILARITY_DECIMALS, Settings
+from screenpick.sources.scratch import materialize
 
-# Like threshold, frozen genre weights, content offset, and the power of the collaborative score.
-DEFAULT_GRID = tuple(starmap(Settings, product((2.5, 3.5), (False, True), (101.0, 11.0, 1.0), (1.0, 0.5))))
+# Scaling takes the content offset out again, so only the product is tried with several.
+_BLENDS = ((101.0, "product"), (11.0, "product"), (1.0, "product"), (101.0, "scaled"))
+DEFAULT_GRID = tuple(Settings(*profile, *blend) for *profile, blend in product((2.5, 3.5), (False, True), _BLENDS))
 
 
 def tune_hybrid(
@@ -31,17 +32,17 @@ def tune_hybrid(
 ) -> DataFrame:
     """One row per setting with its hits on held-out likes; ``rank`` 1 has the best recall.
 
-    The whole grid shares one co-occurrence model and one scoring pass. Earlier settings win ties.
+    The whole grid shares one co-occurrence model and its scoring passes. Earlier settings win ties.
     Without a held-out like there is nothing to judge by, and so no rows.
     """
     training, relevant = split.where("NOT held_out"), split.frame.where(F.col("held_out") & is_like())
     histories = served(training, relevant)
     profile_kinds = dict.fromkeys((settings.like_threshold, settings.frozen_weights) for settings in grid)
     fits = {kind: f"fit_{number}" for number, kind in enumerate(profile_kinds)}
-    model = cooccurrence_matrix(training)
-    signals = [collab_signal(histories.frame, model), _fit_signal(histories.frame, movies, fits)]
-    rules = [hybrid_rule(settings, fits[settings.like_threshold, settings.frozen_weights]) for settings in grid]
-    figures = judge_rules(signals, rules, histories.shape, relevant, k).where("n_users > 0")
+    blends = [(settings, fits[settings.like_threshold, settings.frozen_weights]) for settings in grid]
+    signal = _fit_signal(histories.frame, movies, fits)
+    lists = blended_lists(histories, cooccurrence_matrix(training), signal, blends, k)
+    figures = judge_lists(lists, len(grid), relevant).where("n_users > 0")
 
     # The grid is small and fixed, so it is put in order inside a single row.
     by_merit = F.struct(-rounded("recall", SIMILARITY_DECIMALS), *figures.columns)
@@ -58,4 +59,4 @@ def _fit_signal(ratings: DataFrame, movies: DataFrame, fits: dict[tuple[float, b
         for (threshold, frozen), name in fits.items()
     )
     profiles = ratings.join(vectors, "movie_id").groupBy("user_id", F.expr(GENRE_ID)).agg(*affinities)
-    return Signal(profiles, Matrix.from_cells(vectors.selectExpr(GENRE_ID, "movie_id", "weight")))
+    return Signal(materialize(profiles), Matrix.from_cells(vectors.selectExpr(GENRE_ID, "movie_id", "weight")))

@@ -4,14 +4,15 @@ A candidate's score is the sum, over the movies a user rated, of the rating time
 people who rated both that movie and the candidate. It is not normalised.
 """
 
-from functools import partial
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Signal, rank_candidates
+from screenpick.matrix.pruning import top_candidates
+from screenpick.matrix.scoring import Signal, rank_candidates, score_unmarked
 from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
@@ -19,7 +20,6 @@ from screenpick.operators.joins import large
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
-from screenpick.operators.shortlist import Shortlist, is_wide, settle
 from screenpick.settings import LIST_LENGTH
 from screenpick.sources.scratch import materialize
 
@@ -42,38 +42,33 @@ def collab_rule(scores: Scores) -> Scores:
 
 
 def recommend_from_model(
-    histories: RatingSet, model: Matrix, k: int | None = LIST_LENGTH, *, decimals: int | None = None
+    histories: RatingSet, model: Matrix, k: int | None = LIST_LENGTH, quality: float = 1.0
 ) -> DataFrame:
-    """``(user_id, movie_id, score, rank)`` of each user's best unrated movies under a movie-by-movie model."""
-    signal = collab_signal(histories.frame, model)
+    """``(user_id, movie_id, score, rank)`` of each user's best unrated movies under a co-occurrence model.
+
+    At ``quality`` 1 the lists are exact. Below that fewer users need scoring in full, and each place
+    still scores at least that share of the best possible.
+    """
+    return as_lists(top_candidates([collab_signal(histories.frame, model)], [collab_rule], histories.shape, k, quality))
+
+
+def recommend_from_links(histories: RatingSet, links: Matrix, k: int, decimals: int) -> DataFrame:
+    """The same under a model that links each movie to few others, and is therefore held sparse."""
+    signal = replace(collab_signal(histories.frame, links), sparse=True)
     return as_lists(rank_candidates([signal], [collab_rule], histories.shape, k, decimals=decimals))
 
 
 def collaborative_scores(histories: RatingSet, model: Matrix) -> DataFrame:
     """Every positive score, including those of movies that the user has rated."""
     signal = collab_signal(histories.frame, model, hide_seen=False)
-    return as_lists(rank_candidates([signal], [collab_rule], histories.shape, None)).drop("rank")
-
-
-def recommend_collaborative(ratings: RatingSet, k: int | None = LIST_LENGTH, scope: Scope = EVERYTHING) -> DataFrame:
-    """Each user's ``k`` best unrated movies, or all of them. All ratings are evidence, whatever the scope."""
-    if k is not None and is_wide(ratings.frame.sparkSession, ratings.shape.cols):
-        return recommend_from_shortlist(ratings, k, scope)
-    return recommend_from_model(served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies), k)
+    return as_lists(score_unmarked([signal], collab_rule, histories.shape))
 
 
-def recommend_from_shortlist(
-    ratings: RatingSet, k: int = LIST_LENGTH, scope: Scope = EVERYTHING, quality: float = 1.0
+def recommend_collaborative(
+    ratings: RatingSet, k: int | None = LIST_LENGTH, scope: Scope = EVERYTHING, quality: float = 1.0
 ) -> DataFrame:
-    """Collaborative lists for which most users are scored against the most rated movies only.
-
-    At ``quality`` 1 the lists are exact. Below that fewer users need scoring in full, and each place
-    still scores at least that share of the best possible.
-    """
-    histories, model = served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies).materialized()
-    short_model = Shortlist.most_rated(ratings, scope.movies).shorten(model, lambda highest: highest * quality)
-    first_lists = recommend_from_model(histories, short_model, k)
-    return settle(first_lists, histories, partial(recommend_from_model, model=model, k=k))
+    """Each user's ``k`` best unrated movies, or all of them. All ratings are evidence, whatever the scope."""
+    return recommend_from_model(served(ratings, scope.users), cooccurrence_matrix(ratings, scope.movies), k, quality)
 
 
 def recommend_with_fallback(ratings: RatingSet, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -88,7 +83,7 @@ def recommend_with_fallback(ratings: RatingSet, users: DataFrame, k: int = LIST_
     histories = served(ratings, users)
     known = histories.frame.select("user_id").distinct()
     signals = [collab_signal(histories.frame, cooccurrence_matrix(ratings)), popularity_signal(known, ratings)]
-    lists = rank_candidates(signals, [rule], histories.shape, k, details=["n_raters"], tiebreak="n_raters")
+    lists = top_candidates(signals, [rule], histories.shape, k, details=["n_raters"], tiebreak="n_raters")
 
     most_rated = rater_counts(ratings.frame).orderBy(F.desc("n_raters"), "movie_id").limit(k)
     chart = most_rated.selectExpr("sort_array(collect_list(struct(-n_raters, movie_id))).movie_id")

@@ -3,7 +3,7 @@
 ``split`` is always the result of :func:`screenpick.operators.ratings.hold_out`, saved so that it can be reread.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from math import log2
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import correlation, rounded
 from screenpick.functions.ratings import is_like, polarity
-from screenpick.matrix.scoring import Rule, Signal, rank_candidates, score_marked
-from screenpick.matrix.tiling import Shape
+from screenpick.matrix.pruning import top_candidates
+from screenpick.matrix.scoring import Signal, score_marked
 from screenpick.operators.collaborative import collab_rule, collab_signal, popularity_signal, recommend_collaborative
 from screenpick.operators.content import GenreModel, content_scores
 from screenpick.operators.cooccurrence import cooccurrence_matrix
-from screenpick.operators.hybrid import hybrid_rule
+from screenpick.operators.hybrid import recommend_from_models
 from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weighted_vectors
 from screenpick.operators.ranking import exclude_seen
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import restrict_scope, served
+from screenpick.session import concurrently
 from screenpick.settings import LIST_LENGTH, SCORE_DECIMALS
 from screenpick.sources.scratch import materialize
 
@@ -111,16 +112,12 @@ def cross_validate_collaborative(ratings: RatingSet, n_folds: int = 5) -> DataFr
     )
 
 
-def judge_rules(
-    signals: Sequence[Signal], rules: Sequence[Rule], size: Shape, relevant: DataFrame, k: int = LIST_LENGTH
-) -> DataFrame:
+def judge_lists(lists: DataFrame, n_rules: int, relevant: DataFrame) -> DataFrame:
     """``(rule, n_users, hits, hit_rate, recall)``: how many of the ``relevant`` pairs each rule's lists hold.
 
-    All rules are ranked in one pass over the scores. Every rule gets a row, even without a hit.
+    ``lists`` starts with the rule's number, the user and the movie. Every rule gets a row, even without a hit.
     """
-    lists = rank_candidates(signals, rules, size, k, decimals=SCORE_DECIMALS).selectExpr(
-        "rule", "row AS user_id", "col AS movie_id"
-    )
+    lists = lists.select(lists.columns[:3]).toDF("rule", *PAIR)
     wanted = relevant.select(*PAIR, (1 / F.count("*").over(Window.partitionBy("user_id"))).alias("share"))
     found = (
         lists.join(wanted, PAIR)
@@ -128,7 +125,7 @@ def judge_rules(
         .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("n_hit"), F.sum("share").alias("recalled"))
     )
     judged = relevant.selectExpr("count(DISTINCT user_id) AS n_users").withColumn(
-        "rule", F.explode(F.lit(list(range(len(rules)))))
+        "rule", F.explode(F.lit(list(range(n_rules))))
     )
     rates = ["try_divide(n_hit, n_users) AS hit_rate", "try_divide(recalled, n_users) AS recall"]
     return judged.join(found, "rule", "left").fillna(0).selectExpr("rule", "n_users", "hits", *rates)
@@ -139,16 +136,15 @@ def compare_recommenders(ratings: RatingSet, later: DataFrame, movies: DataFrame
     known_users = ratings.frame.select("user_id").distinct()
     relevant = materialize(restrict_scope(exclude_seen(later.where(is_like()), ratings.frame), known_users))
     histories, genres = served(ratings, relevant), GenreModel.of(movies)
-    signals = [
-        collab_signal(histories.frame, cooccurrence_matrix(ratings)),
-        genres.signal(genres.profiles(histories.frame)),
-        popularity_signal(relevant.select("user_id").distinct(), ratings),
-    ]
-    rules: Mapping[str, Rule] = {
-        "collaborative": collab_rule,
-        "content": genres.rule(),
-        "hybrid": hybrid_rule(genres.settings),
-        "popular": lambda scores: {"score": scores["n_raters"]},
-    }
-    figures = judge_rules(signals, list(rules.values()), histories.shape, relevant, k)
-    return figures.select(F.get(F.lit(list(rules)), "rule").alias("recommender"), *figures.columns[1:])
+    model = cooccurrence_matrix(ratings).materialized()
+    signals = [collab_signal(histories.frame, model), popularity_signal(relevant.select("user_id").distinct(), ratings)]
+    rules = [collab_rule, lambda scores: {"score": scores["n_raters"]}]
+    lists = concurrently(
+        movies.sparkSession,
+        lambda: top_candidates(signals, rules, histories.shape, k).select("rule", "row", "col"),
+        lambda: genres.recommend(histories, k).select(F.lit(2), *PAIR),
+        lambda: recommend_from_models(histories, genres, model, k).select(F.lit(3), *PAIR),
+    )
+    names = ["collaborative", "popular", "content", "hybrid"]
+    figures = judge_lists(reduce(DataFrame.union, lists), len(names), relevant)
+    return figures.select(F.get(F.lit(names), "rule").alias("recommender"), *figures.columns[1:])

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from screenpick.functions.ratings import is_like
 from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.tiling import Shape
-from screenpick.operators.collaborative import recommend_from_model
+from screenpick.operators.collaborative import recommend_from_links
 from screenpick.operators.cooccurrence import cooccurrence_matrix
+from screenpick.operators.joins import lookup
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import restrict_scope
 from screenpick.operators.similarity import similar_by_audience
 from screenpick.settings import LIST_LENGTH, SIMILARITY_DECIMALS
-from screenpick.sources.scratch import materialize
+from screenpick.sources.scratch import Passes, materialize
 
 # Plans stay short, and a lost executor costs no more than this many steps.
 _STEPS_BETWEEN_SAVES = 5
@@ -31,12 +32,13 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], n_st
 
 def dense_core(ratings: DataFrame, min_movies: int = 5, min_users: int = 5) -> DataFrame:
     """The largest part of the current ratings in which every user and every movie has enough of them."""
-    core = materialize(ratings)
+    passes = Passes()
+    core = passes.save(ratings)
     size, before = core.count(), None
     while size != before:
         for key, least in (("user_id", min_movies), ("movie_id", min_users)):
-            core = core.join(core.groupBy(key).count().where(F.col("count") < least), key, "left_anti")
-        core = materialize(core)
+            core = core.join(lookup(core.groupBy(key).count().where(F.col("count") < least)), key, "left_anti")
+        core = passes.save(core)
         size, before = core.count(), size
     return core.select(ratings.columns)
 
@@ -50,11 +52,12 @@ def rating_components(pairs: DataFrame) -> DataFrame:
     roots = _stars(pairs.where("movie_id != anchor").selectExpr("movie_id AS high", "anchor AS low").distinct())
     users = pairs.where("movie_id = anchor").selectExpr("'user' AS kind", "user_id AS node_id", "anchor AS high")
     movies = pairs.select("movie_id").distinct().selectExpr("'movie'", "movie_id", "movie_id")
-    nodes = users.union(movies).join(roots, "high", "left").withColumn("component_id", F.coalesce("low", "high"))
+    nodes = users.union(movies).join(roots, "high", "left")
+    nodes = materialize(nodes.selectExpr("kind", "node_id", "coalesce(low, high) AS component_id"))
     sizes = nodes.groupBy("component_id").agg(
         F.expr("count_if(kind = 'user') AS n_users"), F.expr("count_if(kind = 'movie') AS n_movies")
     )
-    return nodes.join(sizes, "component_id").select("kind", "node_id", "component_id", "n_users", "n_movies")
+    return nodes.join(lookup(sizes), "component_id").select("kind", "node_id", "component_id", "n_users", "n_movies")
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -65,18 +68,20 @@ def _stars(edges: DataFrame) -> DataFrame:
     """
 
     def lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-        return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+        return lookup(links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
 
     def settled(links: DataFrame) -> bool:
         ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
         tangled = ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS tangled")).where("tangled")
         return tangled.isEmpty()
 
+    passes = Passes()
+    edges = passes.save(edges)
     while True:
         large = edges.join(lowest_neighbours(edges, "low"), "low", "left")
         large = large.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
         small = large.join(lowest_neighbours(large, "high"), "high")
-        edges = materialize(small.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
+        edges = passes.save(small.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
         if settled(edges):
             return edges
 
@@ -117,24 +122,23 @@ def recommend_by_random_walk(
 ) -> DataFrame:
     """Lists by where a walk with restarts, begun at a user's liked movies, is likely to stand.
 
-    The walk is linear in its start, so it is run once per movie and then applied to the users' likes.
-    Its cost thus does not grow with the number of users.
+    The walk is linear in its start, so it is run once per movie that any of ``users`` liked, and then
+    applied to their likes. Its cost thus stops growing with the number of users.
     """
     share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("movie_id"))
     links = materialize(similar_by_audience(ratings, n_links).select("movie_id", "similar_id", share.alias("share")))
-    start = links.select("movie_id").distinct().selectExpr("movie_id AS origin", "movie_id", "1D AS mass")
+    first_mass = F.when(is_like(), 1 / F.count_if(is_like()).over(Window.partitionBy("user_id"))).otherwise(0.0)
+    starts = RatingSet.of(restrict_scope(ratings.frame, users).select(*PAIR, first_mass.alias("rating")))
+    liked = starts.frame.where("rating > 0").select("movie_id").distinct()
+    start = liked.selectExpr("movie_id AS origin", "movie_id", "1D AS mass")
     restarts = start.withColumn("mass", F.lit(restart))
 
     def step(mass: DataFrame, _: int) -> DataFrame:
         moved = mass.join(links, "movie_id").select("origin", "similar_id", F.expr("mass * share") * (1 - restart))
         return restarts.union(moved).groupBy("origin", "movie_id").agg(F.sum("mass").alias("mass"))
 
-    n_movies = ratings.shape.cols
-    reach = min(n_movies, (n_links + 1) ** n_steps)
-    walks = Matrix.from_cells(_iterate(start, step, n_steps), Shape(n_movies * reach, n_movies, n_movies))
-    first_mass = F.when(is_like(), 1 / F.count_if(is_like()).over(Window.partitionBy("user_id"))).otherwise(0.0)
-    starts = RatingSet.of(restrict_scope(ratings.frame, users).select(*PAIR, first_mass.alias("rating")))
-    return recommend_from_model(starts, walks, k, decimals=SIMILARITY_DECIMALS)
+    walks = Matrix.from_cells(materialize(_iterate(start, step, n_steps)))
+    return recommend_from_links(starts, walks, k, SIMILARITY_DECIMALS)
 
 
 def movie_communities(ratings: RatingSet, n_links: int = 5, n_steps: int = 10) -> DataFrame:
@@ -151,4 +155,4 @@ def movie_communities(ratings: RatingSet, n_links: int = 5, n_steps: int = 10) -
     start = votes.where("movie_id = listener").selectExpr("movie_id", "movie_id AS community_id")
     labels = materialize(_iterate(start, step, n_steps))
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("n_movies"))
-    return labels.join(sizes, "community_id").select("movie_id", "community_id", "n_movies")
+    return labels.join(lookup(sizes), "community_id").select("movie_id", "community_id", "n_movies")

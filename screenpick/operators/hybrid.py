@@ -1,56 +1,73 @@
-"""The hybrid recommender: the product of the content and the collaborative score."""
+"""The hybrid recommender: a blend of the content and the collaborative score, by default their product."""
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.pruning import top_candidates
 from screenpick.matrix.scoring import Rule, Signal, rank_candidates
 from screenpick.matrix.tile import Scores
-from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import collab_rule, collab_signal
 from screenpick.operators.content import GenreModel
 from screenpick.operators.cooccurrence import cooccurrence_matrix
-from screenpick.operators.profiles import weight_profiles
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
-from screenpick.operators.shortlist import THE_REST, Shortlist, is_wide, settle
+from screenpick.session import concurrently
 from screenpick.settings import DEFAULT, LIST_LENGTH, SCORE_DECIMALS, Settings
+from screenpick.sources.scratch import materialize
+
+# Scores that span less than this differ only by floating-point noise.
+_LEVEL = 1e-9
 
 
 def hybrid_rule(settings: Settings, fit: str = "fit") -> Rule:
-    """Multiply both scores. A missing one counts as 1, and a movie with neither is no candidate."""
-    offset, power = settings.offset, settings.collab_power
+    """Blend both scores as the settings say. A movie with neither is no candidate."""
+    offset, is_scaled = settings.offset, settings.blend == "scaled"
 
     def blend(scores: Scores) -> Scores:
-        content, collab = scores[fit] + offset, collab_rule(scores)["score"]
-        weighed = collab if power == 1 else collab**power
-        score = content * weighed
-        np.copyto(score, weighed, where=np.isnan(content))
-        np.copyto(score, content, where=np.isnan(collab))
+        content, collab = scores[fit] + offset, _side(scores, "collab")
+        if is_scaled:
+            first, second = _scaled(scores, fit) / 2, _scaled(scores, "collab") / 2
+            score = first + second
+        else:
+            first, second, score = content, collab, content * collab
+        np.copyto(score, second, where=np.isnan(first))
+        np.copyto(score, first, where=np.isnan(second))
         return {"content_score": content, "collab_score": collab, "score": score}
 
     return blend
 
 
-def recommend_from_models(
-    histories: RatingSet, genres: GenreModel, cooccurrence: Matrix, k: int | None = LIST_LENGTH
+def blended_lists(
+    histories: RatingSet, cooccurrence: Matrix, fits: Signal, blends: Sequence[tuple[Settings, str]], k: int | None
 ) -> DataFrame:
-    """``(user_id, movie_id, content_score, collab_score, score, rank)`` under the two given models.
+    """Ranked candidates under each of some settings, paired with the name of its score among the ``fits``.
 
-    Both scores of every candidate are formed in the same task, and lists are cut only after blending.
+    Both scores of a candidate are formed in the same task, and lists are cut only after blending.
     """
-    signals = [genres.signal(genres.profiles(histories.frame)), collab_signal(histories.frame, cooccurrence)]
-    return _blended_lists(signals, hybrid_rule(genres.settings), histories, k)
+    # Both of the stand-in's sides are kept at 1 or more, so that their product also bounds a movie with one side.
+    signals = [
+        replace(collab_signal(histories.frame, cooccurrence), floor=1),
+        replace(fits, floor=max(1 - settings.offset for settings, _ in blends)),
+    ]
+    if scaled := sorted({fit for settings, fit in blends if settings.blend == "scaled"}):
+        signals = [replace(signal, model=signal.model.materialized()) for signal in signals]
+        signals.append(_score_ranges(signals, ["collab", *scaled], histories))
+    rules, details = [hybrid_rule(*blend) for blend in blends], ["content_score", "collab_score"]
+    return top_candidates(signals, rules, histories.shape, k, decimals=SCORE_DECIMALS, details=details)
 
 
-def _blended_lists(signals: list[Signal], rule: Rule, histories: RatingSet, k: int | None) -> DataFrame:
-    details = ["content_score", "collab_score"]
-    return as_lists(rank_candidates(signals, [rule], histories.shape, k, decimals=SCORE_DECIMALS, details=details))
+def recommend_from_models(
+    histories: RatingSet, genres: GenreModel, cooccurrence: Matrix, k: int | None = LIST_LENGTH
+) -> DataFrame:
+    """``(user_id, movie_id, content_score, collab_score, score, rank)`` under the two given models."""
+    fit = genres.signal(genres.profiles(histories.frame))
+    return as_lists(blended_lists(histories, cooccurrence, fit, [(genres.settings, "fit")], k))
 
 
 def recommend_hybrid(
@@ -61,46 +78,30 @@ def recommend_hybrid(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """Each user's ``k`` best unrated movies by the blended score, or all of them."""
-    if k is not None and is_wide(ratings.frame.sparkSession, ratings.shape.cols):
-        return recommend_from_shortlist(movies, ratings, k, settings, scope)
-    genres, cooccurrence = GenreModel.of(movies, settings, scope.movies), cooccurrence_matrix(ratings, scope.movies)
-    return recommend_from_models(served(ratings, scope.users), genres, cooccurrence, k)
+    inputs = concurrently(
+        movies.sparkSession,
+        lambda: served(ratings, scope.users),
+        lambda: GenreModel.of(movies, settings, scope.movies),
+        lambda: cooccurrence_matrix(ratings, scope.movies).materialized(),
+    )
+    return recommend_from_models(*inputs, k)
 
 
-def recommend_from_shortlist(
-    movies: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH, settings: Settings = DEFAULT, scope: Scope = EVERYTHING
-) -> DataFrame:
-    """The same exact lists, with most users scored against the most rated movies only.
+def _side(scores: Scores, name: str) -> np.ndarray:
+    return collab_rule(scores)["score"] if name == "collab" else scores[name]
 
-    The stand-in for the other movies gets a bound on each side. Both are kept at 1 or more, so that
-    their product also bounds the movies that have one side only.
-    """
-    blend = hybrid_rule(settings)
 
-    def blend_with_bound(scores: Scores) -> Scores:
-        return blend({"collab": scores["collab"], "fit": np.fmax(scores["fit"], scores["best_fit"])})
-
-    histories, shortlist = served(ratings, scope.users), Shortlist.most_rated(ratings, scope.movies)
-    genres = GenreModel.of(movies, settings, scope.movies)
-    cooccurrence = cooccurrence_matrix(ratings, scope.movies).materialized()
-    profiles = genres.profiles(histories.frame)
-    signals = [
-        replace(genres, matrix=shortlist.shorten(genres.matrix)).signal(profiles),
-        _best_fit(profiles, movies, settings),
-        # Two common raters times the lowest rating make 1.
-        collab_signal(histories.frame, shortlist.shorten(cooccurrence, lambda highest: np.maximum(highest, 2))),
-    ]
-    in_full = partial(recommend_from_models, genres=genres, cooccurrence=cooccurrence, k=k)
-    return settle(_blended_lists(signals, blend_with_bound, histories, k), histories, in_full)
+def _scaled(scores: Scores, name: str) -> np.ndarray:
+    """Where a score lies between the user's lowest and highest, from 0 to 1; 1 if those are equal."""
+    lowest, highest = scores[f"lowest_{name}"], scores[f"highest_{name}"]
+    level = highest - lowest < _LEVEL
+    return np.maximum(_side(scores, name) - lowest, 0) / np.where(level, np.inf, highest - lowest) + level
 
 
-def _best_fit(profiles: DataFrame, movies: DataFrame, settings: Settings) -> Signal:
-    """The stand-in's genre fit. No movie vector is longer than 1, so none beats the length of the user's likings."""
-    length = F.expr("sqrt(sum(pow(greatest(affinity, 0), 2)))")
-    bounds = (
-        weight_profiles(profiles, movies, settings.frozen_weights)
-        .groupBy("user_id")
-        .agg(F.lit(0).alias("feature"), F.greatest(length, F.lit(1 - settings.offset)).alias("best_fit"))
-    )
-    only_the_rest = profiles.sparkSession.range(1, numPartitions=1).select("id", F.lit(THE_REST), F.lit(1))
-    return Signal(bounds, Matrix.from_cells(only_the_rest, Shape.dense(1, 1)))
+def _score_ranges(signals: Sequence[Signal], names: Sequence[str], histories: RatingSet) -> Signal:
+    """Each user's lowest and highest score of each name. No bound can find the lowest, so all are scored."""
+    ends = [(name, end, sign) for name in names for end, sign in (("lowest", -1), ("highest", 1))]
+    rules = [lambda scores, name=name, sign=sign: {"score": sign * _side(scores, name)} for name, _, sign in ends]
+    values = (f"{sign} * max(if(rule = {n}, score, NULL)) AS {end}_{name}" for n, (name, end, sign) in enumerate(ends))
+    by_user = rank_candidates(signals, rules, histories.shape, 1).groupBy("row")
+    return Signal(materialize(by_user.agg(F.lit(0).alias("feature"), *map(F.expr, values))))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenpick.sources.scratch import materialize
+
 _MOST_BROADCAST_ROWS = 500_000
 
 
@@ -17,3 +19,13 @@ def large(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a side of a few narrow columns if its known row count allows, and shuffle it otherwise."""
     return F.broadcast(frame) if n_rows <= _MOST_BROADCAST_ROWS else large(frame)
+
+
+def lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare a few narrow figures per key for a join with rows among which one key may be hot.
+
+    Adaptive execution cannot split a key while the other side is still being aggregated by it.
+    Once that side is saved, it is broadcast if small, and otherwise the hot key is split.
+    """
+    saved = materialize(per_key)
+    return broadcast_if_small(saved, saved.count())

@@ -28,8 +28,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return movies.selectExpr("movie_id", "explode(genres) AS genre")
 
 
-def movie_vectors(movies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """``(movie_id, genre, weight)``: each distinct token weighs 1/sqrt(n), with n counting all tokens.
+def movie_vectors(movies: DataFrame, *carried: str, keep_empty: bool = False) -> DataFrame:
+    """``(movie_id, genre, weight, *carried)``: each distinct token weighs 1/sqrt(n), with n counting all tokens.
 
     ``keep_empty`` gives a movie without tokens one row with a null genre and no weight, so that it
     stays a candidate and its raters stay users.
@@ -39,6 +39,7 @@ def movie_vectors(movies: DataFrame, *, keep_empty: bool = False) -> DataFrame:
         "movie_id",
         f"{explode}(array_distinct(genres)) AS genre",
         "coalesce(try_divide(1, sqrt(size(genres))), 0) AS weight",
+        *carried,
     )
 
 

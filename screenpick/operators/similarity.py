@@ -9,12 +9,13 @@ from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, pair_sums
 from screenpick.matrix.scoring import Signal, rank_candidates
 from screenpick.matrix.tile import Scores
-from screenpick.matrix.tiling import Limits, Shape
-from screenpick.operators.collaborative import recommend_from_model
+from screenpick.matrix.tiling import Shape
+from screenpick.operators.collaborative import recommend_from_links
 from screenpick.operators.content import GENRE_ID
 from screenpick.operators.cooccurrence import AS_MEMBERS, rater_counts
+from screenpick.operators.joins import lookup
 from screenpick.operators.profiles import movie_genres, with_idf
-from screenpick.operators.ranking import exclude_seen, rank_recommendations, top_k
+from screenpick.operators.ranking import top_k
 from screenpick.operators.ratings import RatingSet
 from screenpick.settings import LIST_LENGTH, SCORE_DECIMALS, SIMILARITY_DECIMALS
 from screenpick.sources.scratch import materialize
@@ -35,7 +36,7 @@ def similar_by_audience(ratings: RatingSet, k: int = N_NEIGHBOURS) -> DataFrame:
     def contenders(block: Block) -> np.ndarray:
         return block.row_leaders(block.values[0], k + 1, _LEVEL)
 
-    raters = rater_counts(ratings.frame)
+    raters = lookup(rater_counts(ratings.frame))
     members = ratings.frame.join(raters, "movie_id").selectExpr(*AS_MEMBERS, "1 / sqrt(n_raters) AS weight")
     # The summed weights are the similarity up to floating-point error, which is enough to leave the
     # hopeless pairs behind in their blocks. The contenders get their similarity from exact counts.
@@ -51,22 +52,11 @@ def similar_by_audience(ratings: RatingSet, k: int = N_NEIGHBOURS) -> DataFrame:
 
 
 def recommend_from_neighbours(ratings: RatingSet, k: int = LIST_LENGTH, n_neighbours: int = N_NEIGHBOURS) -> DataFrame:
-    """Lists by rating times similarity, summed over the rated movies that have the candidate as a neighbour.
-
-    Tiled scoring copies each rating once per panel, and a join once per neighbour. The cheaper is taken.
-    """
+    """Lists by rating times similarity, summed over the rated movies that have the candidate as a neighbour."""
     links = similar_by_audience(ratings, n_neighbours).select("movie_id", "similar_id", "similarity")
     n_movies = ratings.shape.cols
-    if Limits.of(links.sparkSession).panels(n_movies, n_movies) < n_neighbours / 2:
-        model = Matrix.from_cells(links, Shape(n_movies * n_neighbours, n_movies, n_movies))
-        return recommend_from_model(ratings, model, k, decimals=SCORE_DECIMALS)
-    scores = (
-        ratings.frame.repartition("user_id")
-        .join(materialize(links), "movie_id")
-        .groupBy("user_id", F.col("similar_id").alias("movie_id"))
-        .agg(F.expr("sum(rating * similarity) AS score"))
-    )
-    return rank_recommendations(exclude_seen(scores, ratings.frame), k)
+    model = Matrix.from_cells(links, Shape(n_movies * n_neighbours, n_movies, n_movies))
+    return recommend_from_links(ratings, model, k, SCORE_DECIMALS)
 
 
 def similar_by_rating(ratings: RatingSet, k: int = N_NEIGHBOURS, min_common: int = 5) -> DataFrame:

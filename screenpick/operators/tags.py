@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import polarity
-from screenpick.matrix.pairs import pair_sums
+from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Signal, rank_candidates
 from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
+from screenpick.operators.joins import broadcast_if_small, large, lookup
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.settings import LIST_LENGTH, SCORE_DECIMALS
@@ -25,15 +26,16 @@ def _with_tag_idf(tagged: DataFrame) -> DataFrame:
     """Add ``idf``, ln(tagged movies / movies with the tag), to a saved table of distinct movies and tags."""
     n_movies = tagged.selectExpr("count(DISTINCT movie_id)").scalar()
     rarity = tagged.groupBy("tag").count().select("tag", F.log(n_movies / F.col("count")).alias("idf"))
-    return tagged.join(rarity, "tag")
+    # A tag may be of any length, so no number of them is safe to broadcast. Saving lets a hot one be split.
+    return tagged.join(large(materialize(rarity)), "tag")
 
 
 def movie_tag_vectors(tags: DataFrame) -> DataFrame:
     """Each movie's tags weighted by users times rarity, scaled to length 1."""
-    weighted = _with_tag_idf(materialize(tag_counts(tags)))
+    weighted = materialize(_with_tag_idf(materialize(tag_counts(tags))))
     # A movie may have any number of tags, so its length is aggregated and joined back, not windowed.
     lengths = weighted.groupBy("movie_id").agg(F.expr("sqrt(sum(pow(n_users * idf, 2))) AS length"))
-    return weighted.join(lengths, "movie_id").selectExpr(
+    return weighted.join(lookup(lengths), "movie_id").selectExpr(
         "movie_id", "tag", "n_users", "idf", "coalesce(try_divide(n_users * idf, length), 0) AS weight"
     )
 
@@ -41,8 +43,7 @@ def movie_tag_vectors(tags: DataFrame) -> DataFrame:
 def recommend_by_tags(tags: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH, tags_per_movie: int = 10) -> DataFrame:
     """Content lists with each movie's most used tags in place of genres.
 
-    A profile over tags would be ten times the size of the ratings. The product is regrouped instead:
-    tags give a movie-by-movie likeness, which is then applied to likes and dislikes.
+    The model of tags by movies has just ``tags_per_movie`` cells per movie, and is held sparse.
     """
     smallest = 0.5 * 10.0**-SCORE_DECIMALS
 
@@ -52,7 +53,10 @@ def recommend_by_tags(tags: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH,
     kept = top_k(tag_counts(tags), ["movie_id"], [F.desc("n_users"), "tag"], tags_per_movie)
     weight = 1 / F.sqrt(F.count("*").over(Window.partitionBy("movie_id")))
     vectors = materialize(kept.select("movie_id", F.xxhash64("tag").alias("tag"), weight.alias("weight")))
-    members = _with_tag_idf(vectors).selectExpr("tag AS group", "movie_id AS id", "weight", "idf * weight AS weighted")
-    likeness = pair_sums(members, Shape.of(vectors, "tag", "movie_id"), [("weight", "weighted")])
-    votes = Signal(ratings.frame.select(*PAIR, polarity().alias("fit")), likeness, marks=True)
-    return as_lists(rank_candidates([votes], [positive], ratings.shape, k, decimals=SCORE_DECIMALS))
+    shape = Shape.of(vectors, "tag", "movie_id")
+    model = Matrix.from_cells(_with_tag_idf(vectors).selectExpr("tag", "movie_id", "idf * weight"), shape)
+    tagged = ratings.frame.join(broadcast_if_small(vectors, shape.cells), "movie_id")
+    profiles = tagged.groupBy("user_id", "tag").agg(F.sum(polarity() * F.col("weight")).alias("fit"))
+    signals = [Signal(profiles, model, sparse=True), Signal(ratings.frame.select(PAIR), marks=True)]
+    size = ratings.shape._replace(cells=ratings.shape.cells * (tags_per_movie + 1))
+    return as_lists(rank_candidates(signals, [positive], size, k, decimals=SCORE_DECIMALS))

@@ -9,6 +9,7 @@ from screenpick.operators.scope import restrict_scope
 from screenpick.plans.cooccurrence_store import CooccurrenceStore
 from screenpick.queries.inputs import load_all_ratings, load_current, load_rating_set, load_scope
 from screenpick.session import concurrently
+from screenpick.settings import FROZEN
 from screenpick.sources.scratch import materialize, scratch_path
 from screenpick.sources.tables import load, load_movies
 
@@ -33,6 +34,12 @@ def recommend_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.recommend_collaborative(load_rating_set(spark, data_dir), scope=load_scope(spark, data_dir))
 
 
+def recommend_content_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All unrated offered movies for each target user, ranked by genre profile with the frozen genre weights."""
+    movies, ratings = load_movies(spark, data_dir), load_rating_set(spark, data_dir)
+    return content.recommend_content(movies, ratings, None, FROZEN, load_scope(spark, data_dir))
+
+
 def recommend_hybrid_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid lists of offered movies for the target users, with everyone's ratings as evidence."""
     movies, ratings = load_movies(spark, data_dir), load_rating_set(spark, data_dir)
@@ -47,7 +54,7 @@ def recommend_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collaborative lists from a shortlist of movies, each place provably within 5% of the best score."""
-    return collaborative.recommend_from_shortlist(load_rating_set(spark, data_dir), quality=0.95)
+    return collaborative.recommend_collaborative(load_rating_set(spark, data_dir), quality=0.95)
 
 
 def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

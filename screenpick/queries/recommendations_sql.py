@@ -5,14 +5,18 @@ from screenpick.queries.shared_sql import (
     COLLAB,
     CONTENT,
     COOC,
+    FROZEN_IDF,
+    GENRES,
     HYBRID,
     IN_SCOPE,
     NEIGHBOURS,
+    PROFILES,
     RATED,
     RATERS,
     TAGS,
     VALID,
     collab_scores,
+    content_scores,
     cooccurrence,
     current,
     ranked,
@@ -26,6 +30,9 @@ HYBRID_LISTS = f"WITH {COLLAB}, {CONTENT}, {HYBRID} {ranked('hybrid')}"
 
 SCOPED_LISTS = f"WITH {COLLAB} {ranked(f'collab {IN_SCOPE}')}"
 
+SCOPED_CONTENT_RANKING = f"""WITH {RATED}, {GENRES}, {PROFILES}, {FROZEN_IDF}, {content_scores(weights="frozen")}
+{ranked(f"content {IN_SCOPE}", k=None)}"""
+
 SCOPED_HYBRID_LISTS = f"WITH {COLLAB}, {CONTENT}, {HYBRID} {ranked(f'hybrid {IN_SCOPE}')}"
 
 FALLBACK_LISTS = f"""WITH {COLLAB}, {RATERS}, choices AS (

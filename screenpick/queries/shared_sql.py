@@ -9,6 +9,7 @@ VALID = "rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"
 ALL_RATINGS = "(SELECT * FROM ratings UNION ALL SELECT * EXCLUDE (delivery) FROM rating_updates)"
 IN_SCOPE = "SEMI JOIN target_users USING (user_id) SEMI JOIN offered_movies USING (movie_id)"
 RARITY = f"rarity(genre, k) AS (VALUES {', '.join(map(str, GENRE_RARITY.items()))})"
+FROZEN_IDF = f"{RARITY}, frozen AS (SELECT genre, ln(k) AS idf FROM rarity)"
 
 
 def tokens(genres: str = "genres") -> str:

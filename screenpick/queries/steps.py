@@ -101,8 +101,7 @@ def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_scores_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content score of every offered movie that each target user has yet to rate."""
     movies, histories, offered = _candidate_inputs(spark, data_dir)
-    tastes = profiles.user_profiles(histories.frame, profiles.movie_vectors(movies))
-    return content.content_scores(scope.unseen_candidates(histories, offered), tastes, movies)
+    return content.GenreModel.of(movies, candidates=offered).scores(histories)
 
 
 def movie_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

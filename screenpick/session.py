@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and streaming jobs come back to more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Split a hot join key even where the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state never expires here, so it has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
 """The parameters of content and hybrid scoring."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from screenpick.functions.ratings import LIKE_THRESHOLD
 
@@ -10,6 +11,9 @@ LIST_LENGTH = 10
 SCORE_DECIMALS = 6
 SIMILARITY_DECIMALS = 9
 
+# MLlib wants a number of iterations. With this one, only its tolerance ends the training.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -19,8 +23,9 @@ class Settings:
     frozen_weights: bool = False
     # Added to every content score. It leaves content lists alone but damps content in the hybrid.
     offset: float = 101.0
-    # The hybrid multiplies the content score by the collaborative score to this power.
-    collab_power: float = 1.0
+    # The hybrid multiplies both scores, or scales each from 0 to 1 within the user and takes their mean.
+    # A missing score counts as 1 in a product, and as 0 once scaled.
+    blend: Literal["product", "scaled"] = "product"
 
 
 DEFAULT = Settings()

@@ -1,7 +1,7 @@
 """Folder operations on whichever file system a path names."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -39,15 +39,21 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def new_path(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], object]]:
+    """A path of this run's own making, and a function that removes it. Nothing else can be removed."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    return path, lambda: system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new folder under ``parent``, and remove it again after the block."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
+    path, remove = new_path(spark, f"{parent}/")
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -60,21 +66,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def new_output(spark: SparkSession, path: str) -> Iterator[str]:
+def new_output(spark: SparkSession, path: str, beside: str | None = None) -> Iterator[str]:
     """Yield a hidden working folder that becomes ``path`` once the block has succeeded.
 
     An existing ``path`` is refused. Where renames are atomic, ``path`` is thus complete or absent,
-    however the job ends.
+    however the job ends. Only a killed process leaves its working folder behind, which lies next to
+    ``beside``, by default ``path`` itself.
     """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(f"the output folder {path} already exists")
-    parent = system.makeQualified(location).getParent().toString().rstrip("/")
-    pending = f"{parent}/.{location.getName()}-{uuid.uuid4().hex}"
-    make_folder(spark, pending)
+    parent = system.makeQualified(_locate(spark, beside or path)[1]).getParent().toString().rstrip("/")
+    pending, remove = new_path(spark, f"{parent}/.{location.getName()}-")
     try:
+        make_folder(spark, pending)
         yield pending
+        system.mkdirs(system.makeQualified(location).getParent())
         move(spark, pending, path)
-    except Exception:
-        system.delete(_locate(spark, pending)[1], True)
-        raise
+    finally:
+        remove()

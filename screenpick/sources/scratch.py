@@ -3,13 +3,13 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenpick.sources.files import make_temporary_folder, temporary_folder
+from screenpick.sources.files import make_temporary_folder, new_path, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,3 +64,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result has a known size, which Spark needs to plan later joins.
     """
     return save_table(frame, scratch_path(frame.sparkSession, "step"))
+
+
+class Passes:
+    """Saves the states of an iteration one after another, and keeps only the latest."""
+
+    def __init__(self) -> None:
+        self._remove_last: Callable[[], object] = lambda: None
+
+    def save(self, state: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The frame that the call before returned can no longer be read."""
+        path, remove = new_path(state.sparkSession, scratch_path(state.sparkSession, "pass"))
+        saved = save_table(state, path)
+        self._remove_last()
+        self._remove_last = remove
+        return saved

@@ -27,8 +27,8 @@ def test_a_shortlist_gives_the_exact_lists(spark, request, data, length, panel_c
     data_dir, session = request.getfixturevalue(data), with_limits(spark, shortlist=length, panel_cells=panel_cells)
     ratings, movies = load_rating_set(session, data_dir), load_movies(session, data_dir)
     for lists, expected in (
-        (collaborative.recommend_from_shortlist(ratings), recommendations_sql.COLLABORATIVE_LISTS),
-        (hybrid.recommend_from_shortlist(movies, ratings), recommendations_sql.HYBRID_LISTS),
+        (collaborative.recommend_collaborative(ratings), recommendations_sql.COLLABORATIVE_LISTS),
+        (hybrid.recommend_hybrid(movies, ratings), recommendations_sql.HYBRID_LISTS),
         (content.recommend_content(movies, ratings), recommendations_sql.CONTENT_LISTS),
     ):
         assert_same(lists.toArrow(), run_sql(expected, data_dir))
@@ -55,8 +55,8 @@ def test_an_id_range_limits_the_rows_and_not_the_scores(spark, odd_dir):
     assert_same(lists.toArrow(), run_sql(expected, odd_dir))
 
 
-def test_neighbour_lists_are_the_same_when_the_catalogue_is_too_wide_for_tiles(spark, odd_dir):
-    lists = recommendations.recommend_from_neighbours(with_limits(spark, panel_cells=10), odd_dir)
+def test_neighbour_lists_are_the_same_when_their_sparse_model_takes_many_panels(spark, odd_dir):
+    lists = recommendations.recommend_from_neighbours(with_limits(spark, panel_cells=1_000), odd_dir)
     assert_same(lists.toArrow(), run_sql(recommendations_sql.NEIGHBOUR_LISTS, odd_dir))
 
 
