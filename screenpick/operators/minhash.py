@@ -1,5 +1,6 @@
 """Finding strongly overlapping sets without comparing all pairs: MinHash bands, then an exact check."""
 
+from bisect import bisect_left
 from math import ceil
 from typing import NamedTuple
 
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.pairs import pair_sums
 from screenpick.matrix.tiling import Limits, Shape, each_of
-from screenpick.operators.joins import large
+from screenpick.operators.joins import large, lookup
 from screenpick.sources.scratch import materialize
 
 # The chance of missing a pair that lies exactly on the threshold. Closer pairs are missed far less.
 _MISS_RATE = 0.005
 
-# Bands are widened until an unrelated set meets this few others, within these signature lengths.
-_CHANCE_MEETINGS = 500
-_FEWEST_HASHES, _MOST_HASHES = 64, 1_024
+# Bands are widened until a set has this few unrelated candidates, however many sets there are.
+_CHANCE_CANDIDATES = 100
+_FEWEST_HASHES = 64
 
 # Minimums per aggregate. Many more would fall out of generated code.
 _HASHES_PER_ROW = 32
@@ -31,21 +32,21 @@ class Banding(NamedTuple):
 
     @classmethod
     def plan(cls, threshold: float, n_sets: int) -> "Banding":
-        unrelated = threshold / 6
         plan = cls._of_width(threshold, 1)
-        while plan.n_hashes < _FEWEST_HASHES or n_sets * plan.n_bands * unrelated**plan.width > _CHANCE_MEETINGS:
-            wider = cls._of_width(threshold, plan.width + 1)
-            if wider.n_hashes > _MOST_HASHES:
-                break
-            plan = wider
+        while plan.n_hashes < _FEWEST_HASHES or plan.chance_candidates(threshold, n_sets) > _CHANCE_CANDIDATES:
+            plan = cls._of_width(threshold, plan.width + 1)
         return plan
 
     @classmethod
     def _of_width(cls, threshold: float, width: int) -> "Banding":
-        plan = cls(width, 2)
-        while plan.miss_rate(threshold) > _MISS_RATE:
-            plan = cls(width, plan.n_bands + 1)
-        return plan
+        def enough(n_bands: int) -> bool:
+            return cls(width, n_bands).miss_rate(threshold) <= _MISS_RATE
+
+        return cls(width, bisect_left(range(2**40), True, 2, key=enough))
+
+    def chance_candidates(self, threshold: float, n_sets: int) -> float:
+        """How many candidates a set has if all others overlap it by a sixth of the threshold."""
+        return n_sets * (1 - self.miss_rate(threshold / 6))
 
     @property
     def n_hashes(self) -> int:
@@ -77,8 +78,9 @@ def _group_copies(members: DataFrame, min_size: int) -> DataFrame:
     """Each set that is large enough, with its ``size`` and the lowest id (``original``) among its ``n_copies``."""
     fingerprint = F.expr("struct(count(*), bit_xor(xxhash64(element)), bit_xor(xxhash64(element, 1))) AS fingerprint")
     sets = members.groupBy("id").agg(F.expr("count(*) AS size"), fingerprint).where(F.col("size") >= min_size)
+    sets = materialize(sets)
     groups = sets.groupBy("fingerprint").agg(F.expr("min(id) AS original"), F.expr("count(*) AS n_copies"))
-    return materialize(sets.join(groups, "fingerprint").drop("fingerprint"))
+    return materialize(sets.join(lookup(groups), "fingerprint").drop("fingerprint"))
 
 
 def _candidates(elements: DataFrame, threshold: float, n_sets: int) -> DataFrame:

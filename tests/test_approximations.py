@@ -4,13 +4,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from screenpick.operators.minhash import Banding
 from screenpick.operators.neighbours import nearest_users
 from screenpick.queries import delivered_scores, likeness, reporting
 from screenpick.queries.shared_sql import DELIVERED, GENRES, RATED, VALID
-from tests.support import grouped, rows, run_sql, unit_profiles, write_tables
+from tests.support import grouped, histories, rows, run_sql, unit_profiles, write_tables
 
 
 def overlapping(data_dir, sets, elements, min_size, threshold):
@@ -29,9 +30,9 @@ def overlapping(data_dir, sets, elements, min_size, threshold):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
 @pytest.mark.parametrize("n_sets", [0, 10**3, 10**6, 10**10])
-def test_bands_keep_their_recall_at_any_size(threshold, n_sets):
+def test_bands_keep_their_recall_and_few_chance_candidates_at_any_size(threshold, n_sets):
     plan = Banding.plan(threshold, n_sets)
-    assert plan.miss_rate(threshold) <= 0.005 and plan.n_hashes <= 1_024
+    assert plan.miss_rate(threshold) <= 0.005 and plan.chance_candidates(threshold, n_sets) <= 100
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "large_dir"])
@@ -74,9 +75,35 @@ def test_similar_users_are_nearly_the_nearest(spark, request, data):
     assert np.mean(np.array(gaps) <= 0.05) >= 0.95
 
 
+def found_and_true(spark, points, k):
+    """For a thousand users, the similarities of the neighbours found and of the true ones, in ascending order."""
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
+    user, feature = np.nonzero(points)
+    vectors = spark.createDataFrame(pa.table({"user": user, "feature": feature, "weight": points[user, feature]}))
+    step = len(points) // 1_000
+    lists = grouped(nearest_users(vectors, k).where(f"user_id % {step} = 0").select("user_id", "similarity"))
+    return np.array(list(lists.values()))[:, :, 0], np.sort(points[::step] @ points.T)[:, -k - 1 : -1]
+
+
+@pytest.mark.parametrize("n_users", [5_000, 20_000])
+def test_nine_in_ten_true_neighbours_are_found_however_many_users_there_are(spark, large_dir, n_users):
+    rated = list(histories(large_dir).values())[:n_users]
+    movies = np.unique([movie for seen in rated for movie in seen])
+    stars = np.zeros((len(rated), len(movies)))
+    for user, seen in enumerate(rated):
+        stars[user, np.searchsorted(movies, list(seen))] = list(seen.values())
+    found, true = found_and_true(spark, stars * np.log1p(len(rated) / np.count_nonzero(stars, axis=0)), 20)
+    assert (found >= true[:, :1] - 1e-6).mean() >= 0.9
+
+
+def test_dense_profiles_find_nearly_their_nearest_among_many_users(spark):
+    found, true = found_and_true(spark, np.random.default_rng(1).normal(0.3, 1, (40_000, 19)) ** 3, 10)
+    assert (true.mean(axis=1) - found.mean(axis=1) <= 0.05).mean() >= 0.95
+
+
 def test_users_with_one_vector_are_spread_over_cells(spark):
     vectors = spark.range(2_000).selectExpr("id", "1L AS feature", "1D AS weight")
-    found = rows(nearest_users(vectors, k=1, n_orders=1, cell_size=100))
+    found = rows(nearest_users(vectors, k=1, cell_size=30))
     assert [(user, similarity) for user, _, similarity, _ in found] == [(user, 1.0) for user in range(2_000)]
     assert np.bincount([other for _, other, _, _ in found]).max() < 200
 
