@@ -2,9 +2,10 @@
 
 MLlib's ALS takes 32-bit ids and gathers all ratings of a movie in one task. Here ratings stay with
 their user's shard. A shard solves its users and gives each movie one small partial system. Those are
-added in a tree and solved, and the movies' factors go back to the shards for the next iteration.
+added in a tree and solved, and each shard gets back the factors of just the movies that it holds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.blocks import PARTIALS, Block, Matrix, split_by, spread
-from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
+from screenpick.matrix.tiling import Limits, Shape, by_tile
+from screenpick.operators.joins import broadcast_if_small
 from screenpick.operators.ratings import PAIR, RatingSet
+from screenpick.sources.scratch import Passes, materialize
 
-_ITERATIONS_BETWEEN_SAVES = 4
-
-# Beside its movies' systems, each stripe has a row under this id with the outer products of all users.
+# Beside its movies' systems, each stripe has a row under this id with all users' outer products and loss.
 _ALL_USERS = -(2**63)
 
 
@@ -67,60 +68,69 @@ class ImplicitLoss:
 Loss = RatingLoss | ImplicitLoss
 
 
-def fit_factors(ratings: RatingSet, loss: Loss, n_iterations: int) -> Factors:
-    """Learn a vector for every user and movie. The start depends on ids alone, so results repeat."""
+def fit_factors(ratings: RatingSet, loss: Loss, tolerance: float = 0.01) -> Factors:
+    """Learn a vector for every user and movie, until an iteration lowers the loss by less than that share.
+
+    The start depends on ids alone, so results repeat.
+    """
     limits, n_movies, width = Limits.of(ratings.frame.sparkSession), ratings.shape.cols, loss.width
     n_shards = limits.tasks(ratings.shape.cells, max(limits.task_rows // width, 1))
     systems_shape = Shape.dense(n_movies, width * (width + 1))
     n_stripes = limits.tasks(systems_shape.cells, limits.block_cells)
-    shards = by_tile(ratings.frame.select(*PAIR, "rating"), hash_bucket("user_id", n_shards), n_shards)
+    shard = hash_bucket("user_id", n_shards)
+    shards = by_tile(ratings.frame.select(*PAIR, "rating"), shard, n_shards)
+    wanted = materialize(ratings.frame.select(shard.alias("shard"), "movie_id").distinct())
 
     def first_user_step(shard: pa.Table) -> pa.Table:
         return _partial_systems(shard, _Movies.drawn(shard, width, n_movies), loss, n_stripes)
 
     def user_step(shard: pa.Table, factors: pa.Table) -> pa.Table:
-        if not shard.num_rows:
-            return pa.table({})
-        return _partial_systems(shard, _Movies.of(factors), loss, n_stripes)
+        return _partial_systems(shard, _Movies.of(factors, outer_sum), loss, n_stripes)
 
-    def movie_step(stripe: Block) -> Block:
-        systems = stripe.to_dense().reshape(-1, width, width + 1)
-        return Block.from_dense(stripe.row_ids[1:], _solve(systems[1:], loss.base(systems[0, :, :-1])))
+    def movie_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stripe in (Block.join([block]) for batch in batches for block in batch["block"]):
+            systems = stripe.to_dense().reshape(-1, width, width + 1)
+            factors = _solve(systems[1:], loss.base(systems[0, :, :-1]))
+            totals = np.append(factors.T @ factors, systems[0, 0, -1] / n_stripes)
+            yield pa.record_batch({"movie_id": stripe.row_ids, "movie_factors": [totals, *factors]})
 
     def user_vectors(shard: pa.Table, factors: pa.Table) -> pa.Table:
-        if not shard.num_rows:
-            return pa.table({})
-        user_ids, vectors = _solve_users(shard, _Movies.of(factors), loss)
-        lists = pa.FixedSizeListArray.from_arrays(vectors.ravel(), width).cast(pa.list_(pa.float64()))
-        return pa.table({"user_id": user_ids, "user_factors": lists})
-
-    partials = shards.applyInArrow(first_user_step, PARTIALS)
-    for done in range(1, n_iterations + 1):
-        systems = Matrix.from_partials(partials, n_shards, n_stripes, systems_shape)
-        movies = systems.map_blocks(movie_step, Shape.dense(n_movies, width))
-        if done % _ITERATIONS_BETWEEN_SAVES == 0 or done == n_iterations:
-            movies = movies.materialized()
-        with_factors = shards.cogroup(by_tile(copies(movies.blocks, n_shards), F.col("copy"), n_shards))
+        user_ids, vectors, _ = _solve_users(shard, _Movies.of(factors, outer_sum), loss)
+        return pa.table({"user_id": user_ids, "user_factors": list(vectors)})
+
+    passes, partials, error = Passes(), shards.applyInArrow(first_user_step, PARTIALS), np.inf
+    outer_sum = None
+    while True:
+        systems = Matrix.from_partials(partials, n_shards, n_stripes, systems_shape).blocks
+        solved = passes.save(systems.mapInArrow(movie_step, "movie_id bigint, movie_factors array<double>"))
+        totals = np.zeros(width**2 + 1)
+        for stripe in solved.where(F.col("movie_id") == _ALL_USERS).collect():
+            totals += stripe.movie_factors
+        # The users' loss was taken against the movies of the iteration before, whose penalty completes it.
+        penalty = np.inf if outer_sum is None else np.trace(loss.base(0 * outer_sum) @ outer_sum)
+        before, error, outer_sum = error, totals[-1] + penalty, totals[:-1].reshape(width, width)
+
+        movies = solved.where(F.col("movie_id") != _ALL_USERS)
+        own_movies = wanted.join(broadcast_if_small(movies, n_movies * width), "movie_id")
+        with_factors = shards.cogroup(by_tile(own_movies, F.col("shard"), n_shards))
+        if np.isfinite(before) and before - error <= tolerance * max(before, 1):
+            users = with_factors.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>")
+            return Factors(users, movies)
         partials = with_factors.applyInArrow(user_step, PARTIALS)
-    in_order = F.expr("sort_array(collect_list(struct(place, factor))).factor AS movie_factors")
-    return Factors(
-        with_factors.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>"),
-        movies.to_cells("movie_id", "place", "factor").groupBy("movie_id").agg(in_order),
-    )
 
 
 class _Movies(NamedTuple):
-    """The movie factors inside a task, in id order, and the sum of their outer products."""
+    """The factors of a shard's movies, in id order, and the sum of the outer products of all movies."""
 
     ids: np.ndarray
     factors: np.ndarray
     outer_sum: np.ndarray
 
     @classmethod
-    def of(cls, blocks: pa.Table) -> "_Movies":
-        block = Block.join(blocks["block"])
-        factors = block.to_dense()
-        return cls(block.row_ids, factors, factors.T @ factors)
+    def of(cls, movies: pa.Table, outer_sum: np.ndarray) -> "_Movies":
+        movies = movies.sort_by("movie_id")
+        factors = movies["movie_factors"].combine_chunks().flatten().to_numpy().reshape(len(movies), -1)
+        return cls(movies["movie_id"].to_numpy(), factors, outer_sum)
 
     @classmethod
     def drawn(cls, shard: pa.Table, width: int, n_movies: int) -> "_Movies":
@@ -130,19 +140,23 @@ class _Movies(NamedTuple):
         return cls(ids, factors, n_movies * high**2 * (1 / 4 + np.eye(width) / 12))
 
 
-def _solve_users(shard: pa.Table, movies: _Movies, loss: Loss) -> tuple[np.ndarray, np.ndarray]:
+def _solve_users(shard: pa.Table, movies: _Movies, loss: Loss) -> tuple[np.ndarray, np.ndarray, float]:
+    """A shard's users, their best factors, and the loss that these leave."""
     user_ids, user = np.unique(shard["user_id"].to_numpy(), return_inverse=True)
     rated = movies.factors[np.searchsorted(movies.ids, shard["movie_id"].to_numpy())]
-    return user_ids, _solve(_systems(user, loss.terms(rated, shard["rating"].to_numpy())), loss.base(movies.outer_sum))
+    terms = loss.terms(rated, shard["rating"].to_numpy())
+    systems = _systems(user, terms)
+    factors = _solve(systems, loss.base(movies.outer_sum))
+    return user_ids, factors, terms[:, -1] @ terms[:, -1] - np.vdot(systems[:, :, -1], factors)
 
 
 def _partial_systems(shard: pa.Table, movies: _Movies, loss: Loss, n_stripes: int) -> pa.Table:
     """Solve a shard's users, and return its share of the movies' systems, one block per stripe."""
-    user_ids, factors = _solve_users(shard, movies, loss)
+    user_ids, factors, error = _solve_users(shard, movies, loss)
     movie_ids, movie = np.unique(shard["movie_id"].to_numpy(), return_inverse=True)
     raters = factors[np.searchsorted(user_ids, shard["user_id"].to_numpy())]
     systems = _systems(movie, loss.terms(raters, shard["rating"].to_numpy())).reshape(len(movie_ids), -1)
-    all_users = np.column_stack([factors.T @ factors, np.zeros(loss.width)]).ravel()
+    all_users = np.column_stack([factors.T @ factors, np.full(loss.width, error)]).ravel()
     blocks = [
         Block.from_dense(np.append(_ALL_USERS, movie_ids[chosen]), np.vstack([all_users, systems[chosen]])).encode()
         for chosen in spread(movie_ids, n_stripes) == np.arange(n_stripes)[:, None]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenpick.sources.scratch import materialize
+from screenpick.sources.scratch import Passes
 
 
 def fit_biases(ratings: DataFrame, penalty: float = 10.0, tolerance: float = 0.004) -> DataFrame:
@@ -25,10 +25,11 @@ def fit_biases(ratings: DataFrame, penalty: float = 10.0, tolerance: float = 0.0
     def with_movie_bias(movies: DataFrame) -> DataFrame:
         return centred.join(movies.select("movie_id", "bias"), "movie_id")
 
-    movies = materialize(solve(centred, ["movie_id"], "excess"))
+    passes = Passes()
+    movies = passes.save(solve(centred, ["movie_id"], "excess"))
     while True:
         rows = with_movie_bias(movies).withColumns({"user_bias": user_bias, "before": F.col("bias")})
-        movies = materialize(solve(rows, ["movie_id", "before"], "excess - user_bias"))
+        movies = passes.save(solve(rows, ["movie_id", "before"], "excess - user_bias"))
         if movies.where(F.expr("abs(bias - before)") > tolerance).isEmpty():
             break
     users = solve(with_movie_bias(movies), ["user_id"], "excess - bias")

@@ -19,12 +19,12 @@ from screenpick.settings import SIMILARITY_DECIMALS
 from screenpick.sources.scratch import materialize
 
 
-def predict_ratings(training: RatingSet, pairs: DataFrame, n_iterations: int = 4) -> DataFrame:
+def predict_ratings(training: RatingSet, pairs: DataFrame) -> DataFrame:
     """Add ``prediction`` to pairs of user and movie. A side that training lacks counts as average."""
     loss = RatingLoss()
     mean = training.frame.selectExpr(f"coalesce(avg(rating), {(LOWEST_RATING + HIGHEST_RATING) / 2})").first()[0]
     centred = replace(training, frame=training.frame.withColumn("rating", F.col("rating") - mean))
-    factors = fit_factors(centred, loss, n_iterations)
+    factors = fit_factors(centred, loss)
     taste = " + ".join(f"user_factors[{place}] * movie_factors[{place}]" for place in range(1, loss.width))
     estimate = mean + F.expr(f"coalesce(user_factors[0], 0) + coalesce(movie_factors[0], 0) + coalesce({taste}, 0)")
     prediction = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
@@ -35,10 +35,10 @@ def predict_ratings(training: RatingSet, pairs: DataFrame, n_iterations: int = 4
     )
 
 
-def recommend_by_factors(training: RatingSet, k: int, n_iterations: int = 3) -> DataFrame:
+def recommend_by_factors(training: RatingSet, k: int) -> DataFrame:
     """Lists by the product of user and movie factors that were learned from who rated what."""
     loss, shape = ImplicitLoss(), training.shape
-    factors = fit_factors(training, loss, n_iterations)
+    factors = fit_factors(training, loss)
     cells = factors.movies.selectExpr("movie_id", "posexplode(movie_factors)").select("pos", "movie_id", "col")
     model = Matrix.from_cells(cells, Shape.dense(loss.width, shape.cols))
     signals = [
@@ -51,9 +51,7 @@ def recommend_by_factors(training: RatingSet, k: int, n_iterations: int = 3) ->
     return as_lists(rank_candidates(signals, rules, size, k))
 
 
-def movie_embeddings(
-    ratings: RatingSet, min_raters: int = 5, width: int = 16, n_links: int = 10, n_iterations: int = 2
-) -> DataFrame:
+def movie_embeddings(ratings: RatingSet, min_raters: int = 5, width: int = 16, n_links: int = 10) -> DataFrame:
     """A unit vector for each movie with enough raters, close to those of movies with the same audience.
 
     What is factorised is each movie's neighbourhood: itself and its ``n_links`` closest by audience.
@@ -64,7 +62,7 @@ def movie_embeddings(
     members = links.select("movie_id", "similar_id").union(movies.select("movie_id", "movie_id"))
     neighbourhoods = RatingSet.of(members.toDF(*PAIR).withColumn("rating", F.lit(1.0)))
     return (
-        movies.join(fit_factors(neighbourhoods, ImplicitLoss(width), n_iterations).movies, "movie_id")
+        movies.join(fit_factors(neighbourhoods, ImplicitLoss(width)).movies, "movie_id")
         .withColumn("length", F.expr("sqrt(aggregate(movie_factors, 0D, (total, x) -> total + x * x))"))
         .selectExpr("movie_id", "n_raters", "transform(movie_factors, x -> x / length) AS embedding")
     )

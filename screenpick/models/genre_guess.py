@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.genres import NOT_GENRES
 from screenpick.functions.numbers import rounded
+from screenpick.operators.joins import lookup
 from screenpick.operators.ranking import top_k
 from screenpick.operators.tags import tag_counts
 from screenpick.settings import SIMILARITY_DECIMALS
@@ -46,7 +47,7 @@ def guess_genres(movies: DataFrame, tags: DataFrame, pairs: DataFrame, hold_out:
     n_clues = asked.groupBy("movie_id", "is_tag").agg(F.count("*").alias("n_clues"))
     weight = f"if(is_tag, {_TAG_WEIGHT}D, {_RATER_WEIGHT}D) / sqrt(n_clues) / (n_seen + {_SMOOTHING}) AS weight"
     voters = (
-        asked.join(n_clues, ["movie_id", "is_tag"])
+        asked.join(lookup(n_clues), ["movie_id", "is_tag"])
         .join(seen.groupBy(clue).agg(F.count("*").alias("n_seen")), clue)
         .selectExpr("movie_id", *clue, "n_seen", weight)
     )

@@ -9,8 +9,10 @@ from screenpick.functions.ratings import is_like
 from screenpick.matrix.scoring import Signal, score_marked
 from screenpick.operators.content import GenreModel
 from screenpick.operators.cooccurrence import cooccurrence_matrix
+from screenpick.operators.joins import lookup
 from screenpick.operators.profiles import with_idf
 from screenpick.operators.ratings import PAIR, RatingSet, rating_polarity
+from screenpick.settings import UNTIL_CONVERGED
 from screenpick.sources.scratch import materialize
 
 # Rating levels are pulled towards the overall mean by this many imaginary average ratings.
@@ -47,8 +49,8 @@ def like_features(split: RatingSet, movies: DataFrame, mean: float) -> DataFrame
         rating_polarity(ratings)
         .withColumns({"user_count": F.sum("own").over(user), "user_excess": F.sum("excess").over(user)})
         .join(scores, PAIR, "left")
-        .join(movie_totals.toDF("movie_id", "movie_count", "movie_excess"), "movie_id", "left")
-        .join(self_fits.toDF("movie_id", "self_fit"), "movie_id", "left")
+        .join(lookup(movie_totals.toDF("movie_id", "movie_count", "movie_excess")), "movie_id", "left")
+        .join(lookup(self_fits.toDF("movie_id", "self_fit")), "movie_id", "left")
         .fillna(0)
         .withColumns({"shared": F.expr("shared - own * (movie_count - 1 + user_count)"), "liked": is_like()})
         .selectExpr(*PAIR, "held_out", "liked", *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
@@ -67,7 +69,7 @@ def predict_likes(split: RatingSet, movies: DataFrame) -> DataFrame:
     examples = features.where("NOT held_out").select(
         F.col("liked").cast("double").alias("label"), array_to_vector(F.array(*_FEATURES)).alias("features")
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-4).fit(examples)
     weighted = (F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.tolist(), strict=True))
     probability = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
     return features.where("held_out").select(*PAIR, "liked", probability.alias("probability"))

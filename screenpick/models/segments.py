@@ -1,45 +1,58 @@
 """Clustering users by the direction of their genre profiles."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from screenpick.operators.joins import broadcast_if_small
-from screenpick.operators.profiles import SHORTEST_PROFILE, movie_vectors, rated_movie_vectors
-from screenpick.sources.scratch import materialize
+from screenpick.operators.joins import lookup
+from screenpick.operators.numbering import numbered
+from screenpick.operators.profiles import movie_vectors, unit_profiles, user_profiles
+from screenpick.settings import UNTIL_CONVERGED
+from screenpick.sources.scratch import materialize, scratch_path
 
 
 def taste_segments(
-    ratings: DataFrame, movies: DataFrame, n_segments: int = 12, max_iterations: int = 12, seed: int = 1
+    ratings: DataFrame, movies: DataFrame, n_segments: int = 12, tolerance: float = 0.01, seed: int = 1
 ) -> DataFrame:
-    """``(user_id, segment, distance)``: k-means on unit profiles, and how far each is from its segment's mean."""
-    points = materialize(_unit_points(ratings, movies))
+    """``(user_id, segment, distance)``: k-means on unit profiles, and how far each is from its segment's mean.
+
+    It runs until no centre moves by more than ``tolerance``.
+    """
+    points = _unit_points(ratings, movies)
     if points.isEmpty():
         return points.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
-    axes = points.columns[1:]
-    points = points.withColumn("features", array_to_vector(F.array(*axes)))
-    clustering = KMeans(k=n_segments, maxIter=max_iterations, tol=0.01, seed=seed, predictionCol="segment").fit(points)
-    members = clustering.transform(points)
-    means = members.groupBy("segment").agg(*(F.expr(f"avg({axis}) AS mean_{axis}") for axis in axes))
-    squares = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in axes)
-    with_means = members.join(broadcast_if_small(means, n_segments), "segment")
-    return with_means.selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
+    k_means = KMeans(k=n_segments, maxIter=UNTIL_CONVERGED, tol=tolerance, seed=seed, predictionCol="segment")
+    members = materialize(k_means.fit(points).transform(points).withColumn("features", F.unwrap_udt("features")))
+    entries = members.selectExpr("*", "inline(arrays_zip(features.indices, features.values)) AS (axis, value)")
+    sums = entries.groupBy("segment", "axis").agg(F.sum("value").alias("total"))
+    sizes = members.groupBy("segment").count()
+    means = lookup(sums.join(F.broadcast(sizes), "segment").selectExpr("segment", "axis", "total / count AS mean"))
+    lengths = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS squares"), F.expr("count(*) AS n_axes"))
+    # On the axes that a user lacks, the distance is the mean's own length.
+    elsewhere = "if(count(*) = n_axes, 0, greatest(squares - sum(mean * mean), 0))"
+    return (
+        entries.join(means, ["segment", "axis"])
+        .join(F.broadcast(lengths), "segment")
+        .groupBy("user_id", "segment", "squares", "n_axes")
+        .agg(F.expr(f"sqrt(sum(pow(value - mean, 2)) + {elsewhere}) AS distance"))
+        .select("user_id", "segment", "distance")
+    )
 
 
 def _unit_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``user_id`` and one column per genre. Columns go by hash, since genres may differ only in case."""
-    named = movie_vectors(movies, keep_empty=True).withColumn("axis", F.expr("concat('g', hex(xxhash64(genre)))"))
-    vectors = named.groupBy("movie_id").pivot("axis").sum("weight")
-    axes = vectors.columns[1:]
-    if not axes:
-        return ratings.select("user_id").limit(0)
-    return (
-        rated_movie_vectors(ratings, vectors)
-        .groupBy("user_id")
-        .agg(*(F.expr(f"coalesce(sum(polarity * {axis}), 0) AS {axis}") for axis in axes))
-        .withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
-        .where(F.col("length") >= SHORTEST_PROFILE)
-        .selectExpr("user_id", *(f"{axis} / length AS {axis}" for axis in axes))
-    )
+    """``(user_id, features)`` with sparse vectors, so that the catalogue may have any number of genre tokens."""
+    vectors = movie_vectors(movies)
+    axes = numbered(vectors.select("genre").distinct(), ["genre"], "axis", first=0)
+    by_axis = lookup(vectors.join(axes, "genre").selectExpr("movie_id", "int(axis) AS genre", "weight"))
+    entries = F.expr("sort_array(collect_list(struct(genre, affinity))) AS entries")
+    sparse = f"struct(0Y AS type, {axes.count()} AS size, entries.genre AS indices, entries.affinity AS values)"
+    points = unit_profiles(user_profiles(ratings, by_axis)).groupBy("user_id").agg(entries)
+
+    # No function builds a sparse vector, but Parquet that has a vector's fields can be read as one.
+    path = scratch_path(ratings.sparkSession, "points")
+    points.selectExpr("user_id", f"{sparse} AS features").write.parquet(path)
+    schema = StructType().add("user_id", "long").add("features", VectorUDT())
+    return ratings.sparkSession.read.schema(schema).parquet(path)
