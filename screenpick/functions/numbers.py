@@ -33,6 +33,11 @@ def hash_bucket(key: Column | str, n_buckets: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
+def fingerprint(*columns: str) -> Column:
+    """A hash of a group's rows that counts repeats and ignores their order."""
+    return F.xxhash64(F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))
+
+
 def correlation(first: str, second: str) -> Column:
     """A group's Pearson correlation; null if either side varies by no more than floating-point noise."""
     spreads = f"stddev_pop({first}), stddev_pop({second})"

@@ -26,13 +26,14 @@ class CooccurrenceStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.pairs = StoredTable(spark, f"{folder}/pairs", "user_id bigint, movie_id bigint")
+        self.pairs = StoredTable(spark, f"{folder}/pairs", "user_id bigint, movie_id bigint", by_user=True)
         self.counts = StoredTable(spark, f"{folder}/counts", "movie_a bigint, movie_b bigint, n_users bigint", _summed)
 
     def refresh(self, log: DataFrame, version: int | None = None) -> int:
         """Count the pairs of a raw log that are not known yet, and return the model's new version."""
         known = self.pairs.read(only=log.select("user_id"))
-        version = self.pairs.add(exclude_seen(rated_pairs(log), known), version)
+        write = self.pairs.add if self.pairs.versions() else self.pairs.replace
+        version = write(exclude_seen(rated_pairs(log), known), version)
         self._catch_up()
         return version
 

@@ -1,7 +1,9 @@
 """The stored table of current ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screenpick.functions.numbers import fingerprint
 from screenpick.operators.joins import large
 from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings
 from screenpick.session import concurrently
@@ -11,7 +13,7 @@ from screenpick.sources.tables import RATING_SCHEMA
 
 def current_ratings_table(spark: SparkSession, path: str) -> StoredTable:
     """A table that takes batches of current ratings in any order, and any of them twice."""
-    return StoredTable(spark, path, RATING_SCHEMA, current_ratings)
+    return StoredTable(spark, path, RATING_SCHEMA, current_ratings, by_user=True)
 
 
 def save_current_ratings(log: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +38,22 @@ class RatingStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.current = current_ratings_table(spark, f"{folder}/current")
-        self.rejected = StoredTable(spark, f"{folder}/rejected", RATING_SCHEMA, lambda rows: rows.distinct())
+        self.rejected = StoredTable(spark, f"{folder}/rejected", f"{RATING_SCHEMA}, delivery bigint")
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Merge raw ratings in. The latest rating of a pair wins, whenever it was delivered."""
+    def merge(self, updates: DataFrame) -> None:
+        """Merge raw ratings in. The latest rating of a pair wins, whenever it was delivered.
+
+        Invalid rows are quarantined with their repeats, once per ``delivery``. Ratings without that column
+        are one delivery, which is known by its contents.
+        """
+        invalid, quarantined = invalid_ratings(updates), self.rejected.read()
+        if "delivery" not in updates.columns:
+            invalid = invalid.withColumn("delivery", updates.agg(fingerprint(*PAIR, "rating", "ts")).scalar())
+        invalid = invalid.withColumn("delivery", F.col("delivery").cast("bigint")).select(quarantined.columns)
         concurrently(
             self.spark,
-            lambda: self.current.add(current_ratings(delivery)),
-            lambda: self.rejected.add(invalid_ratings(delivery)),
+            lambda: self.current.add(current_ratings(updates)),
+            lambda: self.rejected.add(invalid.exceptAll(quarantined)),
         )
 
     def changes_since(self, version: int) -> DataFrame:

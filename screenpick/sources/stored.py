@@ -2,28 +2,30 @@
 
 Every change is a numbered version in a folder of its own, and counts once Spark has put its
 ``_SUCCESS`` marker there. Writing a version that already exists does nothing, which makes a
-repeated streaming batch harmless. No folder is ever overwritten or removed.
+repeated streaming batch harmless. No folder is ever overwritten, and a table removes only superseded
+ones that it wrote itself.
 """
 
 import re
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenpick.functions.numbers import hash_bucket
 from screenpick.sources import files
 
-_FOLDER = re.compile(r"v(\d+)-(added|whole)-\w+")
+_FOLDER = re.compile(r"v(\d+)-(added|whole)-(?:(\d+)buckets-)?\w+")
 
 
 class _Commit(NamedTuple):
     version: int
     whole: bool
     path: str
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,9 @@ class StoredTable:
     ``merge`` says how added rows combine with stored ones, such as by summing counts. It runs when
     the table is read, so adding a batch costs no more than the batch. After ``compact_after``
     additions the merged table is written out; None suits a log that only ever grows.
+
+    With ``by_user``, whole copies are dealt into one folder per shuffle partition by a hash of the user.
+    Reading a few users then opens only their folders and the recent additions.
     """
 
     spark: SparkSession
@@ -40,6 +45,8 @@ class StoredTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int | None = 32
+    by_user: bool = False
+    _own: dict[str, Callable[[], object]] = field(default_factory=dict, init=False, repr=False, compare=False)
     _complete: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
@@ -62,6 +69,13 @@ class StoredTable:
         if len(live) > 1:
             self._write(self.read(), live[-1].version, "whole")
 
+    def forget_before(self, version: int) -> None:
+        """Give up the versions before this one, as far as this object wrote them and no later read needs them."""
+        commits, live = self._commits(), self._live(version)
+        for commit in commits[: commits.index(live[0])] if live else ():
+            if remove := self._own.pop(commit.path, None):
+                remove()
+
     def added(self, *versions: int) -> DataFrame:
         """The rows that these versions brought, as they were written."""
         originals = {commit.version: commit for commit in reversed(self._commits())}
@@ -73,12 +87,12 @@ class StoredTable:
         ``only`` holds key columns. Rows with other keys are skipped before anything is merged.
         """
         live = self._live(version)
-        rows = _matching(self._scan(live), only)
+        rows = _matching(self._scan(live, only), only)
         return self.merge(rows) if self.merge and not all(commit.whole for commit in live) else rows
 
     def _commits(self) -> list[_Commit]:
         folders = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        begun = {_Commit(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}") for name in folders}
+        begun = {_Commit(int(f[1]), f[2] == "whole", f"{self.path}/{f[0]}", int(f[3] or 0)) for f in folders}
         unchecked = begun - self._complete
         self._complete.update(commit for commit in unchecked if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
         # Should an attempt that was given up finish after all, its version still counts only once.
@@ -90,10 +104,17 @@ class StoredTable:
         start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
         return commits[start:]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
+        folders = [folder for commit in commits for folder in self._folders(commit, only)]
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _folders(self, commit: _Commit, only: DataFrame | None) -> list[str]:
+        if not commit.n_buckets or only is None or "user_id" not in only.columns:
+            return [commit.path]
+        wanted = {f"bucket={n}" for (n,) in only.select(_bucket(commit.n_buckets)).distinct().collect()}
+        return [f"{commit.path}/{name}" for name in files.list_names(self.spark, commit.path) if name in wanted]
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> int:
         versions = self.versions()
@@ -106,8 +127,14 @@ class StoredTable:
         return version
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+        prefix, writer = f"{self.path}/v{version:08d}-{kind}-", rows.write
+        if self.by_user and kind == "whole":
+            n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            dealt = rows.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
+            prefix, writer = f"{prefix}{n_buckets}buckets-", dealt.write.partitionBy("bucket")
+        path, remove = files.new_path(self.spark, prefix)
+        self._own[path] = remove
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -121,7 +148,7 @@ class UserTable(StoredTable):
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         live = self._live(version)
-        kept = _matching(self._scan([commit for commit in live if commit.whole]), only)
+        kept = _matching(self._scan([commit for commit in live if commit.whole], only), only)
         batches = [
             self._scan([commit]).withColumn("version", F.lit(commit.version)) for commit in live if not commit.whole
         ]
@@ -137,5 +164,9 @@ class UserTable(StoredTable):
         return kept.join(changes.select("user_id").distinct(), "user_id", "left_anti").unionByName(newest)
 
 
+def _bucket(n_buckets: int) -> Column:
+    return hash_bucket(F.col("user_id").cast("bigint"), n_buckets)
+
+
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)

@@ -24,6 +24,7 @@ class MovieFigures(StreamJob):
         self.figures = StoredTable(
             spark, f"{folder}/figures", "movie_id bigint, n_raters bigint, n_likes bigint, stars double"
         )
+        self.tidied += [self.ratings, self.figures]
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.ratings.add(current_ratings(batch), version)
@@ -50,6 +51,7 @@ class CooccurrenceCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.model = CooccurrenceStore(spark, folder)
+        self.tidied += [self.model.pairs, self.model.counts]
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.model.refresh(batch, version)
@@ -69,6 +71,7 @@ class TrendingMovies(StreamJob):
         self.charts = StoredTable(
             spark, f"{folder}/charts", "week_start date, movie_id bigint, n_users bigint, rank int"
         )
+        self.tidied += [self.charts]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         likes = valid_ratings(stream).where(is_like() & F.isnotnull("ts"))
@@ -97,6 +100,7 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.sessions = StoredTable(spark, f"{folder}/sessions", SESSION_SCHEMA, merge_sessions)
+        self.tidied += [self.sessions]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_ratings(stream).where("ts IS NOT NULL").select(*PAIR, "rating", "ts").dropDuplicates()

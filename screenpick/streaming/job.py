@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from screenpick.sources.scratch import materialize, short_lived_scratch
+from screenpick.sources.stored import StoredTable
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _width_lock = threading.Lock()
@@ -39,6 +40,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # The tables of which no batch needs more than the version before its own.
+        self.tidied: list[StoredTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -66,3 +69,5 @@ class StreamJob(ABC):
         with short_lived_scratch(self.spark):
             # State advances when the batch is computed, so that must happen even if nothing is left to write.
             self.apply(materialize(batch) if self.stateful else batch, batch_id + 1)
+        for table in self.tidied:
+            table.forget_before(batch_id)

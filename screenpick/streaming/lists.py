@@ -35,8 +35,10 @@ class BlendedLists(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH):
         super().__init__(spark, folder)
         self.k = k
-        self.products = StoredTable(spark, f"{folder}/products", f"{_PAIR}, score double, n_scores bigint", _multiplied)
+        columns = f"{_PAIR}, score double, n_scores bigint"
+        self.products = StoredTable(spark, f"{folder}/products", columns, _multiplied, by_user=True)
         self.lists = UserTable(spark, f"{folder}/lists", f"{_PAIR}, score double, rank int, n_scores bigint")
+        self.tidied += [self.products, self.lists]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scores_in(stream).withColumn("n_scores", F.lit(1))
@@ -55,9 +57,10 @@ class _ListsFromRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame, settings: Settings, list_columns: str):
         super().__init__(spark, folder)
-        self.genres = GenreModel.of(movies, settings).materialized()
+        self.genres = GenreModel.of(movies, settings)
         self.ratings = current_ratings_table(spark, f"{folder}/ratings")
         self.lists = UserTable(spark, f"{folder}/lists", f"{_PAIR}, {list_columns}")
+        self.tidied += [self.lists]
 
     def seed(self, log: DataFrame) -> None:
         """Store the raw ratings from before the stream. A job that is already seeded ignores this."""
@@ -82,6 +85,7 @@ class ContentLists(_ListsFromRatings):
     ):
         super().__init__(spark, folder, movies, settings, "score double, rank int")
         self.k = k
+        self.tidied += [self.ratings]
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.ratings.add(current_ratings(batch), version)
@@ -139,7 +143,7 @@ class LiveHybridLists(_ListsFromRatings):
                 self.model.refresh(self.ratings.added(*range(counted + 1, version + 1)), version)
         matrix = self.model.matrix(version)
         self._packed.replace(matrix.blocks, version)
-        return Matrix(self._packed.read(version), matrix.shape)
+        return Matrix(self._packed.read(version), matrix.shape, saved=True)
 
     def _await_model(self, version: int) -> Matrix:
         """A failed renewal fails the batch, and is forgotten so that the restarted batch tries it again."""

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.tiling import Limits
+from screenpick.operators.joins import lookup
+from screenpick.operators.numbering import numbered
 from screenpick.sources import files
 from screenpick.sources.archive import NAME_FOLDER, archived_name, name_folder
 from screenpick.sources.scratch import scratch_path
@@ -38,9 +40,11 @@ class Feed:
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Self:
-        """Deliver a table of ``(file_name, line)`` as text files."""
-        folder, (delivery, n_rows) = _new_feed_folder(lines), _deliveries(lines, _ROW_ORDER)
-        lines.select(delivery, name_folder(), "line").write.partitionBy("part", NAME_FOLDER).text(f"{folder}/waiting")
+        """Deliver a table of ``(file_name, line)`` as text files, each whole in one delivery."""
+        folder, sizes = _new_feed_folder(lines), numbered(lines.groupBy("file_name").count(), ["file_name"], "number")
+        (n_rows,) = sizes.selectExpr("coalesce(sum(count), 0)").first()
+        dealt = lines.join(lookup(sizes.select("file_name", _deliveries(sizes, "number")[0])), "file_name")
+        dealt.select("part", name_folder(), "line").write.partitionBy("part", NAME_FOLDER).text(f"{folder}/waiting")
         return cls(folder, stream_lines(lines.sparkSession, f"{folder}/inbox", archived_name()), n_rows)
 
     def deliver(self, number: int) -> None:
