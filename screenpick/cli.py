@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from screenpick.operators.scope import IdRange, Scope
-from screenpick.plans import ingest, jobs, upkeep
+from screenpick.plans import chain, erasure, export, ingest, jobs, publishing, upkeep
 from screenpick.queries import all_queries
 from screenpick.session import start_session
 from screenpick.settings import DEFAULT, FROZEN, LIST_LENGTH
@@ -43,7 +43,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     collaborative = command("collaborative", jobs.run_collaborative, "ratings_path", "output")
-    collaborative.add_argument("--pass-ratings", action="store_true", help="list ratings outside the scope as scores")
     content = command("content", jobs.run_content, "movies_path", "ratings_path", "output")
     content.add_argument(
         "--computed-weights",
@@ -53,11 +52,16 @@ def _parser() -> argparse.ArgumentParser:
         default=FROZEN,
         help="weigh genres by their rarity in this catalogue, not by the frozen table",
     )
-    for scoped in (collaborative, content):
+    chained = command("chain", chain.run_chain, "movies_path", "ratings_path", "output")
+    for passing in (collaborative, chained):
+        passing.add_argument("--pass-ratings", action="store_true", help="list ratings outside the scope as scores")
+    for scoped in (collaborative, content, chained):
         scoped.add_argument("--users", type=_id_range, metavar="FIRST:LAST", help="serve only these user ids")
         scoped.add_argument("--movies", type=_id_range, metavar="FIRST:LAST", help="offer only these movie ids")
     command("hybrid", jobs.run_hybrid, "content_path", "collaborative_path", "output")
-    command("chain", jobs.run_chain, "movies_path", "ratings_path", "output")
+    command("tuned-hybrid", publishing.run_tuned_hybrid, "data_dir", "tuning", "output")
+    command("export", export.export_dataset, "data_dir", "output")
+    command("erase-users", erasure.run_erasure, "store", "users_table", "output")
     command("sort-scores", jobs.sort_score_files, "source", "output")
     for checked in (
         command("ingest-ratings", ingest.ingest_ratings, "source", "output"),
@@ -88,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("screenpick").setLevel(logging.INFO)
     try:
         job(start_session(), **options)
-    except (FileExistsError, FileNotFoundError, ingest.MalformedInputError) as refusal:
+    except (FileExistsError, FileNotFoundError, ingest.MalformedInputError, chain.ChangedInputError) as refusal:
         _log.error("%s", refusal)
         return 1
     except Exception:

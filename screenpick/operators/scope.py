@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.tiling import Limits, copies, each_of
+from screenpick.operators.joins import lookup
 from screenpick.operators.ratings import RatingSet
 
 
@@ -43,6 +44,18 @@ def restrict_scope(frame: DataFrame, users: Ids = None, movies: Ids = None) -> D
     return frame
 
 
+def mark_outside(frame: DataFrame, scope: Scope, name: str) -> DataFrame:
+    """Add a column that says whether a row's user or movie lies outside a scope."""
+    marked = frame.withColumn(name, F.lit(False))
+    for key, ids in (("user_id", scope.users), ("movie_id", scope.movies)):
+        if isinstance(ids, DataFrame):
+            listed = marked.join(lookup(ids.selectExpr(key, "true AS listed").distinct()), key, "left")
+            marked = listed.withColumn(name, F.col(name) | F.isnull("listed")).select(marked.columns)
+        elif ids is not None:
+            marked = marked.withColumn(name, F.col(name) | ~F.col(key).between(*ids))
+    return marked
+
+
 def most_ids(ids: IdRange | DataFrame) -> int:
     """An upper bound on the number of ids."""
     return ids.count() if isinstance(ids, DataFrame) else max(ids[1] - ids[0] + 1, 0)

@@ -5,14 +5,19 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenpick.operators.hybrid import recommend_hybrid
 from screenpick.operators.ranking import exclude_seen, rank_recommendations
-from screenpick.operators.ratings import rated_pairs
+from screenpick.operators.ratings import RatingSet, rated_pairs
 from screenpick.operators.scope import restrict_scope
 from screenpick.settings import DEFAULT, LIST_LENGTH, Settings
+from screenpick.sources.files import new_output
+from screenpick.sources.scratch import save_table
 from screenpick.sources.stored import StoredTable
+from screenpick.sources.tables import load, load_movies
+from screenpick.sources.text import write_scores
 
 _ENTRY = "rank int, movie_id bigint, score double, title string, archive_code string, outlet_id bigint"
-_TRIAL = """like_threshold double, frozen_weights boolean, offset double, collab_power double,
+_TRIAL = """like_threshold double, frozen_weights boolean, offset double, blend string,
             n_users bigint, hits bigint, hit_rate double, recall double, rank int"""
 
 
@@ -44,3 +49,22 @@ def published_settings(spark: SparkSession, path: str) -> Settings:
     """The winner of the last published search, or the defaults if there has been none."""
     best = StoredTable(spark, path, _TRIAL).read().where("rank = 1").first()
     return Settings(*(best[field.name] for field in fields(Settings))) if best else DEFAULT
+
+
+def run_tuned_hybrid(spark: SparkSession, data_dir: str, tuning: str, output: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Write every user's hybrid list under the published settings, from all ratings of a data folder.
+
+    The lines go to ``<output>/scores``. ``<output>/lists`` is returned, and names the settings in every row.
+    """
+    settings = published_settings(spark, tuning)
+    named = {
+        "like_threshold": F.lit(settings.like_threshold),
+        "genre_weights": F.lit("frozen" if settings.frozen_weights else "computed"),
+        "blend": F.lit(settings.blend),
+        "content_offset": F.lit(round(settings.offset)),
+    }
+    with new_output(spark, output) as folder:
+        ratings = RatingSet.current(load(spark, data_dir, "ratings"))
+        lists = recommend_hybrid(load_movies(spark, data_dir), ratings, k, settings).withColumns(named)
+        write_scores(save_table(lists, f"{folder}/lists").orderBy("user_id", "rank"), f"{folder}/scores")
+    return spark.read.parquet(f"{output}/lists")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenpick.models import tuning
 from screenpick.operators import evaluation
 from screenpick.operators.ratings import RatingSet, current_ratings
-from screenpick.plans.publishing import publish_tuning
+from screenpick.plans.publishing import publish_tuning, run_tuned_hybrid
 from screenpick.queries.inputs import load_rating_set, load_split
 from screenpick.sources.scratch import materialize, scratch_path
 from screenpick.sources.tables import load, load_movies
@@ -39,5 +39,16 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a grid of hybrid settings on held-out likes, and publish them with the best at rank 1."""
+    return _search(spark, data_dir, scratch_path(spark, "tuning"))
+
+
+def tuned_hybrid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the best hybrid settings, then read them back and write every user's top ten from all ratings."""
+    published = scratch_path(spark, "tuning")
+    _search(spark, data_dir, published)
+    return run_tuned_hybrid(spark, data_dir, published, scratch_path(spark, "output"))
+
+
+def _search(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     trials = tuning.tune_hybrid(RatingSet.of(load_split(spark, data_dir)), load_movies(spark, data_dir))
-    return publish_tuning(trials, scratch_path(spark, "tuning"))
+    return publish_tuning(trials, path)

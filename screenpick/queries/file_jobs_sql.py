@@ -3,10 +3,12 @@
 from screenpick.queries.shared_sql import (
     COOC,
     DELIVERED,
+    FROZEN_IDF,
     HYBRID,
+    IN_SCOPE,
     MOVIE_LINES,
     PROFILES,
-    RARITY,
+    RATED,
     RATING_LINES,
     collab_scores,
     content_scores,
@@ -18,8 +20,8 @@ from screenpick.queries.shared_sql import (
 
 _RATED = f"{RATING_LINES}, {current('file_ratings')}"
 _COLLAB = f"{COOC}, {collab_scores()}"
-_CONTENT = f"""{MOVIE_LINES}, {genre_tables("edition")}, {PROFILES}, {RARITY},
-frozen AS (SELECT genre, ln(k) AS idf FROM rarity), {content_scores("edition", "frozen")}"""
+_CONTENT = f"""{MOVIE_LINES}, {genre_tables("edition")}, {PROFILES}, {FROZEN_IDF},
+{content_scores("edition", "frozen")}"""
 
 FULL_COLLABORATIVE_RANKING = f"WITH {_RATED}, {_COLLAB} {ranked('collab', k=None)}"
 
@@ -29,6 +31,31 @@ SCORE_PRODUCTS = f"WITH {DELIVERED} SELECT user_id, movie_id, score FROM product
 
 CHAINED_BLEND = f"WITH {_RATED}, {_COLLAB}, {_CONTENT}, {HYBRID} SELECT * FROM hybrid"
 
+SCOPED_BLEND = f"""WITH {_RATED}, {_COLLAB}, {_CONTENT}, {HYBRID}
+SELECT *, false AS passed_through FROM hybrid {IN_SCOPE}
+UNION ALL SELECT user_id, movie_id, NULL, rating, rating, true FROM (FROM rated EXCEPT FROM rated {IN_SCOPE})"""
+
+
+def _field(name: str) -> str:
+    return f"""if(regexp_matches({name}, '[,"\\r\\n]'), '"' || replace({name}, '"', '""') || '"', {name})"""
+
+
+DATASET_LINES = f"""WITH {RATED},
+users AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS id FROM rated GROUP BY user_id HAVING count(*) >= 20),
+stars AS (FROM rated JOIN users USING (user_id)),
+labels AS (SELECT DISTINCT * FROM movie_tags JOIN users USING (user_id) WHERE tag != ''),
+mentioned AS (SELECT movie_id FROM stars UNION SELECT movie_id FROM labels)
+SELECT 'ratings.csv' AS file_name, 1 + row_number() OVER (ORDER BY id, movie_id) AS line_no,
+       concat(id, ',', movie_id, ',', printf('%.1f', rating), ',', floor(epoch(ts))::BIGINT) AS line FROM stars
+UNION ALL SELECT 'tags.csv', 1 + row_number() OVER (ORDER BY id, movie_id, tag, ts NULLS FIRST),
+       concat(id, ',', movie_id, ',', {_field("tag")}, ',', floor(epoch(ts))::BIGINT) FROM labels
+UNION ALL SELECT 'movies.csv', 1 + row_number() OVER (ORDER BY movie_id),
+       concat(movie_id, ',', {_field("title")}, ',', {_field("genres")}) FROM movies NATURAL JOIN mentioned
+UNION ALL SELECT 'links.csv', 1 + row_number() OVER (ORDER BY movie_id),
+       concat(movie_id, ',', {_field("archive_code")}, ',', outlet_id) FROM movie_links NATURAL JOIN mentioned
+UNION ALL VALUES ('ratings.csv', 1, 'userId,movieId,rating,timestamp'), ('tags.csv', 1, 'userId,movieId,tag,timestamp'),
+       ('movies.csv', 1, 'movieId,title,genres'), ('links.csv', 1, 'movieId,archiveCode,outletId')"""
+
 RANKED_SCORES = f"WITH {DELIVERED} {ranked('content', 'score DESC, movie_id', k=None)}"
 
 CHECKED_RATING_LINES = f"""WITH {RATING_LINES}

@@ -3,6 +3,7 @@
 from screenpick.queries.shared_sql import (
     ALL_RATINGS,
     COOC,
+    GENRES,
     MOVIE_LINES,
     PROFILES,
     RATED,
@@ -41,3 +42,16 @@ FROM cooc_now LEFT JOIN cooc USING (movie_a, movie_b) WHERE n_before != n_after"
 
 REFRESHED_PROFILES = f"""WITH {current(ALL_RATINGS)}, {_CATALOGUE}, {genre_tables("catalogue")}, {PROFILES}
 SELECT user_id, genre, round(affinity, 6) + 0.0 AS affinity FROM profiles"""
+
+ERASURE_REPORT = f"""WITH {RATED}, {COOC}, {GENRES}, {PROFILES},
+others AS (FROM rated ANTI JOIN target_users USING (user_id)), {cooccurrence("others", "cooc_now")},
+owned AS (
+    SELECT 'ratings' AS table_name, user_id, n_rows AS n FROM ({CURRENT_RATINGS})
+    UNION ALL SELECT 'profiles', user_id, n_movies FROM profiles UNION ALL SELECT 'tags', user_id, 1 FROM movie_tags),
+stored AS (
+    SELECT table_name, n AS was, if(user_id IN (FROM target_users), NULL, n) AS now FROM owned
+    UNION ALL SELECT 'cooccurrence', a.n_users, b.n_users FROM cooc a LEFT JOIN cooc_now b USING (movie_a, movie_b))
+SELECT table_name, count(was) AS n_before, count(now) AS n_after, count(nullif(now, was)) AS n_changed,
+       coalesce(sum(now), 0)::BIGINT AS total_after
+FROM (VALUES ('ratings'), ('profiles'), ('cooccurrence'), ('tags')) names(table_name)
+LEFT JOIN stored USING (table_name) GROUP BY table_name"""

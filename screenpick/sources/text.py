@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenpick.operators.joins import lookup
 from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, parse_score_lines, scores_in
 from screenpick.sources.tables import with_genre_lists
 
+_POSITION = """struct(_metadata.file_path AS file, _metadata.file_block_start AS split,
+                      monotonically_increasing_id() AS n) AS position"""
+
 
 def _named_lines(text: DataFrame, file_name: Column | None, *more: Column) -> DataFrame:
     name = F.col("_metadata.file_name") if file_name is None else file_name
@@ -24,10 +28,7 @@ def stream_lines(spark: SparkSession, folder: str, file_name: Column | None = No
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with a ``position`` that sorts lines by file, then by place in the file."""
-    position = F.expr(
-        "struct(_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS n)"
-    )
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True), None, position.alias("position"))
+    return _named_lines(spark.read.text(path, recursiveFileLookup=True), None, F.expr(_POSITION))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -53,26 +54,19 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ranked_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_scores`, with ``rank`` counting each user's lines in the order of the files.
+    """Like :func:`read_written_scores`, with ``rank`` counting each user's lines, which must be consecutive.
 
-    Lines are counted within their file split and shifted by the user's lines in earlier splits, so a
-    user with very many lines is never gathered in one task.
+    A first pass finds where each user's lines start in each file split. A line's rank then follows from
+    its position, so the lines are not sorted, and a user with very many is never gathered in one task.
     """
-    scores = accepted(parse_score_lines(read_ordered_lines(spark, path)), "user_id", "movie_id", "score", "position")
-    scores = scores.selectExpr("*", "xxhash64(position.file, position.split) AS split_id")
+    scores = read_written_scores(spark, path, _POSITION).select("*", "position.*")
     before = Window.partitionBy("user_id").orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
-    continued = (
-        scores.groupBy("user_id", "split_id", "position.file", "position.split")
-        .count()
-        .select("user_id", "split_id", F.sum("count").over(before).alias("earlier"))
-        .where("earlier > 0")
-    )
-    place = F.row_number().over(Window.partitionBy("user_id", "split_id").orderBy("position.n"))
-    return (
-        scores.select("user_id", "split_id", "movie_id", "score", place.alias("place"))
-        .join(continued, ["user_id", "split_id"], "left")
-        .selectExpr("user_id", "movie_id", "score", "int(place + coalesce(earlier, 0)) AS rank")
-    )
+    runs = scores.groupBy("user_id", "file", "split").agg(F.min("n").alias("first"), F.count("*").alias("n_lines"))
+    origin = F.col("first") - F.coalesce(F.sum("n_lines").over(before), F.lit(0)) - 1
+    run = F.xxhash64("file", "split").alias("run")
+    origins = lookup(runs.select("user_id", run, origin.alias("origin")))
+    ranked = scores.select("*", run).join(origins, ["user_id", "run"])
+    return ranked.selectExpr("user_id", "movie_id", "score", "int(n - origin) AS rank")
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
@@ -80,7 +74,7 @@ def write_scores(scores: DataFrame, path: str) -> None:
     scores.selectExpr(r"concat(user_id, '\t', movie_id, ',', score)").write.text(path)
 
 
-def read_written_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_written_scores(spark: SparkSession, path: str, *more: str) -> DataFrame:
     """Read what :func:`write_scores` wrote, faster than :func:`read_scores`. A damaged line fails the read."""
 
     def field(text: str, kind: str, name: str) -> str:
@@ -91,6 +85,7 @@ def read_written_scores(spark: SparkSession, path: str) -> DataFrame:
         field(r"substring_index(value, '\t', 1)", "bigint", "user_id"),
         field(r"substring_index(substring_index(value, ',', 1), '\t', -1)", "bigint", "movie_id"),
         field("substring_index(value, ',', -1)", "double", "score"),
+        *more,
     )
 
 

@@ -1,17 +1,21 @@
 """The file jobs and the command line, on a catalogue small enough to work out by hand."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from screenpick import cli
+from screenpick.operators.content import recommend_content
 from screenpick.operators.hybrid import recommend_hybrid
 from screenpick.operators.ratings import RatingSet
-from screenpick.plans import ingest, jobs
+from screenpick.operators.scope import IdRange, Scope, mark_outside
+from screenpick.plans import chain, export, ingest, jobs
 from screenpick.plans.rating_store import RatingStore
-from screenpick.sources import text
-from tests.support import rows, text_lines
+from screenpick.settings import FROZEN
+from screenpick.sources import files, text
+from tests.support import rows, text_lines, write_tables
 
 MOVIES = """movieId,title,genres
 1,Alpha (1995),Action|Comedy
@@ -118,8 +122,8 @@ def test_a_stopped_chain_resumes_with_the_unfinished_jobs(spark, run, movies, ra
         assert run("chain", movies, ratings, output) == 1
     assert [folder.name for folder in output.iterdir()] == ["content"]
 
-    monkeypatch.setattr(jobs, "run_content", fail)
-    blend = jobs.run_chain(spark, movies, ratings, str(output))
+    monkeypatch.setattr(jobs, "write_content", fail)
+    blend = chain.run_chain(spark, movies, ratings, str(output))
     assert rows(blend.select("user_id", "movie_id", "score")) == sorted(written(output / "hybrid"))
     assert rows(blend.where("user_id = 1 AND movie_id IN (4, 5)")) == [(1, 4, 101, 6, 606), (1, 5, 101, None, 101)]
     kept = {"collaborative/histories": 4, "collaborative/cooccurrence": 22, "collaborative/rejected": 1}
@@ -127,6 +131,72 @@ def test_a_stopped_chain_resumes_with_the_unfinished_jobs(spark, run, movies, ra
     assert {table: spark.read.parquet(str(output / table)).count() for table in kept} == kept
 
 
+@pytest.mark.parametrize("killed", [False, True])
+def test_an_interrupted_chain_ends_with_the_folders_of_a_clean_run(spark, movies, ratings, tmp_path, monkeypatch, killed):
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    def folders(output):
+        return sorted(path.relative_to(output) for path in output.rglob("*") if path.is_dir())
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(jobs, "user_histories", interrupt)
+        if killed:
+            new_path = files.new_path
+            patch.setattr(files, "new_path", lambda *arguments: (new_path(*arguments)[0], lambda: None))
+        chain.run_chain(spark, movies, ratings, str(tmp_path / "stopped"))
+    for output in ("stopped", "clean"):
+        chain.run_chain(spark, movies, ratings, str(tmp_path / output))
+    assert folders(tmp_path / "stopped") == folders(tmp_path / "clean")
+    assert sorted(written(tmp_path / "stopped" / "hybrid")) == sorted(written(tmp_path / "clean" / "hybrid"))
+    assert len(list(tmp_path.glob(".*"))) == killed
+
+
+def test_a_scoped_chain_passes_other_ratings_through_and_refuses_changed_inputs(spark, movies, ratings, tmp_path):
+    wide, narrow = (Scope(IdRange(1, last), IdRange(1, last)) for last in (100, 50))
+
+    def run_chain(scope):
+        output = str(tmp_path / "chain")
+        return chain.run_chain(spark, movies, ratings, output, scope, content_scope=narrow, pass_ratings=True)
+
+    blend = mark_outside(run_chain(wide), wide, "passed").selectExpr("user_id", "movie_id", "round(score)", "passed")
+    assert rows(blend.where("user_id IN (1, 101)")) == [
+        *((1, 3, 408, False), (1, 4, 606, False), (1, 5, 101, False), (1, 60, 4, False)),
+        *((1, 200, 5, True), (101, 1, 4, True), (101, 4, 5, True)),
+    ]
+    with pytest.raises(chain.ChangedInputError):
+        run_chain(narrow)
+    (tmp_path / "ratings.csv").write_text(RATINGS)
+    with pytest.raises(chain.ChangedInputError):
+        run_chain(wide)
+
+
+def test_content_lists_within_a_scope_use_whole_histories(spark, movies, ratings):
+    scope = Scope(spark.createDataFrame([(2,), (2,), (7,)], "user_id bigint"), IdRange(1, 50))
+    current = RatingSet.current(text.read_ratings(spark, ratings))
+    lists = recommend_content(text.read_movies(spark, movies), current, None, FROZEN, scope)
+    assert rows(lists.selectExpr("rank", "movie_id", "round(score, 6)")) == [(1, 2, 101), (2, 5, 101), (3, 4, 100.856445)]
+
+
+def test_exported_files_are_renumbered_quoted_and_readable_by_the_jobs(spark, tmp_path):
+    moment = datetime.fromtimestamp(-0.5, UTC)
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[(70, 10, 4.0, None), (70, 9, 0.5, None), (8, 9, 1.0, None), (8, 2, 2.0, moment), (5, 3, 5.0, None)],
+        movie_tags=[(70, 4, ' a,"b', None), (70, 4, ' a,"b', None), (70, 4, "", None), (5, 3, "gone", None)],
+        movies=[(3, "Unseen", None), (4, "One, Two", "War"), (9, None, None)],
+        movie_links=[(9, "007", None)],
+    )
+    export.export_dataset(spark, data_dir, str(tmp_path / "out"), min_ratings=2)
+    assert {name: text_lines(tmp_path / "out" / f"{name}.csv")[1:] for name in ("ratings", "tags", "movies", "links")} == {
+        "ratings": ["1,2,2.0,-1", "1,9,1.0,", "2,9,0.5,", "2,10,4.0,"],
+        "tags": ['2,4," a,""b",'],
+        "movies": ['4,"One, Two",War', "9,,"],
+        "links": ["9,007,"],
+    }
+    assert ingest.ingest_ratings(spark, str(tmp_path / "out" / "ratings.csv"), str(tmp_path / "typed")) == 0
+
+
 @pytest.mark.parametrize("cut_short", ["12", "12\t3", "12\t3,"])
 def test_a_damaged_line_in_a_jobs_own_output_fails_the_read(spark, tmp_path, cut_short):
     # The damage is made up for the test.

@@ -6,19 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from screenpick.models import factors, tuning
+from screenpick.models import factors, segments, tuning
 from screenpick.models.als import ImplicitLoss, fit_factors
 from screenpick.models.genre_guess import guess_genres
 from screenpick.models.likes import like_features
+from screenpick.operators.blending import blend_scaled_scores
+from screenpick.operators.collaborative import recommend_collaborative
+from screenpick.operators.content import recommend_content
 from screenpick.operators.hybrid import recommend_hybrid
 from screenpick.operators.ratings import PAIR, RatingSet
-from screenpick.plans.publishing import publish_tuning, published_settings
-from screenpick.queries import learned
+from screenpick.plans.publishing import publish_tuning, published_settings, run_tuned_hybrid
+from screenpick.queries import learned, recommendations_sql
 from screenpick.queries.inputs import load_pairs, load_split
 from screenpick.queries.shared_sql import COOC, GENRES, NEIGHBOURS, RATED, RATERS, SPLIT, ranked
 from screenpick.settings import DEFAULT, Settings
 from screenpick.sources.tables import load, load_movies
-from tests.support import assert_same, grouped, histories, rows, run_sql, unit_profiles
+from tests.support import assert_same, grouped, histories, rows, run_sql, text_lines, unit_profiles
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +48,7 @@ def test_every_bias_is_optimal_given_the_other_side(spark, request, data):
 
 def test_factors_solve_their_equations_however_the_ratings_are_sharded(spark, tiled, odd_dir):
     loss, rated = ImplicitLoss(width=4), histories(odd_dir)
-    fits = [fit_factors(RatingSet.current(load(session, odd_dir, "ratings")), loss, 2) for session in (spark, tiled)]
+    fits = [fit_factors(RatingSet.current(load(session, odd_dir, "ratings")), loss, 0.1) for session in (spark, tiled)]
     whole, sharded = (dict(rows(fit.users)) for fit in fits)
     movie_ids, movies = map(np.array, zip(*rows(fits[1].movies), strict=True))
     for user, seen in rated.items():
@@ -67,7 +70,15 @@ def test_predicted_ratings_beat_the_mean(spark, medium_dir):
 def test_strangers_are_predicted_as_average(spark, split):
     strangers = spark.createDataFrame([(-1, -1)], "user_id bigint, movie_id bigint")
     mean = split.frame.agg(F.avg("rating")).first()[0]
-    assert rows(factors.predict_ratings(split, strangers, n_iterations=1)) == [(-1, -1, pytest.approx(mean))]
+    assert rows(factors.predict_ratings(split, strangers)) == [(-1, -1, pytest.approx(mean))]
+
+
+def test_held_out_values_never_influence_a_prediction(split):
+    def predictions(ratings):
+        return factors.predict_ratings(ratings.where("NOT held_out"), ratings.frame.where("held_out").select(PAIR))
+
+    changed = RatingSet.of(split.frame.withColumn("rating", F.expr("if(held_out, 5.5 - rating, rating)")))
+    assert_same(predictions(changed).toArrow(), predictions(split).toArrow())
 
 
 def test_factor_lists_are_personal_and_hold_up_against_popularity(spark, medium_dir):
@@ -120,15 +131,22 @@ def test_a_rating_has_the_same_features_whether_it_is_known_or_held_out(spark, s
 def test_segments_are_tight_and_distances_are_to_their_means(spark, request, data):
     data_dir = request.getfixturevalue(data)
     users, points = unit_profiles(data_dir)
-    found, segments, distances = map(np.array, zip(*rows(learned.taste_segments(spark, data_dir)), strict=True))
-    assert found.tolist() == users.tolist() and set(segments) == set(range(12))
-    means = np.array([points[segments == segment].mean(axis=0) for segment in range(12)])
+    found, members, distances = map(np.array, zip(*rows(learned.taste_segments(spark, data_dir)), strict=True))
+    assert found.tolist() == users.tolist() and set(members) == set(range(12))
+    means = np.array([points[members == segment].mean(axis=0) for segment in range(12)])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
-    np.testing.assert_allclose(distances, to_means[np.arange(len(users)), segments], atol=1e-9)
-    assert (to_means.argmin(axis=1) == segments).mean() >= 0.95
+    np.testing.assert_allclose(distances, to_means[np.arange(len(users)), members], atol=1e-9)
+    assert (to_means.argmin(axis=1) == members).mean() >= 0.95
     assert (distances**2).sum() <= 0.7 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_allow_any_number_of_genre_tokens(spark):
+    movies = spark.range(12_000).selectExpr("id AS movie_id", "array(concat('own', id), string(id % 2)) AS genres")
+    ratings = spark.range(600).selectExpr("id % 60 AS user_id", "id AS movie_id", "4D AS rating")
+    found = grouped(segments.taste_segments(ratings, movies, n_segments=2).selectExpr("segment", "user_id % 2"))
+    assert sorted(found.values()) == [[(0,)] * 30, [(1,)] * 30]
+
+
 def test_guessed_genres_are_mostly_right(spark, large_dir):
     labels = f"WITH {GENRES} SELECT movie_id, genre FROM vectors WHERE genre NOT IN ('IMAX', '(no genres listed)')"
     known = grouped(run_sql(labels, large_dir))
@@ -149,7 +167,7 @@ def test_held_out_labels_do_not_influence_guesses(spark, odd_dir):
 
 def test_tuning_reports_what_each_setting_really_achieves_and_publishes_the_best(spark, split, odd_dir, tmp_path):
     movies, path = load_movies(spark, odd_dir), str(tmp_path)
-    grid = [Settings(like_threshold=3.5, frozen_weights=True, offset=1.0, collab_power=0.5), DEFAULT]
+    grid = [Settings(like_threshold=3.5, frozen_weights=True, offset=1.0), Settings(blend="scaled"), DEFAULT]
     assert published_settings(spark, path) == DEFAULT
     trials = {tuple(row[:4]): row for row in publish_tuning(tuning.tune_hybrid(split, movies, grid), path).collect()}
     relevant = split.frame.where("held_out AND rating >= 2.5")
@@ -157,3 +175,20 @@ def test_tuning_reports_what_each_setting_really_achieves_and_publishes_the_best
         lists = recommend_hybrid(movies, split.where("NOT held_out"), settings=settings)
         assert trials[astuple(settings)].hits == lists.join(relevant, PAIR).count()
     assert published_settings(spark, path) == max(grid, key=lambda settings: trials[astuple(settings)].recall)
+
+
+def test_the_scaled_blend_equals_scaling_both_full_rankings(spark, split, odd_dir):
+    movies = load_movies(spark, odd_dir)
+    expected = blend_scaled_scores(recommend_content(movies, split, None), recommend_collaborative(split, None))
+    lists = recommend_hybrid(movies, split, settings=Settings(blend="scaled"))
+    assert_same(*(frame.select(*PAIR, "score", "rank").toArrow() for frame in (lists, expected)))
+
+
+def test_the_tuned_job_writes_the_lists_of_the_published_settings(spark, split, odd_dir, tmp_path):
+    publish_tuning(tuning.tune_hybrid(split, load_movies(spark, odd_dir), [DEFAULT]), str(tmp_path / "tuning"))
+    lists = run_tuned_hybrid(spark, odd_dir, str(tmp_path / "tuning"), str(tmp_path / "out"))
+    assert rows(lists.select(lists.columns[6:]).distinct()) == [(2.5, "computed", "product", 101)]
+    assert_same(lists.select(lists.columns[:6]).toArrow(), run_sql(recommendations_sql.HYBRID_LISTS, odd_dir))
+    written = [line.replace("\t", ",").split(",") for line in text_lines(tmp_path / "out" / "scores")]
+    in_order = [(user, *rest) for user, _, *rest in rows(lists.select("user_id", "rank", "movie_id", "score"))]
+    assert [(int(user), int(movie), float(score)) for user, movie, score in written] == in_order

@@ -8,15 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from screenpick.plans import publishing
+from screenpick.plans import erasure, publishing
 from screenpick.plans.catalogue_store import CatalogueStore
 from screenpick.plans.cooccurrence_store import CooccurrenceStore
 from screenpick.plans.profile_store import ProfileStore
 from screenpick.plans.rating_store import RatingStore, save_current_ratings
 from screenpick.queries import upkeep_sql
-from screenpick.sources.scratch import materialize, scratch_path, short_lived_scratch
+from screenpick.sources.scratch import Passes, materialize, scratch_path, short_lived_scratch
 from screenpick.sources.stored import StoredTable, UserTable
-from screenpick.sources.tables import load
+from screenpick.sources.tables import load, load_movies
 from tests.support import assert_same, rows, run_sql, stopped_at
 
 
@@ -74,6 +74,31 @@ def test_scratch_data_lies_in_the_checkpoint_folder_and_only_its_own_is_removed(
     assert lasting.exists() and lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    passes = Passes()
+    first = passes.save(numbers(spark, 1))
+    written = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert rows(passes.save(first.selectExpr("n + 1 AS n"))) == [(2,)] and not written.exists()
+
+
+def test_reading_one_user_opens_only_their_bucket_and_the_recent_additions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "user_id bigint, n int", by_user=True)
+    table.replace(spark.range(1_000).selectExpr("id AS user_id", "1 AS n"))
+    table.add(spark.sql("SELECT 7L AS user_id, 2 AS n"))
+    one = table.read(only=spark.sql("SELECT 7 AS user_id"))
+    assert rows(one) == [(7, 1), (7, 2)] and table.read().count() == 1_001
+    assert (len(one.inputFiles()), len(table.read().inputFiles())) == (2, 9)
+
+
+def test_a_table_forgets_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), "n int").replace(numbers(spark, 0))
+    table = StoredTable(spark, str(tmp_path), "n int")
+    for version, write in enumerate([table.add, table.replace, table.add, table.replace], 1):
+        write(numbers(spark, version))
+    table.forget_before(3)
+    assert table.versions() == [0, 2, 3, 4] and rows(table.read(3)) == [(2,), (3,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -98,6 +123,27 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, odd_dir, tmp_pa
     assert store.rejected.read().where("user_id = 2").count() == 1
 
 
+def test_the_quarantine_keeps_real_repeats_and_takes_each_delivery_once(spark, tmp_path):
+    def invalid(n_rows, user):
+        return spark.range(n_rows).selectExpr(f"{user}L AS user_id", "1L AS movie_id", "9D AS rating", "timestamp(0) AS ts")
+
+    store = RatingStore(spark, str(tmp_path))
+    for delivery in (invalid(3, user=1), invalid(1, user=2), invalid(3, user=1)):
+        store.merge(delivery)
+    assert rows(store.rejected.read().groupBy("user_id").count()) == [(1, 3), (2, 1)]
+
+
+def test_erasing_in_overlapping_batches_leaves_the_store_of_the_other_users(spark, odd_dir, tmp_path):
+    log, tags, users = (load(spark, odd_dir, name) for name in ("ratings", "movie_tags", "target_users"))
+    others = [table.join(users, "user_id", "left_anti") for table in (log, tags)]
+    erasure.save_store(log, tags, load_movies(spark, odd_dir), f"{tmp_path}/0")
+    erasure.save_store(*others, load_movies(spark, odd_dir), f"{tmp_path}/expected")
+    erasure.erase_users(f"{tmp_path}/0", users.where("user_id < 9"), f"{tmp_path}/1")
+    erasure.erase_users(f"{tmp_path}/1", users, f"{tmp_path}/2")
+    for table in ("ratings", "profiles", "cooccurrence", "tags"):
+        assert_same(*(spark.read.parquet(f"{tmp_path}/{store}/{table}").toArrow() for store in ("2", "expected")))
+
+
 def test_merging_an_edition_again_changes_nothing(spark, odd_dir, tmp_path):
     store, lines = CatalogueStore(spark, str(tmp_path)), load(spark, odd_dir, "movie_lines")
     store.movies.replace(load(spark, odd_dir, "movies"))
