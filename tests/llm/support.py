@@ -17,7 +17,7 @@ SCHEMAS = {
 
 ODD_TEXTS = [
     *(None, "", " ", "\t\n\x0b\x0c\r ", "\x00", "a", "A", "a b", "A  b\n", "a b c d", "É", "é", "İ", "i", "ΟΔΟΣ."),
-    *("a b c\x1cd", "é ́e", "😀 😀😀 中文", "﻿a", "it's 'll <|endoftext|>", "x " * 50, "x" * 300),
+    *("a\u00a0b\u2003c\x1cd", "e\u0301 \u0301e", "😀 😀😀 中文", "\ufeffa", "it's 'll <|endoftext|>", "x " * 50, "x" * 300),
 ]
 
 # Names that the operators use for columns of their own, and some that need quoting.

@@ -48,7 +48,8 @@ def test_the_template_and_its_loss_mask_by_hand(spark):
     text = f"{START}user\nHi <\\|{END}\n{START}assistant\nYes 😀{END}\n"
     rendered = format_chats(spark.createDataFrame(events, EVENTS))
     assert plan_of(rendered).count("hashpartitioning") == 1
-    assert rows(rendered.drop("segment")) == [(1, 2, text, [{"start": 56, "end": 61}]), (None, 1, f"{START}\n{END}\n", [])]
+    expected = [(1, 2, text, [{"start": 56, "end": 61}]), (None, 1, f"{START}\n{END}\n", [])]
+    assert rows(rendered.drop("segment")) == expected
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
@@ -64,7 +65,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_repeated_tied_and_null_turns_all_stay(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, None, None), (1, -5_000, "x", "")]
+    turns = [(1, None, "user", "last"), *[(1, 0, "user", "b")] * 2, (1, 0, None, None), (1, -5_000, "x", "")]
     segments = rows(format_chats(transcript_events(spark.createDataFrame(turns, TURNS))).select("segment", "text"))
     expected = [("x", ""), ("", ""), ("user", "b"), ("user", "b"), ("user", "last")]
     assert parse_turns("".join(text for _, text in segments)) == expected

@@ -76,7 +76,8 @@ def test_quality_generalises_to_unseen_words_and_judges_the_whole_text(spark):
         return " ".join([words, [word.upper() for word in words], sorted(words[:6] * 8)][how])
 
     texts = [spoiled(prose(50, seed=n), n % 3) for n in range(120)]
-    model = train_quality(frame(spark, enumerate(texts)), frame(spark, [(n, int(n % 3 == 0)) for n in range(120)], "labels"))
+    labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(120)], "labels")
+    model = train_quality(frame(spark, enumerate(texts)), labels)
     unseen = prose(2_000, seed=0, n_distinct=10**8)
     probes = [spoiled(unseen, how) for how in range(3)]
     good, *poor = scores_of(spark, score_quality, model, *probes, " ".join([probes[0], *[probes[1]] * 9]))

@@ -54,7 +54,8 @@ def test_supplied_documents_are_packed_whole_and_nearly_perfectly(spark, medium_
 def test_odd_rows_survive_small_buffers_and_a_deep_tree(spark, vocabulary):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, " ".join(prose(20_000, seed=1)), *("a " * n for n in (62, 63, 64, 127))]
-    records = [(n % 150 or None, text) for n, text in enumerate(texts + ["a " * draw.randrange(50) for _ in range(200)])]
+    texts += ["a " * draw.randrange(50) for _ in range(200)]
+    records = [(n % 150 or None, text) for n, text in enumerate(texts)]
     docs = with_clashing_columns(frame(spark, records + records[:9])).repartition(7)
     pieces = pack_documents(docs, vocabulary, Packing(capacity=64, buffer_tokens=100, fan_in=2, carry=3))
     expected = sorted(cut_by_hand(records + records[:9], vocabulary, 64), key=repr)

@@ -62,8 +62,9 @@ def test_a_stopped_or_impossible_batch_changes_nothing(spark, counts, tmp_path):
 
 def test_a_stream_that_replays_its_batch_counts_it_once(spark, counts, tmp_path):
     inserted(counts).write.parquet(f"{tmp_path}/changes")
-    rollup, changes = TokenRollup(spark, f"{tmp_path}/totals"), spark.readStream.schema(TOTALS).load(f"{tmp_path}/changes")
+    rollup = TokenRollup(spark, f"{tmp_path}/totals")
+    writer = spark.readStream.schema(TOTALS).load(f"{tmp_path}/changes").writeStream.foreachBatch(rollup.commit)
     for checkpoint in ("first", "lost"):
-        writer = changes.writeStream.foreachBatch(rollup.commit).option("checkpointLocation", f"{tmp_path}/{checkpoint}")
+        writer.option("checkpointLocation", f"{tmp_path}/{checkpoint}")
         writer.trigger(availableNow=True).start().awaitTermination()
     assert rows(rollup.totals()) == recounted(counts)

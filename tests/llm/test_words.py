@@ -9,7 +9,7 @@ from screenpick.llm.tokenizing import Encoder, Vocabulary
 from screenpick.llm.words import Words, runs
 from tests.llm.support import ODD_TEXTS, spaced_words, stored
 
-PIECES = st.sampled_from([*filter(None, ODD_TEXTS), " ", "  ", "\n", " ", "\u0085", "'s", "1", "."])
+PIECES = st.sampled_from([*filter(None, ODD_TEXTS), " ", "  ", "\n", "\u00a0", "\u0085", "'s", "1", "."])
 TEXTS = st.lists(st.lists(PIECES | st.text(max_size=3), max_size=8).map("".join), max_size=6)
 
 
