@@ -42,7 +42,8 @@ def top_candidates(
     if not n_unsettled:
         return lists
     unsettled = broadcast_if_small(unsettled, n_unsettled)
-    in_full = rank_candidates([s.for_rows(unsettled) for s in signals], rules, size.part(n_unsettled), k, **order)
+    signals = [signal.for_rows(unsettled) for signal in signals]
+    in_full = rank_candidates(signals, rules, Shape(signals[0].entries.count(), n_unsettled, size.cols), k, **order)
     return lists.join(unsettled, "row", "left_anti").select(lists.columns).unionByName(in_full)
 
 

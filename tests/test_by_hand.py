@@ -9,7 +9,8 @@ from pytest import approx
 from screenpick.queries import backtests, delivered_scores, graphs, recommendations, reporting
 from tests.support import rows, write_tables
 
-MOVIES = [(movie, None, genres) for movie, genres in enumerate(["War", "War", "Crime", "Crime|War", "Crime", "Noir"], 1)]
+GENRES = ["War", "War", "Crime", "Crime|War", "Crime", "Noir"]
+MOVIES = [(movie, None, genres) for movie, genres in enumerate(GENRES, 1)]
 
 
 def log_of(**users):
@@ -72,9 +73,10 @@ def test_collaborative_reasons_add_up_to_the_score(answer):
 
 def test_content_reasons_add_up_to_the_score_above_its_offset(answer):
     found = answer(recommendations.explain_content, ratings=log_of(u1={1: 5, 2: 5, 3: 1}))
-    part = log(6 / 3) / sqrt(2)
-    expected = [(4, "Crime", -part, part), (4, "War", 2 * part, part), (5, "Crime", -log(2), -log(2)), (6, "Noir", 0, 0)]
-    assert found == [(1, movie, genre, approx(share, abs=1e-6), approx(101 + fit)) for movie, genre, share, fit in expected]
+    idf = log(6 / 3)
+    half = idf / sqrt(2)
+    parts = [(4, "Crime", -half, half), (4, "War", 2 * half, half), (5, "Crime", -idf, -idf), (6, "Noir", 0, 0)]
+    assert found == [(1, *entry, approx(share, abs=1e-6), approx(101 + fit)) for *entry, share, fit in parts]
 
 
 def test_walk_rank_of_a_path_of_three(answer):

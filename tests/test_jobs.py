@@ -132,7 +132,7 @@ def test_a_stopped_chain_resumes_with_the_unfinished_jobs(spark, run, movies, ra
 
 
 @pytest.mark.parametrize("killed", [False, True])
-def test_an_interrupted_chain_ends_with_the_folders_of_a_clean_run(spark, movies, ratings, tmp_path, monkeypatch, killed):
+def test_an_interrupted_chain_ends_like_a_clean_run(spark, movies, ratings, tmp_path, monkeypatch, killed):
     def interrupt(*_):
         raise KeyboardInterrupt
 
@@ -175,7 +175,8 @@ def test_content_lists_within_a_scope_use_whole_histories(spark, movies, ratings
     scope = Scope(spark.createDataFrame([(2,), (2,), (7,)], "user_id bigint"), IdRange(1, 50))
     current = RatingSet.current(text.read_ratings(spark, ratings))
     lists = recommend_content(text.read_movies(spark, movies), current, None, FROZEN, scope)
-    assert rows(lists.selectExpr("rank", "movie_id", "round(score, 6)")) == [(1, 2, 101), (2, 5, 101), (3, 4, 100.856445)]
+    expected = [(1, 2, 101), (2, 5, 101), (3, 4, 100.856445)]
+    assert rows(lists.selectExpr("rank", "movie_id", "round(score, 6)")) == expected
 
 
 def test_exported_files_are_renumbered_quoted_and_readable_by_the_jobs(spark, tmp_path):
@@ -188,7 +189,7 @@ def test_exported_files_are_renumbered_quoted_and_readable_by_the_jobs(spark, tm
         movie_links=[(9, "007", None)],
     )
     export.export_dataset(spark, data_dir, str(tmp_path / "out"), min_ratings=2)
-    assert {name: text_lines(tmp_path / "out" / f"{name}.csv")[1:] for name in ("ratings", "tags", "movies", "links")} == {
+    assert {file.stem: text_lines(file)[1:] for file in (tmp_path / "out").iterdir()} == {
         "ratings": ["1,2,2.0,-1", "1,9,1.0,", "2,9,0.5,", "2,10,4.0,"],
         "tags": ['2,4," a,""b",'],
         "movies": ['4,"One, Two",War', "9,,"],

@@ -3,7 +3,20 @@
 import re
 from pathlib import Path
 
+import pytest
+
+from screenpick.matrix import scoring
+from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.scoring import Signal, score_marked
+from screenpick.matrix.tiling import Shape, by_tile
+from screenpick.operators import joins
+from screenpick.operators.collaborative import recommend_collaborative
+from screenpick.operators.graph import dense_core, rating_components
+from screenpick.operators.ratings import RatingSet
+from screenpick.operators.similarity import similar_by_audience
+from screenpick.operators.tags import movie_tag_vectors
 from screenpick.queries import all_queries, delivered_scores, likeness, steps
+from screenpick.sources import scratch
 from tests.support import plan_of
 
 
@@ -28,6 +41,75 @@ def test_all_turns_of_diversifying_share_one_shuffle_by_user(spark, small_dir):
     assert len(re.findall(r"hashpartitioning\(user_id#\w+, \d+\)", plan)) == 1
 
 
+@pytest.mark.parametrize("query", [steps.collaborative_scores_in_scope, steps.content_scores_in_scope])
+def test_unranked_scores_are_neither_ordered_nor_numbered(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "rangepartitioning" not in plan and "Window" not in plan
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """How many entries each scoring pass shuffles to its tiles."""
+    counts = []
+
+    def counted(frame, *tiling):
+        if "row" in frame.columns:
+            counts.append(frame.count())
+        return by_tile(frame, *tiling)
+
+    monkeypatch.setattr(scoring, "by_tile", counted)
+    return counts
+
+
+def test_with_forty_thousand_movies_a_rating_is_shuffled_only_a_few_times(spark, sent):
+    popular = "floor(pow(300, pmod(xxhash64(id, n), 1000) / 1000))"
+    movies = f"explode(array_union(array(2 * id, 2 * id + 1), transform(sequence(1, 5), n -> {popular}))) AS movie_id"
+    ratings = RatingSet.of(spark.range(20_000).selectExpr("id AS user_id", movies, "4D AS rating"))
+    assert recommend_collaborative(ratings).count() == 200_000
+    assert sum(sent) <= 4 * ratings.shape.cells
+
+
+def test_a_row_goes_only_to_the_panels_of_its_marked_candidates(tiled, sent):
+    model = Matrix.from_cells(tiled.range(10_000).selectExpr("id div 100", "id % 100", "1"), Shape.dense(100, 100))
+    entries = tiled.range(100).selectExpr("id AS row", "id AS feature", "2 AS fit")
+    signals = [Signal(entries, model), Signal(entries.drop("fit"), marks=True)]
+    assert score_marked(signals, Shape(200, 100, 100)).where("fit = 2").count() == 100
+    assert sent == [200]
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (lambda rows: rating_components(rows.drop("tag")), ["component_id"]),
+        (lambda rows: dense_core(rows, min_movies=1, min_users=2), ["movie_id"]),
+        (lambda rows: similar_by_audience(RatingSet.of(rows)), ["movie_id"]),
+        (movie_tag_vectors, ["tag", "movie_id"]),
+    ],
+    ids=["components", "core", "audiences", "tags"],
+)
+def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, monkeypatch, job, keys):
+    session, plans, save = spark.newSession(), [], scratch.save_table
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in {
+        "coalescePartitions.enabled": "false",
+        "advisoryPartitionSizeInBytes": "1k",
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(f"spark.sql.adaptive.{name}", value)
+
+    def run(frame):
+        frame.toArrow()
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(scratch, "save_table", lambda frame, path: save(run(frame), path))
+    hot = "stack(2, 0L, string(id), id + 1, 'common') AS (movie_id, tag)"
+    run(job(session.range(4_000).selectExpr("id AS user_id", hot)))
+    assert set(keys) <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", "".join(plans)))
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
     assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(all_queries())

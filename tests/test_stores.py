@@ -16,7 +16,7 @@ from screenpick.plans.rating_store import RatingStore, save_current_ratings
 from screenpick.queries import upkeep_sql
 from screenpick.sources.scratch import Passes, materialize, scratch_path, short_lived_scratch
 from screenpick.sources.stored import StoredTable, UserTable
-from screenpick.sources.tables import load, load_movies
+from screenpick.sources.tables import RATING_SCHEMA, load, load_movies
 from tests.support import assert_same, rows, run_sql, stopped_at
 
 
@@ -125,7 +125,7 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, odd_dir, tmp_pa
 
 def test_the_quarantine_keeps_real_repeats_and_takes_each_delivery_once(spark, tmp_path):
     def invalid(n_rows, user):
-        return spark.range(n_rows).selectExpr(f"{user}L AS user_id", "1L AS movie_id", "9D AS rating", "timestamp(0) AS ts")
+        return spark.createDataFrame([(user, 1, 9.0, None)] * n_rows, RATING_SCHEMA)
 
     store = RatingStore(spark, str(tmp_path))
     for delivery in (invalid(3, user=1), invalid(1, user=2), invalid(3, user=1)):
