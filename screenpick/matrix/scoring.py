@@ -62,9 +62,9 @@ class Signal:
         scores = self.entries.columns[2:] if self.model or not self.marks else []
         return Role(scores, self.marks, form, self.floor if self.bounded else None)
 
-    def for_rows(self, rows: DataFrame, how: str = "left_semi") -> Self:
-        """The signal for just the rows that a frame lists in ``row``, or with ``left_anti`` for all others."""
-        return replace(self, entries=self.typed_entries().join(rows, "row", how))
+    def for_rows(self, rows: DataFrame) -> Self:
+        """The signal for just the rows that a frame lists in ``row``."""
+        return replace(self, entries=self.typed_entries().join(rows, "row", "left_semi"))
 
     def typed_entries(self) -> DataFrame:
         row, feature = self.entries.columns[:2]
@@ -81,6 +81,7 @@ def rank_candidates(
     decimals: int | None = None,
     details: Sequence[str] = (),
     tiebreak: str | None = None,
+    twins: bool = False,
 ) -> DataFrame:
     """Each row's ``k`` best unmarked candidates, as ``(rule, row, col, *details, score, rank)``.
 
@@ -89,6 +90,7 @@ def rank_candidates(
     ``tiebreak``, both descending, and then by id. ``size`` is that of the signals' entries.
 
     With ``k=None`` all candidates are ranked, and the partitions come in order of row and rank.
+    ``twins`` says that many candidates have equal columns in a dense model, so that few of them need scoring.
     """
     grid = _Grid.of(signals, size, k, len(rules))
     names = [*details, "score"]
@@ -102,7 +104,7 @@ def rank_candidates(
             yield [np.full(len(rows), number), step.row_ids[rows], step.col_ids[cols], *values, rank]
 
     fields = {"rule": "int", "row": "bigint", "col": "bigint", **dict.fromkeys(names, "double"), "rank": "int"}
-    ranked = _map_tiles(signals, grid, grid.shards(signals, in_order=k is None), best, fields)
+    ranked = _map_tiles(signals, grid, grid.shards(signals, in_order=k is None), best, fields, k if twins else None)
     shards_per_part = ceil(grid.n_shards / _MOST_ORDERED_PARTS) if k is None else 1
     if grid.n_panels == shards_per_part == 1:
         return ranked.drop("shard")
@@ -202,6 +204,7 @@ def _map_tiles(
     shards: GroupedData,
     pick: Callable[[Step], Iterator[list]],
     fields: dict[str, str],
+    n_twins: int | None = None,
 ) -> DataFrame:
     """Bring every shard and panel together; returns the ``fields`` that ``pick`` yields, and the ``shard``."""
     roles, n_panels = [signal.role for signal in signals], grid.n_panels
@@ -209,7 +212,7 @@ def _map_tiles(
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()})
 
     def score_tile(entries: pa.Table, blocks: pa.Table) -> pa.Table:
-        parts = [part for step in steps(entries, blocks, roles) for part in pick(step)]
+        parts = [part for step in steps(entries, blocks, roles, n_twins) for part in pick(step)]
         if not parts:
             return schema.empty_table()
         columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]

@@ -48,7 +48,7 @@ class _DensePanel:
         used, features = np.unique(features, return_inverse=True)
         dense = np.zeros((len(weights), n_rows, len(used)))
         dense[:, rows, features] = weights
-        scores = dense @ (self.cells[used] if cols is None else self.cells[np.ix_(used, cols)])
+        scores = dense @ (self.cells[used] if cols is None else self.cells[used].take(cols, axis=1))
         if self.floor is not None:
             scores[:, :, 0] = np.maximum(np.abs(dense) @ self.cells[used, 0], self.floor)
         return scores
@@ -105,22 +105,35 @@ class _Product:
 
 
 class Step(NamedTuple):
-    """A few of a tile's rows, beginning at ``start``, against all of its candidates."""
+    """A few of a tile's rows, beginning at ``start``, against the candidates at ``cols``."""
 
     products: list[_Product]
     start: int
     row_ids: np.ndarray
     col_ids: np.ndarray
     marked: np.ndarray
+    cols: Cols = None
 
     def scores(self, cols: Cols = None) -> Scores:
-        """All signals' scores, for the candidates at ``cols`` only if given."""
+        """All signals' scores, for the tile's candidates at ``cols`` if given."""
+        cols = self.cols if cols is None else cols
         parts = (product.scores(self.start, self.start + len(self.row_ids), cols) for product in self.products)
         return {name: score for part in parts for name, score in part.items()}
 
 
-def steps(entries: pa.Table, blocks: pa.Table, roles: Sequence[Role]) -> Iterator[Step]:
-    """Walk through a tile. Both tables say in ``signal`` which of the ``roles`` a row belongs to."""
+def _twins(panels: Sequence[_DensePanel]) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate, a number shared by all with the same columns, and how many of those precede it."""
+    kind = np.unique(np.vstack([panel.cells for panel in panels]), axis=1, return_inverse=True)[1].ravel()
+    order, place = np.argsort(kind, kind="stable"), np.empty_like(kind)
+    place[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+    return kind, place
+
+
+def steps(entries: pa.Table, blocks: pa.Table, roles: Sequence[Role], n_twins: int | None = None) -> Iterator[Step]:
+    """Walk through a tile. Both tables say in ``signal`` which of the ``roles`` a row belongs to.
+
+    With ``n_twins``, a step has only enough of the candidates with equal columns to leave each row that many.
+    """
 
     def of_signal(table: pa.Table, number: int) -> pa.Table:
         return table.filter(pc.equal(table["signal"], number))
@@ -134,14 +147,22 @@ def steps(entries: pa.Table, blocks: pa.Table, roles: Sequence[Role]) -> Iterato
         return
     # Each model is let go as soon as its panel is built.
     products = [_Product(of_signal(entries, n), models.pop(0), role, row_ids, col_ids) for n, role in enumerate(roles)]
-    n_rows = min(max(_CELLS_PER_STEP // len(col_ids), _FEWEST_ROWS), _MOST_ROWS)
+    scoring, width = [product for product in products if product.role.scores], len(col_ids)
+    if n_twins:
+        kind, place = _twins([product.panel for product in scoring])
+        width = np.count_nonzero(place < n_twins)
+    n_rows = min(max(_CELLS_PER_STEP // width, _FEWEST_ROWS), _MOST_ROWS)
     for start in range(0, len(row_ids), n_rows):
         rows = row_ids[start : start + n_rows]
         marked = np.zeros((len(rows), len(col_ids)), bool)
         for product in products:
             if product.role.marks:
                 product.mark(start, marked)
-        yield Step([product for product in products if product.role.scores], start, rows, col_ids, marked)
+        if n_twins:
+            cols = np.flatnonzero(place < n_twins + np.bincount(kind[marked.any(axis=0)], minlength=len(kind))[kind])
+            yield Step(scoring, start, rows, col_ids[cols], marked.take(cols, axis=1), cols)
+        else:
+            yield Step(scoring, start, rows, col_ids, marked)
 
 
 def best_cells(

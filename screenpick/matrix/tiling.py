@@ -62,10 +62,6 @@ class Shape(NamedTuple):
     def dense(cls, rows: int, cols: int) -> Self:
         return cls(rows * cols, rows, cols)
 
-    def part(self, n_rows: int) -> Self:
-        """An upper bound on the size of some of the rows, which may well be the longest."""
-        return self._replace(cells=min(self.cells, n_rows * self.cols), rows=min(self.rows, n_rows))
-
 
 def each_of(count: Column | int) -> Column:
     """Repeat a row with the numbers 0 to ``count - 1``."""

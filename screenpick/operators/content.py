@@ -14,9 +14,9 @@ from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.scoring import Rule, Signal, rank_candidates, score_unmarked
 from screenpick.matrix.tiling import Shape
-from screenpick.operators.joins import broadcast_if_small, large
+from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weight_profiles, weighted_vectors, with_idf
-from screenpick.operators.ranking import as_lists, top_k
+from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Ids, Scope, restrict_scope, served
 from screenpick.settings import DEFAULT, LIST_LENGTH, SCORE_DECIMALS, Settings
@@ -25,37 +25,32 @@ from screenpick.sources.scratch import materialize
 # Matrices have numeric ids, so a genre goes by its 64-bit hash.
 GENRE_ID = "xxhash64(genre) AS genre_id"
 
-# Of the movies with the same genres, this many more than a list can hold are scored for everyone.
-_SPARES = 4
-
 
 @dataclass(frozen=True)
 class GenreModel:
-    """What content scoring needs of a catalogue: vectors for profiles, and weighted genres by candidates.
-
-    ``cells`` also has each candidate's ``kind``, its list of genres, and its ``place`` by id among that kind.
-    """
+    """What content scoring needs of a catalogue: vectors for profiles, and weighted genres by candidates."""
 
     vectors: DataFrame
-    cells: DataFrame
-    shape: Shape
+    matrix: Matrix
     settings: Settings
 
     @classmethod
     def of(cls, movies: DataFrame, settings: Settings = DEFAULT, candidates: Ids = None) -> Self:
-        offered = restrict_scope(movies, movies=candidates).withColumn("kind", F.expr("xxhash64(sort_array(genres))"))
-        placed = movie_vectors(top_k(offered, ["kind"], ["movie_id"], None), "kind", "rank", keep_empty=True)
-        weighted = with_idf(placed, movies, settings.frozen_weights)
-        cells = materialize(weighted.selectExpr(GENRE_ID, "movie_id", "idf * weight AS value", "kind", "rank AS place"))
-        return cls(movie_vectors(movies, keep_empty=True), cells, Shape.of(cells, "genre_id", "movie_id"), settings)
+        vectors = movie_vectors(movies, keep_empty=True)
+        offered = restrict_scope(vectors, movies=candidates)
+        cells = with_idf(offered, movies, settings.frozen_weights).selectExpr(GENRE_ID, "movie_id", "idf * weight")
+        return cls(vectors, Matrix.from_cells(cells, Shape.of(offered, "genre", "movie_id")), settings)
+
+    def materialized(self) -> Self:
+        """The same model, computed once for many uses."""
+        return replace(self, matrix=self.matrix.materialized())
 
     def profiles(self, ratings: DataFrame) -> DataFrame:
         return user_profiles(ratings, self.vectors, self.settings.like_threshold)
 
     def signal(self, profiles: DataFrame) -> Signal:
         """The content score without its offset, as the score ``fit``."""
-        matrix = Matrix.from_cells(self.cells.select("genre_id", "movie_id", "value"), self.shape)
-        return Signal(profiles.selectExpr("user_id", GENRE_ID, "affinity AS fit"), matrix)
+        return Signal(profiles.selectExpr("user_id", GENRE_ID, "affinity AS fit"), self.matrix)
 
     def rule(self) -> Rule:
         offset = self.settings.offset
@@ -71,26 +66,12 @@ class GenreModel:
     ) -> DataFrame:
         """``(user_id, movie_id, score, rank)``; ``profiles`` spares building them if they are at hand.
 
-        Movies of one kind score alike and the lowest ids win, so in a top list the first few stand for them
-        all. That fails only for a user who has rated more than the spares among those, and who is scored in full.
+        Movies with the same genres score alike and the lowest ids win, so only the first few of them are scored.
         """
-        profiles = self.profiles(ratings.frame) if profiles is None else profiles
+        fit = self.signal(self.profiles(ratings.frame) if profiles is None else profiles)
         seen = Signal(ratings.frame.select(PAIR), marks=True)
-
-        def ranked(signals: list[Signal], size: Shape) -> DataFrame:
-            return as_lists(rank_candidates(signals, [self.rule()], size, k, decimals=SCORE_DECIMALS))
-
-        if k is None:
-            return ranked([self.signal(profiles), seen], ratings.shape)
-        contenders = replace(self, cells=self.cells.where(F.col("place") <= k + _SPARES))
-        kinds = broadcast_if_small(contenders.cells.select("movie_id", "kind").distinct(), self.shape.cells)
-        used_up = ratings.frame.join(kinds, "movie_id").groupBy("user_id", "kind").count()
-        avid = materialize(used_up.where(F.col("count") > _SPARES).selectExpr("user_id AS row"))
-        n_avid = avid.count()
-        avid = broadcast_if_small(avid, n_avid)
-        short = [signal.for_rows(avid, "left_anti") for signal in (contenders.signal(profiles), seen)]
-        in_full = [signal.for_rows(avid) for signal in (self.signal(profiles), seen)]
-        return ranked(short, ratings.shape).union(ranked(in_full, ratings.shape.part(n_avid)))
+        ranked = rank_candidates([fit, seen], [self.rule()], ratings.shape, k, decimals=SCORE_DECIMALS, twins=True)
+        return as_lists(ranked)
 
 
 def recommend_content(
@@ -153,7 +134,7 @@ def audience_for_unrated_movies(movies: DataFrame, ratings: RatingSet, k: int =
     model = GenreModel.of(movies)
     profiles = Matrix.from_cells(
         weight_profiles(model.profiles(ratings.frame), movies).selectExpr(GENRE_ID, "user_id", "affinity"),
-        Shape(ratings.shape.cells, model.shape.rows, ratings.shape.rows),
+        Shape(ratings.shape.cells, model.matrix.shape.rows, ratings.shape.rows),
     )
     size = Shape.of(list_vectors, "movie_id", "genre")
     audiences = rank_candidates([Signal(weights, profiles)], [model.rule()], size, k, decimals=SCORE_DECIMALS)

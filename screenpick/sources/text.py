@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenpick.operators.joins import lookup
+from screenpick.operators.joins import broadcast_if_small, large
 from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, parse_score_lines, scores_in
 from screenpick.sources.tables import with_genre_lists
 
-_POSITION = """struct(_metadata.file_path AS file, _metadata.file_block_start AS split,
-                      monotonically_increasing_id() AS n) AS position"""
-
 
 def _named_lines(text: DataFrame, file_name: Column | None, *more: Column) -> DataFrame:
     name = F.col("_metadata.file_name") if file_name is None else file_name
@@ -28,7 +25,10 @@ def stream_lines(spark: SparkSession, folder: str, file_name: Column | None = No
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with a ``position`` that sorts lines by file, then by place in the file."""
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True), None, F.expr(_POSITION))
+    position = F.expr(
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS n)"
+    )
+    return _named_lines(spark.read.text(path, recursiveFileLookup=True), None, position.alias("position"))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -53,20 +53,21 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return scores_in(read_lines(spark, path))
 
 
-def read_ranked_scores(spark: SparkSession, path: str) -> DataFrame:
+def read_ranked_scores(spark: SparkSession, path: str, n_users: int | None = None) -> DataFrame:
     """Like :func:`read_written_scores`, with ``rank`` counting each user's lines, which must be consecutive.
 
     A first pass finds where each user's lines start in each file split. A line's rank then follows from
-    its position, so the lines are not sorted, and a user with very many is never gathered in one task.
+    its position, so a user with very many lines is never gathered in one task.
+    If ``n_users`` says that they are few, the lines are not shuffled either.
     """
-    scores = read_written_scores(spark, path, _POSITION).select("*", "position.*")
-    before = Window.partitionBy("user_id").orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
+    place = "_metadata.file_name AS file", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS n"
+    scores = read_written_scores(spark, path, *place)
     runs = scores.groupBy("user_id", "file", "split").agg(F.min("n").alias("first"), F.count("*").alias("n_lines"))
-    origin = F.col("first") - F.coalesce(F.sum("n_lines").over(before), F.lit(0)) - 1
-    run = F.xxhash64("file", "split").alias("run")
-    origins = lookup(runs.select("user_id", run, origin.alias("origin")))
-    ranked = scores.select("*", run).join(origins, ["user_id", "run"])
-    return ranked.selectExpr("user_id", "movie_id", "score", "int(n - origin) AS rank")
+    earlier = F.sum("n_lines").over(Window.partitionBy("user_id").orderBy("file", "split")) - F.col("n_lines")
+    runs = runs.select(F.col("user_id").alias("owner"), "first", "n_lines", earlier.alias("earlier"))
+    runs = large(runs) if n_users is None else broadcast_if_small(runs, n_users)
+    ranked = scores.join(runs, F.expr("user_id = owner AND n >= first AND n < first + n_lines"), "left")
+    return ranked.selectExpr("user_id", "movie_id", "score", "int(n - first + earlier + 1) AS rank")
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
