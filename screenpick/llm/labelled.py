@@ -21,10 +21,14 @@ _BATCH_BYTES = 2**21
 
 @dataclass(frozen=True)
 class Sample:
-    """The bounds on what a classifier learns from: so many labelled documents, whole, of so many bytes in all."""
+    """The bounds on what a classifier learns from: so many labelled documents, whole, of so many bytes in all.
+
+    Where the bounds bind, a document labelled 1 is drawn ``positive_odds`` times as readily as another.
+    """
 
     max_rows: int = 20_000
     max_bytes: int = 2**24
+    positive_odds: float = 1.0
 
 
 def fit_on_sample(
@@ -50,9 +54,10 @@ def fit_on_sample(
 
     known = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
     lots = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = materialize(lots.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(sample.max_rows))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.pow(F.lit(sample.positive_odds), "label")
+    drawn = materialize(lots.withColumn("lot", lot).orderBy("lot").limit(sample.max_rows))
     joined = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
-    examples = joined.groupBy("lot", "label").agg(F.max("text").alias("text"))
+    examples = joined.groupBy("doc_id", "lot", "label").agg(F.max("text").alias("text"))
     for row in examples.coalesce(1).sortWithinPartitions("lot").mapInArrow(train, "model binary").collect():
         return dict(np.load(io.BytesIO(row.model)))
     return fit(pa.array([], pa.string()), np.empty(0, np.int64))

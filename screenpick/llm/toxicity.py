@@ -39,7 +39,7 @@ class ToxicityTraining:
     ``l1`` and ``l2`` weigh against the summed loss, and ``pairing`` against the mean loss.
     """
 
-    sample: Sample = Sample()
+    sample: Sample = Sample(positive_odds=3)
     identity_terms: Groups = IDENTITY_TERMS
     pairing: float = 1.0
     min_evidence: float = 3.0
