@@ -21,11 +21,14 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= _MOST_BROADCAST_ROWS else large(frame)
 
 
-def lookup(per_key: DataFrame) -> DataFrame:
+def lookup(per_key: DataFrame, at_most: int | None = None) -> DataFrame:
     """Prepare a few narrow figures per key for a join with rows among which one key may be hot.
 
     Adaptive execution cannot split a key while the other side is still being aggregated by it.
-    Once that side is saved, it is broadcast if small, and otherwise the hot key is split.
+    Once that side is saved, it is broadcast if small, and otherwise the hot key is split. If
+    ``at_most`` already proves it small, it need not be saved.
     """
+    if at_most is not None and at_most <= _MOST_BROADCAST_ROWS:
+        return F.broadcast(per_key)
     saved = materialize(per_key)
     return broadcast_if_small(saved, saved.count())
