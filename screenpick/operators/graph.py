@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import is_like
 from screenpick.matrix.blocks import Block, Matrix
-from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import recommend_from_links
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.joins import lookup

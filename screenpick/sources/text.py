@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenpick.operators.joins import broadcast_if_small, large
-from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, parse_score_lines, scores_in
+from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, scores_in
 from screenpick.sources.tables import with_genre_lists
 
 
