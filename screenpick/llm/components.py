@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.operators.joins import broadcast_if_small
-from screenpick.sources.scratch import materialize
+from screenpick.operators.joins import lookup
+from screenpick.sources.scratch import Passes, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself jumps to that one's lowest. Paths halve and links never multiply, so a star or a long chain
     takes few passes, and no task sees a whole component. It ends when a pass moves nothing.
     """
-    links = links.toDF("a", "b").where("a != b")
-    edges = materialize(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
+    links, passes = links.toDF("a", "b").where("a != b"), Passes()
+    edges = passes.save(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
     n_edges = edges.count()
     while True:
-        lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("root")))
-        own, parents = (broadcast_if_small(side, n_edges) for side in (lowest, lowest.toDF("parent", "above")))
-        edges = materialize(
-            edges.join(own, "node")
-            .join(parents, "parent", "left")
+        lowest = lookup(edges.groupBy("node").agg(F.min("parent").alias("root")), n_edges)
+        edges = passes.save(
+            edges.join(lowest, "node")
+            .join(lowest.toDF("parent", "above"), "parent", "left")
             .selectExpr(
                 "if(parent = root, node, parent) AS node",
                 "if(parent = root, coalesce(above, parent), root) AS parent",
@@ -30,4 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         )
         if not edges.where("moved").count():
-            return lowest
+            return materialize(edges.selectExpr("node", "parent AS root").distinct())

@@ -61,24 +61,27 @@ class Matching:
         return [int(np.searchsorted(posterior(n), doubt)) for n in looks]
 
 
-def sketch(texts: pa.Array, matching: Matching) -> tuple[list[int], list[bytes | None], pa.Array]:
-    """Each text's number of distinct shingles, a 128-bit digest of that set, and its signature.
-
-    A text without words has no digest and an empty signature.
-    """
+def hashed_sets(texts: pa.Array, matching: Matching) -> list[np.ndarray]:
+    """The sorted 64-bit hashes of each text's distinct shingles."""
     words = Words.of(texts)
     columns, bounds = _shingles(words, matching.shingle_words)
     word_hashes = np.append(words.hashes(), np.uint64(1))
-    hashes = reduce(combine, (word_hashes[codes] for codes in columns), np.uint64(0))
-    sets = _distinct(hashes, bounds)
+    return _distinct(reduce(combine, (word_hashes[codes] for codes in columns), np.uint64(0)), bounds)
+
 
-    filled = np.diff(bounds) > 0
-    starts, narrow = bounds[:-1][filled], (hashes >> np.uint64(32)).astype(np.uint32)
+def sketch(texts: pa.Array, matching: Matching) -> tuple[np.ndarray, list[bytes | None], pa.Array]:
+    """Each text's number of distinct shingles, a 128-bit digest of that set, and its signature.
+
+    A text without words has no digest and an empty signature.
+    """
+    sets = hashed_sets(texts, matching)
+    sizes = np.array(list(map(len, sets)))
+    starts, narrow = offsets(sizes)[:-1][sizes > 0], (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     multipliers = (xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(matching.n_hashes))
     minima = np.stack([np.minimum.reduceat(narrow * np.uint32(by), starts) for by in multipliers], axis=1)
     signatures = (combine(minima.astype(np.uint64), np.uint64(1)) >> np.uint64(48)).astype(SIGNATURE_TYPE)
     digests = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
-    return list(map(len, sets)), digests, binaries(signatures.ravel(), offsets(filled) * matching.n_hashes)
+    return sizes, digests, binaries(signatures.ravel(), offsets(sizes > 0) * matching.n_hashes)
 
 
 def plausible_pairs(signatures: np.ndarray, wanted: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:

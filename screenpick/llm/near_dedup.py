@@ -5,12 +5,14 @@ are dealt into *blocks* of bounded size, and a task compares one block with itse
 It first sees signatures only and prunes; texts are fetched just for the documents with a pair left.
 
 1. Equal shingle sets merge, so that copies take part once.
-2. Each document joins the smallest id that it shares a bucket with, its *home*, which is copied into
-   all of that home's blocks. This settles an ordinary group, and one of a billion near copies, in one pass.
-3. Buckets that still span several components and blocks are compared in full, across components only.
-
-So no candidate is capped or skipped unless its two documents are already connected. Work is quadratic
-only among documents that share buckets without being connected, and it is then spread over many tasks.
+2. Each document visits its *home*, the smallest id in all its buckets, and also that of its smallest bucket if
+   this is small. A home is copied into each of its blocks. That settles even a billion near copies in one pass.
+3. A bucket crowded with unconnected documents comes from a common passage. Its members can be linked only
+   if enough of their shingles occur in another component at all, which one count decides for all of them.
+4. Buckets that still span several components and blocks are compared in full, across components only.
+
+So no bucket is capped, and a candidate is skipped only if it is already connected or provably too far. Work
+is quadratic only among documents that outlast all these steps unconnected, and is then spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from screenpick.llm.components import connected_components
 from screenpick.llm.documents import identified, one_row_per_id, without_ids
-from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, merge_similar, plausible_pairs, sketch
+from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, hashed_sets, merge_similar, plausible_pairs, sketch
 from screenpick.llm.words import byte_lengths, contents, small_batches
-from screenpick.operators.joins import broadcast_if_small, large
+from screenpick.operators.joins import broadcast_if_small, large, lookup
 from screenpick.sources.scratch import materialize, save_table, scratch_path, short_lived_scratch
 
 _TILE = ["block_a", "block_b"]
@@ -35,12 +37,15 @@ _SKETCH_BATCH_BYTES = 2**19
 # A home or component that fills this share of a block gets blocks of its own.
 _OWN_BLOCK = 1 / 8
 
+# With more strangers than this in a bucket, counting their shingles is cheaper than letting them all meet.
+_CROWD = 8
+
 
 @dataclass(frozen=True)
 class Blocks:
     """The usual size of a block, by whichever bound it reaches first. It changes no result."""
 
-    n_docs: int = 512
+    n_docs: int = 256
     n_bytes: int = 2**22
 
 
@@ -59,7 +64,7 @@ def near_duplicates(docs: DataFrame, matching: Matching = Matching(), blocks: Bl
         merged = sketches.where("n_shingles > 0").groupBy("digest")
         sets = materialize(merged.agg(*(F.min(name).alias(name) for name in ("doc_id", "load", "signature"))))
         roots = _Search(texts, sets, matching).components()
-        classes = sets.selectExpr("digest", "doc_id AS node").join(large(roots), "node", "left")
+        classes = sets.selectExpr("digest", "doc_id AS node").join(_side(roots), "node", "left")
         labelled = sketches.join(large(classes), "digest", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id"
         )
@@ -91,26 +96,51 @@ class _Search:
     matching: Matching
 
     def components(self) -> DataFrame:
-        members = self._shared_buckets()
-        placed = _deal(members.groupBy("doc_id", "load").agg(F.min("smallest").alias("home")))
+        members, n_buckets = self._shared_buckets()
+        closest = f"if(min(size) * load < {_OWN_BLOCK}, min_by(smallest, struct(size, smallest)), min(smallest))"
+        docs = members.groupBy("doc_id", "load").agg(F.expr(f"array({closest}, min(smallest)) AS homes"))
+        placed = _deal(docs.selectExpr("doc_id", "load", "posexplode(array_distinct(homes)) AS (choice, home)"))
         visits = placed.selectExpr("block AS block_a", "block AS block_b", "explode(array(doc_id, home)) AS doc_id")
         roots = connected_components(self._links(visits.distinct().withColumn("component", F.col("doc_id"))))
 
-        known = placed.join(large(roots.toDF("doc_id", "root")), "doc_id", "left")
-        known = known.selectExpr("doc_id", "block", "coalesce(root, doc_id) AS component")
-        unsettled = materialize(_unsettled(members.join(large(known), "doc_id")))
-        if not unsettled.count():
+        known = members.join(_side(placed.where("choice = 0").select("doc_id", "block")), "doc_id")
+        known = known.join(_side(roots.toDF("doc_id", "component")), "doc_id", "left")
+        unsettled = _unsettled(known.withColumn("component", F.coalesce("component", "doc_id")), n_buckets)
+        crowded = F.col("n_strangers") > _CROWD
+        n_unsettled, n_crowded = unsettled.agg(F.count("*"), F.count_if(crowded)).first()
+        if not n_unsettled:
             return roots
-        return connected_components(roots.union(self._links(_cross_visits(unsettled))))
+        if n_crowded:
+            loners = self._loners(lookup(unsettled.where(crowded).select("doc_id", "component").distinct(), n_crowded))
+            unsettled = unsettled.join(_side(loners), crowded & F.expr("doc_id = loner"), "left_anti")
+        return connected_components(roots.union(self._links(_cross_visits(unsettled, n_unsettled))))
 
-    def _shared_buckets(self) -> DataFrame:
-        """``(bucket, doc_id, load, smallest)`` for the buckets of more than one document."""
+    def _shared_buckets(self) -> tuple[DataFrame, int]:
+        """``(bucket, doc_id, load, smallest, size)`` for the buckets of more than one document, and their number."""
         width = self.matching.band_hashes * SIGNATURE_TYPE.itemsize
         keys = (f"xxhash64({n}, substring(signature, {n * width + 1}, {width}))" for n in range(self.matching.n_bands))
         members = self.sets.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "doc_id", "load")
         sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
-        shared = materialize(sizes.where("size > 1").drop("size"))
-        return materialize(members.join(broadcast_if_small(shared, shared.count()), "bucket"))
+        shared = materialize(sizes.where("size > 1"))
+        n_buckets = shared.count()
+        return materialize(members.join(broadcast_if_small(shared, n_buckets), "bucket")), n_buckets
+
+    def _loners(self, docs: DataFrame) -> DataFrame:
+        """Those of ``(doc_id, component)`` who share too few shingles with all other components put together."""
+        matching = self.matching
+
+        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                sets = [members.view(np.int64) for members in hashed_sets(batch["text"], matching)]
+                yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
+
+        texts = self.texts.join(docs, "doc_id")
+        sets = materialize(texts.mapInArrow(shingle, "doc_id bigint, component bigint, shingles array<bigint>"))
+        uses = sets.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
+        spread = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common"))
+        marked = uses.join(_side(materialize(spread.where("common"))), "shingle", "left")
+        shares = marked.groupBy("doc_id").agg(F.expr("count(common) / count(*) AS share"))
+        return materialize(shares.where(F.col("share") < matching.threshold).selectExpr("doc_id AS loner"))
 
     def _links(self, visits: DataFrame) -> DataFrame:
         """Links between components, found within tiles of ``(block_a, block_b, doc_id, component)``."""
@@ -146,6 +176,11 @@ class _Search:
         return with_texts.groupBy(_TILE).applyInArrow(verify, "node bigint, root bigint")
 
 
+def _side(narrow: DataFrame) -> DataFrame:
+    """One side of a join that is cheap to count, and is broadcast only if that shows it to be small."""
+    return broadcast_if_small(narrow, narrow.count())
+
+
 def _deal(docs: DataFrame) -> DataFrame:
     """Add a ``block`` to ``(doc_id, load, home)``. A large home is split, and small ones share blocks whole."""
     docs = materialize(docs)
@@ -153,24 +188,28 @@ def _deal(docs: DataFrame) -> DataFrame:
     homes = docs.groupBy("home").agg(F.sum("load").alias("home_load")).where(F.col("home_load") >= _OWN_BLOCK)
     own = "xxhash64(home, pmod(xxhash64(doc_id), ceil(round(home_load, 3))))"
     block = F.expr(f"if(home_load IS NULL, pmod(xxhash64(home), {ceil(total)}), {own})")
-    sized = docs.join(broadcast_if_small(materialize(homes), ceil(total / _OWN_BLOCK)), "home", "left")
-    return sized.withColumn("block", block)
+    sized = docs.join(lookup(homes, ceil(total / _OWN_BLOCK)), "home", "left")
+    return materialize(sized.withColumn("block", block))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span components and blocks, with each bucket's ``largest`` component."""
+def _unsettled(members: DataFrame, n_buckets: int) -> DataFrame:
+    """The members of the buckets that span components and blocks, with two facts about each bucket.
+
+    These are its ``largest`` component, and ``n_strangers``, the number of its members outside that one.
+    """
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     buckets = parts.groupBy("bucket").agg(
         F.expr("max_by(component, struct(size, component)) AS largest"),
+        F.expr("sum(size) - max(size) AS n_strangers"),
         F.expr("count(*) > 1 AND min(low) < max(high) AS unsettled"),
     )
-    unsettled = materialize(buckets.where("unsettled").select("bucket", "largest"))
-    return members.drop("block").join(broadcast_if_small(unsettled, unsettled.count()), "bucket")
+    unsettled = lookup(buckets.where("unsettled").drop("unsettled"), n_buckets)
+    return materialize(members.drop("block").join(unsettled, "bucket"))
 
 
-def _cross_visits(members: DataFrame) -> DataFrame:
+def _cross_visits(members: DataFrame, n_members: int) -> DataFrame:
     """Send each document to every pair of blocks in which it shares a bucket with another component.
 
     Large components get blocks to themselves. Those of a bucket's largest are never paired with each
@@ -178,12 +217,12 @@ def _cross_visits(members: DataFrame) -> DataFrame:
     meet once.
     """
     docs = members.groupBy("doc_id", "component", "load").agg(F.min("smallest").alias("smallest"))
-    heavy = materialize(docs.groupBy("component").agg(F.sum("load").alias("heavy")).where(F.col("heavy") >= _OWN_BLOCK))
+    heavy = docs.groupBy("component").agg(F.sum("load").alias("heavy")).where(F.col("heavy") >= _OWN_BLOCK)
     home = F.expr("if(heavy IS NULL, xxhash64(smallest, 0), xxhash64(component, 1))")
-    placed = _deal(docs.join(large(heavy), "component", "left").withColumn("home", home))
+    placed = _deal(docs.join(lookup(heavy, n_members), "component", "left").withColumn("home", home))
     placed = placed.select("doc_id", "component", "block")
     cells = materialize(
-        members.join(large(placed.select("doc_id", "block")), "doc_id")
+        members.join(_side(placed.select("doc_id", "block")), "doc_id")
         .groupBy("bucket", "block")
         .agg(
             F.expr("collect_list(doc_id) AS ids"),
@@ -196,4 +235,4 @@ def _cross_visits(members: DataFrame) -> DataFrame:
         F.expr("least(a.block, b.block) AS block_a"), F.expr("greatest(a.block, b.block) AS block_b")
     )
     guests = tiles.agg(F.expr("array_distinct(flatten(collect_set(concat(a.ids, b.ids)))) AS ids"))
-    return guests.select(*_TILE, F.explode("ids").alias("doc_id")).join(large(placed), "doc_id")
+    return guests.select(*_TILE, F.explode("ids").alias("doc_id")).join(_side(placed), "doc_id")

@@ -61,19 +61,32 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark
     assert found == brute_force(records, 4) and sum(not kept for *_, kept in found) == 100
 
 
-def test_a_huge_group_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
-    visits, links = [], near_dedup._Search._links
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of documents in each tile that is compared."""
+    sizes, links = [], near_dedup._Search._links
 
     def counted(search, tiles):
-        visits.append(tiles.groupBy("block_a", "block_b").count().toArrow()["count"].to_numpy())
+        sizes.extend(tiles.groupBy("block_a", "block_b").count().toArrow()["count"].to_pylist())
         return links(search, tiles)
 
     monkeypatch.setattr(near_dedup._Search, "_links", counted)
+    return sizes
+
+
+def test_a_passage_in_thousands_of_documents_costs_linear_work_and_hides_no_link(spark, visits):
+    texts = [prose(60, seed=0) + prose(30, seed=n) for n in range(1, 3_000)]
+    records = numbered(texts + [words[:-10] for words in texts[:300]])
+    found = near_duplicates(frame(spark, records), blocks=Blocks(n_docs=50))
+    assert found.where("kept").count() == len(texts) and sum(visits) < 3 * len(records)
+
+
+def test_a_huge_group_of_near_copies_is_compared_in_linear_work(spark, visits):
     base = prose(150, seed=1)
     records = numbered([edited(base, 1, seed=n) for n in range(3_000)] + [base[:115]])
     found = near_duplicates(frame(spark, records), blocks=Blocks(n_docs=50))
     assert found.where("kept").count() == 2
-    assert np.concatenate(visits).sum() < 3 * len(records) and np.concatenate(visits).max() < 150
+    assert sum(visits) < 3 * len(records) and max(visits) < 150
 
 
 def test_repeated_and_missing_ids_and_other_columns(spark):
