@@ -66,7 +66,9 @@ def read_ranked_scores(spark: SparkSession, path: str, n_users: int | None = Non
     earlier = F.sum("n_lines").over(Window.partitionBy("user_id").orderBy("file", "split")) - F.col("n_lines")
     runs = runs.select(F.col("user_id").alias("owner"), "first", "n_lines", earlier.alias("earlier"))
     runs = large(runs) if n_users is None else broadcast_if_small(runs, n_users)
-    ranked = scores.join(runs, F.expr("user_id = owner AND n >= first AND n < first + n_lines"), "left")
+    # The upper bits of a position name its task, which spreads a user with very many lines over the join.
+    same_task = "user_id = owner AND shiftright(n, 33) = shiftright(first, 33)"
+    ranked = scores.join(runs, F.expr(f"{same_task} AND n >= first AND n < first + n_lines"), "left")
     return ranked.selectExpr("user_id", "movie_id", "score", "int(n - first + earlier + 1) AS rank")
 
 
