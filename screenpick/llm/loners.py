@@ -1,0 +1,55 @@
+"""Ruling out documents that share a passage with a crowd but are near copies of no one in it."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from screenpick.llm.minhash import Matching, hashed_sets
+from screenpick.llm.words import small_batches
+
+_USES = {"shingle": "bigint", "component": "bigint", "doc_id": "bigint", "share": "double"}
+
+
+def loners(docs: DataFrame, matching: Matching, n_slices: int) -> DataFrame:
+    """As ``loner``, those of ``(doc_id, component, text)`` who can be linked with no other component among them.
+
+    A link needs the threshold's share of a document's shingles to occur in its partner, and so in some
+    other component. Shingles are counted in ``n_slices`` by hash, packed into one row per batch and slice.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = hashed_sets(batch["text"], matching)
+            sizes = np.array(list(map(len, sets)))
+            shingles, owner = np.concatenate(sets).view(np.int64), np.repeat(np.arange(len(sets)), sizes)
+            owners = (batch[name].take(owner) for name in ("component", "doc_id"))
+            uses = pa.table([shingles, *owners, 1 / sizes[owner]], list(_USES))
+            # What is common within the batch travels as just two uses, by made-up components and without weight.
+            private = _is_private(uses)
+            common = np.unique(shingles[~private]).repeat(2)
+            either = np.arange(len(common)) % 2
+            marks = pa.table([common, either, either, np.zeros(len(common))], list(_USES))
+            sent = pa.concat_tables([uses.filter(private), marks])
+            slices = sent.append_column("slice", pa.array(sent["shingle"].to_numpy() % n_slices))
+            packed = slices.group_by("slice", use_threads=False).aggregate([(name, "list") for name in _USES])
+            yield from packed.rename_columns(["slice", *_USES]).to_batches()
+
+    def count(packed: pa.Table) -> pa.Table:
+        uses = pa.table({name: packed[name].combine_chunks().flatten() for name in _USES})
+        sums = uses.filter(_is_private(uses)).group_by("doc_id", use_threads=False).aggregate([("share", "sum")])
+        return sums.rename_columns(["loner", "private"])
+
+    schema = ", ".join(["slice bigint", *(f"{name} array<{kind}>" for name, kind in _USES.items())])
+    partial = docs.mapInArrow(deal, schema).groupBy("slice").applyInArrow(count, "loner bigint, private double")
+    shares = partial.groupBy("loner").agg(F.sum("private").alias("private"))
+    return shares.where(F.col("private") > 1 - matching.threshold + 1e-9).select("loner")
+
+
+def _is_private(uses: pa.Table) -> np.ndarray:
+    """Whether each use's shingle occurs in one component only."""
+    components = uses["component"].to_numpy()
+    _, first, shingle = np.unique(uses["shingle"].to_numpy(), return_index=True, return_inverse=True)
+    return (np.bincount(shingle, components != components[first][shingle]) == 0)[shingle]

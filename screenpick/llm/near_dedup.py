@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from screenpick.llm.components import connected_components
 from screenpick.llm.documents import identified, one_row_per_id, without_ids
-from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, hashed_sets, merge_similar, plausible_pairs, sketch
+from screenpick.llm.loners import loners
+from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, merge_similar, plausible_pairs, sketch
 from screenpick.llm.words import byte_lengths, contents, small_batches
 from screenpick.operators.joins import broadcast_if_small, large, lookup
 from screenpick.sources.scratch import materialize, save_table, scratch_path, short_lived_scratch
@@ -111,8 +112,8 @@ class _Search:
         if not n_unsettled:
             return roots
         if n_crowded:
-            loners = self._loners(lookup(unsettled.where(crowded).select("doc_id", "component").distinct(), n_crowded))
-            unsettled = unsettled.join(_side(loners), crowded & F.expr("doc_id = loner"), "left_anti")
+            hopeless = _side(self._loners(unsettled.where(crowded)))
+            unsettled = unsettled.join(hopeless, crowded & F.expr("doc_id = loner"), "left_anti")
         return connected_components(roots.union(self._links(_cross_visits(unsettled, n_unsettled))))
 
     def _shared_buckets(self) -> tuple[DataFrame, int]:
@@ -125,22 +126,11 @@ class _Search:
         n_buckets = shared.count()
         return materialize(members.join(broadcast_if_small(shared, n_buckets), "bucket")), n_buckets
 
-    def _loners(self, docs: DataFrame) -> DataFrame:
-        """Those of ``(doc_id, component)`` who share too few shingles with all other components put together."""
-        matching = self.matching
-
-        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                sets = [members.view(np.int64) for members in hashed_sets(batch["text"], matching)]
-                yield batch.drop_columns("text").append_column("shingles", pa.array(sets))
-
-        texts = self.texts.join(docs, "doc_id")
-        sets = materialize(texts.mapInArrow(shingle, "doc_id bigint, component bigint, shingles array<bigint>"))
-        uses = sets.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
-        spread = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common"))
-        marked = uses.join(_side(materialize(spread.where("common"))), "shingle", "left")
-        shares = marked.groupBy("doc_id").agg(F.expr("count(common) / count(*) AS share"))
-        return materialize(shares.where(F.col("share") < matching.threshold).selectExpr("doc_id AS loner"))
+    def _loners(self, members: DataFrame) -> DataFrame:
+        docs = materialize(members.select("doc_id", "component", "load").distinct())
+        n_docs, n_blocks = docs.selectExpr("count(*)", "ceil(sum(load))").first()
+        texts = self.texts.join(broadcast_if_small(docs, n_docs), "doc_id")
+        return materialize(loners(texts, self.matching, n_slices=n_blocks))
 
     def _links(self, visits: DataFrame) -> DataFrame:
         """Links between components, found within tiles of ``(block_a, block_b, doc_id, component)``."""

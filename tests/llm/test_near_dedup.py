@@ -8,6 +8,7 @@ import pytest
 
 from screenpick.llm import near_dedup
 from screenpick.llm.components import connected_components
+from screenpick.llm.loners import loners
 from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, plausible_pairs, sketch
 from screenpick.llm.near_dedup import Blocks, drop_near_duplicates, near_duplicates
 from screenpick.llm.words import contents
@@ -81,6 +82,13 @@ def test_a_passage_in_thousands_of_documents_costs_linear_work_and_hides_no_link
     assert found.where("kept").count() == len(texts) and sum(visits) < 3 * len(records)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_only_a_document_with_too_much_of_its_own_is_a_loner(spark, n_partitions):
+    texts = [(1, "a b c d own"), (2, "a b c x y"), (2, "a b c x y d"), (4, "d e"), (5, "e")]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(texts, 1)], ["doc_id", "component", "text"])
+    assert rows(loners(docs.repartition(n_partitions, "doc_id"), Matching(shingle_words=1), 3)) == [(2,), (3,)]
+
+
 def test_a_huge_group_of_near_copies_is_compared_in_linear_work(spark, visits):
     base = prose(150, seed=1)
     records = numbered([edited(base, 1, seed=n) for n in range(3_000)] + [base[:115]])
