@@ -14,7 +14,7 @@ END = 0
 
 _WINDOW_STEPS = 16
 # No power of two, whose strides would make the rows of a window evict each other from the cache.
-_WINDOW_TOKENS = 3600
+_WINDOW_TOKENS = 7200
 _FEWEST_UPDATES = 200
 
 
@@ -31,6 +31,7 @@ class Layout(NamedTuple):
 class _Trace(NamedTuple):
     """What a window's forward pass leaves for the backward one, step by step."""
 
+    continuing: np.ndarray
     embedded: np.ndarray
     before: np.ndarray
     recalled: np.ndarray
@@ -112,7 +113,7 @@ class Network:
             d_proposal *= reset
             slopes.recurrent += d_gates @ trace.before[step].T
             d_state += self.recurrent.T @ d_gates
-            d_state[:, inputs[step] == END] = 0
+            d_state *= trace.continuing[step]
         seen = inputs.ravel().astype(np.intp)
         for feature, d_feature in enumerate(d_embedded):
             slopes.embedding[:, feature] = np.bincount(seen, d_feature.ravel(), self.layout.n_symbols)
@@ -124,8 +125,9 @@ class Network:
         gates = self.input @ embedded.transpose(0, 2, 1)
         gates += self.bias
         before, recalled, after = np.empty((3, len(inputs), *state.shape), state.dtype)
-        for step, continuing in enumerate((inputs != END).astype(state.dtype)):
-            state = np.multiply(state, continuing, out=before[step])
+        continuing = (inputs != END).astype(state.dtype)
+        for step in range(len(inputs)):
+            state = np.multiply(state, continuing[step], out=before[step])
             mixed, both, proposal = self.recurrent @ state, gates[step, : 2 * h], gates[step, 2 * h :]
             both += mixed[: 2 * h]
             np.tanh(both, out=both)
@@ -134,34 +136,37 @@ class Network:
             proposal += np.multiply(both[h:], mixed[2 * h :], out=recalled[step])
             np.tanh(proposal, out=proposal)
             state = np.add(state, both[:h] * (proposal - state), out=after[step])
-        return _Trace(embedded, before, recalled, gates, after)
+        return _Trace(continuing, embedded, before, recalled, gates, after)
 
     def _predict(
         self, after: np.ndarray, targets: np.ndarray, slopes: Self | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log-probability. With ``slopes``, also fill in the output layers' and give the states'."""
-        states = np.ones((self.layout.n_hidden + 1, targets.size), after.dtype)
-        states.reshape(-1, *targets.shape)[:-1] = after.transpose(1, 0, 2)
+        states = np.ones((targets.size, self.layout.n_hidden + 1), after.dtype)
+        states.reshape(*targets.shape, -1)[:, :, :-1] = after.transpose(0, 2, 1)
         target_class, member = np.divmod(targets.ravel(), self.layout.class_size)
         order = np.argsort(target_class, kind="stable")
         ends = np.cumsum(np.bincount(target_class)).tolist()
         spans = [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if b > a]
-        grouped = states.take(order, axis=1)
-        by_class, by_member = self.classes @ states, np.empty((self.layout.class_size, targets.size), after.dtype)
+        grouped = states.take(order, axis=0)
+        by_class, by_member = self.classes @ states.T, np.empty((self.layout.class_size, targets.size), after.dtype)
         for c, span in spans:
-            np.matmul(self.members[c], grouped[:, span], out=by_member[:, span])
+            np.matmul(self.members[c], grouped[span].T, out=by_member[:, span])
         log_chances = _softmax(by_class, target_class, slopes is not None)
         log_chances[order] += _softmax(by_member, member[order], slopes is not None)
         if slopes is None:
             return log_chances, None
 
-        np.matmul(by_class, states.T, out=slopes.classes)
-        d_grouped, back = np.empty_like(grouped), np.empty_like(order)
+        np.matmul(by_class, states, out=slopes.classes)
+        d_states, back = by_class.T @ self.classes[:, :-1], np.empty_like(order)
+        d_grouped = np.empty_like(d_states)
         for c, span in spans:
-            np.matmul(by_member[:, span], grouped[:, span].T, out=slopes.members[c])
-            np.matmul(self.members[c].T, by_member[:, span], out=d_grouped[:, span])
+            errors = by_member[:, span]
+            np.matmul(errors, grouped[span], out=slopes.members[c])
+            np.matmul(errors.T, self.members[c, :, :-1], out=d_grouped[span])
         back[order] = np.arange(len(order))
-        return log_chances, (self.classes.T @ by_class + d_grouped.take(back, axis=1))[:-1]
+        d_states += d_grouped.take(back, axis=0)
+        return log_chances, np.ascontiguousarray(d_states.T)
 
 
 def _softmax(logits: np.ndarray, targets: np.ndarray, leave_gradient: bool) -> np.ndarray:
