@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from screenpick.llm.identities import IDENTITY_TERMS, Groups, counterfactuals
 from screenpick.llm.labelled import Model, Sample, fit_on_sample, logistic, score_column
-from screenpick.llm.words import Words, as_bytes, offsets, ranges
+from screenpick.llm.words import Words, as_bytes, byte_lengths, offsets, ranges, runs
 from screenpick.matrix.blocks import positions_in
 
 THRESHOLD = 0.7
 
 _GRAM_SIZES = range(5, 8)
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_VOCABULARY_STEP_BYTES = 2**17
 _N_STEPS, _STEP_SIZE, _BIAS_SCALE = 300, 0.05, 4
 
 
@@ -105,12 +106,20 @@ def _score(model: Model, texts: pa.Array) -> np.ndarray:
     return logistic(_bags(words) @ of_words + model["bias"])
 
 
+def _spell_out(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct subwords, the positions there of each word's in turn, and how many each word has."""
+    hashes, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for run in runs(byte_lengths(words.vocabulary), _VOCABULARY_STEP_BYTES):
+        codes, unordered = words._replace(vocabulary=words.vocabulary[run]).subwords(_GRAM_SIZES)
+        hashes.append(unordered[np.argsort(codes, kind="stable")])
+        sizes.append(np.bincount(codes))
+    encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), np.concatenate(sizes)
+
+
 def _candidates(words: Words, bags: _Sparse, labels: np.ndarray, min_evidence: float) -> tuple[np.ndarray, _Sparse]:
     """The subwords that lean toxic, and words by those subwords, each scaled by how surely it leans."""
-    codes, hashes = words.subwords(_GRAM_SIZES)
-    by_word = np.argsort(codes, kind="stable")
-    subwords, columns = np.unique(hashes[by_word], return_inverse=True)
-    sizes = np.bincount(codes)
+    subwords, columns, sizes = _spell_out(words)
     starts, n_texts = offsets(sizes), np.zeros((2, len(subwords)))
     for label, (first, end) in zip(labels, pairwise(np.searchsorted(bags.rows, range(len(labels) + 1))), strict=True):
         used = bags.columns[first:end]
@@ -120,10 +129,11 @@ def _candidates(words: Words, bags: _Sparse, labels: np.ndarray, min_evidence: f
     expected = np.maximum(n_texts.sum(axis=0), 1) * prior
     evidence = (n_texts * np.log(np.maximum(n_texts, 1) / expected)).sum(axis=0)
     lean = np.diff(np.log(n_texts / prior + 2), axis=0)[0]
-    chosen = np.flatnonzero((evidence >= min_evidence) & (lean > 1))
-    scales = lean * np.minimum(1, evidence / (4 * min_evidence))
-    parts = _Sparse(codes[by_word], positions_in(chosen, columns), scales[columns], (len(sizes), len(chosen)))
-    return subwords[chosen], parts.only(parts.columns >= 0)
+    chosen = (evidence >= min_evidence) & (lean > 1)
+    scales, cells = lean * np.minimum(1, evidence / (4 * min_evidence)), np.flatnonzero(chosen[columns])
+    kept, places = np.unique(subwords[columns[cells]], return_inverse=True)
+    owners = np.searchsorted(starts, cells, "right") - 1
+    return kept, _Sparse(owners, places, scales[columns[cells]], (len(sizes), len(kept)))
 
 
 def _fit(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining) -> Model:
