@@ -1,0 +1,30 @@
+"""Rows packed column by column, for a side of a product that is sent to many tiles."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from screenpick.matrix.blocks import split_by
+
+
+def pack_rows(rows: DataFrame, key: str) -> DataFrame:
+    """One compressed ``parcel`` per Arrow batch and value of an integer key, by which ``rows`` is best partitioned."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            for value, chosen in split_by(batch[key].to_numpy()):
+                part, parcel = batch.drop_columns(key).take(chosen), pa.BufferOutputStream()
+                with pa.ipc.new_stream(parcel, part.schema, options=options) as writer:
+                    writer.write_batch(part)
+                yield pa.record_batch({key: [value], "parcel": [parcel.getvalue().to_pybytes()]})
+
+    return rows.mapInArrow(pack, f"{key} bigint, parcel binary")
+
+
+def unpack_rows(table: pa.Table) -> pa.Table:
+    """The rows that a table holds, whether in parcels or as they are."""
+    if "parcel" not in table.column_names or not table.num_rows:
+        return table
+    return pa.concat_tables(pa.ipc.open_stream(parcel.as_py()).read_all() for parcel in table["parcel"])

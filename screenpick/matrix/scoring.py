@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
 from screenpick.matrix.blocks import Matrix, spread_column
+from screenpick.matrix.parcels import pack_rows, unpack_rows
 from screenpick.matrix.tile import Role, Scores, Step, best_cells, steps
 from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
 
@@ -170,7 +171,10 @@ class _Grid(NamedTuple):
         return cls(max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels)), n_panels)
 
     def shards(self, signals: Sequence[Signal], in_order: bool = False, only_marked: bool = False) -> GroupedData:
-        """All signals' entries by tile. With ``in_order``, shards are ascending ranges of rows."""
+        """All signals' entries by tile. With ``in_order``, shards are ascending ranges of rows.
+
+        A shard that goes to several panels is packed first, so that its copies are a few parcels and not its rows.
+        """
         entries = _numbered(signal.typed_entries() for signal in signals)
         if in_order:
             entries = entries.repartitionByRange(self.n_shards, "row")
@@ -182,6 +186,9 @@ class _Grid(NamedTuple):
             entries = entries.join(wanted, "row").withColumn("panel", F.explode("panels"))
             entries = entries.withColumn("tile", F.expr("tile + panel")).drop("panel", "panels")
         elif self.n_panels > 1:
+            if not in_order:
+                entries = entries.repartitionById(self.n_shards, shard)
+            entries = pack_rows(entries.sortWithinPartitions("signal", "row", "feature"), "tile")
             entries = entries.withColumn("tile", F.expr(f"explode(sequence(tile, tile + {self.n_panels - 1}))"))
         return by_tile(entries, F.col("tile"), self.n_shards * self.n_panels)
 
@@ -212,7 +219,7 @@ def _map_tiles(
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()})
 
     def score_tile(entries: pa.Table, blocks: pa.Table) -> pa.Table:
-        parts = [part for step in steps(entries, blocks, roles, n_twins) for part in pick(step)]
+        parts = [part for step in steps(unpack_rows(entries), blocks, roles, n_twins) for part in pick(step)]
         if not parts:
             return schema.empty_table()
         columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]
