@@ -19,18 +19,29 @@ def archived_name() -> Column:
     return F.expr(f"string(unhex({encoded}))")
 
 
+def written_line(*, shield_mark: bool = True) -> Column:
+    """What to write so that ``line`` is read back as it is.
+
+    A final carriage return is doubled, since one belongs to the line end. With ``shield_mark``, an empty
+    line precedes one that begins with a byte order mark, which it would lose at the start of a part.
+    """
+    line = r"if(endswith(line, '\r'), concat(line, '\r'), line)"
+    shielded = rf"if(startswith(line, '\uFEFF'), concat('\n', {line}), {line})"
+    return F.expr(shielded if shield_mark else line).alias("line")
+
+
 def restore_files(lines: DataFrame) -> str:
     """Write ``(file_name, line)`` rows as text under a new scratch folder, and return that folder.
 
     Each archived file becomes a folder of parts, so that many tasks can write a large one.
     """
     folder = scratch_path(lines.sparkSession, "files")
-    lines.select(name_folder(), "line").write.partitionBy(NAME_FOLDER).text(folder)
+    lines.select(name_folder(), written_line()).write.partitionBy(NAME_FOLDER).text(folder)
     return folder
 
 
 def restore_numbered_file(lines: DataFrame) -> str:
     """Write ``(line_no, line)`` rows as text parts in line order, and return their folder."""
     folder = scratch_path(lines.sparkSession, "file")
-    lines.orderBy("line_no").select("line").write.text(folder)
+    lines.orderBy("line_no").select(written_line()).write.text(folder)
     return folder

@@ -1,4 +1,8 @@
-"""Reading and writing rating, catalogue and score files."""
+"""Reading and writing rating, catalogue and score files.
+
+A line ends at a line feed, with or without one carriage return before it. Any other carriage return is
+part of its line. A byte order mark is dropped at the start of a file, and kept anywhere else.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,20 +11,23 @@ from screenpick.operators.joins import broadcast_if_small, large
 from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, scores_in
 from screenpick.sources.tables import with_genre_lists
 
+_LINE_FILES = {"recursiveFileLookup": True, "lineSep": "\n"}
+
 
 def _named_lines(text: DataFrame, file_name: Column | None, *more: Column) -> DataFrame:
     name = F.col("_metadata.file_name") if file_name is None else file_name
-    return text.select(name.alias("file_name"), F.col("value").alias("line"), *more)
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return text.select(name.alias("file_name"), line.alias("line"), *more)
 
 
 def read_lines(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
     """``(file_name, line)`` of a UTF-8 file, or of all files below a folder."""
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True), file_name)
+    return _named_lines(spark.read.text(path, **_LINE_FILES), file_name)
 
 
 def stream_lines(spark: SparkSession, folder: str, file_name: Column | None = None, **options: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that appear in a folder."""
-    return _named_lines(spark.readStream.options(**options).text(folder, recursiveFileLookup=True), file_name)
+    return _named_lines(spark.readStream.options(**options).text(folder, **_LINE_FILES), file_name)
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +35,7 @@ def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     position = F.expr(
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS split, monotonically_increasing_id() AS n)"
     )
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True), None, position.alias("position"))
+    return _named_lines(spark.read.text(path, **_LINE_FILES), None, position.alias("position"))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:

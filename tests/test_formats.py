@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import product, rounded
 from screenpick.functions.times import utc_week_start, utc_year
 from screenpick.operators.profiles import genre_idf
+from screenpick.sources.archive import archived_name, restore_files, restore_numbered_file
 from screenpick.sources.lines import parse_movie_lines, parse_rating_lines, parse_score_lines
+from screenpick.sources.text import read_lines
 from tests.support import rows
 
 RATING_LINES = {
@@ -52,6 +54,21 @@ def test_a_line_gives_its_fields_or_its_first_problem(spark, parse, expected):
     assert {line: problem or tuple(fields) for line, problem, *fields in rows(parsed)} == expected
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    (tmp_path / "mixed.csv").write_bytes("\ufeffa\r\nb\rc\n\ufeffd\r\r\ne".encode())
+    assert [row.line for row in read_lines(spark, str(tmp_path)).collect()] == ["a", "b\rc", "\ufeffd\r", "e"]
+
+
+def test_archived_lines_keep_their_carriage_returns_and_byte_order_marks(spark):
+    texts = ["\ufeff1,2,3.0", "1,2\r3,4", "1,2,3.0\r", "\r", "\ufeff\r\r", "plain"]
+    archived = [(n, f"{n}.csv", text) for n, text in enumerate(texts)]
+    lines = spark.createDataFrame(archived, "line_no bigint, file_name string, line string")
+    named = read_lines(spark, restore_files(lines), archived_name())
+    assert rows(named.where("line != ''")) == rows(lines.drop("line_no"))
+    numbered = read_lines(spark, restore_numbered_file(lines))
+    assert rows(numbered.where("line != ''").select("line")) == rows(lines.select("line"))
+
+
 def test_halves_go_away_from_zero_and_huge_values_stay(spark):
     values = [0.125, -0.125, -0.001, 1e300, -inf]
     [result] = rows(spark.range(1).select(*(rounded(F.lit(value), 2) for value in values)))
