@@ -32,16 +32,17 @@ _SEGMENT = ["conv_id", "segment"]
 _MESSAGE = [*_SEGMENT, "turn", "part"]
 
 
-def transcript_events(turns: DataFrame) -> DataFrame:
+def transcript_events(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Finished transcripts of ``(conv_id, turn, role, text)`` as a log of one ``message`` event per row.
 
     Rows that share a turn number all stay, repeats included, as its parts in order of role and text.
+    The log comes partitioned by segment, so folding it with the same ``segment_turns`` needs no further shuffle.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    part = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text")) - 1
-    return rows.withColumn("part", part).selectExpr(
-        "conv_id", "turn", "part", "0L AS seq", "'message' AS kind", "role", "text"
-    )
+    segment = _segment(segment_turns)
+    part = F.row_number().over(Window.partitionBy("conv_id", segment, "turn").orderBy("role", "text")) - 1
+    parts = rows.repartition("conv_id", segment).withColumn("part", part)
+    return parts.selectExpr("conv_id", "turn", "part", "0L AS seq", "'message' AS kind", "role", "text")
 
 
 def fold_events(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
@@ -52,7 +53,7 @@ def fold_events(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFr
     or null kind is ignored. A null ``seq`` comes first, and ties put deltas last and then go by text.
     A null turn comes last, a null text is empty, and null conversation ids form one conversation.
     """
-    segment = F.coalesce(F.expr(f"turn div {segment_turns}"), F.lit(_LAST)).alias("segment")
+    segment = _segment(segment_turns).alias("segment")
     known = events.where(F.col("kind").isin(*KINDS))
     log = known.select("conv_id", segment, "turn", "part", "seq", "kind", "role", whole_text().alias("text"))
 
@@ -104,3 +105,7 @@ def format_chats(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataF
 def escape(text: Column) -> Column:
     """Put one more backslash between each ``<`` and ``|``, so that no text can spell a control string."""
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
+
+
+def _segment(segment_turns: int) -> Column:
+    return F.coalesce(F.expr(f"turn div {segment_turns}"), F.lit(_LAST))

@@ -71,6 +71,11 @@ def test_repeated_tied_and_null_turns_all_stay(spark):
     assert parse_turns("".join(text for _, text in segments)) == expected
 
 
+def test_transcripts_are_numbered_folded_and_rendered_in_one_shuffle(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "Hi")], TURNS)
+    assert plan_of(format_chats(transcript_events(turns))).count("hashpartitioning") == 1
+
+
 def test_an_endless_conversation_is_cut_into_segments_without_changing_its_digests(spark):
     role, text = "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat(string(id), if(id = 7, 500000, 1)) AS text"
     events = transcript_events(spark.range(3_000).selectExpr("1L AS conv_id", "id AS turn", role, text))
