@@ -27,6 +27,8 @@ class Limits:
     fan_out: int = 64
     # Groups with more members than this are split over several tasks before they are paired.
     group_slice: int = 2_048
+    # The most that is ever broadcast at once.
+    broadcast_bytes: int = 2**25
     # How many candidates a top list is first drawn from.
     shortlist: int = 512
 

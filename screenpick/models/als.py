@@ -111,7 +111,7 @@ def fit_factors(ratings: RatingSet, loss: Loss, tolerance: float = 0.01) -> Fact
         before, error, outer_sum = error, totals[-1] + penalty, totals[:-1].reshape(width, width)
 
         movies = solved.where(F.col("movie_id") != _ALL_USERS)
-        own_movies = wanted.join(broadcast_if_small(movies, n_movies * width), "movie_id")
+        own_movies = wanted.join(broadcast_if_small(movies, n_movies, row_bytes=8 * (width + 3)), "movie_id")
         with_factors = shards.cogroup(by_tile(own_movies, F.col("shard"), n_shards))
         if np.isfinite(before) and before - error <= tolerance * max(before, 1):
             users = with_factors.applyInArrow(user_vectors, "user_id bigint, user_factors array<double>")

@@ -1,11 +1,14 @@
 """Telling Spark which side of a join is which, where its size estimates mislead it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from screenpick.sources.scratch import materialize
+from screenpick.matrix.tiling import Limits
+from screenpick.sources.scratch import measured
 
-_MOST_BROADCAST_ROWS = 500_000
+# What a broadcast table spends on each row and on each value, besides the contents of texts and lists.
+_ROW_BYTES, _VALUE_BYTES = 48, 8
 
 
 def large(frame: DataFrame) -> DataFrame:
@@ -16,19 +19,53 @@ def large(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
-def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a side of a few narrow columns if its known row count allows, and shuffle it otherwise."""
-    return F.broadcast(frame) if n_rows <= _MOST_BROADCAST_ROWS else large(frame)
+def is_small(frame: DataFrame, n_rows: int, row_bytes: int | None = None) -> bool:
+    """Whether a frame of at most ``n_rows`` stays within the bytes that may be broadcast.
+
+    Texts and lists are measured by a scan, unless the caller knows a bound on a row's values in ``row_bytes``.
+    """
+    room = Limits.of(frame.sparkSession).broadcast_bytes - n_rows * _ROW_BYTES
+    row_bytes = row_bytes or _fixed_bytes(frame.schema)
+    if row_bytes or room < 0:
+        return n_rows * (row_bytes or 0) <= room
+    rows = frame.select(F.struct("*").alias("row"))
+    return rows.select(F.zeroifnull(F.sum(_bytes_of(F.col("row"), frame.schema)))).first()[0] <= room
+
+
+def broadcast_if_small(frame: DataFrame, n_rows: int, row_bytes: int | None = None) -> DataFrame:
+    """Broadcast one side of a join if :func:`is_small` allows it, and shuffle it otherwise."""
+    return F.broadcast(frame) if is_small(frame, n_rows, row_bytes) else large(frame)
 
 
 def lookup(per_key: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Prepare a few narrow figures per key for a join with rows among which one key may be hot.
+    """Prepare some figures per key for a join with rows among which one key may be hot.
 
     Adaptive execution cannot split a key while the other side is still being aggregated by it.
     Once that side is saved, it is broadcast if small, and otherwise the hot key is split. If
-    ``at_most`` already proves it small, it need not be saved.
+    ``at_most`` rows already prove it small, it need not be saved.
     """
-    if at_most is not None and at_most <= _MOST_BROADCAST_ROWS:
+    if at_most is not None and _fixed_bytes(per_key.schema) and is_small(per_key, at_most):
         return F.broadcast(per_key)
-    saved = materialize(per_key)
-    return broadcast_if_small(saved, saved.count())
+    return broadcast_if_small(*measured(per_key, "count(*)"))
+
+
+def _fixed_bytes(kind: DataType) -> int | None:
+    """The size of every value of a type, or None if it varies."""
+    if isinstance(kind, StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in kind]
+        return sum(sizes) if all(sizes) else None
+    return None if isinstance(kind, StringType | BinaryType | ArrayType | MapType) else _VALUE_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    contents = nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        contents = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, nothing, lambda total, element: total + _bytes_of(element, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    return F.coalesce(contents, nothing) + _VALUE_BYTES

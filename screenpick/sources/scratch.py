@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from screenpick.sources.files import make_temporary_folder, new_path, temporary_folder
 
@@ -66,6 +67,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save_table(frame, scratch_path(frame.sparkSession, "step"))
 
 
+def measured(frame: DataFrame, *aggregates: str) -> tuple:
+    """The materialized frame, followed by the values of SQL aggregates that were taken while it was written."""
+    observation = Observation()
+    named = (F.expr(aggregate).alias(f"measure_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(frame.observe(observation, *named)), *observation.get.values()
+
+
 class Passes:
     """Saves the states of an iteration one after another, and keeps only the latest."""
 

@@ -11,7 +11,6 @@ from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.parcels import unpack_rows
 from screenpick.matrix.scoring import Signal, rank_candidates, score_marked
 from screenpick.matrix.tiling import Shape, by_tile
-from screenpick.operators import joins
 from screenpick.operators.collaborative import collab_rule, recommend_collaborative
 from screenpick.operators.graph import dense_core, rating_components
 from screenpick.operators.ratings import RatingSet
@@ -104,6 +103,7 @@ def test_a_shard_reaches_each_panel_as_one_parcel(tiled, sent, k):
 def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, monkeypatch, job, keys):
     session, plans, save = spark.newSession(), [], scratch.save_table
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.screenpick.broadcast_bytes", "-1")
     for name, value in {
         "coalescePartitions.enabled": "false",
         "advisoryPartitionSizeInBytes": "1k",
@@ -117,7 +117,6 @@ def test_a_hot_key_is_split_when_nothing_may_be_broadcast(spark, monkeypatch, jo
         plans.append(frame._jdf.queryExecution().executedPlan().toString())
         return frame
 
-    monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", -1)
     monkeypatch.setattr(scratch, "save_table", lambda frame, path: save(run(frame), path))
     hot = "stack(2, 0L, string(id), id + 1, 'common') AS (movie_id, tag)"
     run(job(session.range(4_000).selectExpr("id AS user_id", hot)))
