@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from screenpick.llm.decontamination import find_contamination
 from screenpick.llm.documents import in_fold
 from screenpick.llm.exact_dedup import exact_duplicates
+from screenpick.llm.jaccard_join import JaccardJoin, similarity_classes
 from screenpick.llm.labelled import Model
 from screenpick.llm.language_model import score_documents, train_language_model
 from screenpick.llm.minhash import Matching
@@ -41,6 +42,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(load(spark, data_dir, "documents"), Matching(shingle_words=4))
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under all links of 85% shared four-word shingles, none of which is missed."""
+    return similarity_classes(load(spark, data_dir, "documents"), JaccardJoin(shingle_words=4, threshold=0.85))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))

@@ -19,7 +19,9 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        doc_id = max(doc_id) OVER copies AS kept, sha256(lowered) AS text_sha256
 FROM texts WINDOW copies AS (PARTITION BY lowered)"""
 
-NEAR_DUPLICATE_GROUPS = f"""WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
+
+def _linked_groups(percent: int) -> str:
+    return f"""WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
     FROM {_runs("texts", "doc_id", 4)} WHERE len(run) = least(n, 4)),
@@ -27,12 +29,17 @@ sets AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles
 members AS MATERIALIZED (FROM shingles JOIN sets USING (doc_id)),
 links AS MATERIALIZED (
     SELECT a.doc_id AS reached, b.doc_id AS other FROM members a JOIN members b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= {percent} * (a.size + b.size - count(*))),
 reach AS (
     SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links USING (reached))
-SELECT doc_id, size AS n_shingles, component_id, doc_id = component_id AS kept
+SELECT doc_id, size AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)"""
 
+
+NEAR_DUPLICATE_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_linked_groups(80)})"
+
+JACCARD_CLASSES = _linked_groups(85)
+
 BENCHMARK_OVERLAP = f"""WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 items AS (SELECT row_number() OVER () AS line, item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words FROM benchmark),
 windows AS (

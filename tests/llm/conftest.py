@@ -1,5 +1,6 @@
 import pytest
 
+from screenpick.llm.linking import Linker
 from tests.llm.support import ODD_TEXTS, prose, write_corpus
 
 
@@ -18,3 +19,19 @@ def odd_corpus(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of documents in each tile in which links are looked for."""
+    sizes, components = [], Linker.components
+
+    def counted(linker, members, links):
+        def count(tiles):
+            sizes.extend(tiles.rows.groupBy("tile").count().toArrow()["count"].to_pylist())
+            return links(tiles)
+
+        return components(linker, members, count)
+
+    monkeypatch.setattr(Linker, "components", counted)
+    return sizes

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,31 @@ def prose(n_words: int, seed: int, n_distinct: int = 5_000) -> list[str]:
     return ["".join(syllables[int(digit)] for digit in str(draw.randrange(n_distinct))) for _ in range(n_words)]
 
 
+def edited(words: list[str], n_edits: int, seed: int) -> list[str]:
+    places = random.Random(seed).sample(range(len(words)), n_edits)
+    return [f"edit{seed}" if place in places else word for place, word in enumerate(words)]
+
+
+def with_random_ids(word_lists: list[list[str]]) -> list[tuple[int, str]]:
+    ids = random.Random(0).sample(range(-10_000, 10_000), len(word_lists))
+    return list(zip(ids, map(" ".join, word_lists), strict=True))
+
+
+def linked_groups(records, shingle_words: int, percent: int) -> list[tuple]:
+    """``(doc_id, n_shingles, component_id)`` by comparing every pair of texts."""
+    sets = {}
+    for doc_id, text in records:
+        words = spaced_words(text)
+        starts = range(max(len(words) - shingle_words + 1, bool(words)))
+        sets[doc_id] = {" ".join(words[start : start + shingle_words]) for start in starts}
+    label = {doc_id: doc_id for doc_id in sets}
+    for a, b in combinations(sets, 2):
+        if label[a] != label[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted([label[a], label[b]])
+            label = {doc_id: low if own == high else own for doc_id, own in label.items()}
+    return sorted((doc_id, len(sets[doc_id]), own) for doc_id, own in label.items())
+
+
 def table(name: str, records) -> pa.Table:
     schema = SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, record, strict=False)) for record in records], schema)

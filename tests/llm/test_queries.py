@@ -14,6 +14,7 @@ FOLDERS = ["small_dir", "odd_corpus", "empty_corpus"]
 EXPECTED = {
     queries.exact_duplicate_groups: queries_sql.EXACT_DUPLICATE_GROUPS,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
+    queries.jaccard_classes: queries_sql.JACCARD_CLASSES,
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
 }
 
