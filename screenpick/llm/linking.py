@@ -4,8 +4,8 @@ Two documents are candidates if they share a bucket and each one's ``size``, its
 other's ``reach``. Candidate pairs never become rows, and no bucket is capped.
 
 1. Documents with equal sets are merged first, so that copies take part once.
-2. Each document meets the smallest id of all its buckets, and that of its smallest bucket if this is small.
-   That connects even a billion near copies in one pass.
+2. Each document meets the smallest id of its smallest bucket, that of all its buckets, and their other guests in
+   the same tile. That connects even a billion near copies in one pass.
 3. A bucket that is still crowded with unconnected documents comes from a common passage or from rival versions
    of one text. One count finds how many of each member's shingles occur in another component at all. That shortens
    its reach, and rules out whole groups at once.
@@ -68,8 +68,7 @@ class Linker:
         ``links`` compares the documents of each tile, and returns pairs of their ``component`` that are linked.
         """
         members = _contenders(members)
-        closest = "min_by(smallest, struct(n_members, smallest))"
-        hosts = f"array(if(min(n_members) * load < {OWN_BLOCK}, {closest}, min(smallest)), min(smallest)) AS hosts"
+        hosts = "array(min_by(smallest, struct(n_members, smallest)), min(smallest)) AS hosts"
         docs = members.groupBy("doc_id", "load").agg(F.expr(hosts))
         visits = seat_with_hosts(docs.selectExpr("doc_id", "load", "posexplode(array_distinct(hosts)) AS (choice, host)"))
         alone = visits.rows.selectExpr("tile", "doc_id", "doc_id AS component")
@@ -112,8 +111,8 @@ def _contenders(members: DataFrame) -> DataFrame:
         F.expr("min(size) AS least_size"),
         F.expr("max(reach) AS most_reach"),
     )
-    shared = materialize(buckets.where("n_members > 1 AND least_size <= most_reach"))
-    within_reach = members.join(large(shared), "bucket").where("least_size <= reach AND size <= most_reach")
+    shared = lookup(buckets.where("n_members > 1 AND least_size <= most_reach"))
+    within_reach = members.join(shared, "bucket").where("least_size <= reach AND size <= most_reach")
     return materialize(within_reach.drop("least_size", "most_reach"))
 
 

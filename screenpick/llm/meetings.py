@@ -74,7 +74,7 @@ def seat(guests: DataFrame) -> Visits:
     paired = (
         guests.join(big, "meeting", "left")
         .where("coalesce(n_left * n_right, 1) > 0")
-        .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(side < 0, n_left, n_right))"))
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id, meeting), if(side < 0, n_left, n_right))"))
         .withColumn("other", F.expr("explode(sequence(0, coalesce(if(side < 0, n_right, n_left), 1) - 1))"))
         # Where all meet all, a block meets itself in each of its other tiles.
         .where("coalesce(side != 0 OR own != other OR n_left = 1, true)")

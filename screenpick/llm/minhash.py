@@ -1,16 +1,15 @@
 """MinHash signatures of word shingles, the sequential test on them, and the exact test after it."""
 
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
-from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from screenpick.llm.words import Words, binaries, combine, offsets, ranges
+from screenpick.llm.shingles import as_ratio, exact_sets, hashed_sets, set_digests
+from screenpick.llm.words import binaries, combine, offsets, ranges
 
 # Sixteen bits are kept of each minimum. Chance agreement can only spare a pair, never prune one.
 SIGNATURE_TYPE = np.dtype("<u2")
@@ -61,27 +60,18 @@ class Matching:
         return [int(np.searchsorted(posterior(n), doubt)) for n in looks]
 
 
-def hashed_sets(texts: pa.Array, matching: Matching) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct shingles."""
-    words = Words.of(texts)
-    columns, bounds = _shingles(words, matching.shingle_words)
-    word_hashes = np.append(words.hashes(), np.uint64(1))
-    return _distinct(reduce(combine, (word_hashes[codes] for codes in columns), np.uint64(0)), bounds)
-
-
-def sketch(texts: pa.Array, matching: Matching) -> tuple[np.ndarray, list[bytes | None], pa.Array]:
+def sketch(texts: pa.Array, matching: Matching) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """Each text's number of distinct shingles, a 128-bit digest of that set, and its signature.
 
     A text without words has no digest and an empty signature.
     """
-    sets = hashed_sets(texts, matching)
+    sets = hashed_sets(texts, matching.shingle_words)
     sizes = np.array(list(map(len, sets)))
     starts, narrow = offsets(sizes)[:-1][sizes > 0], (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     multipliers = (xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(matching.n_hashes))
     minima = np.stack([np.minimum.reduceat(narrow * np.uint32(by), starts) for by in multipliers], axis=1)
     signatures = (combine(minima.astype(np.uint64), np.uint64(1)) >> np.uint64(48)).astype(SIGNATURE_TYPE)
-    digests = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
-    return sizes, digests, binaries(signatures.ravel(), offsets(sizes > 0) * matching.n_hashes)
+    return sizes, set_digests(sets), binaries(signatures.ravel(), offsets(sizes > 0) * matching.n_hashes)
 
 
 def plausible_pairs(signatures: np.ndarray, wanted: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +95,10 @@ def merge_similar(texts: pa.Array, partners: np.ndarray, labels: np.ndarray, mat
 
     Only pairs marked in ``partners`` are tried, and only while their labels still differ.
     """
-    columns, bounds = _shingles(Words.of(texts), matching.shingle_words)
-    spelled = binaries(np.stack(columns, axis=1).ravel(), np.arange(bounds[-1] + 1) * matching.shingle_words)
-    sets = _distinct(spelled.dictionary_encode().indices.to_numpy(), bounds)
+    sets = exact_sets(texts, matching.shingle_words)
     members, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
-    starts, is_own, labels = offsets(sizes), np.zeros(len(spelled), bool), labels.copy()
-    least, of = Fraction(matching.threshold).limit_denominator().as_integer_ratio()
+    starts, is_own, labels = offsets(sizes), np.zeros(len(members), bool), labels.copy()
+    least, of = as_ratio(matching.threshold)
     for text, own in enumerate(sets):
         others = np.flatnonzero(partners[text] & (labels != labels[text]))
         if len(others):
@@ -121,16 +109,3 @@ def merge_similar(texts: pa.Array, partners: np.ndarray, labels: np.ndarray, mat
             linked = labels[[text, *others[of * common >= least * (len(own) + sizes[others] - common)]]]
             labels[np.isin(labels, linked)] = linked.min()
     return labels
-
-
-def _shingles(words: Words, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word codes at each place of every shingle, and each text's offsets. A short text is one padded shingle."""
-    padded = np.insert(words.codes, np.repeat(words.bounds[1:], size - 1), len(words.vocabulary))
-    counts = np.maximum(words.lengths - size + 1, words.lengths > 0)
-    starts = ranges(offsets(words.lengths + size - 1)[:-1], counts)
-    return [padded[starts + place] for place in range(size)], offsets(counts)
-
-
-def _distinct(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    ordered = (np.sort(values[start:end]) for start, end in pairwise(bounds.tolist()))
-    return [np.append(run[:1], run[1:][run[1:] != run[:-1]]) for run in ordered]

@@ -1,75 +1,48 @@
 """Near-duplicate groups by MinHash banding, sequential Bayesian pruning and exact verification.
 
-Documents that share a band's bucket are candidates, but candidate pairs never become rows. Documents
-are dealt into *blocks* of bounded size, and a task compares one block with itself or with another.
-It first sees signatures only and prunes; texts are fetched just for the documents with a pair left.
-
-1. Equal shingle sets merge, so that copies take part once.
-2. Each document visits its *home*, the smallest id in all its buckets, and also that of its smallest bucket if
-   this is small. A home is copied into each of its blocks. That settles even a billion near copies in one pass.
-3. A bucket crowded with unconnected documents comes from a common passage. Its members can be linked only
-   if enough of their shingles occur in another component at all, which one count decides for all of them.
-4. Buckets that still span several components and blocks are compared in full, across components only.
-
-So no bucket is capped, and a candidate is skipped only if it is already connected or provably too far. Work
-is quadratic only among documents that outlast all these steps unconnected, and is then spread over many tasks.
+Documents that share a band's bucket are candidates, and :mod:`screenpick.llm.linking` brings them together in
+tiles of bounded size. A task first sees a tile's signatures only, and prunes its pairs batch by batch. Texts are
+fetched just for the documents with a pair left, and those pairs are decided on their full sets.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.llm.components import connected_components
 from screenpick.llm.documents import identified, one_row_per_id, without_ids
-from screenpick.llm.loners import loners
+from screenpick.llm.linking import Linker, labelled
+from screenpick.llm.meetings import Blocks, Visits
 from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, merge_similar, plausible_pairs, sketch
-from screenpick.llm.words import byte_lengths, contents, small_batches
-from screenpick.operators.joins import broadcast_if_small, large, lookup
-from screenpick.sources.scratch import materialize, save_table, scratch_path, short_lived_scratch
+from screenpick.llm.shingles import as_ratio
+from screenpick.llm.words import contents, small_batches
+from screenpick.operators.joins import large
+from screenpick.sources.scratch import materialize, measured, save_table, scratch_path, short_lived_scratch
 
-_TILE = ["block_a", "block_b"]
 _SKETCH_BATCH_BYTES = 2**19
 
-# A home or component that fills this share of a block gets blocks of its own.
-_OWN_BLOCK = 1 / 8
-
-# With more strangers than this in a bucket, counting their shingles is cheaper than letting them all meet.
-_CROWD = 8
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """The usual size of a block, by whichever bound it reaches first. It changes no result."""
-
-    n_docs: int = 256
-    n_bytes: int = 2**22
-
 
 def near_duplicates(docs: DataFrame, matching: Matching = Matching(), blocks: Blocks = Blocks()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document. The smallest id of a component stays.
 
-    Words are split at ASCII white space, with A to Z in lower case. A text of fewer words than a
-    shingle is one shingle. A null or blank text has none and is linked with nothing. Rows that share an
-    id are one document, with the text that sorts last, and rows without an id get no result.
+    Words are split at ASCII white space, with A to Z in lower case, and a text of any length counts whole. One of
+    fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing. Rows that
+    share an id are one document, with the text that sorts last. Rows without an id get no result, and neither does
+    an empty table. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     result = scratch_path(spark, "near-duplicates")
     with short_lived_scratch(spark):
         texts = identified(docs)
-        sketches = materialize(_sketches(texts, matching, blocks))
-        merged = sketches.where("n_shingles > 0").groupBy("digest")
-        sets = materialize(merged.agg(*(F.min(name).alias(name) for name in ("doc_id", "load", "signature"))))
-        roots = _Search(texts, sets, matching).components()
-        classes = sets.selectExpr("digest", "doc_id AS node").join(_side(roots), "node", "left")
-        labelled = sketches.join(large(classes), "digest", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(root, node, doc_id) AS component_id"
-        )
-        return save_table(labelled.withColumn("kept", F.expr("doc_id = component_id")), result)
+        sets = materialize(_sketches(texts, matching, blocks))
+        linker = Linker(texts, matching.shingle_words, matching.threshold)
+        copies = linker.copies(sets)
+        members = _bands(without_ids(sets.where("size > 0"), copies), matching)
+        roots = linker.components(members, partial(_links, texts, sets, matching))
+        return save_table(labelled(sets, copies, roots).withColumn("kept", F.expr("doc_id = component_id")), result)
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -78,151 +51,44 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 
 def _sketches(texts: DataFrame, matching: Matching, blocks: Blocks) -> DataFrame:
-    """``load`` is the share of a block that a document takes."""
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _SKETCH_BATCH_BYTES):
-            sizes, digests, signatures = sketch(batch["text"], matching)
-            loads = np.maximum(byte_lengths(batch["text"]) / blocks.n_bytes, 1 / blocks.n_docs).clip(max=1)
-            columns = [batch["doc_id"], sizes, loads, pa.array(digests, pa.binary()), signatures]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "load", "digest", "signature"])
-
-    return texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, load double, digest binary, signature binary")
-
-
-@dataclass(frozen=True)
-class _Search:
-    texts: DataFrame
-    sets: DataFrame
-    matching: Matching
-
-    def components(self) -> DataFrame:
-        members, n_buckets = self._shared_buckets()
-        closest = f"if(min(size) * load < {_OWN_BLOCK}, min_by(smallest, struct(size, smallest)), min(smallest))"
-        docs = members.groupBy("doc_id", "load").agg(F.expr(f"array({closest}, min(smallest)) AS homes"))
-        placed = _deal(docs.selectExpr("doc_id", "load", "posexplode(array_distinct(homes)) AS (choice, home)"))
-        visits = placed.selectExpr("block AS block_a", "block AS block_b", "explode(array(doc_id, home)) AS doc_id")
-        roots = connected_components(self._links(visits.distinct().withColumn("component", F.col("doc_id"))))
-
-        known = members.join(_side(placed.where("choice = 0").select("doc_id", "block")), "doc_id")
-        known = known.join(_side(roots.toDF("doc_id", "component")), "doc_id", "left")
-        unsettled = _unsettled(known.withColumn("component", F.coalesce("component", "doc_id")), n_buckets)
-        crowded = F.col("n_strangers") > _CROWD
-        n_unsettled, n_crowded = unsettled.agg(F.count("*"), F.count_if(crowded)).first()
-        if not n_unsettled:
-            return roots
-        if n_crowded:
-            hopeless = _side(self._loners(unsettled.where(crowded)))
-            unsettled = unsettled.join(hopeless, crowded & F.expr("doc_id = loner"), "left_anti")
-        return connected_components(roots.union(self._links(_cross_visits(unsettled, n_unsettled))))
-
-    def _shared_buckets(self) -> tuple[DataFrame, int]:
-        """``(bucket, doc_id, load, smallest, size)`` for the buckets of more than one document, and their number."""
-        width = self.matching.band_hashes * SIGNATURE_TYPE.itemsize
-        keys = (f"xxhash64({n}, substring(signature, {n * width + 1}, {width}))" for n in range(self.matching.n_bands))
-        members = self.sets.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "doc_id", "load")
-        sizes = members.groupBy("bucket").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size"))
-        shared = materialize(sizes.where("size > 1"))
-        n_buckets = shared.count()
-        return materialize(members.join(broadcast_if_small(shared, n_buckets), "bucket")), n_buckets
-
-    def _loners(self, members: DataFrame) -> DataFrame:
-        docs = materialize(members.select("doc_id", "component", "load").distinct())
-        n_docs, n_blocks = docs.selectExpr("count(*)", "ceil(sum(load))").first()
-        texts = self.texts.join(broadcast_if_small(docs, n_docs), "doc_id")
-        return materialize(loners(texts, self.matching, n_slices=n_blocks))
-
-    def _links(self, visits: DataFrame) -> DataFrame:
-        """Links between components, found within tiles of ``(block_a, block_b, doc_id, component)``."""
-        matching = self.matching
-
-        def prune(tile: pa.Table) -> pa.Table:
-            components = tile["component"].to_numpy()
-            signatures = contents(tile["signature"].combine_chunks(), SIGNATURE_TYPE)[0].reshape(len(tile), -1)
-            partners = np.triu(components[:, None] != components)
-            if tile["block_a"][0] != tile["block_b"][0]:
-                sides = tile["block"].to_numpy()
-                partners &= sides[:, None] != sides
-            first, second = plausible_pairs(signatures, partners, matching)
-            partners[:] = False
-            partners[first, second] = True
-            left = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
-            bitmaps = pa.array(map(bytes, np.packbits(partners[np.ix_(left, left)], axis=1)), pa.binary())
-            survivors = tile.select([*_TILE, "doc_id", "component"]).take(left)
-            return survivors.append_column("place", pa.array(np.arange(len(left)))).append_column("partners", bitmaps)
-
-        def verify(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("place")
-            bitmaps = contents(tile["partners"].combine_chunks(), np.uint8)[0].reshape(len(tile), -1)
-            partners, before = np.unpackbits(bitmaps, axis=1, count=len(tile)).view(bool), tile["component"].to_numpy()
-            after = merge_similar(tile["text"].combine_chunks(), partners, before, matching)
-            return pa.table(list(np.unique(np.stack([before, after])[:, before != after], axis=1)), ["node", "root"])
-
-        tiles = visits.join(large(self.sets.select("doc_id", "signature")), "doc_id").groupBy(_TILE)
-        schema = "block_a bigint, block_b bigint, doc_id bigint, component bigint, place bigint, partners binary"
-        survivors = materialize(tiles.applyInArrow(prune, schema))
-        # With its bitmap, a survivor is as wide as several narrow rows.
-        with_texts = self.texts.join(broadcast_if_small(survivors, 4 * survivors.count()), "doc_id")
-        return with_texts.groupBy(_TILE).applyInArrow(verify, "node bigint, root bigint")
-
-
-def _side(narrow: DataFrame) -> DataFrame:
-    """One side of a join that is cheap to count, and is broadcast only if that shows it to be small."""
-    return broadcast_if_small(narrow, narrow.count())
-
-
-def _deal(docs: DataFrame) -> DataFrame:
-    """Add a ``block`` to ``(doc_id, load, home)``. A large home is split, and small ones share blocks whole."""
-    docs = materialize(docs)
-    (total,) = docs.selectExpr("coalesce(sum(load), 1)").first()
-    homes = docs.groupBy("home").agg(F.sum("load").alias("home_load")).where(F.col("home_load") >= _OWN_BLOCK)
-    own = "xxhash64(home, pmod(xxhash64(doc_id), ceil(round(home_load, 3))))"
-    block = F.expr(f"if(home_load IS NULL, pmod(xxhash64(home), {ceil(total)}), {own})")
-    sized = docs.join(lookup(homes, ceil(total / _OWN_BLOCK)), "home", "left")
-    return materialize(sized.withColumn("block", block))
-
-
-def _unsettled(members: DataFrame, n_buckets: int) -> DataFrame:
-    """The members of the buckets that span components and blocks, with two facts about each bucket.
-
-    These are its ``largest`` component, and ``n_strangers``, the number of its members outside that one.
-    """
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.expr("max_by(component, struct(size, component)) AS largest"),
-        F.expr("sum(size) - max(size) AS n_strangers"),
-        F.expr("count(*) > 1 AND min(low) < max(high) AS unsettled"),
-    )
-    unsettled = lookup(buckets.where("unsettled").drop("unsettled"), n_buckets)
-    return materialize(members.drop("block").join(unsettled, "bucket"))
-
-
-def _cross_visits(members: DataFrame, n_members: int) -> DataFrame:
-    """Send each document to every pair of blocks in which it shares a bucket with another component.
-
-    Large components get blocks to themselves. Those of a bucket's largest are never paired with each
-    other, so a few strangers cost one pass over a huge group. However many bands two blocks share, they
-    meet once.
-    """
-    docs = members.groupBy("doc_id", "component", "load").agg(F.min("smallest").alias("smallest"))
-    heavy = docs.groupBy("component").agg(F.sum("load").alias("heavy")).where(F.col("heavy") >= _OWN_BLOCK)
-    home = F.expr("if(heavy IS NULL, xxhash64(smallest, 0), xxhash64(component, 1))")
-    placed = _deal(docs.join(lookup(heavy, n_members), "component", "left").withColumn("home", home))
-    placed = placed.select("doc_id", "component", "block")
-    cells = materialize(
-        members.join(_side(placed.select("doc_id", "block")), "doc_id")
-        .groupBy("bucket", "block")
-        .agg(
-            F.expr("collect_list(doc_id) AS ids"),
-            F.expr("if(min(component) = max(component), min(component), NULL) AS sole"),
-            F.expr("any(component != largest) AS strangers"),
-        )
-    )
-    pairs = cells.where("strangers").alias("a").join(large(cells).alias("b"), "bucket")
-    tiles = pairs.where("(a.block <= b.block OR NOT b.strangers) AND coalesce(a.sole != b.sole, true)").groupBy(
-        F.expr("least(a.block, b.block) AS block_a"), F.expr("greatest(a.block, b.block) AS block_b")
-    )
-    guests = tiles.agg(F.expr("array_distinct(flatten(collect_set(concat(a.ids, b.ids)))) AS ids"))
-    return guests.select(*_TILE, F.explode("ids").alias("doc_id")).join(_side(placed), "doc_id")
+            columns = [batch["doc_id"], blocks.loads(batch["text"]), *sketch(batch["text"], matching)]
+            yield pa.record_batch(columns, ["doc_id", "load", "size", "digest", "signature"])
+
+    return texts.mapInArrow(describe, "doc_id bigint, load double, size bigint, digest binary, signature binary")
+
+
+def _bands(sets: DataFrame, matching: Matching) -> DataFrame:
+    """Each document's bucket in each band. Its reach is the largest set that its own could be linked with."""
+    least, of = as_ratio(matching.threshold)
+    width = matching.band_hashes * SIGNATURE_TYPE.itemsize
+    keys = (f"xxhash64({n}, substring(signature, {n * width + 1}, {width}))" for n in range(matching.n_bands))
+    bucket, reach = f"explode(array({', '.join(keys)})) AS bucket", f"size * {of} div {least} AS reach"
+    return sets.selectExpr(bucket, "doc_id", "load", "size", reach)
+
+
+def _links(texts: DataFrame, sets: DataFrame, matching: Matching, visits: Visits) -> DataFrame:
+    """The links between components that each tile holds."""
+
+    def prune(tile: pa.Table) -> pa.Table:
+        components = tile["component"].to_numpy()
+        signatures = contents(tile["signature"].combine_chunks(), SIGNATURE_TYPE)[0].reshape(len(tile), -1)
+        partners = np.triu(components[:, None] != components)
+        first, second = plausible_pairs(signatures, partners, matching)
+        partners[:] = False
+        partners[first, second] = True
+        left = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
+        bitmaps = pa.array(map(bytes, np.packbits(partners[np.ix_(left, left)], axis=1)), pa.binary())
+        return tile.select(["tile", "doc_id", "component"]).take(left).append_column("partners", bitmaps)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        bitmaps = contents(tile["partners"].combine_chunks(), np.uint8)[0].reshape(len(tile), -1)
+        partners, before = np.unpackbits(bitmaps, axis=1, count=len(tile)).view(bool), tile["component"].to_numpy()
+        after = merge_similar(tile["text"].combine_chunks(), partners, before, matching)
+        return pa.table(list(np.unique(np.stack([before, after])[:, before != after], axis=1)), ["node", "root"])
+
+    signed = visits.rows.join(large(sets.select("doc_id", "signature")), "doc_id")
+    pruned = visits.in_tiles(signed, prune, "tile bigint, doc_id bigint, component bigint, partners binary")
+    survivors = Visits(*measured(pruned, "count(*)"), visits.n_tasks)
+    return survivors.in_tiles(survivors.with_texts(texts), verify, "node bigint, root bigint")

@@ -1,42 +1,22 @@
 import random
-from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from screenpick.llm import near_dedup
 from screenpick.llm.components import connected_components
-from screenpick.llm.loners import loners
+from screenpick.llm.linking import Linker
+from screenpick.llm.meetings import Blocks
 from screenpick.llm.minhash import SIGNATURE_TYPE, Matching, plausible_pairs, sketch
-from screenpick.llm.near_dedup import Blocks, drop_near_duplicates, near_duplicates
+from screenpick.llm.near_dedup import drop_near_duplicates, near_duplicates
 from screenpick.llm.words import contents
-from tests.llm.support import frame, prose, spaced_words, with_clashing_columns
+from tests.llm.support import edited, frame, linked_groups, prose, with_clashing_columns, with_random_ids
 from tests.support import rows
 
 
 def brute_force(records, size):
-    sets = {}
-    for doc_id, text in records:
-        words = spaced_words(text)
-        sets[doc_id] = {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
-    label = {doc_id: doc_id for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        if label[a] != label[b] and sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
-            low, high = sorted([label[a], label[b]])
-            label = {doc_id: low if own == high else own for doc_id, own in label.items()}
-    return sorted((doc_id, len(sets[doc_id]), own, own == doc_id) for doc_id, own in label.items())
-
-
-def edited(words, n_edits, seed):
-    places = random.Random(seed).sample(range(len(words)), n_edits)
-    return [f"edit{seed}" if place in places else word for place, word in enumerate(words)]
-
-
-def numbered(word_lists):
-    ids = random.Random(0).sample(range(-10_000, 10_000), len(word_lists))
-    return list(zip(ids, map(" ".join, word_lists), strict=True))
+    return [(doc_id, n_shingles, own, own == doc_id) for doc_id, n_shingles, own in linked_groups(records, size, 80)]
 
 
 def signatures_of(word_lists, matching):
@@ -51,47 +31,43 @@ def test_groups_match_brute_force_among_chains_crowds_and_shared_passages(spark,
     rivals = [edited(base[:80] + prose(20, seed=4), 1, seed=n) for n in range(200, 240)]
     chain = [road[start : start + 100] for start in range(0, 400, 10)]
     sharing = [passage + prose(n % 30, seed=n) for n in range(300, 380)]
-    records = numbered(crowd + rivals + chain + sharing)
+    records = with_random_ids(crowd + rivals + chain + sharing)
     assert rows(near_duplicates(frame(spark, records), blocks=blocks)) == brute_force(records, 5)
 
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [prose(103, seed=n, n_distinct=10**9) for n in range(200)]
-    records = numbered(texts + [words[: 83 - n % 2] for n, words in enumerate(texts)])
+    records = with_random_ids(texts + [words[: 83 - n % 2] for n, words in enumerate(texts)])
     found = rows(near_duplicates(frame(spark, records), Matching(shingle_words=4)))
     assert found == brute_force(records, 4) and sum(not kept for *_, kept in found) == 100
 
 
-@pytest.fixture
-def visits(monkeypatch):
-    """The number of documents in each tile that is compared."""
-    sizes, links = [], near_dedup._Search._links
-
-    def counted(search, tiles):
-        sizes.extend(tiles.groupBy("block_a", "block_b").count().toArrow()["count"].to_pylist())
-        return links(search, tiles)
-
-    monkeypatch.setattr(near_dedup._Search, "_links", counted)
-    return sizes
-
-
 def test_a_passage_in_thousands_of_documents_costs_linear_work_and_hides_no_link(spark, visits):
     texts = [prose(60, seed=0) + prose(30, seed=n) for n in range(1, 3_000)]
-    records = numbered(texts + [words[:-10] for words in texts[:300]])
+    records = with_random_ids(texts + [words[:-10] for words in texts[:300]])
     found = near_duplicates(frame(spark, records), blocks=Blocks(n_docs=50))
     assert found.where("kept").count() == len(texts) and sum(visits) < 3 * len(records)
 
 
-@pytest.mark.parametrize("n_partitions", [1, 5])
-def test_only_a_document_with_too_much_of_its_own_is_a_loner(spark, n_partitions):
-    texts = [(1, "a b c d own"), (2, "a b c x y"), (2, "a b c x y d"), (4, "d e"), (5, "e")]
-    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(texts, 1)], ["doc_id", "component", "text"])
-    assert rows(loners(docs.repartition(n_partitions, "doc_id"), Matching(shingle_words=1), 3)) == [(2,), (3,)]
+def test_two_large_groups_that_are_close_but_unlinked_cost_linear_work(spark, visits):
+    base = prose(304, seed=1)
+    versions = [base, base[:268] + prose(36, seed=2)]
+    records = with_random_ids([edited(versions[n % 2], 1, seed=n) for n in range(3_000)])
+    found = near_duplicates(frame(spark, records), blocks=Blocks(n_docs=50))
+    expected = sorted((doc_id, min(records[n % 2 :: 2])[0]) for n, (doc_id, _) in enumerate(records))
+    assert rows(found.select("doc_id", "component_id")) == expected
+    assert sum(visits) < 3 * len(records)
+
+
+def test_an_equal_digest_merges_nothing_unless_the_sets_are_equal(spark):
+    texts = frame(spark, [(1, "a b"), (2, "B  A"), (3, "a c"), (4, "c a c"), (5, "a")]).select("doc_id", "text")
+    colliding = texts.selectExpr("doc_id", "binary('alike') AS digest", "0.01D AS load")
+    assert rows(Linker(texts, shingle_words=1, threshold=0.8).copies(colliding)) == [(2, 1), (4, 3)]
 
 
 def test_a_huge_group_of_near_copies_is_compared_in_linear_work(spark, visits):
     base = prose(150, seed=1)
-    records = numbered([edited(base, 1, seed=n) for n in range(3_000)] + [base[:115]])
+    records = with_random_ids([edited(base, 1, seed=n) for n in range(3_000)] + [base[:115]])
     found = near_duplicates(frame(spark, records), blocks=Blocks(n_docs=50))
     assert found.where("kept").count() == 2
     assert sum(visits) < 3 * len(records) and max(visits) < 150
