@@ -37,7 +37,12 @@ _FIRST_DEPTH, _LAST_DEPTH = 3, 20
 _OUTPUT_BATCH_BYTES = 2**22
 
 # An entry stands for ``group_size`` equal texts, and is named after the largest of their ids.
-_ENTRY = [("key", pa.int64()), ("entry_id", pa.int64()), ("group_size", pa.int64()), ("text", pa.binary())]
+# It is ``known`` if the text was in the index before the insert that wrote the entry.
+_ENTRY = [
+    *((name, pa.int64()) for name in ("key", "entry_id", "group_size")),
+    ("known", pa.bool_()),
+    ("text", pa.binary()),
+]
 _ENTRY_COLUMNS = [name for name, _ in _ENTRY]
 _STAGED = pa.schema([*_ENTRY, ("n_bytes", pa.int64()), ("doc_id", pa.int64())])
 _PAGE = pa.schema([*_ENTRY, ("n_bytes", pa.int64()), ("keep_id", pa.int64()), ("text_sha256", pa.string())])
@@ -82,8 +87,8 @@ class Directory:
 class TextIndex:
     """The distinct texts seen so far, in a folder that all executors share. It takes one writer at a time.
 
-    Each insert adds a numbered version, which counts only when complete. It holds the new directory
-    and the pages of the buckets that the batch touched; all other pages stay where they are.
+    Each insert adds a numbered version, which counts only when complete. It holds the batch's verdicts,
+    the new directory and the pages of the buckets that the batch touched; all other pages stay where they are.
     """
 
     spark: SparkSession
@@ -91,20 +96,24 @@ class TextIndex:
     bucket_bytes: int = 2**25
     hash_bits: int = KEY_BITS
 
-    def insert(self, docs: DataFrame) -> DataFrame:
-        """Add documents with new ids. Returns their rows of ``exact_duplicates``, earlier batches counted in."""
-        version = f"{len(self._versions()):08d}"
-        with temporary_folder(self.spark, scratch_path(self.spark, "staged")) as folder:
-            _merge_neighbours(identified(docs), self.hash_bits).write.parquet(folder, compression="zstd")
-            staged = self.spark.read.schema(from_arrow_schema(_STAGED)).parquet(folder)
-            self._write_version(version, staged.where("key IS NOT NULL"))
-            written = self._read([f"{self.path}/{version}/pages"])
-            texts = written.where("entry_id = keep_id").select("keep_id", "group_size", "text_sha256")
-            entries = written.select("entry_id", "keep_id").join(large(texts), "keep_id")
-            verdicts = staged.select("doc_id", "entry_id").join(large(entries), "entry_id")
-            return materialize(
-                verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
-            )
+    def insert(self, docs: DataFrame, batch_id: str) -> DataFrame:
+        """Add documents with new ids. Returns their rows of ``exact_duplicates``, earlier batches counted in.
+
+        ``known`` says whether an earlier batch had the text. A ``batch_id`` that the index has already taken
+        changes nothing and gets its verdicts again, so an insert can be repeated wherever it was stopped.
+        """
+        versions, batch = self._versions(), hashlib.sha256(batch_id.encode()).hexdigest()[:32]
+        version = next((name for name in versions if name.endswith(batch)), f"{len(versions):08d}-{batch}")
+        if version not in versions:
+            with (
+                temporary_folder(self.spark, scratch_path(self.spark, "staged")) as folder,
+                new_output(self.spark, f"{self.path}/{version}") as pending,
+            ):
+                _merge_neighbours(identified(docs), self.hash_bits).write.parquet(folder, compression="zstd")
+                staged = self.spark.read.schema(from_arrow_schema(_STAGED)).parquet(folder)
+                self._write_pages(version, staged.where("key IS NOT NULL"), pending)
+                _verdicts(staged, self._read([f"{pending}/pages"])).write.parquet(f"{pending}/verdicts")
+        return self.spark.read.parquet(f"{self.path}/{version}/verdicts")
 
     def pages(self) -> dict[int, str | None]:
         """Every bucket, with the version that holds its page if it has one."""
@@ -113,19 +122,20 @@ class TextIndex:
         return dict.fromkeys(range(1 << _FIRST_DEPTH, 2 << _FIRST_DEPTH))
 
     def _versions(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if name.isdigit()]
+        return [name for name in list_names(self.spark, self.path) if name[:8].isdigit()]
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(_PAGE)).parquet(*folders, recursiveFileLookup=True)
 
-    def _write_version(self, version: str, entries: DataFrame) -> None:
+    def _write_pages(self, version: str, entries: DataFrame, folder: str) -> None:
         pages = self.pages()
         directory = Directory.of(pages)
         loads = _loads(entries, directory.depth)
         touched = np.unique(directory.buckets[loads > 0]).tolist()
         entries = entries.drop("doc_id")
         if stored := [f"{self.path}/{pages[bucket]}/pages/bucket={bucket}" for bucket in touched if pages[bucket]]:
-            entries = entries.union(self._read(stored).where("entry_id = keep_id").select(entries.columns))
+            earlier = self._read(stored).where("entry_id = keep_id").withColumn("known", F.lit(True))
+            entries = entries.union(earlier.select(entries.columns))
 
         spare_bits = int(loads.max() // self.bucket_bytes).bit_length() + 2
         loads = _loads(entries, min(directory.depth + spare_bits, _LAST_DEPTH))
@@ -134,23 +144,23 @@ class TextIndex:
         pages = {bucket: pages.get(bucket) for bucket in directory.buckets.tolist()}
         pages |= dict.fromkeys(filled.tolist(), version)
 
-        with new_output(self.spark, f"{self.path}/{version}") as pending:
-            records = _resolve(entries, directory, filled)
-            records.write.parquet(f"{pending}/pages", partitionBy="bucket", compression="zstd")
-            listing = pa.table({"bucket": list(pages), "version": pa.array(pages.values(), pa.string())})
-            self.spark.createDataFrame(listing).coalesce(1).write.parquet(f"{pending}/directory")
+        records = _resolve(entries, directory, filled)
+        records.write.parquet(f"{folder}/pages", partitionBy="bucket", compression="zstd")
+        listing = pa.table({"bucket": list(pages), "version": pa.array(pages.values(), pa.string())})
+        self.spark.createDataFrame(listing).coalesce(1).write.parquet(f"{folder}/directory")
 
 
 def exact_duplicates(docs: DataFrame, bucket_bytes: int = TextIndex.bucket_bytes) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every document, by an index in scratch space.
 
-    Texts are equal if their bytes are, after lower-casing A to Z. Of equal texts the largest id stays.
-    Null and empty texts form one group. Rows that share an id are one document, with the text that
-    sorts last. Rows without an id get no result, and neither does an empty table.
+    Texts of any length are equal if all their bytes are, after lower-casing A to Z. Of equal texts the largest
+    id stays. Null and empty texts form one group. Rows that share an id are one document, with the text that
+    sorts last. Rows without an id get no result, and neither does an empty table. Other columns are ignored,
+    whatever their names.
     """
     spark = docs.sparkSession
     with temporary_folder(spark, scratch_path(spark, "index")) as folder:
-        return TextIndex(spark, folder, bucket_bytes).insert(docs)
+        return materialize(TextIndex(spark, folder, bucket_bytes).insert(docs, "all").drop("known"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -158,6 +168,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return without_ids(one_row_per_id(docs), exact_duplicates(docs).where("NOT kept"))
 
 
+def _verdicts(staged: DataFrame, written: DataFrame) -> DataFrame:
+    texts = written.where("entry_id = keep_id").select("keep_id", "group_size", "text_sha256", "known")
+    entries = written.select("entry_id", "keep_id").join(large(texts), "keep_id")
+    verdicts = staged.select("doc_id", "entry_id").join(large(entries), "entry_id")
+    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256", "known")
+
+
 def _merge_neighbours(docs: DataFrame, hash_bits: int) -> DataFrame:
     """Each document's ``entry_id`` within its batch. Only the row of that id carries the rest of the entry."""
 
@@ -169,8 +186,8 @@ def _merge_neighbours(docs: DataFrame, hash_bits: int) -> DataFrame:
             for text, ids in copies.items():
                 *others, entry_id = sorted(ids)
                 key = xxhash.xxh3_64_intdigest(text) >> (64 - hash_bits) << (KEY_BITS - hash_bits)
-                yield key, entry_id, len(ids), text, len(text) + _ENTRY_OVERHEAD, entry_id
-                yield from ((None, entry_id, None, None, 0, doc_id) for doc_id in others)
+                yield key, entry_id, len(ids), False, text, len(text) + _ENTRY_OVERHEAD, entry_id
+                yield from ((None, entry_id, None, None, None, 0, doc_id) for doc_id in others)
 
     return docs.mapInArrow(lambda batches: _to_batches(merge(batches), _STAGED), from_arrow_schema(_STAGED))
 
@@ -201,18 +218,21 @@ def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for entry in zip(*(column.to_pylist() for column in batch.columns[:-1]), as_bytes(batch["text"]), strict=True)
     )
     for key, colliding in groupby(entries, itemgetter(0)):
-        chain, keep_ids, sizes = [], [], []
-        for _, entry_id, group_size, text in colliding:
+        chain, keep_ids, sizes, were_known = [], [], [], []
+        for _, entry_id, group_size, known, text in colliding:
             if text in chain:
                 link = chain.index(text)
                 sizes[link] += group_size
-                yield key, entry_id, None, None, 0, keep_ids[link], None
+                were_known[link] |= known
+                yield key, entry_id, None, None, None, 0, keep_ids[link], None
             else:
                 chain.append(text)
                 keep_ids.append(entry_id)
                 sizes.append(group_size)
-        for text, keep_id, size in zip(chain, keep_ids, sizes, strict=True):
-            yield key, keep_id, size, text, len(text) + _ENTRY_OVERHEAD, keep_id, hashlib.sha256(text).hexdigest()
+                were_known.append(known)
+        for text, keep_id, size, known in zip(chain, keep_ids, sizes, were_known, strict=True):
+            digest = hashlib.sha256(text).hexdigest()
+            yield key, keep_id, size, known, text, len(text) + _ENTRY_OVERHEAD, keep_id, digest
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

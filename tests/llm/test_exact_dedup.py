@@ -35,25 +35,35 @@ def test_groups_are_exact_across_batches_splits_and_colliding_keys(spark, tmp_pa
         return TextIndex(spark, str(tmp_path), bucket_bytes=2_000, hash_bits=hash_bits)
 
     early, late = RECORDS[::3], [record for record in RECORDS if record[0] % 3]
-    assert rows(index().insert(frame(spark, early))) == brute_force(early)
-    assert rows(index().insert(frame(spark, late))) == [row for row in brute_force(RECORDS) if row[0] % 3]
+    known = {doc_id: lowered(text) in {lowered(text) for _, text in early} for doc_id, text in late}
+    assert rows(index().insert(frame(spark, early), "early")) == [(*row, False) for row in brute_force(early)]
+    expected = [(*row, known[row[0]]) for row in brute_force(RECORDS) if row[0] % 3]
+    assert rows(index().insert(frame(spark, late), "late")) == expected
     assert len(index().pages()) > 8
 
 
 def test_an_insert_rewrites_only_its_own_bucket_and_a_failed_one_leaves_no_trace(spark, tmp_path):
     index, copy = TextIndex(spark, str(tmp_path)), frame(spark, [(1_000, "A B")])
-    index.insert(frame(spark, RECORDS))
+    index.insert(frame(spark, RECORDS), "first")
     with patch("screenpick.sources.files.move", side_effect=OSError), pytest.raises(OSError):
-        index.insert(copy)
-    assert [row[:4] for row in rows(index.insert(copy))] == [(1_000, 1_000, 2, True)]
-    assert sorted(index.pages().values()) == [*["00000000"] * 7, "00000001"]
+        index.insert(copy, "second")
+    assert [row[:4] for row in rows(index.insert(copy, "second"))] == [(1_000, 1_000, 2, True)]
+    assert sorted(version[:8] for version in index.pages().values()) == [*["00000000"] * 7, "00000001"]
+
+
+def test_a_repeated_insert_changes_nothing_even_after_later_ones(spark, tmp_path):
+    index, records = TextIndex(spark, str(tmp_path)), [(1, "a"), (2, "A"), (3, "b")]
+    once = rows(index.insert(frame(spark, records), "first"))
+    assert rows(index.insert(frame(spark, records), "first")) == once
+    assert [row[:4] for row in rows(index.insert(frame(spark, [(4, "a")]), "second"))] == [(4, 4, 3, True)]
+    assert rows(index.insert(frame(spark, records), "first")) == once == [(*row, False) for row in brute_force(records)]
 
 
 def test_the_owner_of_a_huge_group_sees_one_entry_per_batch(spark, tmp_path):
     docs = spark.range(30_000, numPartitions=3).selectExpr("id AS doc_id", "'the same' AS text")
-    verdicts = TextIndex(spark, str(tmp_path)).insert(docs)
+    verdicts = TextIndex(spark, str(tmp_path)).insert(docs, "all")
     assert rows(verdicts.groupBy("keep_id", "group_size").count()) == [(29_999, 30_000, 30_000)]
-    assert spark.read.parquet(f"{tmp_path}/00000000/pages").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/00000000-*/pages/*").count() == 3
 
 
 def test_repeated_and_missing_ids_and_other_columns(spark):
