@@ -1,26 +1,32 @@
 """Finding and removing benchmark text in training documents, with built-in functions only.
 
-The benchmark's word windows are broadcast as a hash table. Each document's windows are probed against
-it during the scan, and a hit counts only if the words themselves agree. No text is shuffled.
+The hashes of the benchmark's word windows are broadcast as a set of bounded size, in which each takes a few bits of
+one slot. Each document's windows are probed against it in a single scan, whatever the size of the benchmark. Only
+the windows that hit leave the scan, and a hit counts only if a join shows that the words themselves agree.
 """
 
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.llm.arrays import let
 from screenpick.llm.documents import id_and_text, lower_ascii, whole_text
-from screenpick.operators.joins import broadcast_if_small
-from screenpick.sources.scratch import materialize
+from screenpick.operators.joins import broadcast_if_small, lookup
+from screenpick.sources.scratch import materialize, measured
 
 # A word is a run of digits, letters and characters beyond ASCII. The first pattern is for lower-cased text.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 2**26
+
+# The set has at most so many slots of 64 bits. With 20 million windows, one probe in 20 is a false hit.
+N_SLOTS = 2**21
+_BITS_PER_WINDOW = 4
+
+# The words that open a window are known by a hash below this.
+_N_OPENINGS = 2**18
 
 # A row is known by its id and a hash of its text, so that null and repeated ids are judged text by text.
 _ROW = ["doc_id", "text_hash"]
@@ -50,22 +56,21 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, n_slots: int = N_SLOTS
 ) -> DataFrame:
     """``(doc_id, text_hash, n_words, n_hit, item_ids, spans)`` for every document.
 
     A word is hit if it lies in an occurrence of a benchmark window. ``spans`` are the runs of hit words,
     as ``(start, end)`` in words from 0 with the end excluded. ``item_ids`` are sorted as strings.
 
-    Null and empty texts have no words, and an empty benchmark hits nothing. Rows with the same id and
-    text give one result, and a null id is an id like any other. A benchmark whose windows exceed
-    ``broadcast_bytes`` is probed in shares of that size, with one scan each.
+    Null and empty texts have no words, and a text of any length is scanned whole. An empty benchmark hits nothing,
+    and an empty table gives no rows. Rows with the same id and text give one result, and a null id is an id like any
+    other. Other columns are ignored, whatever their names. No result depends on ``n_slots``.
     """
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    (n_bytes,) = windows.selectExpr("sum(128 + 2 * octet_length(phrase) + 16 * size(item_ids))").first()
-    n_shares = max(1, ceil((n_bytes or 0) / broadcast_bytes))
-    shares = (windows.where(F.pmod("key", F.lit(n_shares)) == share) for share in range(n_shares))
-    hits = reduce(DataFrame.union, (materialize(_probe(id_and_text(docs), share)) for share in shares))
+    windows, n_windows = measured(benchmark_windows(benchmark, window_words), "count(*)")
+    probed = materialize(_probe(id_and_text(docs), windows, n_slots))
+    verified = probed.join(broadcast_if_small(windows.select("phrase", "length", "item_ids"), n_windows), "phrase")
+    hits = verified.unionByName(probed.where("coalesce(start, 0) = 0"), allowMissingColumns=True)
 
     covered = F.when(F.col("length").isNotNull(), F.expr("sequence(start, start + length - 1)"))
     found = hits.groupBy(*_ROW, "n_words").agg(
@@ -80,14 +85,13 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows without any hit, as they are and as often as they occur."""
-    dirty = materialize(find_contamination(docs, benchmark, window_words).where("n_hit > 0").select(_ROW))
-    return _rows(docs).join(broadcast_if_small(dirty, dirty.count()), _is_same_row(), "left_anti").select("row.*")
+    dirty = lookup(find_contamination(docs, benchmark, window_words).where("n_hit > 0").select(_ROW))
+    return _rows(docs).join(dirty, _is_same_row(), "left_anti").select("row.*")
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every row, with each hit word and the separators after it cut from ``text``. Nothing else changes."""
-    dirty = materialize(find_contamination(docs, benchmark, window_words).where("n_hit > 0").select(*_ROW, "spans"))
-    (n_spans,) = dirty.selectExpr("coalesce(sum(size(spans)), 0)").first()
+    dirty = lookup(find_contamination(docs, benchmark, window_words).where("n_hit > 0").select(*_ROW, "spans"))
     text, spans = F.col("row.text"), F.col("spans")
 
     def before(words: Column, n: Column) -> Column:
@@ -99,7 +103,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
         lambda words: F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), lambda n: before(words, n))),
     )
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(clean, ""))
-    rows = _rows(docs).join(broadcast_if_small(dirty, n_spans), _is_same_row(), "left")
+    rows = _rows(docs).join(dirty, _is_same_row(), "left")
     edited = F.col("row").withField("text", F.when(spans.isNull(), text).otherwise(cut))
     return rows.select(edited.alias("row")).select("row.*")
 
@@ -120,26 +124,31 @@ def _is_same_row() -> Column:
     return F.expr("row.doc_id <=> doc_id AND row_hash = text_hash")
 
 
-def _probe(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """A row per verified hit. Every document also keeps the row of its first position, hit or not.
+def _probe(docs: DataFrame, windows: DataFrame, n_slots: int) -> DataFrame:
+    """A row with the ``phrase`` of each window that hits. Every document also keeps the row of its first position.
 
-    A window is hashed only where its first word starts a benchmark window, and only in that window's
+    A window is hashed only where its first word may start a benchmark window, and only in that window's
     length. All steps fuse into one generated loop, in which ``words`` is referred to and never copied.
     """
+    slot, opening = F.expr(f"pmod(shiftright(key, 32), {n_slots})"), F.expr(f"pmod(hash(first_word), {_N_OPENINGS})")
+    places = (f"int(shiftright(key, {6 * n}) & 63)" for n in range(_BITS_PER_WINDOW))
+    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, {place})") for place in places))
+    keys = materialize(windows.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("taken")))
+    openings = windows.select(opening.alias("opening"), F.col("length").alias("tried")).distinct()
+
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
     positions = words.select("*", F.posexplode_outer("words").alias("start", "first_word"))
-    openings = windows.selectExpr("first_word", "length AS tried").distinct()
     window = F.slice("words", F.col("start") + 1, F.col("tried"))
-    verified = F.col("phrase").isNotNull() & (F.col("phrase") == F.array_join(window, " "))
+    is_hit = F.col("taken").isNotNull() & (F.col("taken").bitwiseAND(bits) == bits)
     return (
-        positions.join(F.broadcast(openings), "first_word", "left")
+        positions.join(F.broadcast(openings), opening == F.col("opening"), "left")
         .withColumn("key", F.when(F.col("tried").isNotNull(), F.xxhash64(window)))
-        .join(F.broadcast(windows.drop("first_word")), "key", "left")
-        .where(verified | (F.coalesce("start", F.lit(0)) == 0))
+        .join(F.broadcast(keys), slot == F.col("slot"), "left")
+        .where(is_hit | (F.coalesce("start", F.lit(0)) == 0))
         .select(
             *_ROW,
             F.size("words").cast("bigint").alias("n_words"),
             "start",
-            *(F.when(verified, F.col(name)).alias(name) for name in ("length", "item_ids")),
+            F.when(is_hit, F.array_join(window, " ")).alias("phrase"),
         )
     )

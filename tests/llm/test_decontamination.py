@@ -33,9 +33,24 @@ def tables(spark):
     return with_clashing_columns(frame(spark, DOCS)), with_clashing_columns(frame(spark, BENCHMARK, "benchmark"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 400])
-def test_hits_are_the_same_in_however_many_shares_the_benchmark_is_probed(tables, broadcast_bytes):
-    assert rows(find_contamination(*tables, broadcast_bytes=broadcast_bytes).drop("text_hash")) == FOUND
+def test_hits_by_hand(tables):
+    assert rows(find_contamination(*tables).drop("text_hash")) == FOUND
+
+
+@pytest.mark.parametrize("n_slots", [decontamination.N_SLOTS, 1])
+def test_hits_match_plain_python_in_one_scan_however_crowded_the_set_is(spark, monkeypatch, n_slots):
+    scans, probe = [], decontamination._probe
+    monkeypatch.setattr(decontamination, "_probe", lambda *arguments: scans.append(1) or probe(*arguments))
+    items, texts = ([prose(n % 14 * by + 3, seed=n + by, n_distinct=5) for n in range(90)] for by in (1, 9))
+    expected = []
+    for doc_id, words in enumerate(texts):
+        windows = ((str(n), item[at : at + 5]) for n, item in enumerate(items) for at in range(max(len(item) - 4, 1)))
+        hits = [(n, at, len(w)) for n, w in windows for at in range(len(words)) if words[at : at + len(w)] == w]
+        covered = {at + place for _, at, length in hits for place in range(length)}
+        expected.append((doc_id, len(words), len(covered), sorted({n for n, _, _ in hits})))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), "benchmark")
+    found = find_contamination(frame(spark, enumerate(map(" ".join, texts))), benchmark, 5, n_slots)
+    assert rows(found.drop("text_hash", "spans")) == expected and len(scans) == 1
 
 
 def test_dropping_leaves_exactly_the_clean_rows(spark, tables):
@@ -59,9 +74,12 @@ def test_an_empty_benchmark_hits_nothing(spark, tables):
     assert drop_contaminated(tables[0], frame(spark, [], "benchmark")).count() == len(DOCS)
 
 
-def test_a_colliding_hash_is_no_hit_and_the_scan_needs_neither_shuffle_nor_python(spark):
+def test_a_colliding_hash_is_no_hit_and_the_scan_needs_neither_shuffle_nor_python(spark, monkeypatch):
     # The collision is made up: the key is that of other words than the phrase.
     columns = "xxhash64(array('red', 'fox')) AS key, 'red hen' AS phrase, 'red' AS first_word, 2 AS length"
-    probed = decontamination._probe(frame(spark, DOCS[:2]), spark.sql(f"SELECT {columns}, array('1') AS item_ids"))
-    assert rows(probed.select("doc_id", "length")) == [(1, None), (2, None)]
+    docs, windows = frame(spark, DOCS[:2]), spark.sql(f"SELECT {columns}, array('1') AS item_ids")
+    monkeypatch.setattr(decontamination, "benchmark_windows", lambda *_: windows)
+    probed = decontamination._probe(docs, windows, decontamination.N_SLOTS)
+    assert rows(probed.select("doc_id", "phrase").dropna()) == [(1, "red fox")]
+    assert rows(find_contamination(docs, docs).select("doc_id", "n_hit")) == [(1, 0), (2, 0)]
     assert not [step for step in ("hashpartitioning", "Python", "Arrow") if step in plan_of(probed)]
