@@ -1,53 +1,49 @@
 """Packing documents into training sequences by hierarchical best fit.
 
-Each partition tokenizes its documents and packs their pieces by best-fit decreasing. Its nearly full
-bins are final, and their tokens are never shuffled. The underfull ones climb a tree of partitions as
-items of their own, and every level packs them by best fit again. Only their sizes make that climb.
+Documents are tokenized and cut into pieces where they lie. A full piece is a sequence as it is. The lengths of the
+others are dealt to partitions by hash, so that each gets the same mix however the input is sorted, and are packed
+there by best-fit decreasing. Nearly full bins are final. The underfull ones climb a tree of ever fewer partitions as
+items of their own, and every level packs them by best fit again. Only sizes make that climb.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.llm.documents import id_and_text
 from screenpick.llm.tokenizing import BATCH_BYTES, Encoder, Vocabulary
 from screenpick.llm.words import binaries, offsets, ranges, small_batches
+from screenpick.matrix.tiling import by_tile
 from screenpick.operators.joins import large
-from screenpick.sources.scratch import materialize
+from screenpick.sources.scratch import measured
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PLACES = "sequence_id bigint, offset bigint, fill bigint, open boolean"
-
-# A bin is numbered by its partition, followed by this many bits of its number there.
-_BIN_BITS = 32
+_PLACES = "piece_id bigint, sequence_id bigint, offset bigint, fill bigint"
 
 
 @dataclass(frozen=True)
 class Packing:
     """How to pack.
 
-    A bin with at most ``slack`` free tokens is final. A task packs about ``buffer_tokens`` at a time.
-    A node of the tree has ``fan_in`` children, and each packing passes up its ``carry`` emptiest
-    bins; fuller ones are final as they are. That bounds every task, and no piece is ever left out.
+    A bin is final if it has at most ``slack`` free tokens, or if no other bin is small enough to join it. Each level
+    of the tree has as many partitions as it takes to give each about ``partition_items``.
     """
 
     capacity: int = 2048
     end_id: int = 0
     slack: int = 2
-    buffer_tokens: int = 6_000_000
-    fan_in: int = 16
-    carry: int = 4096
+    partition_items: int = 8192
 
     def __post_init__(self) -> None:
-        if self.capacity < 1 or self.fan_in < 2:
-            raise ValueError("packing needs a capacity of 1 or more and a fan-in of 2 or more")
+        if self.capacity < 1 or self.partition_items < 2:
+            raise ValueError("packing needs a capacity of 1 or more, and 2 or more items per partition")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,25 +68,21 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Only one
     longer than the capacity is cut, into full pieces and a rest. ``ids`` holds a piece's ids as
-    little-endian 32-bit numbers. Every row is packed, whether or not its id is null or repeated.
-    Which pieces share a sequence depends on how the input is partitioned.
+    little-endian 32-bit numbers. Every row is packed, whether or not its id is null or repeated, and an
+    empty table gives no rows. Other columns are ignored, whatever their names. Which pieces share a
+    sequence depends on how the input is partitioned, but how well they fill it does not.
     """
     encoder = vocabulary.share(docs.sparkSession)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_bin = TaskContext.get().partitionId() << _BIN_BITS
-        pieces = (_cut(batch, encoder(), packing) for batch in small_batches(batches, BATCH_BYTES))
-        for held in _buffers(pieces, packing.buffer_tokens):
-            bins, *places = _place(held["length"].to_numpy(), packing)
-            names = [*held.column_names, "sequence_id", "offset", "fill", "open"]
-            yield from pa.table([*held.columns, first_bin + bins, *places], names).to_batches()
-            first_bin += int(bins.max()) + 1
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut(batch, encoder(), packing) for batch in small_batches(batches, BATCH_BYTES))
 
-    pieces = materialize(id_and_text(docs).mapInArrow(pack_partition, f"{_PIECES}, {_PLACES}"))
-    moves = _merge_underfull(pieces.where("open AND offset = 0"), packing)
-    columns = ["doc_id", "piece", "start", "length", "ids", "sequence_id"]
-    moved = pieces.where("open").withColumnRenamed("sequence_id", "leaf").join(large(moves), "leaf")
-    return pieces.where("NOT open").select(*columns, "offset").union(moved.selectExpr(*columns, "offset + shift"))
+    is_short = f"length < {packing.capacity}"
+    tokenized = id_and_text(docs).mapInArrow(cut, _PIECES)
+    pieces, n_short = measured(tokenized.withColumn("piece_id", F.monotonically_increasing_id()), f"count_if({is_short})")
+    full = pieces.where(f"NOT {is_short}").selectExpr(*tokenized.columns, "piece_id AS sequence_id", "0L AS offset")
+    short = pieces.where(is_short)
+    return full.union(short.join(large(_places(short, n_short, packing)), "piece_id").select(full.columns))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -119,44 +111,24 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, packing: Packing) -> pa.RecordB
     )
 
 
-def _buffers(pieces: Iterable[pa.RecordBatch], n_tokens: int) -> Iterator[pa.Table]:
-    held, total = [], 0
-    for batch in pieces:
-        held.append(batch)
-        total += batch["length"].to_numpy().sum()
-        if total >= n_tokens:
-            yield pa.Table.from_batches(held)
-            held, total = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _place(sizes: np.ndarray, packing: Packing) -> tuple[np.ndarray, ...]:
-    """For each item: its bin, its offset, the bin's fill, and whether the bin goes on to the next level."""
-    bins, starts = best_fit(sizes, packing.capacity)
-    fills = np.bincount(bins, sizes).astype(np.int64)
-    emptiest = np.argsort(fills, kind="stable")[: packing.carry]
-    return bins, starts, fills[bins], np.isin(bins, emptiest[fills[emptiest] < packing.capacity - packing.slack])
-
-
-def _merge_underfull(bins: DataFrame, packing: Packing) -> DataFrame:
-    """``(leaf, sequence_id, shift)``: the final sequence of each partition's underfull bin, and its place there."""
-
-    def merge(leaves: pa.Table) -> pa.Table:
-        ids, first, item = np.unique(leaves["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
-        merged, starts, fills, still_open = _place(leaves["fill"].to_numpy()[first], packing)
-        names = ids[np.unique(merged, return_index=True)[1]]
-        shifts = leaves["shift"].to_numpy() + starts[item]
-        columns = [leaves["node"], leaves["leaf"], names[merged[item]], shifts, fills[item], still_open[item]]
-        return pa.table(columns, leaves.column_names)
-
-    partition = f"shiftright(sequence_id, {_BIN_BITS}) AS node"
-    level = bins.selectExpr(partition, "sequence_id AS leaf", "sequence_id", "0L AS shift", "fill", "open")
-    (last_node,) = level.selectExpr("greatest(max(node), 1)").first()
-    final = []
-    while last_node:
-        last_node //= packing.fan_in
-        parents = level.where("open").withColumn("node", F.expr(f"node div {packing.fan_in}"))
-        level = materialize(parents.groupBy("node").applyInArrow(merge, parents.schema.toNullable()))
-        final.append(level.where("NOT open") if last_node else level)
-    return reduce(DataFrame.union, final).select("leaf", "sequence_id", "shift")
+def _places(pieces: DataFrame, n_items: int, packing: Packing) -> DataFrame:
+    """``(piece_id, sequence_id, offset)``. Each piece starts as a bin of its own, and a bin goes by one of its pieces."""
+
+    def merge(held: pa.Table) -> pa.Table:
+        ids, first, item = np.unique(held["sequence_id"].to_numpy(), return_index=True, return_inverse=True)
+        sizes = held["fill"].to_numpy()[first]
+        bins, starts = best_fit(sizes, packing.capacity)
+        names, fills = ids[np.unique(bins, return_index=True)[1]], np.bincount(bins, sizes).astype(np.int64)
+        columns = [held["piece_id"], names[bins[item]], held["offset"].to_numpy() + starts[item], fills[bins[item]]]
+        return pa.table(columns, ["piece_id", "sequence_id", "offset", "fill"])
+
+    level, final = pieces.selectExpr("piece_id", "piece_id AS sequence_id", "0L AS offset", "length AS fill"), []
+    while n_items > 1:
+        n_partitions = ceil(n_items / packing.partition_items)
+        partition = F.pmod(F.xxhash64("sequence_id", F.lit(len(final))), F.lit(n_partitions))
+        packed, smallest = measured(by_tile(level, partition, n_partitions).applyInArrow(merge, _PLACES), "min(fill)")
+        is_open = F.col("fill") <= packing.capacity - max(smallest, packing.slack + 1)
+        final.append(packed.where(~is_open))
+        level = packed.where(is_open)
+        n_items = level.where("offset = 0").count() if n_partitions > 1 else 0
+    return reduce(DataFrame.union, final, level).drop("fill")

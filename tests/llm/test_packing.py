@@ -51,13 +51,13 @@ def test_supplied_documents_are_packed_whole_and_nearly_perfectly(spark, medium_
     assert len(totals) <= 1.005 * ceil(sum(totals) / 2_048)
 
 
-def test_odd_rows_survive_small_buffers_and_a_deep_tree(spark, vocabulary):
+def test_odd_rows_survive_small_partitions_and_a_deep_tree(spark, vocabulary):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, " ".join(prose(20_000, seed=1)), *("a " * n for n in (62, 63, 64, 127))]
     texts += ["a " * draw.randrange(50) for _ in range(200)]
     records = [(n % 150 or None, text) for n, text in enumerate(texts)]
     docs = with_clashing_columns(frame(spark, records + records[:9])).repartition(7)
-    pieces = pack_documents(docs, vocabulary, Packing(capacity=64, buffer_tokens=100, fan_in=2, carry=3))
+    pieces = pack_documents(docs, vocabulary, Packing(capacity=64, partition_items=40))
     expected = sorted(cut_by_hand(records + records[:9], vocabulary, 64), key=repr)
     assert sorted(rows(pieces.drop("sequence_id", "offset")), key=repr) == expected
     in_order = grouped(pieces.select("sequence_id", "offset", "ids"))
@@ -68,4 +68,10 @@ def test_odd_rows_survive_small_buffers_and_a_deep_tree(spark, vocabulary):
 
 def test_the_underfull_bins_of_many_partitions_are_merged(spark, vocabulary):
     docs = spark.range(16, numPartitions=16).selectExpr("id AS doc_id", "repeat('a ', 7) AS text")
-    assert fills(pack_documents(docs, vocabulary, Packing(capacity=64, fan_in=2)), 64) == [64, 64]
+    assert fills(pack_documents(docs, vocabulary, Packing(capacity=128, partition_items=2)), 128) == [128]
+
+
+def test_input_that_is_sorted_by_length_packs_as_tightly_as_any(spark, vocabulary):
+    docs = spark.range(16_000, numPartitions=16).selectExpr("id AS doc_id", "repeat('a ', int(id / 80)) AS text")
+    totals = fills(pack_documents(docs, vocabulary, Packing(capacity=256, partition_items=4_000)), 256)
+    assert len(totals) <= 1.005 * ceil(sum(totals) / 256)

@@ -19,6 +19,7 @@ def text(seed, *more):
 def planted_dir(tmp_path_factory):
     abusive = [(n, text(n, "scoundrel", "nitwit")) for n in range(20)]
     planted = [(50, text(100).upper()), (200, text(101, "footer")), (201, text(201, text(999))), (102, text(102))]
+    planted += [(202, text(202, *prose(100_000, seed=5)))]
     return write_corpus(
         tmp_path_factory.mktemp("planted"),
         documents=[*abusive, *planted, *((n, text(n)) for n in CLEAN), (300, None), (301, ""), (None, text(103))],
@@ -38,10 +39,11 @@ def test_each_stage_removes_its_own_cases_and_passes_all_columns_on(spark, plant
         assert kept.dtypes == docs.dtypes
         assert set(rows(kept)) == {row for row in rows(docs) if row[0] not in gone}
         docs = kept
+    assert ids(corpus_pipeline.pack(spark, docs, planted_dir).where("piece = 0")) == ids(docs)
 
 
 def test_the_whole_run_packs_exactly_what_is_left(spark, planted_dir):
-    assert ids(corpus_pipeline.run(spark, planted_dir)) == [*CLEAN, 301, None]
+    assert ids(corpus_pipeline.run(spark, planted_dir).where("piece = 0")) == [*CLEAN, 202, 301, None]
 
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus):
