@@ -15,7 +15,6 @@ END = 0
 _WINDOW_STEPS = 16
 # No power of two, whose strides would make the rows of a window evict each other from the cache.
 _WINDOW_TOKENS = 7200
-_FEWEST_UPDATES = 200
 
 
 class Layout(NamedTuple):
@@ -63,9 +62,8 @@ class Network:
         network.members[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
-    def train(self, symbols: np.ndarray, n_epochs: int, learning_rate: float) -> None:
+    def train(self, symbols: np.ndarray, n_epochs: int, n_lanes: int, learning_rate: float) -> None:
         """Learn from consecutive documents by RMSProp. State passes from window to window; gradients do not."""
-        n_lanes = int(np.clip(len(symbols) // _FEWEST_UPDATES, _WINDOW_STEPS, _WINDOW_TOKENS)) // _WINDOW_STEPS
         n_windows = -(-len(symbols) // (n_lanes * _WINDOW_STEPS))
         # The last lane is filled up with the first documents.
         stream = np.resize(symbols, n_lanes * n_windows * _WINDOW_STEPS)

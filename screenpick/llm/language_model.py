@@ -6,8 +6,9 @@ one by their first bytes, and divide its probability by their exact counts plus
 share for an unseen word. So the vocabulary may be of any size while the network stays small.
 
 Counts are a Spark table. Its most frequent words, a bounded number, are broadcast; all others are
-looked up by a join, which therefore has no hot key. Training covers every document: replicas learn
-from disjoint shards, their weights are averaged in a tree, and each round has four times the replicas.
+looked up by a join. Only a frequent word that is too long to broadcast can be a hot key there, and adaptive
+execution splits it. Training covers every document: replicas learn from disjoint shards, their weights are
+averaged in a tree, and each round has four times the replicas.
 """
 
 from collections.abc import Iterator
@@ -38,15 +39,18 @@ class Training:
     """How to build a model.
 
     ``n_shared`` of the layout's symbols are shared, and a word needs ``min_count`` for one of its own.
-    A replica learns from about ``shard_tokens``. A corpus smaller than that is read up to ``most_epochs``
-    times, and a larger one once. ``broadcast_words`` bounds the words that skip the join.
+    A replica reads a shard of about ``shard_tokens`` for ``n_epochs``, in ``n_lanes`` of text side by side. The
+    first one starts from nothing, and takes more and smaller steps in ``first_lanes``. None of this depends on
+    the size of the corpus. ``broadcast_words`` bounds the words that skip the join.
     """
 
     layout: Layout = Layout()
     n_shared: int = 1024
     min_count: int = 8
     shard_tokens: int = 2_000_000
-    most_epochs: int = 3
+    n_epochs: int = 1
+    n_lanes: int = 450
+    first_lanes: int = 60
     learning_rate: float = 0.03
     broadcast_words: int = 2**18
 
@@ -93,7 +97,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that under add-one
     word frequencies alone, and ``n_known`` counts the tokens seen in training. A null or empty text is
-    just its end. The state is carried through a text of any length.
+    just its end. The state is carried through a text of any length. An empty table gives no rows, and other
+    columns are ignored, whatever their names.
     """
     training, lexicon, weights, masses = model.training, model.lexicon, model.weights, model.masses
 
@@ -179,7 +184,6 @@ def _fit(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, n_tokens: in
     if not n_tokens:
         return weights
     spark, n_shards = texts.sparkSession, ceil(n_tokens / training.shard_tokens)
-    n_epochs = min(ceil(training.shard_tokens / n_tokens), training.most_epochs)
     # The first round has one replica, since networks that start apart cannot be averaged.
     firsts = [0]
     while firsts[-1] < n_shards:
@@ -199,19 +203,20 @@ def _fit(texts: DataFrame, lexicon: Broadcast, weights: np.ndarray, n_tokens: in
         dealt.write.parquet(folder, partitionBy="round")
         shards = spark.read.schema(schema).parquet(folder)
         for turn, n_replicas in enumerate(np.diff(firsts).tolist()):
-            weights = _train_round(shards.where(F.col("round") == turn), n_replicas, weights, n_epochs, training)
+            n_lanes = training.n_lanes if turn else training.first_lanes
+            weights = _train_round(shards.where(F.col("round") == turn), n_replicas, weights, n_lanes, training)
     return weights
 
 
 def _train_round(
-    shards: DataFrame, n_replicas: int, weights: np.ndarray, n_epochs: int, training: Training
+    shards: DataFrame, n_replicas: int, weights: np.ndarray, n_lanes: int, training: Training
 ) -> np.ndarray:
     """Let each replica learn from its shard, and average their weights by the tokens they saw."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [contents(batch["symbols"], "<u2")[0] for batch in batches]:
             network, symbols = Network(training.layout, weights.copy()), np.concatenate(parts)
-            network.train(symbols, n_epochs, training.learning_rate)
+            network.train(symbols, training.n_epochs, n_lanes, training.learning_rate)
             node = TaskContext.get().partitionId()
             yield pa.record_batch({"node": [node], "n_tokens": [len(symbols)], "weights": [network.weights.tobytes()]})
 

@@ -66,7 +66,7 @@ def test_held_out_documents_are_likelier_than_under_word_frequencies(spark, medi
 def test_averaged_replicas_learn_what_only_memory_can_tell(spark):
     draw = random.Random(1)
     texts = [f"open{n % 2} {' '.join(draw.choices('abc', k=4))} close{n % 2}" for n in range(9_000)]
-    training = Training(Layout(8, 4, 4), n_shared=2, shard_tokens=12_000)
+    training = Training(Layout(8, 4, 4), n_shared=2, shard_tokens=12_000, n_lanes=3, first_lanes=3)
     model = train_language_model(frame(spark, enumerate(texts)), training)
     probes = [f"open{first} a b c a close{last}" for first, last in product((0, 1), repeat=2)]
     scores = [row[-1] for row in rows(score_documents(frame(spark, enumerate(probes)), model))]
