@@ -1,7 +1,7 @@
 """Fitting a classifier on a bounded sample of labelled documents, and applying it to all texts."""
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.llm.documents import id_and_text, whole_text
-from screenpick.llm.words import as_bytes, byte_lengths, runs
+from screenpick.llm.words import byte_lengths, runs
 from screenpick.sources.scratch import materialize
 
 Model = dict[str, np.ndarray]
@@ -40,25 +40,25 @@ def fit_on_sample(
     with its highest label and the text that sorts last. If nothing is labelled, ``fit`` gets no rows.
     """
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks, room = [], [], sample.max_bytes
-        for batch in batches:
-            for text, label in zip(as_bytes(batch["text"]), batch["label"].to_pylist(), strict=True):
-                if len(text) <= room:
-                    texts.append(text)
-                    marks.append(label)
-                    room -= len(text)
-        buffer = io.BytesIO()
-        np.savez(buffer, **fit(pa.array(texts, pa.binary()).view(pa.string()), np.array(marks, np.int64)))
-        yield pa.record_batch({"model": [buffer.getvalue()]})
+    def train(rows: pa.Table) -> pa.Table:
+        rows, buffer = rows.sort_by("lot"), io.BytesIO()
+        np.savez(buffer, **fit(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.int64)))
+        return pa.table({"model": [buffer.getvalue()]})
 
     known = labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("int").alias("label"))
     lots = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.pow(F.lit(sample.positive_odds), "label")
     drawn = materialize(lots.withColumn("lot", lot).orderBy("lot").limit(sample.max_rows))
     joined = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
-    examples = joined.groupBy("doc_id", "lot", "label").agg(F.max("text").alias("text"))
-    for row in examples.coalesce(1).sortWithinPartitions("lot").mapInArrow(train, "model binary").collect():
+    examples = materialize(joined.groupBy("doc_id", "lot", "label").agg(F.max("text").alias("text")))
+
+    fitting, room = [], sample.max_bytes
+    for _, doc_id, n_bytes in sorted(examples.select("lot", "doc_id", F.octet_length("text")).collect()):
+        if n_bytes <= room:
+            fitting.append(doc_id)
+            room -= n_bytes
+    ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    for row in examples.join(F.broadcast(ids), "doc_id").groupBy().applyInArrow(train, "model binary").collect():
         return dict(np.load(io.BytesIO(row.model)))
     return fit(pa.array([], pa.string()), np.empty(0, np.int64))
 

@@ -2,12 +2,11 @@
 
 Words, their character n-grams and pairs of adjacent words are hashed to rows of an embedding table. A
 word's vector is the mean of its own row and those of its n-grams. A document's is the mean over its
-words and pairs, and a softmax layer reads the label from it. Case and punctuation are kept, since
-shouting and debris are what marks poor text. Both layers learn by stochastic gradient descent.
+words, its pairs and its end, and a softmax layer reads the label from it. Case and punctuation are kept,
+since shouting and debris are what marks poor text. Both layers learn by stochastic gradient descent.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +20,26 @@ _GRAM_SIZES = range(1, 5)
 # Every pair of one word with itself has this row, so that stutter is recognised in any word.
 _REPEAT_ROW = 0
 
+# Every text has this row once, so it tells how short a text is, and is all that a blank one has.
+_END_ROW = 1
+
 # The output layer takes part in every step. At the embeddings' pace, early errors would shrink it to nothing.
 _OUTPUT_PACE = 0.02
 
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """A small sample is read more than ``n_epochs`` times, until ``min_updates`` steps are made."""
+    """The sample is read until a pass lowers the mean log loss by less than ``tolerance``.
+
+    The learning rate halves every ``half_life`` steps.
+    """
 
     sample: Sample = Sample(max_bytes=12 * 2**20)
     n_buckets: int = 2**18
     n_dimensions: int = 8
-    n_epochs: int = 3
-    min_updates: int = 6000
+    tolerance: float = 0.002
     learning_rate: float = 1.0
+    half_life: int = 3000
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()) -> Model:
@@ -45,7 +50,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining
 def quality_score(spark: SparkSession, model: Model) -> Column:
     """The chance that ``text`` has quality 1, from the whole text and nothing else.
 
-    A null or blank text has the zero vector and scores 0.5, as does any text if nothing was labelled.
+    A null or blank text scores as the empty one, which is learned as poor. Without any label all texts score 0.5.
     """
     # A two-way softmax needs only the difference of its logits, which is linear in the embeddings.
     margins = model["embeddings"] @ (model["output"][1] - model["output"][0])
@@ -53,12 +58,15 @@ def quality_score(spark: SparkSession, model: Model) -> Column:
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, score)`` for every row, repeats and null ids included."""
+    """``(doc_id, score)`` for every row, repeats and null ids included, and no rows for an empty table.
+
+    A text of any length is scored whole. Other columns are ignored, whatever their names.
+    """
     return docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
 
 
 def _rows(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(n_buckets - 1)) >> np.uint64(32)).astype(np.int32) + 1
+    return (((hashes >> np.uint64(32)) * np.uint64(n_buckets - 2)) >> np.uint64(32)).astype(np.int32) + 2
 
 
 def _pairs(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,17 +84,17 @@ def _score(model: Model, texts: pa.Array) -> np.ndarray:
     of_words = np.bincount(codes, margins[_rows(hashes, len(margins))]) / np.bincount(codes)
     owners, rows = _pairs(words, len(margins))
     totals = words.sum_by_text(of_words[words.codes]) + np.bincount(owners, margins[rows], len(texts))
-    return logistic(totals / np.maximum(2 * words.lengths - 1, 1))
+    return logistic((totals + margins[_END_ROW]) / np.maximum(2 * words.lengths, 1))
 
 
 def _features(text: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a single text, and the share of each in its vector."""
     words = Words.of(text, keep_case=True)
     codes, hashes = words.subwords(_GRAM_SIZES)
-    pairs = _pairs(words, n_buckets)[1]
-    rows, place = np.unique(np.append(_rows(hashes, n_buckets), pairs), return_inverse=True)
-    weights = np.append((np.bincount(words.codes) / np.bincount(codes))[codes], np.ones(len(pairs)))
-    return rows, np.bincount(place, weights / max(weights.sum(), 1)).astype(np.float32)
+    others = np.append(_pairs(words, n_buckets)[1], _END_ROW)
+    rows, place = np.unique(np.append(_rows(hashes, n_buckets), others), return_inverse=True)
+    weights = np.append((np.bincount(words.codes) / np.bincount(codes))[codes], np.ones(len(others)))
+    return rows.astype(np.int32), np.bincount(place, weights / weights.sum()).astype(np.float32)
 
 
 def _fit(texts: pa.Array, labels: np.ndarray, training: QualityTraining) -> Model:
@@ -95,18 +103,22 @@ def _fit(texts: pa.Array, labels: np.ndarray, training: QualityTraining) -> Mode
     embeddings = np.zeros((training.n_buckets, training.n_dimensions), np.float32)
     output = random.normal(0, training.n_dimensions**-0.5, (2, training.n_dimensions)).astype(np.float32)
     examples = [(*_features(texts[n : n + 1], training.n_buckets), label) for n, label in enumerate(labels)]
-    examples = [example for example in examples if len(example[0])]
-    n_epochs = max(training.n_epochs, ceil(training.min_updates / max(len(examples), 1)))
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(n_epochs)])
-    for step, chosen in enumerate(order):
-        rows, shares, label = examples[chosen]
-        vectors = embeddings.take(rows, axis=0)
-        hidden = shares @ vectors
-        logits = output @ hidden
-        error = np.exp(logits - logits.max())
-        error /= error.sum()
-        error[label] -= 1
-        error *= training.learning_rate * (1 - step / len(order))
-        embeddings[rows] = vectors - np.outer(shares / (shares @ shares), error @ output)
-        output -= np.outer(error, hidden * (_OUTPUT_PACE / (1 + hidden @ hidden)))
+    if examples:
+        examples.append((*_features(pa.array([""]), training.n_buckets), 0))
+    rate, losses = training.learning_rate, [np.inf]
+    while examples and (len(losses) == 1 or losses[-2] - losses[-1] >= training.tolerance):
+        losses.append(0.0)
+        for chosen in random.permutation(len(examples)):
+            rows, shares, label = examples[chosen]
+            vectors = embeddings.take(rows, axis=0)
+            hidden = shares @ vectors
+            logits = output @ hidden
+            log_chances = logits - np.logaddexp(*logits)
+            losses[-1] -= float(log_chances[label]) / len(examples)
+            error = np.exp(log_chances)
+            error[label] -= 1
+            error *= rate
+            embeddings[rows] = vectors - np.outer(shares / (shares @ shares), error @ output)
+            output -= np.outer(error, hidden * (_OUTPUT_PACE / (1 + hidden @ hidden)))
+            rate *= 0.5 ** (1 / training.half_life)
     return {"embeddings": embeddings, "output": output}

@@ -3,7 +3,8 @@
 The model is logistic. A word weighs the sum of its hashed subwords, so that other forms of an insult
 count too. A text's logit is a bias plus its words' weights over the square root of its length: a few
 insults stay visible in a long text, and one stray word does not condemn it. Weights are sparse and
-never negative, so harmless words cannot be added to cancel an insult.
+never negative, so no word counts in a text's favour. Harmless words do dilute, though: in a text four
+times as long, the same insults weigh half as much. Score its parts to find a short abusive passage.
 
 Names of groups are frequent in abuse, and a plain classifier learns to flag them. So each labelled
 sentence that names a group is paired with versions that name another, and the squared difference of
@@ -62,7 +63,10 @@ def toxicity_score(spark: SparkSession, model: Model) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, score)`` for every row, repeats and null ids included."""
+    """``(doc_id, score)`` for every row, repeats and null ids included, and no rows for an empty table.
+
+    A text of any length is scored whole. Other columns are ignored, whatever their names.
+    """
     return docs.select("doc_id", toxicity_score(docs.sparkSession, model).alias("score"))
 
 

@@ -1,20 +1,27 @@
 """The abusive and the neutral sentences here are made up for the tests."""
 
 import random
+import re
+import string
+from collections import Counter
 from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
 from screenpick.llm.identities import counterfactuals
 from screenpick.llm.labelled import Sample, fit_on_sample
 from screenpick.llm.quality import score_quality, train_quality
 from screenpick.llm.queries import quality_scores, toxicity_scores
 from screenpick.llm.toxicity import ToxicityTraining, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.support import ODD_TEXTS, frame, prose, stored, with_clashing_columns, write_corpus
+from tests.llm.support import ODD_TEXTS, frame, prose, spaced_words, stored, with_clashing_columns, write_corpus
 from tests.support import rows
 
 QUERIES = {"quality": quality_scores, "toxic": toxicity_scores}
+ODD = 0x9E3779B97F4A7C15
 
 
 def scores_of(spark, score, model, *texts):
@@ -82,6 +89,46 @@ def test_quality_generalises_to_unseen_words_and_judges_the_whole_text(spark):
     probes = [spoiled(unseen, how) for how in range(3)]
     good, *poor = scores_of(spark, score_quality, model, *probes, " ".join([probes[0], *[probes[1]] * 9]))
     assert good > 0.7 and max(poor) < 0.3
+    assert max(scores_of(spark, score_quality, model, None, "", " \n")) < 0.3
+
+
+def mixed(state, value):
+    state = (state ^ value) * ODD % 2**64
+    return (state ^ state >> 29) * ODD % 2**64
+
+
+def subword_hashes(word, sizes):
+    marked = [ord(character) for character in f"\t{word}\n"]
+    grams = (marked[start : start + size] for size in sizes for start in range(len(marked) - size + 1))
+    return [xxhash.xxh3_64_intdigest(word.encode()), *(reduce(mixed, gram, ODD) for gram in grams)]
+
+
+def test_quality_scores_equal_a_softmax_of_the_mean_vector_worked_out_word_by_word(spark):
+    draw, texts = np.random.default_rng(1), [*ODD_TEXTS, " ".join(prose(300, seed=1, n_distinct=30))]
+    model = {"embeddings": draw.normal(size=(1_000, 4)), "output": draw.normal(size=(2, 4))}
+
+    def vector(hashed):
+        return model["embeddings"][((hashed >> 32) * 998 >> 32) + 2]
+
+    expected = []
+    for text in texts:
+        words = [subword_hashes(word, range(1, 5)) for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        vectors = [model["embeddings"][1], *(np.mean(list(map(vector, word)), axis=0) for word in words)]
+        for (a, *_), (b, *_) in pairwise(words):
+            vectors.append(model["embeddings"][0] if a == b else vector(mixed(a * 3 % 2**64, b)))
+        chances = np.exp(model["output"] @ np.mean(vectors, axis=0))
+        expected.append(chances[1] / chances.sum())
+    np.testing.assert_allclose(scores_of(spark, score_quality, model, *texts), expected, atol=1e-9)
+
+
+def test_toxicity_scores_equal_the_logistic_formula_worked_out_word_by_word(spark, biased):
+    model, texts = train_toxicity(*biased), [*ODD_TEXTS, "Vermin, vermin! So-called MORONS", "rotten " + "fine " * 900]
+    weights, expected = dict(zip(model["subwords"].tolist(), model["weights"], strict=True)), []
+    for text in texts:
+        uses = Counter(spaced_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or "")))
+        terms = (weights.get(h, 0) * (1 + np.log(n)) for word, n in uses.items() for h in subword_hashes(word, (5, 6, 7)))
+        expected.append(1 / (1 + np.exp(-model["bias"] - sum(terms) * (100 / (uses.total() + 10)) ** 0.5)))
+    np.testing.assert_allclose(scores_of(spark, score_toxicity, model, *texts), expected, atol=1e-9)
 
 
 def test_without_labels_every_score_is_a_half(spark):
