@@ -25,6 +25,29 @@ _SUPPORT, _DOUBT = 0.3, -0.2
 # Words that announce a number which is not personal.
 _DOUBTING_WORDS = ("version", "release", "build", "commit", "checksum", "order", "invoice", "serial", "isbn", "sku")
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items())
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
@@ -92,7 +115,7 @@ RECOGNISERS = (
     Recogniser("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, ("phone", "tel", "call", "mobile", "fax"), _is_phone),
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z][A-Z][0-9])(?:{_IBAN})\b",
         0.8,
         ("iban", "account", "bank", "transfer"),
         passes_mod_97,
@@ -127,7 +150,10 @@ def personal_spans(
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """``(doc_id, spans)`` for every row, whether or not its id is null or repeated. See ``personal_spans``."""
+    """``(doc_id, spans)`` for every row, whether or not its id is null or repeated. See ``personal_spans``.
+
+    A text of any length is searched whole. An empty table gives no rows. Other columns are ignored, whatever their names.
+    """
     return docs.select("doc_id", personal_spans(whole_text(), recognisers, min_score).alias("spans"))
 
 
