@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
-the last return the rows of ``docs`` that stay, with all their columns. A null text counts as empty, and
-an empty table stays empty. Rows that share an id are reduced to one by the first deduplication. Rows
-without an id are filtered by their text like any other, but are never taken for duplicates.
+the last return the rows of ``docs`` that stay, with all their columns. No stage is disturbed by those columns,
+whatever their names. A null text counts as empty, a text of any length is read whole, and an empty table
+stays empty. Rows that share an id are reduced to one by the first deduplication. Rows without an id are
+filtered by their text like any other, but are never taken for duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
