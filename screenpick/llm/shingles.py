@@ -21,9 +21,11 @@ from screenpick.operators.joins import large
 from screenpick.sources.scratch import materialize
 
 _BATCH_BYTES = 2**22
+_SLICE_SHINGLES = 2**19
 
-# What a slice learns of a token from one batch. ``group`` is stored as its difference in bits from ``doc_id``.
-_ENTRY = {"residue": "<u4", "doc_id": "<i8", "group": "<i8", "n_uses": "<i4", "is_shared": "?"}
+# What a slice learns of a token from one batch. The id is split, and ``group`` is stored as its difference in bits
+# from the id, so that the wide columns are nearly constant and shuffle as next to nothing.
+_ENTRY = {"residue": "<u4", "id_low": "<u2", "id_high": "<i8", "group": "<i8", "n_uses": "<i4", "is_shared": "?"}
 _USE = pa.schema(dict.fromkeys(["doc_id", "token", "n_uses"], pa.int64()))
 
 
@@ -60,7 +62,7 @@ def shared_tokens(docs: DataFrame, n_words: int, n_shingles: int) -> DataFrame:
     batch and slice. A token that a batch repeats reaches its slice as one tally, and its uses are joined to the
     total afterwards, so that no task gathers the uses of a very common shingle.
     """
-    n_slices = Limits.of(docs.sparkSession).tasks(n_shingles)
+    n_slices = Limits.of(docs.sparkSession).tasks(n_shingles, _SLICE_SHINGLES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_dealt(batch, n_words, n_slices) for batch in small_batches(batches, _BATCH_BYTES))
@@ -81,7 +83,7 @@ def _dealt(batch: pa.RecordBatch, n_words: int, n_slices: int) -> pa.RecordBatch
     tokens, ids, groups = tokens[order], *(batch[name].to_numpy()[owner[order]] for name in ("doc_id", "group"))
     firsts = np.flatnonzero(np.diff(tokens, prepend=-1))
     n_uses = np.diff(firsts, append=len(tokens))
-    entries = tokens[firsts], ids[firsts], (groups ^ ids)[firsts], n_uses, _differ(groups, firsts)
+    entries = tokens[firsts], ids[firsts], ids[firsts] >> 16, (groups ^ ids)[firsts], n_uses, _differ(groups, firsts)
 
     slices, starts = np.unique(tokens[firsts] >> 32, return_index=True)
     bounds = np.append(starts, len(firsts))
@@ -102,7 +104,7 @@ def _counted(packed: pa.Table) -> pa.Table:
     order = np.argsort(residues)
     firsts = np.flatnonzero(np.diff(residues[order].astype(np.int64), prepend=-1))
     n_entries = np.diff(firsts, append=len(order))
-    ids, n_uses = column("doc_id")[order], column("n_uses")[order]
+    ids, n_uses = (column("id_high") << 16 | column("id_low"))[order], column("n_uses")[order]
     is_shared = _differ(column("group")[order] ^ ids, firsts) | np.logical_or.reduceat(column("is_shared")[order], firsts)
 
     shared, n_entries = ranges(firsts[is_shared], n_entries[is_shared]), n_entries[is_shared]
