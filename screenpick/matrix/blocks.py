@@ -1,23 +1,35 @@
 """Matrices stored as a DataFrame of compact blocks."""
 
 import io
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
-from screenpick.sources.scratch import materialize
+from screenpick.matrix.routing import Routed, Shards, map_shards
+from screenpick.matrix.tiling import Limits, Shape, by_tile
+from screenpick.operators.joins import is_small
+from screenpick.sources.scratch import measured
 
 # One task's (``part``) contribution to one stripe of a matrix's rows.
 PARTIALS = "part bigint, stripe bigint, block binary"
 
+# The id of a row of zeros that lists all of a panel's columns, for a task that gets only some of the other rows.
+ALL_COLUMNS = -(2**63)
+
+_N_BYTES = "coalesce(sum(octet_length(block)), 0)"
+
+# No cell of an encoded block is smaller.
+_LEAST_CELL_BYTES = 6
+
 # Arrow batches, of 10,000 rows by default, that are packed into one block.
 _BATCHES_PER_BLOCK = 50
 
@@ -73,11 +85,23 @@ class Block(NamedTuple):
         dense[self.rows, self.cols] = self.values[0]
         return dense
 
+    @classmethod
+    def from_strips(cls, strips: pa.RecordBatch) -> Self:
+        """The cells of some rows of :meth:`Matrix.strips`."""
+        row_ids, rows = np.unique(strips["feature"].to_numpy(), return_inverse=True)
+        rows = np.repeat(rows, strips["cols"].value_lengths().to_numpy())
+        cols, values = strips["cols"].flatten().dictionary_encode(), strips["values"].flatten().to_numpy()
+        col_ids, places = np.unique(cols.dictionary.to_numpy(), return_inverse=True)
+        return cls(row_ids, rows, col_ids, places[cols.indices.to_numpy()], values.reshape(len(rows), -1).T)
+
     @classmethod
     def join(cls, encoded: Iterable[pa.Scalar]) -> Self:
         """Decode blocks and put all their cells into one."""
         buffers = (io.BytesIO(block.as_py()) for block in encoded)
-        parts = [cls(*(np.load(buffer) for _ in cls._fields)) for buffer in buffers]
+        return cls.merge([cls(*(np.load(buffer) for _ in cls._fields)) for buffer in buffers])
+
+    @classmethod
+    def merge(cls, parts: Sequence[Self]) -> Self:
         if not parts:
             return cls.of(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         row_ids = np.unique(np.concatenate([part.row_ids for part in parts]))
@@ -133,22 +157,28 @@ class Matrix:
     """A distributed sparse matrix with 64-bit row and column ids, and one or more values per cell.
 
     ``blocks`` has one binary column, ``block``. No cell is in two blocks. ``shape`` only sizes tasks.
+    ``n_bytes`` is the exact size of the blocks, which is known once they are saved.
     """
 
     blocks: DataFrame
     shape: Shape
-    saved: bool = False
+    n_bytes: int | None = None
 
     @classmethod
     def from_cells(cls, cells: DataFrame, shape: Shape | None = None) -> Self:
-        """Pack a frame of row id, column id and value. Without a ``shape`` it is read twice."""
+        """Pack a frame of row id, column id and value. Without a ``shape`` it is saved, and measured meanwhile."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
                 yield pa.record_batch({"block": [Block.of(*(column.to_numpy() for column in batch.columns)).encode()]})
 
         cells = cells.toDF("row", "col", "value").selectExpr("bigint(row)", "bigint(col)", "double(value)")
-        return cls(cells.mapInArrow(pack, "block binary"), shape or Shape.of(cells, "row", "col"))
+        if shape is not None:
+            return cls(cells.mapInArrow(pack, "block binary"), shape)
+        sizes = Observation()
+        blocks = cells.observe(sizes, *map(F.expr, Shape.measures("row", "col"))).mapInArrow(pack, "block binary")
+        blocks, n_bytes = measured(blocks, _N_BYTES)
+        return cls(blocks, Shape(*sizes.get.values()), n_bytes)
 
     @classmethod
     def from_partials(cls, partials: DataFrame, n_parts: int, n_stripes: int, shape: Shape) -> Self:
@@ -176,71 +206,129 @@ class Matrix:
         """
         names = [row, col, *values]
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for encoded in batch["block"]:
-                    block = Block.join([encoded])
-                    yield pa.record_batch(block.cells(keep(block)) if keep else block.cells(), names)
+        def unpack(block: Block) -> pa.RecordBatch:
+            return pa.record_batch(block.cells(keep(block)) if keep else block.cells(), names)
 
         schema = ", ".join([f"{row} bigint", f"{col} bigint", *(f"{value} double" for value in values)])
-        return self.blocks.mapInArrow(unpack, schema)
+        return self._each_block(unpack, schema)
 
     def map_blocks(self, change: Callable[[Block], Block], shape: Shape) -> Self:
         """The matrix of the changed blocks, whose rough size the caller knows."""
+        return type(self)(self._each_block(lambda block: _as_row(change(block)), "block binary"), shape)
 
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in batch["block"]:
-                    yield pa.record_batch({"block": [change(Block.join([block])).encode()]})
+    def times(self, vector: DataFrame, n_ids: int) -> DataFrame:
+        """``(row, product, total)``: each row times a vector of at most ``n_ids`` ``(id, value)``, and the row's sum.
 
-        return type(self)(self.blocks.mapInArrow(apply, "block binary"), shape)
+        Each row has to lie whole in one block, as pair sums have it. An id that the vector lacks counts as 0.
+        """
 
-    def times(self, vector: DataFrame) -> DataFrame:
-        """``(row, product, total)``: each row times a vector of ``(id, value)``, and the row's plain sum.
+        def multiply(block: Block, factors: np.ndarray) -> pa.RecordBatch:
+            sums = [np.bincount(block.rows, block.values[0] * by) for by in (factors[0, block.cols], 1)]
+            return pa.record_batch([block.row_ids, *sums], ["row", "product", "total"])
 
-        Each row has to lie whole in one block, as pair sums have it. An id that the vector lacks counts as 0.
+        return self._with_columns(vector, n_ids, multiply, "row bigint, product double, total double")
+
+    def with_column_values(self, columns: DataFrame, n_ids: int) -> Self:
+        """The matrix with further values in each cell, from a table of a column's id and those values."""
+
+        def extend(block: Block, values: np.ndarray) -> pa.RecordBatch:
+            return _as_row(block._replace(values=np.vstack([block.values, values[:, block.cols]])))
+
+        extended = type(self)(self._with_columns(columns, n_ids, extend, "block binary"), self.shape)
+        return extended if is_small(columns, n_ids) else extended.materialized()
+
+    def column_figures(self) -> DataFrame:
+        """``(col, total, n_cells)``: each column's sum and number of cells, in one row per block that has it."""
+
+        def add(block: Block) -> pa.RecordBatch:
+            figures = [np.bincount(block.cols, by, len(block.col_ids)) for by in (block.values[0], None)]
+            return pa.record_batch([block.col_ids, *figures], ["col", "total", "n_cells"])
+
+        return self._each_block(add, "col bigint, total double, n_cells bigint")
+
+    def strips(self, panel_of: Callable[[Block], np.ndarray] | None = None, *, bare: bool = False) -> DataFrame:
+        """``(feature, panel, cols, values)``: each row's cells in each panel, in the form in which rows are routed.
+
+        ``panel_of`` gives the panel of each cell of a block, which has to follow from the column, and is by default 0.
+        Strips have a cell's first value and include ``ALL_COLUMNS``. ``bare`` ones have all values and nothing more.
         """
 
-        def multiply(blocks: pa.Table, entries: pa.Table) -> pa.Table:
-            entries = entries.sort_by("id")
-            ids, values = entries["id"].to_numpy(), np.append(entries["value"].to_numpy(), 0)
-            products = []
-            for encoded in blocks["block"]:
-                block = Block.join([encoded])
-                factors = values[positions_in(ids, block.col_ids)][block.cols]
-                sums = [np.bincount(block.rows, block.values[0] * by) for by in (factors, 1)]
-                products.append(pa.table([block.row_ids, *sums], ["row", "product", "total"]))
-            return pa.concat_tables(products) if products else pa.table({})
-
-        n_tiles = Limits.of(vector.sparkSession).tasks(self.shape.cells)
-        blocks = by_tile(self.blocks, F.spark_partition_id() % n_tiles, n_tiles)
-        vectors = by_tile(copies(vector.toDF("id", "value"), n_tiles), F.col("copy"), n_tiles)
-        return blocks.cogroup(vectors).applyInArrow(multiply, "row bigint, product double, total double")
-
-    def heaviest_columns(self, count: int) -> np.ndarray:
-        """The ids of the ``count`` columns with the largest sums."""
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (Block.join([encoded]) for batch in batches for encoded in batch["block"]):
-                yield pa.record_batch([block.col_ids, np.bincount(block.cols, block.values[0])], ["col", "total"])
-
-        sums = self.blocks.mapInArrow(add, "col bigint, total double").groupBy("col").agg(F.sum("total").alias("total"))
-        return np.array([row.col for row in sums.orderBy(F.desc("total"), "col").take(count)], np.int64)
-
-    def panels(self, n_panels: int) -> DataFrame:
-        """``(panel, block)``, cut so that each column lies in one panel, the same in every matrix."""
-        if n_panels == 1:
-            return self.blocks.selectExpr("0 AS panel", "block")
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = Block.join(batch["block"])
-                for panel, chosen in split_by(spread(block.col_ids, n_panels)[block.cols]):
-                    part = Block.of(*block.cells(chosen)).encode()
-                    yield pa.record_batch({"panel": pa.array([panel], pa.int32()), "block": [part]})
-
-        return self.blocks.mapInArrow(cut, "panel int, block binary")
+        def panels(block: Block) -> np.ndarray:
+            return panel_of(block).astype(np.int32) if panel_of else np.zeros(len(block.rows), np.int32)
+
+        def cut(block: Block) -> pa.RecordBatch:
+            panel = panels(block)
+            strip = block.rows * (int(panel.max(initial=0)) + 1) + panel
+            order = np.argsort(strip, kind="stable")
+            starts = np.flatnonzero(np.diff(strip[order], prepend=-1))
+            row, col, *values = block.cells(order)
+            bounds, values = np.append(starts, len(order)), np.column_stack(values if bare else values[:1])
+            lists = map(pa.ListArray.from_arrays, (bounds, bounds * values.shape[1]), (col, values.ravel()))
+            return pa.record_batch([row[starts], panel[order[starts]], *lists], ["feature", "panel", "cols", "values"])
+
+        def columns(block: Block) -> pa.RecordBatch:
+            panel = np.full(len(block.col_ids), -1, np.int32)
+            panel[block.cols] = panels(block)
+            return pa.record_batch([panel, block.col_ids], ["panel", "col"]).filter(panel >= 0)
+
+        strips = self._each_block(cut, "feature bigint, panel int, cols array<bigint>, values array<double>")
+        if bare:
+            return strips
+        listed = self._each_block(columns, "panel int, col bigint").groupBy("panel").agg(F.expr("collect_set(col) cols"))
+        return strips.union(listed.select(F.lit(ALL_COLUMNS), "panel", "cols", F.expr("array_repeat(0D, size(cols))")))
 
     def materialized(self) -> Self:
-        """The same matrix, computed once for several uses."""
-        return self if self.saved else replace(self, blocks=materialize(self.blocks), saved=True)
+        """The same matrix, computed once for several uses, and measured."""
+        if self.n_bytes is not None:
+            return self
+        blocks, n_bytes = measured(self.blocks, _N_BYTES)
+        return type(self)(blocks, self.shape._replace(cells=min(self.shape.cells, n_bytes // _LEAST_CELL_BYTES)), n_bytes)
+
+    def filled_cells(self) -> Self | DataFrame:
+        """The saved matrix for tasks that only add up its cells: as it is if it may be broadcast, or as bare strips."""
+        return self if self.broadcast else self.strips(bare=True)
+
+    @cached_property
+    def broadcast(self) -> Broadcast | None:
+        """The encoded blocks on every executor, if the matrix is saved and within the bytes that may be broadcast."""
+        spark = self.blocks.sparkSession
+        if self.n_bytes is None or self.n_bytes > Limits.of(spark).broadcast_bytes:
+            return None
+        return spark.sparkContext.broadcast(self.blocks.toArrow()["block"])
+
+    def _each_block(self, convert: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (convert(Block.join([encoded])) for batch in batches for encoded in batch["block"])
+
+        return self.blocks.mapInArrow(apply, schema)
+
+    def _with_columns(
+        self, columns: DataFrame, n_ids: int, convert: Callable[[Block, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Convert each block together with the values that a table has for its columns, or 0."""
+
+        def look_up(block: Block, table: pa.Table) -> pa.RecordBatch:
+            ids, *values = (column.to_numpy() for column in table.columns)
+            return convert(block, np.pad(values, [(0, 0), (0, 1)])[:, positions_in(ids, block.col_ids)])
+
+        def column_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile, encoded in (row for batch in batches for row in zip(batch["tile"], batch["block"], strict=True)):
+                ids = Block.join([encoded]).col_ids
+                yield pa.record_batch({"tile": pa.repeat(tile, len(ids)), "col": ids})
+
+        def serve(blocks: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(batches, blocks.schema).select(names).sort_by("col")
+            return (look_up(Block.join([encoded]), table) for encoded in blocks["block"])
+
+        spark, names = columns.sparkSession, ["col", *(f"value_{n}" for n in range(1, len(columns.columns)))]
+        columns = columns.toDF(*names).selectExpr("bigint(col) AS col", *(f"double({n}) AS {n}" for n in names[1:]))
+        if is_small(columns, n_ids):
+            whole = spark.sparkContext.broadcast(columns.toArrow().sort_by("col").combine_chunks())
+            return self._each_block(lambda block: look_up(block, whole.value), schema)
+        shards = Shards.by_hash(self.materialized().blocks, "block", Limits.of(spark).tasks(self.shape.cells), True)
+        side = Routed(columns, lambda blocks: blocks.mapInArrow(column_ids, "tile int, col bigint"))
+        return map_shards(shards, serve, schema, side)
+
+
+def _as_row(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block.encode()]})

@@ -1,62 +1,278 @@
-"""Exact top lists without scoring every candidate for every row.
+"""Exact top lists for which a row visits only a few of the panels.
 
-Co-occurrence favours popular movies so strongly that most lists come from a few hundred of them. Rows
-are first scored against that shortlist, and against one stand-in whose scores bound those of all the
-rest. Only the rows whose list the stand-in enters are then scored against everything.
+Candidates are put in descending order of weight and cut into *bands* of one or more panels. Each row of the leading
+model is split in two: its largest cells are its *head*, and of the others only the largest per band is kept, as a
+*ceiling*. Any other model gets such ceilings too. Both together grow only with the catalogue, and not with its square.
+
+A first pass adds up the heads of a row's features. That gives their candidates a lowest and a highest possible
+score, and the k-th best of the lowest is the row's *bar*. The ceilings bound everything else, band by band. The row
+then visits just the panels in which something that is not yet known exactly may reach the bar. Nothing rests on a
+list that all rows share, so separate markets or tastes each find their own few panels.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
-from typing import Any
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.matrix.blocks import Block, Matrix
-from screenpick.matrix.scoring import Rule, Signal, rank_candidates
-from screenpick.matrix.tile import THE_REST
+from screenpick.matrix.blocks import Block, Matrix, positions_in
+from screenpick.matrix.routing import Shards
+from screenpick.matrix.scoring import Ranking, Tiles, count_panels, rank_candidates, visiting
+from screenpick.matrix.signals import Signal, all_entries, map_tiles, with_saved_models
+from screenpick.matrix.tile import (
+    SPARSE_CELL_COST,
+    Entries,
+    Role,
+    Scores,
+    Tile,
+    gathered,
+    is_marked,
+    ranked_cells,
+    tie_margin,
+)
 from screenpick.matrix.tiling import Limits, Shape
-from screenpick.operators.joins import broadcast_if_small
-from screenpick.sources.scratch import materialize
+from screenpick.operators.joins import large
+from screenpick.session import concurrently
+from screenpick.sources.scratch import materialize, measured
+
+# Weights within one of this many steps per doubling count as equal.
+_LEVELS_PER_DOUBLING = 32
+
+# A band holds one panel, or this share of all before it, so that their number grows only with the logarithm.
+_BAND_GROWTH = 0.1
+
+# Bounds and scores are added up in different orders, and may differ by this share.
+_NOISE = 1e-12
+
+
+def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, quality: float = 1.0) -> DataFrame:
+    """The result of ``rank_candidates``, without scoring every candidate.
+
+    The first signal leads, and has only positive weights and cells. The others have few cells per candidate. A rule
+    has to move one way only with the leading score, and must not fall when scores rise from their signals' floors.
+
+    A ``quality`` below 1 scales the leading score's bounds down. Fewer panels are visited, a score may leave out the
+    terms beyond the heads, and each place scores at least that share of the best possible.
+    """
+    signals = with_saved_models(signals)
+    if ranking.k is None or (quality == 1 and count_panels(signals, size) == 1):
+        return rank_candidates(signals, ranking, size)
+
+    spark = signals[0].entries.sparkSession
+    limits = Limits.of(spark)
+    (entries, n_entries), (placed, band_of) = concurrently(
+        spark, lambda: measured(all_entries(signals), "count(*)"), lambda: _place(signals, limits)
+    )
+    n_head, n_bands, n_features = max(limits.head_cells, ranking.k), int(band_of[-1]) + 1, placed[0].shape.rows
+    summaries = [
+        placed[0].map_blocks(partial(_head, n_head, band_of), Shape.dense(n_features, n_head)),
+        *(
+            model.map_blocks(partial(_ceilings, 0 if n else n_head, band_of), Shape.dense(model.shape.rows, n_bands))
+            for n, model in placed.items()
+        ),
+    ]
+    heads, *ceilings = concurrently(spark, *(lambda each=each: each.materialized().filled_cells() for each in summaries))
+    models = [*enumerate([heads, *(signal.model for signal in signals[1:])]), *zip(placed, ceilings, strict=True)]
+
+    roles = [signals[0].role._replace(form="sparse"), *(signal.role for signal in signals[1:])]
+    planner = _Planner(roles, {number: signals[number].floor for number in placed}, ranking, band_of, quality)
+    shards = Shards.by_hash(entries, "row", limits.tasks(n_entries), saved=True)
+    plan = map_tiles(shards, models, planner.plan, {**ranking.fields, "panel": "int"})
+    plan, n_visits = measured(plan, "count_if(panel >= 0)")
+    settled = plan.where("panel < 0").drop("panel")
+    if not n_visits:
+        return settled
+
+    wanted = plan.where("panel >= 0").groupBy("row").agg(F.collect_list("panel").alias("panels"))
+    shards = visiting(materialize(entries.join(large(wanted), "row")), F.col("panels"))
+    strips = [placed[n].strips(lambda block: block.values[1]) if n in placed else None for n in range(len(signals))]
+    return ranking.merge(settled.union(Tiles(signals, shards, strips).map(ranking.best_of, ranking.fields)))
+
+
+def _place(signals: Sequence[Signal], limits: Limits) -> tuple[dict[int, Matrix], np.ndarray]:
+    """Each signal's model, with the panel and the weight of a cell's column as further values, and each panel's band."""
+    models = {number: signal.model for number, signal in enumerate(signals) if signal.model}
+    figures = (model.column_figures().selectExpr("col", "0D" if n else "total", "n_cells") for n, model in models.items())
+    n_features = sum(model.shape.rows for model in models.values())
+    columns = reduce(DataFrame.union, figures).groupBy("col")
+    level = F.expr(f"floor({_LEVELS_PER_DOUBLING} * log2(1 + sum(total))) AS level")
+    cost = F.expr(f"least({n_features}, {SPARSE_CELL_COST} * sum(n_cells)) AS cost")
+    columns, n_columns = measured(columns.agg(F.sum("total").alias("weight"), level, cost), "count(*)")
+
+    lowest, costs = [0], [0]
+    for level, cost in sorted(columns.groupBy("level").sum("cost").collect(), reverse=True):
+        if costs[-1] and costs[-1] + cost > max(limits.panel_cells, sum(costs) * _BAND_GROWTH):
+            lowest.append(0)
+            costs.append(0)
+        lowest[-1], costs[-1] = level, costs[-1] + cost
+    sizes = [max(ceil(cost / limits.panel_cells), 1) for cost in costs]
+    cases = (
+        f"WHEN level >= {level} THEN {sum(sizes[:band])} + pmod(xxhash64(col), {sizes[band]})"
+        for band, level in enumerate(lowest)
+    )
+    places = columns.selectExpr("col", f"CASE {' '.join(cases)} END AS panel", "weight")
+    placed = {number: model.with_column_values(places, n_columns) for number, model in models.items()}
+    return placed, np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _split(n_head: int, band_of: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The head cells of a placed block, each cell's band, and how far the rest reach above and below 0 by row and band."""
+    value, panel, weight = block.values
+    band, order, head = band_of[panel.astype(np.int64)], np.argsort(block.rows, kind="stable"), np.empty(0, np.int64)
+    if n_head:
+        head = order[ranked_cells(block.rows[order], value[order], n_head, tiebreak=weight[order])[0]]
+    rest, reaches = value.copy(), np.zeros((2, len(block.row_ids), band_of[-1] + 1))
+    rest[head] = 0
+    for reach, signed in zip(reaches, (rest, -rest), strict=True):
+        np.maximum.at(reach.ravel(), block.rows * reach.shape[1] + band, signed)
+    return head, band, reaches
+
+
+def _head(n_head: int, band_of: np.ndarray, block: Block) -> Block:
+    """Each head cell with its value, its panel, and the ceiling that it stands in for."""
+    head, band, reaches = _split(n_head, band_of, block)
+    return Block.of(*block.cells(head)[:4], reaches[0, block.rows[head], band[head]])
+
 
+def _ceilings(n_head: int, band_of: np.ndarray, block: Block) -> Block:
+    reaches = _split(n_head, band_of, block)[2]
+    rows, bands = np.nonzero(reaches.any(axis=0))
+    return Block(block.row_ids, rows, np.arange(reaches.shape[2]), bands, reaches[:, rows, bands])
 
-def top_candidates(
-    signals: Sequence[Signal], rules: Sequence[Rule], size: Shape, k: int | None, quality: float = 1.0, **order: Any
-) -> DataFrame:
-    """The result of ``rank_candidates``, for rules whose score never falls when a signal's rises.
 
-    The shortlist is the heaviest columns of the first signal's model. A ``quality`` below 1 scales the
-    bounds down: fewer rows are scored in full, and a place may fall short of the best by that factor.
+class _Ceilings:
+    """One model's ceilings inside a task.
+
+    No movie has all genres at full weight. So where the ``whole`` model is at hand, its longest column, with each
+    cell as a share of its feature's highest ceiling, gives a second bound by the Cauchy-Schwarz inequality.
+    """
+
+    def __init__(self, block: Block, n_bands: int, whole: Block | None):
+        self.feature_ids, self.reaches = block.row_ids, np.zeros((2, len(block.row_ids) + 1, n_bands))
+        # A row that lies in several blocks has a ceiling from each.
+        for reach, values in zip(self.reaches, block.values, strict=False):
+            np.maximum.at(reach.ravel(), block.rows * n_bands + block.col_ids[block.cols], values)
+        self.highest, self.longest = self.reaches.max(axis=2), None
+        if whole is not None:
+            features, _, values = whole.cells(filled := np.flatnonzero(whole.values[0]))
+            shares = values / self.highest[self._places(features, values)]
+            self.longest = np.sqrt(np.bincount(whole.cols[filled], shares**2).max(initial=0))
+
+    def bounds(self, entries: Entries, n_rows: int) -> np.ndarray:
+        """The most that the cells outside the heads add to a score, by weight, row and band. NaN without entries."""
+        bounds = np.full((len(entries.weights), n_rows, self.reaches.shape[2]), np.nan)
+        rows, starts = np.unique(entries.rows, return_index=True)
+        places = self._places(entries.features, entries.weights)
+        bounds[:, rows] = np.add.reduceat(self.reaches[places] * np.abs(entries.weights)[:, :, None], starts, axis=1)
+        if self.longest is not None:
+            lengths = np.sqrt(np.add.reduceat((self.highest[places] * entries.weights) ** 2, starts, axis=1))
+            bounds[:, rows] = np.minimum(bounds[:, rows], self.longest * lengths[:, :, None])
+        return bounds
+
+    def _places(self, features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (values < 0).astype(int), positions_in(self.feature_ids, features)
+
+
+class _Outlook(NamedTuple):
+    """What the heads tell of a few rows.
+
+    The unmarked head candidates are ``cells`` in ``panels``, with leading scores from ``lowest`` to ``highest`` and
+    exact ``others``. Any other candidate scores at most ``beyond``, by row and band.
     """
-    if k is None:
-        return rank_candidates(signals, rules, size, None, **order)
-    leading = signals[0].model.materialized()
-    signals = [replace(signals[0], model=leading), *signals[1:]]
-    shortlist = leading.heaviest_columns(Limits.of(leading.blocks.sparkSession).shortlist)
-    short = [replace(s, model=_shorten(s.model, shortlist, quality), bounded=True) if s.model else s for s in signals]
-    lists = materialize(rank_candidates(short, rules, size, k, **order))
-
-    unsettled = lists.where(F.col("col") == THE_REST).select("row")
-    n_unsettled = unsettled.count()
-    if not n_unsettled:
-        return lists
-    unsettled = broadcast_if_small(unsettled, n_unsettled)
-    signals = [signal.for_rows(unsettled) for signal in signals]
-    in_full = rank_candidates(signals, rules, Shape(signals[0].entries.count(), n_unsettled, size.cols), k, **order)
-    return lists.join(unsettled, "row", "left_anti").select(lists.columns).unionByName(in_full)
-
-
-def _shorten(model: Matrix, shortlist: np.ndarray, quality: float) -> Matrix:
-    """The shortlisted columns, and each row's largest other magnitude in the stand-in's column."""
-
-    def shortened(block: Block) -> Block:
-        listed = np.isin(block.col_ids, shortlist)[block.cols]
-        if listed.all():
-            return block
-        largest = np.zeros(len(block.row_ids))
-        np.maximum.at(largest, block.rows, np.where(listed, 0, np.abs(block.values[0])))
-        rest = block.row_ids, np.full(len(largest), THE_REST), largest * quality
-        return Block.of(*map(np.concatenate, zip(block.cells(listed), rest, strict=True)))
-
-    return model.map_blocks(shortened, Shape.dense(model.shape.rows, len(shortlist) + 1))
+
+    cells: Block
+    panels: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+    others: Scores
+    beyond: Scores
+
+
+@dataclass(frozen=True)
+class _Planner:
+    """The first pass. It yields the entries of lists that it knows already, with panel -1, and the panels to visit."""
+
+    roles: Sequence[Role]
+    floors: dict[int, float]
+    ranking: Ranking
+    band_of: np.ndarray
+    quality: float
+
+    def plan(self, entries: pa.Table, parts: Iterator[tuple[int, Block]]) -> Iterator[list]:
+        n_signals, n_bands = len(self.roles), self.band_of[-1] + 1
+        models = gathered(parts, n_signals + len(self.floors))
+        tile = Tile(entries, models[:n_signals], self.roles)
+        ceilings = {
+            number: _Ceilings(block, n_bands, models[number] if number else None)
+            for number, block in zip(self.floors, models[n_signals:], strict=True)
+        }
+        leading = tile.products[0]
+        for start, stop in leading.model.steps(leading.entries, len(tile.row_ids)):
+            yield from self._decide(self._outlook(tile, ceilings, start, stop))
+
+    def _outlook(self, tile: Tile, ceilings: dict[int, _Ceilings], start: int, stop: int) -> _Outlook:
+        entries = {number: tile.products[number].entries.between(start, stop) for number in ceilings}
+        rests = {number: ceilings[number].bounds(entries[number], stop - start) for number in ceilings}
+
+        heads, width = tile.products[0].model, max(len(tile.col_ids), 1)
+        entry, cell = heads.terms(entries[0])
+        value, panel, ceiling = heads.values[:, cell] if len(cell) else np.empty((3, 0))
+        places, place = np.unique(entries[0].rows[entry] * width + heads.cols[cell], return_inverse=True)
+        known, covered = (np.bincount(place, entries[0].weights[0, entry] * each) for each in (value, ceiling))
+        panels = np.empty(len(places), np.int64)
+        panels[place] = panel
+
+        cells = Block(tile.row_ids[start:stop], places // width, tile.col_ids, places % width, np.empty((0, 0)))
+        kept = ~is_marked(cells, tile.marks.between(start, stop))
+        rows, cols, panels, known, covered = (each[kept] for each in (cells.rows, cells.cols, panels, known, covered))
+        highest = np.maximum(known, self.quality * (known + rests[0][0, rows, self.band_of[panels]] - covered))
+
+        wanted, position = np.unique(cols, return_inverse=True)
+        others = {
+            name: np.broadcast_to(score, (stop - start, len(wanted)))[rows, position]
+            for product in list(tile.products.values())[1:]
+            for name, score in product.scores(start, stop, wanted).items()
+        }
+        rests[0] *= self.quality
+        beyond = {
+            name: np.maximum(bound, self.floors[number])
+            for number, bounds in rests.items()
+            for name, bound in zip(self.roles[number].scores, bounds, strict=True)
+        }
+        for product in tile.products.values():
+            if product.role.form == "constant":
+                beyond |= product.scores(start, stop, None)
+        return _Outlook(cells._replace(rows=rows, cols=cols), panels, known, highest, others, beyond)
+
+    def _decide(self, outlook: _Outlook) -> Iterator[list]:
+        ranking, (leading,), (row_ids, rows, col_ids, cols, _) = self.ranking, self.roles[0].scores, outlook.cells
+        visits, contests = np.zeros((len(row_ids), len(self.band_of)), bool), []
+        for rule in ranking.rules:
+            result, at_most = (rule({leading: end, **outlook.others}) for end in (outlook.lowest, outlook.highest))
+            low, high = np.fmin(result["score"], at_most["score"]), np.fmax(result["score"], at_most["score"])
+            best, rank = ranked_cells(rows, np.fmax(low, -np.inf), ranking.k)
+            bar, last = np.full(len(row_ids), -np.inf), best[rank == ranking.k]
+            bar[rows[last]] = np.fmax(low[last] - np.abs(low[last]) * _NOISE - tie_margin(ranking.decimals), -np.inf)
+
+            contends = high >= bar[rows]
+            uncertain = contends & (outlook.highest > outlook.lowest)
+            visits[rows[uncertain], outlook.panels[uncertain]] = True
+            visits |= (rule(outlook.beyond)["score"] >= bar[:, None])[:, self.band_of]
+            contests.append((result, contends))
+
+        for number, (result, contends) in enumerate(contests):
+            final = np.flatnonzero(contends & ~visits[rows, outlook.panels])
+            tiebreak = result[ranking.tiebreak][final] if ranking.tiebreak else None
+            order, rank = ranked_cells(rows[final], result["score"][final], ranking.k, ranking.decimals, tiebreak)
+            final, n = final[order], len(order)
+            values = (result[name][final] for name in ranking.values)
+            yield [np.full(n, number), row_ids[rows[final]], col_ids[cols[final]], *values, rank, np.full(n, -1)]
+        visitors, panels = np.nonzero(visits)
+        blank = np.zeros_like(panels)
+        yield [blank, row_ids[visitors], blank, *[blank * 1.0] * len(ranking.values), blank, panels]

@@ -1,123 +1,150 @@
-"""Scoring candidates for many rows, usually movies for users, as a tiled matrix product.
+"""Scoring candidates for many rows, usually movies for users, under several signals at once.
 
-Rows are dealt into shards and candidates into panels, both of bounded size. One task multiplies one
-shard by one panel and keeps only what is asked for, such as each row's ten best. Neither side is
-broadcast or collected, so either may outgrow a machine. A popular feature is no hot key, because
-nothing is grouped by feature.
+Rows are dealt into shards. Where the models outgrow a task, candidates are cut into *panels*, and a row *visits*
+those that it needs. Each panel gets as many tiles as its visits call for, and a tile only the model rows of its own
+features. A task keeps only what is asked for, such as each row's ten best. A popular feature is no hot key, because
+no entries are grouped by feature.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
-from screenpick.matrix.blocks import Matrix, spread_column
-from screenpick.matrix.parcels import pack_rows, unpack_rows
-from screenpick.matrix.tile import Role, Scores, Step, best_cells, steps
-from screenpick.matrix.tiling import Limits, Shape, by_tile, copies
+from screenpick.matrix.blocks import Block, Matrix, spread, spread_column
+from screenpick.matrix.routing import Shards
+from screenpick.matrix.signals import Signal, all_entries, map_tiles, with_saved_models
+from screenpick.matrix.tile import SPARSE_CELL_COST, Scores, Step, Tile, best_cells, expand, gathered, ranked_cells
+from screenpick.matrix.tiling import Limits, Shape
+from screenpick.operators.joins import broadcast_if_small, large
+from screenpick.sources.scratch import materialize
 
 Rule = Callable[[Scores], Scores]
 
-_ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
-
-# Part files are numbered with five digits, so no more than this many sort by name.
-_MOST_ORDERED_PARTS = 100_000
-
-# With its positions and its terms, a cell of a sparse model takes the memory of this many dense ones.
-_SPARSE_CELL_COST = 8
+_CELL = {"row": "bigint", "col": "bigint"}
 
 
 @dataclass(frozen=True)
-class Signal:
-    """One kind of evidence about rows.
-
-    ``entries`` has a row id, a feature id and any number of weight columns, in this order, with each
-    row and feature once. ``model`` is a matrix of features by candidates. Every weight column gives
-    a score of the same name: the sum over the row's features of weight times model. There is no
-    score for a row without entries, nor for a candidate that the model does not know.
+class Ranking:
+    """Each row's ``k`` best candidates, or all, under each of some rules.
 
-    If ``marks`` is set, the features are themselves candidates, such as the movies a user has seen. A signal
-    with neither model nor marks has one entry per row, whose weights are its scores for every candidate.
-
-    A ``sparse`` model is held as its filled cells only. A ``bounded`` one has a stand-in for the columns
-    that were cut from it, which scores at least ``floor``; see :mod:`screenpick.matrix.pruning`.
+    A rule turns the signals' scores into ``score`` and the ``details``. Candidates are ordered by score, compared
+    at ``decimals`` if given, then by the detail named in ``tiebreak``, both descending, and then by id.
     """
 
-    entries: DataFrame
-    model: Matrix | None = None
-    marks: bool = False
-    sparse: bool = False
-    bounded: bool = False
-    floor: float = 0.0
+    rules: Sequence[Rule]
+    k: int | None
+    decimals: int | None = None
+    details: Sequence[str] = ()
+    tiebreak: str | None = None
 
     @property
-    def role(self) -> Role:
-        form = "sparse" if self.sparse else "dense" if self.model else "constant"
-        scores = self.entries.columns[2:] if self.model or not self.marks else []
-        return Role(scores, self.marks, form, self.floor if self.bounded else None)
-
-    def for_rows(self, rows: DataFrame) -> Self:
-        """The signal for just the rows that a frame lists in ``row``."""
-        return replace(self, entries=self.typed_entries().join(rows, "row", "left_semi"))
-
-    def typed_entries(self) -> DataFrame:
-        row, feature = self.entries.columns[:2]
-        weights = (f"double({name}) AS {name}" for name in self.role.scores)
-        return self.entries.selectExpr(f"bigint({row}) AS row", f"bigint({feature}) AS feature", *weights)
-
-
-def rank_candidates(
-    signals: Sequence[Signal],
-    rules: Sequence[Rule],
-    size: Shape,
-    k: int | None,
-    *,
-    decimals: int | None = None,
-    details: Sequence[str] = (),
-    tiebreak: str | None = None,
-    twins: bool = False,
-) -> DataFrame:
-    """Each row's ``k`` best unmarked candidates, as ``(rule, row, col, *details, score, rank)``.
-
-    A rule turns the signals' scores into ``score`` and the ``details``; ``rule`` is its position.
-    Candidates are ordered by score, compared at ``decimals`` if given, then by the detail named in
-    ``tiebreak``, both descending, and then by id. ``size`` is that of the signals' entries.
-
-    With ``k=None`` all candidates are ranked, and the partitions come in order of row and rank.
-    ``twins`` says that many candidates have equal columns in a dense model, so that few of them need scoring.
-    """
-    grid = _Grid.of(signals, size, k, len(rules))
-    names = [*details, "score"]
+    def values(self) -> list[str]:
+        return [*self.details, "score"]
 
-    def best(step: Step) -> Iterator[list]:
+    @property
+    def fields(self) -> dict[str, str]:
+        """The columns of the lists. ``rule`` is a rule's position."""
+        return {"rule": "int", **_CELL, **dict.fromkeys(self.values, "double"), "rank": "int"}
+
+    def best_of(self, step: Step) -> Iterator[list]:
         scores = step.scores()
-        for number, rule in enumerate(rules):
+        for number, rule in enumerate(self.rules):
             result = rule(scores)
-            rows, cols, rank = best_cells(result["score"], step.marked, k, decimals, result.get(tiebreak))
-            values = [result[name][rows, cols] for name in names]
+            rows, cols, rank = best_cells(result["score"], step.marked, self.k, self.decimals, result.get(self.tiebreak))
+            values = [result[name][rows, cols] for name in self.values]
             yield [np.full(len(rows), number), step.row_ids[rows], step.col_ids[cols], *values, rank]
 
-    fields = {"rule": "int", "row": "bigint", "col": "bigint", **dict.fromkeys(names, "double"), "rank": "int"}
-    ranked = _map_tiles(signals, grid, grid.shards(signals, in_order=k is None), best, fields, k if twins else None)
-    shards_per_part = ceil(grid.n_shards / _MOST_ORDERED_PARTS) if k is None else 1
-    if grid.n_panels == shards_per_part == 1:
-        return ranked.drop("shard")
+    def merge(self, lists: DataFrame) -> DataFrame:
+        """One list per row and rule, from those drawn from different candidates."""
+        score = F.col("score") if self.decimals is None else rounded("score", self.decimals)
+        order = [score.desc(), *([F.desc(self.tiebreak)] if self.tiebreak else []), "col"]
+        ranked = lists.withColumn("rank", F.row_number().over(Window.partitionBy("row", "rule").orderBy(*order)))
+        return ranked.orderBy("row", "rule", "rank") if self.k is None else ranked.where(f"rank <= {self.k}")
+
 
-    per_row, order = ["shard", "row", "rule"], [F.desc("key"), *([F.desc(tiebreak)] if tiebreak else []), "col"]
-    rank = F.row_number().over(Window.partitionBy(per_row).orderBy(*order))
-    ranked = ranked.withColumn("key", F.col("score") if decimals is None else rounded("score", decimals))
-    if k is None:
-        parts = ranked.withColumn("shard", F.expr(f"int(shard div {shards_per_part})"))
-        ranked = parts.repartitionById(ceil(grid.n_shards / shards_per_part), "shard").withColumn("rank", rank)
-        return ranked.sortWithinPartitions(*per_row, *order).drop("shard", "key")
-    return ranked.withColumn("rank", rank).where(f"rank <= {k}").drop("shard", "key")
+class Tiles(NamedTuple):
+    """The signals' entries in tiles, and their models, either whole or as the strips of ``n_panels``."""
+
+    signals: Sequence[Signal]
+    shards: Shards
+    models: Sequence[Matrix | DataFrame | None]
+    n_panels: int = 1
+
+    @classmethod
+    def of(cls, signals: Sequence[Signal], size: Shape, per_row: int | None, in_order: bool = False) -> Self:
+        """Every row against all candidates, of which about ``per_row`` are returned, or all."""
+        signals = with_saved_models(signals)
+        n_panels, entries = count_panels(signals, size), all_entries(signals)
+        width = ceil(max(signal.model.shape.cols for signal in signals if signal.model) / n_panels)
+        load = max(size.cells, size.rows * (per_row or width))
+        if n_panels > 1:
+            every = F.sequence(F.lit(0), F.lit(n_panels - 1))
+            shards = visiting(materialize(entries), every, load / max(size.cells, 1))
+            return cls(signals, shards, _hashed_strips(signals, n_panels), n_panels)
+        deal = Shards.by_range if in_order else Shards.by_hash
+        shards = deal(entries, "row", Limits.of(entries.sparkSession).tasks(load))
+        return cls(signals, shards, [signal.model for signal in signals])
+
+    @classmethod
+    def of_marked(cls, signals: Sequence[Signal], size: Shape) -> Self:
+        """Each row against just the panels that hold one of its marked candidates."""
+        signals = with_saved_models(signals)
+        n_panels, entries = count_panels(signals, size), all_entries(signals)
+        if n_panels == 1:
+            return cls.of(signals, size, per_row=1)
+        marks = all_entries([signal for signal in signals if signal.marks])
+        wanted = marks.groupBy("row").agg(F.collect_set(spread_column("feature", n_panels)).alias("panels"))
+        shards = visiting(materialize(entries.join(large(wanted), "row")), F.col("panels"))
+        return cls(signals, shards, _hashed_strips(signals, n_panels), n_panels)
+
+    def map(self, pick: Callable[[Step], Iterator[list]], fields: dict[str, str], n_twins: int | None = None) -> DataFrame:
+        """The ``fields`` that ``pick`` yields for the steps of all tiles."""
+        roles = [signal.role for signal in self.signals]
+
+        def work(entries: pa.Table, parts: Iterator[tuple[int, Block]]) -> Iterator[list]:
+            for step in Tile(entries, gathered(parts, len(roles)), roles).steps(n_twins):
+                yield from pick(step)
+
+        return map_tiles(self.shards, list(enumerate(self.models)), work, fields)
+
+
+def count_panels(signals: Sequence[Signal], size: Shape) -> int:
+    """Into how many panels saved models have to be cut. Many candidates for few rows are cut to keep all cores busy."""
+    limits, shapes = Limits.of(signals[0].entries.sparkSession), [s.model.shape for s in signals if s.model]
+    width = max(shape.cols for shape in shapes)
+    n_panels = limits.panels(sum(min(shape.rows * width, SPARSE_CELL_COST * shape.cells) for shape in shapes))
+    return min(max(n_panels, limits.tasks(width) if width > size.cells else 1), max(width, 1))
+
+
+def visiting(entries: DataFrame, panels: Column, load_per_entry: float = 1) -> Shards:
+    """Saved entries, once for each of their row's ``panels``, in tiles of even load that each serve one panel."""
+    spark = entries.sparkSession
+    visits = entries.withColumn("panel", F.explode(panels.cast("array<int>"))).drop("panels")
+    panel, n_entries = (column.to_numpy() for column in visits.groupBy("panel").count().toArrow().columns)
+    n_tasks = Limits.of(spark).tasks(ceil(n_entries.sum() * load_per_entry))
+    n_tiles = np.ceil(n_entries * (n_tasks / max(n_entries.sum(), 1))).astype(np.int32)
+    tiles = pa.table({"panel": panel, "n_tiles": n_tiles, "first": n_tiles.cumsum(dtype=np.int32) - n_tiles})
+    placed = visits.join(broadcast_if_small(spark.createDataFrame(tiles), len(tiles)), "panel")
+    tile = F.col("first") + hash_bucket("row", F.col("n_tiles"))
+    return Shards(placed.select(*visits.columns, tile.alias("tile")), max(int(n_tiles.sum()), 1), saved=True)
+
+
+def rank_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, *, twins: bool = False) -> DataFrame:
+    """``(rule, row, col, *details, score, rank)`` of unmarked candidates, all of which are scored.
+
+    ``size`` is that of the signals' entries. Without a ``k``, the partitions come in order of row and rank.
+    ``twins`` says that many candidates have equal columns in a dense model, so that few of them need scoring.
+    """
+    tiles = Tiles.of(signals, size, ranking.k and ranking.k * len(ranking.rules), in_order=ranking.k is None)
+    lists = tiles.map(ranking.best_of, ranking.fields, ranking.k if twins else None)
+    return lists if tiles.n_panels == 1 else ranking.merge(lists)
 
 
 def score_unmarked(signals: Sequence[Signal], rule: Rule, size: Shape) -> DataFrame:
@@ -128,102 +155,42 @@ def score_unmarked(signals: Sequence[Signal], rule: Rule, size: Shape) -> DataFr
         rows, cols = np.nonzero(~np.isnan(score) & ~step.marked)
         yield [step.row_ids[rows], step.col_ids[cols], score[rows, cols]]
 
-    grid, fields = _Grid.of(signals, size, k=None, n_rules=1), {"row": "bigint", "col": "bigint", "score": "double"}
-    return _map_tiles(signals, grid, grid.shards(signals), scored, fields).drop("shard")
+    return Tiles.of(signals, size, per_row=None).map(scored, {**_CELL, "score": "double"})
 
 
 def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
-    """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0.
-
-    A row is sent only to the panels that hold one of its marked candidates.
-    """
+    """``(row, col, *scores)`` for marked candidates. A missing score is 0, and a pair with only such may have no row."""
     names = [name for signal in signals for name in signal.role.scores]
 
     def look_up(step: Step) -> Iterator[list]:
-        rows, cols = np.divmod(np.flatnonzero(step.marked), len(step.col_ids))
+        rows, cols = np.nonzero(step.marked)
         wanted, places = np.unique(cols, return_inverse=True)
         values = (np.nan_to_num(score[rows, places]) for score in step.scores(wanted).values())
         yield [step.row_ids[rows], step.col_ids[cols], *values]
 
-    fields = {"row": "bigint", "col": "bigint", **dict.fromkeys(names, "double")}
-    grid = _Grid.of(signals, size, k=1, n_rules=1)
-    return _map_tiles(signals, grid, grid.shards(signals, only_marked=True), look_up, fields).drop("shard")
+    return Tiles.of_marked(signals, size).map(look_up, {**_CELL, **dict.fromkeys(names, "double")})
 
 
-class _Grid(NamedTuple):
-    """Tile number ``shard * n_panels + panel`` holds one shard of rows and one panel of candidates."""
+def marked_terms(signals: Sequence[Signal], size: Shape, k: int | None = None) -> DataFrame:
+    """``(row, col, score, feature, term, rank)``: the terms, or the ``k`` largest, of each marked candidate's score.
 
-    n_shards: int
-    n_panels: int
+    The score is the first signal's. Terms are picked inside the model's blocks, and those of 0 are left out.
+    """
 
-    @classmethod
-    def of(cls, signals: Sequence[Signal], size: Shape, k: int | None, n_rules: int) -> "_Grid":
-        """Every panel means another copy of the rows and every shard one of the model, so cut the longer side."""
-        limits = Limits.of(signals[0].entries.sparkSession)
-        models = [(signal.model.shape, signal.sparse) for signal in signals if signal.model]
-        n_candidates = max(model.cols for model, _ in models)
-        held = (_SPARSE_CELL_COST * model.cells if sparse else model.rows * n_candidates for model, sparse in models)
-        n_panels = min(limits.panels(sum(held)), max(n_candidates, 1))
-        if n_candidates > size.rows:
-            n_panels = max(n_panels, limits.tasks(n_candidates))
-        width = ceil(n_candidates / n_panels)
-        load = max(size.cells, size.rows * min(k or width, width) * n_rules)
-        return cls(max(ceil(load / limits.task_rows), ceil(limits.tasks(load) / n_panels)), n_panels)
-
-    def shards(self, signals: Sequence[Signal], in_order: bool = False, only_marked: bool = False) -> GroupedData:
-        """All signals' entries by tile. With ``in_order``, shards are ascending ranges of rows.
-
-        A shard that goes to several panels is packed first, so that its copies are a few parcels and not its rows.
-        """
-        entries = _numbered(signal.typed_entries() for signal in signals)
-        if in_order:
-            entries = entries.repartitionByRange(self.n_shards, "row")
-        shard = F.spark_partition_id() if in_order else hash_bucket("row", self.n_shards)
-        entries = entries.withColumn("tile", shard * self.n_panels)
-        if self.n_panels > 1 and only_marked:
-            marks = entries.where(F.col("signal").isin([n for n, signal in enumerate(signals) if signal.marks]))
-            wanted = marks.groupBy("row").agg(F.collect_set(spread_column("feature", self.n_panels)).alias("panels"))
-            entries = entries.join(wanted, "row").withColumn("panel", F.explode("panels"))
-            entries = entries.withColumn("tile", F.expr("tile + panel")).drop("panel", "panels")
-        elif self.n_panels > 1:
-            if not in_order:
-                entries = entries.repartitionById(self.n_shards, shard)
-            entries = pack_rows(entries.sortWithinPartitions("signal", "row", "feature"), "tile")
-            entries = entries.withColumn("tile", F.expr(f"explode(sequence(tile, tile + {self.n_panels - 1}))"))
-        return by_tile(entries, F.col("tile"), self.n_shards * self.n_panels)
-
-    def panels(self, signals: Sequence[Signal]) -> GroupedData:
-        """All signals' models by tile."""
-        blocks = _numbered(signal.model.panels(self.n_panels) if signal.model else None for signal in signals)
-        tile = F.expr(f"copy * {self.n_panels} + panel")
-        return by_tile(copies(blocks, self.n_shards), tile, self.n_shards * self.n_panels)
-
-
-def _numbered(frames: Iterable[DataFrame | None]) -> DataFrame:
-    """The union of one frame per signal, with the signal's position in ``signal``."""
-    tagged = (frame.withColumn("signal", F.lit(number)) for number, frame in enumerate(frames) if frame is not None)
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tagged)
-
-
-def _map_tiles(
-    signals: Sequence[Signal],
-    grid: _Grid,
-    shards: GroupedData,
-    pick: Callable[[Step], Iterator[list]],
-    fields: dict[str, str],
-    n_twins: int | None = None,
-) -> DataFrame:
-    """Bring every shard and panel together; returns the ``fields`` that ``pick`` yields, and the ``shard``."""
-    roles, n_panels = [signal.role for signal in signals], grid.n_panels
-    fields = {**fields, "shard": "int"}
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields.items()})
-
-    def score_tile(entries: pa.Table, blocks: pa.Table) -> pa.Table:
-        parts = [part for step in steps(unpack_rows(entries), blocks, roles, n_twins) for part in pick(step)]
-        if not parts:
-            return schema.empty_table()
-        columns = [pa.array(np.concatenate(pieces), from_pandas=True) for pieces in zip(*parts, strict=True)]
-        return pa.table([*columns, np.full(len(columns[0]), entries["tile"][0].as_py() // n_panels)], schema=schema)
-
-    tiles = shards.cogroup(grid.panels(signals))
-    return tiles.applyInArrow(score_tile, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+    def pick(step: Step) -> Iterator[list]:
+        product, (rows, cols) = step.products[0], np.nonzero(step.marked)
+        entries = product.entries.between(step.start, step.start + len(step.row_ids))
+        lengths = np.bincount(entries.rows, minlength=len(step.row_ids))
+        pair, entry = expand(lengths.cumsum()[rows], lengths[rows])
+        terms = entries.weights[0, entry] * product.model.at(entries.features[entry], cols[pair])
+        scores, filled = np.bincount(pair, terms), np.flatnonzero(terms)
+        order, rank = ranked_cells(pair[filled], terms[filled], k)
+        pair, entry, terms = (each[filled[order]] for each in (pair, entry, terms))
+        yield [step.row_ids[rows[pair]], step.col_ids[cols[pair]], scores[pair], entries.features[entry], terms, rank]
+
+    fields = {**_CELL, "score": "double", "feature": "bigint", "term": "double", "rank": "int"}
+    return Tiles.of_marked(signals, size).map(pick, fields)
+
+
+def _hashed_strips(signals: Sequence[Signal], n_panels: int) -> list[DataFrame | None]:
+    return [s.model and s.model.strips(lambda block: spread(block.col_ids, n_panels)[block.cols]) for s in signals]

@@ -1,7 +1,8 @@
-"""What one scoring task does: multiply its shard of rows by its panel of candidates, a few rows at a time."""
+"""What one scoring task does: multiply its shard of rows by its part of the models, a few rows at a time."""
 
-from collections.abc import Iterator, Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,99 +16,166 @@ Scores = dict[str, np.ndarray]
 # The positions of some of a tile's candidates, or None for all.
 Cols = np.ndarray | None
 
+# With its positions and its terms, a cell of a sparse model takes the memory of this many dense ones.
+SPARSE_CELL_COST = 8
+
+# Where every candidate gets a score anyway, a model of this size is fastest as an array, however few its cells.
+_ALWAYS_DENSE_CELLS = 2**21
+
 # Steps are kept so small that their scores stay in the processor's cache.
 _CELLS_PER_STEP = 32_768
 _FEWEST_ROWS, _MOST_ROWS = 8, 128
 
-# The id of the candidate that stands in for all that a shortened model leaves out. It wins every tie.
-THE_REST = -(2**63)
-
 
 class Role(NamedTuple):
-    """What a task needs to know of a signal; see :class:`screenpick.matrix.scoring.Signal`."""
+    """What a task needs to know of a signal; see :class:`screenpick.matrix.signals.Signal`."""
 
     scores: list[str]
     marks: bool
-    form: Literal["dense", "sparse", "constant"]
-    floor: float | None
+    form: Literal["product", "sparse", "constant"]
+
+
+class Entries(NamedTuple):
+    """One signal's entries in a tile, sorted. ``rows`` are positions among the tile's rows, and ``features`` ids."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, signals: Sequence[int], names: Sequence[str], row_ids: np.ndarray) -> Self:
+        own = table.select(["row", "feature", *names]).filter(np.isin(table["signal"].to_numpy(), signals))
+        rows, features, *weights = (column.to_numpy() for column in own.columns)
+        order = np.lexsort((features, rows))
+        weights = np.array(weights).reshape(len(names), len(order))
+        return cls(np.searchsorted(row_ids, rows[order]), features[order], weights[:, order])
+
+    def between(self, start: int, stop: int) -> Self:
+        """The entries of some consecutive rows, which are numbered from 0 again."""
+        span = slice(*np.searchsorted(self.rows, (start, stop)))
+        return type(self)(self.rows[span] - start, self.features[span], self.weights[:, span])
 
 
-class _DensePanel:
-    """Features that the model lacks have position -1, which is an extra row of zeros."""
+def expand(ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For some ranges, given by end and length: the number of the range, and the position, of all that they hold."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
 
-    def __init__(self, model: Block, col_ids: np.ndarray, floor: float | None):
-        cols = np.searchsorted(col_ids, model.col_ids)[model.cols]
+
+class DenseModel:
+    """Features by candidates as an array. Features that the model lacks get an extra row of zeros."""
+
+    def __init__(self, model: Block, col_ids: np.ndarray):
+        self.feature_ids, self.col_ids = model.row_ids, col_ids
         self.cells = np.zeros((len(model.row_ids) + 1, len(col_ids)))
-        self.cells[model.rows, cols] = model.values[0]
-        self.floor = floor if col_ids[0] == THE_REST else None
-        if self.floor is not None:
-            # A row that lies in several blocks has a bound from each.
-            np.maximum.at(self.cells[:, 0], model.rows[cols == 0], model.values[0][cols == 0])
+        self.cells[model.rows, np.searchsorted(col_ids, model.col_ids)[model.cols]] = model.values[0]
+
+    def times(self, entries: Entries, n_rows: int, cols: Cols = None) -> np.ndarray:
+        """The scores of each weight, row and candidate."""
+        used, features = np.unique(entries.features, return_inverse=True)
+        dense, used = np.zeros((len(entries.weights), n_rows, len(used))), positions_in(self.feature_ids, used)
+        dense[:, entries.rows, features] = entries.weights
+        return dense @ (self.cells[used] if cols is None else self.cells[np.ix_(used, cols)])
+
+    def sums(self, entries: Entries, row_ids: np.ndarray) -> Iterator[Block]:
+        """The scores other than 0 under the first weight, in order of row and candidate."""
+        for start, stop in _even_steps(len(row_ids), len(self.col_ids)):
+            scores = self.times(entries.between(start, stop), stop - start)[0]
+            rows, cols = np.nonzero(scores != 0)
+            yield Block(row_ids[start:stop], rows, self.col_ids, cols, scores[None, rows, cols])
 
-    def times(self, n_rows: int, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, cols: Cols) -> np.ndarray:
-        used, features = np.unique(features, return_inverse=True)
-        dense = np.zeros((len(weights), n_rows, len(used)))
-        dense[:, rows, features] = weights
-        scores = dense @ (self.cells[used] if cols is None else self.cells[used].take(cols, axis=1))
-        if self.floor is not None:
-            scores[:, :, 0] = np.maximum(np.abs(dense) @ self.cells[used, 0], self.floor)
-        return scores
+    def at(self, features: np.ndarray, cols: np.ndarray) -> np.ndarray:
+        return self.cells[positions_in(self.feature_ids, features), cols]
 
 
-class _SparsePanel:
-    """Only the filled cells, feature by feature."""
+class SparseModel:
+    """The same with only the filled cells, in order of feature and candidate."""
 
     def __init__(self, model: Block, col_ids: np.ndarray):
-        order, self.width = np.argsort(model.rows), len(col_ids)
-        self.cols, self.values = np.searchsorted(col_ids, model.col_ids)[model.cols[order]], model.values[0][order]
+        self.feature_ids, self.col_ids = model.row_ids, col_ids
+        places = model.rows * len(col_ids) + np.searchsorted(col_ids, model.col_ids)[model.cols]
+        order = np.argsort(places)
+        self.places, self.values = places[order], model.values[:, order]
+        self.cols = self.places % max(len(col_ids), 1)
         self.counts = np.bincount(model.rows, minlength=len(model.row_ids) + 1)
         self.ends = np.cumsum(self.counts)
 
-    def times(self, n_rows: int, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, cols: Cols) -> np.ndarray:
-        counts = self.counts[features]
-        cells = np.arange(counts.sum()) + np.repeat(self.ends[features] - np.cumsum(counts), counts)
-        places = np.repeat(rows * self.width, counts) + self.cols[cells]
-        terms = np.repeat(weights, counts, axis=1) * self.values[cells]
-        scores = np.array([np.bincount(places, each, n_rows * self.width) for each in terms], float)
-        return scores.reshape(len(weights), n_rows, self.width)[:, :, slice(None) if cols is None else cols]
-
-
-class _Product:
-    """One signal inside one tile: its entries sorted by row, and its panel."""
-
-    def __init__(self, entries: pa.Table, model: Block, role: Role, row_ids: np.ndarray, col_ids: np.ndarray):
-        order = np.argsort(entries["row"].to_numpy())
-        features = entries["feature"].to_numpy()[order]
-        self.role = role
-        self.rows = np.searchsorted(row_ids, entries["row"].to_numpy()[order])
-        self.weights = np.array([entries[name].to_numpy()[order] for name in role.scores])
-        self.candidates = positions_in(col_ids, features) if role.marks else None
-        self.features = positions_in(model.row_ids, features)
-        self.panel = _SparsePanel(model, col_ids) if role.form == "sparse" else _DensePanel(model, col_ids, role.floor)
+    def terms(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        """The entry and the cell of each product that there is to form."""
+        features = positions_in(self.feature_ids, entries.features)
+        return expand(self.ends[features], self.counts[features])
+
+    def steps(self, entries: Entries, n_rows: int) -> Iterator[tuple[int, int]]:
+        """Runs of rows with about equally many terms."""
+        n_terms = np.bincount(entries.rows, self.counts[positions_in(self.feature_ids, entries.features)], n_rows)
+        n_terms = np.maximum(n_terms, _CELLS_PER_STEP // _MOST_ROWS)
+        step = (np.cumsum(n_terms) - n_terms) // _CELLS_PER_STEP
+        return pairwise([*np.flatnonzero(np.diff(step, prepend=-1)).tolist(), n_rows])
+
+    def times(self, entries: Entries, n_rows: int, cols: Cols = None) -> np.ndarray:
+        (entry, cell), width = self.terms(entries), len(self.col_ids)
+        places, terms = entries.rows[entry] * width + self.cols[cell], entries.weights[:, entry] * self.values[0, cell]
+        scores = np.array([np.bincount(places, each, n_rows * width) for each in terms], float)
+        return scores.reshape(len(terms), n_rows, width)[:, :, slice(None) if cols is None else cols]
+
+    def sums(self, entries: Entries, row_ids: np.ndarray) -> Iterator[Block]:
+        for start, stop in self.steps(entries, len(row_ids)):
+            some = entries.between(start, stop)
+            entry, cell = self.terms(some)
+            if len(cell):
+                terms = some.weights[:1, entry] * self.values[:1, cell]
+                yield Block(row_ids[start:stop], some.rows[entry], self.col_ids, self.cols[cell], terms).summed()
+
+    def at(self, features: np.ndarray, cols: np.ndarray) -> np.ndarray:
+        cell = positions_in(self.places, positions_in(self.feature_ids, features) * len(self.col_ids) + cols)
+        values = np.zeros(len(cell))
+        values[cell >= 0] = self.values[0, cell[cell >= 0]]
+        return values
+
+
+def held(model: Block, col_ids: np.ndarray) -> DenseModel | SparseModel:
+    """A model in whichever form takes less memory."""
+    is_dense = len(model.row_ids) * len(col_ids) <= SPARSE_CELL_COST * len(model.rows)
+    return (DenseModel if is_dense else SparseModel)(model, col_ids)
+
+
+def gathered(parts: Iterable[tuple[int, Block]], n_models: int) -> list[Block]:
+    """Each model whole, from its numbered parts."""
+    models = [[] for _ in range(n_models)]
+    for number, part in parts:
+        models[number].append(part)
+    return [Block.merge(models.pop(0)) for _ in range(n_models)]
+
+
+def distinct_rows(entries: pa.Table) -> np.ndarray:
+    return np.sort(pc.unique(entries["row"]).to_numpy())
+
+
+class Product:
+    """One signal inside one tile."""
+
+    def __init__(self, entries: Entries, model: Block, role: Role, col_ids: np.ndarray):
+        self.role, self.entries = role, entries
+        is_small = len(model.row_ids) * len(col_ids) <= _ALWAYS_DENSE_CELLS
+        form = SparseModel if role.form == "sparse" else DenseModel if is_small else held
+        self.model = form(model, col_ids)
         self.unknown = positions_in(model.col_ids, col_ids) < 0
 
     def scores(self, start: int, stop: int, cols: Cols) -> Scores:
-        span = slice(*np.searchsorted(self.rows, (start, stop)))
-        rows = self.rows[span] - start
+        entries = self.entries.between(start, stop)
         if self.role.form == "constant":
-            scores = np.empty((len(self.weights), stop - start, 1))
-            scores[:, rows, 0] = self.weights[:, span]
+            scores = np.empty((len(entries.weights), stop - start, 1))
+            scores[:, entries.rows, 0] = entries.weights
         else:
-            scores = self.panel.times(stop - start, rows, self.features[span], self.weights[:, span], cols)
+            scores = self.model.times(entries, stop - start, cols)
             scores[:, :, self.unknown if cols is None else self.unknown[cols]] = np.nan
-        scores[:, np.bincount(rows, minlength=stop - start) == 0] = np.nan
+        scores[:, np.bincount(entries.rows, minlength=stop - start) == 0] = np.nan
         return dict(zip(self.role.scores, scores, strict=True))
 
-    def mark(self, start: int, marked: np.ndarray) -> None:
-        span = slice(*np.searchsorted(self.rows, (start, start + len(marked))))
-        here = self.candidates[span] >= 0
-        marked[self.rows[span][here] - start, self.candidates[span][here]] = True
-
 
 class Step(NamedTuple):
     """A few of a tile's rows, beginning at ``start``, against the candidates at ``cols``."""
 
-    products: list[_Product]
+    products: list[Product]
     start: int
     row_ids: np.ndarray
     col_ids: np.ndarray
@@ -121,66 +189,98 @@ class Step(NamedTuple):
         return {name: score for part in parts for name, score in part.items()}
 
 
-def _twins(panels: Sequence[_DensePanel]) -> tuple[np.ndarray, np.ndarray]:
-    """For each candidate, a number shared by all with the same columns, and how many of those precede it."""
-    kind = np.unique(np.vstack([panel.cells for panel in panels]), axis=1, return_inverse=True)[1].ravel()
-    order, place = np.argsort(kind, kind="stable"), np.empty_like(kind)
-    place[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
-    return kind, place
-
-
-def steps(entries: pa.Table, blocks: pa.Table, roles: Sequence[Role], n_twins: int | None = None) -> Iterator[Step]:
-    """Walk through a tile. Both tables say in ``signal`` which of the ``roles`` a row belongs to.
-
-    With ``n_twins``, a step has only enough of the candidates with equal columns to leave each row that many.
-    """
-
-    def of_signal(table: pa.Table, number: int) -> pa.Table:
-        return table.filter(pc.equal(table["signal"], number))
-
-    if not entries.num_rows:
-        return
-    models = [Block.join(of_signal(blocks, number)["block"]) for number in range(len(roles))]
-    row_ids = np.sort(entries["row"].unique().to_numpy())
-    col_ids = np.unique(np.concatenate([model.col_ids for model in models]))
-    if not len(col_ids):
-        return
-    # Each model is let go as soon as its panel is built.
-    products = [_Product(of_signal(entries, n), models.pop(0), role, row_ids, col_ids) for n, role in enumerate(roles)]
-    scoring, width = [product for product in products if product.role.scores], len(col_ids)
-    if n_twins:
-        kind, place = _twins([product.panel for product in scoring])
-        width = np.count_nonzero(place < n_twins)
-    n_rows = min(max(_CELLS_PER_STEP // width, _FEWEST_ROWS), _MOST_ROWS)
-    for start in range(0, len(row_ids), n_rows):
-        rows = row_ids[start : start + n_rows]
-        marked = np.zeros((len(rows), len(col_ids)), bool)
-        for product in products:
-            if product.role.marks:
-                product.mark(start, marked)
-        if n_twins:
-            cols = np.flatnonzero(place < n_twins + np.bincount(kind[marked.any(axis=0)], minlength=len(kind))[kind])
-            yield Step(scoring, start, rows, col_ids[cols], marked.take(cols, axis=1), cols)
-        else:
-            yield Step(scoring, start, rows, col_ids, marked)
+class Tile:
+    """Entries, which say in ``signal`` to which of the ``roles`` they belong, and one model per role."""
+
+    def __init__(self, entries: pa.Table, models: Sequence[Block], roles: Sequence[Role]):
+        self.row_ids = distinct_rows(entries)
+        self.col_ids = np.unique(np.concatenate([model.col_ids for model in models]))
+        self.marks = Entries.of(entries, [n for n, role in enumerate(roles) if role.marks], [], self.row_ids)
+        self.products = {
+            n: Product(Entries.of(entries, [n], role.scores, self.row_ids), models[n], role, self.col_ids)
+            for n, role in enumerate(roles)
+            if role.scores
+        }
+
+    def steps(self, n_twins: int | None = None) -> Iterator[Step]:
+        """Walk through the rows.
+
+        With ``n_twins``, a step has only enough of the candidates with equal columns to leave each row that many.
+        """
+        products, width = list(self.products.values()), len(self.col_ids)
+        if not width:
+            return
+        if n_twins := all(isinstance(product.model, DenseModel) for product in products) and n_twins:
+            kind, place = _twins([product.model for product in products])
+            width = np.count_nonzero(place < n_twins)
+        for start, stop in _even_steps(len(self.row_ids), width):
+            rows, marks = self.row_ids[start:stop], self.marks.between(start, stop)
+            marked, cols = np.zeros((len(rows), len(self.col_ids)), bool), positions_in(self.col_ids, marks.features)
+            marked[marks.rows[cols >= 0], cols[cols >= 0]] = True
+            if n_twins:
+                n_wanted = n_twins + np.bincount(kind[marked.any(axis=0)], minlength=len(kind))
+                cols = np.flatnonzero(place < n_wanted[kind])
+                yield Step(products, start, rows, self.col_ids[cols], marked.take(cols, axis=1), cols)
+            else:
+                yield Step(products, start, rows, self.col_ids, marked)
+
+
+def is_marked(cells: Block, marks: Entries) -> np.ndarray:
+    """Whether each of some cells, which are in order of row and candidate, is among their rows' marks."""
+    cols, width = positions_in(cells.col_ids, marks.features), len(cells.col_ids)
+    found = positions_in(cells.rows * width + cells.cols, (marks.rows * width + cols)[cols >= 0])
+    marked = np.zeros(len(cells.rows), bool)
+    marked[found[found >= 0]] = True
+    return marked
+
+
+def tie_margin(decimals: int | None) -> float:
+    """Only scores this close can be level when they are compared at some decimals."""
+    return 0 if decimals is None else 2 * 10.0**-decimals
+
+
+def ranked_cells(
+    rows: np.ndarray, score: np.ndarray, k: int | None, decimals: int | None = None, tiebreak: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Position and rank of each row's ``k`` best cells. ``rows`` ascend, and earlier cells win remaining ties."""
+    cells, n_rows = np.arange(len(rows)), rows[-1] + 1 if len(rows) else 0
+    if k is not None and len(rows) > (n_piles := 4 * k) * n_rows:
+        # The k-th best is no worse than the k-th of the maxima of any piles, which spares sorting the rest.
+        maxima = np.full(n_rows * n_piles, -np.inf)
+        np.maximum.at(maxima, rows * n_piles + cells % n_piles, score)
+        lowest = np.partition(maxima.reshape(n_rows, n_piles), -k)[:, -k] - tie_margin(decimals)
+        cells = np.flatnonzero(score >= lowest[rows])
+        rows, score = rows[cells], score[cells]
+    if decimals is not None:
+        score = np.sign(score) * np.floor(np.abs(score) * 10.0**decimals + 0.5)
+    order = np.lexsort((-score, rows) if tiebreak is None else (-tiebreak[cells], -score, rows))
+    rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(n_rows))[rows]
+    kept = slice(None) if k is None else rank <= k
+    return cells[order][kept], rank[kept]
 
 
 def best_cells(
     score: np.ndarray, skip: np.ndarray, k: int | None, decimals: int | None, tiebreak: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's ``k`` best cells. Columns further left win remaining ties."""
+    """Row, column and rank of each row's ``k`` best cells of an array. Columns further left win remaining ties."""
     open_scores = np.fmax(score, -np.inf, order="C")
     open_scores.ravel()[np.flatnonzero(skip)] = -np.inf
     lowest = -np.finfo(float).max
     if k is not None and k < score.shape[1]:
-        # Only a cell within one decimal step of the k-th best can be level with it.
-        margin = 0 if decimals is None else 2 * 10.0**-decimals
-        lowest = np.maximum(np.partition(open_scores, -k)[:, -k, None] - margin, lowest)
+        lowest = np.maximum(np.partition(open_scores, -k)[:, -k, None] - tie_margin(decimals), lowest)
     rows, cols = np.divmod(np.flatnonzero(open_scores >= lowest), score.shape[1])
-    key = score[rows, cols]
-    if decimals is not None:
-        key = np.sign(key) * np.floor(np.abs(key) * 10.0**decimals + 0.5)
-    order = np.lexsort((-key, rows) if tiebreak is None else (-tiebreak[rows, cols], -key, rows))
-    rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(score)))[rows]
-    kept = slice(None) if k is None else rank <= k
-    return rows[kept], cols[order][kept], rank[kept]
+    cells, rank = ranked_cells(rows, score[rows, cols], k, decimals, None if tiebreak is None else tiebreak[rows, cols])
+    return rows[cells], cols[cells], rank
+
+
+def _even_steps(n_rows: int, width: int) -> Iterator[tuple[int, int]]:
+    step = min(max(_CELLS_PER_STEP // max(width, 1), _FEWEST_ROWS), _MOST_ROWS)
+    return pairwise([*range(0, n_rows, step), n_rows])
+
+
+def _twins(models: Sequence[DenseModel]) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate, a number shared by all with the same columns, and how many of those precede it."""
+    kind = np.unique(np.vstack([model.cells for model in models]), axis=1, return_inverse=True)[1].ravel()
+    order, place = np.argsort(kind, kind="stable"), np.empty_like(kind)
+    place[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+    return kind, place

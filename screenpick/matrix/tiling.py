@@ -21,16 +21,20 @@ class Limits:
     min_task_rows: int = 10_000
     # Most model cells that a scoring task holds as dense doubles.
     panel_cells: int = 8_000_000
-    # Cells per stored block of a matrix, how many partial blocks one task adds up, and how many copies it makes.
+    # Cells per stored block of a matrix, and how many partial blocks one task adds up.
     block_cells: int = 1_000_000
     fan_in: int = 16
+    # To how many tiles one task sends the same routed row.
     fan_out: int = 64
     # Groups with more members than this are split over several tasks before they are paired.
     group_slice: int = 2_048
     # The most that is ever broadcast at once.
     broadcast_bytes: int = 2**25
-    # How many candidates a top list is first drawn from.
-    shortlist: int = 512
+    # How many of the largest cells of each model row a top list is first drawn from.
+    head_cells: int = 64
+    # Rows per bucket of a stored table, and lines per ranked score file.
+    bucket_rows: int = 8_000_000
+    file_lines: int = 500_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
@@ -57,8 +61,11 @@ class Shape(NamedTuple):
 
     @classmethod
     def of(cls, frame: DataFrame, row: str, col: str) -> Self:
-        sizes = frame.selectExpr("count(*)", f"approx_count_distinct({row})", f"approx_count_distinct({col})")
-        return cls(*sizes.first())
+        return cls(*frame.selectExpr(*cls.measures(row, col)).first())
+
+    @staticmethod
+    def measures(row: str, col: str) -> list[str]:
+        return ["count(*) AS cells", f"approx_count_distinct({row}) AS rows", f"approx_count_distinct({col}) AS cols"]
 
     @classmethod
     def dense(cls, rows: int, cols: int) -> Self:
@@ -70,25 +77,6 @@ def each_of(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def copies(frame: DataFrame, count: int) -> DataFrame:
-    """Repeat a frame ``count`` times, numbered in ``copy``.
-
-    The frame may lie in a handful of tasks and be wanted by a million, so copies are made in a tree.
-    Rows travel with their source partition and not by their content, which may come out in another
-    order or with other last digits when a lost task is run again.
-    """
-    fan_out = Limits.of(frame.sparkSession).fan_out
-
-    def copied(n_copies: int) -> DataFrame:
-        n_relays = ceil(n_copies / fan_out)
-        if n_relays == 1:
-            return frame.select("*", F.spark_partition_id().alias("source"), each_of(n_copies).alias("copy"))
-        relays = copied(n_relays).repartition(min(n_copies, _MOST_PARTITIONS), "copy", "source")
-        return relays.withColumn("copy", F.expr(f"explode(sequence(copy, {n_copies - 1}, {n_relays}))"))
-
-    return copied(count).drop("source")
-
-
 def by_tile(frame: DataFrame, tile: Column, n_tiles: int) -> GroupedData:
     """Group rows by a tile number below ``n_tiles``, with tile n in partition n.
 

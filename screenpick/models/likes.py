@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import is_like
-from screenpick.matrix.scoring import Signal, score_marked
+from screenpick.matrix.scoring import score_marked
+from screenpick.matrix.signals import Signal
 from screenpick.operators.content import GenreModel
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.joins import lookup

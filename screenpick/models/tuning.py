@@ -11,7 +11,7 @@ from screenpick.functions.genres import frozen_idf
 from screenpick.functions.numbers import rounded
 from screenpick.functions.ratings import is_like, polarity
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Signal
+from screenpick.matrix.signals import Signal
 from screenpick.operators.content import GENRE_ID
 from screenpick.operators.cooccurrence import cooccurrence_matrix
 from screenpick.operators.evaluation import judge_lists

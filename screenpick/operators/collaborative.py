@@ -4,20 +4,19 @@ A candidate's score is the sum, over the movies a user rated, of the rating time
 people who rated both that movie and the candidate. It is not normalised.
 """
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.product import positive_scores, rank_positive
 from screenpick.matrix.pruning import top_candidates
-from screenpick.matrix.scoring import Signal, rank_candidates, score_unmarked
+from screenpick.matrix.scoring import Ranking, marked_terms
+from screenpick.matrix.signals import Signal
 from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
-from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
-from screenpick.operators.joins import large
-from screenpick.operators.ranking import as_lists, top_k
+from screenpick.operators.cooccurrence import cooccurrence_matrix, rater_counts
+from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import EVERYTHING, Scope, served
 from screenpick.settings import LIST_LENGTH
@@ -46,22 +45,23 @@ def recommend_from_model(
 ) -> DataFrame:
     """``(user_id, movie_id, score, rank)`` of each user's best unrated movies under a co-occurrence model.
 
-    At ``quality`` 1 the lists are exact. Below that fewer users need scoring in full, and each place
-    still scores at least that share of the best possible.
+    At ``quality`` 1 the lists are exact. Below that, a score may leave out its small terms, and each place
+    still scores at least that share of the best possible. With ``k=None`` all candidates are ranked.
     """
-    return as_lists(top_candidates([collab_signal(histories.frame, model)], [collab_rule], histories.shape, k, quality))
+    signals = [collab_signal(histories.frame, model)]
+    if k is None:
+        return as_lists(rank_positive(signals, histories.shape, None))
+    return as_lists(top_candidates(signals, Ranking([collab_rule], k), histories.shape, quality))
 
 
 def recommend_from_links(histories: RatingSet, links: Matrix, k: int, decimals: int) -> DataFrame:
-    """The same under a model that links each movie to few others, and is therefore held sparse."""
-    signal = replace(collab_signal(histories.frame, links), sparse=True)
-    return as_lists(rank_candidates([signal], [collab_rule], histories.shape, k, decimals=decimals))
+    """The same under a model that links each movie to so few others that all terms are simply added up."""
+    return as_lists(rank_positive([collab_signal(histories.frame, links)], histories.shape, k, decimals=decimals))
 
 
 def collaborative_scores(histories: RatingSet, model: Matrix) -> DataFrame:
     """Every positive score, including those of movies that the user has rated."""
-    signal = collab_signal(histories.frame, model, hide_seen=False)
-    return as_lists(score_unmarked([signal], collab_rule, histories.shape))
+    return as_lists(positive_scores([collab_signal(histories.frame, model, hide_seen=False)], histories.shape))
 
 
 def recommend_collaborative(
@@ -83,7 +83,7 @@ def recommend_with_fallback(ratings: RatingSet, users: DataFrame, k: int = LIST_
     histories = served(ratings, users)
     known = histories.frame.select("user_id").distinct()
     signals = [collab_signal(histories.frame, cooccurrence_matrix(ratings)), popularity_signal(known, ratings)]
-    lists = top_candidates(signals, [rule], histories.shape, k, details=["n_raters"], tiebreak="n_raters")
+    lists = top_candidates(signals, Ranking([rule], k, details=["n_raters"], tiebreak="n_raters"), histories.shape)
 
     most_rated = rater_counts(ratings.frame).orderBy(F.desc("n_raters"), "movie_id").limit(k)
     chart = most_rated.selectExpr("sort_array(collect_list(struct(-n_raters, movie_id))).movie_id")
@@ -96,26 +96,21 @@ def recommend_with_fallback(ratings: RatingSet, users: DataFrame, k: int = LIST_
     )
 
 
-def score_terms(candidates: DataFrame, ratings: DataFrame, cooccurrence: DataFrame) -> DataFrame:
-    """Add a row for each movie (``rated_movie_id``) that contributes a ``term`` to a candidate's score."""
-    history = ratings.selectExpr("user_id", "movie_id AS rated_movie_id", "rating")
-    counts = cooccurrence.selectExpr("movie_a AS rated_movie_id", "movie_b AS movie_id", "n_users")
-    return (
-        candidates.join(large(history), "user_id")
-        .join(counts, ["rated_movie_id", "movie_id"])
-        .selectExpr(*candidates.columns, "rated_movie_id", "rating * n_users AS term")
-    )
+def score_terms(candidates: DataFrame, histories: RatingSet, model: Matrix, n_terms: int | None = None) -> DataFrame:
+    """``(user_id, movie_id, score, rated_movie_id, term, rank)`` for the distinct pairs among ``candidates``.
+
+    There is a row for each rated movie that adds a ``term`` to the score, or for the ``n_terms`` that add most.
+    """
+    signals = [collab_signal(histories.frame, model, hide_seen=False), Signal(candidates.select(PAIR), marks=True)]
+    return as_lists(marked_terms(signals, histories.shape, n_terms)).withColumnRenamed("feature", "rated_movie_id")
 
 
-def list_terms(ratings: RatingSet, k: int = LIST_LENGTH) -> DataFrame:
-    """All terms behind each entry of each user's list."""
+def list_terms(ratings: RatingSet, k: int = LIST_LENGTH, n_terms: int | None = None) -> DataFrame:
+    """The terms behind each entry of each user's list."""
     model = cooccurrence_matrix(ratings).materialized()
-    lists = materialize(recommend_from_model(ratings, model, k).drop("rank"))
-    listed = lists.selectExpr("movie_id AS movie_b").distinct()
-    return score_terms(lists, ratings.frame, cooccurrence_table(model).join(listed, "movie_b", "left_semi"))
+    return score_terms(materialize(recommend_from_model(ratings, model, k)), ratings, model, n_terms)
 
 
 def explain_collaborative(ratings: RatingSet, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
     """The rated movies that contribute most to each entry of each user's list."""
-    reasons = top_k(list_terms(ratings, k), PAIR, [F.desc("term"), "rated_movie_id"], n_reasons)
-    return reasons.selectExpr(*PAIR, "score", "rank AS reason_rank", "rated_movie_id", "term")
+    return list_terms(ratings, k, n_reasons).selectExpr(*PAIR, "score", "rank AS reason_rank", "rated_movie_id", "term")

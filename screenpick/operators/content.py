@@ -4,7 +4,7 @@ A movie's score is an offset plus the sum, over its genres, of the user's affini
 weight times the movie's weight. A movie needs no ratings to be recommended.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Rule, Signal, rank_candidates, score_unmarked
+from screenpick.matrix.scoring import Ranking, Rule, rank_candidates, score_unmarked
+from screenpick.matrix.signals import Signal
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.joins import large
 from screenpick.operators.profiles import movie_vectors, user_profiles, weight_profiles, weighted_vectors, with_idf
@@ -39,11 +40,7 @@ class GenreModel:
         vectors = movie_vectors(movies, keep_empty=True)
         offered = restrict_scope(vectors, movies=candidates)
         cells = with_idf(offered, movies, settings.frozen_weights).selectExpr(GENRE_ID, "movie_id", "idf * weight")
-        return cls(vectors, Matrix.from_cells(cells, Shape.of(offered, "genre", "movie_id")), settings)
-
-    def materialized(self) -> Self:
-        """The same model, computed once for many uses."""
-        return replace(self, matrix=self.matrix.materialized())
+        return cls(vectors, Matrix.from_cells(cells), settings)
 
     def profiles(self, ratings: DataFrame) -> DataFrame:
         return user_profiles(ratings, self.vectors, self.settings.like_threshold)
@@ -70,8 +67,8 @@ class GenreModel:
         """
         fit = self.signal(self.profiles(ratings.frame) if profiles is None else profiles)
         seen = Signal(ratings.frame.select(PAIR), marks=True)
-        ranked = rank_candidates([fit, seen], [self.rule()], ratings.shape, k, decimals=SCORE_DECIMALS, twins=True)
-        return as_lists(ranked)
+        ranking = Ranking([self.rule()], k, SCORE_DECIMALS)
+        return as_lists(rank_candidates([fit, seen], ranking, ratings.shape, twins=True))
 
 
 def recommend_content(
@@ -137,7 +134,7 @@ def audience_for_unrated_movies(movies: DataFrame, ratings: RatingSet, k: int =
         Shape(ratings.shape.cells, model.matrix.shape.rows, ratings.shape.rows),
     )
     size = Shape.of(list_vectors, "movie_id", "genre")
-    audiences = rank_candidates([Signal(weights, profiles)], [model.rule()], size, k, decimals=SCORE_DECIMALS)
+    audiences = rank_candidates([Signal(weights, profiles)], Ranking([model.rule()], k, SCORE_DECIMALS), size)
     return (
         unrated.join(genre_lists.withColumnRenamed("movie_id", "row"), "genres")
         .join(audiences, "row")

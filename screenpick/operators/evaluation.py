@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import correlation, rounded
 from screenpick.functions.ratings import is_like, polarity
 from screenpick.matrix.pruning import top_candidates
-from screenpick.matrix.scoring import Signal, score_marked
+from screenpick.matrix.scoring import Ranking, score_marked
+from screenpick.matrix.signals import Signal
 from screenpick.operators.collaborative import collab_rule, collab_signal, popularity_signal, recommend_collaborative
 from screenpick.operators.content import GenreModel, content_scores
 from screenpick.operators.cooccurrence import cooccurrence_matrix
@@ -141,7 +142,7 @@ def compare_recommenders(ratings: RatingSet, later: DataFrame, movies: DataFrame
     rules = [collab_rule, lambda scores: {"score": scores["n_raters"]}]
     lists = concurrently(
         movies.sparkSession,
-        lambda: top_candidates(signals, rules, histories.shape, k).select("rule", "row", "col"),
+        lambda: top_candidates(signals, Ranking(rules, k), histories.shape).select("rule", "row", "col"),
         lambda: genres.recommend(histories, k).select(F.lit(2), *PAIR),
         lambda: recommend_from_models(histories, genres, model, k).select(F.lit(3), *PAIR),
     )

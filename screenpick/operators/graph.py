@@ -15,7 +15,7 @@ from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.operators.scope import restrict_scope
 from screenpick.operators.similarity import similar_by_audience
 from screenpick.settings import LIST_LENGTH, SIMILARITY_DECIMALS
-from screenpick.sources.scratch import Passes, materialize
+from screenpick.sources.scratch import Passes, materialize, measured
 
 # Plans stay short, and a lost executor costs no more than this many steps.
 _STEPS_BETWEEN_SAVES = 5
@@ -94,8 +94,8 @@ def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> D
 
     counts = cooccurrence_matrix(ratings)
     links = counts.map_blocks(without_loops, counts.shape).materialized()
-    nodes = materialize(links.times(ratings.frame.select("movie_id", F.lit(1.0)).distinct()))
-    n_movies, n_isolated = nodes.selectExpr("greatest(count(*), 1)", "count_if(total = 0)").first()
+    totals = links.times(ratings.frame.select("movie_id", F.lit(0.0)).limit(0), 0)
+    nodes, n_movies, n_isolated = measured(totals, "greatest(count(*), 1)", "count_if(total = 0)")
 
     # Links go both ways, so an isolated movie only ever holds the even share, which needs no job.
     even_shares = [1 / n_movies]
@@ -103,7 +103,7 @@ def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> D
         even_shares.append((1 - damping + damping * n_isolated * even_shares[-1]) / n_movies)
 
     def step(mass: DataFrame, number: int) -> DataFrame:
-        arrived = links.times(mass.where("total > 0").selectExpr("row", "centrality / total"))
+        arrived = links.times(mass.where("total > 0").selectExpr("row", "centrality / total"), n_movies)
         return arrived.withColumn("centrality", F.col("product") * damping + even_shares[number + 1])
 
     start = nodes.withColumn("centrality", F.lit(even_shares[0]))

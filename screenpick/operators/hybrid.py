@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.pruning import top_candidates
-from screenpick.matrix.scoring import Rule, Signal, rank_candidates
+from screenpick.matrix.scoring import Ranking, Rule, rank_candidates
+from screenpick.matrix.signals import Signal, with_saved_models
 from screenpick.matrix.tile import Scores
 from screenpick.operators.collaborative import collab_rule, collab_signal
 from screenpick.operators.content import GenreModel
@@ -48,18 +49,19 @@ def blended_lists(
 ) -> DataFrame:
     """Ranked candidates under each of some settings, paired with the name of its score among the ``fits``.
 
-    Both scores of a candidate are formed in the same task, and lists are cut only after blending.
+    Both scores of a candidate are formed in the same task, and lists are cut only after blending. Bounds on
+    both sides keep a user away from most of a wide catalogue. Only a scaled blend first takes a full pass.
     """
-    # Both of the stand-in's sides are kept at 1 or more, so that their product also bounds a movie with one side.
+    # The bounds of both sides are kept at 1 or more, so that their product also bounds a movie with one side.
     signals = [
         replace(collab_signal(histories.frame, cooccurrence), floor=1),
         replace(fits, floor=max(1 - settings.offset for settings, _ in blends)),
     ]
     if scaled := sorted({fit for settings, fit in blends if settings.blend == "scaled"}):
-        signals = [replace(signal, model=signal.model.materialized()) for signal in signals]
+        signals = with_saved_models(signals)
         signals.append(_score_ranges(signals, ["collab", *scaled], histories))
     rules, details = [hybrid_rule(*blend) for blend in blends], ["content_score", "collab_score"]
-    return top_candidates(signals, rules, histories.shape, k, decimals=SCORE_DECIMALS, details=details)
+    return top_candidates(signals, Ranking(rules, k, SCORE_DECIMALS, details), histories.shape)
 
 
 def recommend_from_models(
@@ -103,5 +105,5 @@ def _score_ranges(signals: Sequence[Signal], names: Sequence[str], histories: Ra
     ends = [(name, end, sign) for name in names for end, sign in (("lowest", -1), ("highest", 1))]
     rules = [lambda scores, name=name, sign=sign: {"score": sign * _side(scores, name)} for name, _, sign in ends]
     values = (f"{sign} * max(if(rule = {n}, score, NULL)) AS {end}_{name}" for n, (name, end, sign) in enumerate(ends))
-    by_user = rank_candidates(signals, rules, histories.shape, 1).groupBy("row")
+    by_user = rank_candidates(signals, Ranking(rules, 1), histories.shape).groupBy("row")
     return Signal(materialize(by_user.agg(F.lit(0).alias("feature"), *map(F.expr, values))))

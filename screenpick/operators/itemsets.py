@@ -5,21 +5,21 @@ expanded into their subsets, so long and copied histories cost no more than shor
 avoided because it cannot stop at a size: a few copies of one long history make all its subsets frequent.
 """
 
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.blocks import positions_in
-from screenpick.matrix.tiling import Limits, by_tile, copies, each_of
+from screenpick.matrix.routing import Routed, Shards, meet
+from screenpick.matrix.tiling import Limits
 from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table, rater_counts
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.scope import restrict_scope
-from screenpick.sources.scratch import materialize
+from screenpick.sources.scratch import materialize, measured
 
 # Bitmap words that a task intersects at a time.
 _WORDS_PER_STEP = 100_000
@@ -59,30 +59,23 @@ def _extensions(level: DataFrame, size: int) -> DataFrame:
 
 
 def _count_likers(candidates: DataFrame, likes: RatingSet) -> DataFrame:
-    """Count each candidate set in each shard of users, and add the shards up."""
-    limits = Limits.of(candidates.sparkSession)
-    candidates = materialize(candidates)
-    n_lanes = max(ceil(candidates.count() / limits.task_rows), 1)
-    n_shards = limits.tasks(likes.shape.cells)
-    tile = F.expr(f"shard * {n_lanes} + lane")
-    users = likes.frame.select("*", hash_bucket("user_id", n_shards).alias("shard"), each_of(n_lanes).alias("lane"))
-    sets = copies(candidates, n_shards).toDF("movies", "shard").withColumn("lane", hash_bucket("movies", n_lanes))
-    tiles = by_tile(users, tile, n_shards * n_lanes).cogroup(by_tile(sets, tile, n_shards * n_lanes))
-    partial = tiles.applyInArrow(_count_in_tile, "movies array<bigint>, n_users bigint")
+    """Count each candidate set in the shards of users who liked its first movie, and add the shards up."""
+    sets, n_sets = measured(candidates.selectExpr("movies", "movies[0] AS movie_id"), "count(*)")
+    n_shards = Limits.of(candidates.sparkSession).tasks(likes.shape.cells)
+    shards = Shards.by_hash(likes.frame.select("user_id", "movie_id"), "user_id", n_shards, saved=True)
+    side = Routed(sets, lambda own: own.select("tile", "movie_id"))
+    partial = meet(shards, side, n_sets, _count_in_shard, "movies array<bigint>, n_users bigint")
     return partial.groupBy("movies").agg(F.sum("n_users").alias("n_users"))
 
 
-def _count_in_tile(likes: pa.Table, sets: pa.Table) -> pa.Table:
-    counts = np.zeros(sets.num_rows, np.int64)
-    if likes.num_rows and sets.num_rows:
-        movie_ids, movie = np.unique(likes["movie_id"].to_numpy(), return_inverse=True)
-        word, bit = np.divmod(np.unique(likes["user_id"].to_numpy(), return_inverse=True)[1], 64)
-        # The extra last row stays empty, and stands for movies that nobody in this shard liked.
-        bitmaps = np.zeros((len(movie_ids) + 1, word.max() + 1), np.uint64)
-        np.bitwise_or.at(bitmaps, (movie, word), np.uint64(1) << bit.astype(np.uint64))
-        members = positions_in(movie_ids, pc.list_flatten(sets["movies"]).to_numpy()).reshape(sets.num_rows, -1)
-        step = ceil(_WORDS_PER_STEP / bitmaps.shape[1])
-        for start in range(0, sets.num_rows, step):
-            likers = np.bitwise_and.reduce(bitmaps[members[start : start + step].T])
-            counts[start : start + step] = np.bitwise_count(likers).sum(axis=1)
-    return pa.table({"movies": sets["movies"].cast(pa.list_(pa.int64())), "n_users": counts}).filter(counts > 0)
+def _count_in_shard(likes: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    movie_ids, movie = np.unique(likes["movie_id"].to_numpy(), return_inverse=True)
+    word, bit = np.divmod(np.unique(likes["user_id"].to_numpy(), return_inverse=True)[1], 64)
+    # The extra last row stays empty, and stands for movies that nobody in this shard liked.
+    bitmaps = np.zeros((len(movie_ids) + 1, word.max() + 1), np.uint64)
+    np.bitwise_or.at(bitmaps, (movie, word), np.uint64(1) << bit.astype(np.uint64))
+    step = ceil(_WORDS_PER_STEP / bitmaps.shape[1])
+    for sets in (batch["movies"][start : start + step] for batch in batches for start in range(0, len(batch), step)):
+        members = positions_in(movie_ids, sets.flatten().to_numpy()).reshape(len(sets), -1)
+        counts = np.bitwise_count(np.bitwise_and.reduce(bitmaps[members.T])).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"movies": sets.cast(pa.list_(pa.int64())), "n_users": counts}).filter(counts > 0)

@@ -1,5 +1,6 @@
 """From a raw rating log to the ratings that recommenders work on."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import LIKE_THRESHOLD, is_valid_rating, polarity, rating_of, recency, time_of
 from screenpick.matrix.tiling import Shape
-from screenpick.sources.scratch import materialize
+from screenpick.sources.scratch import measured
 
 PAIR = ["user_id", "movie_id"]
 
@@ -33,9 +34,14 @@ def current_ratings(log: DataFrame, *, with_count: bool = False) -> DataFrame:
     the result a user has at most one row per movie, however much of the log was theirs, so later
     per-user steps are bounded by the number of movies.
     """
-    latest = valid_ratings(log).groupBy(PAIR).agg(F.max(recency()).alias("latest"), F.expr("count(*) AS n_rows"))
-    counted = ["n_rows"] if with_count else []
-    return latest.select(*PAIR, rating_of("latest").alias("rating"), time_of("latest").alias("ts"), *counted)
+    return latest_ratings(valid_ratings(log), PAIR, *(["count(*) AS n_rows"] if with_count else []))
+
+
+def latest_ratings(rows: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
+    """The ``rating`` and ``ts`` of each key's latest row, followed by some SQL aggregates of all its rows."""
+    latest = rows.groupBy(*keys).agg(F.max(recency()).alias("latest"), *map(F.expr, figures))
+    more = latest.columns[len(keys) + 1 :]
+    return latest.select(*keys, rating_of("latest").alias("rating"), time_of("latest").alias("ts"), *more)
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,8 @@ class RatingSet:
     @classmethod
     def of(cls, ratings: DataFrame) -> Self:
         """Save ratings whose pairs are already distinct."""
-        return cls.saved(materialize(ratings))
+        saved, *sizes = measured(ratings, *Shape.measures(*PAIR))
+        return cls(saved, Shape(*sizes))
 
     @classmethod
     def saved(cls, table: DataFrame) -> Self:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
-from screenpick.matrix.tiling import Limits, copies, each_of
-from screenpick.operators.joins import lookup
+from screenpick.matrix.tiling import Limits, each_of
+from screenpick.operators.joins import broadcast_if_small, lookup
 from screenpick.operators.ratings import RatingSet
 
 
@@ -70,21 +70,18 @@ def unseen_candidates(ratings: RatingSet, movies: DataFrame) -> DataFrame:
     """Every user of ``ratings`` with each of the distinct ``movies`` that they have not rated.
 
     The movies are packed into bundles of bounded size, and a user's rated movies are taken out of
-    each bundle before it is unpacked. The pairs themselves are thus never shuffled.
+    each bundle before it is unpacked. The pairs themselves are thus never shuffled. The bundles are broadcast
+    if they are small in bytes, and are otherwise so many that a shuffle by bundle spreads the work.
     """
     limits = Limits.of(movies.sparkSession)
     n_movies = movies.count()
     n_bundles = max(ceil(n_movies / limits.group_slice), 1)
-    n_tasks = limits.tasks(ratings.shape.rows * n_movies)
-    n_lanes = ceil(n_tasks / n_bundles)
-    tile = F.expr(f"lane * {n_bundles} + bundle").alias("tile")
-    packed = movies.groupBy(hash_bucket("movie_id", n_bundles).alias("bundle")).agg(F.collect_list("movie_id"))
-    bundles = copies(packed, n_lanes).toDF("bundle", "offered", "lane").select(tile, "offered")
-    users = (
-        ratings.frame.groupBy("user_id")
-        .agg(F.collect_list("movie_id").alias("seen"))
-        .select("*", hash_bucket("user_id", n_lanes).alias("lane"), each_of(n_bundles).alias("bundle"))
-        .select(tile, "user_id", "seen")
+    bundles = movies.groupBy(hash_bucket("movie_id", n_bundles).alias("bundle"))
+    bundles = bundles.agg(F.collect_list("movie_id").alias("offered"))
+    users = ratings.frame.repartition(limits.tasks(ratings.shape.rows * n_movies), "user_id").groupBy("user_id")
+    return (
+        users.agg(F.collect_list("movie_id").alias("seen"))
+        .withColumn("bundle", each_of(n_bundles))
+        .join(broadcast_if_small(bundles, n_bundles, row_bytes=8 * (ceil(n_movies / n_bundles) + 2)), "bundle")
+        .selectExpr("user_id", "explode(array_except(offered, seen)) AS movie_id")
     )
-    users, bundles = (side.repartitionById(n_lanes * n_bundles, "tile") for side in (users, bundles))
-    return users.join(bundles, "tile").selectExpr("user_id", "explode(array_except(offered, seen)) AS movie_id")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, pair_sums
-from screenpick.matrix.scoring import Signal, rank_candidates
+from screenpick.matrix.scoring import Ranking, rank_candidates
+from screenpick.matrix.signals import Signal
 from screenpick.matrix.tile import Scores
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.collaborative import recommend_from_links
@@ -112,7 +113,7 @@ def similar_by_genre(movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     model = Matrix.from_cells(unit_vectors(contenders).selectExpr(GENRE_ID, "movie_id", "cosine"), shape)
     signal = Signal(unit_vectors(leaders).selectExpr("movie_id", GENRE_ID, "cosine"), model)
     size = Shape(shape.cells, shape.cols, shape.rows)
-    closest = rank_candidates([signal], [overlapping], size, k + 1, decimals=SIMILARITY_DECIMALS)
+    closest = rank_candidates([signal], Ranking([overlapping], k + 1, SIMILARITY_DECIMALS), size)
     pairs = genre_sets.join(leaders.selectExpr("genres", "movie_id AS row"), "genres").join(closest, "row")
     others = pairs.where("movie_id != col").selectExpr("movie_id", "col AS similar_id", "score AS similarity")
     return _closest(others, k)

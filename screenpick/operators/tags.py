@@ -1,13 +1,12 @@
 """Describing movies by the free-text tags that users put on them, and recommending by those."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import polarity
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.scoring import Signal, rank_candidates
-from screenpick.matrix.tile import Scores
+from screenpick.matrix.product import rank_positive
+from screenpick.matrix.signals import Signal
 from screenpick.matrix.tiling import Shape
 from screenpick.operators.joins import broadcast_if_small, large, lookup
 from screenpick.operators.ranking import as_lists, top_k
@@ -43,13 +42,8 @@ def movie_tag_vectors(tags: DataFrame) -> DataFrame:
 def recommend_by_tags(tags: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH, tags_per_movie: int = 10) -> DataFrame:
     """Content lists with each movie's most used tags in place of genres.
 
-    The model of tags by movies has just ``tags_per_movie`` cells per movie, and is held sparse.
+    The model of tags by movies has just ``tags_per_movie`` cells per movie, and is summed sparsely.
     """
-    smallest = 0.5 * 10.0**-SCORE_DECIMALS
-
-    def positive(scores: Scores) -> Scores:
-        return {"score": np.where(scores["fit"] >= smallest, scores["fit"], np.nan)}
-
     kept = top_k(tag_counts(tags), ["movie_id"], [F.desc("n_users"), "tag"], tags_per_movie)
     weight = 1 / F.sqrt(F.count("*").over(Window.partitionBy("movie_id")))
     vectors = materialize(kept.select("movie_id", F.xxhash64("tag").alias("tag"), weight.alias("weight")))
@@ -57,6 +51,6 @@ def recommend_by_tags(tags: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH,
     model = Matrix.from_cells(_with_tag_idf(vectors).selectExpr("tag", "movie_id", "idf * weight"), shape)
     tagged = ratings.frame.join(broadcast_if_small(vectors, shape.cells), "movie_id")
     profiles = tagged.groupBy("user_id", "tag").agg(F.sum(polarity() * F.col("weight")).alias("fit"))
-    signals = [Signal(profiles, model, sparse=True), Signal(ratings.frame.select(PAIR), marks=True)]
+    signals = [Signal(profiles, model), Signal(ratings.frame.select(PAIR), marks=True)]
     size = ratings.shape._replace(cells=ratings.shape.cells * (tags_per_movie + 1))
-    return as_lists(rank_candidates(signals, [positive], size, k, decimals=SCORE_DECIMALS))
+    return as_lists(rank_positive(signals, size, k, decimals=SCORE_DECIMALS, least=0.5 * 10.0**-SCORE_DECIMALS))

@@ -53,7 +53,7 @@ def recommend_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collaborative lists from a shortlist of movies, each place provably within 5% of the best score."""
+    """Collaborative lists mostly from each movie's largest counts, each place provably within 5% of the best score."""
     return collaborative.recommend_collaborative(load_rating_set(spark, data_dir), quality=0.95)
 
 

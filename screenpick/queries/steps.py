@@ -35,7 +35,7 @@ def collaborative_scores_in_scope(spark: SparkSession, data_dir: str) -> DataFra
 
 def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated movie's contribution to each entry of each user's collaborative top ten."""
-    return collaborative.list_terms(load_rating_set(spark, data_dir)).drop("score")
+    return collaborative.list_terms(load_rating_set(spark, data_dir)).drop("score", "rank")
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:

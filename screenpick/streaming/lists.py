@@ -1,6 +1,7 @@
 """Recommendation lists that are replaced, user by user, as ratings or scores arrive."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ class _ListsFromRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame, settings: Settings, list_columns: str):
         super().__init__(spark, folder)
-        self.genres = GenreModel.of(movies, settings).materialized()
+        self.genres = GenreModel.of(movies, settings)
         self.ratings = current_ratings_table(spark, f"{folder}/ratings")
         self.lists = UserTable(spark, f"{folder}/lists", f"{_PAIR}, {list_columns}")
         self.tidied += [self.lists]
@@ -138,12 +139,12 @@ class LiveHybridLists(_ListsFromRatings):
 
     def _renew(self, version: int) -> Matrix:
         counted = max(self.model.counts.versions(), default=-1)
-        if counted < version:
-            with short_lived_scratch(self.spark):
+        with short_lived_scratch(self.spark):
+            if counted < version:
                 self.model.refresh(self.ratings.added(*range(counted + 1, version + 1)), version)
-        matrix = self.model.matrix(version)
-        self._packed.replace(matrix.blocks, version)
-        return Matrix(self._packed.read(version), matrix.shape, saved=True)
+            matrix = self.model.matrix(version)
+            self._packed.replace(matrix.blocks, version)
+        return replace(matrix, blocks=self._packed.read(version))
 
     def _await_model(self, version: int) -> Matrix:
         """A failed renewal fails the batch, and is forgotten so that the restarted batch tries it again."""

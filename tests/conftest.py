@@ -16,6 +16,10 @@ TINY_LIMITS = {
     "fan_in": 2,
     "fan_out": 4,
     "group_slice": 16,
+    "head_cells": 12,
+    "bucket_rows": 100,
+    "file_lines": 70,
+    "broadcast_bytes": 6_000,
 }
 
 

@@ -22,9 +22,9 @@ def with_limits(spark, **limits):
     return session
 
 
-@pytest.mark.parametrize(("data", "length", "panel_cells"), [("odd_dir", 25, 700), ("medium_dir", 40, 10**6)])
-def test_a_shortlist_gives_the_exact_lists(spark, request, data, length, panel_cells):
-    data_dir, session = request.getfixturevalue(data), with_limits(spark, shortlist=length, panel_cells=panel_cells)
+@pytest.mark.parametrize(("data", "length", "panel_cells"), [("odd_dir", 25, 700), ("medium_dir", 40, 10**5)])
+def test_bounds_per_band_give_the_exact_lists(spark, request, data, length, panel_cells):
+    data_dir, session = request.getfixturevalue(data), with_limits(spark, head_cells=length, panel_cells=panel_cells)
     ratings, movies = load_rating_set(session, data_dir), load_movies(session, data_dir)
     for lists, expected in (
         (collaborative.recommend_collaborative(ratings), recommendations_sql.COLLABORATIVE_LISTS),
@@ -34,8 +34,8 @@ def test_a_shortlist_gives_the_exact_lists(spark, request, data, length, panel_c
         assert_same(lists.toArrow(), run_sql(expected, data_dir))
 
 
-def test_a_shortlist_that_is_shorter_than_a_list_is_made_up_for(spark, odd_dir):
-    lists = recommendations.recommend_hybrid_in_scope(with_limits(spark, shortlist=2), odd_dir)
+def test_heads_that_leave_too_few_unrated_movies_are_made_up_for(spark, odd_dir):
+    lists = recommendations.recommend_hybrid_in_scope(with_limits(spark, head_cells=2, panel_cells=300), odd_dir)
     assert_same(lists.toArrow(), run_sql(recommendations_sql.SCOPED_HYBRID_LISTS, odd_dir))
 
 

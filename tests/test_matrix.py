@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Block, Matrix
 from screenpick.matrix.pairs import COUNT, _slice_large_groups, pair_sums
-from screenpick.matrix.scoring import Signal, rank_candidates, score_marked
-from screenpick.matrix.tile import best_cells
-from screenpick.matrix.tiling import Limits, Shape, copies
+from screenpick.matrix.product import positive_scores, rank_positive
+from screenpick.matrix.pruning import top_candidates
+from screenpick.matrix.routing import route
+from screenpick.matrix.scoring import Ranking, marked_terms, rank_candidates, score_marked
+from screenpick.matrix.signals import Signal
+from screenpick.matrix.tile import best_cells, ranked_cells
+from screenpick.matrix.tiling import Limits, Shape
 from tests.support import rows
 
 IDS = st.integers(-(2**63), 2**63 - 1)
@@ -80,10 +84,20 @@ def test_pair_sums_equal_the_dense_product(session):
     assert rows(sums.to_cells("a", "b", "n", "one", "two")) == expected
 
 
-def test_many_copies_are_complete_and_no_task_makes_more_than_its_share(tiled):
-    made = rows(copies(tiled.range(1, numPartitions=1), 70).select("copy", F.spark_partition_id()))
-    assert [copy for copy, _ in made] == list(range(70))
-    assert np.bincount([task for _, task in made]).max() <= 12
+def test_a_row_is_routed_only_where_it_is_needed_and_a_hot_one_by_many_tasks(tiled):
+    needs = tiled.range(70).selectExpr("int(id) AS tile", "explode(array(0, 0, id)) AS id")
+    sent = rows(route(tiled.range(100), needs, n_tiles=70).select("id", "tile", F.spark_partition_id()))
+    assert [row[:2] for row in sent] == sorted({(key, tile) for tile in range(70) for key in (0, tile)})
+    assert np.bincount([task for key, _, task in sent if key == 0]).max() <= 12
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(-9, 9)), max_size=200), st.sampled_from([1, 2, 5, None]))
+def test_ranked_cells_equal_a_full_sort(cells, k):
+    cells.sort(key=lambda cell: cell[0])
+    orders = (sorted((n for n, cell in enumerate(cells) if cell[0] == row), key=lambda n: -cells[n][1]) for row in range(3))
+    row, score = np.array(cells, int).reshape(-1, 2).T
+    expected = [(n, rank) for order in orders for rank, n in enumerate(order[:k], 1)]
+    assert list(zip(*ranked_cells(row, score * 1.0, k), strict=True)) == expected
 
 
 def test_a_huge_group_is_cut_into_small_pieces(spark):
@@ -105,7 +119,7 @@ def _signals(session, weights, model, marks):
 def test_ranked_candidates_equal_the_dense_product(session, k):
     weights, model, marks = sparse(40, 30, seed=2), sparse(30, 50, seed=3), sparse(40, 50, seed=4)
     signals, size = _signals(session, weights, model, marks)
-    ranked = rank_candidates(signals, [lambda scores: {"score": scores["fit"]}], size, k).drop("rule")
+    ranked = rank_candidates(signals, Ranking([lambda scores: {"score": scores["fit"]}], k), size).drop("rule")
     expected = []
     for row, scores in enumerate(weights @ model):
         order = [col for col in np.argsort(-scores, kind="stable") if not marks[row, col]]
@@ -122,3 +136,51 @@ def test_marked_scores_equal_the_dense_product(session):
     scores = weights @ model
     expected = [(row, col, scores[row, col]) for row, col, _ in cells_of(marks)]
     assert rows(score_marked(*_signals(session, weights, model, marks))) == expected
+
+
+def best_of(scores, k):
+    orders = ([col for col in np.argsort(-row, kind="stable") if not np.isnan(row[col])] for row in scores)
+    return [(row, col, scores[row, col], n) for row, order in enumerate(orders) for n, col in enumerate(order[:k], 1)]
+
+
+@pytest.mark.parametrize("share", [1, 0.1], ids=["dense", "sparse"])
+def test_the_sparse_product_equals_the_dense_one(session, share):
+    weights, marks = sparse(60, 70, seed=1) * np.resize([1, 1, -1], 70), sparse(60, 200, seed=3)
+    model = sparse(70, 200, seed=2) * (np.random.default_rng(4).random((70, 200)) < share)
+    signals, size = _signals(session, weights, model, marks)
+    scores = np.where((weights @ model > 0) & (marks == 0), weights @ model, np.nan)
+    assert [tuple(row) for row in rank_positive(signals, size, None).collect()] == best_of(scores, None)
+    assert rows(rank_positive(signals, size, 3)) == sorted(best_of(scores, 3))
+    assert rows(positive_scores(signals, size)) == cells_of(np.nan_to_num(scores))
+
+
+def test_pruned_lists_equal_the_dense_product_with_a_second_side_of_either_sign(tiled):
+    draw = np.random.default_rng(1)
+    weights, marks = sparse(80, 60, seed=2), sparse(80, 150, seed=3)
+    model = sparse(60, 150, seed=4) * draw.zipf(1.5, 150).clip(max=50)
+    tastes, traits = (draw.choice([-2.0, -1, 1, 2], shape) for shape in [(80, 3), (3, 150)])
+    (leading, marked), size = _signals(tiled, weights, model, marks)
+    second = _signals(tiled, tastes, traits, marks)[0][0]
+    signals = [leading, marked, Signal(second.entries.withColumnRenamed("fit", "taste"), second.model)]
+    rules = [lambda scores: {"score": scores["fit"]}, lambda scores: {"score": scores["fit"] * (scores["taste"] + 4)}]
+    both = {"fit": weights @ model, "taste": tastes @ traits}
+    best = (best_of(np.where(marks == 0, rule(both)["score"], np.nan), 4) for rule in rules)
+    expected = sorted((number, *entry) for number, entries in enumerate(best) for entry in entries)
+    assert rows(top_candidates(signals, Ranking(rules, 4), size)) == expected
+
+
+def test_the_largest_terms_of_marked_candidates_equal_the_plain_products(session):
+    weights, model, marks = sparse(40, 30, seed=5), sparse(30, 50, seed=6), sparse(40, 50, seed=7)
+    expected = []
+    for row, col, _ in cells_of(marks):
+        terms = weights[row] * model[:, col]
+        expected += [(row, col, terms.sum(), *term) for _, *term in best_of(np.where(terms, terms, np.nan)[None], 2)]
+    assert rows(marked_terms(*_signals(session, weights, model, marks), k=2)) == sorted(expected)
+
+
+def test_a_matrix_times_a_vector_equals_the_dense_product(session):
+    dense = sparse(20, 400, seed=1)
+    matrix = Matrix.from_cells(session.createDataFrame(cells_of(dense)).repartition(3, "_1"))
+    vector = session.range(0, 400, 2).selectExpr("id", "id / 2")
+    products = dense[:, ::2] @ np.arange(200)
+    assert rows(matrix.times(vector, 200)) == list(zip(range(20), products, dense.sum(axis=1), strict=True))

@@ -2,17 +2,11 @@
 
 import re
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from screenpick.matrix import scoring
-from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.parcels import unpack_rows
-from screenpick.matrix.scoring import Signal, rank_candidates, score_marked
-from screenpick.matrix.tiling import Shape, by_tile
-from screenpick.operators.collaborative import collab_rule, recommend_collaborative
 from screenpick.operators.graph import dense_core, rating_components
+from screenpick.operators.joins import is_small
 from screenpick.operators.ratings import RatingSet
 from screenpick.operators.similarity import similar_by_audience
 from screenpick.operators.tags import movie_tag_vectors
@@ -48,46 +42,17 @@ def test_unranked_scores_are_neither_ordered_nor_numbered(spark, small_dir, quer
     assert "rangepartitioning" not in plan and "Window" not in plan
 
 
-@pytest.fixture
-def sent(monkeypatch):
-    """How many ``entries`` each scoring pass shuffles to its tiles, and in how many ``rows``."""
-    counts = SimpleNamespace(entries=[], rows=[])
+def test_a_side_is_small_by_its_bytes_and_not_by_its_rows(spark):
+    def side(value):
+        return spark.range(100).selectExpr("id", f"{value} AS value")
 
-    def counted(frame, *tiling):
-        if "block" not in frame.columns:
-            shuffled = frame.toArrow()
-            counts.entries.append(unpack_rows(shuffled).num_rows)
-            counts.rows.append(shuffled.num_rows)
-        return by_tile(frame, *tiling)
+    assert is_small(side("id"), 100) and is_small(side("map('a', array(repeat('x', 1000)))"), 100)
+    assert not is_small(side("id"), 10**6) and not is_small(side("map('a', array(repeat('x', 1000000)))"), 100)
 
-    monkeypatch.setattr(scoring, "by_tile", counted)
-    return counts
 
-
-def test_with_forty_thousand_movies_a_rating_is_shuffled_only_a_few_times(spark, sent):
-    popular = "floor(pow(300, pmod(xxhash64(id, n), 1000) / 1000))"
-    movies = f"explode(array_union(array(2 * id, 2 * id + 1), transform(sequence(1, 5), n -> {popular}))) AS movie_id"
-    ratings = RatingSet.of(spark.range(20_000).selectExpr("id AS user_id", movies, "4D AS rating"))
-    assert recommend_collaborative(ratings).count() == 200_000
-    assert sum(sent.entries) <= 4 * ratings.shape.cells
-
-
-def test_a_row_goes_only_to_the_panels_of_its_marked_candidates(tiled, sent):
-    model = Matrix.from_cells(tiled.range(10_000).selectExpr("id div 100", "id % 100", "1"), Shape.dense(100, 100))
-    entries = tiled.range(100).selectExpr("id AS row", "id AS feature", "2 AS fit")
-    signals = [Signal(entries, model), Signal(entries.drop("fit"), marks=True)]
-    assert score_marked(signals, Shape(200, 100, 100)).where("fit = 2").count() == 100
-    assert sent.entries == [200]
-
-
-@pytest.mark.parametrize("k", [3, None])
-def test_a_shard_reaches_each_panel_as_one_parcel(tiled, sent, k):
-    cells = tiled.range(10_000).selectExpr("id div 100", "id % 100", "1 + id % 100")
-    entries = tiled.range(400).selectExpr("id % 4 AS row", "id div 4 AS feature", "2 AS collab")
-    signal = Signal(entries, Matrix.from_cells(cells, Shape.dense(100, 100)))
-    lists = rank_candidates([signal], [collab_rule], Shape(400, 4, 100), k)
-    assert lists.where("col = 100 - rank AND score = 200 * (col + 1)").count() == 4 * (k or 100)
-    assert (sent.rows, sent.entries) == ([15], [15 * 400])
+def test_candidates_come_from_a_broadcast_of_the_offered_movies(spark, small_dir):
+    plan = plan_of(steps.unseen_candidates(spark, small_dir))
+    assert re.search(r"BroadcastHashJoin.*\nLeft keys \[1\]: \[bundle", plan)
 
 
 @pytest.mark.parametrize(
