@@ -16,6 +16,14 @@ from screenpick.streaming.ingest import watch_rating_files
 
 _log = logging.getLogger(__name__)
 
+_REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    ingest.MalformedInputError,
+    chain.ChangedInputError,
+    erasure.UnknownStoreError,
+)
+
 
 def _id_range(text: str) -> IdRange:
     first, _, last = text.partition(":")
@@ -92,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("screenpick").setLevel(logging.INFO)
     try:
         job(start_session(), **options)
-    except (FileExistsError, FileNotFoundError, ingest.MalformedInputError, chain.ChangedInputError) as refusal:
+    except _REFUSALS as refusal:
         _log.error("%s", refusal)
         return 1
     except Exception:

@@ -1,5 +1,7 @@
 """The saved co-occurrence model, kept up to date without being rebuilt."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ class CooccurrenceStore:
             histories = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
             self.counts.add(cooccurrence_gains(RatingSet.saved(histories)), waiting[-1])
 
+    def copy_without(self, users: DataFrame, clean: Self) -> None:
+        """Fill an empty store as if some users had never rated. Only their histories are paired again."""
+        counted = max(self.counts.versions(), default=-1)
+        if counted >= 0:
+            self.pairs.copy_without(users, clean.pairs, counted)
+            lost = cooccurrence_table(cooccurrence_matrix(RatingSet.of(self.pairs.read(counted, only=users))))
+            losses = lost.where("movie_a <= movie_b").selectExpr(*_MOVIES, "-n_users")
+            clean.counts.replace(_summed(self.counts.read().union(losses)).where("n_users > 0"), counted)
+        if waiting := [version for version in self.pairs.versions() if version > counted]:
+            clean.pairs.add(self.pairs.added(*waiting).join(users, "user_id", "left_anti"), waiting[-1])
+
     def changes_since(self, version: int) -> DataFrame:
         """``(movie_a, movie_b, n_before, n_after)`` of the counts that changed, in both directions."""
         gains = self.counts.added(*(later for later in self.counts.versions() if later > version))
@@ -58,9 +71,13 @@ class CooccurrenceStore:
         totals = rows.groupBy(_MOVIES).agg(F.sum("before").alias("n_before"), F.sum("n_users").alias("n_after"))
         return _both_directions(totals.where("n_after > n_before"))
 
+    def table(self, version: int | None = None) -> DataFrame:
+        """``(movie_a, movie_b, n_users)`` in both directions."""
+        return _both_directions(self.counts.read(version))
+
     def matrix(self, version: int | None = None) -> Matrix:
-        """The model in the form that scoring takes."""
-        return Matrix.from_cells(_both_directions(self.counts.read(version)))
+        """The model in the form that scoring takes, with each movie's counts together."""
+        return Matrix.from_cells(self.table(version).repartition("movie_a").sortWithinPartitions("movie_a"))
 
     def recommend(self, histories: RatingSet, k: int = LIST_LENGTH) -> DataFrame:
         """Lists for any histories, which need not be among those that the model counted."""

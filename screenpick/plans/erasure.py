@@ -1,73 +1,123 @@
 """Erasing accounts from everything that is stored about them or was learned from them.
 
-A store is one folder with the tables ``ratings``, ``profiles``, ``cooccurrence`` and ``tags``, and has
-no earlier versions. An erasure writes the next store, which appears whole or not at all, and never
-changes the one it reads. A repeated or restarted erasure can therefore subtract nobody twice. The
-library deletes no folder that it is given: whoever owns the old store must retire it afterwards.
+An erasure takes the folder of a rating, profile, co-occurrence or tag store, as upkeep left it, or a folder of
+several such stores. It writes clean stores without earlier versions, in which upkeep can go on. They appear whole
+or not at all, and the old ones are never changed, so a repeated or restarted erasure can subtract nobody twice.
+The library deletes no folder that it is given: whoever owns the old one must retire it afterwards.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from screenpick.operators.cooccurrence import cooccurrence_matrix, cooccurrence_table
-from screenpick.operators.joins import large, lookup
-from screenpick.operators.profiles import movie_vectors, user_profiles
-from screenpick.operators.ratings import PAIR, RatingSet, current_ratings
+from screenpick.plans.cooccurrence_store import CooccurrenceStore
+from screenpick.plans.profile_store import ProfileStore
+from screenpick.plans.rating_store import RatingStore, save_current_ratings
 from screenpick.session import concurrently
-from screenpick.sources.files import new_output
-from screenpick.sources.scratch import materialize, save_table, short_lived_scratch
+from screenpick.sources import files
+from screenpick.sources.scratch import materialize, short_lived_scratch
+from screenpick.sources.stored import StoredTable
+from screenpick.sources.tables import SCHEMAS
 
-# What each table's total adds up.
-_TOTALS = {"ratings": "n_rows", "profiles": "n_movies", "cooccurrence": "n_users", "tags": "1"}
 
+class UnknownStoreError(ValueError):
+    """A folder holds something from which accounts cannot be erased, and that must not be passed over in silence."""
 
-def save_store(log: DataFrame, tags: DataFrame, movies: DataFrame, output: str) -> None:
-    """Write a store from a raw rating log, all tags, and a catalogue with genre lists."""
+
+class TagStore:
+    """``<folder>/tagged`` has every tag that users put on a movie, as it was delivered."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.tagged = StoredTable(spark, f"{folder}/tagged", SCHEMAS["movie_tags"], by_user=True)
+
+    def copy_without(self, users: DataFrame, clean: "TagStore") -> None:
+        self.tagged.copy_without(users, clean.tagged)
+
+
+Store = RatingStore | ProfileStore | CooccurrenceStore | TagStore
+
+# Each kind of store, by the tables in its folder.
+_KINDS = {
+    frozenset({"current", "rejected"}): RatingStore,
+    frozenset({"ratings", "movies", "profiles"}): ProfileStore,
+    frozenset({"pairs", "counts"}): CooccurrenceStore,
+    frozenset({"tagged"}): TagStore,
+}
+
+
+def save_stores(log: DataFrame, tags: DataFrame, movies: DataFrame, output: str) -> None:
+    """Write all four stores from a raw rating log, all tags, and a catalogue whose genres are text."""
     spark = log.sparkSession
-    with new_output(spark, output) as folder:
-        ratings = RatingSet.saved(save_table(current_ratings(log, with_count=True), f"{folder}/ratings"))
+    with files.new_output(spark, output) as folder:
         concurrently(
             spark,
-            lambda: user_profiles(ratings.frame, movie_vectors(movies)).write.parquet(f"{folder}/profiles"),
-            lambda: cooccurrence_table(cooccurrence_matrix(ratings)).write.parquet(f"{folder}/cooccurrence"),
-            lambda: tags.write.parquet(f"{folder}/tags"),
+            lambda: save_current_ratings(log, f"{folder}/ratings"),
+            lambda: ProfileStore(spark, f"{folder}/profiles").build(log, movies),
+            lambda: CooccurrenceStore(spark, f"{folder}/cooccurrence").refresh(log),
+            lambda: TagStore(spark, f"{folder}/tags").tagged.replace(tags),
         )
 
 
-def erase_users(store: str, users: DataFrame, output: str) -> DataFrame:
-    """Write a store as if ``users`` had never appeared, and return its ``report`` of what each table lost.
+def erase_users(folder: str, users: DataFrame, output: str) -> DataFrame:
+    """Write a folder's stores as if ``users`` had never appeared, and return what the main table of each lost.
 
-    Only the erased histories are paired again. Repeated and unknown ids change nothing.
+    Only the erased histories are paired again. Repeated and unknown ids change nothing. The report is also
+    saved as ``_erasure`` in the output.
     """
     spark = users.sparkSession
-    with new_output(spark, output) as folder, short_lived_scratch(spark):
-        before = {name: spark.read.parquet(f"{store}/{name}") for name in _TOTALS}
-        erased = lookup(users.select("user_id").distinct())
-        histories = RatingSet.of(before["ratings"].join(erased, "user_id", "left_semi").select(PAIR))
-        losses = cooccurrence_table(cooccurrence_matrix(histories)).withColumnRenamed("n_users", "n_lost")
-        counts = before["cooccurrence"].join(large(losses), ["movie_a", "movie_b"], "left")
-        counts = materialize(counts.withColumn("n_users", F.expr("n_users - coalesce(n_lost, 0)")).where("n_users > 0"))
-
-        def rewrite(name: str) -> DataFrame:
-            if name == "cooccurrence":
-                rows, n_changed = counts.drop("n_lost"), counts.where("n_lost > 0").count()
-            else:
-                rows, n_changed = before[name].join(erased, "user_id", "left_anti"), 0
-            return save_table(rows, f"{folder}/{name}").selectExpr(
-                f"'{name}' AS table_name",
-                f"{before[name].count()}L AS n_before",
-                "count(*) AS n_after",
-                f"{n_changed}L AS n_changed",
-                f"coalesce(sum({_TOTALS[name]}), 0) AS total_after",
-            )
-
-        figures = concurrently(spark, *(partial(rewrite, name) for name in _TOTALS))
-        reduce(DataFrame.union, figures).write.parquet(f"{folder}/report")
-    return spark.read.parquet(f"{output}/report")
+    stores = list(_stores_in(spark, folder))
+    if not stores:
+        raise FileNotFoundError(f"there is no store in {folder}")
+    with files.new_output(spark, output) as pending, short_lived_scratch(spark):
+        erased = materialize(users.select("user_id").distinct())
+
+        def erase(place: str, kind: type[Store]) -> DataFrame:
+            before, after = kind(spark, folder + place), kind(spark, pending + place)
+            before.copy_without(erased, after)
+            return _losses(before, after)
+
+        reports = concurrently(spark, *(partial(erase, *store) for store in stores))
+        reduce(DataFrame.union, reports).write.parquet(f"{pending}/_erasure/report")
+    return spark.read.parquet(f"{output}/_erasure/report")
 
 
 def run_erasure(spark: SparkSession, store: str, users_table: str, output: str) -> None:
-    """Write a store without the accounts that a Parquet table lists in ``user_id``."""
+    """Write a store, or a folder of stores, without the accounts that a Parquet table lists in ``user_id``."""
     erase_users(store, spark.read.parquet(users_table), output)
+
+
+def _stores_in(spark: SparkSession, folder: str, place: str = "") -> Iterator[tuple[str, type[Store]]]:
+    names = frozenset(name for name in files.list_names(spark, folder + place) if not name.startswith(("_", ".")))
+    if names in _KINDS:
+        yield place, _KINDS[names]
+    elif place:
+        raise UnknownStoreError(f"{folder}{place} is no store that accounts can be erased from")
+    else:
+        for name in sorted(names):
+            yield from _stores_in(spark, folder, f"/{name}")
+
+
+def _main_table(store: Store) -> tuple[str, DataFrame, str]:
+    """The name under which a store is reported, its rows, and what their total adds up."""
+    match store:
+        case RatingStore():
+            return "ratings", store.current.read(), "coalesce(n_rows, 1)"
+        case ProfileStore():
+            return "profiles", store.profiles.read(), "n_movies"
+        case CooccurrenceStore():
+            return "cooccurrence", store.table(), "n_users"
+    return "tags", store.tagged.read(), "1"
+
+
+def _losses(before: Store, after: Store) -> DataFrame:
+    (name, old, total), (_, new, _) = _main_table(before), _main_table(after)
+    # Only counts are shared between users. All other rows belong to one, and stay as they are or go.
+    n_changed = new.subtract(old).count() if isinstance(before, CooccurrenceStore) else 0
+    return new.selectExpr(
+        f"'{name}' AS table_name",
+        f"{old.count()}L AS n_before",
+        "count(*) AS n_after",
+        f"{n_changed}L AS n_changed",
+        f"coalesce(sum({total}), 0) AS total_after",
+    )

@@ -1,5 +1,7 @@
 """Saved genre profiles, refreshed only for the users whom a change affects."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from screenpick.operators.profiles import movie_vectors, user_profiles
@@ -23,7 +25,8 @@ class ProfileStore:
         self.spark = spark
         self.ratings = current_ratings_table(spark, f"{folder}/ratings")
         self.movies = StoredTable(spark, f"{folder}/movies", MOVIE_SCHEMA)
-        self.profiles = UserTable(spark, f"{folder}/profiles", "user_id bigint, genre string, affinity double")
+        columns = "user_id bigint, genre string, n_movies bigint, affinity double"
+        self.profiles = UserTable(spark, f"{folder}/profiles", columns)
 
     def build(self, log: DataFrame, movies: DataFrame) -> None:
         """Save all profiles from a raw log and a catalogue whose genres are text."""
@@ -41,6 +44,15 @@ class ProfileStore:
         self.profiles.replace_users(affected, _profiles(histories, movies))
         concurrently(self.spark, lambda: self.ratings.add(current_ratings(news)), lambda: self.movies.replace(movies))
 
+    def copy_without(self, users: DataFrame, clean: Self) -> None:
+        """Fill an empty store with all but some users' profiles and ratings."""
+        concurrently(
+            self.spark,
+            lambda: self.profiles.copy_without(users, clean.profiles),
+            lambda: self.ratings.copy_without(users, clean.ratings),
+            lambda: clean.movies.replace(self.movies.read()),
+        )
+
 
 def _profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    return user_profiles(ratings, movie_vectors(with_genre_lists(movies))).drop("n_movies")
+    return user_profiles(ratings, movie_vectors(with_genre_lists(movies)))

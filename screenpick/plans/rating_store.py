@@ -1,11 +1,13 @@
 """The stored table of current ratings."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import fingerprint
 from screenpick.operators.joins import large
-from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings
+from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings, latest_ratings
 from screenpick.session import concurrently
 from screenpick.sources.stored import StoredTable
 from screenpick.sources.tables import RATING_SCHEMA
@@ -21,23 +23,29 @@ def save_current_ratings(log: DataFrame, folder: str) -> DataFrame:
 
     Returns the saved rows, each with the number of valid rows (``n_rows``) that it stands for.
     """
-    spark = log.sparkSession
-    current = StoredTable(spark, f"{folder}/current", f"{RATING_SCHEMA}, n_rows bigint")
-    invalid = StoredTable(spark, f"{folder}/rejected", RATING_SCHEMA)
+    store = RatingStore(log.sparkSession, folder)
     concurrently(
-        spark,
-        lambda: current.replace(current_ratings(log, with_count=True)),
-        lambda: invalid.replace(invalid_ratings(log)),
+        store.spark,
+        lambda: store.current.replace(current_ratings(log, with_count=True)),
+        lambda: store.rejected.replace(invalid_ratings(log)),
     )
-    return current.read()
+    return store.current.read()
+
+
+def _latest_with_counts(rows: DataFrame) -> DataFrame:
+    return latest_ratings(rows, PAIR, "max(n_rows) AS n_rows")
 
 
 class RatingStore:
-    """Merges deliveries into a folder that :func:`save_current_ratings` began, or into an empty one."""
+    """Merges deliveries into a folder that :func:`save_current_ratings` began, or into an empty one.
+
+    ``n_rows`` stays as that log gave it, and is null for the pairs that came later.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.current = current_ratings_table(spark, f"{folder}/current")
+        columns = f"{RATING_SCHEMA}, n_rows bigint"
+        self.current = StoredTable(spark, f"{folder}/current", columns, _latest_with_counts, by_user=True)
         self.rejected = StoredTable(spark, f"{folder}/rejected", f"{RATING_SCHEMA}, delivery bigint")
 
     def merge(self, updates: DataFrame) -> None:
@@ -56,6 +64,11 @@ class RatingStore:
             lambda: self.rejected.add(invalid.exceptAll(quarantined)),
         )
 
+    def copy_without(self, users: DataFrame, clean: Self) -> None:
+        """Fill an empty store with all but some users' ratings, the quarantined ones included."""
+        self.current.copy_without(users, clean.current)
+        self.rejected.copy_without(users, clean.rejected)
+
     def changes_since(self, version: int) -> DataFrame:
         """The table with each pair's ``outcome`` since a version: inserted, updated or kept."""
         before = self.current.read(version).selectExpr(*PAIR, "rating AS old_rating", "ts AS old_ts")

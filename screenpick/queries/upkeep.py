@@ -11,7 +11,7 @@ from screenpick.plans.profile_store import ProfileStore
 from screenpick.settings import SCORE_DECIMALS
 from screenpick.sources.files import temporary_folder
 from screenpick.sources.scratch import scratch_path
-from screenpick.sources.tables import load, load_movies
+from screenpick.sources.tables import load
 
 
 def save_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ProfileStore(spark, scratch_path(spark, "profiles"))
     store.build(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
     store.refresh(load(spark, data_dir, "rating_updates"), load(spark, data_dir, "movie_lines"))
-    return store.profiles.read().withColumn("affinity", rounded("affinity", SCORE_DECIMALS))
+    return store.profiles.read().select("user_id", "genre", rounded("affinity", SCORE_DECIMALS).alias("affinity"))
 
 
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ratings, tags, profiles and co-occurrence, erase the target users from them, and say what each lost."""
     log, tags, users = (load(spark, data_dir, name) for name in ("ratings", "movie_tags", "target_users"))
     with temporary_folder(spark, scratch_path(spark, "before")) as store:
-        erasure.save_store(log, tags, load_movies(spark, data_dir), store)
+        erasure.save_stores(log, tags, load(spark, data_dir, "movies"), store)
         return erasure.erase_users(store, users, scratch_path(spark, "after"))

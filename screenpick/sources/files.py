@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -39,11 +45,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def new_path(spark: SparkSession, prefix: str) -> tuple[str, Callable[[], object]]:
-    """A path of this run's own making, and a function that removes it. Nothing else can be removed."""
+def new_path(spark: SparkSession, prefix: str) -> tuple[str, Callable[..., object]]:
+    """A path of this run's own making, and a function that removes it or one named entry in it, and nothing else."""
     path = f"{prefix}{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    return path, lambda: system.delete(location, True)
+
+    def remove(name: str = "") -> None:
+        system, location = _locate(spark, f"{path}/{name}")
+        system.delete(location, True)
+
+    return path, remove
 
 
 @contextmanager

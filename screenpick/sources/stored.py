@@ -10,22 +10,25 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenpick.functions.numbers import hash_bucket
+from screenpick.operators.joins import is_small, large
 from screenpick.sources import files
+from screenpick.sources.buckets import Buckets, list_buckets, scan
 
-_FOLDER = re.compile(r"v(\d+)-(added|whole)-(?:(\d+)buckets-)?\w+")
+_FOLDER = re.compile(r"v(\d+)-(added|whole|patch)-[\w-]+")
 
 
 class _Commit(NamedTuple):
+    """``whole`` says that the table is complete with it. A patch is so by the buckets that it leaves as they were."""
+
     version: int
     whole: bool
     path: str
-    n_buckets: int
+    is_patch: bool
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,9 @@ class StoredTable:
     the table is read, so adding a batch costs no more than the batch. After ``compact_after``
     additions the merged table is written out; None suits a log that only ever grows.
 
-    With ``by_user``, whole copies are dealt into one folder per shuffle partition by a hash of the user.
-    Reading a few users then opens only their folders and the recent additions.
+    With ``by_user``, the merged table lies in :mod:`screenpick.sources.buckets`, and ``merge`` must keep users apart.
+    Reading a few users then reads only their pages and the recent additions, and compaction rewrites only the
+    buckets that the additions fall into.
     """
 
     spark: SparkSession
@@ -46,8 +50,9 @@ class StoredTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int | None = 32
     by_user: bool = False
-    _own: dict[str, Callable[[], object]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _own: dict[str, Callable[..., object]] = field(default_factory=dict, init=False, repr=False, compare=False)
     _complete: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
+    _listed: dict[str, dict[int, str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         return sorted({commit.version for commit in self._commits()})
@@ -67,19 +72,49 @@ class StoredTable:
         """Write the merged table out, so that reading it is a plain scan again."""
         live = self._live()
         if len(live) > 1:
-            self._write(self.read(), live[-1].version, "whole")
+            buckets = self._buckets(live[0])
+            touched = buckets.holding(self._additions(live)) or set(sorted(buckets.folders)[:1])
+            kind = "whole" if len(touched) == len(buckets.folders) else "patch"
+            self._write(self._merged(buckets.read(touched), live), live[-1].version, kind, buckets, replaced=touched)
+
+    def copy_without(self, users: DataFrame, clean: Self, version: int | None = None) -> None:
+        """Start an empty table as this one is at a version, by default the last, but for some saved, distinct users.
+
+        Buckets without recent additions are copied where they lie, so the table is not shuffled.
+        """
+        if not (live := self._live(version)):
+            return
+        if not (self.by_user and is_small(users, users.count())):
+            rows = self.read(version)
+            clean.replace(rows.join(large(users), "user_id", "left_anti").select(rows.columns), live[-1].version)
+            return
+        buckets = self._buckets(live[0])
+        touched = buckets.holding(self._additions(live)) if len(live) > 1 else set()
+        merged, in_place = (
+            rows.join(F.broadcast(users), "user_id", "left_anti").select(rows.columns)
+            for rows in (self._merged(buckets.read(touched), live), buckets.read(buckets.folders.keys() - touched))
+        )
+        ranges = buckets.not_named_after(users)
+        clean._write(merged, live[-1].version, "whole", ranges, replaced=ranges.folders, in_place=in_place)
 
     def forget_before(self, version: int) -> None:
         """Give up the versions before this one, as far as this object wrote them and no later read needs them."""
         commits, live = self._commits(), self._live(version)
-        for commit in commits[: commits.index(live[0])] if live else ():
-            if remove := self._own.pop(commit.path, None):
-                remove()
+        if not live:
+            return
+        chain, needed = self._chain(live[0]), set(self._buckets(live[0]).folders.values())
+        for commit in (commit for commit in commits[: commits.index(live[0])] if commit.path in self._own):
+            own = self._listed.get(commit.path, {})
+            if commit not in chain or (commit.is_patch and needed.isdisjoint(own.values())):
+                self._own.pop(commit.path)()
+                continue
+            for first in [first for first, folder in own.items() if folder not in needed]:
+                self._own[commit.path](own.pop(first).rpartition("/")[2])
 
     def added(self, *versions: int) -> DataFrame:
         """The rows that these versions brought, as they were written."""
         originals = {commit.version: commit for commit in reversed(self._commits())}
-        return self._scan([originals[version] for version in versions if version in originals])
+        return scan(self.spark, self.schema, [originals[version].path for version in versions if version in originals])
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as of a version, by default the last.
@@ -87,12 +122,23 @@ class StoredTable:
         ``only`` holds key columns. Rows with other keys are skipped before anything is merged.
         """
         live = self._live(version)
-        rows = _matching(self._scan(live, only), only)
-        return self.merge(rows) if self.merge and not all(commit.whole for commit in live) else rows
+        buckets = self._buckets(live[0] if live else None)
+        is_by_user = self.by_user and only is not None and "user_id" in only.columns
+        return self._merged(buckets.read_around(only) if is_by_user else buckets.read(), live, only)
+
+    def _merged(self, stored: DataFrame, live: list[_Commit], only: DataFrame | None = None) -> DataFrame:
+        """Some of the rows of the last whole table, with the additions after it."""
+        if all(commit.whole for commit in live):
+            return _matching(stored, only)
+        rows = _matching(stored.union(self._additions(live)), only)
+        return self.merge(rows) if self.merge else rows
+
+    def _additions(self, commits: list[_Commit]) -> DataFrame:
+        return scan(self.spark, self.schema, [commit.path for commit in commits if not commit.whole])
 
     def _commits(self) -> list[_Commit]:
         folders = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        begun = {_Commit(int(f[1]), f[2] == "whole", f"{self.path}/{f[0]}", int(f[3] or 0)) for f in folders}
+        begun = {_Commit(int(f[1]), f[2] != "added", f"{self.path}/{f[0]}", f[2] == "patch") for f in folders}
         unchecked = begun - self._complete
         self._complete.update(commit for commit in unchecked if files.exists(self.spark, f"{commit.path}/_SUCCESS"))
         # Should an attempt that was given up finish after all, its version still counts only once.
@@ -104,17 +150,18 @@ class StoredTable:
         start = max((index for index, commit in enumerate(commits) if commit.whole), default=0)
         return commits[start:]
 
-    def _scan(self, commits: list[_Commit], only: DataFrame | None = None) -> DataFrame:
-        folders = [folder for commit in commits for folder in self._folders(commit, only)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+    def _chain(self, last: _Commit | None) -> list[_Commit]:
+        """The whole copy and the patches on it that make up the table as of one of them."""
+        commits = [commit for commit in self._commits() if commit.whole and last and commit <= last]
+        return commits[max((index for index, commit in enumerate(commits) if not commit.is_patch), default=0) :]
 
-    def _folders(self, commit: _Commit, only: DataFrame | None) -> list[str]:
-        if not commit.n_buckets or only is None or "user_id" not in only.columns:
-            return [commit.path]
-        wanted = {f"bucket={n}" for (n,) in only.select(_bucket(commit.n_buckets)).distinct().collect()}
-        return [f"{commit.path}/{name}" for name in files.list_names(self.spark, commit.path) if name in wanted]
+    def _buckets(self, last: _Commit | None) -> Buckets:
+        folders = {}
+        for commit in self._chain(last):
+            if commit.path not in self._listed:
+                self._listed[commit.path] = list_buckets(self.spark, commit.path)
+            folders |= self._listed[commit.path]
+        return Buckets(self.spark, self.schema, folders)
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> int:
         versions = self.versions()
@@ -126,32 +173,29 @@ class StoredTable:
             self._write(rows, version, kind)
         return version
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        prefix, writer = f"{self.path}/v{version:08d}-{kind}-", rows.write
-        if self.by_user and kind == "whole":
-            n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            dealt = rows.withColumn("bucket", _bucket(n_buckets)).hint("rebalance", "bucket")
-            prefix, writer = f"{prefix}{n_buckets}buckets-", dealt.write.partitionBy("bucket")
-        path, remove = files.new_path(self.spark, prefix)
+    def _write(self, rows: DataFrame, version: int, kind: str, old: Buckets | None = None, **how: Any) -> None:
+        path, remove = files.new_path(self.spark, f"{self.path}/v{version:08d}-{kind}-")
         self._own[path] = remove
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if self.by_user and kind != "added":
+            (old or Buckets(self.spark, self.schema, {})).write(rows, path, **how)
+        else:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
 @dataclass(frozen=True)
 class UserTable(StoredTable):
     """A table in which a batch replaces all rows of the users it concerns."""
 
+    by_user: bool = True
+
     def replace_users(self, users: DataFrame, rows: DataFrame, version: int | None = None) -> int:
         """Give the distinct ``users`` these rows and no others, which may be none at all."""
         # A row that holds nothing but the user's id records that the version speaks for that user.
         return self.add(rows.unionByName(users.select("user_id"), allowMissingColumns=True), version)
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        live = self._live(version)
-        kept = _matching(self._scan([commit for commit in live if commit.whole], only), only)
-        batches = [
-            self._scan([commit]).withColumn("version", F.lit(commit.version)) for commit in live if not commit.whole
-        ]
+    def _merged(self, stored: DataFrame, live: list[_Commit], only: DataFrame | None = None) -> DataFrame:
+        kept, added = _matching(stored, only), [commit for commit in live if not commit.whole]
+        batches = [self._additions([commit]).withColumn("version", F.lit(commit.version)) for commit in added]
         if not batches:
             return kept
         changes = _matching(reduce(DataFrame.union, batches), only)
@@ -164,9 +208,5 @@ class UserTable(StoredTable):
         return kept.join(changes.select("user_id").distinct(), "user_id", "left_anti").unionByName(newest)
 
 
-def _bucket(n_buckets: int) -> Column:
-    return hash_bucket(F.col("user_id").cast("bigint"), n_buckets)
-
-
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)

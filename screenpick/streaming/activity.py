@@ -99,7 +99,7 @@ class RatingSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = StoredTable(spark, f"{folder}/sessions", SESSION_SCHEMA, merge_sessions)
+        self.sessions = StoredTable(spark, f"{folder}/sessions", SESSION_SCHEMA, merge_sessions, by_user=True)
         self.tidied += [self.sessions]
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Building input folders, running DuckDB SQL over them, and comparing results."""
 
-import io
 from collections import defaultdict
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -78,10 +77,10 @@ def stopped_at(table: str, *, written: bool = False):
     """Expect the block to fail where it writes the named stored table: just before that, or just after."""
     write = StoredTable._write
 
-    def interrupted(self, *arguments):
+    def interrupted(self, *arguments, **options):
         stop = self.path.endswith(f"/{table}")
         if written or not stop:
-            write(self, *arguments)
+            write(self, *arguments, **options)
         if stop:
             raise OSError("stopped by the test")
 
@@ -90,9 +89,7 @@ def stopped_at(table: str, *, written: bool = False):
 
 
 def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def text_lines(folder: Path) -> list[str]:

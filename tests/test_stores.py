@@ -1,9 +1,11 @@
 """Stored tables stay whole, and upkeep gives the same result however often it is stopped or repeated."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from screenpick.plans.cooccurrence_store import CooccurrenceStore
 from screenpick.plans.profile_store import ProfileStore
 from screenpick.plans.rating_store import RatingStore, save_current_ratings
 from screenpick.queries import upkeep_sql
+from screenpick.session import concurrently
 from screenpick.sources.scratch import Passes, materialize, scratch_path, short_lived_scratch
 from screenpick.sources.stored import StoredTable, UserTable
-from screenpick.sources.tables import RATING_SCHEMA, load, load_movies
+from screenpick.sources.tables import RATING_SCHEMA, load
 from tests.support import assert_same, rows, run_sql, stopped_at
 
 
@@ -81,13 +84,45 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
     assert rows(passes.save(first.selectExpr("n + 1 AS n"))) == [(2,)] and not written.exists()
 
 
-def test_reading_one_user_opens_only_their_bucket_and_the_recent_additions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "user_id bigint, n int", by_user=True)
-    table.replace(spark.range(1_000).selectExpr("id AS user_id", "1 AS n"))
-    table.add(spark.sql("SELECT 7L AS user_id, 2 AS n"))
-    one = table.read(only=spark.sql("SELECT 7 AS user_id"))
-    assert rows(one) == [(7, 1), (7, 2)] and table.read().count() == 1_001
-    assert (len(one.inputFiles()), len(table.read().inputFiles())) == (2, 9)
+def rows_scanned(frame):
+    """How many rows the Parquet readers of a frame's plan delivered while it was computed."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_thousand_users_read_a_small_share_of_a_large_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.screenpick.bucket_rows", 1_000_000)
+    table = StoredTable(session, str(tmp_path), "user_id bigint, n int", by_user=True)
+    table.replace(session.range(10_000_000).selectExpr("xxhash64(id div 10) AS user_id", "int(id % 10) AS n"))
+    table.add(session.sql("SELECT xxhash64(0L) AS user_id, 10 AS n"))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    batch = table.read(only=session.range(0, 1_000_000, 1_000).selectExpr("xxhash64(id) AS user_id"))
+    assert Counter(n for _, n in rows(batch)) == {**dict.fromkeys(range(10), 1_000), 10: 1}
+    assert rows_scanned(batch) < 0.06 * 10_000_000
+    one = table.read(only=session.sql("SELECT xxhash64(7L) AS user_id"))
+    assert len(one.inputFiles()) == 2 and len(table.read().inputFiles()) > 7
+
+
+def test_compaction_rewrites_splits_and_empties_only_the_buckets_that_changed(tiled, tmp_path):
+    def of_users(users, n):
+        return users.withColumn("n", F.lit(n))
+
+    table, expected = UserTable(tiled, str(tmp_path), "user_id bigint, n int"), dict.fromkeys(range(1_000), 0)
+    table.replace(of_users(tiled.range(1_000).toDF("user_id"), 0))
+    first_files = set(table.read().inputFiles())
+    for n, (low, high) in enumerate([(990, 1_500), (0, 300), (1_400, 1_410)], 1):
+        users = tiled.range(low, high).toDF("user_id")
+        table.replace_users(users, of_users(users, n).where("n != 2"))
+        table.compact()
+        table.forget_before(n)
+        expected |= dict.fromkeys(range(low, high), n)
+    reopened = UserTable(tiled, str(tmp_path), "user_id bigint, n int").read()
+    assert rows(reopened) == [row for row in expected.items() if row[1] != 2]
+    assert len(first_files & set(reopened.inputFiles())) >= len(first_files) / 3
+    assert reopened.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 300
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(reopened.inputFiles())
 
 
 def test_a_table_forgets_only_superseded_versions_that_it_wrote_itself(spark, tmp_path):
@@ -133,15 +168,61 @@ def test_the_quarantine_keeps_real_repeats_and_takes_each_delivery_once(spark, t
     assert rows(store.rejected.read().groupBy("user_id").count()) == [(1, 3), (2, 1)]
 
 
-def test_erasing_in_overlapping_batches_leaves_the_store_of_the_other_users(spark, odd_dir, tmp_path):
-    log, tags, users = (load(spark, odd_dir, name) for name in ("ratings", "movie_tags", "target_users"))
-    others = [table.join(users, "user_id", "left_anti") for table in (log, tags)]
-    erasure.save_store(log, tags, load_movies(spark, odd_dir), f"{tmp_path}/0")
-    erasure.save_store(*others, load_movies(spark, odd_dir), f"{tmp_path}/expected")
+def kept_up(folder, log, tags, movies, updates, edition):
+    """All four stores after one round of upkeep, which leaves them with several versions."""
+    erasure.save_stores(log, tags, movies, folder)
+    spark = log.sparkSession
+    concurrently(
+        spark,
+        lambda: RatingStore(spark, f"{folder}/ratings").merge(updates),
+        lambda: ProfileStore(spark, f"{folder}/profiles").refresh(updates, edition),
+        lambda: CooccurrenceStore(spark, f"{folder}/cooccurrence").refresh(updates),
+    )
+
+
+def all_tables(spark, folder):
+    stores = {"ratings": RatingStore, "profiles": ProfileStore, "cooccurrence": CooccurrenceStore, "tags": erasure.TagStore}
+    members = (member for name, kind in stores.items() for member in vars(kind(spark, f"{folder}/{name}")).values())
+    return concurrently(spark, *(table.read().toArrow for table in members if isinstance(table, StoredTable)))
+
+
+def test_erasing_in_overlapping_batches_leaves_the_stores_of_the_other_users_and_no_trace(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.screenpick.bucket_rows", 100)
+    names = "ratings", "movie_tags", "movies", "rating_updates", "movie_lines"
+    inputs, users = [load(session, odd_dir, name) for name in names], load(session, odd_dir, "target_users")
+    others = [table.join(users, "user_id", "left_anti") if "user_id" in table.columns else table for table in inputs]
+    concurrently(session, lambda: kept_up(f"{tmp_path}/0", *inputs), lambda: kept_up(f"{tmp_path}/expected", *others))
     erasure.erase_users(f"{tmp_path}/0", users.where("user_id < 9"), f"{tmp_path}/1")
     erasure.erase_users(f"{tmp_path}/1", users, f"{tmp_path}/2")
-    for table in ("ratings", "profiles", "cooccurrence", "tags"):
-        assert_same(*(spark.read.parquet(f"{tmp_path}/{store}/{table}").toArrow() for store in ("2", "expected")))
+    for tables in zip(all_tables(session, f"{tmp_path}/2"), all_tables(session, f"{tmp_path}/expected"), strict=True):
+        assert_same(*tables)
+
+    def users_in(store):
+        contents = (pq.ParquetFile(file).read().to_pydict() for file in (tmp_path / store).rglob("*.parquet"))
+        return {user for columns in contents for user in columns.get("user_id", [])}
+
+    erased = {user for (user,) in rows(users)}
+    assert erased & users_in("0") and users_in("2") == users_in("0") - erased
+    assert not [folder for user in erased for folder in (tmp_path / "2").rglob(f"*={user}")]
+
+
+def test_a_single_store_is_erased_even_after_a_stop_and_upkeep_goes_on_in_the_clean_one(spark, odd_dir, tmp_path):
+    log, updates, users = (load(spark, odd_dir, name) for name in ("ratings", "rating_updates", "target_users"))
+    store, clean, expected = (CooccurrenceStore(spark, f"{tmp_path}/{name}") for name in ("old", "clean", "expected"))
+    store.refresh(log)
+    with stopped_at("counts"):
+        store.refresh(updates)
+    erasure.erase_users(f"{tmp_path}/old", users, f"{tmp_path}/clean")
+    clean.refresh(log.limit(0))
+    expected.refresh(log.union(updates.drop("delivery")).join(users, "user_id", "left_anti"))
+    assert rows(clean.table()) == rows(expected.table())
+
+
+def test_a_folder_with_anything_but_known_stores_is_refused(spark, tmp_path):
+    (tmp_path / "old" / "lists").mkdir(parents=True)
+    with pytest.raises(erasure.UnknownStoreError):
+        erasure.erase_users(f"{tmp_path}/old", spark.range(1).toDF("user_id"), f"{tmp_path}/clean")
 
 
 def test_merging_an_edition_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -171,7 +252,7 @@ def test_a_stopped_profile_refresh_can_be_repeated(spark, odd_dir, tmp_path):
         with stopped_at(table):
             store.refresh(*news)
     store.refresh(*news)
-    profiles = store.profiles.read().withColumn("affinity", F.round("affinity", 6))
+    profiles = store.profiles.read().drop("n_movies").withColumn("affinity", F.round("affinity", 6))
     assert_same(profiles.toArrow(), run_sql(upkeep_sql.REFRESHED_PROFILES, odd_dir))
 
 
