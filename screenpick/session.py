@@ -1,8 +1,10 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,3 +39,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once[T](action: Callable[[], T]) -> Callable[[], T]:
+    """An action that runs when it is first needed, and whose result all threads share."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared

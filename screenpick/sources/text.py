@@ -7,7 +7,6 @@ part of its line. A byte order mark is dropped at the start of a file, and kept
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenpick.operators.joins import broadcast_if_small, large
 from screenpick.sources.lines import accepted, parse_movie_lines, parse_rating_lines, scores_in
 from screenpick.sources.tables import with_genre_lists
 
@@ -60,38 +59,28 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return scores_in(read_lines(spark, path))
 
 
-def read_ranked_scores(spark: SparkSession, path: str, n_users: int | None = None) -> DataFrame:
-    """Like :func:`read_written_scores`, with ``rank`` counting each user's lines, which must be consecutive.
+def write_scores(scores: DataFrame, path: str, file_lines: int = 0) -> None:
+    """Write ``user<TAB>movie,score`` lines, at most ``file_lines`` per file if that is given.
 
-    A first pass finds where each user's lines start in each file split. A line's rank then follows from
-    its position, so a user with very many lines is never gathered in one task.
-    If ``n_users`` says that they are few, the lines are not shuffled either.
+    The files, taken in name order, keep the frame's row order.
     """
-    place = "_metadata.file_name AS file", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS n"
-    scores = read_written_scores(spark, path, *place)
-    runs = scores.groupBy("user_id", "file", "split").agg(F.min("n").alias("first"), F.count("*").alias("n_lines"))
-    earlier = F.sum("n_lines").over(Window.partitionBy("user_id").orderBy("file", "split")) - F.col("n_lines")
-    runs = runs.select(F.col("user_id").alias("owner"), "first", "n_lines", earlier.alias("earlier"))
-    runs = large(runs) if n_users is None else broadcast_if_small(runs, n_users)
-    # The upper bits of a position name its task, which spreads a user with very many lines over the join.
-    same_task = "user_id = owner AND shiftright(n, 33) = shiftright(first, 33)"
-    ranked = scores.join(runs, F.expr(f"{same_task} AND n >= first AND n < first + n_lines"), "left")
-    return ranked.selectExpr("user_id", "movie_id", "score", "int(n - first + earlier + 1) AS rank")
+    lines = scores.selectExpr(r"concat(user_id, '\t', movie_id, ',', score)")
+    lines.write.option("maxRecordsPerFile", file_lines).text(path)
 
 
-def write_scores(scores: DataFrame, path: str) -> None:
-    """Write ``user<TAB>movie,score`` lines. The files, taken in name order, keep the frame's row order."""
-    scores.selectExpr(r"concat(user_id, '\t', movie_id, ',', score)").write.text(path)
+def read_written_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_scores` wrote, faster than :func:`read_scores`. A damaged line fails the read."""
+    return written_scores(spark.read.text(path))
 
 
-def read_written_scores(spark: SparkSession, path: str, *more: str) -> DataFrame:
-    """Read what :func:`write_scores` wrote, faster than :func:`read_scores`. A damaged line fails the read."""
+def written_scores(lines: DataFrame, *more: str) -> DataFrame:
+    """``(user_id, movie_id, score, *more)`` of such lines in ``value``."""
 
     def field(text: str, kind: str, name: str) -> str:
         value = f"try_cast(nullif({text}, value) AS {kind})"
         return f"coalesce({value}, raise_error(concat('damaged score line: ', value))) AS {name}"
 
-    return spark.read.text(path).selectExpr(
+    return lines.selectExpr(
         field(r"substring_index(value, '\t', 1)", "bigint", "user_id"),
         field(r"substring_index(substring_index(value, ',', 1), '\t', -1)", "bigint", "movie_id"),
         field("substring_index(value, ',', -1)", "double", "score"),

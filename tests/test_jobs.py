@@ -1,10 +1,12 @@
 """The file jobs and the command line, on a catalogue small enough to work out by hand."""
 
 import re
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from screenpick import cli
 from screenpick.operators.content import recommend_content
@@ -15,7 +17,7 @@ from screenpick.plans import chain, export, ingest, jobs
 from screenpick.plans.rating_store import RatingStore
 from screenpick.settings import FROZEN
 from screenpick.sources import files, text
-from tests.support import rows, text_lines, write_tables
+from tests.support import plan_of, rows, text_lines, write_tables
 
 MOVIES = """movieId,title,genres
 1,Alpha (1995),Action|Comedy
@@ -112,9 +114,29 @@ def test_score_files_hold_exactly_the_returned_rows_in_order(tiled, tmp_path):
     for name, result in results.items():
         ranked = rows(result.rows.select("user_id", "rank", "movie_id", "score"))
         assert written(tmp_path / name) == [(user, movie, score) for user, _, movie, score in ranked]
+        lengths = Counter(user for user, *_ in ranked)
+        assert [rank for _, rank, *_ in ranked] == [rank for n in lengths.values() for rank in range(1, n + 1)]
+        plan = plan_of(result.rows)
+        assert len(re.findall(r"\d\) Scan text", plan)) == 1 and "partitioning" not in plan
         assert len(list((tmp_path / name / "scores").glob("part-*"))) > 1
 
 
+def test_a_chain_parses_each_input_once_and_keeps_every_repeat_of_a_bad_line(spark, movies, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    # The repeated line is made up to be malformed.
+    (tmp_path / "ratings.csv").write_text(RATINGS + "9,9,eleven\n" * 25_000)
+    chain.run_chain(spark, movies, str(tmp_path / "ratings.csv"), str(tmp_path / "chain"))
+    assert [sum(plan.count(f"{name}.csv]") for plan in plans) for name in ("movies", "ratings")] == [1, 1]
+    rejected = spark.read.parquet(str(tmp_path / "chain" / "content" / "rejected"))
+    assert rows(rejected) == [("ratings.csv", "9,9,eleven", "rating")] * 25_000
+
+
 def test_a_stopped_chain_resumes_with_the_unfinished_jobs(spark, run, movies, ratings, tmp_path, monkeypatch):
     output = tmp_path / "chain"
     with monkeypatch.context() as patch:
@@ -238,6 +260,7 @@ def test_headers_byte_order_marks_and_windows_line_ends_change_nothing(spark, ra
 def test_sorting_ranks_one_user_across_many_files_and_is_stable(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.screenpick.file_lines", 30)
     scores = [(10, n % 7, 101 + n % 13 / 10) for n in range(300)] + [(10, 3, 101.5)] * 300
     scores += [(9, 1, 1e7), (100, 1, -0.5)]
     (tmp_path / "in.txt").write_text("".join(f"{user}\t{movie},{score}\n" for user, movie, score in scores))
