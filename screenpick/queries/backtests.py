@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenpick.models import tuning
 from screenpick.operators import evaluation
 from screenpick.operators.ratings import RatingSet, current_ratings
+from screenpick.operators.replay import replay_scores
 from screenpick.plans.publishing import publish_tuning, run_tuned_hybrid
 from screenpick.queries.inputs import load_rating_set, load_split
 from screenpick.sources.scratch import materialize, scratch_path
@@ -37,6 +38,11 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_recommenders(load_rating_set(spark, data_dir), later, load_movies(spark, data_dir))
 
 
+def replay_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recommenders would have scored each movie just before a user first rated it, free of hindsight."""
+    return replay_scores(load(spark, data_dir, "ratings"), load_movies(spark, data_dir))
+
+
 def tune_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a grid of hybrid settings on held-out likes, and publish them with the best at rank 1."""
     return _search(spark, data_dir, scratch_path(spark, "tuning"))

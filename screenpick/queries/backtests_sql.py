@@ -9,6 +9,7 @@ from screenpick.queries.shared_sql import (
     RATED,
     RATERS,
     SPLIT,
+    VALID,
     collab_scores,
     current,
     ranked,
@@ -75,3 +76,26 @@ users AS (
 SELECT recommender, count(user_id) AS n_users, CAST(coalesce(sum(n_hits), 0) AS BIGINT) AS hits,
        avg(sign(n_hits)) AS hit_rate, avg(n_hits / n_relevant) AS recall
 FROM recommenders LEFT JOIN users USING (recommender) GROUP BY recommender"""
+
+REPLAYED_SCORES = f"""WITH {GENRES}, timed AS (SELECT DISTINCT * FROM ratings WHERE {VALID} AND ts IS NOT NULL),
+firsts AS (FROM timed QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts, rating DESC) = 1),
+past AS (
+    SELECT user_id, f.movie_id, f.ts, t.movie_id AS seen, arg_max(t.rating, (t.ts, t.rating)) AS stars
+    FROM firsts f JOIN timed t USING (user_id) WHERE t.ts < f.ts GROUP BY ALL),
+raters AS (
+    SELECT a.movie_id, b.movie_id AS seen, greatest(a.ts, b.ts) AS since,
+           count(*) OVER (PARTITION BY a.movie_id, b.movie_id ORDER BY greatest(a.ts, b.ts)) AS n_users
+    FROM firsts a JOIN firsts b USING (user_id)),
+collab AS (
+    SELECT user_id, p.movie_id, count(*) AS n_history, sum(stars * n_users) AS collab_score
+    FROM past p ASOF LEFT JOIN raters r ON p.movie_id = r.movie_id AND p.seen = r.seen AND ts > since GROUP BY ALL),
+kinship AS (
+    SELECT a.movie_id, b.movie_id AS seen, sum(a.weight * idf * b.weight) AS fit
+    FROM vectors a JOIN vectors b USING (genre) JOIN idf USING (genre) GROUP BY ALL),
+content AS (
+    SELECT user_id, movie_id, 101 + coalesce(sum(if(stars >= 2.5, fit, -fit)), 0) AS content_score
+    FROM past LEFT JOIN kinship USING (movie_id, seen)
+    WHERE movie_id IN (SELECT movie_id FROM movies) AND seen IN (SELECT movie_id FROM movies) GROUP BY ALL)
+SELECT user_id, movie_id, ts, rating, coalesce(n_history, 0) AS n_history, content_score, collab_score,
+       coalesce(content_score * collab_score, content_score, collab_score) AS score
+FROM firsts LEFT JOIN collab USING (user_id, movie_id) LEFT JOIN content USING (user_id, movie_id)"""

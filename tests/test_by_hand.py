@@ -105,3 +105,22 @@ def test_recommenders_that_agree_and_that_oppose(answer):
     content, collab = lines([1, 2, 3], [1, 2, 3, 4]), lines([10, 20, 30], [30, 20, 10])
     found = answer(delivered_scores.recommender_agreement, content_score_lines=content, collab_score_lines=collab)
     assert found == [(0, 3, 3, 3, 3, 1), (1, 4, 3, 3, 3, -1)]
+
+
+def test_a_replay_sees_changed_minds_but_neither_equal_times_nor_later_ones(spark, tmp_path):
+    log = [(1, 1, 4.0, 1), (1, 2, 3.0, 1), (2, 1, 5.0, 2), (2, 1, 1.0, 3), (2, 2, 2.0, 4), (2, 2, 4.5, 4)]
+    log += [(2, 1, 3.0, 4), (3, 1, 2.5, 3), (3, 2, 1.0, 4), (4, 1, 2.0, 1), (4, 2, 5.0, 5), (4, 9, 5.0, 6)]
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[*((*row, datetime.fromtimestamp(second, UTC)) for *row, second in log), (5, 1, 3.0, None)],
+        movies=[(1, "A", "War"), (2, "B", "War"), (3, "C", "Drama"), (4, "D", None)],
+    )
+    columns = "user_id", "movie_id", "rating", "n_history", "round(content_score, 3)", "collab_score", "round(score, 2)"
+    replayed = rows(backtests.replay_rating_log(spark, data_dir).where("movie_id > 1").selectExpr(*columns))
+    assert replayed == [
+        (1, 2, 3.0, 0, None, None, None),
+        (2, 2, 4.5, 1, 100.307, 1.0, 100.31),
+        (3, 2, 1.0, 1, 101.693, 2.5, 254.23),
+        (4, 2, 5.0, 1, 100.307, 6.0, 601.84),
+        (4, 9, 5.0, 2, None, None, None),
+    ]
