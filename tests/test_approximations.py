@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from screenpick.operators.minhash import Banding
-from screenpick.operators.neighbours import nearest_users
+from screenpick.operators.neighbours import RecallError, nearest_users
 from screenpick.queries import delivered_scores, likeness, reporting
 from screenpick.queries.shared_sql import DELIVERED, GENRES, RATED, VALID
 from tests.support import grouped, histories, rows, run_sql, unit_profiles, write_tables
@@ -129,3 +129,9 @@ def test_score_quantiles_stand_close_to_their_positions(spark, request, data):
         for percent, score in estimates[recommender]:
             positions = 1 + np.flatnonzero(np.isclose(values, score, rtol=1e-12, atol=0))
             assert np.abs(positions - percent * len(values) / 100).min() <= 0.001 * len(values) + 1
+
+
+def test_a_recall_that_cannot_be_reached_fails_the_search(spark):
+    vectors = spark.range(20, numPartitions=1).selectExpr("id", "id % 3", "1D")
+    with pytest.raises(RecallError, match="recall of 1.000"):
+        nearest_users(vectors, k=3, recall=1.1, cell_size=2_048)
