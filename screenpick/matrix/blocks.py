@@ -274,7 +274,8 @@ class Matrix:
         strips = self._each_block(cut, "feature bigint, panel int, cols array<bigint>, values array<double>")
         if bare:
             return strips
-        listed = self._each_block(columns, "panel int, col bigint").groupBy("panel").agg(F.expr("collect_set(col) cols"))
+        listed = self._each_block(columns, "panel int, col bigint").groupBy("panel")
+        listed = listed.agg(F.collect_set("col").alias("cols"))
         return strips.union(listed.select(F.lit(ALL_COLUMNS), "panel", "cols", F.expr("array_repeat(0D, size(cols))")))
 
     def materialized(self) -> Self:
@@ -282,7 +283,8 @@ class Matrix:
         if self.n_bytes is not None:
             return self
         blocks, n_bytes = measured(self.blocks, _N_BYTES)
-        return type(self)(blocks, self.shape._replace(cells=min(self.shape.cells, n_bytes // _LEAST_CELL_BYTES)), n_bytes)
+        n_cells = min(self.shape.cells, n_bytes // _LEAST_CELL_BYTES)
+        return type(self)(blocks, self.shape._replace(cells=n_cells), n_bytes)
 
     def filled_cells(self) -> Self | DataFrame:
         """The saved matrix for tasks that only add up its cells: as it is if it may be broadcast, or as bare strips."""

@@ -30,7 +30,7 @@ def positive_scores(signals: Sequence[Signal], size: Shape) -> DataFrame:
 def rank_positive(
     signals: Sequence[Signal], size: Shape, k: int | None, *, decimals: int | None = None, least: float = 0.0
 ) -> DataFrame:
-    """``(row, col, score, rank)`` of each row's ``k`` best unmarked candidates that score above 0 and ``least`` or more.
+    """``(row, col, score, rank)`` of each row's ``k`` best unmarked candidates with a positive score from ``least``.
 
     They are ordered by score, compared at ``decimals`` if given, and then by id. With ``k=None`` all are ranked,
     and the partitions come in order of row and rank.

@@ -77,7 +77,8 @@ def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, qua
             for n, model in placed.items()
         ),
     ]
-    heads, *ceilings = concurrently(spark, *(lambda each=each: each.materialized().filled_cells() for each in summaries))
+    saving = (lambda summary=summary: summary.materialized().filled_cells() for summary in summaries)
+    heads, *ceilings = concurrently(spark, *saving)
     models = [*enumerate([heads, *(signal.model for signal in signals[1:])]), *zip(placed, ceilings, strict=True)]
 
     roles = [signals[0].role._replace(form="sparse"), *(signal.role for signal in signals[1:])]
@@ -96,9 +97,9 @@ def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, qua
 
 
 def _place(signals: Sequence[Signal], limits: Limits) -> tuple[dict[int, Matrix], np.ndarray]:
-    """Each signal's model, with the panel and the weight of a cell's column as further values, and each panel's band."""
+    """The models, with the panel and the weight of a cell's column as further values, and each panel's band."""
     models = {number: signal.model for number, signal in enumerate(signals) if signal.model}
-    figures = (model.column_figures().selectExpr("col", "0D" if n else "total", "n_cells") for n, model in models.items())
+    figures = (m.column_figures().selectExpr("col", "0D" if n else "total", "n_cells") for n, m in models.items())
     n_features = sum(model.shape.rows for model in models.values())
     columns = reduce(DataFrame.union, figures).groupBy("col")
     level = F.expr(f"floor({_LEVELS_PER_DOUBLING} * log2(1 + sum(total))) AS level")
@@ -122,7 +123,7 @@ def _place(signals: Sequence[Signal], limits: Limits) -> tuple[dict[int, Matrix]
 
 
 def _split(n_head: int, band_of: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The head cells of a placed block, each cell's band, and how far the rest reach above and below 0 by row and band."""
+    """A placed block's head cells, each cell's band, and how far the rest reach above and below 0, by row and band."""
     value, panel, weight = block.values
     band, order, head = band_of[panel.astype(np.int64)], np.argsort(block.rows, kind="stable"), np.empty(0, np.int64)
     if n_head:

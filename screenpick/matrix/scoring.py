@@ -8,6 +8,7 @@ no entries are grouped by feature.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket, rounded
 from screenpick.matrix.blocks import Block, Matrix, spread, spread_column
+from screenpick.matrix.narrowing import Lengths, Twins
 from screenpick.matrix.routing import Shards
 from screenpick.matrix.signals import Signal, all_entries, map_tiles, with_saved_models
 from screenpick.matrix.tile import SPARSE_CELL_COST, Scores, Step, Tile, best_cells, expand, gathered, ranked_cells
@@ -26,6 +28,7 @@ from screenpick.operators.joins import broadcast_if_small, large
 from screenpick.sources.scratch import materialize
 
 Rule = Callable[[Scores], Scores]
+Pick = Callable[[Step], Iterator[list]]
 
 _CELL = {"row": "bigint", "col": "bigint"}
 
@@ -57,7 +60,8 @@ class Ranking:
         scores = step.scores()
         for number, rule in enumerate(self.rules):
             result = rule(scores)
-            rows, cols, rank = best_cells(result["score"], step.marked, self.k, self.decimals, result.get(self.tiebreak))
+            tiebreak = result.get(self.tiebreak)
+            rows, cols, rank = best_cells(result["score"], step.marked, self.k, self.decimals, tiebreak)
             values = [result[name][rows, cols] for name in self.values]
             yield [np.full(len(rows), number), step.row_ids[rows], step.col_ids[cols], *values, rank]
 
@@ -104,12 +108,12 @@ class Tiles(NamedTuple):
         shards = visiting(materialize(entries.join(large(wanted), "row")), F.col("panels"))
         return cls(signals, shards, _hashed_strips(signals, n_panels), n_panels)
 
-    def map(self, pick: Callable[[Step], Iterator[list]], fields: dict[str, str], n_twins: int | None = None) -> DataFrame:
+    def map(self, pick: Pick, fields: dict[str, str], narrowing: Callable | None = None) -> DataFrame:
         """The ``fields`` that ``pick`` yields for the steps of all tiles."""
         roles = [signal.role for signal in self.signals]
 
         def work(entries: pa.Table, parts: Iterator[tuple[int, Block]]) -> Iterator[list]:
-            for step in Tile(entries, gathered(parts, len(roles)), roles).steps(n_twins):
+            for step in Tile(entries, gathered(parts, len(roles)), roles).steps(narrowing):
                 yield from pick(step)
 
         return map_tiles(self.shards, list(enumerate(self.models)), work, fields)
@@ -136,14 +140,17 @@ def visiting(entries: DataFrame, panels: Column, load_per_entry: float = 1) -> S
     return Shards(placed.select(*visits.columns, tile.alias("tile")), max(int(n_tiles.sum()), 1), saved=True)
 
 
-def rank_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, *, twins: bool = False) -> DataFrame:
-    """``(rule, row, col, *details, score, rank)`` of unmarked candidates, all of which are scored.
+def rank_candidates(
+    signals: Sequence[Signal], ranking: Ranking, size: Shape, narrowing: type[Twins | Lengths] | None = None
+) -> DataFrame:
+    """``(rule, row, col, *details, score, rank)`` of unmarked candidates, drawn from all panels.
 
     ``size`` is that of the signals' entries. Without a ``k``, the partitions come in order of row and rank.
-    ``twins`` says that many candidates have equal columns in a dense model, so that few of them need scoring.
+    A ``narrowing`` spares scoring most of a panel, and changes no result.
     """
     tiles = Tiles.of(signals, size, ranking.k and ranking.k * len(ranking.rules), in_order=ranking.k is None)
-    lists = tiles.map(ranking.best_of, ranking.fields, ranking.k if twins else None)
+    narrowing = partial(narrowing, k=ranking.k) if narrowing and ranking.k else None
+    lists = tiles.map(ranking.best_of, ranking.fields, narrowing)
     return lists if tiles.n_panels == 1 else ranking.merge(lists)
 
 
@@ -159,7 +166,7 @@ def score_unmarked(signals: Sequence[Signal], rule: Rule, size: Shape) -> DataFr
 
 
 def score_marked(signals: Sequence[Signal], size: Shape) -> DataFrame:
-    """``(row, col, *scores)`` for marked candidates. A missing score is 0, and a pair with only such may have no row."""
+    """``(row, col, *scores)`` for the marked candidates that a model knows. A missing score is 0."""
     names = [name for signal in signals for name in signal.role.scores]
 
     def look_up(step: Step) -> Iterator[list]:

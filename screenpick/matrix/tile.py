@@ -1,6 +1,6 @@
 """What one scoring task does: multiply its shard of rows by its part of the models, a few rows at a time."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Literal, NamedTuple, Self
 
@@ -58,7 +58,8 @@ class Entries(NamedTuple):
 
 def expand(ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For some ranges, given by end and length: the number of the range, and the position, of all that they hold."""
-    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+    positions = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+    return np.repeat(np.arange(len(counts)), counts), positions
 
 
 class DenseModel:
@@ -202,27 +203,21 @@ class Tile:
             if role.scores
         }
 
-    def steps(self, n_twins: int | None = None) -> Iterator[Step]:
-        """Walk through the rows.
-
-        With ``n_twins``, a step has only enough of the candidates with equal columns to leave each row that many.
-        """
-        products, width = list(self.products.values()), len(self.col_ids)
-        if not width:
+    def steps(self, narrowing: Callable[[Self], Callable[[Step], np.ndarray]] | None = None) -> Iterator[Step]:
+        """Walk through the rows, against the candidates that one of :mod:`screenpick.matrix.narrowing` leaves."""
+        products = list(self.products.values())
+        if not len(self.col_ids):
             return
-        if n_twins := all(isinstance(product.model, DenseModel) for product in products) and n_twins:
-            kind, place = _twins([product.model for product in products])
-            width = np.count_nonzero(place < n_twins)
-        for start, stop in _even_steps(len(self.row_ids), width):
+        narrow = narrowing and all(isinstance(product.model, DenseModel) for product in products) and narrowing(self)
+        for start, stop in _even_steps(len(self.row_ids), narrow.width if narrow else len(self.col_ids)):
             rows, marks = self.row_ids[start:stop], self.marks.between(start, stop)
             marked, cols = np.zeros((len(rows), len(self.col_ids)), bool), positions_in(self.col_ids, marks.features)
             marked[marks.rows[cols >= 0], cols[cols >= 0]] = True
-            if n_twins:
-                n_wanted = n_twins + np.bincount(kind[marked.any(axis=0)], minlength=len(kind))
-                cols = np.flatnonzero(place < n_wanted[kind])
-                yield Step(products, start, rows, self.col_ids[cols], marked.take(cols, axis=1), cols)
-            else:
-                yield Step(products, start, rows, self.col_ids, marked)
+            step = Step(products, start, rows, self.col_ids, marked)
+            if narrow:
+                cols = narrow(step)
+                step = step._replace(col_ids=self.col_ids[cols], marked=marked.take(cols, axis=1), cols=cols)
+            yield step
 
 
 def is_marked(cells: Block, marks: Entries) -> np.ndarray:
@@ -276,11 +271,3 @@ def best_cells(
 def _even_steps(n_rows: int, width: int) -> Iterator[tuple[int, int]]:
     step = min(max(_CELLS_PER_STEP // max(width, 1), _FEWEST_ROWS), _MOST_ROWS)
     return pairwise([*range(0, n_rows, step), n_rows])
-
-
-def _twins(models: Sequence[DenseModel]) -> tuple[np.ndarray, np.ndarray]:
-    """For each candidate, a number shared by all with the same columns, and how many of those precede it."""
-    kind = np.unique(np.vstack([model.cells for model in models]), axis=1, return_inverse=True)[1].ravel()
-    order, place = np.argsort(kind, kind="stable"), np.empty_like(kind)
-    place[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
-    return kind, place

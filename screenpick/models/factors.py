@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.narrowing import Lengths
 from screenpick.matrix.scoring import Ranking, rank_candidates
 from screenpick.matrix.signals import Signal
 from screenpick.matrix.tiling import Shape
@@ -49,7 +50,7 @@ def recommend_by_factors(training: RatingSet, k: int) -> DataFrame:
     size = shape._replace(cells=shape.cells + shape.rows * loss.width)
     # Cutting off floating-point noise lets movies with the same raters tie, and so keeps lists repeatable.
     rules = [lambda scores: {"score": scores["taste"].round(SIMILARITY_DECIMALS)}]
-    return as_lists(rank_candidates(signals, Ranking(rules, k), size))
+    return as_lists(rank_candidates(signals, Ranking(rules, k), size, Lengths))
 
 
 def movie_embeddings(ratings: RatingSet, min_raters: int = 5, width: int = 16, n_links: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import rounded
 from screenpick.matrix.blocks import Matrix
+from screenpick.matrix.narrowing import Twins
 from screenpick.matrix.scoring import Ranking, Rule, rank_candidates, score_unmarked
 from screenpick.matrix.signals import Signal
 from screenpick.matrix.tiling import Shape
@@ -68,7 +69,7 @@ class GenreModel:
         fit = self.signal(self.profiles(ratings.frame) if profiles is None else profiles)
         seen = Signal(ratings.frame.select(PAIR), marks=True)
         ranking = Ranking([self.rule()], k, SCORE_DECIMALS)
-        return as_lists(rank_candidates([fit, seen], ranking, ratings.shape, twins=True))
+        return as_lists(rank_candidates([fit, seen], ranking, ratings.shape, Twins))
 
 
 def recommend_content(

@@ -9,13 +9,14 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Block, Matrix
+from screenpick.matrix.narrowing import Lengths
 from screenpick.matrix.pairs import COUNT, _slice_large_groups, pair_sums
 from screenpick.matrix.product import positive_scores, rank_positive
 from screenpick.matrix.pruning import top_candidates
 from screenpick.matrix.routing import route
 from screenpick.matrix.scoring import Ranking, marked_terms, rank_candidates, score_marked
 from screenpick.matrix.signals import Signal
-from screenpick.matrix.tile import best_cells, ranked_cells
+from screenpick.matrix.tile import Role, Tile, best_cells, ranked_cells
 from screenpick.matrix.tiling import Limits, Shape
 from tests.support import rows
 
@@ -94,7 +95,8 @@ def test_a_row_is_routed_only_where_it_is_needed_and_a_hot_one_by_many_tasks(til
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-9, 9)), max_size=200), st.sampled_from([1, 2, 5, None]))
 def test_ranked_cells_equal_a_full_sort(cells, k):
     cells.sort(key=lambda cell: cell[0])
-    orders = (sorted((n for n, cell in enumerate(cells) if cell[0] == row), key=lambda n: -cells[n][1]) for row in range(3))
+    by_score = sorted(range(len(cells)), key=lambda n: -cells[n][1])
+    orders = [[n for n in by_score if cells[n][0] == row] for row in range(3)]
     row, score = np.array(cells, int).reshape(-1, 2).T
     expected = [(n, rank) for order in orders for rank, n in enumerate(order[:k], 1)]
     assert list(zip(*ranked_cells(row, score * 1.0, k), strict=True)) == expected
@@ -184,3 +186,15 @@ def test_a_matrix_times_a_vector_equals_the_dense_product(session):
     vector = session.range(0, 400, 2).selectExpr("id", "id / 2")
     products = dense[:, ::2] @ np.arange(200)
     assert rows(matrix.times(vector, 200)) == list(zip(range(20), products, dense.sum(axis=1), strict=True))
+
+
+def test_columns_too_short_for_any_list_are_not_scored():
+    draw = np.random.default_rng(1)
+    users, movies = draw.normal(size=(300, 8)), draw.normal(size=(8, 5_000)) / np.sqrt(draw.permutation(5_000) + 1)
+    signal, (row, feature) = np.zeros(users.size, int), np.divmod(np.arange(users.size), 8)
+    entries = pa.table({"signal": signal, "row": row, "feature": feature, "score": users.ravel()})
+    tile = Tile(entries, [Block.from_dense(np.arange(8), movies)], [Role(["score"], False, "product")])
+    steps = list(tile.steps(lambda tile: Lengths(tile, 10)))
+    lists = np.concatenate([best[2] for step in steps for best in Ranking([dict], 10).best_of(step)])
+    assert lists.tolist() == np.argsort(-users @ movies)[:, :10].ravel().tolist()
+    assert max(len(step.col_ids) for step in steps) < 1_000
