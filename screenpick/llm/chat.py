@@ -98,7 +98,10 @@ def render_messages(messages: DataFrame) -> DataFrame:
 
 
 def format_chats(events: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """Fold a log and render it. A conversation whose messages are all deleted has no row."""
+    """Fold a log and render it. A conversation whose messages are all deleted has no row.
+
+    A text of any length is rendered whole. An empty log gives no rows. Other columns are ignored, whatever their names.
+    """
     return render_messages(fold_events(events, segment_turns))
 
 

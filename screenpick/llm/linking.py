@@ -51,7 +51,8 @@ class Linker:
         shingle_words = self.shingle_words
 
         def confirm(tile: pa.Table) -> pa.Table:
-            ids, spellings = tile["doc_id"].to_numpy(), pc.ascii_lower(tile["text"].combine_chunks()).dictionary_encode()
+            ids = tile["doc_id"].to_numpy()
+            spellings = pc.ascii_lower(tile["text"].combine_chunks()).dictionary_encode()
             distinct = pa.array(map(bytes, exact_sets(spellings.dictionary, shingle_words))).dictionary_encode()
             kinds = distinct.indices.take(spellings.indices).to_numpy()
             originals = ids[np.unique(kinds, return_index=True)[1]][kinds]
@@ -70,7 +71,8 @@ class Linker:
         members = _contenders(members)
         hosts = "array(min_by(smallest, struct(n_members, smallest)), min(smallest)) AS hosts"
         docs = members.groupBy("doc_id", "load").agg(F.expr(hosts))
-        visits = seat_with_hosts(docs.selectExpr("doc_id", "load", "posexplode(array_distinct(hosts)) AS (choice, host)"))
+        guests = docs.selectExpr("doc_id", "load", "posexplode(array_distinct(hosts)) AS (choice, host)")
+        visits = seat_with_hosts(guests)
         alone = visits.rows.selectExpr("tile", "doc_id", "doc_id AS component")
         roots = connected_components(links(visits._replace(rows=alone)))
 
@@ -90,7 +92,8 @@ class Linker:
         least, of = as_ratio(self.threshold)
         distinct = crowds.selectExpr("doc_id", "component AS group", "size").distinct()
         docs, n_docs, n_shingles = measured(distinct, "count(*)", "sum(size)")
-        uses = shared_tokens(self.texts.join(broadcast_if_small(docs, n_docs), "doc_id"), self.shingle_words, n_shingles)
+        texts = self.texts.join(broadcast_if_small(docs, n_docs), "doc_id")
+        uses = shared_tokens(texts, self.shingle_words, n_shingles)
         counted = crowds.join(lookup(uses.groupBy("doc_id").count(), n_docs), "doc_id")
         shortened = counted.withColumn("reach", F.expr(f"least(reach, count * {of + least} div {least} - size)"))
         return shortened.where(f"reach * {of} >= size * {least}").select(crowds.columns)

@@ -79,7 +79,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
 
     is_short = f"length < {packing.capacity}"
     tokenized = id_and_text(docs).mapInArrow(cut, _PIECES)
-    pieces, n_short = measured(tokenized.withColumn("piece_id", F.monotonically_increasing_id()), f"count_if({is_short})")
+    identified = tokenized.withColumn("piece_id", F.monotonically_increasing_id())
+    pieces, n_short = measured(identified, f"count_if({is_short})")
     full = pieces.where(f"NOT {is_short}").selectExpr(*tokenized.columns, "piece_id AS sequence_id", "0L AS offset")
     short = pieces.where(is_short)
     return full.union(short.join(large(_places(short, n_short, packing)), "piece_id").select(full.columns))
@@ -112,7 +113,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, packing: Packing) -> pa.RecordB
 
 
 def _places(pieces: DataFrame, n_items: int, packing: Packing) -> DataFrame:
-    """``(piece_id, sequence_id, offset)``. Each piece starts as a bin of its own, and a bin goes by one of its pieces."""
+    """``(piece_id, sequence_id, offset)``. Each piece starts as a bin, and a bin goes by one of its pieces."""
 
     def merge(held: pa.Table) -> pa.Table:
         ids, first, item = np.unique(held["sequence_id"].to_numpy(), return_index=True, return_inverse=True)

@@ -152,7 +152,8 @@ def find_personal_data(
 ) -> DataFrame:
     """``(doc_id, spans)`` for every row, whether or not its id is null or repeated. See ``personal_spans``.
 
-    A text of any length is searched whole. An empty table gives no rows. Other columns are ignored, whatever their names.
+    A text of any length is searched whole. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     return docs.select("doc_id", personal_spans(whole_text(), recognisers, min_score).alias("spans"))
 

@@ -89,7 +89,8 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     role, conv_id = F.coalesce(F.col("role").cast("string"), F.lit("")), F.col("conv_id").cast("bigint").alias("path")
     content = F.unhex(F.sha2(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, whole_text()), 256))
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
-    digests = turns.where("conv_id IS NOT NULL").select(conv_id, "turn", content.alias("said"), n_words.alias("n_words"))
+    known = turns.where("conv_id IS NOT NULL")
+    digests = known.select(conv_id, "turn", content.alias("said"), n_words.alias("n_words"))
     ordered = numbered(materialize(digests), ["path", "turn", "said"], "place")
 
     places = ordered.select("path", "place")

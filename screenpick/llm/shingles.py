@@ -105,7 +105,8 @@ def _counted(packed: pa.Table) -> pa.Table:
     firsts = np.flatnonzero(np.diff(residues[order].astype(np.int64), prepend=-1))
     n_entries = np.diff(firsts, append=len(order))
     ids, n_uses = (column("id_high") << 16 | column("id_low"))[order], column("n_uses")[order]
-    is_shared = _differ(column("group")[order] ^ ids, firsts) | np.logical_or.reduceat(column("is_shared")[order], firsts)
+    is_shared = _differ(column("group")[order] ^ ids, firsts)
+    is_shared |= np.logical_or.reduceat(column("is_shared")[order], firsts)
 
     shared, n_entries = ranges(firsts[is_shared], n_entries[is_shared]), n_entries[is_shared]
     tokens = residues[order[firsts[is_shared]]].astype(np.int64) + (packed["slice"][0].as_py() << 32)

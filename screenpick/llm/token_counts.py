@@ -28,6 +28,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, source, lang, n_tokens, n_bytes, tokenizer)`` for every row, repeats and null ids included.
 
     A null or empty text has no tokens. A null source or language stays null, and is a group of its own.
+    A text of any length is counted whole. An empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     encoder = vocabulary.share(docs.sparkSession)
 

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -90,3 +91,13 @@ def test_stored_conversations_round_trip(spark, medium_dir, keep):
     said = {conv_id: [turn[1:] for turn in own] for conv_id, own in grouped(turns).items()}
     rendered = rows(format_chats(transcript_events(turns)).select("conv_id", "text"))
     assert {conv_id: parse_turns(text) for conv_id, text in rendered} == said
+
+
+def test_digests_read_back_from_the_template_equal_those_of_the_stored_turns(spark, small_dir):
+    turns, expected = load(spark, small_dir, "conversations"), []
+    for conv_id, own in grouped(turns).items():
+        said = "".join(f"{role}\n{text}\n" for _, role, text in own).encode()
+        trained = "".join(text for _, role, text in own if role == "assistant")
+        digests = sha256(said).hexdigest(), sha256(trained.encode()).hexdigest()
+        expected.append((conv_id, len(own), digests[0], len(trained), digests[1]))
+    assert rows(chat_digests(format_chats(transcript_events(turns))).drop("formatted_chars")) == expected

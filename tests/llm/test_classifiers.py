@@ -126,7 +126,8 @@ def test_toxicity_scores_equal_the_logistic_formula_worked_out_word_by_word(spar
     weights, expected = dict(zip(model["subwords"].tolist(), model["weights"], strict=True)), []
     for text in texts:
         uses = Counter(spaced_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or "")))
-        terms = (weights.get(h, 0) * (1 + np.log(n)) for word, n in uses.items() for h in subword_hashes(word, (5, 6, 7)))
+        subwords = ((hashed, n) for word, n in uses.items() for hashed in subword_hashes(word, (5, 6, 7)))
+        terms = (weights.get(hashed, 0) * (1 + np.log(n)) for hashed, n in subwords)
         expected.append(1 / (1 + np.exp(-model["bias"] - sum(terms) * (100 / (uses.total() + 10)) ** 0.5)))
     np.testing.assert_allclose(scores_of(spark, score_toxicity, model, *texts), expected, atol=1e-9)
 

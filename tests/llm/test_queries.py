@@ -1,12 +1,14 @@
 """The corpus queries against plain SQL, on supplied, odd and empty tables."""
 
 import zlib
+from collections import Counter
+from math import log10
 
 import pyarrow as pa
 import pytest
 
 from screenpick.llm import queries, queries_sql
-from tests.llm.support import run_sql, stored
+from tests.llm.support import run_sql, spaced_words, stored
 from tests.support import assert_same, rows
 
 FOLDERS = ["small_dir", "odd_corpus", "empty_corpus"]
@@ -27,7 +29,7 @@ def test_query_matches_its_sql(spark, request, query, data):
 
 
 @pytest.mark.parametrize("data", FOLDERS)
-def test_word_counts_and_base_scores_match_their_sql(spark, request, data):
+def test_word_counts_and_base_scores_match_their_sql_and_plain_python(spark, request, data):
     data_dir = request.getfixturevalue(data)
     held_out = [doc_id for doc_id in stored(data_dir, "documents", "text") if zlib.crc32(b"%d" % doc_id) % 7 == 2]
     ids = pa.table({"doc_id": pa.array(held_out, pa.int64())})
@@ -35,6 +37,12 @@ def test_word_counts_and_base_scores_match_their_sql(spark, request, data):
     assert_same(scores.drop_columns("score"), run_sql(queries_sql.WORD_FREQUENCY_SCORES, data_dir, held_out_ids=ids))
     assert all(-1e9 < score < 0 for score in scores["score"].to_pylist())
 
+    tokens = {doc_id: [*spaced_words(text), ""] for doc_id, text in stored(data_dir, "documents", "text").items()}
+    counts = Counter(token for doc_id, own in tokens.items() if doc_id not in held_out for token in own)
+    whole = counts.total() + len(counts) + 1
+    expected = [sum(log10((counts[token] + 1) / whole) for token in tokens[n]) for n in scores["doc_id"].to_pylist()]
+    assert scores["base_score"].to_pylist() == pytest.approx(expected)
+
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 @pytest.mark.parametrize("data", FOLDERS[1:])

@@ -68,3 +68,14 @@ def test_a_stream_that_replays_its_batch_counts_it_once(spark, counts, tmp_path)
         writer.option("checkpointLocation", f"{tmp_path}/{checkpoint}")
         writer.trigger(availableNow=True).start().awaitTermination()
     assert rows(rollup.totals()) == recounted(counts)
+
+
+def test_totals_equal_those_of_the_plain_tokenizer_and_an_empty_batch_adds_nothing(spark, counts, vocabulary, tmp_path):
+    tokenizer, expected = Tokenizer.from_str(vocabulary.definition), {}
+    for _, text, lang, source in DOCS:
+        own = 1, len(tokenizer.encode(text or "", add_special_tokens=False)), len((text or "").encode())
+        expected[source, lang] = tuple(map(sum, zip(own, expected.get((source, lang), (0, 0, 0)), strict=True)))
+    rollup = TokenRollup(spark, str(tmp_path))
+    rollup.commit(inserted(counts), "all")
+    rollup.commit(inserted(count_tokens(frame(spark, []), vocabulary)), "none")
+    assert {row[:2]: row[3:] for row in rows(rollup.totals())} == expected
