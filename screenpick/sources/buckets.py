@@ -61,7 +61,9 @@ class Buckets:
     folders: Mapping[int, str]
 
     def read(self, firsts: Collection[int] | None = None) -> DataFrame:
-        return scan(self.spark, self.schema, [self.folders[first] for first in (self.folders if firsts is None else firsts)])
+        """The rows of some buckets, by default all."""
+        chosen = self.folders if firsts is None else firsts
+        return scan(self.spark, self.schema, [self.folders[first] for first in chosen])
 
     def holding(self, users: DataFrame) -> set[int]:
         """The buckets into whose ranges some users fall. A table's only bucket is taken without a look."""
@@ -94,7 +96,9 @@ class Buckets:
             folders[next(start for start in count(first) if start not in gone)] = folder
         return replace(self, folders=folders)
 
-    def write(self, rows: DataFrame, path: str, replaced: Collection[int] = (), in_place: DataFrame | None = None) -> None:
+    def write(
+        self, rows: DataFrame, path: str, replaced: Collection[int] = (), in_place: DataFrame | None = None
+    ) -> None:
         """Write the new ``rows`` of the ``replaced`` buckets to a folder, and split the buckets that have grown.
 
         ``in_place`` are the rows of further buckets, as a scan of those gives them. They are not shuffled.

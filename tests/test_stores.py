@@ -181,7 +181,8 @@ def kept_up(folder, log, tags, movies, updates, edition):
 
 
 def all_tables(spark, folder):
-    stores = {"ratings": RatingStore, "profiles": ProfileStore, "cooccurrence": CooccurrenceStore, "tags": erasure.TagStore}
+    stores = {"ratings": RatingStore, "profiles": ProfileStore, "cooccurrence": CooccurrenceStore}
+    stores["tags"] = erasure.TagStore
     members = (member for name, kind in stores.items() for member in vars(kind(spark, f"{folder}/{name}")).values())
     return concurrently(spark, *(table.read().toArrow for table in members if isinstance(table, StoredTable)))
 

@@ -59,7 +59,8 @@ def traffic(monkeypatch):
 
 def test_in_separate_markets_a_rating_reaches_few_panels_and_fewer_if_lists_may_be_approximate(markets, traffic):
     ratings, model = markets.ratings, markets.model
-    unpruned = as_lists(rank_positive([collab_signal(ratings.frame.where("user_id % 10 = 0"), model)], ratings.shape, 10))
+    some = collab_signal(ratings.frame.where("user_id % 10 = 0"), model)
+    unpruned = as_lists(rank_positive([some], ratings.shape, 10))
     assert_same(recommend_from_model(ratings, model).where("user_id % 10 = 0").toArrow(), unpruned.toArrow())
     recommend_from_model(ratings, model, quality=0.95)
     exact, approximate = traffic.visits
