@@ -216,17 +216,20 @@ class Matrix:
         """The matrix of the changed blocks, whose rough size the caller knows."""
         return type(self)(self._each_block(lambda block: _as_row(change(block)), "block binary"), shape)
 
-    def times(self, vector: DataFrame, n_ids: int) -> DataFrame:
-        """``(row, product, total)``: each row times a vector of at most ``n_ids`` ``(id, value)``, and the row's sum.
+    def times(self, vectors: DataFrame, n_ids: int) -> DataFrame:
+        """``(row, products, total)``: each row times some vectors, and the row's plain sum.
 
-        Each row has to lie whole in one block, as pair sums have it. An id that the vector lacks counts as 0.
+        ``vectors`` has at most ``n_ids`` ids, and then one column per vector. An id that it lacks counts as 0.
+        Each row of the matrix has to lie whole in one block, as pair sums have it.
         """
 
         def multiply(block: Block, factors: np.ndarray) -> pa.RecordBatch:
-            sums = [np.bincount(block.rows, block.values[0] * by) for by in (factors[0, block.cols], 1)]
-            return pa.record_batch([block.row_ids, *sums], ["row", "product", "total"])
+            products = np.array([np.bincount(block.rows, block.values[0] * by[block.cols]) for by in factors])
+            lists = pa.ListArray.from_arrays(np.arange(len(block.row_ids) + 1) * len(factors), products.T.ravel())
+            totals = np.bincount(block.rows, block.values[0])
+            return pa.record_batch([block.row_ids, lists, totals], ["row", "products", "total"])
 
-        return self._with_columns(vector, n_ids, multiply, "row bigint, product double, total double")
+        return self._with_columns(vectors, n_ids, multiply, "row bigint, products array<double>, total double")
 
     def with_column_values(self, columns: DataFrame, n_ids: int) -> Self:
         """The matrix with further values in each cell, from a table of a column's id and those values."""

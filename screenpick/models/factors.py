@@ -1,4 +1,4 @@
-"""What latent factors are used for: predicting ratings, recommending, and embedding movies."""
+"""What latent factors are used for: predicting ratings and recommending."""
 
 from dataclasses import replace
 
@@ -12,13 +12,9 @@ from screenpick.matrix.scoring import Ranking, rank_candidates
 from screenpick.matrix.signals import Signal
 from screenpick.matrix.tiling import Shape
 from screenpick.models.als import ImplicitLoss, RatingLoss, fit_factors
-from screenpick.operators.cooccurrence import rater_counts
 from screenpick.operators.ranking import as_lists
 from screenpick.operators.ratings import PAIR, RatingSet
-from screenpick.operators.scope import restrict_scope
-from screenpick.operators.similarity import similar_by_audience
 from screenpick.settings import SIMILARITY_DECIMALS
-from screenpick.sources.scratch import materialize
 
 
 def predict_ratings(training: RatingSet, pairs: DataFrame) -> DataFrame:
@@ -51,20 +47,3 @@ def recommend_by_factors(training: RatingSet, k: int) -> DataFrame:
     # Cutting off floating-point noise lets movies with the same raters tie, and so keeps lists repeatable.
     rules = [lambda scores: {"score": scores["taste"].round(SIMILARITY_DECIMALS)}]
     return as_lists(rank_candidates(signals, Ranking(rules, k), size, Lengths))
-
-
-def movie_embeddings(ratings: RatingSet, min_raters: int = 5, width: int = 16, n_links: int = 10) -> DataFrame:
-    """A unit vector for each movie with enough raters, close to those of movies with the same audience.
-
-    What is factorised is each movie's neighbourhood: itself and its ``n_links`` closest by audience.
-    Factors of the raw ratings would spend most of their few numbers on the most popular movies.
-    """
-    movies = materialize(rater_counts(ratings.frame).where(F.col("n_raters") >= min_raters))
-    links = similar_by_audience(replace(ratings, frame=restrict_scope(ratings.frame, movies=movies)), n_links)
-    members = links.select("movie_id", "similar_id").union(movies.select("movie_id", "movie_id"))
-    neighbourhoods = RatingSet.of(members.toDF(*PAIR).withColumn("rating", F.lit(1.0)))
-    return (
-        movies.join(fit_factors(neighbourhoods, ImplicitLoss(width)).movies, "movie_id")
-        .withColumn("length", F.expr("sqrt(aggregate(movie_factors, 0D, (total, x) -> total + x * x))"))
-        .selectExpr("movie_id", "n_raters", "transform(movie_factors, x -> x / length) AS embedding")
-    )

@@ -104,7 +104,7 @@ def walk_rank(ratings: RatingSet, damping: float = 0.85, n_steps: int = 20) -> D
 
     def step(mass: DataFrame, number: int) -> DataFrame:
         arrived = links.times(mass.where("total > 0").selectExpr("row", "centrality / total"), n_movies)
-        return arrived.withColumn("centrality", F.col("product") * damping + even_shares[number + 1])
+        return arrived.withColumn("centrality", F.col("products")[0] * damping + even_shares[number + 1])
 
     start = nodes.withColumn("centrality", F.lit(even_shares[0]))
     return _iterate(start, step, n_steps).selectExpr("row AS movie_id", "centrality")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenpick.models import factors, segments
+from screenpick.models import embeddings, factors, segments
 from screenpick.models.biases import fit_biases
 from screenpick.models.genre_guess import guess_genres
 from screenpick.models.likes import predict_likes
@@ -32,7 +32,7 @@ def factor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen numbers per movie that keep movies with a shared audience close together."""
-    return factors.movie_embeddings(load_rating_set(spark, data_dir))
+    return embeddings.movie_embeddings(load_rating_set(spark, data_dir))
 
 
 def learned_blend(spark: SparkSession, data_dir: str) -> DataFrame:

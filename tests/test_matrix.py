@@ -180,11 +180,11 @@ def test_the_largest_terms_of_marked_candidates_equal_the_plain_products(session
     assert rows(marked_terms(*_signals(session, weights, model, marks), k=2)) == sorted(expected)
 
 
-def test_a_matrix_times_a_vector_equals_the_dense_product(session):
+def test_a_matrix_times_vectors_equals_the_dense_product(session):
     dense = sparse(20, 400, seed=1)
     matrix = Matrix.from_cells(session.createDataFrame(cells_of(dense)).repartition(3, "_1"))
-    vector = session.range(0, 400, 2).selectExpr("id", "id / 2")
-    products = dense[:, ::2] @ np.arange(200)
+    vector = session.range(0, 400, 2).selectExpr("id", "id / 2", "1")
+    products = (dense[:, ::2] @ np.column_stack([np.arange(200), np.ones(200)])).tolist()
     assert rows(matrix.times(vector, 200)) == list(zip(range(20), products, dense.sum(axis=1), strict=True))
 
 
