@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.tiling import Limits
-from screenpick.operators.joins import is_small, large
+from screenpick.operators.joins import is_small, lookup
 from screenpick.sources.scratch import materialize
 
 # Part files are numbered with five digits, so no more than this many sort by name. Further tiles share tasks.
@@ -88,11 +88,12 @@ def map_shards(shards: Shards, work: Work, schema: str, side: Routed | None = No
 def route(side: DataFrame, needs: DataFrame, n_tiles: int) -> DataFrame:
     """Each row of a side once for every ``tile`` that needs its key.
 
-    The tiles of a key are salted into lanes, so that the one that every tile wants is sent by many tasks.
+    The tiles of a key are salted into lanes, so that the one that every tile wants is sent by many tasks. While
+    the needs are few, rows that nobody wants are never shuffled.
     """
     keys, fan_out = [name for name in needs.columns if name != "tile"], Limits.of(side.sparkSession).fan_out
     lanes = needs.distinct().groupBy(*keys, F.expr(f"tile div {fan_out} AS lane"))
-    wanted = large(side).join(lanes.agg(F.collect_list("tile").alias("tiles")), keys)
+    wanted = side.join(lookup(lanes.agg(F.collect_list("tile").alias("tiles"))), keys)
     if n_tiles > fan_out:
         wanted = wanted.repartition(min(ceil(n_tiles / 2), _MOST_TASKS), *keys, "lane")
     return wanted.select(*side.columns, F.explode("tiles").alias("tile"))

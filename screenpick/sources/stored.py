@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from screenpick.operators.joins import is_small, large
 from screenpick.sources import files
 from screenpick.sources.buckets import Buckets, list_buckets, scan
+from screenpick.sources.scratch import short_lived_scratch
 
 _FOLDER = re.compile(r"v(\d+)-(added|whole|patch)-[\w-]+")
 
@@ -73,7 +74,9 @@ class StoredTable:
         live = self._live()
         if len(live) > 1:
             buckets = self._buckets(live[0])
-            touched = buckets.holding(self._additions(live)) or set(sorted(buckets.folders)[:1])
+            touched = buckets.holding(self._additions(live)) if self.by_user else set(buckets.folders)
+            # A patch has to name a bucket, even if the additions are empty.
+            touched = touched or set(sorted(buckets.folders)[:1])
             kind = "whole" if len(touched) == len(buckets.folders) else "patch"
             self._write(self._merged(buckets.read(touched), live), live[-1].version, kind, buckets, replaced=touched)
 
@@ -177,7 +180,8 @@ class StoredTable:
         path, remove = files.new_path(self.spark, f"{self.path}/v{version:08d}-{kind}-")
         self._own[path] = remove
         if self.by_user and kind != "added":
-            (old or Buckets(self.spark, self.schema, {})).write(rows, path, **how)
+            with short_lived_scratch(self.spark):
+                (old or Buckets(self.spark, self.schema, {})).write(rows, path, **how)
         else:
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
