@@ -68,26 +68,6 @@ def write_scores(scores: DataFrame, path: str, file_lines: int = 0) -> None:
     lines.write.option("maxRecordsPerFile", file_lines).text(path)
 
 
-def read_written_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_scores` wrote, faster than :func:`read_scores`. A damaged line fails the read."""
-    return written_scores(spark.read.text(path))
-
-
-def written_scores(lines: DataFrame, *more: str) -> DataFrame:
-    """``(user_id, movie_id, score, *more)`` of such lines in ``value``."""
-
-    def field(text: str, kind: str, name: str) -> str:
-        value = f"try_cast(nullif({text}, value) AS {kind})"
-        return f"coalesce({value}, raise_error(concat('damaged score line: ', value))) AS {name}"
-
-    return lines.selectExpr(
-        field(r"substring_index(value, '\t', 1)", "bigint", "user_id"),
-        field(r"substring_index(substring_index(value, ',', 1), '\t', -1)", "bigint", "movie_id"),
-        field("substring_index(value, ',', -1)", "double", "score"),
-        *more,
-    )
-
-
 def write_hybrid_scores(scores: DataFrame, path: str) -> None:
     """Write ``user:movie<TAB>score`` lines."""
     scores.selectExpr(r"concat(user_id, ':', movie_id, '\t', score)").write.text(path)

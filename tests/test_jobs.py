@@ -17,6 +17,7 @@ from screenpick.plans import chain, export, ingest, jobs
 from screenpick.plans.rating_store import RatingStore
 from screenpick.settings import FROZEN
 from screenpick.sources import files, text
+from screenpick.sources.ranked import read_ranked_scores
 from tests.support import plan_of, rows, text_lines, write_tables
 
 MOVIES = """movieId,title,genres
@@ -117,7 +118,7 @@ def test_score_files_hold_exactly_the_returned_rows_in_order(tiled, tmp_path):
         lengths = Counter(user for user, *_ in ranked)
         assert [rank for _, rank, *_ in ranked] == [rank for n in lengths.values() for rank in range(1, n + 1)]
         plan = plan_of(result.rows)
-        assert len(re.findall(r"\d\) Scan text", plan)) == 1 and "partitioning" not in plan
+        assert len(re.findall(r"\d\) Scan binaryFile", plan)) == 1 and "partitioning" not in plan
         assert len(list((tmp_path / name / "scores").glob("part-*"))) > 1
 
 
@@ -223,9 +224,10 @@ def test_exported_files_are_renumbered_quoted_and_readable_by_the_jobs(spark, tm
 @pytest.mark.parametrize("cut_short", ["12", "12\t3", "12\t3,"])
 def test_a_damaged_line_in_a_jobs_own_output_fails_the_read(spark, tmp_path, cut_short):
     # The damage is made up for the test.
-    (tmp_path / "part-0").write_text(f"1\t2,3.0\n{cut_short}\n")
+    (tmp_path / "scores").mkdir()
+    (tmp_path / "scores" / "part-0").write_text(f"1\t2,3.0\n{cut_short}\n")
     with pytest.raises(PySparkException, match="damaged score line"):
-        text.read_written_scores(spark, str(tmp_path)).collect()
+        read_ranked_scores(spark, str(tmp_path)).collect()
 
 
 def test_an_existing_output_folder_is_refused_and_left_alone(run, ratings, tmp_path):
