@@ -66,6 +66,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         remove()
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of a few small files to a new path, where it appears whole or not at all."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    with new_output(spark, target) as pending:
+        for name in list_names(spark, source):
+            ends = *_locate(spark, f"{source}/{name}"), *_locate(spark, f"{pending}/{name}")
+            copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
     system, destination = _locate(spark, target)

@@ -1,5 +1,7 @@
 """Figures about rating activity, kept current from a stream of raw ratings."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +37,25 @@ class MovieFigures(StreamJob):
             winners.withColumn("old_rating", rating_of("old"))
             .selectExpr("movie_id", "stack(2, 1, rating, -1, old_rating) AS (sign, rating)")
             .where("rating IS NOT NULL")
-            .select("movie_id", "sign", F.col("sign") * is_like().cast("int"), F.expr("sign * rating"))
         )
-        figures = self.figures.read(version - 1)
-        totals = (F.sum(name).alias(name) for name in figures.columns[1:])
-        self.figures.replace(figures.union(bookings).groupBy("movie_id").agg(*totals), version)
+        self.figures.replace(_booked(self.figures.read(version - 1), bookings), version)
+
+    def copy_tables(self, users: DataFrame, clean: Self) -> None:
+        self.ratings.copy_without(users, clean.ratings)
+        taken_back = self.ratings.read(only=users).withColumn("sign", F.lit(-1))
+        clean.figures.replace(_booked(self.figures.read(), taken_back), max(self.figures.versions(), default=0))
 
     def result(self) -> DataFrame:
         return self.figures.read().selectExpr("movie_id", "n_raters", "n_likes", "stars / n_raters AS mean_rating")
 
 
+def _booked(figures: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The figures with some ratings added or taken back, as their ``sign`` says."""
+    changes = bookings.select("movie_id", "sign", F.col("sign") * is_like().cast("int"), F.expr("sign * rating"))
+    totals = (F.sum(name).alias(name) for name in figures.columns[1:])
+    return figures.union(changes).groupBy("movie_id").agg(*totals).where("n_raters > 0")
+
+
 class CooccurrenceCounts(StreamJob):
     """The common raters of every two movies, with ``movie_a <= movie_b``."""
 
@@ -56,6 +67,9 @@ class CooccurrenceCounts(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.model.refresh(batch, version)
 
+    def copy_tables(self, users: DataFrame, clean: Self) -> None:
+        self.model.copy_without(users, clean.model)
+
     def result(self) -> DataFrame:
         return self.model.counts.read()
 

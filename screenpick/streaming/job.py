@@ -4,10 +4,12 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from screenpick.sources import files
 from screenpick.sources.scratch import materialize, short_lived_scratch
 from screenpick.sources.stored import StoredTable
 
@@ -65,6 +67,23 @@ class StreamJob(ABC):
         with _shuffle_width(self.spark, state_partitions) if self.stateful and state_partitions else nullcontext():
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
+    def copy_without(self, users: DataFrame, clean: Self) -> None:
+        """Let a job with an empty folder go on from where this one stopped, as if some users had never appeared.
+
+        This job must have finished its last batch. Its folder is not changed, and has to be retired by its owner.
+        """
+        logs = (files.list_names(self.spark, f"{self.folder}/checkpoint/{log}") for log in ("offsets", "commits"))
+        begun, done = (max(map(int, filter(str.isdigit, names)), default=-1) for names in logs)
+        if begun != done:
+            raise RuntimeError(f"the job in {self.folder} has an open batch; let it catch up first")
+        with short_lived_scratch(self.spark):
+            self.copy_tables(materialize(users.select("user_id").distinct()), clean)
+        files.copy_folder(self.spark, f"{self.folder}/checkpoint", f"{clean.folder}/checkpoint")
+
+    def copy_tables(self, users: DataFrame, clean: Self) -> None:
+        """The tables' part of :meth:`copy_without`, for a job that needs nothing but their last versions."""
+        raise NotImplementedError(f"accounts cannot be erased from {type(self).__name__}; start it afresh without them")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(self.spark):
             # State advances when the batch is computed, so that must happen even if nothing is left to write.

@@ -2,6 +2,7 @@
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,10 @@ class BlendedLists(StreamJob):
         users = self.products.added(version).select("user_id").distinct()
         self.lists.replace_users(users, rank_recommendations(self.products.read(version, only=users), self.k), version)
 
+    def copy_tables(self, users: DataFrame, clean: Self) -> None:
+        self.products.copy_without(users, clean.products)
+        self.lists.copy_without(users, clean.lists)
+
     def result(self) -> DataFrame:
         return self.lists.read()
 
@@ -93,6 +98,10 @@ class ContentLists(_ListsFromRatings):
         histories = self.histories(version)
         self.publish(histories, self.genres.recommend(histories, self.k), version)
 
+    def copy_tables(self, users: DataFrame, clean: Self) -> None:
+        self.ratings.copy_without(users, clean.ratings)
+        self.lists.copy_without(users, clean.lists)
+
 
 class LiveHybridLists(_ListsFromRatings):
     """A fresh hybrid list for each user whose rating arrives, while the model is renewed in the background.

@@ -114,3 +114,29 @@ def test_live_hybrid_lists_use_fresh_histories_and_the_model_in_service(spark, o
         served = lists.where(f"model_version = {model_version}").drop("model_version").toArrow()
         assert served.num_rows > 0
         assert_same(served, run_sql(expected, odd_dir))
+
+
+@pytest.mark.parametrize("job_type", [MovieFigures, CooccurrenceCounts, ContentLists, BlendedLists])
+def test_a_stream_goes_on_after_an_erasure_as_if_the_users_had_never_appeared(spark, odd_dir, tmp_path, job_type):
+    def catch_up(job, feed, *deliveries):
+        for number in deliveries:
+            feed.deliver(number)
+        lines = feed.stream.selectExpr(r"concat(user_id, '\t', movie_id, ',', rating) AS line")
+        job.start(lines if job_type is BlendedLists else feed.stream).awaitTermination()
+
+    catalogue = [load_movies(spark, odd_dir)] if job_type is ContentLists else []
+    old, clean, expected = (job_type(spark, f"{tmp_path}/{name}", *catalogue) for name in ("old", "clean", "expected"))
+    log = load(spark, odd_dir, "ratings").selectExpr("*", "pmod(hash(ts), if(user_id < 9, 2, 3)) AS day")
+    feed, others = (Feed.of_rows(ratings, "day") for ratings in (log, log.where("user_id >= 9")))
+    catch_up(old, feed, 0, 1)
+    old.copy_without(log.where("user_id < 9"), clean)
+    catch_up(clean, feed, 2)
+    catch_up(expected, others, 0, 1, 2)
+    assert_same(clean.result().toArrow(), expected.result().toArrow())
+
+
+def test_no_erasure_is_made_from_a_stream_with_an_open_batch(spark, tmp_path):
+    (tmp_path / "old" / "checkpoint" / "offsets" / "0").mkdir(parents=True)
+    old, clean = (MovieFigures(spark, f"{tmp_path}/{name}") for name in ("old", "clean"))
+    with pytest.raises(RuntimeError, match="open batch"):
+        old.copy_without(spark.range(1).toDF("user_id"), clean)
