@@ -48,7 +48,7 @@ class JaccardJoin:
     shingle_words: int = 5
     threshold: float = 0.8
     class_bounds: tuple[int, ...] = (16, 65_536)
-    blocks: Blocks = Blocks(n_docs=512, n_bytes=2**21)
+    blocks: Blocks = Blocks(n_docs=512, n_bytes=2**20)
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:

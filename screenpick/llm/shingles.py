@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenpick.llm.words import Words, binaries, combine, contents, offsets, ranges, small_batches
+from screenpick.llm.words import Words, binaries, byte_lengths, combine, contents, offsets, ranges, runs, small_batches
 from screenpick.matrix.tiling import Limits, by_tile
 from screenpick.operators.joins import large
 from screenpick.sources.scratch import materialize
 
-_BATCH_BYTES = 2**22
+# Texts are dealt to the slices in batches of the first size, and hashed in runs of the second.
+_BATCH_BYTES, _HASHED_BYTES = 2**21, 2**19
 _SLICE_SHINGLES = 2**19
 
 # What a slice learns of a token from one batch. The id is split, and ``group`` is stored as its difference in bits
@@ -36,10 +37,13 @@ def as_ratio(threshold: float) -> tuple[int, int]:
 
 def hashed_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles."""
-    words = Words.of(texts)
-    columns, bounds = _shingles(words, n_words)
-    word_hashes = np.append(words.hashes(), np.uint64(1))
-    return _distinct(reduce(combine, (word_hashes[codes] for codes in columns), np.uint64(0)), bounds)
+    sets = []
+    for run in runs(byte_lengths(texts), _HASHED_BYTES):
+        words = Words.of(texts[run])
+        columns, bounds = _shingles(words, n_words)
+        word_hashes = np.append(words.hashes(), np.uint64(1))
+        sets += _distinct(reduce(combine, (word_hashes[codes] for codes in columns), np.uint64(0)), bounds)
+    return sets
 
 
 def exact_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
