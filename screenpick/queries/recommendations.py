@@ -21,7 +21,10 @@ def recommend_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unrated movies by genre profile, with rare genres counting more."""
-    return content.recommend_content(load_movies(spark, data_dir), load_rating_set(spark, data_dir))
+    model, ratings = concurrently(
+        spark, lambda: content.GenreModel.of(load_movies(spark, data_dir)), lambda: load_rating_set(spark, data_dir)
+    )
+    return model.recommend(ratings)
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def markets(spark, large_dir):
     ratings = load_current(session, large_dir).withColumn("market", F.expr(f"pmod(xxhash64(user_id), {N_MARKETS})"))
     ratings = RatingSet.of(ratings.withColumn("movie_id", own_copy).select("user_id", "movie_id", "rating"))
     movies = load_movies(session, large_dir).withColumn("market", F.expr(f"explode(sequence(0L, {N_MARKETS - 1}))"))
-    genres = GenreModel.of(movies.withColumn("movie_id", own_copy))
+    genres = GenreModel.of(movies.withColumn("movie_id", own_copy).drop("market").distinct())
     return SimpleNamespace(ratings=ratings, genres=genres, model=cooccurrence_matrix(ratings).materialized())
 
 
