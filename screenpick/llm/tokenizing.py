@@ -80,7 +80,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit numbers, and the offsets of each text's ids."""
-        return self._by_word(texts) if self._separable else contents(self._encode_each(texts), "<u4")
+        encoded = self._by_word(texts) if self._separable else contents(self._encode_each(texts), "<u4")
+        # Arrow would keep what the batch has freed, which comes to over 100 MB per worker.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = contents(texts, np.uint8)
