@@ -7,6 +7,9 @@ from screenpick.sources.scratch import scratch_path
 
 NAME_FOLDER = "archived"
 
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_LINES_PER_PART = 10_000
+
 
 def name_folder() -> Column:
     """A folder name that is safe for any ``file_name``; :func:`archived_name` undoes it."""
@@ -40,6 +43,22 @@ def restore_files(lines: DataFrame) -> str:
     return folder
 
 
+def write_exact_lines(lines: DataFrame, folder: str, *by: str) -> None:
+    """Write ``(file_name, line)`` rows, in subfolders ``by`` further columns, without adding even an empty line.
+
+    A reader drops one byte order mark at the start of a part. So the lines that begin with one go into parts of
+    their own, each of which starts with a spare mark.
+    """
+    places, is_marked = [*by, NAME_FOLDER], F.col("line").startswith(_BYTE_ORDER_MARK)
+    written = lines.select(*by, name_folder(), written_line(shield_mark=False))
+    written.where(~is_marked).write.partitionBy(places).text(folder)
+    if not lines.where(is_marked).isEmpty():
+        run = F.expr(f"monotonically_increasing_id() div {_MARKED_LINES_PER_PART}")
+        text = F.concat(F.lit(_BYTE_ORDER_MARK), F.array_join(F.collect_list("line"), "\n"))
+        parts = written.where(is_marked).withColumn("run", run).groupBy(*places, "run").agg(text).drop("run")
+        parts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(places).text(folder)
+
+
 def restore_numbered_file(lines: DataFrame) -> str:
     """Write ``(line_no, line)`` rows as text parts in line order, and return their folder."""
     folder = scratch_path(lines.sparkSession, "file")

@@ -11,7 +11,7 @@ from screenpick.matrix.tiling import Limits
 from screenpick.operators.joins import lookup
 from screenpick.operators.numbering import numbered
 from screenpick.sources import files
-from screenpick.sources.archive import NAME_FOLDER, archived_name, name_folder, written_line
+from screenpick.sources.archive import archived_name, write_exact_lines
 from screenpick.sources.scratch import scratch_path
 from screenpick.sources.text import stream_lines
 from screenpick.streaming.job import StreamJob
@@ -45,8 +45,7 @@ class Feed:
         (n_rows,) = sizes.selectExpr("coalesce(sum(count), 0)").first()
         dealt = lines.join(lookup(sizes.select("file_name", _deliveries(sizes, "number")[0])), "file_name")
         # A stream's ledger counts empty lines, so none may be added.
-        line = written_line(shield_mark=False)
-        dealt.select("part", name_folder(), line).write.partitionBy("part", NAME_FOLDER).text(f"{folder}/waiting")
+        write_exact_lines(dealt, f"{folder}/waiting", "part")
         return cls(folder, stream_lines(lines.sparkSession, f"{folder}/inbox", archived_name()), n_rows)
 
     def deliver(self, number: int) -> None:

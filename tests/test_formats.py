@@ -12,6 +12,8 @@ from screenpick.operators.profiles import genre_idf
 from screenpick.sources.archive import archived_name, restore_files, restore_numbered_file
 from screenpick.sources.lines import parse_movie_lines, parse_rating_lines, parse_score_lines
 from screenpick.sources.text import read_lines
+from screenpick.streaming.ingest import RatingFileIngest
+from screenpick.streaming.replay import Feed, replay
 from tests.support import rows
 
 RATING_LINES = {
@@ -69,6 +71,15 @@ def test_archived_lines_keep_their_carriage_returns_and_byte_order_marks(spark):
     assert rows(numbered.where("line != ''").select("line")) == rows(lines.select("line"))
 
 
+def test_a_replayed_line_keeps_its_byte_order_mark_wherever_it_lands(spark, tmp_path):
+    marked = [("a.csv", "\ufeff1,2,3.0"), ("a.csv", "\ufeff1,2,3.0"), ("a.csv", "\ufeff"), ("b.csv", "\ufeff1,2,3.0\r")]
+    lines = spark.createDataFrame([*marked, ("b.csv", "1,2,3.0"), ("b.csv", "")], "file_name string, line string")
+    job = RatingFileIngest(spark, str(tmp_path))
+    ledger = replay(job, Feed.of_lines(lines.coalesce(2)))
+    assert rows(ledger) == [("a.csv", 0, 3, 0, None, None), ("b.csv", 1, 1, 1, None, None)]
+    assert rows(job.rejected.read().drop("problem")) == sorted(marked)
+
+
 def test_halves_go_away_from_zero_and_huge_values_stay(spark):
     values = [0.125, -0.125, -0.001, 1e300, -inf]
     [result] = rows(spark.range(1).select(*(rounded(F.lit(value), 2) for value in values)))
