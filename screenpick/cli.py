@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every so often, as "1 minute"')
     command("merge-ratings", upkeep.merge_ratings, "ratings_table", "store")
     command("refresh-model", upkeep.refresh_model, "ratings_table", "model")
+    command("publish-model", upkeep.publish_model, "model", "output")
     lists = command("recommend", upkeep.serve_from_model, "model", "ratings_table", "output")
     lists.add_argument("-k", type=int, default=LIST_LENGTH, help="the length of each list (default: %(default)s)")
     query = command("query", _run_query)

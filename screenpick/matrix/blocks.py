@@ -11,13 +11,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.matrix.routing import Routed, Shards, map_shards
 from screenpick.matrix.tiling import Limits, Shape, by_tile
 from screenpick.operators.joins import is_small
-from screenpick.sources.scratch import measured
+from screenpick.sources.scratch import measured, save_table
 
 # One task's (``part``) contribution to one stripe of a matrix's rows.
 PARTIALS = "part bigint, stripe bigint, block binary"
@@ -289,6 +289,18 @@ class Matrix:
         n_cells = min(self.shape.cells, n_bytes // _LEAST_CELL_BYTES)
         return type(self)(blocks, self.shape._replace(cells=n_cells), n_bytes)
 
+    def save(self, folder: str) -> Self:
+        """Write the matrix and its measures to a new folder, from which :meth:`load` reads them in any later run."""
+        whole = self.materialized()
+        measures = F.lit([*whole.shape, whole.n_bytes]).cast("array<bigint>").alias("measures")
+        self.blocks.sparkSession.range(1, numPartitions=1).select(measures).write.parquet(f"{folder}/measures")
+        return type(self)(save_table(whole.blocks, f"{folder}/blocks"), whole.shape, whole.n_bytes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        *shape, n_bytes = spark.read.schema("measures array<bigint>").parquet(f"{folder}/measures").first().measures
+        return cls(spark.read.schema("block binary").parquet(f"{folder}/blocks"), Shape(*shape), n_bytes)
+
     def filled_cells(self) -> Self | DataFrame:
         """The saved matrix for tasks that only add up its cells: as it is if it may be broadcast, or as bare strips."""
         return self if self.broadcast else self.strips(bare=True)

@@ -14,11 +14,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Block, Matrix, positions_in
@@ -51,7 +51,57 @@ _BAND_GROWTH = 0.1
 _NOISE = 1e-12
 
 
-def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, quality: float = 1.0) -> DataFrame:
+@dataclass(frozen=True)
+class PanelIndex:
+    """All that pruning knows of some models. It depends on no row, so one serves any number of batches.
+
+    ``ceilings`` and ``strips`` go by the position of a model's signal, and ``band_of`` has each panel's band.
+    """
+
+    heads: Matrix
+    ceilings: dict[int, Matrix]
+    strips: dict[int, DataFrame]
+    band_of: np.ndarray
+
+    @classmethod
+    def of(cls, models: Sequence[Matrix | None], k: int) -> Self:
+        """Index the saved models of some signals for lists of ``k``. Longer lists are as exact, but visit more."""
+        spark = models[0].blocks.sparkSession
+        limits = Limits.of(spark)
+        placed, band_of = _place({number: model for number, model in enumerate(models) if model}, limits)
+        n_head, n_bands = max(limits.head_cells, k), int(band_of[-1]) + 1
+        summaries = [placed[0].map_blocks(partial(_head, n_head, band_of), Shape.dense(placed[0].shape.rows, n_head))]
+        summaries += [
+            model.map_blocks(partial(_ceilings, 0 if n else n_head, band_of), Shape.dense(model.shape.rows, n_bands))
+            for n, model in placed.items()
+        ]
+        heads, *ceilings = concurrently(spark, *(summary.materialized for summary in summaries))
+        strips = {number: model.strips(lambda block: block.values[1]) for number, model in placed.items()}
+        return cls(heads, dict(zip(placed, ceilings, strict=True)), strips, band_of)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. Scoring with the loaded one never unpacks the leading model."""
+        spark = self.heads.blocks.sparkSession
+        layout = spark.createDataFrame(pa.table({"signals": [list(self.strips)], "band_of": [self.band_of]}))
+        concurrently(
+            spark,
+            partial(layout.write.parquet, f"{folder}/layout"),
+            partial(self.heads.save, f"{folder}/heads"),
+            *(partial(ceilings.save, f"{folder}/ceilings-{n}") for n, ceilings in self.ceilings.items()),
+            *(partial(strips.write.parquet, f"{folder}/strips-{n}") for n, strips in self.strips.items()),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        numbers, band_of = spark.read.parquet(f"{folder}/layout").first()
+        ceilings = {number: Matrix.load(spark, f"{folder}/ceilings-{number}") for number in numbers}
+        strips = {number: spark.read.parquet(f"{folder}/strips-{number}") for number in numbers}
+        return cls(Matrix.load(spark, f"{folder}/heads"), ceilings, strips, np.array(band_of))
+
+
+def top_candidates(
+    signals: Sequence[Signal], ranking: Ranking, size: Shape, quality: float = 1.0, index: PanelIndex | None = None
+) -> DataFrame:
     """The result of ``rank_candidates``, without scoring every candidate.
 
     The first signal leads, and has only positive weights and cells. The others have few cells per candidate. A rule
@@ -59,31 +109,26 @@ def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, qua
 
     A ``quality`` below 1 scales the leading score's bounds down. Fewer panels are visited, a score may leave out the
     terms beyond the heads, and each place scores at least that share of the best possible.
+
+    An ``index`` of the same models, in the same positions, spares building one.
     """
     signals = with_saved_models(signals)
-    if ranking.k is None or (quality == 1 and count_panels(signals, size) == 1):
+    whole = [signal.model for signal in signals]
+    if ranking.k is None or (quality == 1 and count_panels(whole, size.cells) == 1):
         return rank_candidates(signals, ranking, size)
 
     spark = signals[0].entries.sparkSession
-    limits = Limits.of(spark)
-    (entries, n_entries), (placed, band_of) = concurrently(
-        spark, lambda: measured(all_entries(signals), "count(*)"), lambda: _place(signals, limits)
+    (entries, n_entries), index = concurrently(
+        spark, lambda: measured(all_entries(signals), "count(*)"), lambda: index or PanelIndex.of(whole, ranking.k)
     )
-    n_head, n_bands, n_features = max(limits.head_cells, ranking.k), int(band_of[-1]) + 1, placed[0].shape.rows
-    summaries = [
-        placed[0].map_blocks(partial(_head, n_head, band_of), Shape.dense(n_features, n_head)),
-        *(
-            model.map_blocks(partial(_ceilings, 0 if n else n_head, band_of), Shape.dense(model.shape.rows, n_bands))
-            for n, model in placed.items()
-        ),
-    ]
-    saving = (lambda summary=summary: summary.materialized().filled_cells() for summary in summaries)
-    heads, *ceilings = concurrently(spark, *saving)
-    models = [*enumerate([heads, *(signal.model for signal in signals[1:])]), *zip(placed, ceilings, strict=True)]
+    floors = {number: signal.floor for number, signal in enumerate(signals) if signal.model}
+    summaries = index.heads, *(index.ceilings[number] for number in floors)
+    heads, *ceilings = concurrently(spark, *(summary.filled_cells for summary in summaries))
+    models = [*enumerate([heads, *whole[1:]]), *zip(floors, ceilings, strict=True)]
 
     roles = [signals[0].role._replace(form="sparse"), *(signal.role for signal in signals[1:])]
-    planner = _Planner(roles, {number: signals[number].floor for number in placed}, ranking, band_of, quality)
-    shards = Shards.by_hash(entries, "row", limits.tasks(n_entries), saved=True)
+    planner = _Planner(roles, floors, ranking, index.band_of, quality)
+    shards = Shards.by_hash(entries, "row", Limits.of(spark).tasks(n_entries), saved=True)
     plan = map_tiles(shards, models, planner.plan, {**ranking.fields, "panel": "int"})
     plan, n_visits = measured(plan, "count_if(panel >= 0)")
     settled = plan.where("panel < 0").drop("panel")
@@ -92,13 +137,12 @@ def top_candidates(signals: Sequence[Signal], ranking: Ranking, size: Shape, qua
 
     wanted = plan.where("panel >= 0").groupBy("row").agg(F.collect_list("panel").alias("panels"))
     shards = visiting(materialize(entries.join(large(wanted), "row")), F.col("panels"))
-    strips = [placed[n].strips(lambda block: block.values[1]) if n in placed else None for n in range(len(signals))]
+    strips = [model and index.strips[number] for number, model in enumerate(whole)]
     return ranking.merge(settled.union(Tiles(signals, shards, strips).map(ranking.best_of, ranking.fields)))
 
 
-def _place(signals: Sequence[Signal], limits: Limits) -> tuple[dict[int, Matrix], np.ndarray]:
+def _place(models: dict[int, Matrix], limits: Limits) -> tuple[dict[int, Matrix], np.ndarray]:
     """The models, with the panel and the weight of a cell's column as further values, and each panel's band."""
-    models = {number: signal.model for number, signal in enumerate(signals) if signal.model}
     figures = (m.column_figures().selectExpr("col", "0D" if n else "total", "n_cells") for n, m in models.items())
     n_features = sum(model.shape.rows for model in models.values())
     columns = reduce(DataFrame.union, figures).groupBy("col")

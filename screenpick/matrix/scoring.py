@@ -85,7 +85,7 @@ class Tiles(NamedTuple):
     def of(cls, signals: Sequence[Signal], size: Shape, per_row: int | None, in_order: bool = False) -> Self:
         """Every row against all candidates, of which about ``per_row`` are returned, or all."""
         signals = with_saved_models(signals)
-        n_panels, entries = count_panels(signals, size), all_entries(signals)
+        n_panels, entries = count_panels([signal.model for signal in signals], size.cells), all_entries(signals)
         width = ceil(max(signal.model.shape.cols for signal in signals if signal.model) / n_panels)
         load = max(size.cells, size.rows * (per_row or width))
         if n_panels > 1:
@@ -100,7 +100,7 @@ class Tiles(NamedTuple):
     def of_marked(cls, signals: Sequence[Signal], size: Shape) -> Self:
         """Each row against just the panels that hold one of its marked candidates."""
         signals = with_saved_models(signals)
-        n_panels, entries = count_panels(signals, size), all_entries(signals)
+        n_panels, entries = count_panels([signal.model for signal in signals], size.cells), all_entries(signals)
         if n_panels == 1:
             return cls.of(signals, size, per_row=1)
         marks = all_entries([signal for signal in signals if signal.marks])
@@ -119,12 +119,13 @@ class Tiles(NamedTuple):
         return map_tiles(self.shards, list(enumerate(self.models)), work, fields)
 
 
-def count_panels(signals: Sequence[Signal], size: Shape) -> int:
+def count_panels(models: Sequence[Matrix | None], n_entries: int) -> int:
     """Into how many panels saved models have to be cut. Many candidates for few rows are cut to keep all cores busy."""
-    limits, shapes = Limits.of(signals[0].entries.sparkSession), [s.model.shape for s in signals if s.model]
+    models = [model for model in models if model]
+    limits, shapes = Limits.of(models[0].blocks.sparkSession), [model.shape for model in models]
     width = max(shape.cols for shape in shapes)
     n_panels = limits.panels(sum(min(shape.rows * width, SPARSE_CELL_COST * shape.cells) for shape in shapes))
-    return min(max(n_panels, limits.tasks(width) if width > size.cells else 1), max(width, 1))
+    return min(max(n_panels, limits.tasks(width) if width > n_entries else 1), max(width, 1))
 
 
 def visiting(entries: DataFrame, panels: Column, load_per_entry: float = 1) -> Shards:

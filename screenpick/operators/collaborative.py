@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.product import positive_scores, rank_positive
-from screenpick.matrix.pruning import top_candidates
+from screenpick.matrix.pruning import PanelIndex, top_candidates
 from screenpick.matrix.scoring import Ranking, marked_terms
 from screenpick.matrix.signals import Signal
 from screenpick.matrix.tile import Scores
@@ -41,17 +41,22 @@ def collab_rule(scores: Scores) -> Scores:
 
 
 def recommend_from_model(
-    histories: RatingSet, model: Matrix, k: int | None = LIST_LENGTH, quality: float = 1.0
+    histories: RatingSet,
+    model: Matrix,
+    k: int | None = LIST_LENGTH,
+    quality: float = 1.0,
+    index: PanelIndex | None = None,
 ) -> DataFrame:
     """``(user_id, movie_id, score, rank)`` of each user's best unrated movies under a co-occurrence model.
 
     At ``quality`` 1 the lists are exact. Below that, a score may leave out its small terms, and each place
     still scores at least that share of the best possible. With ``k=None`` all candidates are ranked.
+    An ``index`` of the model spares building one.
     """
     signals = [collab_signal(histories.frame, model)]
     if k is None:
         return as_lists(rank_positive(signals, histories.shape, None))
-    return as_lists(top_candidates(signals, Ranking([collab_rule], k), histories.shape, quality))
+    return as_lists(top_candidates(signals, Ranking([collab_rule], k), histories.shape, quality, index))
 
 
 def recommend_from_links(histories: RatingSet, links: Matrix, k: int, decimals: int) -> DataFrame:

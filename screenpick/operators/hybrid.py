@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import Matrix
-from screenpick.matrix.pruning import top_candidates
+from screenpick.matrix.pruning import PanelIndex, top_candidates
 from screenpick.matrix.scoring import Ranking, Rule, rank_candidates
 from screenpick.matrix.signals import Signal, with_saved_models
 from screenpick.matrix.tile import Scores
@@ -45,7 +45,12 @@ def hybrid_rule(settings: Settings, fit: str = "fit") -> Rule:
 
 
 def blended_lists(
-    histories: RatingSet, cooccurrence: Matrix, fits: Signal, blends: Sequence[tuple[Settings, str]], k: int | None
+    histories: RatingSet,
+    cooccurrence: Matrix,
+    fits: Signal,
+    blends: Sequence[tuple[Settings, str]],
+    k: int | None,
+    index: PanelIndex | None = None,
 ) -> DataFrame:
     """Ranked candidates under each of some settings, paired with the name of its score among the ``fits``.
 
@@ -61,15 +66,19 @@ def blended_lists(
         signals = with_saved_models(signals)
         signals.append(_score_ranges(signals, ["collab", *scaled], histories))
     rules, details = [hybrid_rule(*blend) for blend in blends], ["content_score", "collab_score"]
-    return top_candidates(signals, Ranking(rules, k, SCORE_DECIMALS, details), histories.shape)
+    return top_candidates(signals, Ranking(rules, k, SCORE_DECIMALS, details), histories.shape, index=index)
 
 
 def recommend_from_models(
-    histories: RatingSet, genres: GenreModel, cooccurrence: Matrix, k: int | None = LIST_LENGTH
+    histories: RatingSet,
+    genres: GenreModel,
+    cooccurrence: Matrix,
+    k: int | None = LIST_LENGTH,
+    index: PanelIndex | None = None,
 ) -> DataFrame:
-    """``(user_id, movie_id, content_score, collab_score, score, rank)`` under the two given models."""
+    """``(user_id, movie_id, content_score, collab_score, score, rank)`` under two models and any ``index`` of them."""
     fit = genres.signal(genres.profiles(histories.frame))
-    return as_lists(blended_lists(histories, cooccurrence, fit, [(genres.settings, "fit")], k))
+    return as_lists(blended_lists(histories, cooccurrence, fit, [(genres.settings, "fit")], k, index))
 
 
 def recommend_hybrid(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenpick.operators.ratings import RatingSet
 from screenpick.plans.cooccurrence_store import CooccurrenceStore
 from screenpick.plans.rating_store import RatingStore
+from screenpick.plans.serving import ServingModel
 from screenpick.settings import LIST_LENGTH
 from screenpick.sources.files import new_output
 from screenpick.sources.scratch import save_table
@@ -16,6 +17,13 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RATING_SCHEMA).parquet(path)
 
 
+def _filled_store(spark: SparkSession, model: str) -> CooccurrenceStore:
+    store = CooccurrenceStore(spark, model)
+    if not store.counts.versions():
+        raise FileNotFoundError(f"there is no saved model in {model}")
+    return store
+
+
 def merge_ratings(spark: SparkSession, ratings_table: str, store: str) -> None:
     """Merge a delivery into the stored current ratings. Merging one twice does no harm."""
     RatingStore(spark, store).merge(_read_log(spark, ratings_table))
@@ -26,11 +34,14 @@ def refresh_model(spark: SparkSession, ratings_table: str, model: str) -> None:
     CooccurrenceStore(spark, model).refresh(_read_log(spark, ratings_table))
 
 
+def publish_model(spark: SparkSession, model: str, output: str) -> None:
+    """Pack and index a saved model once, for many later runs of ``recommend``."""
+    ServingModel.publish(_filled_store(spark, model).matrix(), output)
+
+
 def serve_from_model(spark: SparkSession, model: str, ratings_table: str, output: str, k: int = LIST_LENGTH) -> None:
-    """Write lists for the users of a ratings table from a saved model. They go to ``lists`` and ``scores``."""
-    store = CooccurrenceStore(spark, model)
-    if not store.counts.versions():
-        raise FileNotFoundError(f"there is no saved model in {model}")
+    """Write ``lists`` and ``scores`` for the users of a ratings table, from a saved or a published model."""
+    source = ServingModel.load(spark, model) if ServingModel.is_in(spark, model) else _filled_store(spark, model)
     with new_output(spark, output) as folder:
-        lists = save_table(store.recommend(RatingSet.current(_read_log(spark, ratings_table)), k), f"{folder}/lists")
+        lists = save_table(source.recommend(RatingSet.current(_read_log(spark, ratings_table)), k), f"{folder}/lists")
         write_scores(lists.orderBy("user_id", "rank"), f"{folder}/scores")

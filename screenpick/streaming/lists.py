@@ -1,23 +1,24 @@
 """Recommendation lists that are replaced, user by user, as ratings or scores arrive."""
 
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import product
-from screenpick.matrix.blocks import Matrix
 from screenpick.operators.content import GenreModel
 from screenpick.operators.hybrid import recommend_from_models
 from screenpick.operators.ranking import rank_recommendations
 from screenpick.operators.ratings import PAIR, RatingSet, current_ratings
 from screenpick.plans.cooccurrence_store import CooccurrenceStore
 from screenpick.plans.rating_store import current_ratings_table
+from screenpick.plans.serving import ServingModel
 from screenpick.settings import DEFAULT, LIST_LENGTH, Settings
+from screenpick.sources.files import new_path
 from screenpick.sources.lines import scores_in
-from screenpick.sources.scratch import short_lived_scratch
+from screenpick.sources.scratch import scratch_path, short_lived_scratch
 from screenpick.sources.stored import StoredTable, UserTable
 from screenpick.streaming.job import StreamJob
 
@@ -110,6 +111,8 @@ class LiveHybridLists(_ListsFromRatings):
     goes into service ``lag`` batches later. Lists wait only if a renewal takes longer than that.
     ``model_version`` is the last batch that a list's model includes. It follows from the batch number
     and not from timing, so a repeated batch gives the same lists.
+
+    A renewal also packs and indexes the model, so that no batch has to. That copy is removed once it is out of service.
     """
 
     def __init__(
@@ -127,9 +130,10 @@ class LiveHybridLists(_ListsFromRatings):
         super().__init__(spark, folder, movies, settings, columns)
         self.k, self.renew_every, self.lag = k, renew_every, lag
         self.model = CooccurrenceStore(spark, f"{folder}/model")
-        self._packed = StoredTable(spark, f"{folder}/model/packed", "block binary")
+        self._published = scratch_path(spark, "live-models")
         self._background = ThreadPoolExecutor(max_workers=1, thread_name_prefix="model-renewal")
-        self._models: dict[int, Future[Matrix]] = {}
+        self._models: dict[int, Future[ServingModel]] = {}
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.ratings.add(current_ratings(batch), version)
@@ -138,24 +142,30 @@ class LiveHybridLists(_ListsFromRatings):
             due: self._models.get(due) or self._background.submit(self._renew, due)
             for due in range(in_service, version + 1, self.renew_every)
         }
-        histories = self.histories(version)
-        lists = recommend_from_models(histories, self.genres, self._await_model(in_service), self.k)
+        self._remove_retired()
+        histories, model = self.histories(version), self._await_model(in_service)
+        lists = recommend_from_models(histories, self.genres, model.matrix, self.k, model.index)
         self.publish(histories, lists.withColumn("model_version", F.lit(in_service)), version)
 
     def close(self) -> None:
         """Wait for a renewal under way. Call this once the query has stopped, before the folder is used again."""
         self._background.shutdown(cancel_futures=True)
+        self._models.clear()
+        self._remove_retired()
 
-    def _renew(self, version: int) -> Matrix:
+    def _renew(self, version: int) -> ServingModel:
         counted = max(self.model.counts.versions(), default=-1)
         with short_lived_scratch(self.spark):
             if counted < version:
                 self.model.refresh(self.ratings.added(*range(counted + 1, version + 1)), version)
-            matrix = self.model.matrix(version)
-            self._packed.replace(matrix.blocks, version)
-        return replace(matrix, blocks=self._packed.read(version))
+            path, self._removers[version] = new_path(self.spark, f"{self._published}/v{version}-")
+            return ServingModel.publish(self.model.matrix(version), path, self.k, self.genres)
+
+    def _remove_retired(self) -> None:
+        for version in self._removers.keys() - self._models.keys():
+            self._removers.pop(version)()
 
-    def _await_model(self, version: int) -> Matrix:
+    def _await_model(self, version: int) -> ServingModel:
         """A failed renewal fails the batch, and is forgotten so that the restarted batch tries it again."""
         if self._models[version].exception():
             return self._models.pop(version).result()

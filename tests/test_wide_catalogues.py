@@ -71,7 +71,7 @@ def test_in_separate_markets_a_rating_reaches_few_panels_and_fewer_if_lists_may_
 def test_in_separate_markets_a_product_blend_reaches_few_panels(markets, traffic, monkeypatch):
     lists = hybrid.recommend_from_models(markets.ratings, markets.genres, markets.model)
     assert traffic.visits[0] < 0.2 * traffic.panels[0] * markets.ratings.shape.cells
-    monkeypatch.setattr(hybrid, "top_candidates", scoring.rank_candidates)
+    monkeypatch.setattr(hybrid, "top_candidates", lambda *arguments, index: scoring.rank_candidates(*arguments))
     unpruned = hybrid.recommend_from_models(markets.ratings.where("user_id % 40 = 0"), markets.genres, markets.model)
     assert_same(lists.where("user_id % 40 = 0").toArrow(), unpruned.toArrow())
 
