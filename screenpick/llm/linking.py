@@ -34,6 +34,9 @@ from screenpick.sources.scratch import materialize, measured
 # With more strangers than this in a bucket, counting their shingles is cheaper than letting them all meet.
 _CROWD = 8
 
+# This share of a party speaks for all of it in a bucket. It changes no result.
+_QUORUM = 1 / 4
+
 
 @dataclass(frozen=True)
 class Linker:
@@ -133,21 +136,52 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _guests(members: DataFrame) -> DataFrame:
     """The meetings that settle all buckets: one for any two *parties*, however many buckets they share.
 
+    Near copies share most of their buckets, and would each find the same parties in every one of them. So where a
+    bucket holds a quorum of a party, one row looks for candidates on behalf of all, and the whole party attends.
+    Elsewhere a document looks for itself, so that a stranger who is near a few of a huge group meets only those.
+    """
+    parties, n_docs = measured(_parties(members), "count(*)")
+    placed = members.join(broadcast_if_small(parties.select("doc_id", "party"), n_docs), "doc_id")
+    headcounts = lookup(parties.groupBy("party").agg(F.expr("count(*) AS n_docs")), n_docs)
+    delegations, n_delegations = measured(_delegations(placed).join(headcounts, "party"), "count(*)")
+    quorums = delegations.where(F.col("n_present") >= F.col("n_docs") * _QUORUM)
+    keys = ["bucket", "party"]
+    unspoken = placed.join(broadcast_if_small(quorums.select(keys), n_delegations), keys, "left_anti")
+
+    others = delegations.selectExpr("bucket", "party other", "size least_size", "reach most_reach", "component sole")
+    calls, n_joint = measured(
+        unspoken.unionByName(quorums, allowMissingColumns=True)
+        .join(broadcast_if_small(others, n_delegations), "bucket")
+        .where("least_size <= reach AND size <= most_reach AND coalesce(sole != component, true)")
+        .select("party", "other", "doc_id")
+        .distinct(),
+        "count_if(doc_id IS NULL)",
+    )
+    joint = parties.join(broadcast_if_small(calls.where("doc_id IS NULL").drop("doc_id"), n_joint), "party")
+    single = calls.drop("party").join(broadcast_if_small(parties, n_docs), "doc_id")
+    meeting = "xxhash64(least(party, other), greatest(party, other)) AS meeting"
+    side = "int(party > other) - int(party < other) AS side"
+    return joint.unionByName(single).selectExpr(meeting, side, "doc_id", "component", "load").distinct()
+
+
+def _parties(members: DataFrame) -> DataFrame:
+    """``(doc_id, component, load, party)`` for each document.
+
     A large component is a party, and never meets itself, so a few strangers cost one pass over a huge group. Any
-    other document belongs to the party of its largest bucket. It attends only where it has a candidate.
+    other document belongs to the party of its largest bucket.
     """
     crowd = F.expr("max_by(bucket, struct(n_members, bucket)) AS crowd")
     docs, total = measured(members.groupBy("doc_id", "component", "load").agg(crowd), "coalesce(sum(load), 0)")
     heavy = docs.groupBy("component").agg(F.sum("load").alias("heavy")).where(F.col("heavy") >= OWN_BLOCK)
-    parties = docs.join(lookup(heavy, ceil(total / OWN_BLOCK)), "component", "left")
-    placed = members.join(lookup(parties.selectExpr("doc_id", "if(heavy IS NULL, crowd, component) party")), "doc_id")
-    others = placed.groupBy("bucket", F.col("party").alias("other")).agg(
-        F.expr("min(size) AS least_size"),
-        F.expr("max(reach) AS most_reach"),
-        F.expr("if(min(component) = max(component), min(component), NULL) AS sole"),
+    weighed = docs.join(lookup(heavy, ceil(total / OWN_BLOCK)), "component", "left")
+    return weighed.selectExpr("doc_id", "component", "load", "if(heavy IS NULL, crowd, component) AS party")
+
+
+def _delegations(placed: DataFrame) -> DataFrame:
+    """What each party has in each bucket: its least size, its longest reach, and its component if it has but one."""
+    return placed.groupBy("bucket", "party").agg(
+        F.expr("count(*) AS n_present"),
+        F.expr("min(size) AS size"),
+        F.expr("max(reach) AS reach"),
+        F.expr("if(min(component) = max(component), min(component), NULL) AS component"),
     )
-    candidates = placed.join(lookup(others), "bucket")
-    candidates = candidates.where("least_size <= reach AND size <= most_reach AND NOT sole <=> component")
-    meeting = "xxhash64(least(party, other), greatest(party, other)) AS meeting"
-    side = "int(party > other) - int(party < other) AS side"
-    return candidates.selectExpr(meeting, side, "doc_id", "component", "load").distinct()
