@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched, count
+from math import ceil
 from typing import Self
 
 import numpy as np
@@ -105,20 +106,29 @@ class Buckets:
         """
         rows, n_rows = measured(rows, "count(*)")
         firsts = _with_splits(sorted(self.folders) or [LOWEST_ID], rows, n_rows)
+        rows = _in_ranges(rows, n_rows)
         if len(firsts) == 1:
-            whole = rows.repartition(1) if in_place is None else rows.repartition(1).unionByName(in_place)
+            whole = rows if in_place is None else rows.unionByName(in_place)
             whole.sortWithinPartitions("user_id").write.options(**_PARQUET).parquet(path)
             return
         # A bucket that has lost all its rows still needs its folder, or its old rows would show through.
         for first in replaced or [LOWEST_ID]:
             files.make_folder(self.spark, f"{path}/{_NAME}={first}")
-        n_written = max(len(replaced) + len(firsts) - len(self.folders), 1)
-        dealt = rows.withColumn(_NAME, _bucket(firsts)).repartition(n_written, _NAME)
+        dealt = rows.withColumn(_NAME, _bucket(firsts))
         if in_place is not None:
             dealt = dealt.unionByName(in_place.withColumn(_NAME, _bucket(firsts)))
         dealt.sortWithinPartitions(_NAME, "user_id").write.options(**_PARQUET).parquet(path, "append", _NAME)
 
 
+def _in_ranges(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Saved rows in partitions of bounded size that ascend by user. A bucket, or a huge user, may span several."""
+    limits = Limits.of(rows.sparkSession)
+    n_tasks = ceil(n_rows / min(limits.task_rows, limits.bucket_rows))
+    if n_tasks < 2:
+        return rows.repartition(1)
+    return rows.repartitionByRange(n_tasks, "user_id", F.xxhash64(*rows.columns))
+
+
 def _ranges_of(firsts: np.ndarray, ids: Sequence[int] | np.ndarray) -> np.ndarray:
     return firsts[np.searchsorted(firsts, ids, "right") - 1]
 
