@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from screenpick.plans.profile_store import ProfileStore
+from screenpick.streaming.lists import ContentLists
 
 TASK_ROWS = 1_000
 
@@ -42,3 +43,8 @@ def test_a_profile_store_is_written_by_bounded_tasks_whatever_its_buckets(sessio
     store.build(log, movies)
     assert_shared_out(tmp_path / "ratings")
     assert store.profiles.read().where("affinity = 20").count() == 200
+
+
+def test_a_stream_is_seeded_by_bounded_tasks(session, log, movies, tmp_path):
+    ContentLists(session, str(tmp_path), movies.selectExpr("movie_id", "array(genres) AS genres")).seed(log)
+    assert_shared_out(tmp_path / "ratings")
