@@ -94,11 +94,16 @@ class Block(NamedTuple):
         col_ids, places = np.unique(cols.dictionary.to_numpy(), return_inverse=True)
         return cls(row_ids, rows, col_ids, places[cols.indices.to_numpy()], values.reshape(len(rows), -1).T)
 
+    @classmethod
+    def decode(cls, encoded: bytes) -> Self:
+        """A block in its narrow types, which :meth:`merge` widens."""
+        buffer = io.BytesIO(encoded)
+        return cls(*(np.load(buffer) for _ in cls._fields))
+
     @classmethod
     def join(cls, encoded: Iterable[pa.Scalar]) -> Self:
         """Decode blocks and put all their cells into one."""
-        buffers = (io.BytesIO(block.as_py()) for block in encoded)
-        return cls.merge([cls(*(np.load(buffer) for _ in cls._fields)) for buffer in buffers])
+        return cls.merge([cls.decode(block.as_py()) for block in encoded])
 
     @classmethod
     def merge(cls, parts: Sequence[Self]) -> Self:

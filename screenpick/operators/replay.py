@@ -6,21 +6,28 @@ bounds it by the catalogue however often they changed their mind. Content scores
 A first rating *asks* for the common raters of its movie and each earlier one, and then *adds* one to each. Asks
 and additions are put in order of time and cut into *turns* of bounded work. Each turn sums its additions per pair
 of movies, a running total over the turns gives the counts that each begins with, and a second pass over the turn
-answers its asks. The pairs of a history exist only inside those tasks.
+answers its asks. The pairs of a history exist only inside those tasks, and counts travel between them as one
+packed block per turn and *stripe* of the pairs.
 """
 
+import io
+import zlib
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import polarity
+from screenpick.matrix.blocks import Block, split_by, spread
 from screenpick.matrix.tile import expand
 from screenpick.matrix.tiling import Limits
-from screenpick.operators.joins import large
+from screenpick.operators.joins import large, lookup
 from screenpick.operators.profiles import weighted_vectors
 from screenpick.operators.ratings import PAIR, latest_ratings, valid_ratings
 from screenpick.settings import DEFAULT, Settings
@@ -29,6 +36,12 @@ from screenpick.sources.scratch import materialize, measured
 # A long history is sent to the turns that need it in slices of this many movies, each by a task of its own.
 _HISTORY_SLICE = 256
 
+# About how many rows a rating becomes once its ask, its vote and its score are repeated per genre. It only sizes tasks.
+_GENRE_ROWS_PER_RATING = 8
+
+_SPAN = ("movie_id", "epoch", "place", "halves")
+_BLOCKS = "turn bigint, stripe bigint, block binary"
+
 
 def replay_scores(log: DataFrame, movies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each user's first rating of each movie, with the product hybrid's scores from strictly earlier ratings alone.
@@ -48,14 +61,13 @@ def replay_scores(log: DataFrame, movies: DataFrame, settings: Settings = DEFAUL
         (F.rank().over(in_time) - 1).cast("bigint").alias("n_history"),
         (F.row_number().over(in_time.orderBy("first.ts", "movie_id")) - 1).cast("bigint").alias("place"),
     )
-    firsts, *sizes, last_place = measured(firsts, "count(*)", "coalesce(sum(place), 0)", "coalesce(max(place), 0)")
+    measures = "count(*)", "coalesce(sum(place), 0)", "approx_count_distinct(movie_id)", "coalesce(max(place), 0)"
+    firsts, n_firsts, n_pairs, n_movies, last_place = measured(firsts, *measures)
     spans = materialize(_spans(timed, firsts, last_place + 1))
-    return (
-        firsts.drop("place")
-        .join(large(_content_scores(firsts, spans, movies, settings)), PAIR, "left")
-        .join(large(_collab_scores(firsts, spans, *sizes)), PAIR, "left")
-        .withColumn("score", F.expr("coalesce(content_score * collab_score, content_score, collab_score)"))
-    )
+    collab = _collab_scores(firsts, spans, n_firsts, n_pairs, n_movies)
+    n_tasks = Limits.of(log.sparkSession).tasks(n_firsts * _GENRE_ROWS_PER_RATING)
+    sides = _side_by_side(firsts, spans, collab, movies, settings, n_tasks)
+    return sides.withColumn("score", F.expr("coalesce(content_score * collab_score, content_score, collab_score)"))
 
 
 def _spans(timed: DataFrame, firsts: DataFrame, longest: int) -> DataFrame:
@@ -65,39 +77,45 @@ def _spans(timed: DataFrame, firsts: DataFrame, longest: int) -> DataFrame:
     # A binary search for the number of first ratings up to the row's time.
     for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
         rows = rows.withColumn("epoch", F.expr(f"if(get(times, epoch + {step - 1}) <= ts, epoch + {step}, epoch)"))
-    versions = latest_ratings(rows, [*PAIR, "epoch"]).drop("ts").join(large(firsts.select(*PAIR, "place")), PAIR)
-    return versions.withColumn("until", F.lead("epoch").over(Window.partitionBy(PAIR).orderBy("epoch"))).withColumn(
-        "is_first", F.row_number().over(Window.partitionBy(PAIR).orderBy("epoch")) == 1
-    )
+    in_order = Window.partitionBy(PAIR).orderBy("epoch")
+    ends = {"until": F.lead("epoch").over(in_order), "since": F.min("epoch").over(in_order)}
+    versions = latest_ratings(rows, [*PAIR, "epoch"]).drop("ts").withColumns(ends)
+    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy("since", "movie_id")) - 1
+    return versions.withColumns({"place": place, "is_first": F.expr("epoch = since")}).drop("since")
 
 
-def _content_scores(firsts: DataFrame, spans: DataFrame, movies: DataFrame, settings: Settings) -> DataFrame:
-    vectors = weighted_vectors(movies, settings.frozen_weights)
-    votes = spans.withColumn("vote", polarity(settings.like_threshold)).join(vectors, "movie_id")
-    both_ends = "stack(2, epoch, vote * weight, until, -vote * weight) AS (epoch, change)"
-    bookings = votes.selectExpr("user_id", "genre", both_ends)
-    changes = bookings.dropna().groupBy("user_id", "genre", "epoch").agg(F.sum("change").alias("change"))
-    asks = firsts.join(vectors, "movie_id").selectExpr(*PAIR, "genre", "n_history AS epoch", "idf * weight AS factor")
-    affinity = F.sum("change").over(Window.partitionBy("user_id", "genre").orderBy("epoch"))
+def _side_by_side(
+    firsts: DataFrame, spans: DataFrame, collab: DataFrame, movies: DataFrame, settings: Settings, n_tasks: int
+) -> DataFrame:
+    """The first ratings with both scores. One shuffle by user, before rows are repeated per genre, serves all steps."""
+    votes = spans.withColumn("vote", polarity(settings.like_threshold))
+    bookings = votes.selectExpr(*PAIR, "stack(2, epoch, vote, until, -vote) AS (epoch, vote)").dropna()
+    rows = firsts.selectExpr(*PAIR, "ts", "rating", "n_history AS epoch")
+    for more in (bookings, collab):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    affinity = F.sum(F.expr("vote * weight")).over(Window.partitionBy("user_id", "genre").orderBy("epoch"))
+    fit = F.expr("if(count(weight) > 0, coalesce(sum(affinity * (idf * weight)), 0), NULL) AS fit")
     fits = (
-        asks.unionByName(changes, allowMissingColumns=True)
-        .repartition("user_id")
+        rows.repartition(n_tasks, "user_id")
+        .join(lookup(weighted_vectors(movies, settings.frozen_weights)), "movie_id", "left")
         .withColumn("affinity", affinity)
-        .where("movie_id IS NOT NULL")
-        .groupBy(*PAIR, "epoch")
-        .agg((F.expr("coalesce(sum(affinity * factor), 0)") + settings.offset).alias("content_score"))
+        .where("vote IS NULL")
+        .groupBy(PAIR)
+        .agg(fit, *(F.max(name).alias(name) for name in ("ts", "rating", "epoch", "collab_score")))
     )
-    has_profile = F.col("epoch") > F.min("epoch").over(Window.partitionBy("user_id"))
-    return fits.select(*PAIR, F.when(has_profile, F.col("content_score")).alias("content_score"))
+    has_profile = F.col("epoch") > F.min(F.expr("if(fit IS NULL, NULL, epoch)")).over(Window.partitionBy("user_id"))
+    content = F.when(has_profile, F.col("fit") + settings.offset).alias("content_score")
+    return fits.select(*PAIR, "ts", "rating", F.col("epoch").alias("n_history"), content, "collab_score")
 
 
-def _collab_scores(firsts: DataFrame, spans: DataFrame, n_firsts: int, n_pairs: int) -> DataFrame:
+def _collab_scores(firsts: DataFrame, spans: DataFrame, n_firsts: int, n_pairs: int, n_movies: int) -> DataFrame:
     limits = Limits.of(firsts.sparkSession)
-    n_tasks = limits.tasks(2 * n_pairs)
+    n_tasks, n_stripes = limits.tasks(2 * n_pairs), limits.tasks(min(n_pairs, n_movies**2), limits.block_cells)
 
     def by_turn(rows: DataFrame) -> GroupedData:
         dealt = rows.withColumn("task", F.expr(f"int(pmod(shiftright(turn, 32) + turn % {2**32}, {n_tasks}))"))
-        return dealt.repartitionById(n_tasks, "task").groupBy("task", "turn")
+        # Naming the columns anew lets two frames of the same origin be cogrouped.
+        return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "task").groupBy("task", "turn")
 
     # At one time all ask before any adds, so that equal times never see each other, wherever a turn ends.
     order = ["ts", "adds", *PAIR]
@@ -110,18 +128,61 @@ def _collab_scores(firsts: DataFrame, spans: DataFrame, n_firsts: int, n_pairs:
 
     wanted = steps.groupBy("turn", "user_id").agg(F.min("epoch").alias("earliest"), F.max("epoch").alias("latest"))
     wanted = wanted.withColumn("slice", F.expr(f"explode(sequence(0, (latest - 1) div {_HISTORY_SLICE}))"))
+    span = "struct(place, if(is_first, 0, epoch) AS epoch, until, movie_id, tinyint(2 * rating) AS halves)"
+    needed = "s.place < latest AND s.epoch <= latest AND coalesce(s.until > earliest, true)"
     histories = (
-        spans.withColumns({"slice": F.expr(f"place div {_HISTORY_SLICE}"), "epoch": F.expr("if(is_first, 0L, epoch)")})
+        spans.withColumn("slice", F.expr(f"place div {_HISTORY_SLICE}"))
+        .repartition(limits.tasks(n_firsts), "user_id", "slice")
+        .groupBy("user_id", "slice")
+        .agg(F.expr(f"sort_array(collect_list({span})) AS spans"))
         .join(large(wanted), ["user_id", "slice"])
-        .where("place < latest AND epoch <= latest AND coalesce(until > earliest, true)")
-        .select("turn", *PAIR, "epoch", "place", "rating")
+        .withColumn("spans", F.expr(f"filter(spans, s -> {needed})"))
+        .selectExpr("turn", "user_id", *(f"spans.{name} AS {name}_list" for name in _SPAN))
     )
-    turns = by_turn(materialize(steps.unionByName(histories, allowMissingColumns=True)))
+    # Both passes read the turns, which are therefore gathered once and saved as one packed row each.
+    gathered = by_turn(steps).cogroup(by_turn(histories))
+    turns = materialize(gathered.applyInArrow(_packed_turn, "turn bigint, packed binary"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, packed in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            for stripe, block in _additions(_Pairs.of(_unpacked(packed)), n_stripes):
+                yield pa.record_batch({"turn": [turn], "stripe": [stripe], "block": [_squeezed(block)]})
+
+    def answer(turn: pa.Table, counts: pa.Table) -> pa.Table:
+        return _answers(_Pairs.of(_unpacked(turn["packed"][0])), counts, n_stripes)
+
+    sums = turns.mapInArrow(add, _BLOCKS).repartitionById(n_stripes, F.col("stripe").cast("int"))
+    counts = by_turn(sums.sortWithinPartitions("stripe", "turn").mapInArrow(_counts_before, _BLOCKS))
+    return by_turn(turns).cogroup(counts).applyInArrow(answer, "user_id bigint, movie_id bigint, collab_score double")
+
+
+def _packed(table: pa.Table, **encodings: object) -> bytes:
+    buffer = io.BytesIO()
+    pq.write_table(table, buffer, compression="zstd", write_statistics=False, **encodings)
+    return buffer.getvalue()
+
+
+def _unpacked(packed: pa.Scalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)
+
 
-    sums = turns.applyInArrow(_additions, "turn bigint, low bigint, high bigint, n_added bigint, is_asked boolean")
-    n_before = F.sum("n_added").over(Window.partitionBy("low", "high").orderBy("turn")) - F.col("n_added")
-    counts = sums.withColumn("n_before", n_before).where("is_asked AND n_before > 0").drop("n_added", "is_asked")
-    return turns.cogroup(by_turn(counts)).applyInArrow(_answers, "user_id bigint, movie_id bigint, collab_score double")
+def _packed_turn(steps: pa.Table, histories: pa.Table) -> pa.Table:
+    by_user = steps.sort_by([("user_id", "ascending"), ("ts", "ascending"), ("movie_id", "ascending")])
+    rows = pa.concat_tables([by_user, histories], promote_options="default").drop_columns(["task", "turn"])
+    ascending = dict.fromkeys(["user_id", "place_list.list.element"], "DELTA_BINARY_PACKED")
+    repeated = ["movie_id", "movie_id_list.list.element", "epoch_list.list.element", "halves_list.list.element"]
+    packed = _packed(rows, column_encoding=ascending, use_dictionary=repeated)
+    return pa.table({"turn": steps["turn"][:1], "packed": [packed]})
+
+
+def _squeezed(block: Block) -> bytes:
+    """A block whose cells are in order. The gaps between their columns are mostly small, and compress well."""
+    return zlib.compress(block._replace(cols=np.diff(block.cols, prepend=0) % len(block.col_ids)).encode(), 1)
+
+
+def _unsqueezed(squeezed: pa.Scalar) -> Block:
+    block = Block.decode(zlib.decompress(squeezed.as_buffer()))
+    return block._replace(cols=np.cumsum(block.cols, dtype=np.int64) % len(block.col_ids))
 
 
 class _Pairs(NamedTuple):
@@ -140,9 +201,11 @@ class _Pairs(NamedTuple):
     @classmethod
     def of(cls, turn: pa.Table) -> "_Pairs":
         steps = turn.filter(pc.is_valid(turn["adds"])).sort_by([("ts", "ascending"), ("adds", "ascending")])
-        spans = turn.filter(pc.is_null(turn["adds"]))
+        slices = turn.filter(pc.is_null(turn["adds"])).combine_chunks()
+        spans = pa.table({name: pc.list_flatten(slices[f"{name}_list"]).cast(pa.int64()) for name in _SPAN})
+        spans = spans.append_column("user_id", slices["user_id"].take(pc.list_parent_indices(slices["place_list"])))
         spans = spans.sort_by([(name, "ascending") for name in ("user_id", "place", "epoch")])
-        user_ids, movie_ids = (np.unique(turn[name].to_numpy()) for name in PAIR)
+        user_ids, movie_ids = (np.union1d(steps[name].to_numpy(), spans[name].to_numpy()) for name in PAIR)
         epochs = steps["epoch"].to_numpy()
 
         def keys(users: pa.ChunkedArray, epoch: np.ndarray) -> np.ndarray:
@@ -155,27 +218,61 @@ class _Pairs(NamedTuple):
         other = np.searchsorted(movie_ids, spans["movie_id"].to_numpy())[span]
         cell = np.minimum(own, other) * len(movie_ids) + np.maximum(own, other)
         order = np.argsort(cell, kind="stable")
-        adds, rating = steps["adds"].to_numpy()[step[order]], spans["rating"].to_numpy()[span[order]]
+        adds, rating = steps["adds"].to_numpy()[step[order]], spans["halves"].to_numpy()[span[order]] / 2
         return cls(steps, movie_ids, step[order], cell[order], adds, rating)
 
+    def stripes(self, n_stripes: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Where each distinct pair starts, and which of those belong to each stripe."""
+        starts = np.flatnonzero(np.diff(self.cell, prepend=-1))
+        return starts, dict(split_by(spread(self.movie_ids, n_stripes)[self.cell[starts] // len(self.movie_ids)]))
+
 
-def _additions(turn: pa.Table) -> pa.Table:
-    pairs = _Pairs.of(turn)
-    starts = np.flatnonzero(np.diff(pairs.cell, prepend=-1))
+def _additions(pairs: _Pairs, n_stripes: int) -> Iterator[tuple[int, Block]]:
+    """A turn's pairs by stripe. The value is twice what the turn adds, plus one if it asks."""
+    starts, stripes = pairs.stripes(n_stripes)
     n_added = np.add.reduceat(pairs.adds, starts, dtype=np.int64)
-    movies = pairs.movie_ids[np.array(np.divmod(pairs.cell[starts], len(pairs.movie_ids)))]
-    is_asked = n_added < np.diff(starts, append=len(pairs.cell))
-    columns = [pa.repeat(turn["turn"][0], len(starts)), *movies, n_added, is_asked]
-    return pa.table(columns, ["turn", "low", "high", "n_added", "is_asked"])
-
-
-def _answers(turn: pa.Table, counts: pa.Table) -> pa.Table:
-    pairs = _Pairs.of(turn)
-    is_start = np.diff(pairs.cell, prepend=-1) != 0
-    n_added = np.cumsum(pairs.adds) - pairs.adds
-    low, high = (np.searchsorted(pairs.movie_ids, counts[name].to_numpy()) for name in ("low", "high"))
-    offsets = -n_added[is_start]
-    offsets[np.searchsorted(pairs.cell[is_start], low * len(pairs.movie_ids) + high)] += counts["n_before"].to_numpy()
-    terms = np.where(pairs.adds, 0, pairs.rating * (n_added + offsets[np.cumsum(is_start) - 1]))
-    scores = np.bincount(pairs.step, terms)
+    values = 2 * n_added + (n_added < np.diff(starts, append=len(pairs.cell)))
+    low, high = pairs.movie_ids[np.array(np.divmod(pairs.cell[starts], len(pairs.movie_ids)))]
+    return ((stripe, Block.of(low[own], high[own], values[own])) for stripe, own in stripes.items())
+
+
+def _counts_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For additions in order of stripe and turn: what earlier turns added to each pair that a turn asks for."""
+    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for stripe, own in groupby(rows, lambda row: row[1].as_py()):
+        total, blocks = Block.merge([]), ((turn, _unsqueezed(block)) for turn, _, block in own)
+        # Turns are taken together until they outweigh the total, so that carrying it along stays the lesser cost.
+        while some := _next_blocks(blocks, 2 * len(total.rows)):
+            cells = Block.merge([total, *some.values()])
+            n_added, is_asked = np.divmod(cells.values[0].astype(np.int64), 2)
+            places = cells.rows * len(cells.col_ids) + cells.cols
+            order, n_before = np.argsort(places, kind="stable"), np.empty_like(n_added)
+            running, is_start = np.cumsum(n_added[order]) - n_added[order], np.diff(places[order], prepend=-1) != 0
+            n_before[order] = running - running[is_start][np.cumsum(is_start) - 1]
+            bounds = np.cumsum([len(block.rows) for block in (total, *some.values())])
+            for turn, span in zip(some, map(slice, bounds, bounds[1:]), strict=True):
+                counts = _packed(pa.table({"n_before": n_before[span][is_asked[span] > 0]}))
+                yield pa.record_batch({"turn": [turn], "stripe": [stripe], "block": [counts]})
+            total = cells._replace(values=2.0 * n_added[None]).summed()
+
+
+def _next_blocks(blocks: Iterator[tuple[pa.Scalar, Block]], n_cells: int) -> dict[int, Block]:
+    """The blocks of the next turns, until they have more than ``n_cells``."""
+    some = {}
+    for turn, block in blocks:
+        some[turn.as_py()] = block
+        if (n_cells := n_cells - len(block.rows)) < 0:
+            break
+    return some
+
+
+def _answers(pairs: _Pairs, counts: pa.Table, n_stripes: int) -> pa.Table:
+    starts, stripes = pairs.stripes(n_stripes)
+    is_asked, n_added = ~np.logical_and.reduceat(pairs.adds, starts), np.cumsum(pairs.adds) - pairs.adds
+    offsets = -n_added[starts]
+    for stripe, block in zip(counts["stripe"].to_pylist(), counts["block"], strict=True):
+        own = stripes[stripe]
+        offsets[own[is_asked[own]]] += _unpacked(block)["n_before"].to_numpy()
+    n_common = n_added + np.repeat(offsets, np.diff(starts, append=len(pairs.cell)))
+    scores = np.bincount(pairs.step, np.where(pairs.adds, 0, pairs.rating * n_common))
     return pairs.steps.select(PAIR).append_column("collab_score", pa.array(scores)).filter(scores > 0)
