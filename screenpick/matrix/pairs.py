@@ -1,11 +1,12 @@
 """Sums over the pairs of ids that share a group, without a row per pair and group.
 
-Each task takes a bounded share of the groups and adds up their pairs in place. The partial sums
-are then added in a tree. An id that is in most groups is no hot key, because its groups are spread
-over all tasks. A very large group is cut into slices, whose combinations go to different tasks.
+Each task takes a bounded share of the groups and adds up their pairs in place, a run of groups at a time.
+The partial sums are then added in a tree. An id that is in most groups is no hot key, because its groups are
+spread over all tasks. A very large group is cut into slices, whose combinations go to different tasks.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
 from screenpick.matrix.blocks import PARTIALS, Block, Matrix, spread
-from screenpick.matrix.tiling import Limits, Shape, each_of
+from screenpick.matrix.tiling import Limits, Shape, each_of, whole_runs
 
 # The weight columns of the first and the second id of a pair. None stands for 1.
 Weights = tuple[str | None, str | None]
@@ -25,6 +26,8 @@ COUNT: Weights = (None, None)
 _PAIRS_PER_STEP = 1_000_000
 _PAIRS_PER_ROW = 64
 
+_GROUP = ("group", "piece")
+
 
 def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT,)) -> Matrix:
     """The matrix whose cell (a, b) sums, over the groups holding both, a's weight times b's.
@@ -43,13 +46,16 @@ def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT
         load = max(load, n_pairs // _PAIRS_PER_ROW)
     n_cells = min(n_pairs, shape.cols**2)
     n_tasks, n_stripes = limits.tasks(load), limits.tasks(n_cells, limits.block_cells)
+    # Where pairs repeat but a task has no room for their totals, every run would shuffle the same cells again.
+    run_rows = load if limits.panel_cells < n_cells < n_pairs else limits.run_rows
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share, part = list(batches), TaskContext.get().partitionId()
-        for stripe, block in _partial_sums(pa.concat_batches(share), sums, n_stripes) if share else ():
-            yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [block.encode()]})
+        runs, part = whole_runs(batches, _GROUP, run_rows), TaskContext.get().partitionId()
+        blocks = (block for run in runs for block in _partial_sums(run, sums, n_stripes))
+        for stripe, encoded in _combined(blocks, limits.panel_cells, n_cells):
+            yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [encoded]})
 
-    partials = members.repartition(n_tasks, "group", "piece").mapInArrow(multiply, PARTIALS)
+    partials = members.repartition(n_tasks, *_GROUP).sortWithinPartitions(*_GROUP).mapInArrow(multiply, PARTIALS)
     # Where few pairs repeat, a stripe's partial blocks are so small that they need no tree.
     n_parts = min(n_tasks, n_pairs // (n_stripes * limits.block_cells) + 1)
     return Matrix.from_partials(partials, n_parts, n_stripes, Shape(n_cells, shape.cols, shape.cols))
@@ -74,8 +80,20 @@ def _slice_large_groups(members: DataFrame, slice_size: int) -> tuple[DataFrame,
     return members.join(large, "group", "left_anti").unionByName(pieces), int(n_pairs)
 
 
+def _combined(blocks: Iterable[tuple[int, Block]], room: int, n_cells: int) -> Iterator[tuple[int, bytes]]:
+    """A task's blocks, encoded. With room for all ``n_cells`` of the matrix, each stripe's are added up first."""
+    if n_cells > room:
+        yield from ((stripe, block.encode()) for stripe, block in blocks)
+        return
+    totals = {}
+    for stripe, own in groupby(blocks, lambda numbered: numbered[0]):
+        earlier = [Block.decode(totals[stripe])] if stripe in totals else []
+        totals[stripe] = Block.merge([*earlier, *(block for _, block in own)]).summed().encode()
+    yield from totals.items()
+
+
 def _partial_sums(share: pa.RecordBatch, sums: Sequence[Weights], n_stripes: int) -> Iterator[tuple[int, Block]]:
-    """One task's pair sums, in blocks whose rows all belong to the same stripe of the matrix."""
+    """The pair sums of some whole groups, in blocks whose rows all belong to the same stripe of the matrix."""
     column = {name: share[name].to_numpy(zero_copy_only=False) for name in share.column_names}
     ids, member = np.unique(column["id"], return_inverse=True)
     group = np.unique(column["group"], return_inverse=True)[1]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import hash_bucket
-from screenpick.matrix.tiling import Limits
+from screenpick.matrix.tiling import Limits, whole_runs
 from screenpick.operators.joins import is_small, lookup
 from screenpick.sources.scratch import materialize
 
@@ -72,9 +72,7 @@ def map_shards(shards: Shards, work: Work, schema: str, side: Routed | None = No
         routed = route(side.rows, side.needs(rows), shards.count).withColumn("turn", F.expr("2L * tile + 1"))
         turns = turns.unionByName(routed, allowMissingColumns=True)
     if side is not None or not shards.in_place:
-        n_tasks = min(shards.count, _MOST_TASKS)
-        task = F.expr(f"int({n_tasks}L * tile div {shards.count})")
-        turns = turns.repartitionById(n_tasks, task).sortWithinPartitions("turn")
+        turns = _in_tasks(turns, shards.count).sortWithinPartitions("turn")
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, of_tile in groupby(_single_turns(batches), lambda batch: batch["tile"][0].as_py()):
@@ -85,6 +83,18 @@ def map_shards(shards: Shards, work: Work, schema: str, side: Routed | None = No
     return turns.mapInArrow(serve, schema)
 
 
+def map_runs(shards: Shards, key: str, work: Work, schema: str) -> DataFrame:
+    """The same without a side, for ``work`` that keeps keys apart. A task holds only a run of whole keys at a time."""
+    rows = shards.rows if shards.in_place else _in_tasks(shards.rows, shards.count)
+    n_rows = Limits.of(rows.sparkSession).run_rows
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in whole_runs(batches, [key], n_rows):
+            yield from work(pa.Table.from_batches([run]), ())
+
+    return rows.sortWithinPartitions(key).mapInArrow(serve, schema)
+
+
 def route(side: DataFrame, needs: DataFrame, n_tiles: int) -> DataFrame:
     """Each row of a side once for every ``tile`` that needs its key.
 
@@ -99,6 +109,11 @@ def route(side: DataFrame, needs: DataFrame, n_tiles: int) -> DataFrame:
     return wanted.select(*side.columns, F.explode("tiles").alias("tile"))
 
 
+def _in_tasks(rows: DataFrame, n_tiles: int) -> DataFrame:
+    n_tasks = min(n_tiles, _MOST_TASKS)
+    return rows.repartitionById(n_tasks, F.expr(f"int({n_tasks}L * tile div {n_tiles})"))
+
+
 def _single_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = np.flatnonzero(np.diff(batch["turn"].to_numpy(), prepend=-1)).tolist()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenpick.matrix.blocks import ALL_COLUMNS, Block, Matrix, split_by
-from screenpick.matrix.routing import Routed, Shards, map_shards
+from screenpick.matrix.routing import Routed, Shards, map_runs, map_shards
 from screenpick.matrix.tile import Role
 
 # What a task does with a tile's entries and the numbered parts of its models. It yields lists of columns.
@@ -85,10 +85,13 @@ def map_tiles(
         routed = ((number, Block.from_strips(batch)) for number, batch in by_model)
         return _batched(work(entries, chain(broadcast, routed)), schema)
 
+    columns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    if not strips:
+        return map_runs(shards, "row", run, columns)
     feature = F.explode(F.array("feature", F.lit(ALL_COLUMNS))).alias("feature")
     keys = ["tile", "signal", feature, *(["panel"] if "panel" in shards.rows.columns else [])]
-    side = Routed(reduce(DataFrame.union, strips), lambda entries: entries.select(keys)) if strips else None
-    return map_shards(shards, run, ", ".join(f"{name} {kind}" for name, kind in fields.items()), side)
+    side = Routed(reduce(DataFrame.union, strips), lambda entries: entries.select(keys))
+    return map_shards(shards, run, columns, side)
 
 
 def _batched(parts: Iterator[list], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

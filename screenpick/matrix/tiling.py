@@ -1,9 +1,12 @@
 """How much of a matrix one task gets, and how tiles reach their tasks."""
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from math import ceil
 from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ class Limits:
     # Most input or output rows of one task, and the fewest that are worth a task of their own.
     task_rows: int = 2_000_000
     min_task_rows: int = 10_000
+    # How many of a task's rows Python works on at a time, where they can be taken apart.
+    run_rows: int = 200_000
     # Most model cells that a scoring task holds as dense doubles.
     panel_cells: int = 8_000_000
     # Cells per stored block of a matrix, and how many partial blocks one task adds up.
@@ -77,6 +82,23 @@ def each_of(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by some keys, cut anew at the first change of key after every ``n_rows``."""
+    held, n_held, last = [], 0, None
+    for batch in filter(len, batches):
+        values = np.stack([batch[key].to_numpy(zero_copy_only=False) for key in keys])
+        before = np.hstack([values[:, :1] if last is None else last, values[:, :-1]])
+        changes, start, last = np.flatnonzero((values != before).any(axis=0)), 0, values[:, -1:]
+        while (place := np.searchsorted(changes, start + n_rows - n_held)) < len(changes):
+            stop = int(changes[place])
+            run, held, n_held, start = pa.concat_batches([*held, batch[start:stop]]), [], 0, stop
+            yield run
+        held.append(batch[start:])
+        n_held += len(batch) - start
+    if held:
+        yield pa.concat_batches(held)
+
+
 def by_tile(frame: DataFrame, tile: Column, n_tiles: int) -> GroupedData:
     """Group rows by a tile number below ``n_tiles``, with tile n in partition n.
 

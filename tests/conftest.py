@@ -11,6 +11,7 @@ from tests.support import write_tables
 TINY_LIMITS = {
     "task_rows": 500,
     "min_task_rows": 200,
+    "run_rows": 150,
     "panel_cells": 700,
     "block_cells": 1_000,
     "fan_in": 2,
