@@ -50,3 +50,7 @@ def test_runs_end_at_the_first_change_of_any_key(batch_rows):
 
 def test_tuned_lists_are_made_in_short_runs(in_short_runs):
     assert in_short_runs("tuned_hybrid_job")
+
+
+def test_collaborative_lists_are_made_in_short_runs(in_short_runs):
+    assert in_short_runs("recommend_collaborative")
