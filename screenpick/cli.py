@@ -66,8 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     for scoped in (collaborative, content, chained):
         scoped.add_argument("--users", type=_id_range, metavar="FIRST:LAST", help="serve only these user ids")
         scoped.add_argument("--movies", type=_id_range, metavar="FIRST:LAST", help="offer only these movie ids")
-    for packing in (content, chained):
-        packing.add_argument("--compress", action="store_true", help="write the score lines as gzip files")
+        scoped.add_argument("--compress", action="store_true", help="write the score lines as gzip files")
     command("hybrid", jobs.run_hybrid, "content_path", "collaborative_path", "output")
     command("tuned-hybrid", publishing.run_tuned_hybrid, "data_dir", "tuning", "output")
     command("export", export.export_dataset, "data_dir", "output")
