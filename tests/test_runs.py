@@ -54,3 +54,7 @@ def test_tuned_lists_are_made_in_short_runs(in_short_runs):
 
 def test_collaborative_lists_are_made_in_short_runs(in_short_runs):
     assert in_short_runs("recommend_collaborative")
+
+
+def test_factor_lists_are_made_in_short_runs(in_short_runs):
+    assert in_short_runs("factor_recommendations")
