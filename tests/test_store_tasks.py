@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from screenpick.plans.erasure import TagStore
 from screenpick.plans.profile_store import ProfileStore
 from screenpick.streaming.lists import ContentLists
 
@@ -48,3 +49,9 @@ def test_a_profile_store_is_written_by_bounded_tasks_whatever_its_buckets(sessio
 def test_a_stream_is_seeded_by_bounded_tasks(session, log, movies, tmp_path):
     ContentLists(session, str(tmp_path), movies.selectExpr("movie_id", "array(genres) AS genres")).seed(log)
     assert_shared_out(tmp_path / "ratings")
+
+
+def test_the_tags_of_one_busy_user_are_stored_by_bounded_tasks(session, log, tmp_path):
+    tags = log.selectExpr("0L AS user_id", "movie_id", "'slow' AS tag", "ts")
+    TagStore(session, str(tmp_path)).tagged.replace(tags)
+    assert_shared_out(tmp_path)
