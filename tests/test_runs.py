@@ -62,3 +62,7 @@ def test_factor_lists_are_made_in_short_runs(in_short_runs):
 
 def test_copied_histories_are_found_in_short_runs(in_short_runs):
     assert in_short_runs("approx_copied_histories")
+
+
+def test_neighbour_lists_are_made_in_short_runs(in_short_runs):
+    assert in_short_runs("recommend_from_neighbours")
