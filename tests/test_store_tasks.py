@@ -7,6 +7,7 @@ import pytest
 
 from screenpick.plans.erasure import TagStore
 from screenpick.plans.profile_store import ProfileStore
+from screenpick.plans.rating_store import RatingStore
 from screenpick.streaming.lists import ContentLists
 
 TASK_ROWS = 1_000
@@ -55,3 +56,11 @@ def test_the_tags_of_one_busy_user_are_stored_by_bounded_tasks(session, log, tmp
     tags = log.selectExpr("0L AS user_id", "movie_id", "'slow' AS tag", "ts")
     TagStore(session, str(tmp_path)).tagged.replace(tags)
     assert_shared_out(tmp_path)
+
+
+def test_merged_ratings_are_compacted_by_bounded_tasks(session, log, tmp_path):
+    store = RatingStore(session, str(tmp_path))
+    for delivery in ("movie_id < 12", "movie_id > 8"):
+        store.merge(log.where(delivery))
+    store.current.compact()
+    assert_shared_out(*tmp_path.glob("current/*-whole-*"))
