@@ -66,3 +66,7 @@ def test_copied_histories_are_found_in_short_runs(in_short_runs):
 
 def test_neighbour_lists_are_made_in_short_runs(in_short_runs):
     assert in_short_runs("recommend_from_neighbours")
+
+
+def test_fallback_lists_are_made_in_short_runs(in_short_runs):
+    assert in_short_runs("recommend_popular_fallback")
