@@ -70,3 +70,7 @@ def test_neighbour_lists_are_made_in_short_runs(in_short_runs):
 
 def test_fallback_lists_are_made_in_short_runs(in_short_runs):
     assert in_short_runs("recommend_popular_fallback")
+
+
+def test_the_evidence_for_likes_is_gathered_in_short_runs(in_short_runs):
+    assert in_short_runs("learned_blend")
