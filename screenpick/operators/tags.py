@@ -7,8 +7,8 @@ from screenpick.functions.ratings import polarity
 from screenpick.matrix.blocks import Matrix
 from screenpick.matrix.product import rank_positive
 from screenpick.matrix.signals import Signal
-from screenpick.matrix.tiling import Shape
-from screenpick.operators.joins import broadcast_if_small, large, lookup
+from screenpick.matrix.tiling import Limits, Shape
+from screenpick.operators.joins import is_small, large, lookup
 from screenpick.operators.ranking import as_lists, top_k
 from screenpick.operators.ratings import PAIR, RatingSet
 from screenpick.settings import LIST_LENGTH, SCORE_DECIMALS
@@ -49,8 +49,13 @@ def recommend_by_tags(tags: DataFrame, ratings: RatingSet, k: int = LIST_LENGTH,
     vectors = materialize(kept.select("movie_id", F.xxhash64("tag").alias("tag"), weight.alias("weight")))
     shape = Shape.of(vectors, "tag", "movie_id")
     model = Matrix.from_cells(_with_tag_idf(vectors).selectExpr("tag", "movie_id", "idf * weight"), shape)
-    tagged = ratings.frame.join(broadcast_if_small(vectors, shape.cells), "movie_id")
+    size = ratings.shape._replace(cells=ratings.shape.cells * (tags_per_movie + 1))
+    # Few of a user's tags repeat, so they are summed only after users are dealt into tasks of bounded size.
+    n_tasks = Limits.of(tags.sparkSession).tasks(size.cells)
+    if is_small(vectors, shape.cells):
+        tagged = ratings.frame.repartition(n_tasks, "user_id").join(F.broadcast(vectors), "movie_id")
+    else:
+        tagged = ratings.frame.join(large(vectors), "movie_id").repartition(n_tasks, "user_id")
     profiles = tagged.groupBy("user_id", "tag").agg(F.sum(polarity() * F.col("weight")).alias("fit"))
     signals = [Signal(profiles, model), Signal(ratings.frame.select(PAIR), marks=True)]
-    size = ratings.shape._replace(cells=ratings.shape.cells * (tags_per_movie + 1))
     return as_lists(rank_positive(signals, size, k, decimals=SCORE_DECIMALS, least=0.5 * 10.0**-SCORE_DECIMALS))
