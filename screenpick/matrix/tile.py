@@ -262,7 +262,8 @@ def best_cells(
     open_scores.ravel()[np.flatnonzero(skip)] = -np.inf
     lowest = -np.finfo(float).max
     if k is not None and k < score.shape[1]:
-        lowest = np.maximum(np.partition(open_scores, -k)[:, -k, None] - tie_margin(decimals), lowest)
+        last = open_scores.max(axis=1) if k == 1 else np.partition(open_scores, -k)[:, -k]
+        lowest = np.maximum(last[:, None] - tie_margin(decimals), lowest)
     rows, cols = np.divmod(np.flatnonzero(open_scores >= lowest), score.shape[1])
     cells, rank = ranked_cells(rows, score[rows, cols], k, decimals, None if tiebreak is None else tiebreak[rows, cols])
     return rows[cells], cols[cells], rank

@@ -120,8 +120,14 @@ def judge_lists(lists: DataFrame, n_rules: int, relevant: DataFrame) -> DataFram
     """
     lists = lists.select(lists.columns[:3]).toDF("rule", *PAIR)
     wanted = relevant.select(*PAIR, (1 / F.count("*").over(Window.partitionBy("user_id"))).alias("share"))
+    # The rules mostly list the same movies, so each pair is shuffled once, with a bit for every rule that has it.
+    words = (f"bit_or(if(rule div 64 = {word}, shiftleft(1L, rule % 64), 0))" for word in range(n_rules // 64 + 1))
     found = (
-        lists.join(wanted, PAIR)
+        lists.groupBy(PAIR)
+        .agg(F.expr(f"array({', '.join(words)}) AS rules"))
+        .join(wanted, PAIR)
+        .withColumn("rule", F.explode(F.lit(list(range(n_rules)))))
+        .where("getbit(rules[int(rule div 64)], rule % 64) = 1")
         .groupBy("rule")
         .agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("n_hit"), F.sum("share").alias("recalled"))
     )

@@ -99,14 +99,21 @@ def recommend_hybrid(
 
 
 def _side(scores: Scores, name: str) -> np.ndarray:
-    return collab_rule(scores)["score"] if name == "collab" else scores[name]
+    """One side of the blend. What it derives stays among the ``scores``, for the other rules that get the same."""
+    if name != "collab":
+        return scores[name]
+    if "positive_collab" not in scores:
+        scores["positive_collab"] = collab_rule(scores)["score"]
+    return scores["positive_collab"]
 
 
 def _scaled(scores: Scores, name: str) -> np.ndarray:
     """Where a score lies between the user's lowest and highest, from 0 to 1; 1 if those are equal."""
-    lowest, highest = scores[f"lowest_{name}"], scores[f"highest_{name}"]
-    level = highest - lowest < _LEVEL
-    return np.maximum(_side(scores, name) - lowest, 0) / np.where(level, np.inf, highest - lowest) + level
+    if (key := f"scaled_{name}") not in scores:
+        lowest, highest = scores[f"lowest_{name}"], scores[f"highest_{name}"]
+        level = highest - lowest < _LEVEL
+        scores[key] = np.maximum(_side(scores, name) - lowest, 0) / np.where(level, np.inf, highest - lowest) + level
+    return scores[key]
 
 
 def _score_ranges(signals: Sequence[Signal], names: Sequence[str], histories: RatingSet) -> Signal:
