@@ -78,3 +78,7 @@ def test_the_evidence_for_likes_is_gathered_in_short_runs(in_short_runs):
 
 def test_walk_lists_are_made_in_short_runs(in_short_runs):
     assert in_short_runs("recommend_by_random_walk")
+
+
+def test_scoped_lists_are_made_in_short_runs(in_short_runs):
+    assert in_short_runs("recommend_in_scope")
