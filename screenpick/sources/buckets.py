@@ -106,15 +106,20 @@ class Buckets:
         """
         rows, n_rows = measured(rows, "count(*)")
         firsts = _with_splits(sorted(self.folders) or [LOWEST_ID], rows, n_rows)
-        rows = _in_ranges(rows, n_rows)
         if len(firsts) == 1:
+            rows = _in_ranges(rows, n_rows)
             whole = rows if in_place is None else rows.unionByName(in_place)
             whole.sortWithinPartitions("user_id").write.options(**_PARQUET).parquet(path)
             return
         # A bucket that has lost all its rows still needs its folder, or its old rows would show through.
         for first in replaced or [LOWEST_ID]:
             files.make_folder(self.spark, f"{path}/{_NAME}={first}")
-        dealt = rows.withColumn(_NAME, _bucket(firsts))
+        limits, n_written = Limits.of(self.spark), max(len(replaced) + len(firsts) - len(self.folders), 1)
+        # Buckets that fit a task even at twice their size stay one file each.
+        if 2 * limits.bucket_rows <= limits.task_rows:
+            dealt = rows.withColumn(_NAME, _bucket(firsts)).repartitionByRange(n_written, _NAME)
+        else:
+            dealt = _in_ranges(rows, n_rows).withColumn(_NAME, _bucket(firsts))
         if in_place is not None:
             dealt = dealt.unionByName(in_place.withColumn(_NAME, _bucket(firsts)))
         dealt.sortWithinPartitions(_NAME, "user_id").write.options(**_PARQUET).parquet(path, "append", _NAME)
