@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.ratings import LIKE_THRESHOLD, is_valid_rating, polarity, rating_of, recency, time_of
 from screenpick.matrix.tiling import Shape
+from screenpick.operators.grouping import reduce_by_key
 from screenpick.sources.scratch import measured
 
 PAIR = ["user_id", "movie_id"]
@@ -24,17 +25,18 @@ def invalid_ratings(log: DataFrame) -> DataFrame:
 
 def rated_pairs(log: DataFrame) -> DataFrame:
     """Each user and movie with a valid rating, once."""
-    return valid_ratings(log).select(PAIR).distinct()
+    return reduce_by_key(valid_ratings(log).select(PAIR), PAIR, DataFrame.distinct)
 
 
 def current_ratings(log: DataFrame, *, with_count: bool = False) -> DataFrame:
     """Each pair's latest valid rating; null ``ts`` is oldest and the highest rating wins a tie.
 
-    ``with_count`` adds ``n_rows``, the pair's valid rows. Repeats are merged before the shuffle. In
-    the result a user has at most one row per movie, however much of the log was theirs, so later
-    per-user steps are bounded by the number of movies.
+    ``with_count`` adds ``n_rows``, the pair's valid rows. A much repeated pair is merged before the
+    shuffle. In the result a user has at most one row per movie, however much of the log was theirs,
+    so later per-user steps are bounded by the number of movies.
     """
-    return latest_ratings(valid_ratings(log), PAIR, *(["count(*) AS n_rows"] if with_count else []))
+    figures = ["count(*) AS n_rows"] if with_count else []
+    return reduce_by_key(valid_ratings(log), PAIR, lambda rows: latest_ratings(rows, PAIR, *figures))
 
 
 def latest_ratings(rows: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:

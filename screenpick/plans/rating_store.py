@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import fingerprint
 from screenpick.operators.joins import large
-from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings, latest_ratings
+from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings, latest_ratings, valid_ratings
 from screenpick.session import concurrently
 from screenpick.sources.stored import StoredTable
 from screenpick.sources.tables import RATING_SCHEMA
 
 
+def _latest_valid(rows: DataFrame) -> DataFrame:
+    return latest_ratings(valid_ratings(rows), PAIR)
+
+
 def current_ratings_table(spark: SparkSession, path: str) -> StoredTable:
     """A table that takes batches of current ratings in any order, and any of them twice."""
-    return StoredTable(spark, path, RATING_SCHEMA, current_ratings, by_user=True)
+    return StoredTable(spark, path, RATING_SCHEMA, _latest_valid, by_user=True)
 
 
 def save_current_ratings(log: DataFrame, folder: str) -> DataFrame:
