@@ -115,6 +115,18 @@ class Block(NamedTuple):
         cols = np.concatenate([np.searchsorted(col_ids, part.col_ids)[part.cols] for part in parts])
         return cls(row_ids, rows, col_ids, cols, np.hstack([part.values for part in parts], dtype=np.float64))
 
+    @classmethod
+    def total(cls, parts: Iterable[Self], n_cells: int) -> Self:
+        """The sum of any number of blocks. They wait only until they have ``n_cells``, and as many as the sum."""
+        held, n_summed, n_waiting = [], 0, 0
+        for part in parts:
+            if n_waiting >= max(n_summed, n_cells):
+                held = [cls.merge(held).summed()]
+                n_summed, n_waiting = len(held[0].rows), 0
+            held.append(part)
+            n_waiting += len(part.rows)
+        return cls.merge(held).summed()
+
     def encode(self) -> bytes:
         """The block in the narrowest types that lose nothing: usually eight bytes per cell."""
         single = self.values.astype(np.float32)
@@ -187,15 +199,22 @@ class Matrix:
 
     @classmethod
     def from_partials(cls, partials: DataFrame, n_parts: int, n_stripes: int, shape: Shape) -> Self:
-        """Add up partial blocks in a tree, to one block per stripe."""
+        """Add up partial blocks in a tree, to one block per stripe. A task adds its blocks as they stream past."""
+        limits = Limits.of(partials.sparkSession)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            place = {}
+
+            def parts() -> Iterator[Block]:
+                for batch in batches:
+                    place.update(batch.select(["part", "stripe"])[:1].to_pydict())
+                    yield from (Block.decode(encoded.as_py()) for encoded in batch["block"])
 
-        def add(blocks: pa.Table) -> pa.Table:
-            total = Block.join(blocks["block"]).summed().encode()
-            return pa.table({"part": blocks["part"][:1], "stripe": blocks["stripe"][:1], "block": [total]})
+            total = Block.total(parts(), limits.run_rows)
+            yield pa.record_batch({**place, "block": [total.encode()]})
 
-        fan_in = Limits.of(partials.sparkSession).fan_in
         while True:
-            n_parts = ceil(n_parts / fan_in)
+            n_parts = ceil(n_parts / limits.fan_in)
             merged = partials.withColumn("part", F.col("part") % n_parts)
             tiles = by_tile(merged, F.expr(f"part * {n_stripes} + stripe"), n_parts * n_stripes)
             partials = tiles.applyInArrow(add, PARTIALS)
