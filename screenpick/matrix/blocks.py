@@ -169,17 +169,24 @@ class Block(NamedTuple):
         return self._replace(rows=rows, col_ids=self.col_ids[used], cols=np.cumsum(used)[cols] - 1, values=sums)
 
 
+Convert = Callable[[Block], pa.RecordBatch]
+
+
 @dataclass(frozen=True)
 class Matrix:
     """A distributed sparse matrix with 64-bit row and column ids, and one or more values per cell.
 
     ``blocks`` has one binary column, ``block``. No cell is in two blocks. ``shape`` only sizes tasks.
     ``n_bytes`` is the exact size of the blocks, which is known once they are saved.
+
+    While the blocks are yet to be added up, ``while_summing`` converts them in that same step. A step of its own
+    would start a second Python process for each core, and all of them stay alive.
     """
 
     blocks: DataFrame
     shape: Shape
     n_bytes: int | None = None
+    while_summing: Callable[[Convert, str], DataFrame] | None = None
 
     @classmethod
     def from_cells(cls, cells: DataFrame, shape: Shape | None = None) -> Self:
@@ -202,24 +209,27 @@ class Matrix:
         """Add up partial blocks in a tree, to one block per stripe. A task adds its blocks as they stream past."""
         limits = Limits.of(partials.sparkSession)
 
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            place = {}
+        def total(batches: Iterable[pa.RecordBatch]) -> Block:
+            parts = (Block.decode(encoded.as_py()) for batch in batches for encoded in batch["block"])
+            return Block.total(parts, limits.run_rows)
+
+        def add(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part, stripe = divmod(tile[0].as_py(), n_stripes)
+            yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [total(batches).encode()]})
 
-            def parts() -> Iterator[Block]:
-                for batch in batches:
-                    place.update(batch.select(["part", "stripe"])[:1].to_pydict())
-                    yield from (Block.decode(encoded.as_py()) for encoded in batch["block"])
+        def while_summing(convert: Convert, schema: str) -> DataFrame:
+            def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                yield convert(total(batches))
 
-            total = Block.total(parts(), limits.run_rows)
-            yield pa.record_batch({**place, "block": [total.encode()]})
+            return tiles.applyInArrow(finish, schema)
 
         while True:
             n_parts = ceil(n_parts / limits.fan_in)
             merged = partials.withColumn("part", F.col("part") % n_parts)
             tiles = by_tile(merged, F.expr(f"part * {n_stripes} + stripe"), n_parts * n_stripes)
-            partials = tiles.applyInArrow(add, PARTIALS)
             if n_parts == 1:
-                return cls(partials.select("block"), shape)
+                return cls(while_summing(_as_row, "block binary"), shape, while_summing=while_summing)
+            partials = tiles.applyInArrow(add, PARTIALS)
 
     def to_cells(
         self, row: str, col: str, *values: str, keep: Callable[[Block], np.ndarray] | None = None
@@ -234,11 +244,11 @@ class Matrix:
             return pa.record_batch(block.cells(keep(block)) if keep else block.cells(), names)
 
         schema = ", ".join([f"{row} bigint", f"{col} bigint", *(f"{value} double" for value in values)])
-        return self._each_block(unpack, schema)
+        return self.each_block(unpack, schema)
 
     def map_blocks(self, change: Callable[[Block], Block], shape: Shape) -> Self:
         """The matrix of the changed blocks, whose rough size the caller knows."""
-        return type(self)(self._each_block(lambda block: _as_row(change(block)), "block binary"), shape)
+        return type(self)(self.each_block(lambda block: _as_row(change(block)), "block binary"), shape)
 
     def times(self, vectors: DataFrame, n_ids: int) -> DataFrame:
         """``(row, products, total)``: each row times some vectors, and the row's plain sum.
@@ -271,7 +281,7 @@ class Matrix:
             figures = [np.bincount(block.cols, by, len(block.col_ids)) for by in (block.values[0], None)]
             return pa.record_batch([block.col_ids, *figures], ["col", "total", "n_cells"])
 
-        return self._each_block(add, "col bigint, total double, n_cells bigint")
+        return self.each_block(add, "col bigint, total double, n_cells bigint")
 
     def strips(self, panel_of: Callable[[Block], np.ndarray] | None = None, *, bare: bool = False) -> DataFrame:
         """``(feature, panel, cols, values)``: each row's cells in each panel, in the form in which rows are routed.
@@ -298,10 +308,10 @@ class Matrix:
             panel[block.cols] = panels(block)
             return pa.record_batch([panel, block.col_ids], ["panel", "col"]).filter(panel >= 0)
 
-        strips = self._each_block(cut, "feature bigint, panel int, cols array<bigint>, values array<double>")
+        strips = self.each_block(cut, "feature bigint, panel int, cols array<bigint>, values array<double>")
         if bare:
             return strips
-        listed = self._each_block(columns, "panel int, col bigint").groupBy("panel")
+        listed = self.each_block(columns, "panel int, col bigint").groupBy("panel")
         listed = listed.agg(F.collect_set("col").alias("cols"))
         return strips.union(listed.select(F.lit(ALL_COLUMNS), "panel", "cols", F.expr("array_repeat(0D, size(cols))")))
 
@@ -337,7 +347,11 @@ class Matrix:
             return None
         return spark.sparkContext.broadcast(self.blocks.toArrow()["block"])
 
-    def _each_block(self, convert: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+    def each_block(self, convert: Convert, schema: str) -> DataFrame:
+        """The rows that ``convert`` makes of each block."""
+        if self.while_summing:
+            return self.while_summing(convert, schema)
+
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (convert(Block.join([encoded])) for batch in batches for encoded in batch["block"])
 
@@ -365,7 +379,7 @@ class Matrix:
         columns = columns.toDF(*names).selectExpr("bigint(col) AS col", *(f"double({n}) AS {n}" for n in names[1:]))
         if is_small(columns, n_ids):
             whole = spark.sparkContext.broadcast(columns.toArrow().sort_by("col").combine_chunks())
-            return self._each_block(lambda block: look_up(block, whole.value), schema)
+            return self.each_block(lambda block: look_up(block, whole.value), schema)
         shards = Shards.by_hash(self.materialized().blocks, "block", Limits.of(spark).tasks(self.shape.cells), True)
         side = Routed(columns, lambda blocks: blocks.mapInArrow(column_ids, "tile int, col bigint"))
         return map_shards(shards, serve, schema, side)

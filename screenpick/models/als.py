@@ -87,12 +87,11 @@ def fit_factors(ratings: RatingSet, loss: Loss, tolerance: float = 0.01) -> Fact
     def user_step(shard: pa.Table, factors: pa.Table) -> pa.Table:
         return _partial_systems(shard, _Movies.of(factors, outer_sum), loss, n_stripes)
 
-    def movie_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stripe in (Block.join([block]) for batch in batches for block in batch["block"]):
-            systems = stripe.to_dense().reshape(-1, width, width + 1)
-            factors = _solve(systems[1:], loss.base(systems[0, :, :-1]))
-            totals = np.append(factors.T @ factors, systems[0, 0, -1] / n_stripes)
-            yield pa.record_batch({"movie_id": stripe.row_ids, "movie_factors": [totals, *factors]})
+    def movie_step(stripe: Block) -> pa.RecordBatch:
+        systems = stripe.to_dense().reshape(-1, width, width + 1)
+        factors = _solve(systems[1:], loss.base(systems[0, :, :-1]))
+        totals = np.append(factors.T @ factors, systems[0, 0, -1] / n_stripes)
+        return pa.record_batch({"movie_id": stripe.row_ids, "movie_factors": [totals, *factors]})
 
     def user_vectors(shard: pa.Table, factors: pa.Table) -> pa.Table:
         user_ids, vectors, _ = _solve_users(shard, _Movies.of(factors, outer_sum), loss)
@@ -101,8 +100,8 @@ def fit_factors(ratings: RatingSet, loss: Loss, tolerance: float = 0.01) -> Fact
     passes, partials, error = Passes(), shards.applyInArrow(first_user_step, PARTIALS), np.inf
     outer_sum = None
     while True:
-        systems = Matrix.from_partials(partials, n_shards, n_stripes, systems_shape).blocks
-        solved = passes.save(systems.mapInArrow(movie_step, "movie_id bigint, movie_factors array<double>"))
+        systems = Matrix.from_partials(partials, n_shards, n_stripes, systems_shape)
+        solved = passes.save(systems.each_block(movie_step, "movie_id bigint, movie_factors array<double>"))
         totals = np.zeros(width**2 + 1)
         for stripe in solved.where(F.col("movie_id") == _ALL_USERS).collect():
             totals += stripe.movie_factors

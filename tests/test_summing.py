@@ -61,3 +61,13 @@ def test_many_blocks_take_no_more_memory_than_a_few():
 
 def test_collaborative_counts_are_added_as_they_arrive(streamed_plans):
     assert streamed_plans("recommend_collaborative")
+
+
+def python_steps_per_task(plans):
+    """The most Python steps that follow one another without a shuffle. Each takes a process of its own."""
+    stages = plans.replace("Scan", "Exchange").split("Exchange")
+    return max(stage.count("InArrow") for stage in stages)
+
+
+def test_movie_factors_are_solved_by_the_process_that_adds_their_systems(streamed_plans):
+    assert python_steps_per_task(streamed_plans("factor_recommendations")) == 1
