@@ -22,6 +22,8 @@ class Limits:
     # Most input or output rows of one task, and the fewest that are worth a task of their own.
     task_rows: int = 2_000_000
     min_task_rows: int = 10_000
+    # Most bytes of text that one task sorts into a stored table.
+    task_bytes: int = 2**27
     # How many of a task's rows Python works on at a time, where they can be taken apart.
     run_rows: int = 200_000
     # Most model cells that a scoring task holds as dense doubles.

@@ -104,10 +104,12 @@ class Buckets:
 
         ``in_place`` are the rows of further buckets, as a scan of those gives them. They are not shuffled.
         """
-        rows, n_rows = measured(rows, "count(*)")
+        lengths = (f"coalesce(sum(octet_length(`{name}`)), 0)" for name, kind in rows.dtypes if kind == "string")
+        rows, n_rows, *text_bytes = measured(rows, "count(*)", *lengths)
+        n_bytes = sum(text_bytes)
         firsts = _with_splits(sorted(self.folders) or [LOWEST_ID], rows, n_rows)
         if len(firsts) == 1:
-            rows = _in_ranges(rows, n_rows)
+            rows = _in_ranges(rows, n_rows, n_bytes)
             whole = rows if in_place is None else rows.unionByName(in_place)
             whole.sortWithinPartitions("user_id").write.options(**_PARQUET).parquet(path)
             return
@@ -116,19 +118,19 @@ class Buckets:
             files.make_folder(self.spark, f"{path}/{_NAME}={first}")
         limits, n_written = Limits.of(self.spark), max(len(replaced) + len(firsts) - len(self.folders), 1)
         # Buckets that fit a task even at twice their size stay one file each.
-        if 2 * limits.bucket_rows <= limits.task_rows:
+        if 2 * limits.bucket_rows <= limits.task_rows and n_bytes <= n_written * limits.task_bytes:
             dealt = rows.withColumn(_NAME, _bucket(firsts)).repartitionByRange(n_written, _NAME)
         else:
-            dealt = _in_ranges(rows, n_rows).withColumn(_NAME, _bucket(firsts))
+            dealt = _in_ranges(rows, n_rows, n_bytes).withColumn(_NAME, _bucket(firsts))
         if in_place is not None:
             dealt = dealt.unionByName(in_place.withColumn(_NAME, _bucket(firsts)))
         dealt.sortWithinPartitions(_NAME, "user_id").write.options(**_PARQUET).parquet(path, "append", _NAME)
 
 
-def _in_ranges(rows: DataFrame, n_rows: int) -> DataFrame:
+def _in_ranges(rows: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
     """Saved rows in partitions of bounded size that ascend by user. A bucket, or a huge user, may span several."""
     limits = Limits.of(rows.sparkSession)
-    n_tasks = ceil(n_rows / min(limits.task_rows, limits.bucket_rows))
+    n_tasks = ceil(max(n_rows / min(limits.task_rows, limits.bucket_rows), n_bytes / limits.task_bytes))
     if n_tasks < 2:
         return rows.repartition(1)
     return rows.repartitionByRange(n_tasks, "user_id", F.xxhash64(*rows.columns))

@@ -64,3 +64,11 @@ def test_merged_ratings_are_compacted_by_bounded_tasks(session, log, tmp_path):
         store.merge(log.where(delivery))
     store.current.compact()
     assert_shared_out(*tmp_path.glob("current/*-whole-*"))
+
+
+def test_long_tags_are_shared_out_by_their_bytes(session, log, tmp_path):
+    session.conf.unset("spark.screenpick.task_rows")
+    session.conf.set("spark.screenpick.task_bytes", 500 * TASK_ROWS)
+    tags = log.selectExpr("user_id", "movie_id", "repeat('slow ', 100) AS tag", "ts")
+    TagStore(session, str(tmp_path)).tagged.replace(tags)
+    assert_shared_out(tmp_path)
