@@ -46,6 +46,9 @@ def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT
         load = max(load, n_pairs // _PAIRS_PER_ROW)
     n_cells = min(n_pairs, shape.cols**2)
     n_tasks, n_stripes = limits.tasks(load), limits.tasks(n_cells, limits.block_cells)
+    if n_cells <= limits.panel_cells:
+        # Every task sends nearly all cells of so small a matrix, so more tasks call for thinner stripes.
+        n_stripes = max(n_stripes, limits.tasks(min(n_pairs, n_cells * min(n_tasks, limits.fan_in))))
     # Where pairs repeat but a task has no room for their totals, every run would shuffle the same cells again.
     run_rows = load if limits.panel_cells < n_cells < n_pairs else limits.run_rows
 
