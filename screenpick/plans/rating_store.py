@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenpick.functions.numbers import fingerprint
+from screenpick.matrix.tiling import Limits
 from screenpick.operators.joins import large
 from screenpick.operators.ratings import PAIR, current_ratings, invalid_ratings, latest_ratings, valid_ratings
 from screenpick.session import concurrently
@@ -76,7 +77,10 @@ class RatingStore:
     def changes_since(self, version: int) -> DataFrame:
         """The table with each pair's ``outcome`` since a version: inserted, updated or kept."""
         before = self.current.read(version).selectExpr(*PAIR, "rating AS old_rating", "ts AS old_ts")
+        now, limits = self.current.read(), Limits.of(self.spark)
+        if (n_rows := now.count() + before.count()) > limits.task_rows:
+            now, before = (side.repartition(limits.tasks(n_rows), *PAIR) for side in (now, before))
         outcome = """CASE WHEN old_rating IS NULL THEN 'inserted'
                           WHEN rating = old_rating AND ts <=> old_ts THEN 'kept'
                           ELSE 'updated' END AS outcome"""
-        return self.current.read().join(large(before), PAIR, "left").selectExpr(*PAIR, "rating", "ts", outcome)
+        return now.join(large(before), PAIR, "left").selectExpr(*PAIR, "rating", "ts", outcome)

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenpick.operators.grouping import reduce_by_key
 from screenpick.operators.joins import is_small, large
 from screenpick.sources import files
 from screenpick.sources.buckets import Buckets, list_buckets, scan
@@ -134,6 +135,8 @@ class StoredTable:
         if all(commit.whole for commit in live):
             return _matching(stored, only)
         rows = _matching(stored.union(self._additions(live)), only)
+        if self.merge and self.by_user and only is None:
+            return reduce_by_key(rows, ["user_id"], self.merge)
         return self.merge(rows) if self.merge else rows
 
     def _additions(self, commits: list[_Commit]) -> DataFrame:

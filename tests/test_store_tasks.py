@@ -72,3 +72,16 @@ def test_long_tags_are_shared_out_by_their_bytes(session, log, tmp_path):
     tags = log.selectExpr("user_id", "movie_id", "repeat('slow ', 100) AS tag", "ts")
     TagStore(session, str(tmp_path)).tagged.replace(tags)
     assert_shared_out(tmp_path)
+
+
+def test_deliveries_are_merged_and_compared_by_bounded_tasks(session, log, tmp_path):
+    store = RatingStore(session, str(tmp_path))
+    for delivery in ("movie_id < 12", "movie_id > 8"):
+        store.merge(log.where(delivery))
+    merged = store.current.read()
+    store.current.compact()
+    changes = store.changes_since(0)
+    for frame in (merged, changes):
+        by_task = Counter(frame.selectExpr("spark_partition_id()", "*").toArrow().column(0).to_pylist())
+        assert by_task.total() == 4_000 and max(by_task.values()) < TASK_ROWS
+    assert Counter(changes.toArrow()["outcome"].to_pylist()) == {"kept": 2_400, "inserted": 1_600}
