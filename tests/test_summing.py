@@ -71,3 +71,7 @@ def python_steps_per_task(plans):
 
 def test_movie_factors_are_solved_by_the_process_that_adds_their_systems(streamed_plans):
     assert python_steps_per_task(streamed_plans("factor_recommendations")) == 1
+
+
+def test_likely_copies_are_picked_by_the_process_that_counts_their_bands(streamed_plans):
+    assert python_steps_per_task(streamed_plans("approx_copied_histories")) == 1
