@@ -75,3 +75,7 @@ def test_movie_factors_are_solved_by_the_process_that_adds_their_systems(streame
 
 def test_likely_copies_are_picked_by_the_process_that_counts_their_bands(streamed_plans):
     assert python_steps_per_task(streamed_plans("approx_copied_histories")) == 1
+
+
+def test_the_counts_behind_fallback_lists_are_added_as_they_arrive(streamed_plans):
+    assert streamed_plans("recommend_popular_fallback")
