@@ -79,3 +79,7 @@ def test_likely_copies_are_picked_by_the_process_that_counts_their_bands(streame
 
 def test_the_counts_behind_fallback_lists_are_added_as_they_arrive(streamed_plans):
     assert streamed_plans("recommend_popular_fallback")
+
+
+def test_the_counts_behind_a_learned_blend_are_added_as_they_arrive(streamed_plans):
+    assert streamed_plans("learned_blend")
