@@ -83,3 +83,7 @@ def test_the_counts_behind_fallback_lists_are_added_as_they_arrive(streamed_plan
 
 def test_the_counts_behind_a_learned_blend_are_added_as_they_arrive(streamed_plans):
     assert streamed_plans("learned_blend")
+
+
+def test_the_links_of_a_walk_are_picked_by_the_process_that_adds_their_weights(streamed_plans):
+    assert python_steps_per_task(streamed_plans("recommend_by_random_walk")) == 1
