@@ -127,6 +127,37 @@ class Block(NamedTuple):
             n_waiting += len(part.rows)
         return cls.merge(held).summed()
 
+    @classmethod
+    def totals(
+        cls, parts: Iterable[Self], n_cells: int, piece_of: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[Self]:
+        """The same sum in the pieces that ``piece_of`` gives row ids. All but the piece at hand stay encoded."""
+
+        def add(encoded: list[bytes]) -> Self:
+            return cls.total(map(cls.decode, encoded), n_cells)
+
+        pieces = {}
+        for run in cls.runs(parts, n_cells):
+            for piece, cells in split_by(piece_of(run.row_ids)[run.rows]):
+                held = pieces.setdefault(piece, [])
+                held.append(cls.of(*run.cells(cells)).encode())
+                if sum(map(len, held[1:])) >= len(held[0]):
+                    pieces[piece] = [add(held).encode()]
+        return map(add, pieces.values())
+
+    @classmethod
+    def runs(cls, parts: Iterable[Self], n_cells: int) -> Iterator[Self]:
+        """The same cells in blocks that have just reached ``n_cells``."""
+        waiting, n_waiting = [], 0
+        for part in parts:
+            waiting.append(part)
+            n_waiting += len(part.rows)
+            if n_waiting >= n_cells:
+                yield cls.merge(waiting)
+                waiting, n_waiting = [], 0
+        if waiting:
+            yield cls.merge(waiting)
+
     def encode(self) -> bytes:
         """The block in the narrowest types that lose nothing: usually eight bytes per cell."""
         single = self.values.astype(np.float32)
@@ -186,7 +217,7 @@ class Matrix:
     blocks: DataFrame
     shape: Shape
     n_bytes: int | None = None
-    while_summing: Callable[[Convert, str], DataFrame] | None = None
+    while_summing: Callable[[Convert, str, bool], DataFrame] | None = None
 
     @classmethod
     def from_cells(cls, cells: DataFrame, shape: Shape | None = None) -> Self:
@@ -208,18 +239,22 @@ class Matrix:
     def from_partials(cls, partials: DataFrame, n_parts: int, n_stripes: int, shape: Shape) -> Self:
         """Add up partial blocks in a tree, to one block per stripe. A task adds its blocks as they stream past."""
         limits = Limits.of(partials.sparkSession)
+        n_pieces = ceil(shape.cells / (n_stripes * limits.run_rows))
 
-        def total(batches: Iterable[pa.RecordBatch]) -> Block:
+        def totals(batches: Iterable[pa.RecordBatch], in_pieces: bool = False) -> Iterable[Block]:
             parts = (Block.decode(encoded.as_py()) for batch in batches for encoded in batch["block"])
-            return Block.total(parts, limits.run_rows)
+            if not in_pieces or n_pieces <= 1:
+                return [Block.total(parts, limits.run_rows)]
+            return Block.totals(parts, limits.run_rows, lambda ids: spread(ids, n_pieces * n_stripes) // n_stripes)
 
         def add(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, stripe = divmod(tile[0].as_py(), n_stripes)
-            yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [total(batches).encode()]})
+            for total in totals(batches):
+                yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [total.encode()]})
 
-        def while_summing(convert: Convert, schema: str) -> DataFrame:
+        def while_summing(convert: Convert, schema: str, in_pieces: bool = False) -> DataFrame:
             def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield convert(total(batches))
+                yield from map(convert, totals(batches, in_pieces))
 
             return tiles.applyInArrow(finish, schema)
 
@@ -244,7 +279,7 @@ class Matrix:
             return pa.record_batch(block.cells(keep(block)) if keep else block.cells(), names)
 
         schema = ", ".join([f"{row} bigint", f"{col} bigint", *(f"{value} double" for value in values)])
-        return self.each_block(unpack, schema)
+        return self.each_block(unpack, schema, in_pieces=True)
 
     def map_blocks(self, change: Callable[[Block], Block], shape: Shape) -> Self:
         """The matrix of the changed blocks, whose rough size the caller knows."""
@@ -347,10 +382,14 @@ class Matrix:
             return None
         return spark.sparkContext.broadcast(self.blocks.toArrow()["block"])
 
-    def each_block(self, convert: Convert, schema: str) -> DataFrame:
-        """The rows that ``convert`` makes of each block."""
+    def each_block(self, convert: Convert, schema: str, *, in_pieces: bool = False) -> DataFrame:
+        """The rows that ``convert`` makes of each block.
+
+        ``in_pieces`` says that it keeps a block's rows apart. A block that is yet to be added up is then never
+        unpacked whole, but in pieces of whole rows with about ``run_rows`` cells.
+        """
         if self.while_summing:
-            return self.while_summing(convert, schema)
+            return self.while_summing(convert, schema, in_pieces)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (convert(Block.join([encoded])) for batch in batches for encoded in batch["block"])

@@ -29,13 +29,15 @@ _PAIRS_PER_ROW = 64
 _GROUP = ("group", "piece")
 
 
-def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT,)) -> Matrix:
+def pair_sums(
+    members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT,), *, ascending: bool = False
+) -> Matrix:
     """The matrix whose cell (a, b) sums, over the groups holding both, a's weight times b's.
 
     ``members`` has one row per ``group`` and ``id``, both bigint, and the weight columns that
     ``sums`` names. Optional booleans ``as_row`` and ``as_col`` say on which side of a pair a member
     may stand. ``shape`` is that of groups by ids. Pairs that share no group have no cell, and
-    each row of the result lies whole in one block.
+    each row of the result lies whole in one block. With ``ascending``, only pairs with a < b are formed.
     """
     limits = Limits.of(members.sparkSession)
     defaults = {"as_row": True, "as_col": True, "piece": 0}
@@ -54,7 +56,7 @@ def pair_sums(members: DataFrame, shape: Shape, sums: Sequence[Weights] = (COUNT
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, part = whole_runs(batches, _GROUP, run_rows), TaskContext.get().partitionId()
-        blocks = (block for run in runs for block in _partial_sums(run, sums, n_stripes))
+        blocks = (block for run in runs for block in _partial_sums(run, sums, n_stripes, ascending))
         for stripe, encoded in _combined(blocks, limits.panel_cells, n_cells):
             yield pa.record_batch({"part": [part], "stripe": [stripe], "block": [encoded]})
 
@@ -95,7 +97,9 @@ def _combined(blocks: Iterable[tuple[int, Block]], room: int, n_cells: int) -> I
     yield from totals.items()
 
 
-def _partial_sums(share: pa.RecordBatch, sums: Sequence[Weights], n_stripes: int) -> Iterator[tuple[int, Block]]:
+def _partial_sums(
+    share: pa.RecordBatch, sums: Sequence[Weights], n_stripes: int, ascending: bool
+) -> Iterator[tuple[int, Block]]:
     """The pair sums of some whole groups, in blocks whose rows all belong to the same stripe of the matrix."""
     column = {name: share[name].to_numpy(zero_copy_only=False) for name in share.column_names}
     ids, member = np.unique(column["id"], return_inverse=True)
@@ -103,21 +107,22 @@ def _partial_sums(share: pa.RecordBatch, sums: Sequence[Weights], n_stripes: int
     if column["piece"].any():
         group = np.unique(group * (int(column["piece"].max()) + 1) + column["piece"], return_inverse=True)[1]
 
-    seconds = np.flatnonzero(column["as_col"])
-    seconds = seconds[np.argsort(group[seconds])]
+    seconds, place = np.flatnonzero(column["as_col"]), group * len(ids) + member
+    seconds = seconds[np.argsort(place[seconds])]
     group_size = np.bincount(group[seconds], minlength=group.max() + 1)
-    group_start = np.cumsum(group_size) - group_size
+    group_end = np.cumsum(group_size)
+    n_partners = group_end[group] - np.searchsorted(place[seconds], place, "right") if ascending else group_size[group]
     second_ids = member[seconds]
 
     stripe = spread(ids, n_stripes).astype(np.int64)[member]
-    firsts = np.flatnonzero(column["as_row"] & (group_size[group] > 0))
+    firsts = np.flatnonzero(column["as_row"] & (n_partners > 0))
     firsts = firsts[np.argsort(stripe[firsts] * len(ids) + member[firsts])]
-    step = stripe[firsts] + np.cumsum(group_size[group[firsts]]) // _PAIRS_PER_STEP
+    step = stripe[firsts] + np.cumsum(n_partners[firsts]) // _PAIRS_PER_STEP
 
     for first in filter(len, np.split(firsts, np.flatnonzero(np.diff(step)) + 1)):
-        partners = group_size[group[first]]
+        partners = n_partners[first]
         ends = np.cumsum(partners)
-        partner = np.arange(ends[-1]) + np.repeat(group_start[group[first]] - (ends - partners), partners)
+        partner = np.arange(ends[-1]) + np.repeat(group_end[group[first]] - ends, partners)
         values = np.ones((len(sums), len(partner)))
         for value, (left, right) in zip(values, sums, strict=True):
             if left:

@@ -60,7 +60,7 @@ def _map_sums(
     def work(table: pa.Table, parts: Iterator[tuple[int, Block]]) -> Iterator[list]:
         row_ids = distinct_rows(table)
         entries, marks = Entries.of(table, [0], weight, row_ids), Entries.of(table, marking, [], row_ids)
-        for sums in _sums(entries, row_ids, _bounded((part for _, part in parts), part_cells)):
+        for sums in _sums(entries, row_ids, Block.runs((part for _, part in parts), part_cells)):
             start = np.searchsorted(row_ids, sums.row_ids[0])
             marked = is_marked(sums, marks.between(start, start + len(sums.row_ids)))
             yield pick(sums, np.flatnonzero((sums.values[0] > 0) & ~marked))
@@ -80,18 +80,6 @@ def _most_held(signal: Signal, size: Shape, k: int | None) -> int:
     return min(int(terms.selectExpr("coalesce(sum(double(count) * length), 0)").first()[0]), size.rows * width)
 
 
-def _bounded(parts: Iterator[Block], n_cells: int) -> Iterator[Block]:
-    """The same cells in blocks that have just reached ``n_cells``."""
-    waiting = []
-    for part in parts:
-        waiting.append(part)
-        if sum(len(block.rows) for block in waiting) >= n_cells:
-            yield Block.merge(waiting)
-            waiting = []
-    if waiting:
-        yield Block.merge(waiting)
-
-
 def _sums(entries: Entries, row_ids: np.ndarray, models: Iterator[Block]) -> Iterator[Block]:
     """The final sums of runs of consecutive rows. They are held together only if the model has several parts."""
     partials = (held(model, model.col_ids).sums(entries, row_ids) for model in models)

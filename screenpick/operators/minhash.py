@@ -97,8 +97,8 @@ def _candidates(elements: DataFrame, threshold: float, n_sets: int) -> DataFrame
         .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
         .selectExpr("explode(buckets) AS group", "id")
     )
-    meetings = pair_sums(buckets, Shape(n_sets * n_bands, n_sets * n_bands, n_sets))
-    return meetings.to_cells("a", "b", "n_bands", keep=lambda block: block.values[0] >= 2).where("a < b")
+    meetings = pair_sums(buckets, Shape(n_sets * n_bands, n_sets * n_bands, n_sets), ascending=True)
+    return meetings.to_cells("a", "b", "n_bands", keep=lambda block: block.values[0] >= 2)
 
 
 def _verify(candidates: DataFrame, sizes: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
